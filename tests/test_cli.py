@@ -26,6 +26,12 @@ def test_a_lookup_shows_its_rows(spark, example_dir, capsys):
     assert "shipped" in capsys.readouterr().out
 
 
+def test_sql_sees_both_sets_of_names(spark, example_dir, capsys):
+    query = "SELECT status || '=' || estado FROM sales_orders JOIN pedidos USING (id)"
+    assert main(["sql", query, example_dir, "--spanish"], spark) == 0
+    assert "shipped=enviado" in capsys.readouterr().out
+
+
 def test_a_stream_publishes_its_table(spark, example_dir, output_dir):
     assert main(["stream", "monthly-revenue", example_dir, output_dir], spark) == 0
     assert Dataset.open(spark, output_dir)["monthly_revenue"].count() == 4

@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import bag
+from tests.support.shops import deliver, table_of
 from tillbook import Dataset
 from tillbook.schema import STORED_TABLES, TIERS, OnDelete, referrers
-from tillbook.sources import dataset
+from tillbook.sources import dataset, files
 from tillbook.sources.dataset import Draft
-from tillbook.sources.scratch import materialize, shared_folder
+from tillbook.sources.scratch import materialize, scratch_scope, shared_folder
 
 
 def test_readers_see_nothing_of_a_draft_and_all_of_a_version(spark, example_dir, output_dir):
@@ -28,6 +29,12 @@ def test_readers_see_nothing_of_a_draft_and_all_of_a_version(spark, example_dir,
     assert sizes(before) == [4, 2, 6]
 
 
+def test_a_feed_can_be_delivered_next_to_published_tables(spark, output_dir):
+    Draft.empty(spark, output_dir).publish()
+    deliver(output_dir, "order_updates", table_of("seq", (1,)))
+    assert Dataset.open(spark, output_dir)["order_updates"].count() == 1
+
+
 def test_the_slower_of_two_writers_is_refused(spark, output_dir):
     faster, slower = Draft.empty(spark, output_dir), Draft.empty(spark, output_dir)
     faster.publish(writer="faster")
@@ -61,6 +68,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_intermediate_tables_only(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope():
+        paths = materialize(kept).inputFiles()
+    assert kept.count() == 3 and not any(files.exists(spark, path) for path in paths)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

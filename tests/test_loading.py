@@ -56,6 +56,11 @@ def test_a_table_with_another_schema_fails_the_load_and_the_old_version_stays(
     assert Dataset.open(spark, output_dir).version == 1
 
 
+def test_restart_matches_its_sql(spark, any_dir, output_dir):
+    sizes = load.restart_customers(spark, any_dir, output_dir)
+    assert_matches_sql(sizes, any_dir, statement("plans", "restart_customers"))
+
+
 def test_restarting_customers_renumbers_them_and_empties_their_dependants(spark, tmp_path):
     accounts = table_of(
         "id email registered_at", (5, "a", "2024-03-01"), (6, "b", "2024-02-01"), (9, "a", "2024-01-01")

@@ -123,7 +123,8 @@ def test_ledger_and_stock_move_together_and_no_feed_row_is_booked_twice(spark, t
     assert stock.book_inbound_deliveries(spark, folder, folder).isEmpty()
     assert column(spark, folder, "products", "stock") == [0, 10, 0, 9]
     assert column(spark, folder, "stock_movements", "quantity") == [10, 4, 3, 10, 3, 15]
-    assert tuples(Dataset.open(spark, folder)[stock.QUARANTINE], "seq") == [(4,)]
+    quarantine = Dataset.open(spark, folder)[stock.QUARANTINE]
+    assert tuples(quarantine, "seq", "broken_rules") == [(4, ["reference:product_id"])]
 
 
 def test_a_purge_removes_what_it_reports_and_breaks_no_reference(spark, small_dir, output_dir):

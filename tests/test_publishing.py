@@ -5,10 +5,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_matches_sql, bag, physical_plan, sql_tuples, tuples
+from tests.support.shops import deliver, table_of, write_shop
 from tillbook import Dataset
 from tillbook.plans import end_to_end, publish
+from tillbook.quality.statistics import run_lookup_costs
 from tillbook.session import temporary_settings
-from tillbook.sources.layout import Clustered
+from tillbook.sources.layout import LOOKUP_LAYOUTS, Clustered
 from tillbook.sql import statement
 
 
@@ -37,18 +39,8 @@ def test_an_export_replaces_the_last_and_one_month_can_be_read_alone(
 
 def test_clustered_tables_keep_their_rows_and_get_statistics(spark, any_dir, output_dir):
     statistics = publish.write_clustered_tables(spark, any_dir, output_dir)
-    expected = [
-        f"""
-        SELECT '{name}', '{key}', sum(n)::BIGINT, coalesce(sum(n) FILTER (key IS NULL), 0)::BIGINT,
-               count(key), max(n) FILTER (key IS NOT NULL)
-        FROM (SELECT {key} AS key, count(*) AS n FROM {name} GROUP BY ALL)
-        """
-        for name, layout in publish.LOOKUP_LAYOUTS.items()
-        for key in layout.columns
-    ]
-    assert len(expected) == 9
-    assert bag(statistics) == bag(sql_tuples(any_dir, " UNION ALL ".join(expected)))
-    for name in publish.LOOKUP_LAYOUTS:
+    assert_matches_sql(statistics, any_dir, statement("plans", "write_clustered_tables"))
+    for name in LOOKUP_LAYOUTS:
         assert_matches_sql(Dataset.open(spark, output_dir)[name], any_dir, f"FROM {name}")
 
 
@@ -59,7 +51,7 @@ def test_a_lookup_touches_few_files_and_a_hot_key_is_spread(spark, sample_dir, o
     }
     draft = Dataset.open(spark, sample_dir).draft(output_dir)
     with temporary_settings(spark, many_files):
-        draft.replace("order_lines", draft["order_lines"], publish.LOOKUP_LAYOUTS["order_lines"])
+        draft.replace("order_lines", draft["order_lines"], LOOKUP_LAYOUTS["order_lines"])
 
     product_id = draft["order_lines"].columns.index("product_id")
     footers = map(pq.read_metadata, part_files(draft, "order_lines"))
@@ -69,6 +61,19 @@ def test_a_lookup_touches_few_files_and_a_hot_key_is_spread(spark, sample_dir, o
     assert sum(known.min <= 1 <= known.max for known in ranges) >= 3
 
 
+def test_lookup_costs_show_what_clustering_gains(spark, tmp_path):
+    folder = write_shop(tmp_path, order_lines=table_of("id product_id", (1, 1), (2, 2)))
+    deliver(folder, "order_lines", table_of("id product_id", (3, 1), (4, 2), (5, 2)))
+
+    def product_lookups() -> list[tuple]:
+        costs = run_lookup_costs(spark, folder)
+        return [row[2:] for row in tuples(costs) if row[:2] == ("order_lines", "product_id")]
+
+    assert product_lookups() == [(2, 2.5, 2.0, 2)]
+    publish.write_clustered_tables(spark, folder, folder)
+    assert product_lookups() == [(2, 2.5, 1.0, 1)]
+
+
 def test_a_rewrite_that_loses_a_row_is_not_published(spark, example_dir, output_dir, monkeypatch):
     monkeypatch.setattr(Clustered, "__call__", lambda _, rows: rows.where("id <> 5").write)
     with pytest.raises(RuntimeError, match="lost, doubled or changed"):

@@ -77,6 +77,12 @@ def test_orders(options):
     assert_uniform_until_now(values(rows, "ordered_at"), 365)
 
 
+def test_ids_without_gaps_are_drawn_just_like_ids_with_gaps(spark, options):
+    gapped = dict(tuples(generators.generate_orders(options, 200), "id", "customer_id"))
+    dense = tuples(generators.generate_orders(spark.range(4), 200), "id", "customer_id")
+    assert {order: GAPPED_IDS[customer] for order, customer in dense} == gapped
+
+
 def test_orders_need_a_customer_to_draw(options):
     with pytest.raises(ValueError, match="no customer_id"):
         generators.generate_orders(options.limit(0), 5)

@@ -3,17 +3,20 @@
 The exit status is 0 on success, and 1 if a change was refused or an integrity test failed.
 """
 
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
 from functools import partial
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.draws import DEFAULT_SEED
 from tillbook.intake import checks
 from tillbook.models import demand, ratings, segments
+from tillbook.operators.constraints import ConstraintViolation
 from tillbook.plans import end_to_end, load, publish, purge, seed
 from tillbook.plans import intake as intake_jobs
 from tillbook.plans import orders as order_jobs
@@ -23,12 +26,14 @@ from tillbook.reports import catalog, customers, inventory, lookups, orders, pro
 from tillbook.session import build_session
 from tillbook.sources.dataset import Dataset
 from tillbook.sources.scratch import materialize
+from tillbook.sources.spanish import create_spanish_views
 from tillbook.streaming import intake as intake_streams
 from tillbook.streaming import orders as order_streams
 from tillbook.streaming import stock as stock_streams
 from tillbook.streaming.runner import Pace
 
 Query = Callable[..., DataFrame]
+Command = Callable[[SparkSession, Namespace], None]
 
 JOBS: dict[str, Query] = {
     "load": load.load_shop,
@@ -83,59 +88,67 @@ REPORTS: dict[str, Query] = {
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
-    return 0 if args.command(spark or build_session(), args) else 1
+    try:
+        args.command(spark or build_session(), args)
+    except (ConstraintViolation, load.SchemaMismatch) as refusal:
+        print(refusal, file=sys.stderr)
+        return 1
+    return 0
 
 
-def _run_job(job: Query, spark: SparkSession, args: Namespace) -> bool:
-    options = {name: value for name, value in vars(args).items() if name in ("seed", "now", "resume")}
-    version_before = Dataset.published(spark, args.output).version
-    result = job(spark, args.data, args.output, **options)
-    result.show(truncate=False)
-    if job is order_jobs.recompute_order_totals:
-        return Dataset.published(spark, args.output).version > version_before
-    return "applied" not in result.columns or result.where("NOT applied").isEmpty()
+def _run_job(job: Query, spark: SparkSession, args: Namespace) -> None:
+    options = {name: getattr(args, name) for name in signature(job).parameters if name in args}
+    job(spark, args.data, args.output, **options).show(truncate=False)
 
 
-def _seed(spark: SparkSession, args: Namespace) -> bool:
+def _seed(spark: SparkSession, args: Namespace) -> None:
     size = _from_options(seed.ShopSize, args)
     seed.seed_shop(spark, args.output, size, args.seed, args.now).show()
-    return True
 
 
-def _test(spark: SparkSession, args: Namespace) -> bool:
+def _test(spark: SparkSession, args: Namespace) -> None:
     expected = _from_options(integrity.Expectations, args)
     results = materialize(integrity.run_integrity_tests(spark, args.data, expected))
     results.show(truncate=False)
-    passed = integrity.all_passed(results)
-    print("PASSED" if passed else "FAILED")
-    return passed
+    if not integrity.all_passed(results):
+        raise ConstraintViolation("FAILED")
+    print("PASSED")
 
 
-def _report(spark: SparkSession, args: Namespace) -> bool:
-    rows = REPORTS[args.name](spark, args.data)
-    if args.save:
-        rows.write.parquet(args.save)
-    else:
-        rows.show(args.rows)
-    return True
+def _report(spark: SparkSession, args: Namespace) -> None:
+    _show_or_save(REPORTS[args.name](spark, args.data), args)
+
+
+def _lookup(spark: SparkSession, args: Namespace) -> None:
+    _show_or_save(LOOKUPS[args.name](spark, args.data, args.id), args)
 
 
-def _lookup(spark: SparkSession, args: Namespace) -> bool:
-    LOOKUPS[args.name](spark, args.data, args.id).show(args.rows)
-    return True
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    shop = Dataset.open(spark, args.data)
+    shop.create_views()
+    if args.spanish:
+        create_spanish_views(shop)
+    _show_or_save(spark.sql(args.query), args)
 
 
-def _stream(spark: SparkSession, args: Namespace) -> bool:
+def _stream(spark: SparkSession, args: Namespace) -> None:
     pace = Pace(args.max_files_per_batch, args.poll_interval)
     STREAMS[args.name](spark, args.data, args.output, pace).show()
-    return True
+
+
+def _show_or_save(rows: DataFrame, args: Namespace) -> None:
+    if args.save:
+        rows.write.parquet(args.save)
+    else:
+        rows.show(args.rows, truncate=60)
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillbook", description="Data jobs for an online shop, on Spark.")
+    parser.set_defaults(strict=True)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Callable[[SparkSession, Namespace], bool], summary: str) -> ArgumentParser:
+    def add(name: str, command: Command, summary: str) -> ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(command=command)
         return subparser
@@ -144,14 +157,16 @@ def _parser() -> ArgumentParser:
     _add_options(seeding, seed.ShopSize)
     testing = add("test", _test, "Run the integrity tests.")
     _add_options(testing, integrity.Expectations)
-    report = add("report", _report, "Show or save a report, an audit or a model's output.")
-    report.add_argument("name", choices=REPORTS)
-    report.add_argument("--save", help="a new folder to write all rows to, as Parquet")
-    lookup = add("lookup", _lookup, "Show the rows that belong to one id.")
+    report = add("report", _report, "Compute a report, an audit or a model's output.")
+    report.add_argument("name", choices=REPORTS, metavar="name", help="one of: %(choices)s")
+    lookup = add("lookup", _lookup, "Find the rows that belong to one id.")
     lookup.add_argument("name", choices=LOOKUPS)
     lookup.add_argument("id", type=int)
+    sql = add("sql", _sql, "Run a SQL query over the shop's tables.")
+    sql.add_argument("query")
+    sql.add_argument("--spanish", action="store_true", help="offer the Spanish names as well")
     stream = add("stream", _stream, "Run a streaming job.")
-    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("name", choices=STREAMS, metavar="name", help="one of: %(choices)s")
     stream.add_argument("--max-files-per-batch", type=int)
     stream.add_argument("--poll-interval", help='keep running at this interval, such as "1 minute"')
     jobs = {
@@ -159,17 +174,20 @@ def _parser() -> ArgumentParser:
         for name, job in JOBS.items()
     }
 
-    for subparser in (testing, report, lookup, stream, *jobs.values()):
+    for subparser in (testing, report, lookup, sql, stream, *jobs.values()):
         subparser.add_argument("data", help="the folder of the shop to read")
     for subparser in (seeding, stream, *jobs.values()):
         subparser.add_argument("output", help="the folder to publish in")
-    for subparser in (report, lookup):
+    for subparser in (report, lookup, sql):
         subparser.add_argument("--rows", type=int, default=20, help="how many rows to show")
+        subparser.add_argument("--save", help="a new folder to write all rows to, as Parquet")
     for subparser in (seeding, jobs["rebuild"]):
         subparser.add_argument("--seed", type=int, default=DEFAULT_SEED)
     for subparser in (seeding, jobs["rebuild"], jobs["audit-updates"]):
-        subparser.add_argument("--now", type=_instant, default=datetime.now(UTC), help="an ISO time")
-    jobs["end-to-end"].add_argument("--restart", dest="resume", action="store_false")
+        subparser.add_argument("--now", type=_instant, default=datetime.now(UTC), help="ISO 8601")
+    jobs["end-to-end"].add_argument(
+        "--restart", dest="resume", action="store_false", help="redo finished stages too"
+    )
     return parser
 
 

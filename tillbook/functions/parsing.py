@@ -26,7 +26,12 @@ def parse_object(text: Column) -> Column:
     checksum = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit("["), text, F.lit(',{"end":"'), checksum, F.lit('"}]'))
     parts = F.from_json(wrapped, "array<map<string,string>>", _STANDARD_JSON)
-    return F.when(F.get(parts, 1)["end"] == checksum, F.get(parts, 0))
+
+    def checked(parsed: Column) -> Column:
+        return F.when(F.get(parsed, 1)["end"] == checksum, F.get(parsed, 0))
+
+    # As the argument of a lambda, the text is parsed once however often the result is used.
+    return F.transform(F.array(parts), checked)[0]
 
 
 def parse_value(text: Column, data_type: T.DataType) -> Column:

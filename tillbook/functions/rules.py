@@ -1,11 +1,13 @@
-"""The declared rules that a single value can break. As in SQL, a null breaks none of them."""
+"""The declared rules that one row can break. As in SQL, a null passes all but ``required``."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.schema import Default, Field
+from tillbook.schema import Default, Field, Table
 
 
 def too_long(field: Field, value: Column) -> Column | None:
@@ -26,6 +28,23 @@ def outside_domain(field: Field, value: Column) -> Column | None:
     return ~value.isin(*field.domain) if field.domain else None
 
 
+def row_rules(table: Table) -> dict[str, Column]:
+    """By rule name, whether a typed row of ``table`` breaks it."""
+    broken = {}
+    for field in table.fields:
+        value = F.col(field.name)
+        broken[rule_name("required", field.name)] = value.isNull() if field.required else None
+        broken[rule_name("length", field.name)] = too_long(field, value)
+        broken[rule_name("range", field.name)] = out_of_range(field, value)
+        broken[rule_name("domain", field.name)] = outside_domain(field, value)
+    return {name: condition for name, condition in broken.items() if condition is not None}
+
+
+def breaks_a_rule(table: Table) -> Column:
+    """Whether a row breaks any of ``row_rules``. Never null, so it can be negated."""
+    return reduce(or_, row_rules(table).values()).eqNullSafe(True)
+
+
 def default_value(field: Field, insertion_time: Column) -> Column:
     """What an omitted column is filled with: its default, or else null."""
     default = insertion_time if field.default is Default.INSERTION_TIME else F.lit(field.default)
@@ -39,9 +58,5 @@ def rule_name(kind: str, subject: str) -> str:
 
 def names_where(conditions: Mapping[str, Column | None]) -> Column:
     """An array of the names whose condition is true."""
-    names = [
-        F.when(condition, name).otherwise("")
-        for name, condition in conditions.items()
-        if condition is not None
-    ]
-    return F.array_remove(F.array(*names), "")
+    names = [F.when(holds, name) for name, holds in conditions.items() if holds is not None]
+    return F.array_compact(F.array(*names).cast("array<string>"))

@@ -108,11 +108,11 @@ def _findings(intake: DataFrame, inspect: Callable[[Field], Column | None], name
         for table in INTAKE_TARGETS
     }
     targets = [table for table in INTAKE_TARGETS if inspections[table]]
-    findings = payloads.by_target(lambda table: F.array(*inspections[table]), targets)
+    inspected = payloads.by_target(lambda table: F.array(*inspections[table]), targets)
+    findings = F.filter(inspected, lambda column: column[name].isNotNull())
     return (
         _well_formed(intake, targets)
         .select("seq", F.col("target").alias("table_name"), F.inline(findings))
-        .where(F.col(name).isNotNull())
         .distinct()
     )
 

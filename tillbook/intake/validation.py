@@ -10,6 +10,7 @@ from tillbook.intake import payloads
 from tillbook.operators.constraints import Tables
 from tillbook.operators.groups import union_all
 from tillbook.schema import INTAKE_TARGETS, Table
+from tillbook.session import temporary_settings
 from tillbook.sources.scratch import materialize
 
 # The kinds of rule that a row can break, from the most basic.
@@ -18,6 +19,9 @@ RULE_KINDS = ("malformed", "required", "type", "range", "domain", "reference")
 # What a breach says about the offending row, besides the rule.
 ORIGIN = ("seq", "batch_id", "target")
 
+# As one generated method, the parsing of all targets would be too large for the JIT compiler.
+_SMALL_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 @dataclass(frozen=True)
 class Offers:
@@ -40,8 +44,9 @@ class Offers:
         breaches = F.when(payloads.is_malformed(), malformed).otherwise(
             payloads.by_target(_value_breaches)
         )
-        parsed = payloads.parse_payloads(intake).withColumns(typed)
-        return Offers(materialize(parsed.withColumn("own_breaches", breaches).drop(payloads.GIVEN)))
+        parsed = payloads.parse_payloads(intake).withColumns(typed).withColumn("own_breaches", breaches)
+        with temporary_settings(intake.sparkSession, _SMALL_METHODS):
+            return Offers(materialize(parsed.drop(payloads.GIVEN)))
 
     def breaches(self, shop: Tables) -> DataFrame:
         """``ORIGIN`` and ``rule`` for every rule that a row breaks, references to ``shop`` included."""

@@ -4,14 +4,13 @@ Violations are rows of ``(row_id, rule)``. Each rule reads only the columns it i
 a wide table shuffles nothing but keys.
 """
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.rules import names_where, out_of_range, outside_domain, rule_name, too_long
+from tillbook.functions.rules import breaks_a_rule, names_where, row_rules, rule_name
 from tillbook.operators.groups import join_summary, union_all
 from tillbook.schema import Field, Table, UniqueKey
 from tillbook.sources.dataset import Dataset
@@ -25,15 +24,7 @@ class ConstraintViolation(ValueError):
 
 def row_violations(table: Table, rows: DataFrame) -> DataFrame:
     """Breaches of the required, length, range and domain rules, found in one scan."""
-    broken: dict[str, Column | None] = {}
-    for field in table.fields:
-        value = F.col(field.name)
-        broken[rule_name("required", field.name)] = value.isNull() if field.required else None
-        broken[rule_name("length", field.name)] = too_long(field, value)
-        broken[rule_name("range", field.name)] = out_of_range(field, value)
-        broken[rule_name("domain", field.name)] = outside_domain(field, value)
-    breaks_any = reduce(or_, (rule for rule in broken.values() if rule is not None))
-    return _violations(rows.where(breaks_any), F.explode(names_where(broken)))
+    return _violations(rows.where(breaks_a_rule(table)), F.explode(names_where(row_rules(table))))
 
 
 def rows_with_copies(rows: DataFrame, columns: Sequence[str], row_id: str = "id") -> DataFrame:
@@ -93,5 +84,12 @@ def refuse_if_any(found: DataFrame, change: str) -> None:
         raise ConstraintViolation(f"{change} would break {', '.join(details)}")
 
 
+def report_refusal(message: str, strict: bool) -> None:
+    """Raise ``ConstraintViolation`` if ``strict``; else warn, so the job can return its findings."""
+    if strict:
+        raise ConstraintViolation(message)
+    logging.getLogger("tillbook").warning(message)
+
+
 def _violations(rows: DataFrame, rule: Column) -> DataFrame:
     return rows.select(F.col("id").alias("row_id"), rule.alias("rule"))

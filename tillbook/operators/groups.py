@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.session import shuffle_partitions
 from tillbook.sources.literal import literal_rows
+from tillbook.sources.scratch import materialize
 
 # An aggregate that can be applied to its own partial results (sum, min or max), and its input.
 Mergeable = tuple[Callable[[Column | str], Column], Column | str]
@@ -52,17 +53,21 @@ def with_group_aggregates(
     return salted.join(totals, same_slice).select(*rows.columns, *aggregates)
 
 
+def detached(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, with the planner no longer knowing that they are partitioned by ``keys``.
+
+    Adaptive execution splits a join's hot partition only if both sides come straight from a shuffle
+    and nothing afterwards relies on the partitioning. Passing the keys through an expression that
+    changes nothing restores those conditions, at the price of a shuffle.
+    """
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to an aggregate that was grouped by ``keys``.
-
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. An
-    aggregate would be joined where it lies and so rule the split out. Passing its keys through an
-    expression that changes nothing gives it the shuffle of its own that the split needs.
-    """
-    detached = summary.withColumns({key: F.greatest(key, key) for key in keys})
-    return rows.join(detached, list(keys), how)
+    """Join ``rows`` to an aggregate that was grouped by ``keys``, so that a hot key gets split."""
+    return rows.join(detached(summary, keys), list(keys), how)
 
 
 def first_per_group(
@@ -86,6 +91,7 @@ def top_ranked(
     Ranks are worked out on a group's few best distinct scores, which Spark picks on the map side,
     so neither a large group nor a large tie passes through one task.
     """
+    rows = materialize(rows)
     best_first = Window.partitionBy(*keys).orderBy(F.desc(score))
     ranks = (
         rows.groupBy(*keys, score)

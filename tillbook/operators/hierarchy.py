@@ -7,12 +7,12 @@ take two passes and 15,000 take six, where a recursive query takes one per level
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillbook.sources.scratch import materialize
 
-_JOINS_PER_PASS = 4
+_GROWTH_PER_PASS = 5
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ def cut_off_nodes(nodes: DataFrame) -> DataFrame:
     endless = unrooted.where(F.col("level") == reach)
     endless_count = endless.count()
     while reach < endless_count:
-        endless, reach = _extend(endless, reach, trails)
+        endless, reach = materialize(_extended(endless, trails)), reach * _GROWTH_PER_PASS
     members = endless.select(F.col("_next").alias("id"), F.lit("cycle").alias("problem")).distinct()
     causes = endless.select(F.col("id").alias("_next"), F.col("lowest_id").alias("cause_id"))
     cyclic = endless.join(causes, "_next").join(members, "id", "left")
@@ -74,12 +74,14 @@ def _walk_to_the_top(nodes: DataFrame, trails: dict[str, Trail]) -> tuple[DataFr
     walks = nodes.withColumns(start | {name: trail.own for name, trail in trails.items()})
     reach = 1
     while True:
-        walks, reach = _extend(walks, reach, trails)
-        if walks.where(F.col("level") == reach - 1).isEmpty():
+        reach *= _GROWTH_PER_PASS
+        seen, just_short = Observation(), F.count_if(F.col("level") == reach - 1).alias("walks")
+        walks = materialize(_extended(walks, trails).observe(seen, just_short))
+        if seen.get["walks"] == 0:
             return walks, reach
 
 
-def _extend(walks: DataFrame, reach: int, trails: dict[str, Trail]) -> tuple[DataFrame, int]:
+def _extended(walks: DataFrame, trails: dict[str, Trail]) -> DataFrame:
     """Continue each walk with the one that starts where it stands, several times over."""
     onward = walks.select(
         F.col("id").alias("_next"), F.struct("level", "_top", "_next", *trails).alias("_upper")
@@ -91,9 +93,12 @@ def _extend(walks: DataFrame, reach: int, trails: dict[str, Trail]) -> tuple[Dat
         "_next": upper["_next"],
         **{name: trail.combine(F.col(name), upper[name]) for name, trail in trails.items()},
     }
-    step = {
-        name: F.when(upper.isNull(), F.col(name)).otherwise(value) for name, value in joined.items()
-    }
-    for _ in range(_JOINS_PER_PASS):
-        walks = walks.join(onward, "_next", "left").withColumns(step).drop("_upper")
-    return materialize(walks), reach * (_JOINS_PER_PASS + 1)
+    step = [
+        F.when(upper.isNull(), F.col(name)).otherwise(joined[name]).alias(name)
+        if name in joined
+        else name
+        for name in walks.columns
+    ]
+    for _ in range(_GROWTH_PER_PASS - 1):
+        walks = walks.join(onward, "_next", "left").select(*step)
+    return walks

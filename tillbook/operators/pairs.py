@@ -10,7 +10,7 @@ all, and the second largest only where it overlaps the first, where every pair i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.groups import join_summary
+from tillbook.operators.groups import detached, join_summary
 from tillbook.session import shuffle_partitions
 from tillbook.sources.scratch import materialize
 
@@ -58,8 +58,8 @@ def _direct_pairs(memberships: DataFrame) -> DataFrame:
 
 
 def _count_around_wide_groups(memberships: DataFrame, wide: DataFrame, chunk_size: int) -> DataFrame:
-    narrow_members = memberships.join(wide, "group", "left_anti")
-    wide_members = materialize(memberships.join(wide, "group").distinct())
+    narrow_members = detached(memberships.join(wide, "group", "left_anti"), ["group"])
+    wide_members = materialize(detached(memberships.join(wide, "group"), ["group"]).distinct())
     homes = wide_members.groupBy("item").agg(F.max(F.struct("size", "group")).alias("home"))
     visitors = join_summary(wide_members, homes, ["item"]).where("group <> home.group")
     seen = _counted(_direct_pairs(narrow_members).unionByName(_chunked_pairs(visitors, chunk_size)))

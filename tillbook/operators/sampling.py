@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.functions.draws import Draws
 from tillbook.operators.ordered import number_rows
@@ -16,11 +17,13 @@ def sample_rows(rows: DataFrame, key: Sequence[str], probability: float, seed: i
 def join_random(rows: DataFrame, options: DataFrame, option_id: str, draws: Draws) -> DataFrame:
     """Give each row the columns of its own, uniformly drawn row of ``options``.
 
-    Ids may have gaps, so the options are numbered from 1 and each row joins on a drawn number.
+    Where the options' ids have gaps, they are numbered first and each row joins on a drawn number.
     """
-    option_count = options.count()
-    if option_count == 0 and not rows.isEmpty():
+    count, lowest, highest = options.agg(F.count("*"), F.min(option_id), F.max(option_id)).first()
+    if count == 0 and not rows.isEmpty():
         raise ValueError(f"there is no {option_id} to draw from")
-    numbered = number_rows(options, [option_id], "_option")
-    drawn = rows.withColumn("_option", draws.integer(option_id, 1, max(option_count, 1)))
-    return drawn.join(numbered, "_option").drop("_option")
+    if count > 0 and highest - lowest + 1 == count:
+        drawn = rows.withColumn(option_id, draws.integer(option_id, lowest, highest))
+        return drawn if options.columns == [option_id] else drawn.join(options, option_id)
+    drawn = rows.withColumn("_option", draws.integer(option_id, 1, max(count, 1)))
+    return drawn.join(number_rows(options, [option_id], "_option"), "_option").drop("_option")

@@ -3,4 +3,7 @@
 A job reads the data set in ``data_dir`` and publishes one new version in ``output_dir``, which may
 be the same folder. Without an ``output_dir`` it publishes into a new folder under
 ``spark.checkpoint.dir``, which makes a trial run. It returns an account of what it did.
+
+A job whose change can be refused returns its findings either way, unless it is called with
+``strict=True``: then a refusal raises ``ConstraintViolation``.
 """

@@ -65,7 +65,7 @@ def _totals(draft: Draft) -> int:
 
 def _reports(draft: Draft) -> int:
     """Write the standard reports. Counts the months with sales."""
-    write_standard_reports(draft)
+    write_standard_reports(shop=draft, draft=draft)
     return draft["monthly_revenue"].count()
 
 

@@ -1,13 +1,13 @@
 """Jobs that maintain the orders: their totals, the update feed, the status log and their ids."""
 
-import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import from_cents
-from tillbook.functions.rules import out_of_range, outside_domain, rule_name
+from tillbook.functions.rules import breaks_a_rule, names_where, row_rules, rule_name
+from tillbook.operators.constraints import report_refusal
 from tillbook.operators.mutation import highest_id
 from tillbook.operators.ordered import number_rows
 from tillbook.reports.sales import keyed_orders, order_sums
@@ -18,8 +18,6 @@ from tillbook.sources.scratch import materialize
 # Bulk updates are logged at this time unless another is given, so that reruns agree.
 DEFAULT_RUN_TIME = datetime(2025, 2, 1, tzinfo=UTC)
 
-log = logging.getLogger(__name__)
-
 
 def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders whose ``total`` is the sum of their lines, or 0. ``old_total`` is the stored one."""
@@ -29,7 +27,7 @@ def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def recompute_order_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Set every order's total to the sum of its lines, and return the old and the new totals.
 
@@ -39,7 +37,7 @@ def recompute_order_totals(
     orders = materialize(with_line_totals(shop["sales_orders"], shop["order_lines"]))
     total = F.col("total")
     if unfit := orders.where((total < 0) | total.try_cast(MONEY).isNull()).first():
-        log.error("totals not published: order %s would come to %s", unfit.id, unfit.total)
+        report_refusal(f"totals not published: order {unfit.id} comes to {unfit.total}", strict)
     else:
         draft = shop.draft(output_dir)
         draft.replace("sales_orders", orders)
@@ -52,27 +50,19 @@ def recompute_order_totals(
     )
 
 
-def update_fault() -> Column:
-    """The rule that an order update's own values break, which voids it as a whole; else null."""
-    negative = out_of_range(ORDER_UPDATES.field("total"), F.col("total"))
-    unknown_status = outside_domain(ORDER_UPDATES.field("status"), F.col("status"))
-    return F.when(negative, rule_name("range", "total")).when(
-        unknown_status, rule_name("domain", "status")
-    )
-
-
 def merge_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """Orders after a feed of updates, with their ``old_status`` and ``updates_applied``.
+    """Orders after a feed of updates, with the number of ``updates_applied``.
 
     Each column takes the last value set, by ``seq``; a null in an update leaves its column alone.
-    The feed is reduced to one row per order before the join.
+    An update that breaks a rule is void as a whole. The feed is reduced to one row per order before
+    the join.
     """
 
     def last_set(column: str) -> Column:
         return F.max_by(column, F.when(F.col(column).isNotNull(), F.col("seq")))
 
     changes = (
-        updates.where(update_fault().isNull())
+        updates.where(~breaks_a_rule(ORDER_UPDATES))
         .select("seq", F.col("order_id").alias("id"), "status", "total")
         .distinct()
         .groupBy("id")
@@ -83,7 +73,6 @@ def merge_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
         )
     )
     merged = {
-        "old_status": F.col("status"),
         "status": F.coalesce("new_status", "status"),
         "total": F.coalesce("new_total", "total"),
         "updates_applied": F.zeroifnull("updates_applied"),
@@ -94,7 +83,8 @@ def merge_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
 def void_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """The updates that a merge ignores, each once, with the ``reason``."""
     known = keyed_orders(orders).select("order_id", F.lit(True).alias("known"))
-    reason = F.when(F.col("known"), update_fault()).otherwise(rule_name("reference", "order_id"))
+    rules = {rule_name("reference", "order_id"): F.col("known").isNull()} | row_rules(ORDER_UPDATES)
+    reason = F.get(names_where(rules), 0)
     return (
         updates.join(known, "order_id", "left")
         .select(*updates.columns, reason.alias("reason"))

@@ -12,8 +12,8 @@ from tillbook.reports.products import product_ranking
 from tillbook.reports.revenue import monthly_revenue
 from tillbook.reports.sales import sales_facts
 from tillbook.session import concurrently
-from tillbook.sources.dataset import Dataset, Draft
-from tillbook.sources.layout import Clustered, Partitioned
+from tillbook.sources.dataset import Dataset, Draft, read_tables
+from tillbook.sources.layout import LOOKUP_LAYOUTS, Partitioned
 
 # Each standard report, the tables it reads, and the column that its control sum adds up.
 STANDARD_REPORTS = {
@@ -27,34 +27,23 @@ STANDARD_REPORTS = {
     ),
 }
 
-# How each table is laid out for the columns that it is looked up and joined by.
-LOOKUP_LAYOUTS = {
-    "categories": Clustered("parent_id"),
-    "products": Clustered("category_id"),
-    "sales_orders": Clustered("customer_id", grouped_by=["status"]),
-    "order_lines": Clustered("product_id", filtered=["order_id"]),
-    "payments": Clustered("order_id"),
-    "stock_movements": Clustered("product_id"),
-    "reviews": Clustered("customer_id"),
-}
-
 KEY_STATISTICS = "key_statistics"
 
 
-def write_standard_reports(draft: Draft) -> None:
-    """Add the four standard reports on a draft's tables to it, each in its own row order."""
+def write_standard_reports(shop: Dataset, draft: Draft) -> None:
+    """Add the four standard reports on ``shop`` to a draft, each in its own row order."""
 
     def write(name: str) -> None:
         report, inputs, _ = STANDARD_REPORTS[name]
-        draft.replace(name, report(*(draft[table] for table in inputs)))
+        draft.replace(name, report(*(shop[table] for table in inputs)))
 
     concurrently(draft.spark, write, STANDARD_REPORTS)
 
 
 def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the standard reports, all from one state of the shop, and return control figures."""
-    draft = Dataset.open(spark, data_dir).draft(output_dir)
-    write_standard_reports(draft)
+    draft = Draft.continuing(spark, output_dir)
+    write_standard_reports(Dataset.open(spark, data_dir), draft)
     published = draft.publish()
     return union_all(
         published[name]
@@ -66,9 +55,9 @@ def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def export_sales_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish ``sales_facts``, one wide row per order line in a folder per month, and return it."""
-    draft = Dataset.open(spark, data_dir).draft(output_dir)
+    draft = Draft.continuing(spark, output_dir)
     inputs = ("order_lines", "sales_orders", "customers", "products", "categories")
-    facts = sales_facts(*(draft[table] for table in inputs))
+    facts = sales_facts(*read_tables(spark, data_dir, *inputs))
     draft.replace("sales_facts", facts, Partitioned("month"))
     return draft.publish()["sales_facts"].select(*facts.columns)
 

@@ -4,17 +4,18 @@ The feed rows that have been booked are listed in ``booked_movements``, in the s
 ledger rows they became. So no rerun, and neither job after the other, books a row twice.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.rules import breaks_a_rule, names_where, row_rules, rule_name
 from tillbook.functions.terms import is_inbound, stock_change
-from tillbook.operators.constraints import ConstraintViolation
+from tillbook.operators.constraints import ConstraintViolation, report_refusal
 from tillbook.operators.groups import join_summary
 from tillbook.operators.mutation import highest_id, insert_rows, update_from
 from tillbook.operators.ordered import RunningSum, number_rows, ordered_groups
 from tillbook.reports.inventory import ledger_nets
 from tillbook.reports.sales import keyed_products
-from tillbook.schema import ID, INT, MOVEMENT_KINDS, STOCK_MOVEMENTS
+from tillbook.schema import ID, INT, MOVEMENT_FEED, STOCK_MOVEMENTS
 from tillbook.sources.dataset import Dataset, Draft
 from tillbook.sources.scratch import materialize
 from tillbook.synthetic.derived import derive_sale_movements
@@ -25,15 +26,9 @@ OVERDRAWN = "overdrawn_products"
 QUARANTINE = "movement_feed_quarantine"
 
 
-def is_sound_movement() -> Column:
-    """Whether a feed row names a product, a declared kind and a positive quantity. Never null."""
-    sound = (
-        F.col("product_id").isNotNull() & F.col("kind").isin(*MOVEMENT_KINDS) & (F.col("quantity") > 0)
-    )
-    return F.coalesce(sound, F.lit(False))
-
-
-def reconcile_stock(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reconcile_stock(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Replace every product's stock with the net of its ledger, unless any would go negative.
 
     A product without movements keeps its stock. After a refusal the products stay as they were,
@@ -61,11 +56,13 @@ def reconcile_stock(spark: SparkSession, data_dir: str, output_dir: str | None =
             raise ConstraintViolation(f"the ledger net of product {too_large.id} is too large")
         draft.rename(CANDIDATE, "products")
     draft.publish()
+    if not applied:
+        report_refusal(f"stock not reconciled: see {OVERDRAWN} in {draft.root}", strict)
     return outcome.withColumn("applied", F.lit(applied))
 
 
 def apply_stock_movements(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Book the feed's valid rows as one statement, and return what it does to each product.
 
@@ -75,33 +72,24 @@ def apply_stock_movements(
     shop = Dataset.open(spark, data_dir)
     openings = _opening_stock(shop)
     requests = materialize(_unbooked_feed(shop).join(openings, "product_id", "left"))
-    is_valid = is_sound_movement() & F.col("opening_stock").isNotNull()
-    valid = requests.where(is_valid)
-
-    balance = F.col("stock_after")
-    effects = (
-        _with_stock_after(valid)
-        .groupBy("product_id")
-        .agg(
-            F.sum(stock_change()).alias("net_change"),
-            F.min(balance).alias("lowest_balance"),
-            F.min(F.when(balance < 0, F.col("seq"))).alias("first_overdraw_seq"),
-        )
-    )
-    outcome = materialize(
-        openings.join(effects, "product_id", "left")
-        .fillna(0, "net_change")
-        .withColumn("lowest_balance", F.least("opening_stock", "lowest_balance"))
+    unknown_product = F.col("product_id").isNotNull() & F.col("opening_stock").isNull()
+    is_invalid = breaks_a_rule(MOVEMENT_FEED) | unknown_product
+    rules = row_rules(MOVEMENT_FEED) | {rule_name("reference", "product_id"): unknown_product}
+    valid = requests.where(~is_invalid)
+    invalid = requests.where(is_invalid).select(
+        *MOVEMENT_FEED.columns, names_where(rules).alias("broken_rules")
     )
+    outcome = materialize(_effects_on_stock(openings, valid))
 
     draft = shop.draft(output_dir)
-    invalid = requests.where(~is_valid).select(*shop["movement_feed"].columns)
     overdrawn = outcome.where(F.col("first_overdraw_seq").isNotNull())
     draft.replace_all({QUARANTINE: invalid, OVERDRAWN: overdrawn})
     applied = draft[OVERDRAWN].isEmpty()
     if applied:
         _book(draft, valid)
     draft.publish()
+    if not applied:
+        report_refusal(f"movements not applied: see {OVERDRAWN} in {draft.root}", strict)
     stock_after = F.col("opening_stock") + (F.col("net_change") if applied else F.lit(0))
     return outcome.withColumns({"applied": F.lit(applied), "stock_after": stock_after.cast("long")})
 
@@ -111,7 +99,7 @@ def book_inbound_deliveries(
 ) -> DataFrame:
     """Book the feed's valid deliveries, and return each with its ledger id and the stock it leaves."""
     shop = Dataset.open(spark, data_dir)
-    deliveries = _unbooked_feed(shop).where(is_inbound() & is_sound_movement())
+    deliveries = _unbooked_feed(shop).where(is_inbound() & ~breaks_a_rule(MOVEMENT_FEED))
     draft = shop.draft(output_dir)
     booked = _book(draft, materialize(deliveries.join(_opening_stock(shop), "product_id")))
     draft.publish()
@@ -151,6 +139,24 @@ def _with_stock_after(movements: DataFrame) -> DataFrame:
     return running.rows.withColumn("stock_after", F.col("opening_stock") + F.col("net"))
 
 
+def _effects_on_stock(openings: DataFrame, movements: DataFrame) -> DataFrame:
+    balance = F.col("stock_after")
+    effects = (
+        _with_stock_after(movements)
+        .groupBy("product_id")
+        .agg(
+            F.sum(stock_change()).alias("net_change"),
+            F.min(balance).alias("lowest_balance"),
+            F.min(F.when(balance < 0, F.col("seq"))).alias("first_overdraw_seq"),
+        )
+    )
+    return (
+        openings.join(effects, "product_id", "left")
+        .fillna(0, "net_change")
+        .withColumn("lowest_balance", F.least("opening_stock", "lowest_balance"))
+    )
+
+
 def _book(draft: Draft, movements: DataFrame) -> DataFrame:
     """Append feed rows to the ledger and move the stock by them. Returns them with their new ``id``."""
     numbered = materialize(number_rows(movements, ["seq"], after=highest_id(draft["stock_movements"])))

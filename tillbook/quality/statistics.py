@@ -12,6 +12,7 @@ from tillbook.operators.groups import union_all
 from tillbook.operators.ordered import number_rows
 from tillbook.schema import MONEY, STORED_TABLES
 from tillbook.sources.dataset import Dataset, read_tables
+from tillbook.sources.layout import LOOKUP_LAYOUTS
 from tillbook.sources.literal import literal_rows
 
 # The columns that are watched for hot keys.
@@ -22,8 +23,8 @@ WATCHED_KEYS = (
     ("products", "category_id"),
 )
 
-# With this many counters per reported key, a count is off by less than 6% of the share asked for.
-_COUNTERS_PER_KEY = 50
+# With this many counters per reported key, a count is off by at most a tenth of the share asked for.
+_COUNTERS_PER_KEY = 20
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -188,6 +189,38 @@ def run_approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lookup_cost(stored: DataFrame, key: str) -> DataFrame:
+    """What looking up the average value of ``key`` finds, and over how many files that is spread.
+
+    Few rows in many files is the case that clustering helps. Where a value has many rows, or the
+    table has few files, a full scan is as good. ``stored`` must be read straight from files.
+    """
+    located = stored.select(key, F.col("_metadata.file_path").alias("file"))
+    per_value = (
+        located.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count("*").alias("rows"), F.count_distinct("file").alias("files"))
+    )
+    return per_value.agg(
+        F.count("*").alias("distinct_keys"),
+        F.avg("rows").alias("rows_per_lookup"),
+        F.avg("files").alias("files_per_lookup"),
+        F.lit(len(stored.inputFiles())).alias("table_files"),
+    )
+
+
+def run_lookup_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Dataset.open(spark, data_dir)
+    return union_all(
+        lookup_cost(shop[table], key).select(
+            F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), "*"
+        )
+        for table, layout in LOOKUP_LAYOUTS.items()
+        if shop.tables[table].folders
+        for key in layout.columns
+    )
+
+
 def _stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     shop = Dataset.open(spark, data_dir)
     return {table.name: shop[table.name] for table in STORED_TABLES}

@@ -53,11 +53,10 @@ class Dataset:
 
     @staticmethod
     def open(spark: SparkSession, root: str) -> "Dataset":
-        """The latest version published in ``root``, or else its plain ``<table>.parquet`` files."""
+        """The latest version in ``root``. A table it doesn't list is read from ``<table>.parquet``."""
         dataset = Dataset.published(spark, root)
-        if dataset.version == 0:
-            for name, schema in DECLARED_SCHEMAS.items():
-                dataset.tables[name] = TableFiles((f"{dataset.root}/{name}.parquet",), schema)
+        for name, schema in DECLARED_SCHEMAS.items():
+            dataset.tables.setdefault(name, TableFiles((f"{dataset.root}/{name}.parquet",), schema))
         return dataset
 
     @staticmethod
@@ -77,6 +76,12 @@ class Dataset:
     def __getitem__(self, name: str) -> DataFrame:
         return _read(self.spark, self.tables[name])
 
+    def create_views(self) -> None:
+        """Make every table that exists available to ``spark.sql`` by name."""
+        for name, table in self.tables.items():
+            if all(files.exists(self.spark, folder) for folder in table.folders[:1]):
+                self[name].createOrReplaceTempView(name)
+
     def draft(self, output_dir: str | None) -> "Draft":
         """Start the next version of ``output_dir`` from this state.
 
@@ -96,6 +101,12 @@ class Draft(Dataset):
         root = files.qualified(spark, str(output_folder(spark, output_dir)))
         return Draft(spark, root, _latest_version(spark, root) + 1)
 
+    @staticmethod
+    def continuing(spark: SparkSession, output_dir: str | None) -> "Draft":
+        """Start a version of ``output_dir`` from what was last published there."""
+        latest = Dataset.published(spark, output_folder(spark, output_dir))
+        return latest.draft(latest.root)
+
     def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
         self.tables[name] = self._write(name, rows, layout)
@@ -168,10 +179,12 @@ def _read(spark: SparkSession, table: TableFiles) -> DataFrame:
     if not table.key or len(table.folders) == 1:
         return reader.parquet(*table.folders)
     base, *changes = table.folders
-    aged = [reader.parquet(path).withColumn("_age", F.lit(-n)) for n, path in enumerate(changes)]
-    newest = first_per_group(union_all(aged), table.key, ["_age"]).drop("_age")
-    untouched = reader.parquet(base).join(reader.parquet(*changes), [*table.key], "left_anti")
-    return untouched.unionByName(newest).select(*table.schema.names)
+    changed = reader.parquet(*changes)
+    untouched = reader.parquet(base).join(changed, [*table.key], "left_anti")
+    if len(changes) > 1:
+        aged = (reader.parquet(one).withColumn("_age", F.lit(-n)) for n, one in enumerate(changes))
+        changed = first_per_group(union_all(aged), table.key, ["_age"]).drop("_age")
+    return untouched.unionByName(changed).select(*table.schema.names)
 
 
 def _manifest_path(root: str, version: int) -> str:

@@ -14,16 +14,20 @@ from tillbook.streaming.runner import Pace, StreamJob
 
 QUARANTINE = "intake_quarantine"
 
+# With the target in the join key, each staging table reads only its own target's verdicts.
+_ROW = ["seq", "target"]
+
 
 def staging_name(table: Table) -> str:
     return f"staged_{table.name}"
 
 
 def verdicts(offers: Offers, shop: Tables) -> DataFrame:
-    """``(seq, verdict)`` for each bad row: the most basic kind of rule that it breaks."""
+    """``(seq, target, verdict)`` for each bad row: the most basic kind of rule that it breaks."""
     kinds = F.lit(list(RULE_KINDS))
     place = F.array_position(kinds, F.substring_index("rule", ":", 1)).cast("int")
-    return offers.breaches(shop).groupBy("seq").agg(F.element_at(kinds, F.min(place)).alias("verdict"))
+    verdict = F.element_at(kinds, F.min(place)).alias("verdict")
+    return offers.breaches(shop).groupBy(*_ROW).agg(verdict)
 
 
 def stream_intake_quarantine(
@@ -44,9 +48,9 @@ def stream_intake_quarantine(
     def apply_batch(batch: DataFrame, output: Draft) -> None:
         offers = Offers.parse(batch)
         bad = materialize(verdicts(offers, job.at_rest(batch)))
-        good = offers.rows.join(bad, "seq", "left_anti")
+        good = offers.rows.join(bad, _ROW, "left_anti")
         staged = {staging_name(table): offered_to(table, good, "seq") for table in INTAKE_TARGETS}
-        quarantined = offers.rows.join(bad, "seq").select(*INTAKE_ROWS.columns, "verdict")
+        quarantined = offers.rows.join(bad, _ROW).select(*INTAKE_ROWS.columns, "verdict")
         output.append_all(staged | {QUARANTINE: quarantined})
 
     output = job.run(intake, apply_batch)

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import micros, micros_apart
 from tillbook.functions.money import AMOUNT, amount_sum, from_cents
+from tillbook.functions.rules import breaks_a_rule
+from tillbook.operators.groups import join_summary
 from tillbook.operators.ordered import Previous, ordered_groups
-from tillbook.plans.orders import update_fault
 from tillbook.quality.statistics import approx_frequent_keys
 from tillbook.reports.revenue import cumulative_revenue, month_totals
 from tillbook.reports.sales import keyed_orders, order_sums
+from tillbook.schema import ORDER_UPDATES
 from tillbook.session import shuffle_partitions
 from tillbook.sources.dataset import Draft
 from tillbook.sources.scratch import materialize
@@ -26,11 +28,9 @@ MATCHES = "payment_matches"
 
 def status_transitions(updates: DataFrame, statuses: DataFrame) -> DataFrame:
     """The updates that really change a status, in ``seq`` order from each order's ``current`` one."""
-    requested = materialize(
-        updates.where(update_fault().isNull() & F.col("status").isNotNull())
-        .select("seq", "order_id", F.col("status").alias("new_status"), "changed_at")
-        .join(statuses, "order_id")
-    )
+    valid = updates.where(~breaks_a_rule(ORDER_UPDATES) & F.col("status").isNotNull())
+    requested = valid.select("seq", "order_id", F.col("status").alias("new_status"), "changed_at")
+    requested = materialize(join_summary(requested, statuses, ["order_id"]))
     return (
         ordered_groups(requested, "order_id", ["seq"])
         .add(previous=Previous("new_status"))

@@ -11,7 +11,7 @@ from tillbook.operators.groups import union_all
 from tillbook.session import temporary_settings
 from tillbook.sources import files
 from tillbook.sources.dataset import Dataset, Draft
-from tillbook.sources.scratch import output_folder
+from tillbook.sources.scratch import output_folder, scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -82,7 +82,8 @@ class StreamJob:
                 return
             draft = output.draft(self._output_dir)
             # Stateful streams switch adaptive execution off, but the batch's own joins need it.
-            with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            adaptive = {"spark.sql.adaptive.enabled": "true"}
+            with temporary_settings(batch.sparkSession, adaptive), scratch_scope():
                 apply_batch(batch, draft)
             draft.publish(batch_id=batch_id)
 

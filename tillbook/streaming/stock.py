@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import utc_day
+from tillbook.functions.rules import breaks_a_rule
 from tillbook.functions.terms import is_inbound, stock_change, units_where
 from tillbook.operators.balances import guarded_balances
-from tillbook.plans.stock import is_sound_movement
+from tillbook.operators.groups import join_summary
+from tillbook.schema import MOVEMENT_FEED
 from tillbook.sources.dataset import Dataset, Draft
 from tillbook.sources.scratch import materialize
 from tillbook.streaming.runner import Pace, StreamJob, first_deliveries
@@ -26,11 +28,11 @@ def current_stock(products: DataFrame, output: Dataset) -> DataFrame:
 
 def decide_movements(movements: DataFrame, stock: DataFrame) -> DataFrame:
     """Accept or reject each movement in ``seq`` order, starting from each product's ``stock``."""
-    requests = materialize(
-        movements.select("seq", "product_id", "kind", "quantity").join(stock, "product_id", "left")
-    )
-    is_valid = is_sound_movement() & F.col("stock").isNotNull()
-    changes = requests.where(is_valid).select("product_id", "seq", stock_change(), "stock")
+    change = F.when(~breaks_a_rule(MOVEMENT_FEED), stock_change()).alias("change")
+    requests = movements.select("seq", "product_id", change)
+    requests = materialize(join_summary(requests, stock, ["product_id"], "left"))
+    is_valid = F.col("change").isNotNull() & F.col("stock").isNotNull()
+    changes = requests.where(is_valid).select("product_id", "seq", "change", "stock")
     decided = guarded_balances(changes.toDF("account", "seq", "change", "opening"))
     invalid = requests.where(~is_valid).select("seq", "product_id", F.lit(False), F.lit(None))
     return (
@@ -80,7 +82,7 @@ def stream_daily_stock_flow(
     job = StreamJob(spark, data_dir, output_dir, pace)
     flows = (
         job.read("movement_feed")
-        .where(is_sound_movement())
+        .where(~breaks_a_rule(MOVEMENT_FEED))
         .select("seq", "product_id", utc_day("moved_at").alias("day"), "kind", "quantity")
         .dropDuplicates(["seq"])
         .groupBy("product_id", "day")
