@@ -26,7 +26,7 @@ _WITH_UNIQUE_KEY = [table for table in INTAKE_TARGETS if table.unique]
 
 def statement_breaches(offers: Offers, shop: Tables) -> DataFrame:
     """``ORIGIN`` and ``rule`` of every breach. A statement without any is accepted."""
-    claims = _unique_claims(offers)
+    claims = materialize(_unique_claims(offers))
     stored = union_all(_stored_values(table, shop[table.name]) for table in _WITH_UNIQUE_KEY)
     with_stored = join_summary(claims, stored.distinct(), _VALUE, "left_semi")
     within_statement = rows_with_copies(claims, ["batch_id", *_VALUE], row_id="seq")

@@ -249,21 +249,23 @@ def _is_among(key: str, values: set[object]) -> Column:
 
 
 def _with_block(placed: DataFrame, cuts: list[str]) -> DataFrame:
-    """A row after n cuts is in block 2n, and a row right on the n-th cut in block 2n - 1.
+    """A row beyond n cuts is in block 2n, or in block 2n + 1 if it lies right on the next cut.
 
-    n is found by a binary search with one projection per step, which compiles to plain Java. Rows
-    without a position are in block 0.
+    A binary search finds the block bit by bit, with one projection per step so that it compiles to
+    plain Java. Rows without a position are in block 0.
     """
     array_type = ArrayType(placed.schema[_POSITION].dataType)
-    position, passed = F.col(_POSITION), F.col(BLOCK)
+    position = F.col(_POSITION)
 
-    def constant(some_cuts: list[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(some_cuts)}]"), array_type, _EXACT_TIMES)
+    def cut_for_row(candidates: list[str]) -> Column:
+        constant = F.from_json(F.lit(f"[{','.join(candidates)}]"), array_type, _EXACT_TIMES)
+        return F.get(constant, F.col(BLOCK))
+
+    def with_next_bit(rows: DataFrame, is_set: Column) -> DataFrame:
+        return rows.withColumn(BLOCK, F.shiftleft(BLOCK, 1).bitwiseOR(F.when(is_set, 1).otherwise(0)))
 
     rows = placed.withColumn(BLOCK, F.lit(0))
     for exponent in reversed(range(len(cuts).bit_length())):
-        midpoints = constant(cuts[2**exponent - 1 :: 2 ** (exponent + 1)])
-        in_upper_half = F.when(F.get(midpoints, passed) <= position, 1).otherwise(0)
-        rows = rows.withColumn(BLOCK, 2 * passed + in_upper_half)
-    on_cut = F.when(F.get(constant(cuts), passed - 1) == position, 1).otherwise(0)
-    return rows.withColumn(BLOCK, 2 * passed - on_cut)
+        midpoints = cuts[2**exponent - 1 :: 2 ** (exponent + 1)]
+        rows = with_next_bit(rows, position > cut_for_row(midpoints))
+    return with_next_bit(rows, position == cut_for_row(cuts))

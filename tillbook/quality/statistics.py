@@ -10,7 +10,7 @@ from tillbook.functions.money import from_cents, to_cents
 from tillbook.functions.sketches import distinct_estimate, distinct_sketch
 from tillbook.operators.groups import union_all
 from tillbook.operators.ordered import number_rows
-from tillbook.schema import MONEY, STORED_TABLES
+from tillbook.schema import MONEY, STORED_TABLES, TEXT
 from tillbook.sources.dataset import Dataset, read_tables
 from tillbook.sources.layout import LOOKUP_LAYOUTS
 from tillbook.sources.literal import literal_rows
@@ -69,23 +69,24 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _cell(column_no: int, field: T.StructField) -> Column:
-    value, number, text = F.col(field.name), F.lit(None), F.lit(None)
+    is_text = field.dataType == TEXT
+    return F.struct(
+        F.lit(column_no).alias("column_no"),
+        (F.lit(None).cast("long") if is_text else _as_number(field)).alias("number"),
+        (F.col(field.name) if is_text else F.lit(None).cast("string")).alias("text"),
+    )
+
+
+def _as_number(field: T.StructField) -> Column:
+    value = F.col(field.name)
     match field.dataType:
-        case T.StringType():
-            text = value
         case T.TimestampType():
-            number = F.unix_micros(value)
+            return F.unix_micros(value)
         case T.DecimalType(scale=MONEY.scale):
-            number = to_cents(value)
+            return to_cents(value)
         case T.IntegralType() | T.BooleanType():
-            number = value
-        case other:
-            raise TypeError(f"can't profile {field.name} of type {other.simpleString()}")
-    return F.struct(
-        F.lit(column_no).alias("column_no"),
-        number.cast("long").alias("number"),
-        text.cast("string").alias("text"),
-    )
+            return value.cast("long")
+    raise TypeError(f"can't profile {field.name} of type {field.dataType.simpleString()}")
 
 
 def _shown(extreme: str) -> Column:
@@ -115,20 +116,20 @@ def run_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_column_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Roughly how many different values each column has. Only fixed-size sketches are shuffled."""
     return union_all(
-        rows.agg(F.array(*map(_distinct_values, rows.columns)).alias("columns")).select(
+        rows.agg(F.array(*map(_distinct_values, rows.schema)).alias("columns")).select(
             F.lit(name).alias("table_name"), F.inline("columns")
         )
         for name, rows in tables.items()
     )
 
 
-def _distinct_values(column: str) -> Column:
-    # Hashing first makes every type sketchable, and empty text a value like any other.
-    sketch = distinct_sketch(F.when(F.col(column).isNotNull(), F.xxhash64(column)))
+def _distinct_values(field: T.StructField) -> Column:
+    # The sketch would skip empty text, so all text is given a suffix.
+    value = F.concat(field.name, F.lit(".")) if field.dataType == TEXT else _as_number(field)
     return F.struct(
-        F.lit(column).alias("column_name"),
-        F.count(column).alias("non_null_count"),
-        distinct_estimate(sketch, F.count(column)).alias("distinct_estimate"),
+        F.lit(field.name).alias("column_name"),
+        F.count(field.name).alias("non_null_count"),
+        distinct_estimate(distinct_sketch(value), F.count(field.name)).alias("distinct_estimate"),
     )
 
 

@@ -13,8 +13,15 @@ from tillbook.sources import files
 from tillbook.sources.dataset import Dataset, Draft
 from tillbook.sources.scratch import output_folder, scratch_scope
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the data, so it is kept on disk, and a batch uploads only what it changed.
+# A session that has its own value for one of these settings keeps it.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -94,9 +101,10 @@ class StreamJob:
             .option("checkpointLocation", f"{self._output_dir}/_stream")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        # State grows with the data, so it goes to disk unless the session has chosen otherwise.
-        state_store = self.spark.conf.get(_STATE_STORE, None) or _ROCKSDB
-        with temporary_settings(self.spark, {_STATE_STORE: state_store}):
+        settings = {
+            key: self.spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()
+        }
+        with temporary_settings(self.spark, settings):
             query = writer.start()
         query.awaitTermination()
         return Dataset.published(self.spark, self._output_dir)
