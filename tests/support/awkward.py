@@ -1,6 +1,6 @@
 """A small random shop that breaks every rule it can, apart from unique ids and required values.
 
-It has keys that hold a third of a table, ties in times and amounts, negative numbers, values outside
+It has keys that hold a third of a table, tied times and amounts, negative numbers, values outside
 their domains, broken references, cycles and a very deep branch. Its names, emails and deliberately
 corrupted payloads are all made up for the tests.
 """
@@ -228,7 +228,8 @@ def _random_batches(dice: _Dice) -> Iterator[tuple[int, str, str | None]]:
                 if dice.random() < (0.97 if field.default is None else 0.5)
             }
             payload = json.dumps(given | {"id": "junk"}, ensure_ascii=dice.random() < 0.5)
-            yield batch_id, target, payload if dice.random() < 0.93 else dice.choice(BROKEN_PAYLOADS)
+            is_broken = dice.random() >= 0.93
+            yield batch_id, target, dice.choice(BROKEN_PAYLOADS) if is_broken else payload
 
 
 def _every_odd_value(dice: _Dice) -> Iterator[tuple[int, str, str]]:

@@ -47,7 +47,8 @@ def assert_matches_sql(rows: DataFrame, folder: str, sql: str, ordered: bool = F
 
 def assert_as_likely(observed: int, trials: int, probability: float) -> None:
     """A count of random events lies within five standard deviations of its expectation."""
-    assert abs(observed - trials * probability) <= 5 * sqrt(trials * probability * (1 - probability))
+    deviation = sqrt(trials * probability * (1 - probability))
+    assert abs(observed - trials * probability) <= 5 * deviation
 
 
 def assert_uniform(values: Iterable[object], outcomes: Iterable[object]) -> None:

@@ -49,7 +49,8 @@ def judge_rows(folder: str) -> list[Offer]:
             if column.name in given:
                 value = read_value(given[column.name], column)
             else:
-                value = row["received_at"] if column.default is Default.INSERTION_TIME else column.default
+                is_stamp = column.default is Default.INSERTION_TIME
+                value = row["received_at"] if is_stamp else column.default
             offer.values[column.name] = value
             if problem := _problem(column, given, value, ids):
                 offer.problems[column.name] = problem
@@ -67,9 +68,11 @@ def judge_statements(folder: str) -> tuple[list[tuple], dict[str, list[Record]]]
     for (batch_id, target), rows in groupby(offers, lambda offer: (offer.batch_id, offer.target)):
         rows = list(rows)
         keys = [None if row.given is None else _key(target, row.values) for row in rows]
-        clashes = {key for key, n in Counter(keys).items() if key and (n > 1 or key in taken[target])}
+        claimed = Counter(key for key in keys if key)
+        clashes = {key for key, count in claimed.items() if count > 1 or key in taken[target]}
         bad = sum(row.verdict != "ok" or key in clashes for row, key in zip(rows, keys))
-        outcomes.append((batch_id, target, len(rows), bad, not bad, None if bad else last_id[target] + 1))
+        first_id = None if bad else last_id[target] + 1
+        outcomes.append((batch_id, target, len(rows), bad, not bad, first_id))
         for row, key in () if bad else zip(rows, keys):
             last_id[target] += 1
             tables[target].append({"id": last_id[target], **row.values})

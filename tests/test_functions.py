@@ -51,10 +51,13 @@ def test_days_and_months_are_utc(spark):
 
 def test_shifts_ignore_clock_changes(spark):
     rows = literal_rows(spark, [(at("2024-03-09 12:00"),)], "t timestamp")
-    assert tuples(rows.select(shifted("t", micros(timedelta(days=2))))) == [(at("2024-03-11 12:00"),)]
+    later = rows.select(shifted("t", micros(timedelta(days=2))))
+    assert tuples(later) == [(at("2024-03-11 12:00"),)]
 
 
-@pytest.mark.parametrize("field", [*PRODUCTS.value_fields, REVIEWS.field("rating")], ids=lambda f: f.name)
+@pytest.mark.parametrize(
+    "field", [*PRODUCTS.value_fields, REVIEWS.field("rating")], ids=lambda field: field.name
+)
 def test_values_are_read_only_in_their_exact_form(spark, field):
     texts = [*ODD_NUMBERS, *ODD_TIMES, "true", "false", "TRUE", "yes", "1.125", "-32768", None]
     rows = literal_rows(spark, [(text,) for text in texts], "text string")
@@ -65,7 +68,7 @@ def test_values_are_read_only_in_their_exact_form(spark, field):
 def test_only_whole_json_objects_are_parsed(spark):
     # The broken payloads are made up for the test.
     rows = literal_rows(spark, [(text,) for text in BROKEN_PAYLOADS], "text string")
-    parsed = rows.select("text", parse_object(F.col("text")).alias("given")).where("given IS NOT NULL")
+    parsed = rows.select("text", parse_object(F.col("text")).alias("given")).dropna()
     assert dict(parsed.collect()) == {"{}": {}, ' {"Name":"x"}\n': {"Name": "x"}}
 
 

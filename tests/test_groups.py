@@ -21,14 +21,16 @@ def skewed(spark):
 
 
 def test_group_aggregates_equal_a_window(skewed):
-    actual = with_group_aggregates(skewed, ["key"], "id", total=(F.sum, "score"), first=(F.min, "id"))
+    aggregates = {"total": (F.sum, "score"), "first": (F.min, "id")}
     group = Window.partitionBy("key")
-    assert bag(actual) == bag(skewed.select("*", F.sum("score").over(group), F.min("id").over(group)))
+    expected = skewed.select("*", F.sum("score").over(group), F.min("id").over(group))
+    assert bag(with_group_aggregates(skewed, ["key"], "id", **aggregates)) == bag(expected)
 
 
 def test_top_ranked_equals_a_filtered_rank(skewed):
     rows = skewed.dropna()
-    ranked = rows.withColumn("rank", F.rank().over(Window.partitionBy("key").orderBy(F.desc("score"))))
+    best_first = Window.partitionBy("key").orderBy(F.desc("score"))
+    ranked = rows.withColumn("rank", F.rank().over(best_first))
     actual = top_ranked(rows, ["key"], "score", 3, "rank")
     assert bag(actual, "id", "rank") == bag(ranked.where("rank <= 3"), "id", "rank")
 
@@ -60,7 +62,9 @@ def test_co_occurrences_equal_counting_all_pairs(spark, chunk_size):
     groups = [sorted({item for g, item in rows if g == group}) for group in range(len(sizes))]
     support = Counter(item for items in groups for item in items)
     both = Counter(pair for items in groups for pair in combinations(items, 2))
-    expected = [(a, b, n, support[a], support[b], len(groups)) for (a, b), n in both.items() if n > 1]
+    expected = [
+        (a, b, n, support[a], support[b], len(groups)) for (a, b), n in both.items() if n > 1
+    ]
 
     actual = co_occurrences(spark.createDataFrame(rows, "group long, item long"), chunk_size)
     columns = ["item_a", "item_b", "groups_both", "groups_a", "groups_b", "all_groups"]

@@ -6,7 +6,8 @@ from tillbook.operators.hierarchy import cut_off_nodes, rooted_nodes
 
 def chain(spark, length: int, top_parent: str):
     """Nodes 1 to ``length``, each below the one before."""
-    return spark.range(1, length + 1).selectExpr("id", f"if(id = 1, {top_parent}, id - 1) AS parent_id")
+    parent = f"if(id = 1, {top_parent}, id - 1) AS parent_id"
+    return spark.range(1, length + 1).selectExpr("id", parent)
 
 
 @pytest.mark.parametrize("depth", [1, 4, 5, 6, 25, 26, 1_500])

@@ -22,7 +22,8 @@ def test_quarantine_passes_down_and_a_second_load_finds_nothing(spark, tmp_path,
 
     loaded = Dataset.open(spark, output_dir)
     assert tuples(loaded["customers_quarantine"], "id", "broken_rules") == [(1, ["length:name"])]
-    assert tuples(loaded["order_lines_quarantine"], "id", "broken_rules") == [(1, ["reference:order_id"])]
+    lost_lines = loaded["order_lines_quarantine"]
+    assert tuples(lost_lines, "id", "broken_rules") == [(1, ["reference:order_id"])]
     assert set(tuples(loaded["stock_movements"], "order_id")) == {(None,)}
 
     again = tuples(load.load_shop(spark, output_dir, output_dir))
@@ -63,7 +64,10 @@ def test_restart_matches_its_sql(spark, any_dir, output_dir):
 
 def test_restarting_customers_renumbers_them_and_empties_their_dependants(spark, tmp_path):
     accounts = table_of(
-        "id email registered_at", (5, "a", "2024-03-01"), (6, "b", "2024-02-01"), (9, "a", "2024-01-01")
+        "id email registered_at",
+        (5, "a", "2024-03-01"),
+        (6, "b", "2024-02-01"),
+        (9, "a", "2024-01-01"),
     )
     folder = write_shop(tmp_path, **worked_example() | {"customers": accounts})
     sizes = load.restart_customers(spark, folder, folder).where("row_count > 0")

@@ -82,14 +82,17 @@ def test_a_merge_quarantines_void_updates_and_can_be_repeated(spark, tmp_path):
 
 
 def test_a_status_change_is_logged_once(spark, tmp_path):
-    folder = example_with(tmp_path, order_updates=UPDATES, order_audit=table_of("id order_id", (8, 1)))
+    earlier_log = table_of("id order_id", (8, 1))
+    folder = example_with(tmp_path, order_updates=UPDATES, order_audit=earlier_log)
     for _ in range(2):
         orders.audit_status_changes(spark, folder, folder)
-        assert bag(Dataset.open(spark, folder)["order_audit"], "id", "order_id") == bag([(8, 1), (9, 2)])
+        log = Dataset.open(spark, folder)["order_audit"]
+        assert bag(log, "id", "order_id") == bag([(8, 1), (9, 2)])
 
 
-def test_reconciling_replaces_stock_but_keeps_it_where_nothing_moved(spark, example_dir, output_dir):
-    assert set(tuples(stock.reconcile_stock(spark, example_dir, output_dir), "applied")) == {(True,)}
+def test_reconciling_replaces_stock_except_where_nothing_moved(spark, example_dir, output_dir):
+    outcome = stock.reconcile_stock(spark, example_dir, output_dir)
+    assert set(tuples(outcome, "applied")) == {(True,)}
     assert column(spark, output_dir, "products", "stock") == [6, 3, 0, 9]
 
 

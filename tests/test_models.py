@@ -11,7 +11,8 @@ from tillbook.sql import statement
 
 def test_predicted_ratings_beat_the_mean_on_later_reviews(spark, sample_dir):
     reviews = stored(sample_dir, "reviews")
-    later = {row["id"]: row["rating"] for row in reviews if row["reviewed_at"] >= ratings.DEFAULT_CUTOFF}
+    cutoff = ratings.DEFAULT_CUTOFF
+    later = {row["id"]: row["rating"] for row in reviews if row["reviewed_at"] >= cutoff}
     mean = np.mean([row["rating"] for row in reviews if row["id"] not in later])
     result = ratings.run_predict_review_ratings(spark, sample_dir)
     predicted = dict(tuples(result, "review_id", "predicted_rating"))
@@ -25,11 +26,13 @@ def test_later_ratings_do_not_leak_into_predictions(spark, awkward_dir):
     reviews = read_table(spark, awkward_dir, "reviews")
     is_later = F.col("reviewed_at") >= F.lit(ratings.DEFAULT_CUTOFF)
     altered = reviews.withColumn("rating", F.when(is_later, 1).otherwise(F.col("rating")))
-    assert bag(ratings.predict_review_ratings(altered)) == bag(ratings.predict_review_ratings(reviews))
+    predicted = ratings.predict_review_ratings(reviews)
+    assert bag(ratings.predict_review_ratings(altered)) == bag(predicted)
 
 
 def test_without_training_rows_the_prediction_is_the_middle_of_the_scale(spark, example_dir):
-    predicted = ratings.predict_review_ratings(read_table(spark, example_dir, "reviews"), at("2020-01-01"))
+    reviews = read_table(spark, example_dir, "reviews")
+    predicted = ratings.predict_review_ratings(reviews, at("2020-01-01"))
     assert tuples(predicted, "predicted_rating") == [(3.0,), (3.0,)]
 
 
@@ -65,7 +68,9 @@ def test_forecasts_list_the_true_sales_and_are_never_negative(spark, any_dir):
 
 
 def test_forecasts_beat_repeating_the_previous_month_without_seeing_the_future(spark, sample_dir):
-    products, lines, orders = read_tables(spark, sample_dir, "products", "order_lines", "sales_orders")
+    products, lines, orders = read_tables(
+        spark, sample_dir, "products", "order_lines", "sales_orders"
+    )
     result = demand.forecast_product_demand(products, lines, orders)
     _, previous, actual, forecast = np.array(tuples(result)).T
     assert np.abs(forecast - actual).sum() < np.abs(previous - actual).sum()

@@ -36,7 +36,8 @@ def test_an_update_that_overflows_fails_in_any_sql_mode(spark):
 def test_a_matched_null_is_set_and_an_unmatched_row_is_kept(spark):
     rows = literal_rows(spark, [(1, "a"), (2, "b")], "id int, value string")
     source = literal_rows(spark, [(1, None)], "id int, new_value string")
-    assert bag(update_from(rows, source, "id", value=F.col("new_value"))) == bag([(1, None), (2, "b")])
+    updated = update_from(rows, source, "id", value=F.col("new_value"))
+    assert bag(updated) == bag([(1, None), (2, "b")])
 
 
 def test_defaults_fill_omitted_columns_only(spark):

@@ -24,7 +24,7 @@ ROWS = 6_000
 
 @pytest.fixture(scope="module")
 def skewed(spark):
-    """A third of the rows have one key and a third none; half have one time; some values are null."""
+    """A third of the rows have one key and a third none. Half of all rows share one time."""
     return materialize(
         spark.range(ROWS).selectExpr(
             "id",
@@ -40,7 +40,10 @@ def skewed(spark):
 def test_split_windows_equal_plain_ones(skewed, tiny_blocks, key):
     groups = ordered_groups(skewed, key, ["time", "id"])
     actual = groups.add(
-        number=RowNumber(), total=RunningSum("amount"), before=Previous("label"), after=Next("label")
+        number=RowNumber(),
+        total=RunningSum("amount"),
+        before=Previous("label"),
+        after=Next("label"),
     ).add(total_of_totals=RunningSum("total"))
 
     window = Window.partitionBy(key or F.lit(0)).orderBy("time", "id")

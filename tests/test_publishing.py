@@ -23,8 +23,9 @@ def test_reports_are_written_in_their_row_order(spark, any_dir, output_dir):
     assert_matches_sql(figures, any_dir, statement("plans", "publish_reports"))
     published = Dataset.open(spark, output_dir)
     for name in publish.STANDARD_REPORTS:
-        written = [row for part in part_files(published, name) for row in pq.read_table(part).to_pylist()]
-        assert [tuple(row.values()) for row in written] == sql_tuples(any_dir, statement("reports", name))
+        parts = [pq.read_table(part).to_pylist() for part in part_files(published, name)]
+        written = [tuple(row.values()) for part in parts for row in part]
+        assert written == sql_tuples(any_dir, statement("reports", name))
 
 
 def test_an_export_replaces_the_last_and_one_month_can_be_read_alone(
@@ -87,7 +88,7 @@ def test_the_end_to_end_run_matches_its_sql(spark, awkward_dir, output_dir):
     assert_matches_sql(Dataset.open(spark, output_dir)["products"], awkward_dir, "FROM products")
 
 
-def test_a_stopped_run_goes_on_with_the_unfinished_stage(spark, example_dir, output_dir, monkeypatch):
+def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, example_dir, output_dir, monkeypatch):
     reconcile = end_to_end.STAGES["stock"]
 
     def reconcile_and_crash(draft):

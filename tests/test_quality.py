@@ -63,8 +63,12 @@ def test_check_matches_its_sql(spark, any_dir, name):
 def test_every_kind_of_rule_is_checked_on_stored_rows(spark, tmp_path):
     folder = write_shop(
         tmp_path,
-        categories=table_of("id name", (1, "😀" * 100), (2, "x" * 101), (3, None), (4, "a"), (4, "b")),
-        products=table_of("id sku stock category_id", (1, "A", 0, 1), (2, "A", -1, 9), (3, "a", 0, 1)),
+        categories=table_of(
+            "id name", (1, "😀" * 100), (2, "x" * 101), (3, None), (4, "a"), (4, "b")
+        ),
+        products=table_of(
+            "id sku stock category_id", (1, "A", 0, 1), (2, "A", -1, 9), (3, "a", 0, 1)
+        ),
         customers=table_of("id", (1,)),
         sales_orders=table_of("id status", (1, "paid"), (2, "Paid")),
     )

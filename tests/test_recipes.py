@@ -2,7 +2,15 @@ import pytest
 
 from tests.support.compare import assert_as_likely, assert_matches_sql, assert_uniform, bag, tuples
 from tests.support.shops import stored
-from tillbook.recipes import changing, composing, expressions, filtering, grouping, joining, ordering
+from tillbook.recipes import (
+    changing,
+    composing,
+    expressions,
+    filtering,
+    grouping,
+    joining,
+    ordering,
+)
 
 RECIPES_WITH_SQL = [
     pytest.param(getattr(module, name.removesuffix("_SQL").lower()), sql, id=name.lower())
@@ -31,7 +39,8 @@ def test_every_customer_draws_a_product_of_their_own(spark, sample_dir):
     assert sorted(customer for customer, _ in drawn) == sorted(
         customer["id"] for customer in stored(sample_dir, "customers")
     )
-    assert_uniform([5 * product_ids.index(product) // len(product_ids) for _, product in drawn], range(5))
+    fifths = [5 * product_ids.index(product) // len(product_ids) for _, product in drawn]
+    assert_uniform(fifths, range(5))
 
 
 def test_experiment_groups_are_even_and_repeatable(spark, sample_dir):

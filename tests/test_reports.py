@@ -65,7 +65,8 @@ def test_tree_gives_paths_and_levels(spark, example_dir):
 
 
 def test_tree_can_be_ordered_for_a_language(spark, tmp_path):
-    folder = write_shop(tmp_path, categories=table_of("id name", (1, "Zumo"), (2, "Ñame"), (3, "ajo")))
+    names = table_of("id name", (1, "Zumo"), (2, "Ñame"), (3, "ajo"))
+    folder = write_shop(tmp_path, categories=names)
     categories = read_table(spark, folder, "categories")
     assert tuples(catalog.category_tree(categories), "id") == [(1,), (3,), (2,)]
     assert tuples(catalog.category_tree(categories, "es"), "id") == [(3,), (2,), (1,)]
@@ -107,7 +108,8 @@ def test_buyer_estimates_are_close(spark, any_dir):
         """,
     )
     estimated = tuples(catalog.run_approx_category_buyers(spark, any_dir))
-    for (*key, estimate), (*exact_key, buyers) in zip(sorted(estimated), sorted(exact), strict=True):
+    paired = zip(sorted(estimated), sorted(exact), strict=True)
+    for (*key, estimate), (*exact_key, buyers) in paired:
         assert key == exact_key
         assert estimate >= 1 and estimate == pytest.approx(buyers, rel=0.05, abs=2)
 

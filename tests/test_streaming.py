@@ -92,14 +92,15 @@ def test_batches_restarts_and_a_repeated_batch_change_nothing(
         return job(spark, folder, output_dir)
 
     deliver_and_run(0)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+    crashes = pytest.raises(StreamingQueryException, match="made-up crash")
+    with monkeypatch.context() as patch, crashes:
         crash_once_published(patch)
         deliver_and_run(1)
     check(deliver_and_run(2), folder)
     assert Dataset.open(spark, output_dir).notes["batch_id"] == 2
 
 
-def test_a_batch_that_fails_before_it_is_published_is_redone(spark, tmp_path, output_dir, monkeypatch):
+def test_a_batch_that_fails_unpublished_is_redone(spark, tmp_path, output_dir, monkeypatch):
     feed = table_of("seq product_id kind quantity", (1, 1, "out", 6), (2, 1, "in", 10))
     folder = write_shop(tmp_path / "shop", **worked_example(), movement_feed=feed)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):

@@ -66,7 +66,8 @@ def test_products(options):
     half_a_cent = Decimal("0.005")
     for row in rows:
         assert 10 <= row["price"] <= 500
-        assert row["price"] * 4 / 10 - half_a_cent <= row["cost"] <= row["price"] * 7 / 10 + half_a_cent
+        assert row["cost"] >= row["price"] * Decimal("0.4") - half_a_cent
+        assert row["cost"] <= row["price"] * Decimal("0.7") + half_a_cent
 
 
 def test_orders(options):
@@ -102,7 +103,7 @@ def test_order_lines(spark, options):
 
 
 def test_payments_agree_with_their_orders(spark, sample_dir):
-    orders = {order["id"]: order for order in stored(sample_dir, "sales_orders") if order["total"] > 0}
+    orders = {row["id"]: row for row in stored(sample_dir, "sales_orders") if row["total"] > 0}
     rows = records(derived.run_derive_payments(spark, sample_dir))
     assert sorted(values(rows, "order_id")) == sorted(orders)
     assert all(row["amount"] == orders[row["order_id"]]["total"] for row in rows)
@@ -113,7 +114,8 @@ def test_payments_agree_with_their_orders(spark, sample_dir):
         *((status, "succeeded") for status in SETTLED_STATUSES),
     }
     assert_uniform(values(rows, "method"), PAYMENT_METHODS)
-    assert_uniform_spans([row["paid_at"] - orders[row["order_id"]]["ordered_at"] for row in rows], 2)
+    delays = [row["paid_at"] - orders[row["order_id"]]["ordered_at"] for row in rows]
+    assert_uniform_spans(delays, 2)
 
 
 def test_sale_movements_match_their_sql(spark, any_dir):
@@ -158,7 +160,7 @@ def test_reviews_come_from_sampled_purchases_once_per_product_and_buyer(spark, s
     assert_uniform_spans([row["reviewed_at"] - purchases[row["line_id"]][2] for row in rows], 20)
 
 
-def test_a_seeded_shop_passes_every_test_and_does_not_depend_on_the_split(spark, output_dir, request):
+def test_a_seeded_shop_is_valid_and_does_not_depend_on_the_split(spark, output_dir, request):
     summary = {name: rest for name, *rest in tuples(seed.seed_shop(spark, output_dir))}
     assert {tuple(rest[1:]) for rest in summary.values()} == {(0, 0)}
     assert summary["stock_movements"][0] == summary["order_lines"][0] + 600

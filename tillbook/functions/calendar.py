@@ -32,5 +32,5 @@ def micros_apart(later: Column | str, earlier: Column | str) -> Column:
 
 
 def shifted(instant: Column | str, by_micros: Column | int) -> Column:
-    """An instant moved by elapsed time. Adding an interval would follow the session's clock changes."""
+    """An instant moved by elapsed time. Adding days would follow the session's clock changes."""
     return F.timestamp_micros(F.unix_micros(instant) + by_micros)

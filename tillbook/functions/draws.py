@@ -18,7 +18,7 @@ _DOUBLE_BITS = 53
 
 
 class Draws:
-    """Random values for the rows identified by ``key``. Draws of different names are independent."""
+    """Random values for the rows identified by ``key``. Each name draws independently."""
 
     def __init__(self, seed: int, subject: str, *key: str):
         self._prefix = f"{seed}:{subject}"

@@ -78,7 +78,7 @@ def run_out_of_domain_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_rows(intake: DataFrame, table: Table) -> DataFrame:
-    """The rows offered to ``table`` in its types, unchecked, counting the defaults each one took."""
+    """The rows offered to ``table`` in its types, unchecked, with a count of the defaults used."""
     defaulted = [field for field in table.fields if field.default is not None]
     defaults_used = sum((payloads.is_omitted(field).cast("int") for field in defaulted), F.lit(0))
     return (
@@ -93,12 +93,12 @@ def run_typed_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _well_formed(intake: DataFrame, targets: list[Table]) -> DataFrame:
-    offered = intake.where(F.col("target").isin([table.name for table in targets]))
+    offered = intake.where(payloads.is_for(*targets))
     return payloads.parse_payloads(offered).where(~payloads.is_malformed())
 
 
 def _findings(intake: DataFrame, inspect: Callable[[Field], Column | None], name: str) -> DataFrame:
-    """One row per offered value on which ``inspect`` finds something, in a column called ``name``."""
+    """One row per offered value on which ``inspect`` finds something, given in column ``name``."""
     inspections = {
         table: [
             F.struct(F.lit(field.name).alias("column_name"), finding.alias(name))

@@ -18,12 +18,15 @@ GIVEN = "given"
 
 def parse_payloads(intake: DataFrame) -> DataFrame:
     """Add ``GIVEN``, the payload as a map. It is null for an unknown target or a broken payload."""
-    known_target = F.col("target").isin([table.name for table in INTAKE_TARGETS])
-    given = F.when(known_target, parse_object(F.col("payload")))
+    given = F.when(is_for(*INTAKE_TARGETS), parse_object(F.col("payload")))
     # A generator keeps the optimizer from copying the parse into every filter that follows.
     return intake.withColumn(GIVEN, F.explode(F.array(given)))
 
 
+def is_for(*tables: Table) -> Column:
+    return F.col("target").isin([table.name for table in tables])
+
+
 def is_malformed() -> Column:
     return F.col(GIVEN).isNull()
 
@@ -61,7 +64,7 @@ def absence(field: Field) -> Column | None:
 
 
 def misfit(field: Field, value: Column) -> Column | None:
-    """``unreadable`` or ``too_long`` where the text that was read as ``value`` doesn't fit its type."""
+    """``unreadable`` or ``too_long`` where the text, read as ``value``, doesn't fit its type."""
     if field.type != TEXT:
         return F.when(given_text(field).isNotNull() & value.isNull(), "unreadable")
     overlong = too_long(field, value)
@@ -72,6 +75,4 @@ def by_target(
     expression: Callable[[Table], Column], targets: Sequence[Table] = INTAKE_TARGETS
 ) -> Column:
     """Evaluate on each row the expression that is built for its target."""
-    return F.coalesce(
-        *(F.when(F.col("target") == table.name, expression(table)) for table in targets)
-    )
+    return F.coalesce(*(F.when(is_for(table), expression(table)) for table in targets))

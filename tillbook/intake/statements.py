@@ -48,7 +48,7 @@ def accepted_rows(offers: Offers, breaches: DataFrame, shop: Tables) -> DataFram
 
 
 def statement_outcomes(offers: Offers, breaches: DataFrame, accepted: DataFrame) -> DataFrame:
-    """One row per statement: its size, its bad rows, whether it was accepted and its first new id."""
+    """Each statement's size, its bad rows, whether it was accepted and its first new id."""
     sizes = offers.rows.groupBy(*STATEMENT).agg(F.count("*").alias("row_count"))
     faults = breaches.groupBy(*STATEMENT).agg(F.count_distinct("seq").alias("bad_rows"))
     first_ids = accepted.groupBy(*STATEMENT).agg(F.min("id").alias("first_id"))
@@ -69,7 +69,8 @@ def _clashes_with_accepted(claims: DataFrame, certain: DataFrame) -> DataFrame:
     contenders = _without_statements(claims, certain)
     turns = contenders.select("target", "batch_id", "key").toDF("scope", "turn", "key")
     losers = losing_turns(turns).toDF("target", "batch_id")
-    holders = _without_statements(contenders, losers).select(*_VALUE, F.col("batch_id").alias("holder"))
+    winners = _without_statements(contenders, losers)
+    holders = winners.select(*_VALUE, F.col("batch_id").alias("holder"))
     return claims.join(holders, _VALUE).where("holder < batch_id").select(*ORIGIN, "rule")
 
 
@@ -97,6 +98,6 @@ def _stored_values(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _key_text(parts: list[Column]) -> Column:
-    """A key of one text or several numbers as one text; null if a part is, as null equals nothing."""
+    """One text or several numbers as one text; null if a part is, since null equals nothing."""
     separated = [piece for part in parts for piece in (F.lit(" "), part.cast("string"))]
     return F.concat(*separated[1:])

@@ -37,19 +37,20 @@ class Offers:
     def parse(intake: DataFrame) -> "Offers":
         """Parse intake rows from which repeated deliveries have been removed."""
         typed = {
-            table.name: F.when(F.col("target") == table.name, F.struct(payloads.typed_columns(table)))
+            table.name: F.when(payloads.is_for(table), F.struct(payloads.typed_columns(table)))
             for table in INTAKE_TARGETS
         }
         malformed = F.array(F.lit(rule_name("malformed", "payload")))
         breaches = F.when(payloads.is_malformed(), malformed).otherwise(
             payloads.by_target(_value_breaches)
         )
-        parsed = payloads.parse_payloads(intake).withColumns(typed).withColumn("own_breaches", breaches)
+        parsed = payloads.parse_payloads(intake).withColumns(typed)
+        judged = parsed.withColumn("own_breaches", breaches).drop(payloads.GIVEN)
         with temporary_settings(intake.sparkSession, _SMALL_METHODS):
-            return Offers(materialize(parsed.drop(payloads.GIVEN)))
+            return Offers(materialize(judged))
 
     def breaches(self, shop: Tables) -> DataFrame:
-        """``ORIGIN`` and ``rule`` for every rule that a row breaks, references to ``shop`` included."""
+        """``ORIGIN`` and ``rule`` for every rule broken, references to ``shop`` included."""
         own = self.rows.select(*ORIGIN, F.explode("own_breaches").alias("rule"))
         return own.unionByName(self._broken_references(shop))
 
@@ -68,7 +69,7 @@ class Offers:
 
 def offered_to(table: Table, rows: DataFrame, *also: str) -> DataFrame:
     """Out of ``Offers.rows``, the typed rows of one target, after the columns named in ``also``."""
-    return rows.where(F.col("target") == table.name).select(*also, f"{table.name}.*")
+    return rows.where(payloads.is_for(table)).select(*also, f"{table.name}.*")
 
 
 def _value_breaches(table: Table) -> Column:

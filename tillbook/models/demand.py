@@ -36,7 +36,8 @@ def forecast_product_demand(
     """
     history = materialize(_sales_history(products, lines, orders, month))
     past = range(1, _HISTORY_MONTHS + 1)
-    shop_units = dict(zip(past, history.agg(*(F.zeroifnull(F.sum(_units(ago))) for ago in past)).first()))
+    totals = history.agg(*(F.zeroifnull(F.sum(_units(ago))) for ago in past))
+    shop_units = dict(zip(past, totals.first()))
 
     trial = history.where(F.col("age") > 1).withColumn("expected", _expected_units(shop_units, 1))
     errors = [F.zeroifnull(F.sum(F.abs(_forecast(margin) - _units(1)))) for margin in _MARGINS]
@@ -56,10 +57,14 @@ def run_forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def _sales_history(products: DataFrame, lines: DataFrame, orders: DataFrame, month: date) -> DataFrame:
-    """One row per product: its ``age`` in months at the start of ``month``, and its monthly units."""
+def _sales_history(
+    products: DataFrame, lines: DataFrame, orders: DataFrame, month: date
+) -> DataFrame:
+    """Each product's ``age`` in months at the start of ``month``, and its units by month."""
     dated = orders.withColumn("ago", months_apart(F.lit(month), utc_day("ordered_at")))
-    units = [units_where(F.col("ago") == ago).alias(f"units_{ago}") for ago in range(_HISTORY_MONTHS + 1)]
+    units = [
+        units_where(F.col("ago") == ago).alias(f"units_{ago}") for ago in range(_HISTORY_MONTHS + 1)
+    ]
     sold = sales(lines, dated.where(F.col("ago").between(0, _HISTORY_MONTHS)))
     return (
         keyed_products(products)
@@ -86,13 +91,13 @@ def _expected_units(shop_units: Mapping[int, int], target: int) -> Column:
         part_on_sale = F.least(F.greatest(F.col("age") - (ago - 1), F.lit(0.0)), F.lit(1.0))
         own += _units(ago) * weight
         shop += part_on_sale * (shop_units[ago] * weight)
-    # A product is judged on at least a week of the shop's sales, lest one early sale look like a hit.
+    # The share is of at least a week's sales, lest one early sale make a new product a hit.
     share = own / F.greatest(shop, F.lit(max(shop_units[target + 1] / 4, 1.0)))
     return share * _shop_forecast(shop_units, target)
 
 
 def _shop_forecast(shop_units: Mapping[int, int], target: int) -> float:
-    """The same month a year earlier times the growth since; without such a year, the month before."""
+    """The same month a year earlier times the growth since, or else just the month before."""
     recent = range(target + 1, target + 1 + _GROWTH_MONTHS)
     year_before = [shop_units[ago + 12] for ago in recent]
     if not all(year_before):

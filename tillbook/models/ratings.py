@@ -28,7 +28,7 @@ class RatingModel:
 
     @staticmethod
     def fit(reviews: DataFrame, shrinkage: float = 3.0, sweeps: int = 2) -> "RatingModel":
-        """Learn from ``reviews``. Each bias counts ``shrinkage`` extra, perfectly average reviews."""
+        """Learn from ``reviews``. Each bias is damped by ``shrinkage`` extra, average reviews."""
         mean = reviews.agg(F.avg("rating")).first()[0]
         if mean is None:
             mean = (_LOWEST + _HIGHEST) / 2
@@ -48,7 +48,7 @@ class RatingModel:
         return RatingModel(mean, products, customers)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add ``predicted_rating`` to rows with a ``product_id`` and a ``customer_id``, known or not."""
+        """Add ``predicted_rating`` to rows with a ``product_id`` and a ``customer_id``."""
         rating = self.mean + F.zeroifnull("product_bias") + F.zeroifnull("customer_bias")
         on_scale = F.least(F.greatest(rating, F.lit(_LOWEST)), F.lit(_HIGHEST))
         return (
@@ -61,8 +61,9 @@ class RatingModel:
 def predict_review_ratings(reviews: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Learn from the reviews before ``cutoff`` and predict all later ones."""
     is_past = F.col("reviewed_at") < F.lit(cutoff)
-    later = reviews.where(~is_past).select(F.col("id").alias("review_id"), "product_id", "customer_id")
-    return RatingModel.fit(reviews.where(is_past)).predict(later)
+    later = reviews.where(~is_past).withColumnRenamed("id", "review_id")
+    model = RatingModel.fit(reviews.where(is_past))
+    return model.predict(later.select("review_id", "product_id", "customer_id"))
 
 
 def run_predict_review_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,9 @@ def buyer_profiles(orders: DataFrame) -> DataFrame:
     live = orders.where(not_cancelled())
     last_day = utc_day(F.max("ordered_at"))
     profiles = live.groupBy("customer_id").agg(
-        last_day.alias("last_day"), F.count("*").alias("order_count"), amount_sum("total").alias("spend")
+        last_day.alias("last_day"),
+        F.count("*").alias("order_count"),
+        amount_sum("total").alias("spend"),
     )
     recency = F.date_diff(live.agg(last_day).scalar(), "last_day")
     return profiles.withColumn("recency_days", recency).select("customer_id", *MEASURES)
@@ -55,7 +57,7 @@ def _standardized_logs(profiles: DataFrame) -> Column:
 
 
 def _centers(points: DataFrame, count: int, seed: int) -> list[Point]:
-    """``count`` centers that each have a point nearest to them, or one per point if there are fewer."""
+    """``count`` centers that are all in use, or one per distinct point if there are fewer."""
     if points.isEmpty():
         return [[0.0] * len(MEASURES)]
     features = points.select(array_to_vector(F.col("point")).alias("features"))
@@ -76,11 +78,8 @@ def _centers(points: DataFrame, count: int, seed: int) -> list[Point]:
 
 def _nearest(centers: Sequence[Point]) -> Column:
     """The squared ``distance`` to the nearest center and that center's ``number``, from 1."""
-    options = [
-        F.struct(
-            sum((F.col("point")[axis] - at) ** 2 for axis, at in enumerate(center)).alias("distance"),
-            F.lit(number).alias("number"),
-        )
-        for number, center in enumerate(centers, start=1)
-    ]
+    options = []
+    for number, center in enumerate(centers, start=1):
+        distance = sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(center))
+        options.append(F.struct(distance.alias("distance"), F.lit(number).alias("number")))
     return F.array_min(F.array(*options))

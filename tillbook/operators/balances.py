@@ -28,7 +28,7 @@ def guarded_balances(changes: DataFrame) -> DataFrame:
     rows = groups.blocked
     if groups.hot is not None:
         rows = groups.with_block_values(_block_openings(groups))
-        rows = rows.withColumn("opening", F.coalesce("block_opening", "opening")).drop("block_opening")
+        rows = rows.withColumn("opening", F.coalesce("carried", "opening")).drop("carried")
     before, change = F.col("before"), F.col("change")
     accepted = (change >= 0) | (before + change >= 0)
     return _fold(rows.withColumn("certain", F.lit(0)), ["account", BLOCK]).select(
@@ -48,18 +48,19 @@ def _block_openings(groups: OrderedGroups) -> DataFrame:
     skipped_sum = running - F.col("change") - F.lag(running, 1, 0).over(block)
     shortened = (
         groups.blocked.where(groups.hot)
-        .withColumn("running", F.sum("change").over(block.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumns({"lowest_so_far": lowest_so_far, "is_last": F.lead("seq").over(block).isNull()})
+        .withColumn("running", F.sum("change").over(block))
+        .withColumn("lowest_so_far", lowest_so_far)
+        .withColumn("is_last", F.lead("seq").over(block).isNull())
         .withColumn("is_first", F.col("lowest_so_far").isNull())
         .where(F.col("is_first") | F.col("is_last") | in_doubt)
         .select(*groups.blocked.columns, "is_first", skipped_sum.alias("certain"))
     )
     openings = _fold(shortened, ["account"]).where("is_first")
-    return openings.select("account", BLOCK, F.col("before").alias("block_opening"))
+    return openings.select("account", BLOCK, F.col("before").alias("carried"))
 
 
 def _fold(rows: DataFrame, run_keys: list[str]) -> DataFrame:
-    """Add the balance ``before`` each change. ``certain`` is added ahead of it without any check."""
+    """Add the balance ``before`` each change. ``certain`` is added ahead of it, unchecked."""
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current_run, balance = None, 0
@@ -77,4 +78,5 @@ def _fold(rows: DataFrame, run_keys: list[str]) -> DataFrame:
             yield batch.assign(before=balances)
 
     schema = StructType([*rows.schema]).add("before", "long")
-    return rows.repartition(*run_keys).sortWithinPartitions(*run_keys, "seq").mapInPandas(fold, schema)
+    in_order = rows.repartition(*run_keys).sortWithinPartitions(*run_keys, "seq")
+    return in_order.mapInPandas(fold, schema)

@@ -1,6 +1,6 @@
 """First come, first served, for claimants that need all of their keys or take none.
 
-Claims are rows of ``(scope, turn, key)``. Within a scope, turns are taken in ascending order. A turn
+Claims are rows of ``(scope, turn, key)``. A scope's turns are taken in ascending order. A turn
 wins if no earlier winner holds one of its keys; a loser holds nothing, so it blocks nobody.
 
 Only keys that are claimed twice matter. While there are too many of those for one task, each pass

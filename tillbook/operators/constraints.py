@@ -44,27 +44,32 @@ def unique_violations(key: UniqueKey, rows: DataFrame) -> DataFrame:
 
 
 def own_violations(table: Table, rows: DataFrame) -> DataFrame:
-    """Breaches of the rules that involve no other table. A repeated id counts against all its rows."""
+    """Breaches of the rules that need no other table. A repeated id counts against all its rows."""
     repeated_ids = rows.groupBy("id").count().where(F.col("count") > 1)
-    found = [row_violations(table, rows), _violations(repeated_ids, F.lit(rule_name("unique", "id")))]
+    found = [
+        row_violations(table, rows),
+        _violations(repeated_ids, F.lit(rule_name("unique", "id"))),
+    ]
     if table.unique:
         found.append(unique_violations(table.unique, rows))
     return union_all(found)
 
 
-def dangling(rows: DataFrame, link: Field, parents: Tables) -> DataFrame:
-    """The rows whose non-null reference is no id in the table it refers to."""
-    ids = parents[link.references].select(F.col("id").alias(link.name))
+def dangling(rows: DataFrame, link: Field, parent: DataFrame) -> DataFrame:
+    """The rows whose non-null reference is no id in ``parent``."""
+    ids = parent.select(F.col("id").alias(link.name))
     return rows.where(F.col(link.name).isNotNull()).join(ids, link.name, "left_anti")
 
 
-def reference_violations(rows: DataFrame, link: Field, parents: Tables) -> DataFrame:
-    return _violations(dangling(rows, link, parents), F.lit(rule_name("reference", link.name)))
+def reference_violations(rows: DataFrame, link: Field, parent: DataFrame) -> DataFrame:
+    return _violations(dangling(rows, link, parent), F.lit(rule_name("reference", link.name)))
 
 
 def violations(table: Table, rows: DataFrame, parents: Tables) -> DataFrame:
     """Every breach of every rule declared on ``table``."""
-    broken_links = [reference_violations(rows, link, parents) for link in table.foreign_keys]
+    broken_links = [
+        reference_violations(rows, link, parents[link.references]) for link in table.foreign_keys
+    ]
     return union_all([own_violations(table, rows), *broken_links])
 
 
@@ -85,7 +90,7 @@ def refuse_if_any(found: DataFrame, change: str) -> None:
 
 
 def report_refusal(message: str, strict: bool) -> None:
-    """Raise ``ConstraintViolation`` if ``strict``; else warn, so the job can return its findings."""
+    """Raise ``ConstraintViolation`` if ``strict``; else warn, so that findings can be returned."""
     if strict:
         raise ConstraintViolation(message)
     logging.getLogger("tillbook").warning(message)

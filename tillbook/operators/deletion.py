@@ -49,10 +49,11 @@ def delete_rows(
             continue
         rows, keys = tables.get(child.name, shop[child.name]), doomed.toDF(link.name)
         if link.on_delete is OnDelete.CASCADE:
-            action, after = "deleted", rows.join(keys, link.name, "left_anti").select(*rows.columns)
+            action = "deleted"
+            tables[child.name] = rows.join(keys, link.name, "left_anti").select(*rows.columns)
         else:
-            action, after = "unlinked", update_from(rows, keys, link.name, **{link.name: F.lit(None)})
-        tables[child.name] = after
+            action = "unlinked"
+            tables[child.name] = update_from(rows, keys, link.name, **{link.name: F.lit(None)})
         effects.append(_effects(child, rows.join(keys, link.name, "left_semi"), link.name, action))
     return Deletion(requests.drop("protected_by"), union_all(effects), tables)
 

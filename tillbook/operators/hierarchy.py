@@ -7,7 +7,7 @@ take two passes and 15,000 take six, where a recursive query takes one per level
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.sources.scratch import materialize
@@ -17,7 +17,7 @@ _GROWTH_PER_PASS = 5
 
 @dataclass(frozen=True)
 class Trail:
-    """Something gathered on the way up: a node's own part, and how to join a lower and an upper one."""
+    """What a walk gathers: a node's own part, and how to combine a lower with an upper part."""
 
     own: Column
     combine: Callable[[Column, Column], Column]
@@ -30,7 +30,7 @@ def rooted_nodes(nodes: DataFrame, **trails: Trail) -> DataFrame:
 
 
 def ancestor_pairs(nodes: DataFrame) -> DataFrame:
-    """``(id, ancestor_id, distance, level, root_id)`` for each rooted node, itself and all above it."""
+    """``(id, ancestor_id, distance, level, root_id)``: each rooted node and all at or above it."""
     upward = rooted_nodes(nodes.select("id", "parent_id"), chain=Trail(F.array("id"), F.concat))
     return upward.select(
         "id", F.posexplode("chain").alias("distance", "ancestor_id"), "level", "root_id"
@@ -40,7 +40,7 @@ def ancestor_pairs(nodes: DataFrame) -> DataFrame:
 def cut_off_nodes(nodes: DataFrame) -> DataFrame:
     """``(id, problem, cause_id)`` for each node that no root reaches.
 
-    The problem is ``dangling`` or ``below_dangling``, caused by the missing parent, or else ``cycle``
+    The problem is ``dangling`` or ``below_dangling``, caused by the missing parent, or ``cycle``
     or ``below_cycle``, with the lowest id in the cycle as its cause.
     """
     trails = {"lowest_id": Trail(F.col("id"), F.least)}
@@ -74,10 +74,8 @@ def _walk_to_the_top(nodes: DataFrame, trails: dict[str, Trail]) -> tuple[DataFr
     walks = nodes.withColumns(start | {name: trail.own for name, trail in trails.items()})
     reach = 1
     while True:
-        reach *= _GROWTH_PER_PASS
-        seen, just_short = Observation(), F.count_if(F.col("level") == reach - 1).alias("walks")
-        walks = materialize(_extended(walks, trails).observe(seen, just_short))
-        if seen.get["walks"] == 0:
+        walks, reach = materialize(_extended(walks, trails)), reach * _GROWTH_PER_PASS
+        if walks.where(F.col("level") == reach - 1).isEmpty():
             return walks, reach
 
 

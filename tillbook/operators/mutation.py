@@ -64,8 +64,8 @@ def insert_rows(
     after = stored.unionByName(new)
     found = [row_violations(table, new)]
     for link in table.foreign_keys:
-        parents = {table.name: after} if link.references == table.name else draft
-        found.append(reference_violations(new, link, parents))
+        parent = after if link.references == table.name else draft[link.references]
+        found.append(reference_violations(new, link, parent))
     if table.unique:
         found.append(unique_violations(table.unique, after).join(_row_ids(new), "row_id"))
     refuse_if_any(union_all(found), f"inserting into {table.name}")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -23,6 +23,7 @@ from tillbook.sources.scratch import materialize
 # Blocks aren't made smaller than this many rows, since a task handles that many at once anyway.
 MIN_BLOCK_ROWS_SETTING = "spark.tillbook.minBlockRows"
 _DEFAULT_MIN_BLOCK_ROWS = 50_000
+_MAX_BLOCK_ROWS = 50_000_000
 
 # Bounds the sample, the list of cuts and the broadcast summary, however large the input is.
 MAX_BLOCKS = 50_000
@@ -56,13 +57,16 @@ class OrderedGroups:
 
     def add(self, **functions: "WindowFunction") -> "OrderedGroups":
         """Add a column per window function, as if it were evaluated over the whole group."""
-        carried = {name: f"_carried_{name}" for name in functions}
+        carriers = {f"_carried_{name}": function for name, function in functions.items()}
         if self.hot is None:
-            rows = self.blocked.withColumns(dict.fromkeys(carried.values(), F.lit(None)))
+            rows = self.blocked.withColumns(dict.fromkeys(carriers, F.lit(None)))
         else:
-            rows = self.with_block_values(self._carries(functions, carried))
-        values = {name: fn.evaluate(self, F.col(carried[name])) for name, fn in functions.items()}
-        return replace(self, blocked=rows.withColumns(values).drop(*carried.values()))
+            rows = self.with_block_values(self._carries(carriers))
+        values = {
+            name: function.evaluate(self, F.col(f"_carried_{name}"))
+            for name, function in functions.items()
+        }
+        return replace(self, blocked=rows.withColumns(values).drop(*carriers))
 
     def with_block_values(self, per_block: DataFrame) -> DataFrame:
         """Attach a table with one row per block of the hot groups; other rows get nulls."""
@@ -72,16 +76,14 @@ class OrderedGroups:
         small = F.broadcast(per_block.withColumnsRenamed(renamed))
         return self.blocked.join(small, same_block, "left").drop(*renamed.values())
 
-    def _carries(self, functions: dict[str, "WindowFunction"], names: dict[str, str]) -> DataFrame:
+    def _carries(self, functions: dict[str, "WindowFunction"]) -> DataFrame:
         position = F.struct(*self.order)
         blocks = Window.partitionBy(*self.key).orderBy(BLOCK)
         return (
             self.blocked.where(self.hot)
             .groupBy(*self.key, BLOCK)
-            .agg(*(fn.summarize(position).alias(names[name]) for name, fn in functions.items()))
-            .withColumns(
-                {names[name]: fn.carry(F.col(names[name]), blocks) for name, fn in functions.items()}
-            )
+            .agg(*(fn.summarize(position).alias(name) for name, fn in functions.items()))
+            .withColumns({name: fn.carry(F.col(name), blocks) for name, fn in functions.items()})
         )
 
 
@@ -98,12 +100,8 @@ def ordered_groups(
     is counted instead, and if it is large, ``rows`` is computed once and kept.
     """
     keys = (key,) if key else ()
-    spark = rows.sparkSession
     row_count = (rows if computed_from is None else computed_from).count()
-    block_rows = max(
-        int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(_DEFAULT_MIN_BLOCK_ROWS))),
-        row_count // min(_BLOCKS_PER_PARTITION * shuffle_partitions(spark), MAX_BLOCKS),
-    )
+    block_rows = _block_rows(rows.sparkSession, row_count)
     if row_count > block_rows:
         rows = rows if computed_from is None else materialize(rows)
         placed = rows.withColumn(_POSITION, _as_struct([*keys, *order]))
@@ -173,8 +171,8 @@ class RowNumber(_AddsUp):
 class Rank(RowNumber):
     """1 plus the number of rows that sort strictly earlier, as a long.
 
-    A large tie is sure to be cut at, which gives it an odd-numbered block to itself. Its rows needn't
-    see each other, so they are spread by ``row_id``, a column that tells them apart.
+    A large tie is sure to be cut at, which gives it an odd-numbered block to itself. Its rows
+    needn't see each other, so they are spread by ``row_id``, a column that tells them apart.
     """
 
     row_id: str
@@ -223,16 +221,23 @@ class Next:
         )
 
 
+def _block_rows(spark: SparkSession, row_count: int) -> int:
+    """The size that gives each shuffle partition a few blocks, within the limits set above."""
+    smallest = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(_DEFAULT_MIN_BLOCK_ROWS)))
+    even = row_count // (_BLOCKS_PER_PARTITION * shuffle_partitions(spark))
+    return max(min(even, _MAX_BLOCK_ROWS), smallest, row_count // MAX_BLOCKS)
+
+
 def _as_struct(columns: Sequence[Column | str]) -> Column:
     parts = [F.col(column) if isinstance(column, str) else column for column in columns]
     return F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts)))
 
 
 def _sample_cuts(placed: DataFrame, key: str | None, block_rows: int) -> dict[object, list[str]]:
-    """The positions, as JSON, at which to cut each group that outgrows a block. All are in order."""
+    """By key, the positions at which to cut each group that outgrows a block: as JSON, in order."""
     step = min(_SAMPLES_PER_BLOCK, block_rows)
     sampled = F.sort_array(F.collect_list(_POSITION))
-    cuts = F.array_distinct(F.filter(sampled, lambda _, index: index % step == step - 1))
+    cuts = F.filter(sampled, lambda _, index: index % step == step - 1)
     found = (
         placed.sample(fraction=step / block_rows, seed=0)
         .groupBy((F.col(key) if key else F.lit("all")).alias("key"))
@@ -240,7 +245,8 @@ def _sample_cuts(placed: DataFrame, key: str | None, block_rows: int) -> dict[ob
         .where(F.size("cuts") > 0)
         .collect()
     )
-    return dict(sorted(found, key=lambda group: (group.key is not None, group.key)))
+    found.sort(key=lambda group: (group.key is not None, group.key))
+    return {group.key: list(dict.fromkeys(group.cuts)) for group in found}
 
 
 def _is_among(key: str, values: set[object]) -> Column:
@@ -262,7 +268,8 @@ def _with_block(placed: DataFrame, cuts: list[str]) -> DataFrame:
         return F.get(constant, F.col(BLOCK))
 
     def with_next_bit(rows: DataFrame, is_set: Column) -> DataFrame:
-        return rows.withColumn(BLOCK, F.shiftleft(BLOCK, 1).bitwiseOR(F.when(is_set, 1).otherwise(0)))
+        bit = F.when(is_set, 1).otherwise(0)
+        return rows.withColumn(BLOCK, F.shiftleft(BLOCK, 1).bitwiseOR(bit))
 
     rows = placed.withColumn(BLOCK, F.lit(0))
     for exponent in reversed(range(len(cuts).bit_length())):

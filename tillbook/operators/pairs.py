@@ -57,7 +57,9 @@ def _direct_pairs(memberships: DataFrame) -> DataFrame:
     )
 
 
-def _count_around_wide_groups(memberships: DataFrame, wide: DataFrame, chunk_size: int) -> DataFrame:
+def _count_around_wide_groups(
+    memberships: DataFrame, wide: DataFrame, chunk_size: int
+) -> DataFrame:
     narrow_members = detached(memberships.join(wide, "group", "left_anti"), ["group"])
     wide_members = materialize(detached(memberships.join(wide, "group"), ["group"]).distinct())
     homes = wide_members.groupBy("item").agg(F.max(F.struct("size", "group")).alias("home"))
@@ -80,7 +82,7 @@ def _count_around_wide_groups(memberships: DataFrame, wide: DataFrame, chunk_siz
 
 
 def _chunked_pairs(members: DataFrame, chunk_size: int) -> DataFrame:
-    """The pairs in what is left of the wide groups, two chunks at a time and spread over all tasks."""
+    """The pairs in what is left of the wide groups, two chunks at a time, spread over all tasks."""
     chunks = (
         members.withColumn("chunks", F.ceil(F.col("size") / chunk_size))
         .groupBy("group", "chunks", F.pmod(F.xxhash64("item"), F.col("chunks")).alias("chunk"))

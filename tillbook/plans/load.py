@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.rules import rule_name
@@ -15,6 +15,7 @@ from tillbook.operators.constraints import (
     row_violations,
 )
 from tillbook.operators.groups import count_rows, first_per_group, union_all
+from tillbook.operators.mutation import update_where
 from tillbook.operators.ordered import number_rows
 from tillbook.schema import CUSTOMERS, STORED_TABLES, TIERS, Table
 from tillbook.session import concurrently
@@ -57,7 +58,9 @@ def require_declared_schema(source: Dataset, table: Table) -> None:
         raise SchemaMismatch(f"{table.name}: {'; '.join(faults)}")
 
 
-def reload_tables(shop: Dataset, tables: Mapping[str, DataFrame], output_dir: str | None) -> Dataset:
+def reload_tables(
+    shop: Dataset, tables: Mapping[str, DataFrame], output_dir: str | None
+) -> Dataset:
     """Replace some tables and empty all others that depend on them, in one checked step."""
     draft = shop.draft(output_dir)
     draft.replace_all(tables)
@@ -71,7 +74,9 @@ def reload_tables(shop: Dataset, tables: Mapping[str, DataFrame], output_dir: st
     return draft.publish()
 
 
-def restart_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def restart_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Start over with the oldest account per email, numbered from 1, and no history of orders.
 
     Accounts that break a rule are left behind. Returns the size of every table afterwards.
@@ -87,40 +92,44 @@ def restart_customers(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def _load_table(source: Dataset, draft: Draft, table: Table) -> None:
     rows = source[table.name]
-    own = own_violations(table, rows)
-    broken_links = [
-        reference_violations(
-            rows, link, {table.name: _without(rows, own)} if link.references == table.name else draft
-        )
-        for link in table.foreign_keys
-    ]
-    offenders = materialize(
-        union_all([own, *broken_links])
-        .groupBy("row_id")
-        .agg(F.sort_array(F.collect_set("rule")).alias("broken_rules"))
-    )
-
-    optional = {
+    offenders = materialize(_offenders(table, rows, draft))
+    optional_links = {
         link.name: rule_name("reference", link.name)
         for link in table.foreign_keys
         if not link.required
     }
-    mendable = F.forall("broken_rules", lambda rule: rule.isin(*optional.values()))
-    fatal, mended = offenders.where(~mendable), offenders.where(mendable)
-    quarantined = rows.join(fatal, F.col("id").eqNullSafe(F.col("row_id"))).drop("row_id")
-    outputs = {table.name: _without(rows, fatal), f"{table.name}_quarantine": quarantined}
-    if optional:
-        cleared = {
-            link: F.when(F.array_contains("broken_rules", rule), None).otherwise(F.col(link))
-            for link, rule in optional.items()
-        }
-        kept = outputs[table.name].join(mended.withColumnRenamed("row_id", "id"), "id", "left")
-        outputs |= {table.name: kept.withColumns(cleared), f"{table.name}_cleared_links": mended}
-    draft.replace_all(outputs)
+    is_mendable = F.forall("broken_rules", lambda rule: rule.isin(*optional_links.values()))
+    fatal, mendable = offenders.where(~is_mendable), offenders.where(is_mendable)
+
+    loaded = _without(rows, fatal)
+    outputs = {f"{table.name}_quarantine": rows.join(fatal, _same_row()).drop("row_id")}
+    if optional_links:
+        outputs[f"{table.name}_cleared_links"] = mendable
+        loaded = loaded.join(mendable, _same_row(), "left")
+        for link, rule in optional_links.items():
+            is_broken = F.array_contains("broken_rules", rule)
+            loaded = update_where(loaded, is_broken, **{link: F.lit(None)})
+    draft.replace_all(outputs | {table.name: loaded})
+
+
+def _offenders(table: Table, rows: DataFrame, loaded: Dataset) -> DataFrame:
+    """``row_id`` and ``broken_rules``. References must find a row that is itself being loaded."""
+    own = own_violations(table, rows)
+    found = [own]
+    for link in table.foreign_keys:
+        parent = _without(rows, own) if link.references == table.name else loaded[link.references]
+        found.append(reference_violations(rows, link, parent))
+    broken_rules = F.sort_array(F.collect_set("rule")).alias("broken_rules")
+    return union_all(found).groupBy("row_id").agg(broken_rules)
+
+
+def _same_row() -> Column:
+    """Null-safe, so that a row without an id is matched to its breach too."""
+    return F.col("id").eqNullSafe(F.col("row_id"))
 
 
 def _without(rows: DataFrame, offenders: DataFrame) -> DataFrame:
-    return rows.join(offenders, F.col("id").eqNullSafe(F.col("row_id")), "left_anti")
+    return rows.join(offenders, _same_row(), "left_anti")
 
 
 def _load_summary(source: Dataset, loaded: Dataset) -> DataFrame:

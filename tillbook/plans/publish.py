@@ -53,7 +53,9 @@ def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def export_sales_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_sales_facts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish ``sales_facts``, one wide row per order line in a folder per month, and return it."""
     draft = Draft.continuing(spark, output_dir)
     inputs = ("order_lines", "sales_orders", "customers", "products", "categories")
@@ -63,7 +65,7 @@ def export_sales_facts(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def cluster_tables(draft: Draft) -> None:
-    """Rewrite a draft's tables for lookups, check that they hold the same rows, and profile them."""
+    """Rewrite a draft's tables for lookups, check that no row changed, and profile their keys."""
     before = {name: draft[name] for name in LOOKUP_LAYOUTS}
     concurrently(
         draft.spark, lambda name: draft.replace(name, before[name], LOOKUP_LAYOUTS[name]), before
@@ -76,7 +78,7 @@ def cluster_tables(draft: Draft) -> None:
 def write_clustered_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the tables laid out for lookups, and return fresh statistics of their lookup columns."""
+    """Publish the tables laid out for lookups, and return fresh statistics of their keys."""
     draft = Dataset.open(spark, data_dir).draft(output_dir)
     cluster_tables(draft)
     return draft.publish()[KEY_STATISTICS].select(
@@ -90,7 +92,7 @@ def write_clustered_tables(
 
 
 def _require_same_rows(before: dict[str, DataFrame], after: Dataset) -> None:
-    """Rows and their hashes are added for one side and subtracted for the other; all must cancel."""
+    """Rows and their hashes are added for one side and subtracted for the other, to cancel out."""
     signed = [
         rows.select(F.lit(name), F.lit(sign), F.hash(*rows.columns).cast("long") * sign)
         for name in before

@@ -61,12 +61,12 @@ def purge_cancelled_orders(
 def purge_empty_categories(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Delete the categories without a product of their own. Their surviving children become roots."""
+    """Delete the categories without a product of their own. Surviving children become roots."""
     deletion = purge(Dataset.open(spark, data_dir), CATEGORIES, F.lit(True), output_dir)
-    new_roots = deletion.effects.where(F.col("action") == "unlinked").withColumnRenamed("row_id", "id")
+    new_roots = deletion.effects.where(F.col("action") == "unlinked")
     return (
         deletion.tables["categories"]
-        .join(new_roots, "id", "left")
+        .join(new_roots, F.col("id") == F.col("row_id"), "left")
         .select("id", "name", "parent_id", F.col("action").isNotNull().alias("became_root"))
     )
 

@@ -77,13 +77,14 @@ def rebuild_derived_tables(
     seed: int = DEFAULT_SEED,
     now: datetime = DEFAULT_NOW,
 ) -> DataFrame:
-    """Rebuild order totals, payments, the ledger and reviews together, and return control figures."""
+    """Rebuild totals, payments, the ledger and reviews together, and return control figures."""
     draft = Dataset.open(spark, data_dir).draft(output_dir)
     _derive_tables(draft, seed, now)
     shop = draft.publish()
 
     def figures(item: str, rows: DataFrame, control_sum: Column) -> DataFrame:
-        return rows.agg(F.lit(item), F.count("*"), control_sum).toDF("item", "row_count", "control_sum")
+        measured = rows.agg(F.lit(item), F.count("*"), control_sum)
+        return measured.toDF("item", "row_count", "control_sum")
 
     movements = shop["stock_movements"]
     return union_all(
@@ -104,7 +105,8 @@ def _derive_tables(draft: Draft, seed: int, now: datetime) -> None:
         return number_rows(derived.derive_payments(orders, seed), ["order_id"])
 
     def reviews() -> DataFrame:
-        return number_rows(derived.derive_reviews(lines, orders, seed), ["line_id"], computed_from=lines)
+        written = derived.derive_reviews(lines, orders, seed)
+        return number_rows(written, ["line_id"], computed_from=lines)
 
     def ledger() -> DataFrame:
         restocks = derived.derive_restocks(products, seed, now)
@@ -127,5 +129,6 @@ def _seed_summary(shop: Dataset) -> DataFrame:
         )
         for table in STORED_TABLES
     )
-    offenders = shop[VIOLATIONS].groupBy("table_name").agg(F.count_distinct("row_id").alias("violations"))
+    offending_rows = F.count_distinct("row_id").alias("violations")
+    offenders = shop[VIOLATIONS].groupBy("table_name").agg(offending_rows)
     return sizes.join(offenders, "table_name", "left").fillna(0)

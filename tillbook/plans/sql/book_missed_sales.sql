@@ -1,6 +1,6 @@
 SELECT (SELECT coalesce(max(id), 0) FROM stock_movements) + row_number() OVER (ORDER BY l.id) AS id,
-       product_id, 'out' AS kind, quantity, concat('Venta - Pedido #', order_id) AS reason, order_id,
-       ordered_at AS moved_at
+       product_id, 'out' AS kind, quantity, concat('Venta - Pedido #', order_id) AS reason,
+       order_id, ordered_at AS moved_at
 FROM order_lines l
 ANTI JOIN (FROM stock_movements WHERE kind = 'out') USING (order_id, product_id)
 JOIN sales_orders o ON o.id = order_id

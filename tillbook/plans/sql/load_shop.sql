@@ -13,7 +13,8 @@ good_products AS (
 statuses AS (SELECT unnest(['pending', 'paid', 'shipped', 'delivered', 'cancelled'])),
 good_orders AS (
     SELECT * FROM sales_orders
-    WHERE total >= 0 AND status IN (FROM statuses) AND customer_id IN (SELECT id FROM good_customers)
+    WHERE total >= 0 AND status IN (FROM statuses)
+      AND customer_id IN (SELECT id FROM good_customers)
 ),
 good_movements AS (
     SELECT * FROM stock_movements
@@ -54,5 +55,6 @@ loaded (table_name, rows_read, rows_loaded, links_cleared) AS (
     WHERE (old_status IS NULL OR old_status IN (FROM statuses)) AND new_status IN (FROM statuses)
       AND order_id IN (SELECT id FROM good_orders)
 )
-SELECT table_name, rows_read, rows_loaded, rows_read - rows_loaded AS rows_quarantined, links_cleared
+SELECT table_name, rows_read, rows_loaded, rows_read - rows_loaded AS rows_quarantined,
+       links_cleared
 FROM loaded

@@ -7,7 +7,8 @@ WITH totals AS (
 figures (item, row_count, control_sum) AS (
     SELECT 'orders', count(*), coalesce(sum(total), 0) FROM totals
     UNION ALL SELECT 'payments', count(*), coalesce(sum(total), 0) FROM totals WHERE total > 0
-    UNION ALL SELECT 'movements_out', coalesce(sum(lines), 0), coalesce(sum(units), 0)::BIGINT FROM totals
+    UNION ALL
+    SELECT 'movements_out', coalesce(sum(lines), 0), coalesce(sum(units), 0)::BIGINT FROM totals
     UNION ALL SELECT 'movements_in', 3 * count(*), NULL FROM products
 )
 SELECT item, row_count::BIGINT AS row_count, control_sum::DECIMAL(18, 2) AS control_sum FROM figures

@@ -97,7 +97,7 @@ def apply_stock_movements(
 def book_inbound_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Book the feed's valid deliveries, and return each with its ledger id and the stock it leaves."""
+    """Book the feed's valid deliveries, and return each with its ledger id and the new stock."""
     shop = Dataset.open(spark, data_dir)
     deliveries = _unbooked_feed(shop).where(is_inbound() & ~breaks_a_rule(MOVEMENT_FEED))
     draft = shop.draft(output_dir)
@@ -108,7 +108,9 @@ def book_inbound_deliveries(
     )
 
 
-def book_missed_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def book_missed_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Give a ledger row to each sale of a known product that has none, and return the new rows.
 
     This mends the ledger only; ``reconcile_stock`` then carries it into the products.
@@ -116,7 +118,8 @@ def book_missed_sales(spark: SparkSession, data_dir: str, output_dir: str | None
     shop = Dataset.open(spark, data_dir)
     sale = ["order_id", "product_id"]
     booked = shop["stock_movements"].where(F.col("kind") == "out").select(*sale).distinct()
-    missed = join_summary(shop["order_lines"].where(F.col("quantity") > 0), booked, sale, "left_anti")
+    sold = shop["order_lines"].where(F.col("quantity") > 0)
+    missed = join_summary(sold, booked, sale, "left_anti")
     known = missed.join(keyed_products(shop["products"]), "product_id", "left_semi")
     draft = shop.draft(output_dir)
     movements = derive_sale_movements(known, shop["sales_orders"])
@@ -158,8 +161,9 @@ def _effects_on_stock(openings: DataFrame, movements: DataFrame) -> DataFrame:
 
 
 def _book(draft: Draft, movements: DataFrame) -> DataFrame:
-    """Append feed rows to the ledger and move the stock by them. Returns them with their new ``id``."""
-    numbered = materialize(number_rows(movements, ["seq"], after=highest_id(draft["stock_movements"])))
+    """Append feed rows to the ledger, move the stock by them, and return them with their ``id``."""
+    last_id = highest_id(draft["stock_movements"])
+    numbered = materialize(number_rows(movements, ["seq"], after=last_id))
     draft.append_all(
         {
             "stock_movements": numbered.withColumn("order_id", F.lit(None).cast(ID)),

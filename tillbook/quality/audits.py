@@ -46,7 +46,7 @@ def run_unprofitable_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mismatched_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Orders whose stored total differs from the sum of their lines. Empty orders aren't checked."""
+    """Orders that have lines, and a stored total that differs from their sum."""
     return (
         keyed_orders(orders)
         .join(order_sums(lines), "order_id")
@@ -119,7 +119,7 @@ def run_unverified_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def misbooked_sales(lines: DataFrame, movements: DataFrame) -> DataFrame:
-    """Sales that the ledger booked twice, never or with the wrong quantity, by order and product."""
+    """Sales that the ledger booked twice, never or with a wrong quantity, by order and product."""
     sold = lines.select("order_id", "product_id", F.col("quantity").alias("sold"))
     booked = movements.where((F.col("kind") == "out") & F.col("order_id").isNotNull()).select(
         "order_id", "product_id", F.col("quantity").alias("booked")
@@ -199,7 +199,7 @@ def run_premature_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_chain_breaks(audit: DataFrame, orders: DataFrame) -> DataFrame:
-    """Audit rows that don't continue the row before (``gap``) or end on the wrong status (``stale``).
+    """Audit rows that don't continue the one before (``gap``) or end on a wrong status (``stale``).
 
     An order's stored status joins its log as the last event, so that both problems are a matter of
     looking at a neighbour.

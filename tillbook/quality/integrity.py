@@ -42,12 +42,14 @@ def hierarchy_tests(categories: DataFrame, expected: Expectations = Expectations
     """The tree has the expected number of roots, and every parent exists."""
     observed = _counts(
         roots=categories.where(F.col("parent_id").isNull()),
-        dangling_parents=dangling(categories, CATEGORIES.field("parent_id"), {"categories": categories}),
+        dangling_parents=dangling(categories, CATEGORIES.field("parent_id"), categories),
     )
     return _judged(observed, roots=(eq, expected.roots), dangling_parents=(eq, 0))
 
 
-def category_spread_tests(products: DataFrame, expected: Expectations = Expectations()) -> DataFrame:
+def category_spread_tests(
+    products: DataFrame, expected: Expectations = Expectations()
+) -> DataFrame:
     """Products are spread over many categories, as they aren't if one draw was shared by all."""
     observed = (
         products.groupBy("category_id")

@@ -31,7 +31,7 @@ def run_shared_unique_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def dangling_references(shop: Tables) -> DataFrame:
     """Every non-null reference that points to no row. Only the direct link is judged."""
     return union_all(
-        dangling(shop[table.name], link, shop).select(
+        dangling(shop[table.name], link, shop[link.references]).select(
             F.lit(table.name).alias("table_name"),
             F.lit(link.name).alias("column_name"),
             F.col("id").alias("row_id"),

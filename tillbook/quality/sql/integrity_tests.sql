@@ -29,7 +29,8 @@ offences (check_name, observed) AS (
     UNION ALL
     SELECT 'duplicate_reviews', count(*) FROM review_counts WHERE n > 1
     UNION ALL
-    SELECT 'unverified_reviews', count(*) FROM reviews ANTI JOIN bought USING (product_id, customer_id)
+    SELECT 'unverified_reviews', count(*)
+    FROM reviews ANTI JOIN bought USING (product_id, customer_id)
     UNION ALL
     SELECT 'movement_surplus', count(*) - (SELECT count(*) FROM order_lines) FROM stock_movements
     WHERE kind = 'out'

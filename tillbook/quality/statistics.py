@@ -23,7 +23,7 @@ WATCHED_KEYS = (
     ("products", "category_id"),
 )
 
-# With this many counters per reported key, a count is off by at most a tenth of the share asked for.
+# With this many counters per reported key, a count is off by at most a sixth of the share wanted.
 _COUNTERS_PER_KEY = 20
 
 
@@ -149,14 +149,18 @@ def most_frequent_keys(rows: DataFrame, key: str, limit: int | None = None) -> D
     return listed.select(F.col("position").cast("int"), "key_id", "row_count")
 
 
-def top_keys(orders: DataFrame, lines: DataFrame, products: DataFrame, limit: int = 10) -> DataFrame:
+def top_keys(
+    orders: DataFrame, lines: DataFrame, products: DataFrame, limit: int = 10
+) -> DataFrame:
     """The busiest customers and products, and every category by its number of products."""
     lists = {
         "customers_by_orders": most_frequent_keys(orders, "customer_id", limit),
         "products_by_lines": most_frequent_keys(lines, "product_id", limit),
         "categories_by_products": most_frequent_keys(products, "category_id"),
     }
-    return union_all(keys.select(F.lit(name).alias("list_name"), "*") for name, keys in lists.items())
+    return union_all(
+        keys.select(F.lit(name).alias("list_name"), "*") for name, keys in lists.items()
+    )
 
 
 def run_top_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +168,7 @@ def run_top_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_keys(rows: DataFrame, key: str, share: float = 0.01) -> DataFrame:
-    """Every key that holds at least ``share`` of the rows, found in one scan without a shuffle by key.
+    """Every key that holds at least ``share`` of the rows, found without a shuffle by key.
 
     The cut is made a quarter below the share, so that the sketch's error can't hide such a key.
     """

@@ -26,7 +26,9 @@ STATUSES_FROM_LOG_SQL = """
 SELECT o.* REPLACE (coalesce(logged, status) AS status)
 FROM sales_orders o
 LEFT JOIN (
-    SELECT order_id, last(new_status ORDER BY changed_at, id) AS logged FROM order_audit GROUP BY ALL
+    SELECT order_id, last(new_status ORDER BY changed_at, id) AS logged
+    FROM order_audit
+    GROUP BY order_id
 ) ON order_id = o.id
 """
 
@@ -49,7 +51,8 @@ def customers_safe_from_deletion(spark: SparkSession, data_dir: str) -> DataFram
     """The customers whose deletion would be refused, and how many orders stand in the way."""
     shop = Dataset.open(spark, data_dir)
     requests = delete_rows(shop, CUSTOMERS, F.lit(True), skip_protected=True).requests
-    return requests.where(~F.col("deleted")).select("id", "sales_orders").toDF("id", "blocking_orders")
+    refused = requests.where(~F.col("deleted"))
+    return refused.select("id", F.col("sales_orders").alias("blocking_orders"))
 
 
 FREE_ORDER_DELETION_REACH_SQL = """

@@ -17,7 +17,9 @@ UNION ALL SELECT order_id, new_status, changed_at FROM order_audit
 
 def order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that happened to the orders, as one table. Spark's union keeps repeats."""
-    orders, payments, audit = read_tables(spark, data_dir, "sales_orders", "payments", "order_audit")
+    orders, payments, audit = read_tables(
+        spark, data_dir, "sales_orders", "payments", "order_audit"
+    )
     events = [
         orders.select("id", F.lit("placed"), "ordered_at"),
         payments.select("order_id", F.concat(F.lit("payment "), "status"), "paid_at"),
@@ -39,11 +41,13 @@ GROUP BY order_count
 
 
 def buyers_by_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many buyers ordered once, twice and so on. SQL text can name a DataFrame without a view."""
+    """How many buyers ordered once, twice and so on. SQL can name a DataFrame without a view."""
     return spark.sql(
         """
         WITH live AS (SELECT * FROM {orders} WHERE status <> 'cancelled'),
-        buyers AS (SELECT count(*) AS order_count, sum(total) AS spend FROM live GROUP BY customer_id)
+        buyers AS (
+            SELECT count(*) AS order_count, sum(total) AS spend FROM live GROUP BY customer_id
+        )
         SELECT order_count, count(*) AS buyers, CAST(sum(spend) AS DECIMAL(18, 2)) AS spend
         FROM buyers
         GROUP BY order_count

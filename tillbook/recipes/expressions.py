@@ -12,7 +12,9 @@ from tillbook.functions.money import AMOUNT, percent
 from tillbook.schema import MONEY, ORDER_STATUSES
 from tillbook.sources.dataset import read_table
 
-CUSTOMER_LABELS_SQL = "SELECT id, '#' || id || ' ' || name || ', ' || country AS label FROM customers"
+CUSTOMER_LABELS_SQL = """
+SELECT id, '#' || id || ' ' || name || ', ' || country AS label FROM customers
+"""
 
 
 def customer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +176,6 @@ FROM reviews
 
 
 def ratings_in_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rating as a word. SQL arrays count from 1 and give null outside; ``get`` counts from 0."""
+    """Each rating as a word. ``get`` gives null out of bounds, as SQL does, but counts from 0."""
     word = F.get(F.lit(["bad", "poor", "fair", "good", "great"]), F.col("rating") - 1)
     return read_table(spark, data_dir, "reviews").select("id", "rating", word.alias("word"))

@@ -82,5 +82,5 @@ def real_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_sample(
     spark: SparkSession, data_dir: str, share: float = 0.35, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """A sample of the orders that, unlike ``DataFrame.sample``, doesn't depend on the file layout."""
+    """A sample of the orders that, unlike ``DataFrame.sample``, is the same for any file layout."""
     return sample_rows(read_table(spark, data_dir, "sales_orders"), ["id"], share, seed)

@@ -11,7 +11,9 @@ from tillbook.reports.products import mean_rating
 from tillbook.reports.sales import product_sums
 from tillbook.sources.dataset import read_table
 
-MOVEMENTS_PER_KIND_SQL = "SELECT kind, count(*) AS movement_count FROM stock_movements GROUP BY kind"
+MOVEMENTS_PER_KIND_SQL = """
+SELECT kind, count(*) AS movement_count FROM stock_movements GROUP BY kind
+"""
 
 
 def movements_per_kind(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +78,8 @@ GROUP BY month
 
 def buyers_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of different customers who ordered in each month."""
-    months = read_table(spark, data_dir, "sales_orders").groupBy(utc_month("ordered_at").alias("month"))
+    orders = read_table(spark, data_dir, "sales_orders")
+    months = orders.groupBy(utc_month("ordered_at").alias("month"))
     return months.agg(F.count_distinct("customer_id").alias("buyers"))
 
 

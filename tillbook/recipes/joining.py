@@ -30,8 +30,10 @@ FROM order_lines l JOIN products p ON p.id = product_id JOIN categories c ON c.i
 
 
 def lines_with_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line with its product and category. Spark keeps the written order, so small joins go first."""
-    lines, products, categories = read_tables(spark, data_dir, "order_lines", "products", "categories")
+    """Each line with its product and category. Joins run as written, so the small one is first."""
+    lines, products, categories = read_tables(
+        spark, data_dir, "order_lines", "products", "categories"
+    )
     catalog = keyed_products(products).join(category_names(categories), "category_id")
     return lines.join(catalog, "product_id").select(
         "id", "sku", F.col("name").alias("product"), "category", "quantity"
@@ -73,7 +75,7 @@ WHERE NOT EXISTS (SELECT * FROM order_lines WHERE product_id = p.id)
 
 
 def unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products without a line. Spark can't split an anti join's right side, so it is reduced first."""
+    """Products without a line. An anti join's right side can't be split, so it is reduced first."""
     products, lines = read_tables(spark, data_dir, "products", "order_lines")
     sold = lines.select(F.col("product_id").alias("id")).distinct()
     return products.join(sold, "id", "left_anti").select("id", "sku", "stock")
@@ -107,7 +109,8 @@ PAYMENTS_BY_CHANNEL_SQL = """
 SELECT channel, count(*) AS payment_count
 FROM payments
 LEFT JOIN (
-    VALUES ('credit_card', 'card'), ('debit_card', 'card'), ('bank_transfer', 'bank'), ('cash', 'cash')
+    VALUES ('credit_card', 'card'), ('debit_card', 'card'), ('bank_transfer', 'bank'),
+           ('cash', 'cash')
 ) channels (method, channel) USING (method)
 GROUP BY channel
 """
@@ -115,7 +118,7 @@ GROUP BY channel
 
 def payments_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments counted through a small mapping that is written out in the query."""
-    pairs = [("credit_card", "card"), ("debit_card", "card"), ("bank_transfer", "bank"), ("cash", "cash")]
-    channels = literal_rows(spark, pairs, "method string, channel string")
+    mapping = {"credit_card": "card", "debit_card": "card", "bank_transfer": "bank", "cash": "cash"}
+    channels = literal_rows(spark, mapping.items(), "method string, channel string")
     payments = read_table(spark, data_dir, "payments").join(channels, "method", "left")
     return payments.groupBy("channel").agg(F.count("*").alias("payment_count"))

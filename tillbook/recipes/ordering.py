@@ -72,7 +72,8 @@ def time_between_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         ordered_groups(orders, "customer_id", ["ordered_at", "id"])
         .add(previous=Previous("ordered_at"))
-        .rows.select("id", "customer_id", micros_apart("ordered_at", "previous").alias("since_last_us"))
+        .rows.withColumn("since_last_us", micros_apart("ordered_at", "previous"))
+        .select("id", "customer_id", "since_last_us")
     )
 
 
@@ -119,7 +120,7 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "payments")
         .groupBy("method", "status")
         .agg(F.count("*").alias("payment_count"))
-        .orderBy(*domain_order("method", PAYMENT_METHODS), *domain_order("status", PAYMENT_STATUSES))
+        .orderBy(domain_order("method", PAYMENT_METHODS) + domain_order("status", PAYMENT_STATUSES))
     )
 
 
@@ -134,7 +135,7 @@ LIMIT 5
 
 
 def worst_totals(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """The stored totals that are furthest from their lines. Only a full order makes a limit repeatable."""
+    """The totals that are furthest from their lines. A limit needs an order without ties."""
     wrong = mismatched_totals(*read_tables(spark, data_dir, "sales_orders", "order_lines"))
-    worst_first = wrong.select("order_id", "difference").orderBy(F.abs("difference").desc(), "order_id")
-    return worst_first.limit(count)
+    worst_first = wrong.orderBy(F.abs("difference").desc(), "order_id")
+    return worst_first.limit(count).select("order_id", "difference")

@@ -80,7 +80,10 @@ def first_purchases(lines: DataFrame, orders: DataFrame) -> DataFrame:
         "product_id", "customer_id", "line_id", "order_id", "ordered_at", "quantity", "unit_price"
     )
     return first_per_group(
-        bought, ["product_id", "customer_id"], ["ordered_at", "line_id"], purchase_count=F.count("*")
+        bought,
+        keys=["product_id", "customer_id"],
+        order=["ordered_at", "line_id"],
+        purchase_count=F.count("*"),
     )
 
 

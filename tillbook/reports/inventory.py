@@ -50,13 +50,13 @@ def month_end_stock(movements: DataFrame, products: DataFrame) -> DataFrame:
             F.add_months(F.lead("moved_month").over(months), -1).alias("holds_until"),
         )
     )
-    held = F.sequence("moved_month", F.coalesce("holds_until", last_month), F.expr("INTERVAL 1 MONTH"))
+    held = F.sequence("moved_month", "holds_until", F.expr("INTERVAL 1 MONTH"))
     moved = F.col("month") == F.col("moved_month")
     return (
         closings.join(keyed_products(products), "product_id")
         .withColumn("stock_value", from_cents(F.col("closing_stock") * to_cents(F.col("cost"))))
-        .withColumn("held", held)
-        .withColumn("month", F.explode_outer("held"))
+        .withColumn("holds_until", F.coalesce("holds_until", last_month))
+        .withColumn("month", F.explode(held))
         .select(
             "product_id",
             "month",

@@ -34,10 +34,11 @@ def order_status_intervals(orders: DataFrame, audit: DataFrame) -> DataFrame:
         placements=RunningSum((~F.col("logged")).cast("int")),
     )
     before_first_change = ~F.col("logged") & F.col("valid_to").isNotNull()
+    status = F.when(before_first_change, F.col("status_left")).otherwise(F.col("status"))
     return steps.rows.where(F.col("placements") > 0).select(
         "order_id",
         (F.col("event_no") - 1).cast("int").alias("step"),
-        F.when(before_first_change, F.col("status_left")).otherwise(F.col("status")).alias("status"),
+        status.alias("status"),
         "valid_from",
         "valid_to",
         micros_apart("valid_to", "valid_from").alias("duration_us"),

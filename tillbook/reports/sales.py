@@ -36,14 +36,14 @@ def sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def order_sums(lines: DataFrame) -> DataFrame:
-    """``line_count`` and ``cents`` per ``order_id``. Joining these is safe from a huge order."""
+    """``line_count`` and ``cents`` per ``order_id``: one row to join, even for a huge order."""
     return lines.groupBy("order_id").agg(
         F.count("*").alias("line_count"), F.sum(line_cents()).alias("cents")
     )
 
 
 def product_sums(lines: DataFrame) -> DataFrame:
-    """``units_sold`` and ``revenue`` per ``product_id``. Joining these is safe from a bestseller."""
+    """``units_sold`` and ``revenue`` per ``product_id``: one row to join, even for a bestseller."""
     return lines.groupBy("product_id").agg(
         F.sum("quantity").alias("units_sold"), revenue().alias("revenue")
     )

@@ -6,10 +6,10 @@ WITH flows AS (
     FROM stock_movements
     GROUP BY ALL
 ),
+last_month AS (SELECT max(month) FROM flows),
 calendar AS (
     SELECT product_id,
-           unnest(generate_series(min(month), (SELECT max(month) FROM flows), INTERVAL 1 MONTH))::DATE
-               AS month
+           unnest(generate_series(min(month), (FROM last_month), INTERVAL 1 MONTH))::DATE AS month
     FROM flows
     GROUP BY product_id
 )

@@ -1,7 +1,8 @@
 WITH charged AS (
     SELECT product_id, ordered_at, l.id, unit_price, quantity,
            unit_price IS DISTINCT FROM
-               lag(unit_price) OVER (PARTITION BY product_id ORDER BY ordered_at, l.id) AS starts_run
+               lag(unit_price) OVER (PARTITION BY product_id ORDER BY ordered_at, l.id)
+               AS starts_run
     FROM order_lines l JOIN sales_orders o ON o.id = order_id
 ),
 runs AS (

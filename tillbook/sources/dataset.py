@@ -53,7 +53,7 @@ class Dataset:
 
     @staticmethod
     def open(spark: SparkSession, root: str) -> "Dataset":
-        """The latest version in ``root``. A table it doesn't list is read from ``<table>.parquet``."""
+        """The latest version in ``root``. Tables it doesn't list are read from plain files."""
         dataset = Dataset.published(spark, root)
         for name, schema in DECLARED_SCHEMAS.items():
             dataset.tables.setdefault(name, TableFiles((f"{dataset.root}/{name}.parquet",), schema))

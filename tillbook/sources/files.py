@@ -57,7 +57,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 class TemporaryFolder:
-    """A new, uniquely named folder in ``parent``. It goes away with the application at the latest."""
+    """A new, uniquely named folder in ``parent``, removed when the application ends or sooner."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self.path = f"{parent}/scratch-{uuid4().hex}"

@@ -1,4 +1,4 @@
-"""Ways to lay a table out so that Parquet readers can skip most of it. They stand in for indexes."""
+"""Layouts that let Parquet readers skip most of a table. They stand in for indexes."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ class Clustered:
     """Each file holds one range of ``key``, so a lookup reads one file or a few neighbours.
 
     Ranges are cut by key and id, which spreads a hot key over as many files as it needs. Within a
-    file, rows are grouped by the few-valued ``grouped_by`` columns, whose pages can then be skipped.
+    file, rows are grouped by the few-valued ``grouped_by`` columns, so that pages can be skipped.
     The ``filtered`` columns get a bloom filter per row group.
     """
 
@@ -34,7 +34,8 @@ class Clustered:
             **{f"parquet.bloom.filter.enabled#{column}": True for column in self.filtered},
         }
         ranged = rows.repartitionByRange(self.key, "id")
-        return ranged.sortWithinPartitions(*self.grouped_by, self.key, "id").write.options(**options)
+        in_order = ranged.sortWithinPartitions(*self.grouped_by, self.key, "id")
+        return in_order.write.options(**options)
 
 
 @dataclass(frozen=True)

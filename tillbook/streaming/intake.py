@@ -55,7 +55,8 @@ def stream_intake_quarantine(
 
     output = job.run(intake, apply_batch)
     passed = [
-        output[staging_name(table)].withColumns({"target": F.lit(table.name), "verdict": F.lit("ok")})
+        output[staging_name(table)].withColumn("target", F.lit(table.name))
         for table in INTAKE_TARGETS
     ]
-    return union_all(rows.select("seq", "target", "verdict") for rows in [*passed, output[QUARANTINE]])
+    ok = union_all(rows.select("seq", "target", F.lit("ok").alias("verdict")) for rows in passed)
+    return ok.unionByName(output[QUARANTINE].select(*ok.columns))

@@ -1,5 +1,6 @@
 """Streams that follow orders: their status changes, their totals and their payments."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ MATCHES = "payment_matches"
 
 
 def status_transitions(updates: DataFrame, statuses: DataFrame) -> DataFrame:
-    """The updates that really change a status, in ``seq`` order from each order's ``current`` one."""
+    """The updates that change a status, in ``seq`` order from each order's ``current`` one."""
     valid = updates.where(~breaks_a_rule(ORDER_UPDATES) & F.col("status").isNotNull())
     requested = valid.select("seq", "order_id", F.col("status").alias("new_status"), "changed_at")
     requested = materialize(join_summary(requested, statuses, ["order_id"]))
@@ -52,7 +53,8 @@ def stream_status_audit(
     job.start_output(
         {
             TRANSITIONS: (
-                "seq long, order_id long, old_status string, new_status string, changed_at timestamp"
+                "seq long, order_id long, old_status string, new_status string, "
+                "changed_at timestamp"
             ),
             STATUSES: "order_id long, current string",
         }
@@ -64,7 +66,8 @@ def stream_status_audit(
             .join(output[STATUSES], "order_id", "left")
             .select("order_id", F.coalesce("current", "status").alias("current"))
         )
-        logged = output.append(TRANSITIONS, status_transitions(first_deliveries(batch, output), statuses))
+        updates = first_deliveries(batch, output)
+        logged = output.append(TRANSITIONS, status_transitions(updates, statuses))
         latest = logged.groupBy("order_id").agg(F.max_by("new_status", "seq").alias("current"))
         output.upsert(STATUSES, latest, ["order_id"])
 
@@ -118,6 +121,28 @@ def stream_monthly_revenue(
     return job.run(lines, apply_batch)[REVENUE].orderBy("month")
 
 
+def timely_payments(
+    orders: DataFrame,
+    payments: DataFrame,
+    within: timedelta,
+    hot_orders: Sequence[int] = (),
+    salts: int = 1,
+) -> DataFrame:
+    """Successful payments made soon after their order. A hot order is joined ``salts`` ways."""
+    ways = F.when(F.col("order_id").isin(*hot_orders), salts).otherwise(1)
+    every_salt = F.explode(F.sequence(F.lit(0), ways - 1)).alias("salt")
+    own_salt = F.pmod(F.hash("id"), ways).alias("salt")
+    placed = keyed_orders(orders).select("order_id", every_salt, "customer_id", "ordered_at")
+    return (
+        payments.where(F.col("status") == "succeeded")
+        .select("order_id", own_salt, F.col("id").alias("payment_id"), "amount", "paid_at")
+        .join(placed, ["order_id", "salt"])
+        .withColumn("delay_us", micros_apart("paid_at", "ordered_at"))
+        .where(F.col("delay_us").between(0, micros(within)))
+        .select("payment_id", "order_id", "customer_id", "amount", "delay_us")
+    )
+
+
 def stream_payment_matching(
     spark: SparkSession,
     data_dir: str,
@@ -131,26 +156,14 @@ def stream_payment_matching(
     at the first start are salted over all partitions; the choice is kept, as it keys the state.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
-    orders = keyed_orders(job.read("sales_orders")).select("order_id", "customer_id", "ordered_at")
-    payments = (
-        job.read("payments")
-        .where(F.col("status") == "succeeded")
-        .select(F.col("id").alias("payment_id"), "order_id", "amount", "paid_at")
-    )
+    orders, payments = job.read("sales_orders"), job.read("payments")
 
     def choose_salts(output: Draft) -> None:
         frequent = approx_frequent_keys(job.shop["payments"], "order_id")
         output.notes["hot_orders"] = [row.key_id for row in frequent.collect()]
         output.notes["salts"] = shuffle_partitions(spark)
 
-    columns = "payment_id long, order_id long, customer_id long, amount decimal(10,2), delay_us long"
+    columns = timely_payments(orders, payments, within).schema.toDDL()
     notes = job.start_output({MATCHES: columns}, choose_salts).notes
-    salts = F.when(F.col("order_id").isin(notes["hot_orders"]), notes["salts"]).otherwise(1)
-    matches = (
-        orders.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        .join(payments.withColumn("salt", F.pmod(F.hash("payment_id"), salts)), ["order_id", "salt"])
-        .withColumn("delay_us", micros_apart("paid_at", "ordered_at"))
-        .where(F.col("delay_us").between(0, micros(within)))
-        .select("payment_id", "order_id", "customer_id", "amount", "delay_us")
-    )
+    matches = timely_payments(orders, payments, within, notes["hot_orders"], notes["salts"])
     return job.run(matches, lambda batch, output: output.append(MATCHES, batch))[MATCHES]

@@ -73,9 +73,12 @@ class StreamJob:
         return output
 
     def run(
-        self, stream: DataFrame, apply_batch: Callable[[DataFrame, Draft], object], mode: str = "append"
+        self,
+        stream: DataFrame,
+        apply_batch: Callable[[DataFrame, Draft], object],
+        mode: str = "append",
     ) -> Dataset:
-        """Hand each micro-batch and a draft of the output to ``apply_batch``; return the last state.
+        """Give ``apply_batch`` each micro-batch and a draft of the output. Returns the last state.
 
         A batch's id is published along with its changes, so one that Spark repeats after a failure
         is recognized and changes nothing.

@@ -61,7 +61,8 @@ def stream_stock_levels(
 
     def apply_batch(batch: DataFrame, output: Draft) -> None:
         stock = current_stock(job.at_rest(batch)["products"], output)
-        decisions = output.append(DECISIONS, decide_movements(first_deliveries(batch, output), stock))
+        movements = first_deliveries(batch, output)
+        decisions = output.append(DECISIONS, decide_movements(movements, stock))
         closing = (
             decisions.where(F.col("stock_after").isNotNull())
             .groupBy("product_id")
