@@ -34,12 +34,14 @@ def write_shop(folder: Path | str, **tables: Iterable[Record]) -> str:
 
 
 def deliver(folder: Path | str, name: str, rows: Iterable[Record]) -> None:
-    """Add a file to one table of a shop."""
+    """Add a file to one table of a shop, so that a running stream never sees half of it."""
     table, path = TABLES[name], Path(folder, f"{name}.parquet")
     path.mkdir(parents=True, exist_ok=True)
     filled = [{field.name: _value(field, row) for field in table.fields} for row in rows]
     data = pa.Table.from_pylist(filled, to_arrow_schema(table.schema))
-    pq.write_table(data, path / f"part-{len(list(path.iterdir())):04d}.parquet")
+    part, hidden = path / f"part-{len(list(path.iterdir())):04d}.parquet", path / ".arriving"
+    pq.write_table(data, hidden)
+    hidden.rename(part)
 
 
 def stored(folder: str, name: str) -> list[Record]:

@@ -1,4 +1,6 @@
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
+from time import monotonic, sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -124,6 +126,31 @@ def test_the_pace_limits_the_files_per_batch(spark, tmp_path, output_dir):
     assert Dataset.open(spark, output_dir).notes["batch_id"] == 1
 
 
+def test_a_polling_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path, output_dir):
+    folder = write_shop(tmp_path / "shop", **worked_example())
+
+    def wait_for_batch(batch_id: int) -> None:
+        deadline = monotonic() + 120
+        while Dataset.published(spark, output_dir).notes.get("batch_id") != batch_id:
+            assert monotonic() < deadline and not running.done()
+            sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(poll_interval="100 milliseconds")
+        running = pool.submit(orders.stream_status_audit, spark, folder, output_dir, pace)
+        try:
+            wait_for_batch(0)
+            updates = [(1, 2, "paid"), (2, 2, "paid"), (3, 2, "shipped")]
+            deliver(folder, "order_updates", table_of("seq order_id status", *updates))
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    logged = sorted(tuples(running.result(), "seq", "old_status", "new_status"))
+    assert logged == [(1, "pending", "paid"), (3, "paid", "shipped")]
+
+
 def test_a_stream_does_not_resume_over_other_files(spark, example_dir, small_dir, output_dir):
     orders.stream_monthly_revenue(spark, example_dir, output_dir)
     with pytest.raises(ValueError, match="wasn't written by"):

@@ -13,7 +13,7 @@ from tillbook.intake.payloads import by_target
 from tillbook.intake.validation import ORIGIN, Offers
 from tillbook.operators.claims import losing_turns
 from tillbook.operators.constraints import Tables, rows_with_copies
-from tillbook.operators.groups import join_summary, union_all
+from tillbook.operators.groups import join_summary, rows_concerned, union_all
 from tillbook.operators.ordered import RowNumber, ordered_groups
 from tillbook.schema import INTAKE_TARGETS, Table
 from tillbook.sources.scratch import materialize
@@ -28,7 +28,8 @@ def statement_breaches(offers: Offers, shop: Tables) -> DataFrame:
     """``ORIGIN`` and ``rule`` of every breach. A statement without any is accepted."""
     claims = materialize(_unique_claims(offers))
     stored = union_all(_stored_values(table, shop[table.name]) for table in _WITH_UNIQUE_KEY)
-    with_stored = join_summary(claims, stored.distinct(), _VALUE, "left_semi")
+    taken = rows_concerned(stored, claims, _VALUE).distinct()
+    with_stored = join_summary(claims, taken, _VALUE, "left_semi")
     within_statement = rows_with_copies(claims, ["batch_id", *_VALUE], row_id="seq")
     clashes = [rows.select(*ORIGIN, "rule") for rows in (with_stored, within_statement)]
     certain = materialize(union_all([offers.breaches(shop), *clashes]))

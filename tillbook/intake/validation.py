@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.rules import names_where, out_of_range, outside_domain, rule_name
 from tillbook.intake import payloads
 from tillbook.operators.constraints import Tables
-from tillbook.operators.groups import union_all
+from tillbook.operators.groups import join_summary, rows_concerned, union_all
 from tillbook.schema import INTAKE_TARGETS, Table
 from tillbook.session import temporary_settings
 from tillbook.sources.scratch import materialize
@@ -55,16 +55,14 @@ class Offers:
         return own.unionByName(self._broken_references(shop))
 
     def _broken_references(self, shop: Tables) -> DataFrame:
-        """All references are looked up in a single join, against the ids of all parent tables."""
+        """All references are looked up together, among the ids of all parent tables."""
         linked = [table for table in INTAKE_TARGETS if table.foreign_keys]
         parents = sorted({link.references for table in linked for link in table.foreign_keys})
         known = union_all(shop[name].select(F.lit(name).alias("parent"), "id") for name in parents)
-        return (
-            self.rows.select(*ORIGIN, F.inline(payloads.by_target(_references, linked)))
-            .where(F.col("id").isNotNull())
-            .join(known, ["parent", "id"], "left_anti")
-            .select(*ORIGIN, "rule")
-        )
+        references = self.rows.select(*ORIGIN, F.inline(payloads.by_target(_references, linked)))
+        wanted = references.where(F.col("id").isNotNull())
+        found = rows_concerned(known, wanted, ["parent", "id"])
+        return join_summary(wanted, found, ["parent", "id"], "left_anti").select(*ORIGIN, "rule")
 
 
 def offered_to(table: Table, rows: DataFrame, *also: str) -> DataFrame:

@@ -70,6 +70,15 @@ def join_summary(
     return rows.join(detached(summary, keys), list(keys), how)
 
 
+def rows_concerned(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose keys occur in a batch.
+
+    An outer or anti join from the batch would shuffle the whole table. In this semi join Spark can
+    broadcast the batch's keys if it finds them small enough, and then the table is only scanned.
+    """
+    return join_summary(table, batch.select(*keys).distinct(), keys, "left_semi")
+
+
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **aggregates: Column
 ) -> DataFrame:

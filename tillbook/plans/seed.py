@@ -16,6 +16,7 @@ from tillbook.plans.orders import with_line_totals
 from tillbook.schema import ORDER_AUDIT, STORED_TABLES
 from tillbook.session import concurrently
 from tillbook.sources.dataset import Dataset, Draft, read_tables
+from tillbook.sources.literal import literal_rows
 from tillbook.sources.scratch import materialize
 from tillbook.synthetic import derived, generators
 from tillbook.synthetic.generators import DEFAULT_NOW
@@ -48,6 +49,7 @@ def seed_shop(
         {
             "categories": generators.demo_categories(spark, now),
             "customers": generators.generate_customers(spark, size.customers, seed, now),
+            "order_audit": literal_rows(spark, [], ORDER_AUDIT.schema),
         }
     )
     draft.replace_all(
@@ -59,7 +61,6 @@ def seed_shop(
     lines = generators.generate_order_lines(draft["sales_orders"], draft["products"], seed)
     draft.replace("order_lines", number_rows(materialize(lines), ["order_id", "line_no"]))
     _derive_tables(draft, seed, now)
-    draft.clear(ORDER_AUDIT.name, ORDER_AUDIT.schema)
     refuse_if_any(draft.replace(VIOLATIONS, dataset_violations(draft, STORED_TABLES)), "the seed")
     return _seed_summary(draft.publish())
 

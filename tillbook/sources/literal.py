@@ -1,17 +1,16 @@
 """Short tables written out in code."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 
 def literal_rows(
-    spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType | str
+    spark: SparkSession, rows: Collection[Sequence[object]], schema: StructType | str
 ) -> DataFrame:
-    """A table of constants. Unlike ``createDataFrame``, reading it needs no Python workers."""
+    """A table of constants. Handed over as Arrow, it needs no Python workers to be read."""
     row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    table_type = ArrayType(row_type.toNullable())
-    structs = [F.struct(*map(F.lit, row)).cast(table_type.elementType) for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs).cast(table_type)))
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(row_type.names)}
+    return spark.createDataFrame(pa.table(columns), row_type.toNullable())

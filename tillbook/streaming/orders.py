@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.calendar import micros, micros_apart
 from tillbook.functions.money import AMOUNT, amount_sum, from_cents
 from tillbook.functions.rules import breaks_a_rule
-from tillbook.operators.groups import join_summary
+from tillbook.operators.groups import join_summary, rows_concerned
 from tillbook.operators.ordered import Previous, ordered_groups
 from tillbook.quality.statistics import approx_frequent_keys
 from tillbook.reports.revenue import cumulative_revenue, month_totals
@@ -61,9 +61,10 @@ def stream_status_audit(
     )
 
     def apply_batch(batch: DataFrame, output: Draft) -> None:
+        orders = keyed_orders(job.at_rest(batch)["sales_orders"])
         statuses = (
-            keyed_orders(job.at_rest(batch)["sales_orders"])
-            .join(output[STATUSES], "order_id", "left")
+            rows_concerned(orders, batch, ["order_id"])
+            .join(rows_concerned(output[STATUSES], batch, ["order_id"]), "order_id", "left")
             .select("order_id", F.coalesce("current", "status").alias("current"))
         )
         updates = first_deliveries(batch, output)
@@ -87,8 +88,8 @@ def stream_order_totals(
     def apply_batch(changed: DataFrame, output: Draft) -> None:
         # Written first, since a join may skip part of its input and leave that state unsaved.
         changed = materialize(changed)
-        orders = keyed_orders(job.at_rest(changed)["sales_orders"])
-        output.upsert(TOTALS, changed.join(orders, "order_id", "left_semi"), ["order_id"])
+        known = keyed_orders(job.at_rest(changed)["sales_orders"]).select("order_id")
+        output.upsert(TOTALS, changed.join(known, "order_id"), ["order_id"])
 
     return job.run(totals, apply_batch, "update")[TOTALS]
 

@@ -7,7 +7,7 @@ from tillbook.functions.calendar import utc_day
 from tillbook.functions.rules import breaks_a_rule
 from tillbook.functions.terms import is_inbound, stock_change, units_where
 from tillbook.operators.balances import guarded_balances
-from tillbook.operators.groups import join_summary
+from tillbook.operators.groups import join_summary, rows_concerned
 from tillbook.schema import MOVEMENT_FEED
 from tillbook.sources.dataset import Dataset, Draft
 from tillbook.sources.scratch import materialize
@@ -18,12 +18,16 @@ LEVELS = "stock_levels"
 DAILY_FLOW = "daily_stock_flow"
 
 
-def current_stock(products: DataFrame, output: Dataset) -> DataFrame:
-    """Every product's ``stock`` as of a state of ``stream_stock_levels``' output."""
-    stored = products.select("id", "stock").toDF("product_id", "stored_stock")
-    return stored.join(output[LEVELS], "product_id", "left").select(
-        "product_id", F.coalesce("stock", "stored_stock").alias("stock")
-    )
+def current_stock(products: DataFrame, output: Dataset, only: DataFrame | None = None) -> DataFrame:
+    """The ``stock`` as of a state of ``stream_stock_levels``' output.
+
+    Covers every product, or just those with a ``product_id`` in ``only``.
+    """
+    stored, moved = products.select("id", "stock").toDF("product_id", "stored"), output[LEVELS]
+    if only is not None:
+        stored, moved = (rows_concerned(rows, only, ["product_id"]) for rows in (stored, moved))
+    stock = F.coalesce("stock", "stored").alias("stock")
+    return stored.join(moved, "product_id", "left").select("product_id", stock)
 
 
 def decide_movements(movements: DataFrame, stock: DataFrame) -> DataFrame:
@@ -60,7 +64,7 @@ def stream_stock_levels(
     )
 
     def apply_batch(batch: DataFrame, output: Draft) -> None:
-        stock = current_stock(job.at_rest(batch)["products"], output)
+        stock = current_stock(job.at_rest(batch)["products"], output, only=batch)
         movements = first_deliveries(batch, output)
         decisions = output.append(DECISIONS, decide_movements(movements, stock))
         closing = (
