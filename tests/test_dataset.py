@@ -52,6 +52,19 @@ def test_a_copy_of_a_data_set_reads_its_own_files(spark, tmp_path, output_dir):
     assert numbers.count() == 3 and all("/copy/" in path for path in numbers.inputFiles())
 
 
+def test_only_folders_of_older_versions_count_as_superseded(spark, output_dir):
+    folders = []
+    for change in (Draft.replace, Draft.replace, Draft.append):
+        draft = Draft.continuing(spark, output_dir)
+        change(draft, "numbers", spark.range(3))
+        folders.append(draft.publish().tables["numbers"].folders[-1])
+    Draft.continuing(spark, output_dir).replace("numbers", spark.range(1))
+
+    assert dataset.superseded_folders(spark, output_dir) == folders[:1]
+    assert dataset.superseded_folders(spark, output_dir, keep_versions=3) == []
+    assert Dataset.published(spark, output_dir, version=1)["numbers"].count() == 3
+
+
 def test_upserts_replace_by_key_and_are_folded_together_in_time(spark, output_dir, monkeypatch):
     monkeypatch.setattr(dataset, "MAX_UPSERT_FOLDERS", 4)
     draft, expected = Draft.empty(spark, output_dir), {}

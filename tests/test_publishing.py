@@ -108,3 +108,16 @@ def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, example_dir, outpu
     shop = Dataset.open(spark, output_dir)
     assert shop.version == 6 and shop[end_to_end.TEST_RESULTS].count() == 15
     assert bag(shop["products"], "id", "stock") == bag([(1, 6), (2, 3), (3, 0), (4, 9)])
+
+
+def test_a_finished_run_is_redone_only_when_the_input_has_changed(
+    spark, tmp_path, output_dir, monkeypatch
+):
+    monkeypatch.setattr(end_to_end, "STAGES", {"load": end_to_end.STAGES["load"]})
+    folder = write_shop(tmp_path / "shop", customers=table_of("id", (1,)))
+    for _ in range(2):
+        assert tuples(end_to_end.run_end_to_end(spark, folder, output_dir)) == [(1, "load", 1)]
+    assert Dataset.open(spark, output_dir).version == 1
+
+    deliver(folder, "customers", table_of("id", (2,)))
+    assert tuples(end_to_end.run_end_to_end(spark, folder, output_dir)) == [(1, "load", 2)]

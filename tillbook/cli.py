@@ -24,7 +24,7 @@ from tillbook.plans import stock as stock_jobs
 from tillbook.quality import audits, integrity, keys, statistics
 from tillbook.reports import catalog, customers, inventory, lookups, orders, products, revenue
 from tillbook.session import build_session
-from tillbook.sources.dataset import Dataset
+from tillbook.sources.dataset import Dataset, superseded_folders
 from tillbook.sources.scratch import materialize
 from tillbook.sources.spanish import create_spanish_views
 from tillbook.streaming import intake as intake_streams
@@ -136,6 +136,11 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     STREAMS[args.name](spark, args.data, args.output, pace).show()
 
 
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    for folder in superseded_folders(spark, args.data, args.keep_versions):
+        print(folder)
+
+
 def _show_or_save(rows: DataFrame, args: Namespace) -> None:
     if args.save:
         rows.write.parquet(args.save)
@@ -169,12 +174,14 @@ def _parser() -> ArgumentParser:
     stream.add_argument("name", choices=STREAMS, metavar="name", help="one of: %(choices)s")
     stream.add_argument("--max-files-per-batch", type=int)
     stream.add_argument("--poll-interval", help='keep running at this interval, such as "1 minute"')
+    superseded = add("superseded", _superseded, "List the folders that only older versions use.")
+    superseded.add_argument("--keep-versions", type=int, default=1)
     jobs = {
         name: add(name, partial(_run_job, job), job.__doc__.splitlines()[0].replace("``", ""))
         for name, job in JOBS.items()
     }
 
-    for subparser in (testing, report, lookup, sql, stream, *jobs.values()):
+    for subparser in (testing, report, lookup, sql, stream, superseded, *jobs.values()):
         subparser.add_argument("data", help="the folder of the shop to read")
     for subparser in (seeding, stream, *jobs.values()):
         subparser.add_argument("output", help="the folder to publish in")

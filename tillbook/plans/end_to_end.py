@@ -28,14 +28,14 @@ def run_end_to_end(
 ) -> DataFrame:
     """Run the six stages and return one key figure for each.
 
-    If ``output_dir`` holds a run over the same input, its finished stages are skipped. Pass
-    ``resume=False`` to start afresh, as is needed when plain input files were replaced in place.
+    If ``output_dir`` holds a run over the same input files, its finished stages are skipped, unless
+    ``resume`` is off.
     """
     source = Dataset.open(spark, data_dir)
     output = Dataset.published(spark, output_folder(spark, output_dir))
     if source.root == output.root:
         raise ValueError("the end-to-end run needs an output folder apart from its input")
-    run = f"{source.root} version {source.version}"
+    run = f"{source.root} {source.fingerprint([table.name for table in STORED_TABLES])}"
     resumed = resume and output.notes.get("run_over") == run
     state, finished = (output, output.notes["stages_finished"]) if resumed else (source, 0)
 

@@ -60,10 +60,11 @@ class Dataset:
         return dataset
 
     @staticmethod
-    def published(spark: SparkSession, root: str) -> "Dataset":
-        """The latest version published in ``root``, or else an empty version 0."""
+    def published(spark: SparkSession, root: str, version: int | None = None) -> "Dataset":
+        """A version published in ``root``, by default the latest. Version 0 is empty."""
         root = files.qualified(spark, str(root))
-        version = _latest_version(spark, root)
+        if version is None:
+            version = _latest_version(spark, root)
         if version == 0:
             return Dataset(spark, root)
         manifest = json.loads(files.read_text(spark, _manifest_path(root, version)))
@@ -82,6 +83,12 @@ class Dataset:
             if all(files.exists(self.spark, folder) for folder in table.folders[:1]):
                 self[name].createOrReplaceTempView(name)
 
+    def fingerprint(self, names: Sequence[str]) -> int | None:
+        """A number that changes when a file of these tables is added, removed or rewritten."""
+        folders = [folder for name in names for folder in self.tables[name].folders]
+        listing = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
     def draft(self, output_dir: str | None) -> "Draft":
         """Start the next version of ``output_dir`` from this state.
 
@@ -172,6 +179,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Dataset.open(spark, data_dir)[name]
 
 
+def superseded_folders(spark: SparkSession, root: str, keep_versions: int = 1) -> list[str]:
+    """The table folders in ``root`` that none of its last few versions uses. Nothing is deleted.
+
+    Folders of a version that is still being written aren't listed.
+    """
+    if keep_versions < 1:
+        raise ValueError("the current version must be kept")
+    latest = Dataset.published(spark, root)
+    kept = range(max(latest.version - keep_versions, 0) + 1, latest.version + 1)
+    tables = [table for n in kept for table in Dataset.published(spark, root, n).tables.values()]
+    in_use = {folder for table in tables for folder in table.folders}
+    unfinished = files.matching(spark, f"{latest.root}/*/v{latest.version + 1}-*")
+    written = files.matching(spark, f"{latest.root}/*/v[0-9]*-*")
+    return sorted(set(written) - in_use - set(unfinished))
+
+
 def _read(spark: SparkSession, table: TableFiles) -> DataFrame:
     reader = spark.read.schema(table.schema)
     if not table.folders:

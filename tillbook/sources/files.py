@@ -17,8 +17,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob."""
+    file_system, location = _locate(spark, pattern)
+    return [match.getPath().toString() for match in file_system.globStatus(location)]
+
+
 def last_name(spark: SparkSession, pattern: str) -> str | None:
-    """The name that sorts last among the files matching a glob."""
+    """The name that sorts last among a glob's matches, without fetching the others."""
     file_system, location = _locate(spark, pattern)
     matches = file_system.globStatus(location)
     return matches[-1].getPath().getName() if matches else None
