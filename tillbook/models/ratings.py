@@ -19,6 +19,9 @@ DEFAULT_CUTOFF = datetime(2024, 10, 1, tzinfo=UTC)
 
 _LOWEST, _HIGHEST = REVIEWS.field("rating").minimum, REVIEWS.field("rating").maximum
 
+# Sums of decimals don't depend on the order of their terms, so a refit gives the very same model.
+_BIAS = "decimal(12,6)"
+
 
 @dataclass(frozen=True)
 class RatingModel:
@@ -34,11 +37,11 @@ class RatingModel:
             mean = (_LOWEST + _HIGHEST) / 2
 
         def biases(side: str, other_side: DataFrame | None) -> DataFrame:
-            rows, residual = reviews, F.col("rating") - mean
+            rows, unexplained = reviews, F.sum("rating") - F.count("*") * mean
             if other_side is not None:
                 other_id, other_bias = other_side.columns
-                rows, residual = rows.join(other_side, other_id), residual - F.col(other_bias)
-            bias = F.sum(residual) / (F.count("*") + shrinkage)
+                rows, unexplained = rows.join(other_side, other_id), unexplained - F.sum(other_bias)
+            bias = (unexplained / (F.count("*") + shrinkage)).cast(_BIAS)
             return materialize(rows.groupBy(f"{side}_id").agg(bias.alias(f"{side}_bias")))
 
         customers = None
@@ -49,7 +52,8 @@ class RatingModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_rating`` to rows with a ``product_id`` and a ``customer_id``."""
-        rating = self.mean + F.zeroifnull("product_bias") + F.zeroifnull("customer_bias")
+        bias = F.zeroifnull("product_bias") + F.zeroifnull("customer_bias")
+        rating = self.mean + bias.cast("double")
         on_scale = F.least(F.greatest(rating, F.lit(_LOWEST)), F.lit(_HIGHEST))
         return (
             pairs.join(self.product_biases, "product_id", "left")

@@ -99,7 +99,7 @@ def merge_order_updates(
     """Merge the update feed into the orders and return them. Void updates are quarantined."""
     shop = Dataset.open(spark, data_dir)
     orders, updates = shop["sales_orders"], shop["order_updates"]
-    merged = materialize(merge_updates(orders, updates).drop("old_status"))
+    merged = materialize(merge_updates(orders, updates))
     draft = shop.draft(output_dir)
     draft.replace_all(
         {"sales_orders": merged, "order_updates_quarantine": void_updates(orders, updates)}

@@ -37,7 +37,7 @@ def stream_intake_quarantine(
 
     Each row is judged alone, so uniqueness and batches play no part. Rows may come in any order.
     """
-    job = StreamJob(spark, data_dir, output_dir, pace)
+    job = StreamJob("intake_quarantine", spark, data_dir, output_dir, pace)
     intake = job.read("intake_rows").dropDuplicates(["seq"])
     staging = {
         staging_name(table): f"seq long, {StructType(table.schema.fields[1:]).toDDL()}"

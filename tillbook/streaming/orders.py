@@ -48,7 +48,7 @@ def stream_status_audit(
 
     Void updates are skipped. Rows must first arrive in ascending ``seq``.
     """
-    job = StreamJob(spark, data_dir, output_dir, pace)
+    job = StreamJob("status_audit", spark, data_dir, output_dir, pace)
     feed = job.read("order_updates")
     job.start_output(
         {
@@ -79,7 +79,7 @@ def stream_order_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each order's line count and total current as lines arrive, and return them all."""
-    job = StreamJob(spark, data_dir, output_dir, pace)
+    job = StreamJob("order_totals", spark, data_dir, output_dir, pace)
     sums = order_sums(job.read("order_lines"))
     totals = sums.select("order_id", "line_count", from_cents(F.col("cents")).alias("total"))
     zeros = job.shop["sales_orders"].select("id", F.lit(0).cast("long"), F.lit(0).cast(AMOUNT))
@@ -102,7 +102,7 @@ def stream_monthly_revenue(
     The report is its own state: each batch's months are added to it, and the running total is
     redone, so a line for an old month corrects all later ones.
     """
-    job = StreamJob(spark, data_dir, output_dir, pace)
+    job = StreamJob("monthly_revenue", spark, data_dir, output_dir, pace)
     lines = job.read("order_lines")
     amount = AMOUNT.simpleString()
     job.start_output(
@@ -156,7 +156,7 @@ def stream_payment_matching(
     Both sides wait in the join's state for as long as it takes. Orders that dominate the payments
     at the first start are salted over all partitions; the choice is kept, as it keys the state.
     """
-    job = StreamJob(spark, data_dir, output_dir, pace)
+    job = StreamJob("payment_matching", spark, data_dir, output_dir, pace)
     orders, payments = job.read("sales_orders"), job.read("payments")
 
     def choose_salts(output: Draft) -> None:

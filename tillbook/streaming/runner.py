@@ -39,7 +39,10 @@ class Pace:
 class StreamJob:
     """The input folder, the output folder and the pace of one streaming job."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, pace: Pace):
+    def __init__(
+        self, name: str, spark: SparkSession, data_dir: str, output_dir: str | None, pace: Pace
+    ):
+        self.name = name
         self.spark = spark
         self.shop = Dataset.open(spark, data_dir)
         self._output_dir = str(output_folder(spark, output_dir))
@@ -66,10 +69,10 @@ class StreamJob:
                 draft.clear(name, StructType.fromDDL(columns))
             if prepare:
                 prepare(draft)
-            return draft.publish(watched=self._watched, batch_id=-1)
+            return draft.publish(stream=self.name, watched=self._watched, batch_id=-1)
         # Files are recognized by path, so the same rows in another place would count again.
-        if output.notes.get("watched") != self._watched:
-            raise ValueError(f"{output.root} wasn't written by a stream over {self._watched}")
+        if (output.notes.get("stream"), output.notes.get("watched")) != (self.name, self._watched):
+            raise ValueError(f"{output.root} wasn't written by {self.name} over {self._watched}")
         return output
 
     def run(
@@ -86,7 +89,9 @@ class StreamJob:
 
         def commit(batch: DataFrame, batch_id: int) -> None:
             output = Dataset.published(batch.sparkSession, self._output_dir)
-            if batch_id <= output.notes["batch_id"]:
+            if batch_id < output.notes["batch_id"]:
+                raise RuntimeError(f"the stream checkpoint in {output.root} is behind its tables")
+            if batch_id == output.notes["batch_id"]:
                 # Spark saves the batch's state only once its rows have been consumed.
                 batch.write.format("noop").mode("append").save()
                 return

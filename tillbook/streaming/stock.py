@@ -54,7 +54,7 @@ def stream_stock_levels(
     A withdrawal beyond the stock is rejected, changes nothing and doesn't hold up later rows.
     Invalid rows are rejected without a balance. Rows must first arrive in ascending ``seq``.
     """
-    job = StreamJob(spark, data_dir, output_dir, pace)
+    job = StreamJob("stock_levels", spark, data_dir, output_dir, pace)
     feed = job.read("movement_feed")
     job.start_output(
         {
@@ -84,7 +84,7 @@ def stream_daily_stock_flow(
 
     Rows may come in any order, however late and however often.
     """
-    job = StreamJob(spark, data_dir, output_dir, pace)
+    job = StreamJob("daily_stock_flow", spark, data_dir, output_dir, pace)
     flows = (
         job.read("movement_feed")
         .where(~breaks_a_rule(MOVEMENT_FEED))
