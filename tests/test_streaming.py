@@ -34,10 +34,12 @@ def matches_stock_model(result, folder: str) -> None:
             balances[product] += quantity if row["kind"] == "in" else -quantity
         expected.append((seq, product, accepted, balances[product]))
     assert bag(result) == bag(expected)
+    assert_matches_sql(result, folder, statement("streaming", "stock_levels"))
 
 
 def matches_intake_model(result, folder: str) -> None:
     assert bag(result) == bag((row.seq, row.target, row.verdict) for row in judge_rows(folder))
+    assert_matches_sql(result, folder, intake.INTAKE_QUARANTINE_SQL)
 
 
 # Each job, the tables it streams, and how its result is checked.
