@@ -4,7 +4,7 @@ The exit status is 0 on success, and 1 if a change was refused or an integrity t
 """
 
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
@@ -87,6 +87,7 @@ REPORTS: dict[str, Query] = {
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
     try:
         args.command(spark or build_session(), args)
@@ -163,23 +164,20 @@ def _parser() -> ArgumentParser:
     testing = add("test", _test, "Run the integrity tests.")
     _add_options(testing, integrity.Expectations)
     report = add("report", _report, "Compute a report, an audit or a model's output.")
-    report.add_argument("name", choices=REPORTS, metavar="name", help="one of: %(choices)s")
+    _add_name(report, REPORTS)
     lookup = add("lookup", _lookup, "Find the rows that belong to one id.")
-    lookup.add_argument("name", choices=LOOKUPS)
+    _add_name(lookup, LOOKUPS)
     lookup.add_argument("id", type=int)
     sql = add("sql", _sql, "Run a SQL query over the shop's tables.")
     sql.add_argument("query")
     sql.add_argument("--spanish", action="store_true", help="offer the Spanish names as well")
     stream = add("stream", _stream, "Run a streaming job.")
-    stream.add_argument("name", choices=STREAMS, metavar="name", help="one of: %(choices)s")
+    _add_name(stream, STREAMS)
     stream.add_argument("--max-files-per-batch", type=int)
     stream.add_argument("--poll-interval", help='keep running at this interval, such as "1 minute"')
     superseded = add("superseded", _superseded, "List the folders that only older versions use.")
     superseded.add_argument("--keep-versions", type=int, default=1)
-    jobs = {
-        name: add(name, partial(_run_job, job), job.__doc__.splitlines()[0].replace("``", ""))
-        for name, job in JOBS.items()
-    }
+    jobs = {name: add(name, partial(_run_job, job), _summary(job)) for name, job in JOBS.items()}
 
     for subparser in (testing, report, lookup, sql, stream, superseded, *jobs.values()):
         subparser.add_argument("data", help="the folder of the shop to read")
@@ -198,6 +196,17 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _summary(query: Query) -> str:
+    return (query.__doc__ or "").partition("\n")[0].replace("``", "")
+
+
+def _add_name(parser: ArgumentParser, queries: dict[str, Query]) -> None:
+    """An argument that picks one of ``queries``, all of which the help text describes."""
+    parser.add_argument("name", choices=queries, metavar="name", help="one of the names below")
+    parser.formatter_class = RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(f"{name:29} {_summary(query)}" for name, query in queries.items())
+
+
 def _add_options(parser: ArgumentParser, settings: type) -> None:
     """One whole-number option for each field of a dataclass."""
     for field in fields(settings):

@@ -9,6 +9,7 @@ _SECONDS_PER_DAY = 86_400
 
 
 def utc_day(instant: Column | str) -> Column:
+    """The instant's date."""
     days = F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY)
     return F.date_from_unix_date(days.cast("int"))
 

@@ -13,10 +13,12 @@ _DIVISION_OPERAND = DecimalType(30, 2)
 
 
 def to_cents(amount: Column) -> Column:
+    """An amount with at most two decimals, as a long."""
     return (amount * F.lit(Decimal(100))).cast("long")
 
 
 def from_cents(cents: Column) -> Column:
+    """A whole number of cents, as an ``AMOUNT``."""
     return (cents * F.lit(Decimal("0.01"))).cast(AMOUNT)
 
 
@@ -46,4 +48,5 @@ def percent(part: Column, whole: Column) -> Column:
 
 
 def percent_change(current: Column, previous: Column) -> Column:
+    """The change from ``previous`` as a percentage of it; null if that is null or 0."""
     return percent(current - previous, previous)

@@ -71,6 +71,7 @@ def missing_values(intake: DataFrame) -> DataFrame:
 
 
 def run_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offered rows that would leave a required column null."""
     return missing_values(read_table(spark, data_dir, "intake_rows"))
 
 
@@ -82,6 +83,7 @@ def unfit_values(intake: DataFrame) -> DataFrame:
 
 
 def run_unfit_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offered values that don't fit their column's type."""
     return unfit_values(read_table(spark, data_dir, "intake_rows"))
 
 
@@ -98,6 +100,7 @@ def out_of_range_values(intake: DataFrame) -> DataFrame:
 
 
 def run_out_of_range_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offered numbers outside their declared ranges."""
     return out_of_range_values(read_table(spark, data_dir, "intake_rows"))
 
 
@@ -120,6 +123,7 @@ def out_of_domain_values(intake: DataFrame, updates: DataFrame, movements: DataF
 
 
 def run_out_of_domain_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values outside the closed domains, in all three feeds."""
     return out_of_domain_values(
         *read_tables(spark, data_dir, "intake_rows", "order_updates", "movement_feed")
     )
@@ -137,6 +141,7 @@ def typed_rows(intake: DataFrame, table: Table) -> DataFrame:
 
 
 def run_typed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offered products as they would be stored, with defaults for omitted columns."""
     return typed_rows(read_table(spark, data_dir, "intake_rows"), PRODUCTS)
 
 

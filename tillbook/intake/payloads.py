@@ -24,6 +24,7 @@ def parse_payloads(intake: DataFrame) -> DataFrame:
 
 
 def is_for(*tables: Table) -> Column:
+    """Whether a row's target is one of ``tables``."""
     return F.col("target").isin([table.name for table in tables])
 
 
@@ -36,6 +37,7 @@ def is_omitted(field: Field) -> Column:
 
 
 def given_text(field: Field) -> Column:
+    """The field's text in the payload; null if it is omitted or null."""
     return F.col(GIVEN)[field.name]
 
 

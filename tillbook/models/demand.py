@@ -52,6 +52,7 @@ def forecast_product_demand(
 
 
 def run_forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A month's forecast units per product, for planning restocks."""
     return forecast_product_demand(
         *read_tables(spark, data_dir, "products", "order_lines", "sales_orders")
     )

@@ -71,4 +71,5 @@ def predict_review_ratings(reviews: DataFrame, cutoff: datetime = DEFAULT_CUTOFF
 
 
 def run_predict_review_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted ratings for the latest reviews, as a basis for recommendations."""
     return predict_review_ratings(read_table(spark, data_dir, "reviews"))

@@ -41,6 +41,7 @@ def customer_segments(orders: DataFrame, segments: int = 5, seed: int = DEFAULT_
 
 
 def run_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers in five segments, so that each can be addressed differently."""
     return customer_segments(read_table(spark, data_dir, "sales_orders"))
 
 

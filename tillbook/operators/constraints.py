@@ -62,6 +62,7 @@ def dangling(rows: DataFrame, link: Field, parent: DataFrame) -> DataFrame:
 
 
 def reference_violations(rows: DataFrame, link: Field, parent: DataFrame) -> DataFrame:
+    """The ``dangling`` rows as violations."""
     return _violations(dangling(rows, link, parent), F.lit(rule_name("reference", link.name)))
 
 

@@ -15,6 +15,7 @@ Mergeable = tuple[Callable[[Column | str], Column], Column | str]
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables with the same columns, repeats kept."""
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 

@@ -158,4 +158,5 @@ def renumbered_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def run_renumbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mapping that restarts the ids of orders and lines without gaps."""
     return renumbered_lines(*read_tables(spark, data_dir, "sales_orders", "order_lines"))

@@ -28,6 +28,7 @@ def cut_off_categories(categories: DataFrame) -> DataFrame:
 
 
 def run_cut_off_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories that are missing from the tree reports, and why."""
     return cut_off_categories(read_table(spark, data_dir, "categories"))
 
 
@@ -42,6 +43,7 @@ def unprofitable_products(products: DataFrame) -> DataFrame:
 
 
 def run_unprofitable_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that can't be sold at a profit."""
     return unprofitable_products(read_table(spark, data_dir, "products"))
 
 
@@ -58,6 +60,7 @@ def mismatched_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def run_mismatched_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored order totals that need recomputing."""
     return mismatched_totals(*read_tables(spark, data_dir, "sales_orders", "order_lines"))
 
 
@@ -84,6 +87,7 @@ def unsuccessful_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def run_unsuccessful_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that are at odds with their order's status."""
     return unsuccessful_payments(*read_tables(spark, data_dir, "sales_orders", "payments"))
 
 
@@ -101,6 +105,7 @@ def duplicate_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def run_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The breaches of the rule of one review per product and customer."""
     return duplicate_reviews(read_table(spark, data_dir, "reviews"))
 
 
@@ -113,6 +118,7 @@ def unverified_reviews(reviews: DataFrame, lines: DataFrame, orders: DataFrame)
 
 
 def run_unverified_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews that no purchase backs."""
     return unverified_reviews(
         *read_tables(spark, data_dir, "reviews", "order_lines", "sales_orders")
     )
@@ -138,6 +144,7 @@ def misbooked_sales(lines: DataFrame, movements: DataFrame) -> DataFrame:
 
 
 def run_misbooked_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the stock ledger and the order lines disagree."""
     return misbooked_sales(*read_tables(spark, data_dir, "order_lines", "stock_movements"))
 
 
@@ -157,6 +164,7 @@ def status_matrix(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def run_status_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order statuses against payment statuses, to spot combinations that shouldn't occur."""
     return status_matrix(*read_tables(spark, data_dir, "sales_orders", "payments"))
 
 
@@ -194,6 +202,7 @@ def _too_early(rule: str, rows: DataFrame, happened_at: str, not_before: str) ->
 
 
 def run_premature_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows whose dates can't be right."""
     tables = ("payments", "sales_orders", "reviews", "order_lines", "customers")
     return premature_events(*read_tables(spark, data_dir, *tables))
 
@@ -225,6 +234,7 @@ def audit_chain_breaks(audit: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def run_audit_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holes in the status log, and where it disagrees with the orders."""
     return audit_chain_breaks(*read_tables(spark, data_dir, "order_audit", "sales_orders"))
 
 
@@ -239,4 +249,5 @@ def negative_stock(products: DataFrame, movements: DataFrame) -> DataFrame:
 
 
 def run_negative_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products to look into before stock is reconciled."""
     return negative_stock(*read_tables(spark, data_dir, "products", "stock_movements"))

@@ -118,18 +118,22 @@ def all_passed(results: DataFrame) -> bool:
 def run_integrity_tests(
     spark: SparkSession, data_dir: str, expected: Expectations = Expectations()
 ) -> DataFrame:
+    """Every integrity check of a data set with its observed value; see also ``all_passed``."""
     return integrity_tests(Dataset.open(spark, data_dir), expected)
 
 
 def run_row_count_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a data set has the default sizes."""
     return row_count_tests(Dataset.open(spark, data_dir))
 
 
 def run_category_spread_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a data set's products are spread over its categories."""
     return category_spread_tests(read_table(spark, data_dir, "products"))
 
 
 def run_buyer_spread_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a data set's orders are spread over its customers."""
     return buyer_spread_test(read_table(spark, data_dir, "sales_orders"))
 
 

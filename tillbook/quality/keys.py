@@ -25,6 +25,7 @@ def shared_unique_values(shop: Tables) -> DataFrame:
 
 
 def run_shared_unique_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that share a value which is declared unique."""
     return shared_unique_values(Dataset.open(spark, data_dir))
 
 
@@ -43,6 +44,7 @@ def dangling_references(shop: Tables) -> DataFrame:
 
 
 def run_dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The references that point to a row which doesn't exist."""
     return dangling_references(Dataset.open(spark, data_dir))
 
 

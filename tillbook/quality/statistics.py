@@ -110,6 +110,7 @@ def _clock_text(moment: Column) -> Column:
 
 
 def run_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact statistics of every stored column, for checking a load."""
     return profile_columns(_stored_tables(spark, data_dir)).drop("largest_group")
 
 
@@ -134,6 +135,7 @@ def _distinct_values(field: T.StructField) -> Column:
 
 
 def run_approx_column_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct counts of every stored column, for tables too large to profile."""
     return approx_column_distinct(_stored_tables(spark, data_dir))
 
 
@@ -164,6 +166,7 @@ def top_keys(
 
 
 def run_top_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent customers, products and categories, to spot keys that dominate."""
     return top_keys(*read_tables(spark, data_dir, "sales_orders", "order_lines", "products"))
 
 
@@ -185,6 +188,7 @@ def approx_frequent_keys(rows: DataFrame, key: str, share: float = 0.01) -> Data
 
 
 def run_approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that hold 1% or more of a table, with estimated counts."""
     shop = Dataset.open(spark, data_dir)
     return union_all(
         approx_frequent_keys(shop[table], key).select(
@@ -215,6 +219,7 @@ def lookup_cost(stored: DataFrame, key: str) -> DataFrame:
 
 
 def run_lookup_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the current layout serves each lookup column, to decide when to cluster."""
     shop = Dataset.open(spark, data_dir)
     return union_all(
         lookup_cost(shop[table], key).select(

@@ -26,6 +26,7 @@ def category_tree(categories: DataFrame, collation: str | None = None) -> DataFr
 
 
 def run_category_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth and breadcrumb of every reachable category, for navigation."""
     return category_tree(read_table(spark, data_dir, "categories"))
 
 
@@ -37,6 +38,7 @@ def category_ancestors(categories: DataFrame) -> DataFrame:
 
 
 def run_category_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ancestor and descendant pairs, so that a subtree can be joined or filtered."""
     return category_ancestors(read_table(spark, data_dir, "categories"))
 
 
@@ -72,6 +74,7 @@ def category_revenue_rollup(
 
 
 def run_category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales rolled up the category tree, to compare whole branches."""
     return category_revenue_rollup(
         *read_tables(spark, data_dir, "categories", "products", "order_lines")
     )
@@ -102,6 +105,7 @@ def approx_category_buyers(
 
 
 def run_approx_category_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated reach of each branch of the catalog, in different customers."""
     return approx_category_buyers(
         *read_tables(spark, data_dir, "categories", "products", "order_lines", "sales_orders")
     )

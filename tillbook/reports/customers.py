@@ -42,6 +42,7 @@ def customers_above_country_avg(customers: DataFrame, orders: DataFrame) -> Data
 
 
 def run_customers_above_country_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The big spenders, each measured against their own country."""
     return customers_above_country_avg(*read_tables(spark, data_dir, "customers", "sales_orders"))
 
 
@@ -71,6 +72,7 @@ def customer_cohorts(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def run_customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each month's new customers are retained."""
     return customer_cohorts(*read_tables(spark, data_dir, "customers", "sales_orders"))
 
 
@@ -88,4 +90,5 @@ def first_purchases(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def run_first_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat purchases reduced to the first for each product and buyer."""
     return first_purchases(*read_tables(spark, data_dir, "order_lines", "sales_orders"))

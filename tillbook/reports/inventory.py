@@ -30,6 +30,7 @@ def stock_ledger_balance(movements: DataFrame) -> DataFrame:
 
 
 def run_stock_ledger_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger replayed, to find when each product's stock went negative."""
     return stock_ledger_balance(read_table(spark, data_dir, "stock_movements"))
 
 
@@ -69,4 +70,5 @@ def month_end_stock(movements: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def run_month_end_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock and its value at every month's end, for closing the books."""
     return month_end_stock(*read_tables(spark, data_dir, "stock_movements", "products"))

@@ -46,6 +46,7 @@ def order_status_intervals(orders: DataFrame, audit: DataFrame) -> DataFrame:
 
 
 def run_order_status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which status each order had at any time, and for how long."""
     return order_status_intervals(*read_tables(spark, data_dir, "sales_orders", "order_audit"))
 
 
@@ -79,6 +80,7 @@ def daily_order_backlog(audit: DataFrame) -> DataFrame:
 
 
 def run_daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per status and day, to see where they pile up."""
     return daily_order_backlog(read_table(spark, data_dir, "order_audit"))
 
 
@@ -114,6 +116,7 @@ def order_payment_balance(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def run_order_payment_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is still owed, or was overpaid, on every order."""
     return order_payment_balance(*read_tables(spark, data_dir, "sales_orders", "payments"))
 
 
@@ -135,4 +138,5 @@ def approx_order_total_quantiles(orders: DataFrame) -> DataFrame:
 
 
 def run_approx_order_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated distribution of order totals in each status."""
     return approx_order_total_quantiles(read_table(spark, data_dir, "sales_orders"))

@@ -40,6 +40,7 @@ def product_ranking(products: DataFrame, categories: DataFrame, lines: DataFrame
 
 
 def run_product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products ranked by revenue within their categories, to see what carries each one."""
     return product_ranking(*read_tables(spark, data_dir, "products", "categories", "order_lines"))
 
 
@@ -62,6 +63,7 @@ def top_products_per_root_month(
 
 
 def run_top_products_per_root_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three bestsellers of each month and top-level category."""
     return top_products_per_root_month(
         *read_tables(spark, data_dir, "categories", "products", "order_lines", "sales_orders")
     )
@@ -90,6 +92,7 @@ def product_margins(products: DataFrame, lines: DataFrame, orders: DataFrame) ->
 
 
 def run_product_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross margins, to find the products that earn less than their category."""
     return product_margins(*read_tables(spark, data_dir, "products", "order_lines", "sales_orders"))
 
 
@@ -114,6 +117,7 @@ def product_rating_summary(reviews: DataFrame) -> DataFrame:
 
 
 def run_product_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings per product, to be compared with the shop's mean."""
     return product_rating_summary(read_table(spark, data_dir, "reviews"))
 
 
@@ -132,6 +136,7 @@ def products_bought_together(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def run_products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that share orders, as candidates for cross-selling."""
     return products_bought_together(*read_tables(spark, data_dir, "order_lines", "sales_orders"))
 
 
@@ -156,4 +161,5 @@ def product_price_history(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def run_product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of prices charged, rebuilt from the order lines."""
     return product_price_history(*read_tables(spark, data_dir, "order_lines", "sales_orders"))

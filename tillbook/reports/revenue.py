@@ -42,6 +42,7 @@ def monthly_revenue(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def run_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop's revenue trend, month by month."""
     return monthly_revenue(*read_tables(spark, data_dir, "sales_orders", "order_lines"))
 
 
@@ -65,6 +66,7 @@ def monthly_revenue_by_country(
 
 
 def run_monthly_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue trend per country, to see which markets grow."""
     return monthly_revenue_by_country(
         *read_tables(spark, data_dir, "customers", "sales_orders", "order_lines")
     )

@@ -14,14 +14,17 @@ def keyed_orders(orders: DataFrame) -> DataFrame:
 
 
 def keyed_products(products: DataFrame) -> DataFrame:
+    """Products with their id as ``product_id``."""
     return products.withColumnRenamed("id", "product_id")
 
 
 def keyed_customers(customers: DataFrame) -> DataFrame:
+    """Customers with their id as ``customer_id``."""
     return customers.withColumnRenamed("id", "customer_id")
 
 
 def category_names(categories: DataFrame) -> DataFrame:
+    """``category_id`` and its name as ``category``."""
     return categories.select(F.col("id").alias("category_id"), F.col("name").alias("category"))
 
 

@@ -35,6 +35,7 @@ GROUP BY seq, target
 
 
 def staging_name(table: Table) -> str:
+    """The output table that holds the good rows offered to ``table``."""
     return f"staged_{table.name}"
 
 

@@ -49,6 +49,7 @@ def derive_payments(orders: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 
 def run_derive_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A backfill of payments for the shop's orders."""
     return derive_payments(read_table(spark, data_dir, "sales_orders"))
 
 
@@ -66,6 +67,7 @@ def derive_sale_movements(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def run_derive_sale_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A backfill of outbound ledger rows for the shop's order lines."""
     return derive_sale_movements(*read_tables(spark, data_dir, "order_lines", "sales_orders"))
 
 
@@ -87,6 +89,7 @@ def derive_restocks(
 
 
 def run_derive_restocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A backfill of supplier deliveries for the shop's products."""
     return derive_restocks(read_table(spark, data_dir, "products"))
 
 
@@ -98,6 +101,7 @@ def sample_order_lines(
 
 
 def run_sample_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable 35% of the shop's order lines."""
     return sample_order_lines(read_table(spark, data_dir, "order_lines"))
 
 
@@ -119,4 +123,5 @@ def derive_reviews(lines: DataFrame, orders: DataFrame, seed: int = DEFAULT_SEED
 
 
 def run_derive_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A backfill of reviews for the shop's purchases."""
     return derive_reviews(*read_tables(spark, data_dir, "order_lines", "sales_orders"))

@@ -144,4 +144,5 @@ def generate_order_lines(
 
 
 def run_generate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New lines for each of the shop's orders, from its catalog."""
     return generate_order_lines(*read_tables(spark, data_dir, "sales_orders", "products"))
