@@ -1,10 +1,14 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, bag, tuples
-from tests.support.shops import deliver, table_of, worked_example, write_shop
+from tests.support.shops import at, deliver, table_of, worked_example, write_shop
 from tillbook import Dataset
+from tillbook.operators.mutation import update_where
 from tillbook.plans import orders, purge, stock
 from tillbook.quality.keys import dangling_references
+from tillbook.schema import MOVEMENT_FEED
+from tillbook.sources.literal import literal_rows
 from tillbook.sql import statement
 
 JOBS = [
@@ -130,6 +134,20 @@ def test_ledger_and_stock_move_together_and_no_feed_row_is_booked_twice(spark, t
     assert tuples(quarantine, "seq", "broken_rules") == [(4, ["reference:product_id"])]
 
 
+def test_several_changes_can_share_one_version(spark, example_dir, output_dir):
+    now = at("2025-03-01")
+    draft = Dataset.open(spark, example_dir).draft(output_dir)
+    shipped = update_where(draft["sales_orders"], F.col("id") == 2, status=F.lit("shipped"))
+    orders.update_orders(draft, shipped, now)
+    sale = literal_rows(spark, [(1, 2, "out", 1, "sale", now)], MOVEMENT_FEED.schema)
+    applied, _ = stock.book_movements(draft, sale)
+
+    shop = draft.publish()
+    assert applied and shop.version == 1
+    assert tuples(shop["order_audit"]) == [(1, 2, "pending", "shipped", now)]
+    assert column(spark, output_dir, "products", "stock") == [5, 6, 0, 9]
+
+
 def test_a_purge_removes_what_it_reports_and_breaks_no_reference(spark, small_dir, output_dir):
     deleted = purge.purge_cancelled_orders(spark, small_dir, output_dir).where("action = 'deleted'")
     before, after = Dataset.open(spark, small_dir), Dataset.open(spark, output_dir)

@@ -12,7 +12,7 @@ from tillbook.operators.mutation import highest_id
 from tillbook.operators.ordered import number_rows
 from tillbook.reports.sales import keyed_orders, order_sums
 from tillbook.schema import MONEY, ORDER_UPDATES
-from tillbook.sources.dataset import Dataset, read_tables
+from tillbook.sources.dataset import Dataset, Draft, read_tables
 from tillbook.sources.scratch import materialize
 
 # Bulk updates are logged at this time unless another is given, so that reruns agree.
@@ -119,6 +119,16 @@ def status_changes(before: DataFrame, after: DataFrame, changed_at: datetime) ->
     )
 
 
+def update_orders(draft: Draft, updated: DataFrame, now: datetime) -> DataFrame:
+    """Make ``updated`` the orders, log every status that changes, and return the new log rows."""
+    before = draft["sales_orders"]
+    changes = status_changes(before, draft.replace("sales_orders", updated), now)
+    last_id = highest_id(draft["order_audit"])
+    return draft.append(
+        "order_audit", number_rows(changes, ["order_id"], after=last_id, computed_from=before)
+    )
+
+
 def audit_status_changes(
     spark: SparkSession,
     data_dir: str,
@@ -129,17 +139,8 @@ def audit_status_changes(
 
     The orders and their audit rows are published together, so a rerun finds nothing left to log.
     """
-    shop = Dataset.open(spark, data_dir)
-    before = shop["sales_orders"]
-    draft = shop.draft(output_dir)
-    after = draft.replace("sales_orders", merge_updates(before, shop["order_updates"]))
-    numbered = number_rows(
-        status_changes(before, after, now),
-        ["order_id"],
-        after=highest_id(shop["order_audit"]),
-        computed_from=shop["order_updates"],
-    )
-    logged = draft.append("order_audit", numbered)
+    draft = Dataset.open(spark, data_dir).draft(output_dir)
+    logged = update_orders(draft, merge_updates(draft["sales_orders"], draft["order_updates"]), now)
     draft.publish()
     return logged.drop("id")
 

@@ -61,17 +61,15 @@ def reconcile_stock(
     return outcome.withColumn("applied", F.lit(applied))
 
 
-def apply_stock_movements(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
-) -> DataFrame:
-    """Book the feed's valid rows as one statement, and return what it does to each product.
+def book_movements(draft: Draft, movements: DataFrame) -> tuple[bool, DataFrame]:
+    """Book distinct rows shaped like the feed's as one statement, moving ledger and stock together.
 
     The statement is refused if any balance dips below 0 on the way, in ``seq`` order, even if a
     later delivery would mend it. Invalid rows go to ``movement_feed_quarantine`` either way.
+    Returns whether it was applied, and its effect on each product.
     """
-    shop = Dataset.open(spark, data_dir)
-    openings = _opening_stock(shop)
-    requests = materialize(_unbooked_feed(shop).join(openings, "product_id", "left"))
+    openings = _opening_stock(draft)
+    requests = materialize(movements.join(openings, "product_id", "left"))
     unknown_product = F.col("product_id").isNotNull() & F.col("opening_stock").isNull()
     is_invalid = breaks_a_rule(MOVEMENT_FEED) | unknown_product
     rules = row_rules(MOVEMENT_FEED) | {rule_name("reference", "product_id"): unknown_product}
@@ -79,19 +77,27 @@ def apply_stock_movements(
     invalid = requests.where(is_invalid).select(
         *MOVEMENT_FEED.columns, names_where(rules).alias("broken_rules")
     )
-    outcome = materialize(_effects_on_stock(openings, valid))
 
-    draft = shop.draft(output_dir)
-    overdrawn = outcome.where(F.col("first_overdraw_seq").isNotNull())
+    effects = materialize(_effects_on_stock(openings, valid))
+    overdrawn = effects.where(F.col("first_overdraw_seq").isNotNull())
     draft.replace_all({QUARANTINE: invalid, OVERDRAWN: overdrawn})
     applied = draft[OVERDRAWN].isEmpty()
     if applied:
         _book(draft, valid)
+    return applied, effects
+
+
+def apply_stock_movements(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Book the whole feed unless it would overdraw a product, and return the effect on each."""
+    draft = Dataset.open(spark, data_dir).draft(output_dir)
+    applied, effects = book_movements(draft, _unbooked_feed(draft))
     draft.publish()
     if not applied:
         report_refusal(f"movements not applied: see {OVERDRAWN} in {draft.root}", strict)
     stock_after = F.col("opening_stock") + (F.col("net_change") if applied else F.lit(0))
-    return outcome.withColumns({"applied": F.lit(applied), "stock_after": stock_after.cast("long")})
+    return effects.withColumns({"applied": F.lit(applied), "stock_after": stock_after.cast("long")})
 
 
 def book_inbound_deliveries(
