@@ -50,6 +50,11 @@ def parse_value(text: Column, data_type: T.DataType) -> Column:
     raise TypeError(f"no text form is defined for {data_type.simpleString()}")
 
 
+def evaluated_once(costly: Column) -> Column:
+    """The same value, from a generator, so that the optimizer can't copy it into later filters."""
+    return F.explode(F.array(costly))
+
+
 def _if_spelled(text: Column, pattern: str, value: Column) -> Column:
     return F.when(text.rlike(rf"\A(?:{pattern})\z"), value)
 
@@ -59,4 +64,5 @@ def _instant(text: Column) -> Column:
     as_if_utc = F.concat(text.substr(1, 19), F.lit("Z")).try_cast("timestamp_ltz")
     hours = text.substr(20, 3).try_cast("long")
     minutes = F.concat(text.substr(20, 1), text.substr(24, 2)).try_cast("long")
-    return shifted(as_if_utc, F.coalesce(hours * 60 + minutes, F.lit(0)) * -_MICROS_PER_MINUTE)
+    offset = F.when(text.endswith("Z"), 0).otherwise(hours * 60 + minutes)
+    return shifted(as_if_utc, offset * -_MICROS_PER_MINUTE)

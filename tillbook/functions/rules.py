@@ -1,8 +1,8 @@
 """The declared rules that one row can break. As in SQL, a null passes all but ``required``."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
-from operator import or_
+from operator import gt, lt, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,34 +10,13 @@ from pyspark.sql import functions as F
 from tillbook.schema import Default, Field, Table
 
 
-def too_long(field: Field, value: Column) -> Column | None:
-    """Whether the value is over its length limit; ``None`` if the field has no such rule."""
-    return F.length(value) > field.max_length if field.max_length else None
-
-
-def out_of_range(field: Field, value: Column) -> Column | None:
-    """Whether the value is outside its bounds; ``None`` if the field has no such rule."""
-    if field.minimum is None:
-        return None if field.maximum is None else value > field.maximum
-    too_low = value < field.minimum
-    return too_low if field.maximum is None else too_low | (value > field.maximum)
-
-
-def outside_domain(field: Field, value: Column) -> Column | None:
-    """Whether the value isn't exactly one of its domain; ``None`` if the field has no domain."""
-    return ~value.isin(*field.domain) if field.domain else None
-
-
 def row_rules(table: Table) -> dict[str, Column]:
     """By rule name, whether a typed row of ``table`` breaks it."""
-    broken = {}
-    for field in table.fields:
-        value = F.col(field.name)
-        broken[rule_name("required", field.name)] = value.isNull() if field.required else None
-        broken[rule_name("length", field.name)] = too_long(field, value)
-        broken[rule_name("range", field.name)] = out_of_range(field, value)
-        broken[rule_name("domain", field.name)] = outside_domain(field, value)
-    return {name: condition for name, condition in broken.items() if condition is not None}
+    return {
+        rule_name(kind, field.name): is_broken
+        for field in table.fields
+        for kind, is_broken in _field_rules(field)
+    }
 
 
 def breaks_a_rule(table: Table) -> Column:
@@ -56,7 +35,20 @@ def rule_name(kind: str, subject: str) -> str:
     return f"{kind}:{subject}"
 
 
-def names_where(conditions: Mapping[str, Column | None]) -> Column:
-    """An array of the names whose condition is true."""
-    names = [F.when(holds, name) for name, holds in conditions.items() if holds is not None]
-    return F.array_compact(F.array(*names).cast("array<string>"))
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """An array of the names whose condition is true. ``array_compact`` wouldn't be compiled."""
+    names = [F.when(holds, name).otherwise("") for name, holds in conditions.items()]
+    return F.array_remove(F.array(*names).cast("array<string>"), "")
+
+
+def _field_rules(field: Field) -> Iterator[tuple[str, Column]]:
+    value = F.col(field.name)
+    if field.required:
+        yield "required", value.isNull()
+    if field.max_length:
+        yield "length", F.length(value) > field.max_length
+    bounds = ((lt, field.minimum), (gt, field.maximum))
+    if beyond := [exceeds(value, bound) for exceeds, bound in bounds if bound is not None]:
+        yield "range", reduce(or_, beyond)
+    if field.domain:
+        yield "domain", ~value.isin(*field.domain)

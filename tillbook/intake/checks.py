@@ -4,16 +4,12 @@ Malformed rows are skipped. Repeated deliveries are dropped from the findings ra
 feed, so no payload is ever shuffled.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import AMOUNT
-from tillbook.functions.rules import out_of_range, outside_domain
-from tillbook.intake import payloads
+from tillbook.intake import payloads, values
 from tillbook.operators.groups import union_all
-from tillbook.schema import INTAKE_TARGETS, MOVEMENT_FEED, ORDER_UPDATES, PRODUCTS, Field, Table
+from tillbook.schema import MOVEMENT_FEED, ORDER_UPDATES, PRODUCTS, Field, Table
 from tillbook.sources.dataset import read_table, read_tables
 from tillbook.sql import statement
 
@@ -67,7 +63,7 @@ GROUP BY seq
 
 def missing_values(intake: DataFrame) -> DataFrame:
     """Required columns that a row gives as null, or omits although they have no default."""
-    return _findings(intake, payloads.absence, "problem")
+    return _findings(intake, lambda field: field.required, "problem", values.absence())
 
 
 def run_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +73,7 @@ def run_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unfit_values(intake: DataFrame) -> DataFrame:
     """Values that can't be read as their column's type, or are too long for it."""
-    return _findings(
-        intake, lambda field: payloads.misfit(field, payloads.given_value(field)), "problem"
-    )
+    return _findings(intake, lambda field: True, "problem", values.misfit())
 
 
 def run_unfit_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,14 +83,8 @@ def run_unfit_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_range_values(intake: DataFrame) -> DataFrame:
     """Readable numbers outside their declared bounds. Money is rounded to cents first."""
-
-    def bad_number(field: Field) -> Column | None:
-        if field.minimum is None and field.maximum is None:
-            return None
-        value = payloads.given_value(field)
-        return F.when(out_of_range(field, value), value.cast(AMOUNT))
-
-    return _findings(intake, bad_number, "bad_value")
+    bad_number = F.when(values.is_out_of_range(), values.number())
+    return _findings(intake, values.is_bounded, "bad_value", bad_number)
 
 
 def run_out_of_range_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,13 +94,9 @@ def run_out_of_range_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_domain_values(intake: DataFrame, updates: DataFrame, movements: DataFrame) -> DataFrame:
     """Statuses, methods and kinds in any of the three feeds that aren't exactly a declared one."""
-
-    def bad_text(field: Field) -> Column | None:
-        text = payloads.given_text(field)
-        return F.when(outside_domain(field, text), text) if field.domain else None
-
+    bad_text = F.when(values.is_outside_domain(), F.col("text"))
     found = {
-        "intake_rows": _findings(intake, bad_text, "bad_value"),
+        "intake_rows": _findings(intake, lambda field: field.domain, "bad_value", bad_text),
         "order_updates": _strays(updates, ORDER_UPDATES.field("status")),
         "movement_feed": _strays(movements, MOVEMENT_FEED.field("kind")),
     }
@@ -134,7 +118,8 @@ def typed_rows(intake: DataFrame, table: Table) -> DataFrame:
     defaulted = [field for field in table.fields if field.default is not None]
     defaults_used = sum((payloads.is_omitted(field).cast("int") for field in defaulted), F.lit(0))
     return (
-        _well_formed(intake, [table])
+        payloads.parse_payloads(intake)
+        .where(payloads.is_for(table) & ~payloads.is_malformed())
         .select("seq", *payloads.typed_columns(table), defaults_used.alias("defaults_used"))
         .distinct()
     )
@@ -145,27 +130,12 @@ def run_typed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_rows(read_table(spark, data_dir, "intake_rows"), PRODUCTS)
 
 
-def _well_formed(intake: DataFrame, targets: list[Table]) -> DataFrame:
-    offered = intake.where(payloads.is_for(*targets))
-    return payloads.parse_payloads(offered).where(~payloads.is_malformed())
-
-
-def _findings(intake: DataFrame, inspect: Callable[[Field], Column | None], name: str) -> DataFrame:
-    """One row per offered value on which ``inspect`` finds something, given in column ``name``."""
-    inspections = {
-        table: [
-            F.struct(F.lit(field.name).alias("column_name"), finding.alias(name))
-            for field in table.value_fields
-            if (finding := inspect(field)) is not None
-        ]
-        for table in INTAKE_TARGETS
-    }
-    targets = [table for table in INTAKE_TARGETS if inspections[table]]
-    inspected = payloads.by_target(lambda table: F.array(*inspections[table]), targets)
-    findings = F.filter(inspected, lambda column: column[name].isNotNull())
+def _findings(intake: DataFrame, wanted: values.FieldTest, name: str, finding: Column) -> DataFrame:
+    """One row per value of the ``wanted`` columns with a finding, given in the column ``name``."""
+    offered = values.offered_values(payloads.parse_payloads(intake), wanted)
     return (
-        _well_formed(intake, targets)
-        .select("seq", F.col("target").alias("table_name"), F.inline(findings))
+        values.with_finding(offered, name, finding)
+        .select("seq", F.col("target").alias("table_name"), "column_name", name)
         .distinct()
     )
 
@@ -173,7 +143,7 @@ def _findings(intake: DataFrame, inspect: Callable[[Field], Column | None], name
 def _strays(feed: DataFrame, field: Field) -> DataFrame:
     value = F.col(field.name)
     return (
-        feed.where(outside_domain(field, value))
+        feed.where(~value.isin(*field.domain))
         .select("seq", F.lit(field.name).alias("column_name"), value.alias("bad_value"))
         .distinct()
     )

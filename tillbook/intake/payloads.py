@@ -1,4 +1,4 @@
-"""Reading intake payloads, and what can be wrong with one of their values.
+"""Reading intake payloads into the types of their targets.
 
 A payload is a JSON object from column names to text or null. A missing key is an *omitted* column
 and takes its default; an explicit null doesn't. The expressions here apply to ``parse_payloads``.
@@ -9,9 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.parsing import parse_object, parse_value
-from tillbook.functions.rules import default_value, too_long
-from tillbook.schema import INTAKE_TARGETS, TEXT, Field, Table
+from tillbook.functions.parsing import evaluated_once, parse_object, parse_value
+from tillbook.functions.rules import default_value
+from tillbook.schema import INTAKE_TARGETS, Field, Table
 
 GIVEN = "given"
 
@@ -19,8 +19,7 @@ GIVEN = "given"
 def parse_payloads(intake: DataFrame) -> DataFrame:
     """Add ``GIVEN``, the payload as a map. It is null for an unknown target or a broken payload."""
     given = F.when(is_for(*INTAKE_TARGETS), parse_object(F.col("payload")))
-    # A generator keeps the optimizer from copying the parse into every filter that follows.
-    return intake.withColumn(GIVEN, F.explode(F.array(given)))
+    return intake.withColumn(GIVEN, evaluated_once(given))
 
 
 def is_for(*tables: Table) -> Column:
@@ -36,41 +35,14 @@ def is_omitted(field: Field) -> Column:
     return ~F.map_contains_key(GIVEN, field.name)
 
 
-def given_text(field: Field) -> Column:
-    """The field's text in the payload; null if it is omitted or null."""
-    return F.col(GIVEN)[field.name]
-
-
 def given_value(field: Field) -> Column:
     """The value in the field's type; null if it is omitted, null or unreadable."""
-    return parse_value(given_text(field), field.type)
+    return parse_value(F.col(GIVEN)[field.name], field.type)
 
 
 def typed_columns(table: Table) -> list[Column]:
     """The row as ``table`` would store it, with defaults but without an id."""
-    received_at = F.col("received_at")
-    return [
-        F.when(is_omitted(field), default_value(field, received_at))
-        .otherwise(given_value(field))
-        .alias(field.name)
-        for field in table.value_fields
-    ]
-
-
-def absence(field: Field) -> Column | None:
-    """``omitted`` or ``null`` where a required column would be left without a value."""
-    if not field.required:
-        return None
-    when_omitted = "omitted" if field.default is None else None
-    return F.when(is_omitted(field), when_omitted).when(given_text(field).isNull(), "null")
-
-
-def misfit(field: Field, value: Column) -> Column | None:
-    """``unreadable`` or ``too_long`` where the text, read as ``value``, doesn't fit its type."""
-    if field.type != TEXT:
-        return F.when(given_text(field).isNotNull() & value.isNull(), "unreadable")
-    overlong = too_long(field, value)
-    return None if overlong is None else F.when(overlong, "too_long")
+    return [_value_or_default(field).alias(field.name) for field in table.value_fields]
 
 
 def by_target(
@@ -78,3 +50,10 @@ def by_target(
 ) -> Column:
     """Evaluate on each row the expression that is built for its target."""
     return F.coalesce(*(F.when(is_for(table), expression(table)) for table in targets))
+
+
+def _value_or_default(field: Field) -> Column:
+    if field.default is None:
+        return given_value(field)
+    default = default_value(field, F.col("received_at"))
+    return F.when(is_omitted(field), default).otherwise(given_value(field))

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.rules import rule_name
-from tillbook.intake.payloads import by_target
-from tillbook.intake.validation import ORIGIN, Offers
+from tillbook.intake.payloads import by_target, given_value
+from tillbook.intake.validation import ORIGIN, row_breaches
 from tillbook.operators.claims import losing_turns
 from tillbook.operators.constraints import Tables, rows_with_copies
 from tillbook.operators.groups import join_summary, rows_concerned, union_all
@@ -24,7 +24,7 @@ _VALUE = ["target", "key"]
 _WITH_UNIQUE_KEY = [table for table in INTAKE_TARGETS if table.unique]
 
 
-def statement_breaches(offers: Offers, shop: Tables) -> DataFrame:
+def statement_breaches(offers: DataFrame, shop: Tables) -> DataFrame:
     """``ORIGIN`` and ``rule`` of every breach. A statement without any is accepted."""
     claims = materialize(_unique_claims(offers))
     stored = union_all(_stored_values(table, shop[table.name]) for table in _WITH_UNIQUE_KEY)
@@ -32,25 +32,25 @@ def statement_breaches(offers: Offers, shop: Tables) -> DataFrame:
     with_stored = join_summary(claims, taken, _VALUE, "left_semi")
     within_statement = rows_with_copies(claims, ["batch_id", *_VALUE], row_id="seq")
     clashes = [rows.select(*ORIGIN, "rule") for rows in (with_stored, within_statement)]
-    certain = materialize(union_all([offers.breaches(shop), *clashes]))
+    certain = materialize(union_all([row_breaches(offers, shop), *clashes]))
     return certain.unionByName(materialize(_clashes_with_accepted(claims, certain)))
 
 
-def accepted_rows(offers: Offers, breaches: DataFrame, shop: Tables) -> DataFrame:
+def accepted_rows(offers: DataFrame, breaches: DataFrame, shop: Tables) -> DataFrame:
     """The rows of the accepted statements, each with the next ``id`` of its target."""
     stored_ids = union_all(
         shop[table.name].select(F.lit(table.name).alias("target"), "id") for table in INTAKE_TARGETS
     )
     highest = dict(stored_ids.groupBy("target").max("id").collect())
-    accepted = _without_statements(offers.rows.drop("payload", "own_breaches"), breaches)
-    in_turn = ordered_groups(accepted, "target", ["batch_id", "seq"], computed_from=offers.rows)
+    accepted = _without_statements(offers.drop("payload"), breaches)
+    in_turn = ordered_groups(accepted, "target", ["batch_id", "seq"], computed_from=offers)
     new_id = F.col("id") + by_target(lambda table: F.lit(highest.get(table.name, 0)))
     return in_turn.add(id=RowNumber()).rows.withColumn("id", new_id)
 
 
-def statement_outcomes(offers: Offers, breaches: DataFrame, accepted: DataFrame) -> DataFrame:
+def statement_outcomes(offers: DataFrame, breaches: DataFrame, accepted: DataFrame) -> DataFrame:
     """Each statement's size, its bad rows, whether it was accepted and its first new id."""
-    sizes = offers.rows.groupBy(*STATEMENT).agg(F.count("*").alias("row_count"))
+    sizes = offers.groupBy(*STATEMENT).agg(F.count("*").alias("row_count"))
     faults = breaches.groupBy(*STATEMENT).agg(F.count_distinct("seq").alias("bad_rows"))
     first_ids = accepted.groupBy(*STATEMENT).agg(F.min("id").alias("first_id"))
     return (
@@ -79,14 +79,14 @@ def _without_statements(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     return join_summary(rows, unwanted.select(*STATEMENT).distinct(), STATEMENT, "left_anti")
 
 
-def _unique_claims(offers: Offers) -> DataFrame:
+def _unique_claims(offers: DataFrame) -> DataFrame:
     def key(table: Table) -> Column:
-        return _key_text([F.col(table.name)[column] for column in table.unique.columns])
+        return _key_text([given_value(table.field(column)) for column in table.unique.columns])
 
     def rule(table: Table) -> Column:
         return F.lit(rule_name("unique", table.unique.name))
 
-    return offers.rows.select(
+    return offers.select(
         *ORIGIN,
         by_target(key, _WITH_UNIQUE_KEY).alias("key"),
         by_target(rule, _WITH_UNIQUE_KEY).alias("rule"),

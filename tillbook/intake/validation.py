@@ -1,16 +1,14 @@
 """Judging offered rows by all the rules that concern one row at a time."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.rules import names_where, out_of_range, outside_domain, rule_name
-from tillbook.intake import payloads
+from tillbook.functions.parsing import parse_value
+from tillbook.functions.rules import rule_name
+from tillbook.intake import payloads, values
 from tillbook.operators.constraints import Tables
 from tillbook.operators.groups import join_summary, rows_concerned, union_all
-from tillbook.schema import INTAKE_TARGETS, Table
-from tillbook.session import temporary_settings
+from tillbook.schema import ID, INTAKE_TARGETS, Table
 from tillbook.sources.scratch import materialize
 
 # The kinds of rule that a row can break, from the most basic.
@@ -19,80 +17,54 @@ RULE_KINDS = ("malformed", "required", "type", "range", "domain", "reference")
 # What a breach says about the offending row, besides the rule.
 ORIGIN = ("seq", "batch_id", "target")
 
-# As one generated method, the parsing of all targets would be too large for the JIT compiler.
-_SMALL_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
-
-@dataclass(frozen=True)
-class Offers:
-    """Intake rows that were parsed once and kept.
-
-    ``rows`` has the intake's columns, the rules that the row's own values break (``own_breaches``)
-    and a struct per target, named after it, which holds the typed row of that target's offers.
-    """
-
-    rows: DataFrame
-
-    @staticmethod
-    def parse(intake: DataFrame) -> "Offers":
-        """Parse intake rows from which repeated deliveries have been removed."""
-        typed = {
-            table.name: F.when(payloads.is_for(table), F.struct(payloads.typed_columns(table)))
-            for table in INTAKE_TARGETS
-        }
-        malformed = F.array(F.lit(rule_name("malformed", "payload")))
-        breaches = F.when(payloads.is_malformed(), malformed).otherwise(
-            payloads.by_target(_value_breaches)
-        )
-        parsed = payloads.parse_payloads(intake).withColumns(typed)
-        judged = parsed.withColumn("own_breaches", breaches).drop(payloads.GIVEN)
-        with temporary_settings(intake.sparkSession, _SMALL_METHODS):
-            return Offers(materialize(judged))
-
-    def breaches(self, shop: Tables) -> DataFrame:
-        """``ORIGIN`` and ``rule`` for every rule broken, references to ``shop`` included."""
-        own = self.rows.select(*ORIGIN, F.explode("own_breaches").alias("rule"))
-        return own.unionByName(self._broken_references(shop))
-
-    def _broken_references(self, shop: Tables) -> DataFrame:
-        """All references are looked up together, among the ids of all parent tables."""
-        linked = [table for table in INTAKE_TARGETS if table.foreign_keys]
-        parents = sorted({link.references for table in linked for link in table.foreign_keys})
-        known = union_all(shop[name].select(F.lit(name).alias("parent"), "id") for name in parents)
-        references = self.rows.select(*ORIGIN, F.inline(payloads.by_target(_references, linked)))
-        wanted = references.where(F.col("id").isNotNull())
-        found = rows_concerned(known, wanted, ["parent", "id"])
-        return join_summary(wanted, found, ["parent", "id"], "left_anti").select(*ORIGIN, "rule")
-
-
-def offered_to(table: Table, rows: DataFrame, *also: str) -> DataFrame:
-    """Out of ``Offers.rows``, the typed rows of one target, after the columns named in ``also``."""
-    return rows.where(payloads.is_for(table)).select(*also, f"{table.name}.*")
-
-
-def _value_breaches(table: Table) -> Column:
-    broken: dict[str, Column | None] = {}
-    for field in table.value_fields:
-        value = F.col(table.name)[field.name]
-        broken[rule_name("required", field.name)] = _is_found(payloads.absence(field))
-        broken[rule_name("type", field.name)] = _is_found(payloads.misfit(field, value))
-        broken[rule_name("range", field.name)] = out_of_range(field, value)
-        broken[rule_name("domain", field.name)] = outside_domain(field, value)
-    return names_where(broken)
-
-
-def _is_found(problem: Column | None) -> Column | None:
-    return None if problem is None else problem.isNotNull()
-
-
-def _references(table: Table) -> Column:
-    return F.array(
-        *(
-            F.struct(
-                F.lit(link.references).alias("parent"),
-                F.col(table.name)[link.name].alias("id"),
-                F.lit(rule_name("reference", link.name)).alias("rule"),
-            )
-            for link in table.foreign_keys
-        )
+
+def parse_offers(intake: DataFrame) -> DataFrame:
+    """Parse distinct intake rows once and keep them, so that a target's reader skips the rest."""
+    return materialize(payloads.parse_payloads(intake.sortWithinPartitions("target")))
+
+
+def row_breaches(offers: DataFrame, shop: Tables) -> DataFrame:
+    """``ORIGIN`` and ``rule`` for every rule broken, references to ``shop`` included."""
+    malformed = F.lit(rule_name("malformed", "payload"))
+    found = [
+        offers.where(payloads.is_malformed()).withColumn("rule", malformed),
+        _bad_values(offers),
+        _numbers_out_of_range(offers),
+        _broken_references(offers, shop),
+    ]
+    return union_all(rows.select(*ORIGIN, "rule") for rows in found)
+
+
+def offered_to(table: Table, offers: DataFrame, *also: str) -> DataFrame:
+    """The offers to one target, typed and with defaults, after the columns named in ``also``."""
+    return offers.where(payloads.is_for(table)).select(*also, *payloads.typed_columns(table))
+
+
+def _bad_values(offers: DataFrame) -> DataFrame:
+    rule = (
+        F.when(values.absence().isNotNull(), _rule_of_column("required"))
+        .when(values.misfit().isNotNull(), _rule_of_column("type"))
+        .when(values.is_outside_domain(), _rule_of_column("domain"))
     )
+    return values.with_finding(values.offered_values(offers), "rule", rule)
+
+
+def _numbers_out_of_range(offers: DataFrame) -> DataFrame:
+    """Apart from ``_bad_values``, whose generated method would get too large for the JIT."""
+    rule = F.when(values.is_out_of_range(), _rule_of_column("range"))
+    return values.with_finding(values.offered_values(offers, values.is_bounded), "rule", rule)
+
+
+def _broken_references(offers: DataFrame, shop: Tables) -> DataFrame:
+    """All references are looked up together, among the ids of all parent tables."""
+    parents = sorted({link.references for table in INTAKE_TARGETS for link in table.foreign_keys})
+    known = union_all(shop[name].select(F.lit(name).alias("parent"), "id") for name in parents)
+    references = values.offered_values(offers, lambda field: field.references)
+    wanted = values.with_finding(references, "id", parse_value(F.col("text"), ID))
+    found = rows_concerned(known, wanted, ["parent", "id"])
+    missing = join_summary(wanted, found, ["parent", "id"], "left_anti")
+    return missing.withColumn("rule", _rule_of_column("reference"))
+
+
+def _rule_of_column(kind: str) -> Column:
+    return F.concat(F.lit(rule_name(kind, "")), "column_name")

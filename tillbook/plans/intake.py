@@ -9,7 +9,7 @@ from tillbook.intake.statements import (
     statement_breaches,
     statement_outcomes,
 )
-from tillbook.intake.validation import Offers, offered_to
+from tillbook.intake.validation import offered_to, parse_offers
 from tillbook.operators.groups import join_summary
 from tillbook.schema import INTAKE_ROWS, INTAKE_TARGETS
 from tillbook.sources.dataset import Dataset
@@ -31,7 +31,7 @@ def append_intake_batches(
     intake = shop["intake_rows"].distinct()
     if DECIDED in shop:
         intake = intake.join(shop[DECIDED], STATEMENT, "left_anti")
-    offers = Offers.parse(intake)
+    offers = parse_offers(intake)
     breaches = statement_breaches(offers, shop)
     accepted = materialize(accepted_rows(offers, breaches, shop))
 
@@ -43,10 +43,10 @@ def append_intake_batches(
     return decisions
 
 
-def _rejected_rows(offers: Offers, breaches: DataFrame) -> DataFrame:
+def _rejected_rows(offers: DataFrame, breaches: DataFrame) -> DataFrame:
     rules = breaches.groupBy("seq").agg(F.sort_array(F.collect_set("rule")).alias("broken_rules"))
     return (
-        join_summary(offers.rows, breaches.select(*STATEMENT).distinct(), STATEMENT, "left_semi")
+        join_summary(offers, breaches.select(*STATEMENT).distinct(), STATEMENT, "left_semi")
         .join(rules, "seq", "left")
         .select(*INTAKE_ROWS.columns, F.coalesce("broken_rules", F.array()).alias("broken_rules"))
     )

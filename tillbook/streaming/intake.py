@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.intake.validation import RULE_KINDS, Offers, offered_to
+from tillbook.intake.validation import RULE_KINDS, offered_to, parse_offers, row_breaches
 from tillbook.operators.constraints import Tables
 from tillbook.operators.groups import union_all
 from tillbook.schema import INTAKE_ROWS, INTAKE_TARGETS, Table
@@ -39,12 +39,12 @@ def staging_name(table: Table) -> str:
     return f"staged_{table.name}"
 
 
-def verdicts(offers: Offers, shop: Tables) -> DataFrame:
+def verdicts(offers: DataFrame, shop: Tables) -> DataFrame:
     """``(seq, target, verdict)`` for each bad row: the most basic kind of rule that it breaks."""
     kinds = F.lit(list(RULE_KINDS))
     place = F.array_position(kinds, F.substring_index("rule", ":", 1)).cast("int")
     verdict = F.element_at(kinds, F.min(place)).alias("verdict")
-    return offers.breaches(shop).groupBy(*_ROW).agg(verdict)
+    return row_breaches(offers, shop).groupBy(*_ROW).agg(verdict)
 
 
 def stream_intake_quarantine(
@@ -63,11 +63,11 @@ def stream_intake_quarantine(
     job.start_output(staging | {QUARANTINE: f"{INTAKE_ROWS.schema.toDDL()}, verdict string"})
 
     def apply_batch(batch: DataFrame, output: Draft) -> None:
-        offers = Offers.parse(batch)
+        offers = parse_offers(batch)
         bad = materialize(verdicts(offers, job.at_rest(batch)))
-        good = offers.rows.join(bad, _ROW, "left_anti")
+        good = offers.join(bad, _ROW, "left_anti")
         staged = {staging_name(table): offered_to(table, good, "seq") for table in INTAKE_TARGETS}
-        quarantined = offers.rows.join(bad, _ROW).select(*INTAKE_ROWS.columns, "verdict")
+        quarantined = offers.join(bad, _ROW).select(*INTAKE_ROWS.columns, "verdict")
         output.append_all(staged | {QUARANTINE: quarantined})
 
     output = job.run(intake, apply_batch)
