@@ -13,7 +13,7 @@ from tillbook import Dataset
 from tillbook.schema import INTAKE_TARGETS
 from tillbook.sources.dataset import Draft
 from tillbook.sql import statement
-from tillbook.streaming import intake, orders, stock
+from tillbook.streaming import intake, orders, runner, stock
 from tillbook.streaming.runner import Pace
 
 
@@ -118,6 +118,32 @@ def test_a_batch_that_fails_unpublished_is_redone(spark, tmp_path, output_dir, m
     assert bag(stock.current_stock(products, output)) == bag([(1, 15), (2, 7), (3, 0), (4, 9)])
 
 
+def test_a_late_row_is_decided_on_arrival_and_a_repeat_is_not(spark, tmp_path, output_dir):
+    columns = "seq product_id kind quantity"
+    on_time = table_of(columns, (1, 1, "out", 2), (3, 1, "in", 10))
+    folder = write_shop(tmp_path / "shop", **worked_example(), movement_feed=on_time)
+    stock.stream_stock_levels(spark, folder, output_dir)
+
+    deliver(folder, "movement_feed", on_time + table_of(columns, (2, 1, "out", 6)))
+    deliver(folder, "movement_feed", [])
+    decisions = stock.stream_stock_levels(spark, folder, output_dir, Pace(max_files_per_batch=1))
+    assert bag(decisions) == bag([(1, 1, True, 3), (3, 1, True, 13), (2, 1, True, 7)])
+
+
+def test_a_long_stream_keeps_its_log_whole_in_few_folders(spark, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr(runner, "FOLDERS_PER_MERGE", 3)
+    for seq in range(13):
+        deliver(tmp_path, "order_updates", table_of("seq", (seq,)))
+    job = runner.StreamJob("copy", spark, str(tmp_path), output_dir, Pace(max_files_per_batch=1))
+    feed = job.read("order_updates").select("seq")
+    job.start_output({"log": "seq long"})
+    output = job.run(feed, lambda batch, draft: draft.append("log", batch))
+
+    assert bag(output["log"]) == bag((seq,) for seq in range(13))
+    sizes = [spark.read.parquet(folder).count() for folder in output.tables["log"].folders]
+    assert sizes == [9, 3, 1]
+
+
 def test_the_pace_limits_the_files_per_batch(spark, tmp_path, output_dir):
     shop = worked_example()
     lines = shop.pop("order_lines")

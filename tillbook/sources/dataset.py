@@ -138,6 +138,13 @@ class Draft(Dataset):
         if len(self._folders(name)) >= MAX_UPSERT_FOLDERS:
             self.replace(name, self[name])
 
+    def merge_last(self, name: str, count: int) -> None:
+        """Rewrite the last ``count`` folders of an appended table as one, in full-sized files."""
+        table = self.tables[name]
+        recent = _read(self.spark, TableFiles(table.folders[-count:], table.schema))
+        merged = self._write(name, recent.hint("rebalance"))
+        self.tables[name] = TableFiles(table.folders[:-count] + merged.folders, table.schema)
+
     def rename(self, name: str, new_name: str) -> None:
         """Put a table in the place of another without rewriting it."""
         self.tables[new_name] = self.tables.pop(name)

@@ -46,7 +46,8 @@ def stream_status_audit(
 ) -> DataFrame:
     """Log every real status transition as updates arrive, and return the log.
 
-    Void updates are skipped. Rows must first arrive in ascending ``seq``.
+    Void updates are skipped. Each batch applies in ``seq`` order, so an update that misses its
+    batch applies when it arrives.
     """
     job = StreamJob("status_audit", spark, data_dir, output_dir, pace)
     feed = job.read("order_updates")

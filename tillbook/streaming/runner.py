@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.operators.groups import union_all
+from tillbook.operators.groups import rows_concerned, union_all
 from tillbook.session import temporary_settings
 from tillbook.sources import files
 from tillbook.sources.dataset import Dataset, Draft
@@ -23,6 +23,12 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A log's folders are merged whenever it has this many that hold equally many batches.
+FOLDERS_PER_MERGE = 16
+
+# The output table in which ``first_deliveries`` keeps each ``seq`` that has arrived.
+DELIVERED = "delivered"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -86,9 +92,11 @@ class StreamJob:
         A batch's id is published along with its changes, so one that Spark repeats after a failure
         is recognized and changes nothing.
         """
+        version = Dataset.published(self.spark, self._output_dir).version
 
         def commit(batch: DataFrame, batch_id: int) -> None:
-            output = Dataset.published(batch.sparkSession, self._output_dir)
+            nonlocal version
+            output = Dataset.published(batch.sparkSession, self._output_dir, version)
             if batch_id < output.notes["batch_id"]:
                 raise RuntimeError(f"the stream checkpoint in {output.root} is behind its tables")
             if batch_id == output.notes["batch_id"]:
@@ -100,7 +108,8 @@ class StreamJob:
             adaptive = {"spark.sql.adaptive.enabled": "true"}
             with temporary_settings(batch.sparkSession, adaptive), scratch_scope():
                 apply_batch(batch, draft)
-            draft.publish(batch_id=batch_id)
+                _merge_logs(draft, batches=batch_id + 1)
+            version = draft.publish(batch_id=batch_id).version
 
         interval = self._pace.poll_interval
         writer = (
@@ -128,13 +137,27 @@ class StreamJob:
 
 
 def first_deliveries(batch: DataFrame, output: Draft) -> DataFrame:
-    """Drop the repeats from a batch of a feed whose rows first arrive in ascending ``seq``.
+    """The rows of a feed's batch that no earlier batch had, each once, however late they are.
+
+    Only the recorded numbers in the batch's own range are read, so most of the record is skipped.
+    """
+    fresh = batch.distinct()
+    if DELIVERED in output:
+        lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
+        in_range = output[DELIVERED].where(F.col("seq").between(lowest, highest))
+        fresh = fresh.join(rows_concerned(in_range, batch, ["seq"]).distinct(), "seq", "left_anti")
+    output.append(DELIVERED, batch.select("seq"))
+    return fresh
+
+
+def _merge_logs(output: Draft, batches: int) -> None:
+    """Keep the folders of the tables that every batch appends to few, however long a stream runs.
 
-    For such a feed the highest ``seq`` so far, noted in ``output``, is all the state it takes.
+    Merges carry over like the digits of a counter, so a row is rewritten only once per digit.
     """
-    last_seq = output.notes.get("last_seq")
-    fresh = batch if last_seq is None else batch.where(F.col("seq") > last_seq)
-    highest = fresh.agg(F.max("seq")).first()[0]
-    if highest is not None:
-        output.notes["last_seq"] = highest
-    return fresh.distinct()
+    count = 1
+    while batches % FOLDERS_PER_MERGE == 0:
+        batches, count = batches // FOLDERS_PER_MERGE, count + FOLDERS_PER_MERGE - 1
+    for name, table in list(output.tables.items()):
+        if not table.key and len(table.folders) >= count > 1:
+            output.merge_last(name, count)

@@ -52,7 +52,8 @@ def stream_stock_levels(
     """Keep stock current as movements arrive, and return the decision on each.
 
     A withdrawal beyond the stock is rejected, changes nothing and doesn't hold up later rows.
-    Invalid rows are rejected without a balance. Rows must first arrive in ascending ``seq``.
+    Invalid rows are rejected without a balance. Each batch is decided in ``seq`` order, so a row
+    that misses its batch meets the stock as it is when it arrives.
     """
     job = StreamJob("stock_levels", spark, data_dir, output_dir, pace)
     feed = job.read("movement_feed")
