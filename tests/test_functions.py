@@ -11,6 +11,7 @@ from tests.support.awkward import BROKEN_PAYLOADS, ODD_NUMBERS, ODD_TIMES
 from tests.support.compare import assert_uniform, tuples
 from tests.support.intake_model import read_value
 from tests.support.shops import at
+from tillbook.functions.bitsets import distinct_in_word, word_of
 from tillbook.functions.calendar import micros, shifted, utc_day, utc_month
 from tillbook.functions.draws import Draws
 from tillbook.functions.money import from_cents, percent_change, ratio
@@ -78,3 +79,10 @@ def test_draws_of_different_names_and_neighbouring_rows_are_independent(spark):
     outcomes = [(a, b) for a in range(1, 5) for b in range(1, 5)]
     assert_uniform(pairs, outcomes)
     assert_uniform([(one[0], other[0]) for one, other in zip(pairs[::2], pairs[1::2])], outcomes)
+
+
+def test_words_count_distinct_longs_of_any_size_and_sign(spark):
+    values = [*range(-130, 130), *range(60, 70), -(2**63), 2**63 - 1, 2**63 - 1, None]
+    rows = literal_rows(spark, [(value,) for value in values], "value long")
+    words = rows.groupBy(word_of("value")).agg(distinct_in_word("value").alias("values"))
+    assert tuples(words.agg(F.sum("values"))) == [(262,)]

@@ -10,9 +10,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.bitsets import distinct_in_word, word_of
 from tillbook.functions.rules import breaks_a_rule, names_where, row_rules, rule_name
 from tillbook.operators.groups import join_summary, union_all
 from tillbook.schema import Field, Table, UniqueKey
+from tillbook.session import concurrently
 from tillbook.sources.dataset import Dataset
 
 Tables = Dataset | Mapping[str, DataFrame]
@@ -45,11 +47,10 @@ def unique_violations(key: UniqueKey, rows: DataFrame) -> DataFrame:
 
 def own_violations(table: Table, rows: DataFrame) -> DataFrame:
     """Breaches of the rules that need no other table. A repeated id counts against all its rows."""
-    repeated_ids = rows.groupBy("id").count().where(F.col("count") > 1)
-    found = [
-        row_violations(table, rows),
-        _violations(repeated_ids, F.lit(rule_name("unique", "id"))),
-    ]
+    found = [row_violations(table, rows)]
+    if _has_repeated_ids(rows):
+        repeated_ids = rows.groupBy("id").count().where(F.col("count") > 1)
+        found.append(_violations(repeated_ids, F.lit(rule_name("unique", "id"))))
     if table.unique:
         found.append(unique_violations(table.unique, rows))
     return union_all(found)
@@ -74,12 +75,14 @@ def violations(table: Table, rows: DataFrame, parents: Tables) -> DataFrame:
     return union_all([own_violations(table, rows), *broken_links])
 
 
-def dataset_violations(shop: Tables, tables: Iterable[Table]) -> DataFrame:
+def dataset_violations(shop: Dataset, tables: Iterable[Table]) -> DataFrame:
     """``(table_name, row_id, rule)`` for every breach in several tables of a data set."""
-    return union_all(
-        violations(table, shop[table.name], shop).select(F.lit(table.name).alias("table_name"), "*")
-        for table in tables
-    )
+
+    def labelled(table: Table) -> DataFrame:
+        found = violations(table, shop[table.name], shop)
+        return found.select(F.lit(table.name).alias("table_name"), "*")
+
+    return union_all(concurrently(shop.spark, labelled, tables))
 
 
 def refuse_if_any(found: DataFrame, change: str) -> None:
@@ -97,5 +100,11 @@ def report_refusal(message: str, strict: bool) -> None:
     logging.getLogger("tillbook").warning(message)
 
 
+def _has_repeated_ids(rows: DataFrame) -> bool:
+    """Almost never true, and much cheaper to rule out than grouping by id is."""
+    surplus = (F.count("id") - distinct_in_word("id")).alias("surplus")
+    return not rows.groupBy(word_of("id")).agg(surplus).where(F.col("surplus") > 0).isEmpty()
+
+
 def _violations(rows: DataFrame, rule: Column) -> DataFrame:
     return rows.select(F.col("id").alias("row_id"), rule.alias("rule"))

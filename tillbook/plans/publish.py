@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import amount_sum
 from tillbook.operators.groups import union_all
-from tillbook.quality.statistics import profile_columns
+from tillbook.quality.statistics import key_statistics
 from tillbook.reports.catalog import category_tree
 from tillbook.reports.customers import customers_above_country_avg
 from tillbook.reports.products import product_ranking
@@ -72,7 +72,7 @@ def cluster_tables(draft: Draft) -> None:
     )
     _require_same_rows(before, draft)
     keys = {name: draft[name].select(*layout.columns) for name, layout in LOOKUP_LAYOUTS.items()}
-    draft.replace(KEY_STATISTICS, profile_columns(keys))
+    draft.replace(KEY_STATISTICS, key_statistics(keys))
 
 
 def write_clustered_tables(
@@ -81,14 +81,7 @@ def write_clustered_tables(
     """Publish the tables laid out for lookups, and return fresh statistics of their keys."""
     draft = Dataset.open(spark, data_dir).draft(output_dir)
     cluster_tables(draft)
-    return draft.publish()[KEY_STATISTICS].select(
-        "table_name",
-        "column_name",
-        "row_count",
-        F.col("null_count").alias("null_keys"),
-        F.col("distinct_count").alias("distinct_keys"),
-        "largest_group",
-    )
+    return draft.publish()[KEY_STATISTICS]
 
 
 def _require_same_rows(before: dict[str, DataFrame], after: Dataset) -> None:

@@ -60,7 +60,7 @@ def seed_shop(
     )
     lines = generators.generate_order_lines(draft["sales_orders"], draft["products"], seed)
     draft.replace("order_lines", number_rows(materialize(lines), ["order_id", "line_no"]))
-    _derive_tables(draft, seed, now)
+    _derive_tables(draft, seed, now, gapless=True)
     refuse_if_any(draft.replace(VIOLATIONS, dataset_violations(draft, STORED_TABLES)), "the seed")
     return _seed_summary(draft.publish())
 
@@ -98,12 +98,16 @@ def rebuild_derived_tables(
     )
 
 
-def _derive_tables(draft: Draft, seed: int, now: datetime) -> None:
+def _derive_tables(draft: Draft, seed: int, now: datetime, gapless: bool = False) -> None:
+    """In a ``gapless`` shop, as a generated one is, most new ids follow from existing ones."""
     lines, products = draft["order_lines"], draft["products"]
     orders = draft.replace("sales_orders", with_line_totals(draft["sales_orders"], lines))
 
     def payments() -> DataFrame:
-        return number_rows(derived.derive_payments(orders, seed), ["order_id"])
+        paid = derived.derive_payments(orders, seed)
+        if gapless:
+            return paid.withColumn("id", F.col("order_id"))
+        return number_rows(paid, ["order_id"])
 
     def reviews() -> DataFrame:
         written = derived.derive_reviews(lines, orders, seed)
@@ -112,10 +116,15 @@ def _derive_tables(draft: Draft, seed: int, now: datetime) -> None:
     def ledger() -> DataFrame:
         restocks = derived.derive_restocks(products, seed, now)
         sales = derived.derive_sale_movements(lines, orders)
-        return number_rows(restocks, ["product_id", "restock_no"]).unionByName(
-            number_rows(sales, ["line_id"], after=restocks.count(), computed_from=lines),
-            allowMissingColumns=True,
-        )
+        last_restock = products.count() * derived.RESTOCKS_PER_PRODUCT
+        if gapless:
+            earlier = (F.col("product_id") - 1) * derived.RESTOCKS_PER_PRODUCT
+            restocks = restocks.withColumn("id", earlier + F.col("restock_no"))
+            sales = sales.withColumn("id", last_restock + F.col("line_id"))
+        else:
+            restocks = number_rows(restocks, ["product_id", "restock_no"])
+            sales = number_rows(sales, ["line_id"], after=last_restock, computed_from=lines)
+        return restocks.unionByName(sales, allowMissingColumns=True)
 
     builders = {"payments": payments, "reviews": reviews, "stock_movements": ledger}
     concurrently(draft.spark, lambda name: draft.replace(name, builders[name]()), builders)

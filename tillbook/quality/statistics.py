@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillbook.functions.bitsets import distinct_in_word, word_of
 from tillbook.functions.money import from_cents, to_cents
 from tillbook.functions.sketches import distinct_estimate, distinct_sketch
 from tillbook.operators.groups import union_all
@@ -28,52 +29,74 @@ _COUNTERS_PER_KEY = 20
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Exact rows, nulls, distinct values, largest group, minimum and maximum of every column.
+    """Exact rows, nulls, distinct values, minimum and maximum of every column.
 
-    Each table is scanned once and unpivoted into one row per cell, so that all columns share a
-    single shuffle by value. Every type but text travels as a long that sorts the same way.
+    Each column is read once and unpivoted into one row per cell. All text shares one shuffle by
+    value, and all other types share another, as longs that sort the same way.
     """
     spark = next(iter(tables.values())).sparkSession
-    columns, cells = [], []
+    columns, texts, numbers = [], [], []
     for name, rows in tables.items():
-        numbered = enumerate(rows.schema, start=len(columns))
-        cells.append(rows.select(F.inline(F.array(*(_cell(*column) for column in numbered)))))
-        columns += [(name, field.name, field.dataType.typeName()) for field in rows.schema]
+        numbered = list(enumerate(rows.schema, start=len(columns)))
+        columns += [(n, name, field.name, field.dataType.typeName()) for n, field in numbered]
+        texts += _cells(rows, {n: F.col(f.name) for n, f in numbered if f.dataType == TEXT})
+        numbers += _cells(rows, {n: _as_number(f) for n, f in numbered if f.dataType != TEXT})
+
+    profiles = [
+        profile(union_all(cells))
+        for profile, cells in ((_profile_texts, texts), (_profile_numbers, numbers))
+        if cells
+    ]
+    described = literal_rows(
+        spark, columns, "column_no int, table_name string, column_name string, type string"
+    )
+    counts = ["row_count", "null_count", "distinct_count"]
+    return (
+        described.join(union_all(profiles), "column_no", "left")
+        .fillna(0, counts)
+        .select("table_name", "column_name", *counts, _shown("min_value"), _shown("max_value"))
+    )
 
-    rows, present = F.col("count"), F.col("number").isNotNull() | F.col("text").isNotNull()
-    measured = (
-        union_all(cells)
-        .groupBy("column_no", "number", "text")
+
+def _cells(rows: DataFrame, values: Mapping[int, Column]) -> list[DataFrame]:
+    """A table of ``(column_no, value)`` rows, in a list that is empty if there are no columns."""
+    pairs = [part for column_no, value in values.items() for part in (F.lit(column_no), value)]
+    cell = F.stack(F.lit(len(values)), *pairs).alias("column_no", "value")
+    return [rows.select(cell)] if values else []
+
+
+def _profile_texts(cells: DataFrame) -> DataFrame:
+    return (
+        cells.groupBy("column_no", "value")
         .count()
         .groupBy("column_no")
         .agg(
-            F.sum(rows).alias("row_count"),
-            F.sum(F.when(~present, rows)).alias("null_count"),
-            F.count_if(present).alias("distinct_count"),
-            F.max(F.when(present, rows)).alias("largest_group"),
-            *(F.min(kind).alias(f"min_{kind}") for kind in ("number", "text")),
-            *(F.max(kind).alias(f"max_{kind}") for kind in ("number", "text")),
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
         )
     )
-    counts = ["row_count", "null_count", "distinct_count", "largest_group"]
-    described = literal_rows(
-        spark,
-        [(column_no, *column) for column_no, column in enumerate(columns)],
-        "column_no int, table_name string, column_name string, type string",
-    )
-    return (
-        described.join(measured, "column_no", "left")
-        .fillna(0, counts)
-        .select("table_name", "column_name", *counts, _shown("min"), _shown("max"))
-    )
 
 
-def _cell(column_no: int, field: T.StructField) -> Column:
-    is_text = field.dataType == TEXT
-    return F.struct(
-        F.lit(column_no).alias("column_no"),
-        (F.lit(None).cast("long") if is_text else _as_number(field)).alias("number"),
-        (F.col(field.name) if is_text else F.lit(None).cast("string")).alias("text"),
+def _profile_numbers(cells: DataFrame) -> DataFrame:
+    return (
+        cells.groupBy("column_no", word_of("value").alias("word"))
+        .agg(
+            F.count("*").alias("count"),
+            distinct_in_word("value").alias("values"),
+            F.min("value").alias("lowest"),
+            F.max("value").alias("highest"),
+        )
+        .groupBy("column_no")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.col("word").isNull(), F.col("count"))).alias("null_count"),
+            F.sum("values").alias("distinct_count"),
+            F.min("lowest").cast("string").alias("min_value"),
+            F.max("highest").cast("string").alias("max_value"),
+        )
     )
 
 
@@ -90,16 +113,15 @@ def _as_number(field: T.StructField) -> Column:
 
 
 def _shown(extreme: str) -> Column:
-    """The minimum or maximum, turned back into its column's type and then into text."""
-    number, column_type = F.col(f"{extreme}_number"), F.col("type")
+    """The minimum or maximum as text, turned back from a long where it travelled as one."""
+    number, column_type = F.col(extreme).try_cast("long"), F.col("type")
     in_utc = F.timestamp_add("MICROSECOND", number, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
     return (
-        F.when(column_type == "string", F.col(f"{extreme}_text"))
-        .when(column_type == "timestamp", _clock_text(in_utc))
+        F.when(column_type == "timestamp", _clock_text(in_utc))
         .when(column_type == "decimal", from_cents(number).cast("string"))
         .when(column_type == "boolean", (number == 1).cast("string"))
-        .otherwise(number.cast("string"))
-        .alias(f"{extreme}_value")
+        .otherwise(F.col(extreme))
+        .alias(extreme)
     )
 
 
@@ -111,7 +133,33 @@ def _clock_text(moment: Column) -> Column:
 
 def run_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics of every stored column, for checking a load."""
-    return profile_columns(_stored_tables(spark, data_dir)).drop("largest_group")
+    return profile_columns(_stored_tables(spark, data_dir))
+
+
+def key_statistics(keys: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, nulls, distinct values and the largest group of every column, from one shuffle."""
+    spark = next(iter(keys.values())).sparkSession
+    columns, cells = [], []
+    for name, rows in keys.items():
+        numbered = list(enumerate(rows.columns, start=len(columns)))
+        columns += [(n, name, column) for n, column in numbered]
+        cells += _cells(rows, {n: F.col(column).cast("string") for n, column in numbered})
+
+    size, is_null = F.col("count"), F.col("value").isNull()
+    measured = (
+        union_all(cells)
+        .groupBy("column_no", "value")
+        .count()
+        .groupBy("column_no")
+        .agg(
+            F.sum(size).alias("row_count"),
+            F.sum(F.when(is_null, size)).alias("null_keys"),
+            F.count("value").alias("distinct_keys"),
+            F.max(F.when(~is_null, size)).alias("largest_group"),
+        )
+    )
+    described = literal_rows(spark, columns, "column_no int, table_name string, column_name string")
+    return described.join(measured, "column_no", "left").drop("column_no").fillna(0)
 
 
 def approx_column_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:
