@@ -5,13 +5,14 @@ from tests.support.compare import assert_matches_sql, bag, tuples
 from tests.support.shops import at, deliver, table_of, worked_example, write_shop
 from tillbook import Dataset
 from tillbook.operators.mutation import update_where
-from tillbook.plans import orders, purge, stock
+from tillbook.plans import accounts, orders, purge, stock
 from tillbook.quality.keys import dangling_references
 from tillbook.schema import MOVEMENT_FEED
 from tillbook.sources.literal import literal_rows
 from tillbook.sql import statement
 
 JOBS = [
+    accounts.merge_duplicate_customers,
     orders.recompute_order_totals,
     orders.merge_order_updates,
     orders.audit_status_changes,
@@ -161,3 +162,30 @@ def test_retiring_twice_changes_nothing_more(spark, example_dir, output_dir):
     purge.retire_sold_out_products(spark, example_dir, output_dir)
     assert column(spark, output_dir, "products", "active") == [True, True, False, True]
     assert purge.retire_sold_out_products(spark, output_dir, output_dir).where("changed").isEmpty()
+
+
+def test_merged_accounts_hand_over_their_orders_and_latest_reviews(spark, tmp_path):
+    # The emails are made up for the test.
+    customers = table_of(
+        "id email registered_at",
+        (1, "Ana@shop.example ", "2023-05-01"),
+        (2, "ana@shop.example", "2023-01-01"),
+        (3, "", "2023-01-01"),
+        (4, " ", "2023-01-01"),
+        (5, "ben@shop.example", "2023-01-01"),
+    )
+    reviews = table_of(
+        "id product_id customer_id reviewed_at",
+        (1, 1, 2, "2024-01-01"),
+        (2, 1, 1, "2024-02-01"),
+        (3, 1, 5, "2024-01-01"),
+    )
+    folder = example_with(tmp_path, customers=customers, reviews=reviews)
+    merged = accounts.merge_duplicate_customers(spark, folder, folder)
+    assert tuples(merged, "customer_id", "survivor_id", "orders_moved") == [(1, 2, 2)]
+    assert accounts.merge_duplicate_customers(spark, folder, folder).isEmpty()
+
+    assert column(spark, folder, "customers", "email")[0] == "ana@shop.example"
+    assert column(spark, folder, "sales_orders", "customer_id") == [2, 2, 3, 4, 5, 2]
+    assert column(spark, folder, "reviews", "customer_id") == [2, 5]
+    assert tuples(Dataset.open(spark, folder)[accounts.SUPERSEDED_REVIEWS], "id") == [(1,)]

@@ -3,7 +3,7 @@ from datetime import date
 
 import pytest
 
-from tests.support.compare import assert_matches_sql, physical_plan, sql_tuples, tuples
+from tests.support.compare import assert_matches_sql, bag, physical_plan, sql_tuples, tuples
 from tests.support.shops import stored, table_of, write_shop
 from tillbook.reports import catalog, customers, inventory, lookups, orders, products, revenue
 from tillbook.sources.dataset import read_table
@@ -38,6 +38,10 @@ REPORTS = {
     "order_status_intervals": orders.run_order_status_intervals,
     "daily_order_backlog": orders.run_daily_order_backlog,
     "order_payment_balance": orders.run_order_payment_balance,
+    "status_transition_times": orders.run_status_transition_times,
+    "product_abc_classes": products.run_product_abc_classes,
+    "stock_ageing": inventory.run_stock_ageing,
+    "reorder_suggestions": inventory.run_reorder_suggestions,
 }
 
 
@@ -126,3 +130,16 @@ def test_quantile_estimates_are_within_half_a_percent_of_their_rank(spark, any_d
         assert count == len(totals[status]) and estimate in totals[status]
         assert bisect_left(totals[status], estimate) <= (percentile / 100 + 0.005) * count + 1
         assert bisect_right(totals[status], estimate) >= (percentile / 100 - 0.005) * count - 1
+
+
+def test_the_oldest_units_leave_first(spark, tmp_path):
+    ledger = table_of(
+        "id kind quantity moved_at",
+        (1, "in", 10, "2024-01-01"),
+        (2, "in", 10, "2024-01-11"),
+        (3, "in", 10, "2024-01-21"),
+        (4, "out", 14, "2024-01-31"),
+    )
+    folder = write_shop(tmp_path, products=table_of("id cost", (1, 2)), stock_movements=ledger)
+    left = inventory.run_stock_ageing(spark, folder).drop("product_id", "moved_at")
+    assert bag(left) == bag([(2, 20, 6, 12), (3, 10, 10, 20)])

@@ -17,7 +17,7 @@ from tillbook.functions.draws import DEFAULT_SEED
 from tillbook.intake import checks
 from tillbook.models import demand, ratings, segments
 from tillbook.operators.constraints import ConstraintViolation
-from tillbook.plans import end_to_end, load, publish, purge, seed
+from tillbook.plans import accounts, end_to_end, load, migrate, publish, purge, seed
 from tillbook.plans import intake as intake_jobs
 from tillbook.plans import orders as order_jobs
 from tillbook.plans import stock as stock_jobs
@@ -36,6 +36,9 @@ Query = Callable[..., DataFrame]
 Command = Callable[[SparkSession, Namespace], None]
 
 JOBS: dict[str, Query] = {
+    "import-dump": migrate.import_dump,
+    "export-dump": migrate.export_dump,
+    "merge-customers": accounts.merge_duplicate_customers,
     "load": load.load_shop,
     "append-intake": intake_jobs.append_intake_batches,
     "recompute-totals": order_jobs.recompute_order_totals,

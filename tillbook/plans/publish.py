@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import amount_sum
 from tillbook.operators.groups import union_all
+from tillbook.quality.copies import compare_copies
 from tillbook.quality.statistics import key_statistics
 from tillbook.reports.catalog import category_tree
 from tillbook.reports.customers import customers_above_country_avg
@@ -70,8 +71,10 @@ def cluster_tables(draft: Draft) -> None:
     concurrently(
         draft.spark, lambda name: draft.replace(name, before[name], LOOKUP_LAYOUTS[name]), before
     )
-    _require_same_rows(before, draft)
-    keys = {name: draft[name].select(*layout.columns) for name, layout in LOOKUP_LAYOUTS.items()}
+    after = {name: draft[name] for name in before}
+    if damaged := compare_copies(before, after).where(~F.col("intact")).first():
+        raise RuntimeError(f"rewriting {damaged.table_name} lost, doubled or changed rows")
+    keys = {name: after[name].select(*layout.columns) for name, layout in LOOKUP_LAYOUTS.items()}
     draft.replace(KEY_STATISTICS, key_statistics(keys))
 
 
@@ -82,21 +85,3 @@ def write_clustered_tables(
     draft = Dataset.open(spark, data_dir).draft(output_dir)
     cluster_tables(draft)
     return draft.publish()[KEY_STATISTICS]
-
-
-def _require_same_rows(before: dict[str, DataFrame], after: Dataset) -> None:
-    """Rows and their hashes are added for one side and subtracted for the other, to cancel out."""
-    signed = [
-        rows.select(F.lit(name), F.lit(sign), F.hash(*rows.columns).cast("long") * sign)
-        for name in before
-        for sign, rows in ((1, before[name]), (-1, after[name]))
-    ]
-    unbalanced = (
-        union_all(side.toDF("table_name", "rows", "hashes") for side in signed)
-        .groupBy("table_name")
-        .agg(((F.sum("rows") != 0) | (F.sum("hashes") != 0)).alias("differs"))
-        .where("differs")
-        .first()
-    )
-    if unbalanced:
-        raise RuntimeError(f"rewriting {unbalanced.table_name} lost, doubled or changed rows")

@@ -1,11 +1,14 @@
-"""Reports that replay the stock ledger from zero, without the products' stored stock."""
+"""Reports on the stock ledger. Balances are replayed from zero, without the stored stock."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.calendar import utc_month
-from tillbook.functions.money import from_cents, to_cents
+from tillbook.functions.calendar import micros, shifted, utc_day, utc_month
+from tillbook.functions.money import from_cents, ratio, to_cents
 from tillbook.functions.terms import is_inbound, stock_change, units_where
+from tillbook.operators.groups import join_summary
 from tillbook.operators.ordered import RunningSum, ordered_groups
 from tillbook.reports.sales import keyed_products
 from tillbook.sources.dataset import read_table, read_tables
@@ -72,3 +75,66 @@ def month_end_stock(movements: DataFrame, products: DataFrame) -> DataFrame:
 def run_month_end_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock and its value at every month's end, for closing the books."""
     return month_end_stock(*read_tables(spark, data_dir, "stock_movements", "products"))
+
+
+def stock_ageing(movements: DataFrame, products: DataFrame) -> DataFrame:
+    """The deliveries that are still on the shelf if the oldest units always leave first.
+
+    A product's ledger net is made up of its latest deliveries. Their age counts up to the ledger's
+    last day, and what is left of them is valued at today's cost.
+    """
+    deliveries = movements.where(is_inbound() & (F.col("quantity") > 0))
+    newest_first = [-F.unix_micros("moved_at"), F.bitwise_not("id")]
+    counted = ordered_groups(deliveries, "product_id", newest_first).add(
+        delivered_since=RunningSum("quantity")
+    )
+    on_hand = ledger_nets(movements).join(keyed_products(products), "product_id")
+    units_gone = F.greatest(F.col("delivered_since") - F.col("ledger_net"), F.lit(0))
+    last_day = movements.agg(utc_day(F.max("moved_at"))).scalar()
+    return (
+        join_summary(counted.rows, on_hand, ["product_id"])
+        .withColumn("units_left", F.col("quantity") - units_gone)
+        .where(F.col("units_left") > 0)
+        .select(
+            F.col("id").alias("movement_id"),
+            "product_id",
+            "moved_at",
+            F.date_diff(last_day, utc_day("moved_at")).alias("age_days"),
+            "units_left",
+            from_cents(F.col("units_left") * to_cents(F.col("cost"))).alias("value_left"),
+        )
+    )
+
+
+def run_stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old the stock on hand is, to find what should be marked down."""
+    return stock_ageing(*read_tables(spark, data_dir, "stock_movements", "products"))
+
+
+def reorder_suggestions(
+    movements: DataFrame, products: DataFrame, past_days: int = 90, cover_days: int = 30
+) -> DataFrame:
+    """The active products whose stored stock won't last ``cover_days``, and how much is missing.
+
+    Demand is taken to go on as in the ledger's last ``past_days``.
+    """
+    start = shifted(F.max("moved_at"), -micros(timedelta(days=past_days)))
+    demand = (
+        movements.where(~is_inbound() & (F.col("moved_at") > movements.agg(start).scalar()))
+        .groupBy("product_id")
+        .agg(F.sum("quantity").alias("units_out"))
+        .where(F.col("units_out") > 0)
+    )
+    stock, units_out = F.col("stock").cast("long"), F.col("units_out")
+    return (
+        demand.join(keyed_products(products).where("active"), "product_id")
+        .select("product_id", "sku", "stock", "units_out")
+        .withColumn("days_of_cover", ratio(stock * past_days, units_out))
+        .withColumn("units_to_order", F.ceil(units_out * cover_days / past_days) - stock)
+        .where(F.col("units_to_order") > 0)
+    )
+
+
+def run_reorder_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to order from suppliers so that every product lasts another thirty days."""
+    return reorder_suggestions(*read_tables(spark, data_dir, "stock_movements", "products"))

@@ -1,10 +1,13 @@
 """Reports on how orders move through their statuses and get paid."""
 
+from datetime import timedelta
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.calendar import micros_apart, utc_day
-from tillbook.functions.money import AMOUNT, amount_sum, from_cents, to_cents
+from tillbook.functions.calendar import micros, micros_apart, utc_day
+from tillbook.functions.money import AMOUNT, amount_sum, from_cents, ratio, to_cents
 from tillbook.operators.ordered import Next, RowNumber, RunningSum, ordered_groups
 from tillbook.reports.sales import keyed_orders
 from tillbook.schema import MONEY, SETTLED_STATUSES
@@ -15,7 +18,48 @@ _QUANTILE_ACCURACY = 2_000
 
 
 def order_status_intervals(orders: DataFrame, audit: DataFrame) -> DataFrame:
-    """Each order's statuses as periods of validity; step 0 starts when the order was placed.
+    """Each order's statuses as periods of validity; step 0 starts when the order was placed."""
+    before_first_change = ~F.col("logged") & F.col("valid_to").isNotNull()
+    status = F.when(before_first_change, F.col("status_left")).otherwise(F.col("status"))
+    return _status_steps(orders, audit).select(
+        "order_id",
+        (F.col("event_no") - 1).cast("int").alias("step"),
+        status.alias("status"),
+        "valid_from",
+        "valid_to",
+        micros_apart("valid_to", "valid_from").alias("duration_us"),
+    )
+
+
+def run_order_status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which status each order had at any time, and for how long."""
+    return order_status_intervals(*read_tables(spark, data_dir, "sales_orders", "order_audit"))
+
+
+def status_transition_times(orders: DataFrame, audit: DataFrame) -> DataFrame:
+    """How often each logged transition occurs, and how long after the order's previous event."""
+    hour = F.lit(Decimal(micros(timedelta(hours=1))))
+    waited = micros_apart("valid_to", "valid_from")
+    return (
+        _status_steps(orders, audit)
+        .where(F.col("valid_to").isNotNull())
+        .groupBy("status_left", "status_entered")
+        .agg(
+            F.count("*").alias("transitions"),
+            ratio(F.sum(waited.cast("decimal(20,0)")), F.count("*") * hour).alias("mean_hours"),
+            ratio(F.max(waited), hour).alias("longest_hours"),
+        )
+        .withColumnsRenamed({"status_left": "old_status", "status_entered": "new_status"})
+    )
+
+
+def run_status_transition_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long paying, shipping and delivering take, to see which step is slow."""
+    return status_transition_times(*read_tables(spark, data_dir, "sales_orders", "order_audit"))
+
+
+def _status_steps(orders: DataFrame, audit: DataFrame) -> DataFrame:
+    """The events of each existing order, each with the time and the statuses of the next one.
 
     The order joins its own log as the first event, so one shuffle does the work of a join and a
     window.
@@ -31,23 +75,10 @@ def order_status_intervals(orders: DataFrame, audit: DataFrame) -> DataFrame:
         event_no=RowNumber(),
         valid_to=Next("valid_from"),
         status_left=Next("old_status"),
+        status_entered=Next("status"),
         placements=RunningSum((~F.col("logged")).cast("int")),
     )
-    before_first_change = ~F.col("logged") & F.col("valid_to").isNotNull()
-    status = F.when(before_first_change, F.col("status_left")).otherwise(F.col("status"))
-    return steps.rows.where(F.col("placements") > 0).select(
-        "order_id",
-        (F.col("event_no") - 1).cast("int").alias("step"),
-        status.alias("status"),
-        "valid_from",
-        "valid_to",
-        micros_apart("valid_to", "valid_from").alias("duration_us"),
-    )
-
-
-def run_order_status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which status each order had at any time, and for how long."""
-    return order_status_intervals(*read_tables(spark, data_dir, "sales_orders", "order_audit"))
+    return steps.rows.where(F.col("placements") > 0)
 
 
 def daily_order_backlog(audit: DataFrame) -> DataFrame:

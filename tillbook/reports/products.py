@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import utc_month
-from tillbook.functions.money import AMOUNT, percent, ratio
+from tillbook.functions.money import AMOUNT, amount_sum, from_cents, percent, ratio, to_cents
 from tillbook.functions.terms import revenue
 from tillbook.operators.groups import top_ranked, with_group_aggregates
 from tillbook.operators.hierarchy import rooted_nodes
@@ -12,6 +12,7 @@ from tillbook.operators.ordered import Previous, Rank, RunningSum, ordered_group
 from tillbook.operators.pairs import co_occurrences
 from tillbook.reports.sales import category_names, keyed_products, product_sums, purchases, sales
 from tillbook.sources.dataset import read_table, read_tables
+from tillbook.sources.scratch import materialize
 
 
 def product_ranking(products: DataFrame, categories: DataFrame, lines: DataFrame) -> DataFrame:
@@ -44,6 +45,27 @@ def run_product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_ranking(*read_tables(spark, data_dir, "products", "categories", "order_lines"))
 
 
+def product_abc_classes(lines: DataFrame, a_pct: int = 80, b_pct: int = 95) -> DataFrame:
+    """The products that brought in revenue, in classes by their running share of it, best first.
+
+    Class A is the fewest products that reach ``a_pct`` of the revenue, and B takes it to ``b_pct``.
+    """
+    sold = materialize(product_sums(lines).where(F.col("revenue") > 0))
+    total = F.lit(sold.agg(amount_sum("revenue")).first()[0])
+    best_first = ordered_groups(sold, None, [-F.col("revenue"), "product_id"])
+    so_far = from_cents(F.col("cents_so_far"))
+    ahead = (so_far - F.col("revenue")) * 100
+    abc = F.when(ahead < total * a_pct, "A").when(ahead < total * b_pct, "B").otherwise("C")
+    return best_first.add(cents_so_far=RunningSum(to_cents(F.col("revenue")))).rows.select(
+        "product_id", "revenue", percent(so_far, total).alias("cumulative_pct"), abc.alias("class")
+    )
+
+
+def run_product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The few products that bring in most of the revenue, told from the long tail."""
+    return product_abc_classes(read_table(spark, data_dir, "order_lines"))
+
+
 def top_products_per_root_month(
     categories: DataFrame, products: DataFrame, lines: DataFrame, orders: DataFrame, places: int = 3
 ) -> DataFrame:

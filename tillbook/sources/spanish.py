@@ -53,29 +53,34 @@ SPANISH_VALUES = {
 def to_spanish(table: Table, rows: DataFrame) -> DataFrame:
     """``rows`` with Spanish column names and domain values. Values outside a domain stay."""
     columns = []
-    for field, spanish_name in _spanish_fields(table):
+    for field, name in spanish_fields(table):
         words = {value: SPANISH_VALUES[value] for value in field.domain}
-        columns.append(_translated(field.name, words).alias(spanish_name))
+        columns.append(_translated(field.name, words).alias(name))
     return rows.select(*columns)
 
 
 def from_spanish(table: Table, rows: DataFrame) -> DataFrame:
     """The reverse of ``to_spanish``, which also widens ids to the declared types."""
     columns = []
-    for field, spanish_name in _spanish_fields(table):
+    for field, name in spanish_fields(table):
         words = {SPANISH_VALUES[value]: value for value in field.domain}
-        columns.append(_translated(spanish_name, words).alias(field.name))
+        columns.append(_translated(name, words).alias(field.name))
     return rows.select(*columns).to(table.schema)
 
 
 def create_spanish_views(shop: Dataset) -> None:
     """Make the stored tables available to ``spark.sql`` under their Spanish names."""
     for table in STORED_TABLES:
-        view_name, _ = SPANISH_TABLES[table.name]
-        to_spanish(table, shop[table.name]).createOrReplaceTempView(view_name)
+        to_spanish(table, shop[table.name]).createOrReplaceTempView(spanish_name(table))
 
 
-def _spanish_fields(table: Table) -> list[tuple[Field, str]]:
+def spanish_name(table: Table) -> str:
+    name, _ = SPANISH_TABLES[table.name]
+    return name
+
+
+def spanish_fields(table: Table) -> list[tuple[Field, str]]:
+    """Each field with its Spanish name."""
     _, columns = SPANISH_TABLES[table.name]
     return list(zip(table.fields, columns.split(), strict=True))
 
