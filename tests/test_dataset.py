@@ -8,6 +8,7 @@ from tests.support.compare import bag
 from tests.support.shops import deliver, table_of
 from tillbook import Dataset
 from tillbook.schema import STORED_TABLES, TIERS, OnDelete, referrers
+from tillbook.session import concurrently
 from tillbook.sources import dataset, files
 from tillbook.sources.dataset import Draft
 from tillbook.sources.scratch import materialize, scratch_scope, shared_folder
@@ -88,6 +89,13 @@ def test_a_scope_removes_its_own_intermediate_tables_only(spark):
     assert kept.count() == 3 and not any(files.exists(spark, path) for path in paths)
 
 
+def test_a_scope_covers_the_actions_that_it_runs_side_by_side(spark):
+    with scratch_scope():
+        tables = concurrently(spark, materialize, [spark.range(3), spark.range(4)])
+        paths = [path for table in tables for path in table.inputFiles()]
+    assert paths and not any(files.exists(spark, path) for path in paths)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

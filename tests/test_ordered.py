@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.compare import bag, physical_plan, tuples
-from tillbook.operators.balances import guarded_balances
+from tillbook.operators.balances import UNCUT_ROWS, guarded_balances, in_stretches
 from tillbook.operators.ordered import (
     BLOCK,
     Next,
@@ -20,6 +20,7 @@ from tillbook.session import temporary_settings
 from tillbook.sources.scratch import materialize
 
 ROWS = 6_000
+CHANGES = "account long, seq long, change long, opening long"
 
 
 @pytest.fixture(scope="module")
@@ -83,19 +84,40 @@ def test_numbering_has_no_gaps_and_ignores_partitioning(spark, tiny_blocks):
     assert sorted(tuples(numbered)) == [(3 * n, 1_040 - n) for n in range(1_000)]
 
 
+def decided_one_by_one(rows: list[tuple]) -> list[tuple]:
+    decisions, balances = [], {}
+    for account, seq, change, opening in rows:
+        balance = balances.get(account, opening)
+        accepted = change >= 0 or balance + change >= 0
+        balances[account] = balance + change if accepted else balance
+        decisions.append((account, seq, accepted, balances[account]))
+    return decisions
+
+
+@pytest.mark.parametrize("uncut_rows", [UNCUT_ROWS, 0], ids=["whole", "in stretches"])
 @pytest.mark.parametrize("drift", [-3, 0, 3], ids=["short of stock", "balanced", "well stocked"])
-def test_guarded_balances_equal_a_fold_row_by_row(spark, tiny_blocks, drift):
+def test_guarded_balances_equal_a_fold_row_by_row(spark, tiny_blocks, drift, uncut_rows):
     dice = Random(drift)
     openings = {1: 10, 2: -25, 3: 0} | {account: dice.randrange(9) for account in range(4, 60)}
     accounts = dice.choices([1, 2, 3] * 20 + list(openings), k=4_000)
     rows = [(a, seq, dice.randint(-9, 9) + drift, openings[a]) for seq, a in enumerate(accounts)]
 
-    expected, balances = [], dict(openings)
-    for account, seq, change, _ in rows:
-        accepted = change >= 0 or balances[account] + change >= 0
-        balances[account] += change if accepted else 0
-        expected.append((account, seq, accepted, balances[account]))
-
-    changes = spark.createDataFrame(rows[::-1], "account long, seq long, change long, opening long")
+    changes = materialize(spark.createDataFrame(rows[::-1], CHANGES))
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        assert bag(guarded_balances(materialize(changes))) == bag(expected)
+        assert bag(guarded_balances(changes, uncut_rows)) == bag(decided_one_by_one(rows))
+
+
+def test_stock_that_lasts_for_several_blocks_is_not_taken_for_gone(spark, tiny_blocks):
+    dice = Random(4)
+    rare_and_large = dice.choices([-1, -2, -4, 2, -300, 900], [300, 200, 100, 100, 3, 1], k=12_000)
+    rows = [(seq % 3, seq, change, seq % 3 * 800) for seq, change in enumerate(rare_and_large)]
+    changes = materialize(spark.createDataFrame(rows, CHANGES))
+    assert bag(guarded_balances(changes, uncut_rows=0)) == bag(decided_one_by_one(rows))
+
+
+def test_an_account_that_keeps_selling_out_falls_into_short_stretches(spark, tiny_blocks):
+    dice = Random(2)
+    rows = [(1, seq, dice.choice([-1, -1, -2, -3, -4, 6]), 50) for seq in range(ROWS)]
+    changes = materialize(spark.createDataFrame(rows, CHANGES).withColumn("certain", F.lit(0)))
+    stretches = in_stretches(ordered_groups(changes, "account", ["seq"])).groupBy("stretch").count()
+    assert stretches.agg(F.max("count")).first()[0] < ROWS / 12

@@ -3,12 +3,18 @@
 A rejection changes all later balances, so this is a fold and not a window sum. It runs in Python
 over sorted partitions, a batch at a time, and never holds a whole account.
 
-A hot account is folded in blocks, in parallel, once each block's opening balance is known. Those
-come from a much shorter fold: a withdrawal can only be rejected if it takes its block's running sum
-to a new low, so all other rows are first merged, in the JVM, into amounts that apply for certain.
+A hot account is folded in blocks, in parallel, once each block's opening balance is known. Two
+facts keep the fold that finds those openings short:
+
+- A withdrawal can only be rejected if it takes its block's running sum to a new low. All other rows
+  are merged, in the JVM, into amounts that apply for certain. That leaves few rows of an account
+  that is well stocked.
+- After a row that is sure to leave the account empty, earlier rows no longer matter. That cuts an
+  account that is short of stock into stretches which are folded side by side.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -16,9 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.operators.ordered import BLOCK, OrderedGroups, ordered_groups
+from tillbook.sources.scratch import materialize
+
+# Up to this many rows in doubt are folded sooner than they are cut into stretches.
+UNCUT_ROWS = 1_000_000
+
+_BLOCK_KEYS = ["account", BLOCK]
 
 
-def guarded_balances(changes: DataFrame) -> DataFrame:
+def guarded_balances(changes: DataFrame, uncut_rows: int = UNCUT_ROWS) -> DataFrame:
     """Decide each change in ``seq`` order, and return ``(account, seq, accepted, balance)``.
 
     ``changes`` is a stored table of non-null longs: ``account``, ``seq``, the signed ``change``,
@@ -27,26 +39,43 @@ def guarded_balances(changes: DataFrame) -> DataFrame:
     groups = ordered_groups(changes, "account", ["seq"])
     rows = groups.blocked
     if groups.hot is not None:
-        rows = groups.with_block_values(_block_openings(groups))
+        rows = groups.with_block_values(_block_openings(groups, uncut_rows))
         rows = rows.withColumn("opening", F.coalesce("carried", "opening")).drop("carried")
-    before, change = F.col("before"), F.col("change")
-    accepted = (change >= 0) | (before + change >= 0)
-    return _fold(rows.withColumn("certain", F.lit(0)), ["account", BLOCK]).select(
-        "account",
-        "seq",
-        accepted.alias("accepted"),
-        F.when(accepted, before + change).otherwise(before).alias("balance"),
+    accepted = F.col("after") == F.col("before") + F.col("change")
+    return _balances(rows.withColumn("certain", F.lit(0)), _BLOCK_KEYS).select(
+        "account", "seq", accepted.alias("accepted"), F.col("after").alias("balance")
+    )
+
+
+def in_stretches(groups: OrderedGroups) -> DataFrame:
+    """Cut accounts where they are sure to be empty. Each ``stretch`` gets its own ``opening``."""
+    emptied = F.col("emptied")
+    start = F.when(F.col("seq") > emptied, emptied).otherwise(F.col("emptied_earlier"))
+    return (
+        groups.with_block_values(_moments_of_emptiness(groups.blocked))
+        .withColumn("stretch", F.coalesce(start.cast("string"), F.lit("first")))
+        .withColumn("opening", F.when(start.isNull(), F.col("opening")).otherwise(0))
+        .drop("emptied", "emptied_earlier")
     )
 
 
-def _block_openings(groups: OrderedGroups) -> DataFrame:
+def _block_openings(groups: OrderedGroups, uncut_rows: int) -> DataFrame:
+    rows, run_keys = materialize(_rows_in_doubt(groups)), ["account"]
+    if rows.count() > uncut_rows:
+        rows, run_keys = in_stretches(replace(groups, blocked=rows)), ["account", "stretch"]
+    openings = _balances(rows, run_keys).where("is_first")
+    return openings.select(*_BLOCK_KEYS, F.col("before").alias("carried"))
+
+
+def _rows_in_doubt(groups: OrderedGroups) -> DataFrame:
+    """The hot blocks' new lows and both their ends, each with the ``certain`` sum before it."""
     block = groups.window()
     running = F.col("running")
     lowest_so_far = F.min(running).over(block.rowsBetween(Window.unboundedPreceding, -1))
     # An account that opens below zero can be refused without reaching a new low.
     in_doubt = (running < F.col("lowest_so_far")) | (F.col("opening") < 0)
     skipped_sum = running - F.col("change") - F.lag(running, 1, 0).over(block)
-    shortened = (
+    return (
         groups.blocked.where(groups.hot)
         .withColumn("running", F.sum("change").over(block))
         .withColumn("lowest_so_far", lowest_so_far)
@@ -55,28 +84,67 @@ def _block_openings(groups: OrderedGroups) -> DataFrame:
         .where(F.col("is_first") | F.col("is_last") | in_doubt)
         .select(*groups.blocked.columns, "is_first", skipped_sum.alias("certain"))
     )
-    openings = _fold(shortened, ["account"]).where("is_first")
-    return openings.select("account", BLOCK, F.col("before").alias("carried"))
 
 
-def _fold(rows: DataFrame, run_keys: list[str]) -> DataFrame:
-    """Add the balance ``before`` each change. ``certain`` is added ahead of it, unchecked."""
+def _moments_of_emptiness(rows: DataFrame) -> DataFrame:
+    """Per block, the last ``seq`` in it and the last before it that surely leave a balance of 0.
+
+    Every block assumes that it opens with at most half of what it lacks, and follows the highest
+    balance that it could then have. The blocks' closing figures show which assumptions were safe:
+    a block that opens with more than assumed closes with at most that much more.
+    """
+
+    def highest_after(highest: int, change: int) -> int:
+        highest_refused = min(highest, -change - 1)
+        return max(highest + change, highest_refused)
+
+    lack = -F.sum(F.col("certain") + F.col("change")).over(Window.partitionBy(*_BLOCK_KEYS))
+    solvent = rows.where(F.col("opening") >= 0)
+    trials = solvent.withColumn("assumed", F.greatest(F.shiftright(lack, 1), F.lit(0)))
+
+    blocks = Window.partitionBy("account").orderBy(BLOCK)
+    earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    closing, allowance = F.col("closing"), F.col("allowance")
+    was_safe = allowance >= F.greatest("opening", F.max(allowance).over(earlier_blocks))
+    return (
+        _fold(trials, _BLOCK_KEYS, "assumed", highest_after)
+        .groupBy(*_BLOCK_KEYS, "opening", "assumed")
+        .agg(
+            F.max_by("after", "seq").alias("closing"),
+            F.max(F.when(F.col("after") == 0, F.col("seq"))).alias("emptied"),
+        )
+        .withColumn("allowance", closing - F.sum(closing - F.col("assumed")).over(blocks))
+        .select(*_BLOCK_KEYS, F.when(was_safe, F.col("emptied")).alias("emptied"))
+        .withColumn("emptied_earlier", F.max("emptied").over(earlier_blocks))
+    )
+
+
+def _balances(rows: DataFrame, run_keys: list[str]) -> DataFrame:
+    def balance_after(balance: int, change: int) -> int:
+        return balance + change if change >= 0 or balance + change >= 0 else balance
+
+    return _fold(rows, run_keys, "opening", balance_after)
+
+
+def _fold(
+    rows: DataFrame, run_keys: list[str], start: str, step: Callable[[int, int], int]
+) -> DataFrame:
+    """Add a run's value ``before`` and ``after`` each change. ``certain`` is added ahead of it."""
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current_run, balance = None, 0
+        current_run, value = None, 0
         for batch in batches:
             runs = zip(*(batch[key].tolist() for key in run_keys))
-            amounts = (batch[name].tolist() for name in ("opening", "certain", "change"))
-            balances = []
-            for run, opening, certain, change in zip(runs, *amounts):
+            amounts = (batch[name].tolist() for name in (start, "certain", "change"))
+            before, after = [], []
+            for run, initial, certain, change in zip(runs, *amounts):
                 if run != current_run:
-                    current_run, balance = run, opening
-                balance += certain
-                balances.append(balance)
-                if change >= 0 or balance + change >= 0:
-                    balance += change
-            yield batch.assign(before=balances)
-
-    schema = StructType([*rows.schema]).add("before", "long")
+                    current_run, value = run, initial
+                before.append(value + certain)
+                value = step(value + certain, change)
+                after.append(value)
+            yield batch.assign(before=before, after=after)
+
+    schema = StructType([*rows.schema]).add("before", "long").add("after", "long")
     in_order = rows.repartition(*run_keys).sortWithinPartitions(*run_keys, "seq")
     return in_order.mapInPandas(fold, schema)

@@ -155,10 +155,11 @@ def status_matrix(orders: DataFrame, payments: DataFrame) -> DataFrame:
         *domain_order("payment_status", PAYMENT_STATUSES),
     )
     return (
-        payments.withColumnRenamed("status", "payment_status")
+        payments.groupBy("order_id", F.col("status").alias("payment_status"))
+        .count()
         .join(keyed_orders(orders).withColumnRenamed("status", "order_status"), "order_id")
         .groupBy("order_status", "payment_status")
-        .agg(F.count("*").alias("payment_count"))
+        .agg(F.sum("count").alias("payment_count"))
         .withColumn("position", F.row_number().over(declared_order))
     )
 

@@ -85,13 +85,16 @@ def approx_category_buyers(
 ) -> DataFrame:
     """Roughly how many different customers bought from each category's subtree.
 
-    Buyers are sketched once per category; the sketches, not the purchases, go up the tree.
+    Buyers are sketched once per product; the sketches, not the purchases, go on to its category and
+    up the tree.
     """
     own = (
         purchases(lines, orders)
+        .groupBy("product_id")
+        .agg(F.count("*").alias("lines"), distinct_sketch("customer_id").alias("buyers"))
         .join(keyed_products(products), "product_id")
         .groupBy(F.col("category_id").alias("id"))
-        .agg(F.count("*").alias("lines"), distinct_sketch("customer_id").alias("buyers"))
+        .agg(F.sum("lines").alias("lines"), F.hll_union_agg("buyers").alias("buyers"))
     )
     return (
         ancestor_pairs(categories)
