@@ -1,0 +1,58 @@
+import pytest
+
+from tests.support.compare import assert_matches_sql, tuples
+from tests.support.shops import table_of, worked_example, write_shop
+from tillbook import Dataset
+from tillbook.plans import end_to_end, load, orders, seed, stock
+from tillbook.schema import STORED_TABLES
+from tillbook.sql import statement
+
+LARGEST_INT = 2**31 - 1
+HUGE_TOTAL = 200_000_000
+
+
+@pytest.fixture(scope="module")
+def outgrown_dir(tmp_path_factory) -> str:
+    """A shop in which every row fits its types but one order's and one product's sums don't."""
+    deliveries = [(1, "in", LARGEST_INT), (2, "in", LARGEST_INT)]
+    outgrown = {
+        "order_lines": table_of("id quantity unit_price", (1, 1_000, HUGE_TOTAL // 1_000)),
+        "stock_movements": table_of("id kind quantity", *deliveries),
+        "movement_feed": table_of("seq kind quantity", *deliveries),
+    }
+    return write_shop(tmp_path_factory.mktemp("outgrown"), **worked_example() | outgrown)
+
+
+def largest(spark, folder: str, table: str, column: str):
+    return max(tuples(Dataset.open(spark, folder)[table], column))[0]
+
+
+def test_a_run_stores_sums_that_outgrow_their_types(spark, outgrown_dir, output_dir, caplog):
+    figures = end_to_end.run_end_to_end(spark, outgrown_dir, output_dir)
+    assert_matches_sql(figures, outgrown_dir, statement("plans", "end_to_end"))
+    assert largest(spark, output_dir, "sales_orders", "total") == HUGE_TOTAL
+    assert largest(spark, output_dir, "products", "stock") == 2 * LARGEST_INT
+    assert "sales_orders.total needs a wider type" in caplog.text
+    for table in STORED_TABLES:
+        load.require_declared_schema(Dataset.open(spark, output_dir), table)
+
+
+def test_a_rebuilt_payment_is_as_wide_as_its_order(spark, outgrown_dir, output_dir):
+    seed.rebuild_derived_tables(spark, outgrown_dir, output_dir)
+    assert largest(spark, output_dir, "payments", "amount") == HUGE_TOTAL
+
+
+@pytest.mark.parametrize(
+    ("job", "opening"), [(stock.reconcile_stock, 0), (stock.book_inbound_deliveries, 5)]
+)
+def test_stock_is_widened_only_if_needed(spark, outgrown_dir, example_dir, tmp_path, job, opening):
+    wide, plain = str(tmp_path / "wide"), str(tmp_path / "plain")
+    job(spark, outgrown_dir, wide)
+    assert largest(spark, wide, "products", "stock") == opening + 2 * LARGEST_INT
+    job(spark, example_dir, plain)
+    assert ("stock", "int") in Dataset.open(spark, plain)["products"].dtypes
+
+
+def test_recomputing_totals_on_their_own_refuses_instead(spark, outgrown_dir, output_dir):
+    orders.recompute_order_totals(spark, outgrown_dir, output_dir)
+    assert Dataset.open(spark, output_dir).version == 0

@@ -70,5 +70,6 @@ def merge_duplicate_customers(
 def _superseded_reviews(reviews: DataFrame, survivors: DataFrame) -> DataFrame:
     pair = ["product_id", "survivor_id"]
     affected = reviews.join(survivors, "customer_id")
-    latest = affected.groupBy(*pair).agg(F.max_by("id", F.struct("reviewed_at", "id")).alias("kept"))
-    return join_summary(affected, latest, pair).where("id <> kept").select(*reviews.columns)
+    latest = F.max_by("id", F.struct("reviewed_at", "id"))
+    kept = affected.groupBy(*pair).agg(latest.alias("kept"))
+    return join_summary(affected, kept, pair).where("id <> kept").select(*reviews.columns)

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.groups import union_all
-from tillbook.operators.mutation import update_from
-from tillbook.plans.orders import with_line_totals
+from tillbook.plans.orders import store_line_totals
 from tillbook.plans.publish import cluster_tables, write_standard_reports
-from tillbook.plans.stock import OVERDRAWN
+from tillbook.plans.stock import OVERDRAWN, store_stock
 from tillbook.quality.integrity import integrity_tests
 from tillbook.reports.inventory import ledger_nets
+from tillbook.reports.sales import keyed_products
 from tillbook.schema import STORED_TABLES
 from tillbook.sources.dataset import Dataset, Draft
 from tillbook.sources.literal import literal_rows
-from tillbook.sources.scratch import materialize, output_folder
+from tillbook.sources.scratch import materialize, output_folder, scratch_scope
 
 STAGE_LOG = "finished_stages"
 TEST_RESULTS = "integrity_results"
@@ -43,7 +43,8 @@ def run_end_to_end(
         if stage_no <= finished:
             continue
         draft = state.draft(output.root)
-        entry = (stage_no, name, stage(draft))
+        with scratch_scope():
+            entry = (stage_no, name, stage(draft))
         record = draft.replace if stage_no == 1 else draft.append
         record(STAGE_LOG, literal_rows(spark, [entry], "stage_no int, stage string, figure long"))
         state = draft.publish(run_over=run, stages_finished=stage_no)
@@ -58,9 +59,7 @@ def _load(draft: Draft) -> int:
 
 def _totals(draft: Draft) -> int:
     """Set each order's total to the sum of its lines. Counts the totals that changed."""
-    orders = materialize(with_line_totals(draft["sales_orders"], draft["order_lines"]))
-    draft.replace("sales_orders", orders)
-    return orders.where(F.col("total") != F.col("old_total")).count()
+    return store_line_totals(draft).where(F.col("total") != F.col("old_total")).count()
 
 
 def _reports(draft: Draft) -> int:
@@ -71,12 +70,11 @@ def _reports(draft: Draft) -> int:
 
 def _stock(draft: Draft) -> int:
     """Set stock to the ledger's net, unless any net is negative. Counts the negative ones."""
-    products = draft["products"]
-    nets = materialize(ledger_nets(draft["stock_movements"]).withColumnRenamed("product_id", "id"))
-    negative = nets.where(F.col("ledger_net") < 0).join(products, "id", "left_semi")
-    overdrawn = draft.replace(OVERDRAWN, negative.withColumnRenamed("id", "product_id")).count()
+    nets = materialize(ledger_nets(draft["stock_movements"]))
+    known = nets.join(keyed_products(draft["products"]), "product_id", "left_semi")
+    overdrawn = draft.replace(OVERDRAWN, known.where(F.col("ledger_net") < 0)).count()
     if overdrawn == 0:
-        draft.replace("products", update_from(products, nets, "id", stock=F.col("ledger_net")))
+        store_stock(draft, nets, F.col("ledger_net"))
     return overdrawn
 
 

@@ -44,15 +44,14 @@ def load_shop(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 def require_declared_schema(source: Dataset, table: Table) -> None:
     """Raise ``SchemaMismatch``, since reading alone would turn a missing column into nulls."""
-    folders = source.tables[table.name].folders
-    if not folders:
+    declared = source.tables[table.name]
+    if not declared.folders:
         return
-    stored = source.spark.read.option("mergeSchema", True).parquet(*folders)
-    found = dict(stored.dtypes)
+    found = dict(source.spark.read.option("mergeSchema", True).parquet(*declared.folders).dtypes)
     faults = [
-        f"{field.name} is {found.get(field.name, 'missing')}, not {field.type.simpleString()}"
-        for field in table.fields
-        if found.get(field.name) != field.type.simpleString()
+        f"{field.name} is {found.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
+        for field in declared.schema
+        if found.get(field.name) != field.dataType.simpleString()
     ]
     if faults:
         raise SchemaMismatch(f"{table.name}: {'; '.join(faults)}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import from_cents
 from tillbook.functions.rules import breaks_a_rule, names_where, row_rules, rule_name
 from tillbook.operators.constraints import report_refusal
-from tillbook.operators.mutation import highest_id
+from tillbook.operators.mutation import highest_id, make_room
 from tillbook.operators.ordered import number_rows
 from tillbook.reports.sales import keyed_orders, order_sums
 from tillbook.schema import MONEY, ORDER_UPDATES
@@ -26,6 +26,14 @@ def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return orders.join(sums, "id", "left").withColumns(totals).drop("cents")
 
 
+def store_line_totals(draft: Draft) -> DataFrame:
+    """Store and return a draft's orders ``with_line_totals``, however large those are."""
+    orders = materialize(with_line_totals(draft["sales_orders"], draft["order_lines"]))
+    make_room(draft, "sales_orders", "total", orders)
+    draft.replace("sales_orders", orders)
+    return orders
+
+
 def recompute_order_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:

@@ -11,8 +11,9 @@ from tillbook.functions.money import AMOUNT, amount_sum
 from tillbook.functions.terms import is_inbound
 from tillbook.operators.constraints import dataset_violations, refuse_if_any
 from tillbook.operators.groups import union_all
+from tillbook.operators.mutation import make_room
 from tillbook.operators.ordered import number_rows
-from tillbook.plans.orders import with_line_totals
+from tillbook.plans.orders import store_line_totals, with_line_totals
 from tillbook.schema import ORDER_AUDIT, STORED_TABLES
 from tillbook.session import concurrently
 from tillbook.sources.dataset import Dataset, Draft, read_tables
@@ -59,7 +60,8 @@ def seed_shop(
         }
     )
     lines = generators.generate_order_lines(draft["sales_orders"], draft["products"], seed)
-    draft.replace("order_lines", number_rows(materialize(lines), ["order_id", "line_no"]))
+    lines = draft.replace("order_lines", number_rows(materialize(lines), ["order_id", "line_no"]))
+    draft.replace("sales_orders", with_line_totals(draft["sales_orders"], lines))
     _derive_tables(draft, seed, now, gapless=True)
     refuse_if_any(draft.replace(VIOLATIONS, dataset_violations(draft, STORED_TABLES)), "the seed")
     return _seed_summary(draft.publish())
@@ -80,6 +82,8 @@ def rebuild_derived_tables(
 ) -> DataFrame:
     """Rebuild totals, payments, the ledger and reviews together, and return control figures."""
     draft = Dataset.open(spark, data_dir).draft(output_dir)
+    orders = store_line_totals(draft)
+    make_room(draft, "payments", "amount", orders.withColumnRenamed("total", "amount"))
     _derive_tables(draft, seed, now)
     shop = draft.publish()
 
@@ -100,8 +104,7 @@ def rebuild_derived_tables(
 
 def _derive_tables(draft: Draft, seed: int, now: datetime, gapless: bool = False) -> None:
     """In a ``gapless`` shop, as a generated one is, most new ids follow from existing ones."""
-    lines, products = draft["order_lines"], draft["products"]
-    orders = draft.replace("sales_orders", with_line_totals(draft["sales_orders"], lines))
+    orders, lines, products = draft["sales_orders"], draft["order_lines"], draft["products"]
 
     def payments() -> DataFrame:
         paid = derived.derive_payments(orders, seed)

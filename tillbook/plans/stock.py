@@ -4,18 +4,18 @@ The feed rows that have been booked are listed in ``booked_movements``, in the s
 ledger rows they became. So no rerun, and neither job after the other, books a row twice.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.rules import breaks_a_rule, names_where, row_rules, rule_name
 from tillbook.functions.terms import is_inbound, stock_change
-from tillbook.operators.constraints import ConstraintViolation, report_refusal
+from tillbook.operators.constraints import report_refusal
 from tillbook.operators.groups import join_summary
-from tillbook.operators.mutation import highest_id, insert_rows, update_from
+from tillbook.operators.mutation import fitting_schema, highest_id, insert_rows, make_room
 from tillbook.operators.ordered import RunningSum, number_rows, ordered_groups
 from tillbook.reports.inventory import ledger_nets
 from tillbook.reports.sales import keyed_products
-from tillbook.schema import ID, INT, MOVEMENT_FEED, STOCK_MOVEMENTS
+from tillbook.schema import ID, MOVEMENT_FEED, STOCK_MOVEMENTS
 from tillbook.sources.dataset import Dataset, Draft
 from tillbook.sources.scratch import materialize
 from tillbook.synthetic.derived import derive_sale_movements
@@ -26,6 +26,14 @@ OVERDRAWN = "overdrawn_products"
 QUARANTINE = "movement_feed_quarantine"
 
 
+def store_stock(draft: Draft, nets: DataFrame, new_stock: Column) -> None:
+    """Set the stock of the products in ``nets`` to an expression over their ``ledger_net``."""
+    products = draft["products"].join(nets.withColumnRenamed("product_id", "id"), "id", "left")
+    products = products.withColumn("stock", F.coalesce(new_stock, "stock"))
+    make_room(draft, "products", "stock", products)
+    draft.replace("products", products)
+
+
 def reconcile_stock(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -35,9 +43,8 @@ def reconcile_stock(
     next to ``products_candidate`` and ``overdrawn_products``.
     """
     shop = Dataset.open(spark, data_dir)
-    products = shop["products"]
     nets = ledger_nets(shop["stock_movements"]).withColumnRenamed("product_id", "id")
-    merged = materialize(products.join(nets, "id", "left"))
+    merged = materialize(shop["products"].join(nets, "id", "left"))
     new_stock = F.coalesce("ledger_net", "stock")
     outcome = keyed_products(merged).select(
         "product_id",
@@ -48,12 +55,11 @@ def reconcile_stock(
     )
 
     draft = shop.draft(output_dir)
-    candidate = merged.withColumn("stock", new_stock.try_cast(INT)).select(*products.columns)
+    candidate = merged.withColumn("stock", new_stock)
+    candidate = candidate.to(fitting_schema(shop, "products", "stock", candidate))
     draft.replace_all({CANDIDATE: candidate, OVERDRAWN: outcome.where("overdrawn")})
     applied = draft[OVERDRAWN].isEmpty()
     if applied:
-        if too_large := draft[CANDIDATE].where(F.col("stock").isNull()).first():
-            raise ConstraintViolation(f"the ledger net of product {too_large.id} is too large")
         draft.rename(CANDIDATE, "products")
     draft.publish()
     if not applied:
@@ -176,7 +182,5 @@ def _book(draft: Draft, movements: DataFrame) -> DataFrame:
             BOOKED: numbered.select("seq", F.col("id").alias("movement_id")),
         }
     )
-    nets = ledger_nets(numbered).withColumnRenamed("product_id", "id")
-    moved = update_from(draft["products"], nets, "id", stock=F.col("stock") + F.col("ledger_net"))
-    draft.replace("products", moved)
+    store_stock(draft, ledger_nets(numbered), F.col("stock") + F.col("ledger_net"))
     return numbered

@@ -9,7 +9,7 @@ the previous version as it was. Tables that a job doesn't touch are listed, not
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
@@ -141,9 +141,13 @@ class Draft(Dataset):
     def merge_last(self, name: str, count: int) -> None:
         """Rewrite the last ``count`` folders of an appended table as one, in full-sized files."""
         table = self.tables[name]
-        recent = _read(self.spark, TableFiles(table.folders[-count:], table.schema))
+        recent = _read(self.spark, replace(table, folders=table.folders[-count:]))
         merged = self._write(name, recent.hint("rebalance"))
-        self.tables[name] = TableFiles(table.folders[:-count] + merged.folders, table.schema)
+        self.tables[name] = replace(table, folders=table.folders[:-count] + merged.folders)
+
+    def widen(self, name: str, schema: StructType) -> None:
+        """Give a table larger number types. Parquet reads the existing files in them unchanged."""
+        self.tables[name] = replace(self.tables[name], schema=schema)
 
     def rename(self, name: str, new_name: str) -> None:
         """Put a table in the place of another without rewriting it."""
@@ -166,10 +170,10 @@ class Draft(Dataset):
         return self.tables[name].folders if name in self else ()
 
     def _write(self, name: str, rows: DataFrame, layout: Layout | None = None) -> TableFiles:
-        """Write to a new folder. A declared table gets exactly its declared columns and types."""
+        """Write to a new folder. A declared table keeps exactly its columns and their types."""
         if name in DECLARED_SCHEMAS:
-            declared = DECLARED_SCHEMAS[name]
-            rows = rows.select(*declared.names).to(declared)
+            schema = self.tables[name].schema if name in self else DECLARED_SCHEMAS[name]
+            rows = rows.select(*schema.names).to(schema.toNullable())
         folder = f"{self.root}/{name}/v{self.version}-{uuid4().hex[:12]}"
         (layout(rows) if layout else rows.write).parquet(folder)
         return TableFiles((folder,), rows.schema)
