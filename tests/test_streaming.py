@@ -130,6 +130,26 @@ def test_a_late_row_is_decided_on_arrival_and_a_repeat_is_not(spark, tmp_path, o
     assert bag(decisions) == bag([(1, 1, True, 3), (3, 1, True, 13), (2, 1, True, 7)])
 
 
+def test_a_payment_waits_only_until_its_order_arrives(spark, tmp_path, output_dir):
+    payments = table_of(
+        "id order_id status paid_at",
+        (1, 1, "succeeded", "2024-01-03"),
+        (2, 1, "succeeded", "2024-01-03 00:00:00.000001"),
+        (3, 2, "succeeded", "2024-01-01"),
+        (4, 2, "failed", "2024-01-01"),
+    )
+    folder = write_shop(tmp_path / "shop", payments=payments)
+
+    def matched_and_waiting() -> list[list[int]]:
+        matched = orders.stream_payment_matching(spark, folder, output_dir)
+        waiting = Dataset.open(spark, output_dir)[orders.WAITING]
+        return [sorted(row.payment_id for row in rows.collect()) for rows in (matched, waiting)]
+
+    assert matched_and_waiting() == [[], [1, 2, 3]]
+    deliver(folder, "sales_orders", table_of("id ordered_at", (1, "2024-01-01")))
+    assert matched_and_waiting() == [[1], [3]]
+
+
 def test_a_long_stream_keeps_its_log_whole_in_few_folders(spark, tmp_path, output_dir, monkeypatch):
     monkeypatch.setattr(runner, "FOLDERS_PER_MERGE", 3)
     for seq in range(13):

@@ -1,6 +1,5 @@
 """Streams that follow orders: their status changes, their totals and their payments."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +10,9 @@ from tillbook.functions.money import AMOUNT, amount_sum, from_cents
 from tillbook.functions.rules import breaks_a_rule
 from tillbook.operators.groups import join_summary, rows_concerned
 from tillbook.operators.ordered import Previous, ordered_groups
-from tillbook.quality.statistics import approx_frequent_keys
 from tillbook.reports.revenue import cumulative_revenue, month_totals
 from tillbook.reports.sales import keyed_orders, order_sums
 from tillbook.schema import ORDER_UPDATES
-from tillbook.session import shuffle_partitions
 from tillbook.sources.dataset import Draft
 from tillbook.sources.scratch import materialize
 from tillbook.streaming.runner import Pace, StreamJob, first_deliveries
@@ -25,6 +22,8 @@ STATUSES = "order_statuses"
 TOTALS = "order_totals"
 REVENUE = "monthly_revenue"
 MATCHES = "payment_matches"
+PLACED = "placed_orders"
+WAITING = "waiting_payments"
 
 
 def status_transitions(updates: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -123,23 +122,10 @@ def stream_monthly_revenue(
     return job.run(lines, apply_batch)[REVENUE].orderBy("month")
 
 
-def timely_payments(
-    orders: DataFrame,
-    payments: DataFrame,
-    within: timedelta,
-    hot_orders: Sequence[int] = (),
-    salts: int = 1,
-) -> DataFrame:
-    """Successful payments made soon after their order. A hot order is joined ``salts`` ways."""
-    ways = F.when(F.col("order_id").isin(*hot_orders), salts).otherwise(1)
-    every_salt = F.explode(F.sequence(F.lit(0), ways - 1)).alias("salt")
-    own_salt = F.pmod(F.hash("id"), ways).alias("salt")
-    placed = keyed_orders(orders).select("order_id", every_salt, "customer_id", "ordered_at")
+def timely_payments(paired: DataFrame, within: timedelta) -> DataFrame:
+    """Out of payments that are paired with their orders, those made soon after the order."""
     return (
-        payments.where(F.col("status") == "succeeded")
-        .select("order_id", own_salt, F.col("id").alias("payment_id"), "amount", "paid_at")
-        .join(placed, ["order_id", "salt"])
-        .withColumn("delay_us", micros_apart("paid_at", "ordered_at"))
+        paired.withColumn("delay_us", micros_apart("paid_at", "ordered_at"))
         .where(F.col("delay_us").between(0, micros(within)))
         .select("payment_id", "order_id", "customer_id", "amount", "delay_us")
     )
@@ -154,18 +140,28 @@ def stream_payment_matching(
 ) -> DataFrame:
     """Match successful payments to their orders as either arrives, and return the matches.
 
-    Both sides wait in the join's state for as long as it takes. Orders that dominate the payments
-    at the first start are salted over all partitions; the choice is kept, as it keys the state.
+    A payment stays in ``waiting_payments`` only until its order comes, however long that takes.
+    Spark's own join of two streams would keep every payment for good, and couldn't split an order
+    that has a large share of them.
     """
     job = StreamJob("payment_matching", spark, data_dir, output_dir, pace)
-    orders, payments = job.read("sales_orders"), job.read("payments")
-
-    def choose_salts(output: Draft) -> None:
-        frequent = approx_frequent_keys(job.shop["payments"], "order_id")
-        output.notes["hot_orders"] = [row.key_id for row in frequent.collect()]
-        output.notes["salts"] = shuffle_partitions(spark)
+    placed = keyed_orders(job.read("sales_orders")).select("order_id", "customer_id", "ordered_at")
+    paid = (
+        job.read("payments")
+        .where(F.col("status") == "succeeded")
+        .select(F.col("id").alias("payment_id"), "order_id", "amount", "paid_at")
+    )
+    arrivals = placed.unionByName(paid, allowMissingColumns=True)
+    tables = {PLACED: placed, WAITING: paid, MATCHES: timely_payments(arrivals, within)}
+    job.start_output({name: rows.schema.toDDL() for name, rows in tables.items()})
 
-    columns = timely_payments(orders, payments, within).schema.toDDL()
-    notes = job.start_output({MATCHES: columns}, choose_salts).notes
-    matches = timely_payments(orders, payments, within, notes["hot_orders"], notes["salts"])
-    return job.run(matches, lambda batch, output: output.append(MATCHES, batch))[MATCHES]
+    def apply_batch(batch: DataFrame, output: Draft) -> None:
+        has_order = F.col("ordered_at").isNotNull()
+        output.append(PLACED, batch.where(has_order).select(*placed.columns))
+        unmatched = batch.where(~has_order).select(*paid.columns).unionByName(output[WAITING])
+        orders = rows_concerned(output[PLACED], unmatched, ["order_id"])
+        paired = materialize(join_summary(unmatched, orders, ["order_id"], "left"))
+        output.append(MATCHES, timely_payments(paired, within))
+        output.replace(WAITING, paired.where(~has_order).select(*paid.columns))
+
+    return job.run(arrivals, apply_batch)[MATCHES]
