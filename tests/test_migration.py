@@ -15,7 +15,7 @@ from tillbook.sql import statement
 
 # Made-up comments that a careless CSV dialect would change.
 TRICKY_TEXTS = [None, "", " ", '"', '""', '"a', 'a"', "a,b", "\\", '\\"', "\\.", "\\N", "#a", " a "]
-TRICKY_TEXTS += ["\n", "\r", "a\r\nb", "a\rb", "\t", "﻿a", " ", "null", "😀"]
+TRICKY_TEXTS += ["\n", "\r", "a\r\nb", "a\rb", "\t", "\ufeffa", "\u2028", "null", "😀"]
 
 
 def write_csv_dump(folder: Path, **bodies: str) -> str:
@@ -58,6 +58,7 @@ def test_values_are_read_as_the_database_spells_them(spark, tmp_path, output_dir
 
 @pytest.mark.parametrize("line", ["1,1,1,many,5.00", "1,1,1"], ids=["bad value", "short row"])
 def test_a_damaged_dump_publishes_nothing(spark, tmp_path, output_dir, line):
+    # The damaged lines are made up for the test.
     with pytest.raises(Exception, match="cantidad is no int: many|FAILED_READ_FILE"):
         import_dump(spark, write_csv_dump(tmp_path, detalle_pedidos=line), output_dir)
     assert Dataset.open(spark, output_dir).version == 0

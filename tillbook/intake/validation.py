@@ -60,7 +60,8 @@ def _broken_references(offers: DataFrame, shop: Tables) -> DataFrame:
     parents = sorted({link.references for table in INTAKE_TARGETS for link in table.foreign_keys})
     known = union_all(shop[name].select(F.lit(name).alias("parent"), "id") for name in parents)
     references = values.offered_values(offers, lambda field: field.references)
-    wanted = values.with_finding(references, "id", parse_value(F.col("text"), ID))
+    readable = values.with_finding(references, "id", parse_value(F.col("text"), ID))
+    wanted = materialize(readable.select(*ORIGIN, "column_name", "parent", "id"))
     found = rows_concerned(known, wanted, ["parent", "id"])
     missing = join_summary(wanted, found, ["parent", "id"], "left_anti")
     return missing.withColumn("rule", _rule_of_column("reference"))

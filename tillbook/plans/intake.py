@@ -37,8 +37,9 @@ def append_intake_batches(
 
     draft = shop.draft(output_dir)
     additions = {table.name: offered_to(table, accepted, "id") for table in INTAKE_TARGETS}
-    draft.append_all(additions | {REJECTED: _rejected_rows(offers, breaches)})
-    decisions = draft.append(DECIDED, statement_outcomes(offers, breaches, accepted))
+    additions[REJECTED] = _rejected_rows(offers, breaches)
+    additions[DECIDED] = statement_outcomes(offers, breaches, accepted)
+    decisions = draft.append_all(additions)[DECIDED]
     draft.publish()
     return decisions
 

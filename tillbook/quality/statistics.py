@@ -1,6 +1,8 @@
 """Column statistics and the keys that dominate a table, exact and approximate."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,41 +30,54 @@ WATCHED_KEYS = (
 _COUNTERS_PER_KEY = 20
 
 
+class _TableColumn(NamedTuple):
+    number: int
+    table: str
+    field: T.StructField
+
+
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact rows, nulls, distinct values, minimum and maximum of every column.
 
     Each column is read once and unpivoted into one row per cell. All text shares one shuffle by
     value, and all other types share another, as longs that sort the same way.
     """
-    spark = next(iter(tables.values())).sparkSession
-    columns, texts, numbers = [], [], []
-    for name, rows in tables.items():
-        numbered = list(enumerate(rows.schema, start=len(columns)))
-        columns += [(n, name, field.name, field.dataType.typeName()) for n, field in numbered]
-        texts += _cells(rows, {n: F.col(f.name) for n, f in numbered if f.dataType == TEXT})
-        numbers += _cells(rows, {n: _as_number(f) for n, f in numbered if f.dataType != TEXT})
-
-    profiles = [
-        profile(union_all(cells))
-        for profile, cells in ((_profile_texts, texts), (_profile_numbers, numbers))
-        if cells
-    ]
-    described = literal_rows(
-        spark, columns, "column_no int, table_name string, column_name string, type string"
-    )
-    counts = ["row_count", "null_count", "distinct_count"]
-    return (
-        described.join(union_all(profiles), "column_no", "left")
-        .fillna(0, counts)
-        .select("table_name", "column_name", *counts, _shown("min_value"), _shown("max_value"))
-    )
+    columns, profiles = _all_columns(tables), []
+    if texts := [column for column in columns if column.field.dataType == TEXT]:
+        profiles.append(_profile_texts(_cells(tables, texts, _as_text)))
+    if others := [column for column in columns if column.field.dataType != TEXT]:
+        profiles.append(_profile_numbers(_cells(tables, others, _as_number)))
+    extremes = {extreme: _shown(extreme) for extreme in ("min_value", "max_value")}
+    return _per_column(tables, union_all(profiles)).withColumns(extremes).drop("type")
+
+
+def _all_columns(tables: Mapping[str, DataFrame]) -> list[_TableColumn]:
+    fields = [(name, field) for name, rows in tables.items() for field in rows.schema]
+    return [_TableColumn(number, *field) for number, field in enumerate(fields)]
+
+
+def _cells(
+    tables: Mapping[str, DataFrame],
+    columns: Sequence[_TableColumn],
+    value_of: Callable[[T.StructField], Column],
+) -> DataFrame:
+    """One ``(column_no, value)`` row per cell of some columns, from one scan of each table."""
+    cells = []
+    for name, own in groupby(columns, key=lambda column: column.table):
+        pairs = [part for column in own for part in (F.lit(column.number), value_of(column.field))]
+        cell = F.stack(F.lit(len(pairs) // 2), *pairs).alias("column_no", "value")
+        cells.append(tables[name].select(cell))
+    return union_all(cells)
 
 
-def _cells(rows: DataFrame, values: Mapping[int, Column]) -> list[DataFrame]:
-    """A table of ``(column_no, value)`` rows, in a list that is empty if there are no columns."""
-    pairs = [part for column_no, value in values.items() for part in (F.lit(column_no), value)]
-    cell = F.stack(F.lit(len(values)), *pairs).alias("column_no", "value")
-    return [rows.select(cell)] if values else []
+def _per_column(tables: Mapping[str, DataFrame], measured: DataFrame) -> DataFrame:
+    """Measures under their column's name and type. The columns of an empty table count 0."""
+    described = literal_rows(
+        measured.sparkSession,
+        [(n, name, one.name, one.dataType.typeName()) for n, name, one in _all_columns(tables)],
+        "column_no int, table_name string, column_name string, type string",
+    )
+    return described.join(measured, "column_no", "left").drop("column_no").fillna(0)
 
 
 def _profile_texts(cells: DataFrame) -> DataFrame:
@@ -100,6 +115,10 @@ def _profile_numbers(cells: DataFrame) -> DataFrame:
     )
 
 
+def _as_text(field: T.StructField) -> Column:
+    return F.col(field.name).cast("string")
+
+
 def _as_number(field: T.StructField) -> Column:
     value = F.col(field.name)
     match field.dataType:
@@ -121,7 +140,6 @@ def _shown(extreme: str) -> Column:
         .when(column_type == "decimal", from_cents(number).cast("string"))
         .when(column_type == "boolean", (number == 1).cast("string"))
         .otherwise(F.col(extreme))
-        .alias(extreme)
     )
 
 
@@ -138,16 +156,9 @@ def run_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_statistics(keys: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, distinct values and the largest group of every column, from one shuffle."""
-    spark = next(iter(keys.values())).sparkSession
-    columns, cells = [], []
-    for name, rows in keys.items():
-        numbered = list(enumerate(rows.columns, start=len(columns)))
-        columns += [(n, name, column) for n, column in numbered]
-        cells += _cells(rows, {n: F.col(column).cast("string") for n, column in numbered})
-
     size, is_null = F.col("count"), F.col("value").isNull()
     measured = (
-        union_all(cells)
+        _cells(keys, _all_columns(keys), _as_text)
         .groupBy("column_no", "value")
         .count()
         .groupBy("column_no")
@@ -158,8 +169,7 @@ def key_statistics(keys: Mapping[str, DataFrame]) -> DataFrame:
             F.max(F.when(~is_null, size)).alias("largest_group"),
         )
     )
-    described = literal_rows(spark, columns, "column_no int, table_name string, column_name string")
-    return described.join(measured, "column_no", "left").drop("column_no").fillna(0)
+    return _per_column(keys, measured).drop("type")
 
 
 def approx_column_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Revenue over time. Cancelled orders don't count, and months without sales have no row.
 
-The windows here run over months that are already aggregated, so the calendar bounds them.
+The windows here see one row per month or per country, since the sales are aggregated before them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window

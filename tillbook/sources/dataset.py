@@ -120,6 +120,7 @@ class Draft(Dataset):
         return self[name]
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """``replace`` several tables side by side."""
         concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -128,8 +129,10 @@ class Draft(Dataset):
         self.tables[name] = TableFiles(self._folders(name) + added.folders, added.schema)
         return _read(self.spark, added)
 
-    def append_all(self, tables: Mapping[str, DataFrame]) -> None:
-        concurrently(self.spark, lambda name: self.append(name, tables[name]), tables)
+    def append_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """``append`` to several tables side by side."""
+        added = concurrently(self.spark, lambda name: self.append(name, tables[name]), tables)
+        return dict(zip(tables, added, strict=True))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert ``rows``, one per non-null ``key``, in place of stored rows with the same key."""
