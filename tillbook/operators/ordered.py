@@ -92,6 +92,7 @@ def ordered_groups(
     key: str | None,
     order: Sequence[Column | str],
     computed_from: DataFrame | None = None,
+    min_block_rows: int = _DEFAULT_MIN_BLOCK_ROWS,
 ) -> OrderedGroups:
     """Prepare ``rows`` for window functions by ``key`` (``None``: all rows) in ascending ``order``.
 
@@ -101,7 +102,7 @@ def ordered_groups(
     """
     keys = (key,) if key else ()
     row_count = (rows if computed_from is None else computed_from).count()
-    block_rows = _block_rows(rows.sparkSession, row_count)
+    block_rows = _block_rows(rows.sparkSession, row_count, min_block_rows)
     if row_count > block_rows:
         rows = rows if computed_from is None else materialize(rows)
         placed = rows.withColumn(_POSITION, _as_struct([*keys, *order]))
@@ -221,9 +222,9 @@ class Next:
         )
 
 
-def _block_rows(spark: SparkSession, row_count: int) -> int:
+def _block_rows(spark: SparkSession, row_count: int, min_block_rows: int) -> int:
     """The size that gives each shuffle partition a few blocks, within the limits set above."""
-    smallest = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(_DEFAULT_MIN_BLOCK_ROWS)))
+    smallest = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(min_block_rows)))
     even = row_count // (_BLOCKS_PER_PARTITION * shuffle_partitions(spark))
     return max(min(even, _MAX_BLOCK_ROWS), smallest, row_count // MAX_BLOCKS)
 

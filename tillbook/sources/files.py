@@ -50,12 +50,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create(spark, path, text.encode("utf-8"))
+
+
+def create(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears whole or not at all. An existing file is never replaced."""
     file_system, location = _locate(spark, path)
     _, unfinished = _locate(spark, f"{path}.{uuid4().hex}.unfinished")
     stream = file_system.create(unfinished, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(unfinished, location):

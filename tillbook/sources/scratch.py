@@ -7,7 +7,8 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.sources import files
 
@@ -37,12 +38,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Being Parquet, the table also lets
     each later reader skip columns and row groups, and tells the planner its true size.
     """
+    return _write(rows)[0]
+
+
+class Passes:
+    """The successive states of a loop. Each is removed once the next one has been written."""
+
+    def __init__(self) -> None:
+        self._folder: files.TemporaryFolder | None = None
+
+    def materialize(self, rows: DataFrame, unfinished: Column) -> tuple[DataFrame, int]:
+        """Store the next state, and count its ``unfinished`` rows in the same job."""
+        written = Observation()
+        stored, folder = _write(rows.observe(written, F.count_if(unfinished).alias("rows")))
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return stored, written.get["rows"]
+
+
+def _write(rows: DataFrame) -> tuple[DataFrame, files.TemporaryFolder]:
     spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path), folder
+
+
+def scratch_folder(spark: SparkSession) -> files.TemporaryFolder:
+    """A new shared folder that goes with the enclosing ``scratch_scope``, or the application."""
     folder = files.TemporaryFolder(spark, shared_folder(spark))
     if scope := _scope.get():
         scope.callback(folder.remove)
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return folder
 
 
 @contextmanager
