@@ -1,0 +1,72 @@
+"""Joins and samples by a key that may hold a third of all rows."""
+
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillbook.functions.draws import Draws
+from tillbook.session import shuffle_partitions
+from tillbook.sources.scratch import materialize
+
+# The most that a lookup table may measure and still be sent to every executor.
+MAX_BROADCAST_BYTES_SETTING = "spark.tillbook.maxBroadcastBytes"
+_DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
+_ROW_OVERHEAD_BYTES = 64
+
+
+def join_lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a stored ``table`` on ``key``, inner or left, with null equal to null.
+
+    The table is measured and broadcast if it is small. Otherwise each key's rows are salted by
+    ``spread_by``, a column that differs between them, and the table's rows go to the salts in use.
+    """
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(MAX_BROADCAST_BYTES_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))
+    table = table.withColumnRenamed(key, "_key")
+    same_key = F.col(key).eqNullSafe(F.col("_key"))
+    if _fits(table, limit):
+        return rows.join(F.broadcast(table), same_key, how).drop("_key")
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(spark)))
+    in_use = rows.select(key, salt.alias("_salt")).distinct()
+    copies = in_use.join(table, same_key).drop(key)
+    return rows.join(copies, same_key & (salt == F.col("_salt")), how).drop("_key", "_salt")
+
+
+def sample_per_group(rows: DataFrame, key: str, row_id: str, size: int, seed: int) -> DataFrame:
+    """Up to ``size`` random rows for each ``key``, numbered from 1 in ``pick``.
+
+    Groups are counted and thinned where they lie, so only a few times ``size`` rows of a group
+    are ever brought together.
+    """
+    counts = materialize(rows.groupBy(key).agg(F.count("*").alias("_rows")))
+    draw = Draws(seed, "group sample", row_id).fraction("order")
+    in_drawn_order = Window.partitionBy(key).orderBy(draw, F.xxhash64(*rows.columns))
+    return (
+        join_lookup(rows, counts, key, row_id)
+        .where(draw * F.col("_rows") < 2 * size + 16)
+        .select(*rows.columns, F.row_number().over(in_drawn_order).alias("pick"))
+        .where(F.col("pick") <= size)
+    )
+
+
+def take_rows(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """For each row of ``wanted`` (key, copies), that many copies of one row with that key."""
+    own_key, copies = (f"{name}_{uuid4().hex}" for name in wanted.columns)
+    return (
+        rows.withColumn(own_key, key)
+        .join(wanted.toDF(own_key, copies).where(F.col(copies) > 0), own_key)
+        .dropDuplicates([own_key])
+        .withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
+        .drop(own_key, copies)
+    )
+
+
+def _fits(table: DataFrame, limit: int) -> bool:
+    overhead = table.count() * _ROW_OVERHEAD_BYTES
+    if overhead > limit:
+        return False
+    content = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return overhead + (content or 0) <= limit
