@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.decontamination import find_contamination
 from tillbook.llm.exact_dedup import find_exact_duplicates
+from tillbook.llm.html_extraction import extract_main_text
 from tillbook.llm.language_id import identify_languages, train_language_identifier
+from tillbook.llm.language_model import perplexity, score_documents, train_language_model
 from tillbook.llm.mixing import Recipe, cycling_weights, plan_mix
+from tillbook.llm.quality import score_quality, train_quality_classifier
 from tillbook.llm.simhash import find_near_duplicates
 from tillbook.llm.text import in_fold
 from tillbook.llm.token_shards import read_token_shards, write_token_shards
@@ -23,6 +26,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is of good quality. A third is held out of training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = score_quality(docs, train_quality_classifier(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under bigrams and unigrams learned from six sevenths."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
+    model = train_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        perplexity().alias("perplexity"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays: the one with the largest id."""
     groups = find_exact_duplicates(read_table(spark, data_dir, "documents"))
@@ -69,6 +96,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", digits, "component_id")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, as plain text."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in a ten-word passage of the benchmark, and of which."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
