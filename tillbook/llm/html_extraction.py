@@ -46,6 +46,7 @@ _SURROUNDINGS = frozenset(
 )
 # Classes that describe the page, such as ``has-sidebar``, rather than name the element.
 _DESCRIPTIVE = re.compile(r"\.(has|with|no|tag|category)[-_][^.]*")
+_TABLE_PARTS = frozenset("caption thead tbody tfoot tr th td".split())
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
 
@@ -163,7 +164,7 @@ def _regions(pattern: Pattern, in_landmark: bool = False, is_root: bool = False)
         region.linked += part.linked
         region.own += part.own
         region.weight += part.weight
-        region.has_headline |= part.has_headline or tag == "h1" and part.own > 0
+        region.has_headline |= part.has_headline or tag == "h1" and (in_landmark or part.own > 0)
         region.has_landmark |= part.has_landmark
     if pattern.repeated and tag == "div" and len(parts) > 1 and not region.has_headline:
         region.weight *= _RECORD_WEIGHT
@@ -179,10 +180,11 @@ def _find_article(region: _Region) -> list[_Region]:
     while region.tag != "article" and region.parts:
         best = max(region.parts, key=lambda part: part.claim)
         others = sum(part.claim for part in region.parts) - best.claim
-        leaves_headline = region.has_headline and not best.has_headline
+        has_paragraphs = any(part.tag == "p" and part.own for part in region.parts)
+        is_inside = region.has_headline or has_paragraphs and not best.has_landmark
         is_only_landmark = best.has_landmark and sum(p.has_landmark for p in region.parts) == 1
         is_clear = is_only_landmark or best.claim >= 2 * others
-        if best.tag in PROSE_TAGS or leaves_headline or not is_clear:
+        if best.tag in PROSE_TAGS or is_inside and not best.has_headline or not is_clear:
             return _trimmed(region.parts, best)
         region = best
     return region.parts
@@ -201,7 +203,7 @@ def _trimmed(parts: list[_Region], best: _Region) -> list[_Region]:
 
 def _content(region: _Region, drop_template: bool) -> Iterator[Block]:
     """The blocks, without the lists of links and the template's boxes inside the article."""
-    is_box = region.tag not in PROSE_TAGS
+    is_box = region.tag not in PROSE_TAGS and region.tag not in _TABLE_PARTS
     is_menu = (is_box or region.tag in ("ul", "ol")) and 2 * region.linked > region.length
     if region.has_headline or not (is_menu or is_box and drop_template and not region.own):
         yield from region.blocks

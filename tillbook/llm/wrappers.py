@@ -21,8 +21,7 @@ TEXT, LINKS, PROSE, GROUP = "#text", "#links", "#prose", "#group"
 
 # Running text is written with these, in any order.
 PROSE_TAGS = frozenset(
-    """#text #links #prose p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption
-    table caption thead tbody tfoot tr th td""".split()
+    "#text #links #prose p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure".split()
 )
 
 # A start tag on the left ends the open elements on the right. Every block ends a paragraph.
