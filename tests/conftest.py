@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from tests.support.awkward import awkward_shop
 from tests.support.shops import worked_example, write_shop
 from tillbook import build_session
+from tillbook.operators.lookup import MAX_BROADCAST_BYTES_SETTING
 from tillbook.operators.ordered import MIN_BLOCK_ROWS_SETTING
 from tillbook.session import temporary_settings
 
@@ -32,6 +33,14 @@ def tiny_blocks(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def no_broadcasts(spark) -> Iterator[None]:
+    """Makes every lookup table count as too large to broadcast."""
+    settings = {MAX_BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
