@@ -1,19 +1,8 @@
 import os
-from collections.abc import Iterator
 
 import pytest
 
-from tillbook.llm.joins import MAX_BROADCAST_BYTES_SETTING
 from tillbook.llm.queries import TOKENIZER_FILE
-from tillbook.session import temporary_settings
-
-
-@pytest.fixture
-def no_broadcasts(spark) -> Iterator[None]:
-    """Makes every lookup table count as too large to broadcast."""
-    settings = {MAX_BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with temporary_settings(spark, settings):
-        yield
 
 
 @pytest.fixture(scope="session")

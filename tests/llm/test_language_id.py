@@ -44,7 +44,7 @@ def test_phrases_are_the_longest_matches(reference, texts):
 
 def test_only_letters_and_their_marks_are_parsed():
     assert letters_only("Él, 42 veces!! हिंदी".encode()) == " él veces हिंदी ".encode()
-    assert letters_only("12 _ ́ ² 😀".encode()) == letters_only(b"\xff") == b""
+    assert letters_only("12 _ \u0301 ² 😀".encode()) == letters_only(b"\xff") == b""
 
 
 def test_unseen_texts_get_their_language(spark, identifier):

@@ -9,13 +9,14 @@ from xxhash import xxh64_intdigest
 from tests.llm.support import components, documents, odd_texts, prose, spaced_words
 from tests.support.compare import bag, tuples
 from tillbook.llm import queries
-from tillbook.llm.components import connected_components, merge_labels
 from tillbook.llm.simhash import (
     drop_near_duplicates,
     find_near_duplicates,
     fingerprint,
     link_fingerprints,
+    merge_labels,
 )
+from tillbook.operators.components import connected_components
 from tillbook.sources.literal import literal_rows
 
 

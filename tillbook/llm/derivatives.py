@@ -185,7 +185,7 @@ def _text_of(body: bytes, headers: Headers) -> tuple[str | None, dict[str, objec
         text = body.decode(declared[1] if declared else "utf-8", "replace")
     except (LookupError, UnicodeError):
         text = body.decode(errors="replace")
-    text = text.removeprefix("﻿")
+    text = text.removeprefix("\ufeff")
     return _read_page(text) if "html" in content_type else (text, {})
 
 

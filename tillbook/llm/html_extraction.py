@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.draws import DEFAULT_SEED
-from tillbook.llm.joins import join_lookup, sample_per_group
+from tillbook.llm.picking import sample_per_group
 from tillbook.llm.tasks import chunks, map_batches, map_groups
 from tillbook.llm.text import utf8
 from tillbook.llm.wrappers import (
@@ -32,6 +32,7 @@ from tillbook.llm.wrappers import (
     generalise_all,
     page_pattern,
 )
+from tillbook.operators.lookup import join_lookup
 from tillbook.sources.scratch import materialize
 
 # Words in a tag name, class, id or role by which authors mark what surrounds an article.

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.draws import DEFAULT_SEED
-from tillbook.llm.joins import sample_per_group
+from tillbook.llm.picking import sample_per_group
 from tillbook.llm.suffix_automaton import PADDING, SuffixAutomaton
 from tillbook.llm.tasks import from_text, map_groups
 from tillbook.llm.text import utf8

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.draws import DEFAULT_SEED, Draws
-from tillbook.llm.joins import join_lookup, take_rows
+from tillbook.llm.picking import take_rows
 from tillbook.llm.text import row_key, text_or_empty, word_count
+from tillbook.operators.lookup import join_lookup
 from tillbook.operators.ordered import RunningSum, number_rows, ordered_groups
 from tillbook.sources.scratch import materialize
 

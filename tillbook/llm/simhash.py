@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillbook.llm.components import connected_components, merge_labels
-from tillbook.llm.joins import join_lookup, take_rows
+from tillbook.llm.picking import take_rows
 from tillbook.llm.tasks import from_text, map_groups
 from tillbook.llm.text import row_key
+from tillbook.operators.components import connected_components
 from tillbook.operators.groups import union_all, with_group_aggregates
+from tillbook.operators.lookup import join_lookup
 from tillbook.sources.scratch import materialize
 
 _BYTES = 8
@@ -136,3 +137,12 @@ def _label_list(members: np.ndarray, max_distance: int) -> np.ndarray:
         ones, others = np.divmod(verified, len(members) - start)
         merge_labels(labels, start + ones, start + others)
     return labels
+
+
+def merge_labels(labels: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
+    """Add links to ``labels``, in which each of a task's few nodes names its component's first."""
+    while (apart := labels[ones] != labels[others]).any():
+        ones, others = labels[ones[apart]], labels[others[apart]]
+        np.minimum.at(labels, np.maximum(ones, others), np.minimum(ones, others))
+        while ((above := labels[labels]) != labels).any():
+            labels[:] = above

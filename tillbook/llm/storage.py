@@ -13,20 +13,22 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
+from tillbook.sources.files import locate_in_task
+
 _ALIGNMENT = 8
 _TRAILER = struct.Struct("<Q8s")
 _MAGIC = b"TILLARR1"
 
 
 def create_file(uri: str) -> pa.NativeFile:
-    file_system, path = _locate(uri)
+    file_system, path = locate_in_task(uri)
     file_system.create_dir(path.rpartition("/")[0])
     return file_system.open_output_stream(path, compression=None, buffer_size=2**20)
 
 
 def open_file(uri: str) -> pa.NativeFile:
     """The file for random access: memory-mapped, unless its store can't be mounted."""
-    file_system, path = _locate(uri)
+    file_system, path = locate_in_task(uri)
     if isinstance(file_system, fs.LocalFileSystem):
         return pa.memory_map(path)
     return file_system.open_input_file(path)
@@ -54,10 +56,3 @@ def read_arrays(file: pa.NativeFile) -> dict[str, np.ndarray]:
         file.seek(start)
         arrays[name] = np.frombuffer(file.read_buffer(size), dtype).reshape(shape)
     return arrays
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop spells a local URI ``file:/path``, unescaped, and calls S3 ``s3a``."""
-    if uri.startswith(("file:", "/")):
-        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

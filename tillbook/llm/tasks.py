@@ -1,10 +1,6 @@
 """Running the package's NumPy code inside Spark tasks, on bounded amounts of text at a time."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from importlib.resources import files as package_files
-from importlib.resources.abc import Traversable
 from itertools import pairwise
 
 import numpy as np
@@ -14,13 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.text import utf8
-from tillbook.sources import files
-from tillbook.sources.scratch import shared_folder
+from tillbook.sources.shipping import ship_package
 
 CHUNK_BYTES = 4 * 2**20
 
-_PACKAGE = "tillbook"
-
 
 def chunks(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive slices of strings or bytes that exceed ``chunk_bytes`` by at most one value."""
@@ -58,26 +51,3 @@ def map_groups(
     """``applyInArrow`` with a function of this package. The caller bounds the groups' size."""
     ship_package(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(compute, schema)
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on the executors, unless it was submitted with the job."""
-    context = spark.sparkContext
-    name = f"{_PACKAGE}.zip"
-    submitted = context.getConf().get("spark.submit.pyFiles", "").split(",")
-    if any(path.endswith(name) for path in [*context.listFiles, *submitted]):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        _add_modules(archive, package_files(_PACKAGE), _PACKAGE)
-    path = f"{files.TemporaryFolder(spark, shared_folder(spark)).path}/{name}"
-    files.create(spark, path, content.getvalue())
-    context.addPyFile(files.qualified(spark, path))
-
-
-def _add_modules(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            _add_modules(archive, entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith((".py", ".sql")):
-            archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
