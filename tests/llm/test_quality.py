@@ -30,8 +30,8 @@ def classifier(training):
 
 def test_features_are_words_pairs_and_ngrams_within_words():
     words, pairs, *ngrams = features("éa  b\nb".encode(), SMALL)
-    assert [len(part) for part in (words, pairs, *ngrams)] == [3, 2, 7, 4, 1]
-    assert words[1] == words[2] and pairs[1] == [*features(b"c c", SMALL)][1][0]
+    assert [len(part) for part in (words, pairs, *ngrams)] == [2, 2, 5, 3, 1]
+    assert pairs[1] == [*features(b"c c", SMALL)][1][0]
 
 
 def test_unseen_texts_are_told_apart_by_all_of_their_words(spark, classifier):

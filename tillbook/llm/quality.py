@@ -7,6 +7,7 @@ stochastic gradient descent on a bounded sample; scoring is a scan without a shu
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from tillbook.llm.text import row_key, utf8
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WORDS_AT_ONCE = 50_000
 
-# A word followed by itself is one feature whatever the word, so that repetition can be learned.
+# All that a word adds if it repeats the one before, so that repetition is learned as such.
 _SAME_WORD_AGAIN = np.uint64(1)
 
 
@@ -111,9 +112,9 @@ def features(text: bytes, settings: QualitySettings) -> Iterator[np.ndarray]:
 def fit(examples: Sequence[tuple[bytes, int]], settings: QualitySettings) -> QualityClassifier:
     """Minimise the cross-entropy one example at a time, with a step that falls to zero."""
     random = np.random.default_rng(settings.seed)
-    shape = (2**settings.hash_bits, settings.dimensions)
-    embeddings = (random.random(shape, np.float32) - 0.5) / settings.dimensions
-    weights = random.standard_normal((2, settings.dimensions), np.float32) / settings.dimensions**0.5
+    dimensions = settings.dimensions
+    embeddings = np.zeros((2**settings.hash_bits, dimensions), np.float32)
+    weights = random.standard_normal((2, dimensions), np.float32) / dimensions**0.5
     bias = np.zeros(2, np.float32)
 
     bags = [(*_bag(text, settings), label) for text, label in examples]
@@ -140,9 +141,10 @@ def _bag(text: bytes, settings: QualitySettings) -> tuple[np.ndarray, np.ndarray
 
 def _feature_hashes(words: list[bytes], longest_ngram: int) -> Iterator[np.ndarray]:
     hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    yield hashes
-    earlier, later = hashes[:-1], hashes[1:]
-    yield np.where(earlier == later, _SAME_WORD_AGAIN, earlier * _MULTIPLIER + later)
+    is_new = np.diff(hashes, prepend=~hashes[:1]) != 0
+    yield hashes[is_new]
+    yield np.where(is_new[1:], hashes[:-1] * _MULTIPLIER + hashes[1:], _SAME_WORD_AGAIN)
+    words = list(compress(words, is_new.tolist()))
 
     # A space stands for a word's edge, so it may begin or end an n-gram but not lie inside one.
     for start in range(0, len(words), _WORDS_AT_ONCE):
