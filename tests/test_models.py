@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, bag, tuples
-from tests.support.shops import at, stored, table_of, write_shop
+from tests.support.shops import at, table_of, write_shop, stored, table_of, write_shop
 from tillbook.models import demand, ratings, segments
 from tillbook.sources.dataset import read_table, read_tables
 from tillbook.sql import statement
@@ -78,3 +78,18 @@ def test_forecasts_beat_repeating_the_previous_month_without_seeing_the_future(s
     earlier = orders.where(F.col("ordered_at") < F.lit(at("2024-12-01")))
     blind = demand.forecast_product_demand(products, lines, earlier)
     assert bag(blind, "product_id", "forecast_units") == bag(result, "product_id", "forecast_units")
+
+
+def test_a_sale_of_any_age_can_change_a_forecast(spark, tmp_path):
+    def forecast(old_units: int) -> float:
+        folder = write_shop(
+            tmp_path / str(old_units),
+            products=table_of("id created_at", (1, "2020-01-01"), (2, "2020-01-01")),
+            sales_orders=table_of("id ordered_at", (1, "2021-06-01"), (2, "2024-11-05")),
+            order_lines=table_of(
+                "id order_id product_id quantity", (1, 1, 1, old_units), (2, 2, 2, 90)
+            ),
+        )
+        return demand.run_forecast_product_demand(spark, folder).where("product_id = 1").first()[-1]
+
+    assert forecast(1) == 0 and forecast(5_000) > 30

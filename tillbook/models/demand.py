@@ -1,13 +1,17 @@
 """Forecasting how many units of each product will sell in a month.
 
 Most products sell too rarely to show a trend or a season of their own, so both are learned from the
-shop as a whole. A product's expected sales are its recent share of the shop's units times the
-shop's forecast. Small counts are usually below their mean, so the forecast is that expectation less
-a margin, chosen as the one that would have given the least absolute error a month earlier.
+shop as a whole. A product's expected sales are its share of the shop's units, over all months with
+older ones counting less, times the shop's forecast. Small counts are usually below their mean, so
+the forecast is that expectation less a margin, chosen as the one that would have given the least
+absolute error a month earlier.
 """
 
+import json
+from collections import Counter
 from collections.abc import Mapping
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +24,8 @@ from tillbook.sources.scratch import materialize
 
 DEFAULT_MONTH = date(2024, 12, 1)
 
-_SHARE_MONTHS = 12
 _MONTHLY_DECAY = 0.9
 _GROWTH_MONTHS = 3
-_HISTORY_MONTHS = 12 + _GROWTH_MONTHS + 1
 _MARGINS = (0.0, 0.25, 0.5, 0.75, 1.0, 1.5, 2.0)
 
 
@@ -34,20 +36,20 @@ def forecast_product_demand(
 
     Covers the products created before that month, and learns only from sales before it.
     """
-    history = materialize(_sales_history(products, lines, orders, month))
-    past = range(1, _HISTORY_MONTHS + 1)
-    totals = history.agg(*(F.zeroifnull(F.sum(_units(ago))) for ago in past))
-    shop_units = dict(zip(past, totals.first()))
+    dated = orders.withColumn("ago", months_apart(F.lit(month), utc_day("ordered_at")))
+    sold = sales(lines, dated.where(F.col("ago") >= 0)).groupBy("product_id", "ago")
+    monthly = materialize(sold.agg(F.sum("quantity").alias("quantity")))
+    shop_units = Counter(dict(monthly.where("ago > 0").groupBy("ago").sum("quantity").collect()))
+    history = materialize(_sales_history(products, monthly, month))
 
     trial = history.where(F.col("age") > 1).withColumn("expected", _expected_units(shop_units, 1))
-    errors = [F.zeroifnull(F.sum(F.abs(_forecast(margin) - _units(1)))) for margin in _MARGINS]
-    _, best_margin = min(zip(trial.agg(*errors).first(), _MARGINS))
+    errors = [F.abs(_forecast(margin) - F.col("previous_units")) for margin in _MARGINS]
+    totals = trial.agg(*(F.zeroifnull(F.sum(error)) for error in errors)).first()
+    _, best_margin = min(zip(totals, _MARGINS))
 
+    forecast = _forecast(best_margin).alias("forecast_units")
     return history.withColumn("expected", _expected_units(shop_units, 0)).select(
-        "product_id",
-        _units(1).alias("previous_units"),
-        _units(0).alias("actual_units"),
-        _forecast(best_margin).alias("forecast_units"),
+        "product_id", "previous_units", "actual_units", forecast
     )
 
 
@@ -58,40 +60,46 @@ def run_forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def _sales_history(
-    products: DataFrame, lines: DataFrame, orders: DataFrame, month: date
-) -> DataFrame:
-    """Each product's ``age`` in months at the start of ``month``, and its units by month."""
-    dated = orders.withColumn("ago", months_apart(F.lit(month), utc_day("ordered_at")))
-    units = [
-        units_where(F.col("ago") == ago).alias(f"units_{ago}") for ago in range(_HISTORY_MONTHS + 1)
-    ]
-    sold = sales(lines, dated.where(F.col("ago").between(0, _HISTORY_MONTHS)))
+def _sales_history(products: DataFrame, monthly: DataFrame, month: date) -> DataFrame:
+    """Each product's ``age`` in months, its last two months, and all its earlier sales decayed."""
+    ago = F.col("ago")
+
+    def decayed(target: int) -> Column:
+        """Added up as decimals, so that the order of addition doesn't matter."""
+        weighted = F.col("quantity") * F.pow(_MONTHLY_DECAY, ago - target)
+        total = F.sum(F.when(ago > target, weighted.cast("decimal(28,12)")))
+        return total.cast("double").alias(f"decayed_{target}")
+
+    units = monthly.groupBy("product_id").agg(
+        units_where(ago == 1).alias("previous_units"),
+        units_where(ago == 0).alias("actual_units"),
+        decayed(0),
+        decayed(1),
+    )
     return (
         keyed_products(products)
         .where(utc_day("created_at") < F.lit(month))
         .select("product_id", F.months_between(F.lit(month), utc_day("created_at")).alias("age"))
-        .join(sold.groupBy("product_id").agg(*units), "product_id", "left")
+        .join(units, "product_id", "left")
         .fillna(0)
     )
 
 
-def _units(months_ago: int) -> Column:
-    return F.col(f"units_{months_ago}")
-
-
 def _forecast(margin: float) -> Column:
     return F.greatest(F.round(F.col("expected") - margin), F.lit(0.0))
 
 
 def _expected_units(shop_units: Mapping[int, int], target: int) -> Column:
     """A product's mean sales ``target`` months ago, as estimated from the months before that."""
-    own, shop = F.lit(0.0), F.lit(0.0)
-    for ago in range(target + 1, target + 1 + _SHARE_MONTHS):
-        weight = _MONTHLY_DECAY ** (ago - target)
-        part_on_sale = F.least(F.greatest(F.col("age") - (ago - 1), F.lit(0.0)), F.lit(1.0))
-        own += _units(ago) * weight
-        shop += part_on_sale * (shop_units[ago] * weight)
+    months = range(1, max(shop_units, default=0) + 2)
+    weighted = [
+        shop_units[ago] * _MONTHLY_DECAY ** (ago - target) if ago > target else 0 for ago in months
+    ]
+    # The shop's decayed units while the product was on sale, its first month counted in part.
+    since = F.from_json(F.lit(json.dumps([0, *accumulate(weighted)])), "array<double>")
+    whole = F.least(F.floor("age"), F.lit(len(weighted) - 1)).cast("int")
+    shop = since[whole] + (F.col("age") - whole) * (since[whole + 1] - since[whole])
+    own = F.col(f"decayed_{target}")
     # The share is of at least a week's sales, lest one early sale make a new product a hit.
     share = own / F.greatest(shop, F.lit(max(shop_units[target + 1] / 4, 1.0)))
     return share * _shop_forecast(shop_units, target)
