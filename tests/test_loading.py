@@ -44,19 +44,28 @@ def test_rows_without_a_usable_id_are_quarantined(spark, tmp_path, output_dir):
         (lambda table: table.set_column(3, "rating", pa.array([5.0, 2.0])), "rating is double"),
     ],
 )
-def test_a_table_with_another_schema_fails_the_load_and_the_old_version_stays(
+def test_one_file_with_another_schema_fails_the_load_and_the_old_version_stays(
     spark, example_dir, tmp_path, output_dir, damage, message
 ):
     Dataset.open(spark, example_dir).draft(output_dir).publish()
     raw = write_shop(tmp_path / "raw", **worked_example())
     part = f"{raw}/reviews.parquet/part-0000.parquet"
-    pq.write_table(damage(pq.read_table(part)), part)
+    pq.write_table(damage(pq.read_table(part)), part.replace("0000", "0001"))
 
     with pytest.raises(load.SchemaMismatch, match=message):
         load.load_shop(spark, raw, output_dir)
     assert Dataset.open(spark, output_dir).version == 1
 
 
+def test_a_wider_column_is_refused_too(spark, tmp_path, output_dir):
+    raw = write_shop(tmp_path / "raw", **worked_example())
+    part = f"{raw}/sales_orders.parquet/part-0000.parquet"
+    orders = pq.read_table(part)
+    pq.write_table(orders.set_column(3, "total", orders["total"].cast(pa.decimal128(18, 2))), part)
+    with pytest.raises(load.SchemaMismatch, match=r"total is decimal\(18,2\)"):
+        load.load_shop(spark, raw, output_dir)
+
+
 def test_restart_matches_its_sql(spark, any_dir, output_dir):
     sizes = load.restart_customers(spark, any_dir, output_dir)
     assert_matches_sql(sizes, any_dir, statement("plans", "restart_customers"))

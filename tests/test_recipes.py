@@ -1,7 +1,7 @@
 import pytest
 
 from tests.support.compare import assert_as_likely, assert_matches_sql, assert_uniform, bag, tuples
-from tests.support.shops import stored
+from tests.support.shops import stored, table_of, write_shop
 from tillbook.recipes import (
     changing,
     composing,
@@ -47,3 +47,11 @@ def test_experiment_groups_are_even_and_repeatable(spark, sample_dir):
     groups = tuples(expressions.experiment_groups(spark, sample_dir))
     assert_uniform([int(draw * 10) for _, draw, _ in groups], range(10))
     assert bag(expressions.experiment_groups(spark, sample_dir)) == bag(groups)
+
+
+def test_a_status_outside_its_domain_is_refused_or_else_flagged(spark, tmp_path):
+    folder = write_shop(tmp_path, sales_orders=table_of("id status", (1, "paid"), (2, "Paid")))
+    flagged = expressions.orders_for_bookkeeping(spark, folder)
+    assert bag(flagged, "status", "is_stray_status") == bag([("paid", False), ("Paid", True)])
+    with pytest.raises(Exception, match="not one of pending.*: Paid"):
+        expressions.orders_for_bookkeeping(spark, folder, strict=True).collect()

@@ -1,6 +1,6 @@
 """The declared rules that one row can break. As in SQL, a null passes all but ``required``."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from operator import gt, lt, or_
 
@@ -24,6 +24,12 @@ def breaks_a_rule(table: Table) -> Column:
     return reduce(or_, row_rules(table).values()).eqNullSafe(True)
 
 
+def as_domain(value: Column, domain: Sequence[str]) -> Column:
+    """A cast to a closed domain, as to an SQL enum: null passes and any stray value is an error."""
+    message = F.concat(F.lit(f"not one of {', '.join(domain)}: "), value)
+    return F.when(~value.isin(*domain), F.raise_error(message)).otherwise(value)
+
+
 def default_value(field: Field, insertion_time: Column) -> Column:
     """What an omitted column is filled with: its default, or else null."""
     default = insertion_time if field.default is Default.INSERTION_TIME else F.lit(field.default)

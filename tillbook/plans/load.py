@@ -20,6 +20,7 @@ from tillbook.operators.ordered import number_rows
 from tillbook.schema import CUSTOMERS, STORED_TABLES, TIERS, Table
 from tillbook.session import concurrently
 from tillbook.sources.dataset import Dataset, Draft
+from tillbook.sources.footers import file_schemas
 from tillbook.sources.scratch import materialize
 
 
@@ -44,17 +45,16 @@ def load_shop(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 def require_declared_schema(source: Dataset, table: Table) -> None:
     """Raise ``SchemaMismatch``, since reading alone would turn a missing column into nulls."""
-    declared = source.tables[table.name]
-    if not declared.folders:
-        return
-    found = dict(source.spark.read.option("mergeSchema", True).parquet(*declared.folders).dtypes)
-    faults = [
-        f"{field.name} is {found.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
-        for field in declared.schema
-        if found.get(field.name) != field.dataType.simpleString()
-    ]
-    if faults:
-        raise SchemaMismatch(f"{table.name}: {'; '.join(faults)}")
+    folders = source.tables[table.name].folders
+    for path, schema in file_schemas(source.spark, folders) if folders else ():
+        found = {field.name: field.dataType.simpleString() for field in schema}
+        faults = [
+            f"{field.name} is {found.get(field.name, 'missing')}, not {field.type.simpleString()}"
+            for field in table.fields
+            if found.get(field.name) != field.type.simpleString() and f"/{field.name}=" not in path
+        ]
+        if faults:
+            raise SchemaMismatch(f"{path}: {'; '.join(faults)}")
 
 
 def reload_tables(

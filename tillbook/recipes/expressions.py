@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.calendar import micros, shifted, utc_month
 from tillbook.functions.draws import DEFAULT_SEED, Draws
 from tillbook.functions.money import AMOUNT, percent
+from tillbook.functions.rules import as_domain
 from tillbook.schema import MONEY, ORDER_STATUSES
 from tillbook.sources.dataset import read_table
 
@@ -79,23 +80,25 @@ def price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDERS_FOR_BOOKKEEPING_SQL = """
-SELECT id::VARCHAR AS order_no, total::VARCHAR AS total_text, total::INTEGER AS whole_total,
-       try_cast(status AS ENUM('pending', 'paid', 'shipped', 'delivered', 'cancelled'))::VARCHAR
-           AS status
+SELECT id::VARCHAR AS order_no, total::VARCHAR AS total_text, total::INTEGER AS whole_total, status,
+       status NOT IN ('pending', 'paid', 'shipped', 'delivered', 'cancelled') AS is_stray_status
 FROM sales_orders
 """
 
 
-def orders_for_bookkeeping(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_for_bookkeeping(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Orders converted to text, whole numbers and the status domain.
 
-    Spark's cast to an integer cuts off where SQL's rounds, and it has no enum type to cast to.
+    Spark's cast to an integer cuts off where SQL's rounds, and it has no enum type to cast to. A
+    status outside the domain is an error if ``strict``, and otherwise is kept and flagged.
     """
+    status = F.col("status")
     return read_table(spark, data_dir, "sales_orders").select(
         F.col("id").cast("string").alias("order_no"),
         F.col("total").cast("string").alias("total_text"),
         F.round("total").cast("int").alias("whole_total"),
-        F.when(F.col("status").isin(*ORDER_STATUSES), F.col("status")).alias("status"),
+        (as_domain(status, ORDER_STATUSES) if strict else status).alias("status"),
+        (~status.isin(*ORDER_STATUSES)).alias("is_stray_status"),
     )
 
 

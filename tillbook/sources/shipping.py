@@ -4,6 +4,7 @@ import io
 import zipfile
 from importlib.resources import files as package_files
 from importlib.resources.abc import Traversable
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -11,10 +12,16 @@ from tillbook.sources import files
 from tillbook.sources.scratch import shared_folder
 
 _PACKAGE = "tillbook"
+_shipping = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make the library importable on the executors, unless it was submitted with the job."""
+    with _shipping:
+        _ship_once(spark)
+
+
+def _ship_once(spark: SparkSession) -> None:
     context = spark.sparkContext
     name = f"{_PACKAGE}.zip"
     submitted = context.getConf().get("spark.submit.pyFiles", "").split(",")
