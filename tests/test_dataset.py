@@ -11,7 +11,7 @@ from tillbook.schema import STORED_TABLES, TIERS, OnDelete, referrers
 from tillbook.session import concurrently
 from tillbook.sources import dataset, files
 from tillbook.sources.dataset import Draft
-from tillbook.sources.scratch import materialize, scratch_scope, shared_folder
+from tillbook.sources.scratch import Passes, materialize, scratch_scope, shared_folder
 
 
 def test_readers_see_nothing_of_a_draft_and_all_of_a_version(spark, example_dir, output_dir):
@@ -96,6 +96,14 @@ def test_a_scope_covers_the_actions_that_it_runs_side_by_side(spark):
     assert paths and not any(files.exists(spark, path) for path in paths)
 
 
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    passes = Passes()
+    first, _ = passes.materialize(spark.range(5))
+    paths = first.inputFiles()
+    second, counted = passes.materialize(first, F.col("id") > 2)
+    assert (second.count(), counted) == (5, 2) and not any(files.exists(spark, p) for p in paths)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -21,9 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, moved = edge_passes.materialize(edges, F.col("moved"))
         if not moved:
             return edges.select(high.alias("node"), low.alias("root"))
-        parents, _ = parent_passes.materialize(
-            edges.groupBy("high").agg(F.min(low).alias("parent")), F.lit(True)
-        )
+        smallest = edges.groupBy("high").agg(F.min(low).alias("parent"))
+        parents, _ = parent_passes.materialize(smallest)
         linked = join_lookup(edges, parents, "high", "low")
         linked = join_lookup(linked, parents.toDF("low", "above"), "low", "high", "left")
         to_parent = low == F.col("parent")

@@ -16,6 +16,7 @@ from tillbook.operators.groups import join_summary, union_all
 from tillbook.schema import Field, Table, UniqueKey
 from tillbook.session import concurrently
 from tillbook.sources.dataset import Dataset
+from tillbook.sources.scratch import materialize
 
 Tables = Dataset | Mapping[str, DataFrame]
 
@@ -56,10 +57,20 @@ def own_violations(table: Table, rows: DataFrame) -> DataFrame:
     return union_all(found)
 
 
+def missing_parents(rows: DataFrame, link: Field, parent: DataFrame) -> DataFrame:
+    """The distinct non-null values of a reference that are no id in ``parent``."""
+    return _without_parent(rows.select(link.name).distinct(), link, parent)
+
+
 def dangling(rows: DataFrame, link: Field, parent: DataFrame) -> DataFrame:
-    """The rows whose non-null reference is no id in ``parent``."""
-    ids = parent.select(F.col("id").alias(link.name))
-    return rows.where(F.col(link.name).isNotNull()).join(ids, link.name, "left_anti")
+    """The rows whose non-null reference is no id in ``parent``.
+
+    Where one parent can have a large share of the rows, only the distinct keys are looked up. The
+    missing ones are stored, so that Spark knows how few they are and needn't shuffle the rows.
+    """
+    if link.references == "sales_orders":
+        return _without_parent(rows, link, parent)
+    return rows.join(materialize(missing_parents(rows, link, parent)), link.name, "left_semi")
 
 
 def reference_violations(rows: DataFrame, link: Field, parent: DataFrame) -> DataFrame:
@@ -100,6 +111,11 @@ def report_refusal(message: str, strict: bool) -> None:
     logging.getLogger("tillbook").warning(message)
 
 
+def _without_parent(rows: DataFrame, link: Field, parent: DataFrame) -> DataFrame:
+    ids = parent.select(F.col("id").alias(link.name))
+    return rows.where(F.col(link.name).isNotNull()).join(ids, link.name, "left_anti")
+
+
 def _has_repeated_ids(rows: DataFrame) -> bool:
     """Almost never true, and much cheaper to rule out than grouping by id is."""
     surplus = (F.count("id") - distinct_in_word("id")).alias("surplus")

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import Passes
 
 _GROWTH_PER_PASS = 5
 
@@ -37,6 +37,31 @@ def ancestor_pairs(nodes: DataFrame) -> DataFrame:
     )
 
 
+def with_ancestors(nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The nodes whose id is in the one column of ``wanted``, and all above them, rooted or not.
+
+    In each pass the chosen nodes choose the one that they point to, and every pointer doubles.
+    """
+    chosen = wanted.toDF("id").distinct().withColumn("is_chosen", F.lit(True))
+    state = nodes.select("id", F.col("parent_id").alias("above")).join(chosen, "id", "left")
+    passes, is_growing = Passes(), True
+    while is_growing:
+        reached = state.where("is_chosen").selectExpr("above AS id", "true AS is_reached")
+        onward = state.selectExpr("id AS above", "above AS further")
+        state, is_growing = passes.materialize(
+            state.join(reached.distinct(), "id", "left")
+            .join(onward, "above", "left")
+            .selectExpr(
+                "id",
+                "further AS above",
+                "is_chosen OR is_reached AS is_chosen",
+                "is_chosen IS NULL AND is_reached AS is_new",
+            ),
+            F.col("is_new"),
+        )
+    return nodes.join(state.where("is_chosen"), "id", "left_semi")
+
+
 def cut_off_nodes(nodes: DataFrame) -> DataFrame:
     """``(id, problem, cause_id)`` for each node that no root reaches.
 
@@ -55,9 +80,10 @@ def cut_off_nodes(nodes: DataFrame) -> DataFrame:
     # Once as long as they are many, the endless walks stand on exactly the members of cycles, and
     # each member's own walk has been all the way around.
     endless = unrooted.where(F.col("level") == reach)
-    endless_count = endless.count()
+    endless_count, passes = endless.count(), Passes()
     while reach < endless_count:
-        endless, reach = materialize(_extended(endless, trails)), reach * _GROWTH_PER_PASS
+        endless, _ = passes.materialize(_extended(endless, trails))
+        reach *= _GROWTH_PER_PASS
     members = endless.select(F.col("_next").alias("id"), F.lit("cycle").alias("problem")).distinct()
     causes = endless.select(F.col("id").alias("_next"), F.col("lowest_id").alias("cause_id"))
     cyclic = endless.join(causes, "_next").join(members, "id", "left")
@@ -72,11 +98,12 @@ def _walk_to_the_top(nodes: DataFrame, trails: dict[str, Trail]) -> tuple[DataFr
     """
     start = {"level": F.lit(1).cast("long"), "_top": F.col("id"), "_next": F.col("parent_id")}
     walks = nodes.withColumns(start | {name: trail.own for name, trail in trails.items()})
-    reach = 1
-    while True:
-        walks, reach = materialize(_extended(walks, trails)), reach * _GROWTH_PER_PASS
-        if walks.where(F.col("level") == reach - 1).isEmpty():
-            return walks, reach
+    reach, passes, just_short = 1, Passes(), True
+    while just_short:
+        reach *= _GROWTH_PER_PASS
+        is_just_short = F.col("level") == reach - 1
+        walks, just_short = passes.materialize(_extended(walks, trails), is_just_short)
+    return walks, reach
 
 
 def _extended(walks: DataFrame, trails: dict[str, Trail]) -> DataFrame:

@@ -1,21 +1,36 @@
 """The shop's integrity tests: each compares one observed count with what is expected of it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from operator import eq, gt, lt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.constraints import Tables, dangling
-from tillbook.operators.groups import count_rows, union_all
-from tillbook.quality import audits
-from tillbook.schema import CATEGORIES
+from tillbook.functions.money import from_cents
+from tillbook.operators.constraints import Tables
+from tillbook.operators.groups import union_all
+from tillbook.reports.sales import keyed_orders, order_sums, purchases
+from tillbook.schema import SETTLED_STATUSES
 from tillbook.sources.dataset import Dataset, read_table
+from tillbook.sources.literal import literal_rows
 
 # How an observed count must compare with a limit.
 Requirement = tuple[Callable[[Column, int], Column], int]
 
+_SIZED_TABLES = ("customers", "products", "sales_orders", "categories")
+
+# The counts that must be 0.
+_FAULTS = (
+    "dangling_parents",
+    "cost_not_below_price",
+    "total_mismatches",
+    "unsuccessful_payments",
+    "duplicate_reviews",
+    "unverified_reviews",
+    "movement_surplus",
+)
+
 
 @dataclass(frozen=True)
 class Expectations:
@@ -30,84 +45,34 @@ class Expectations:
     largest_category_below: int = 200
     buyers_above: int = 100
 
-
-def row_count_tests(shop: Tables, expected: Expectations = Expectations()) -> DataFrame:
-    """The four tables that a shop is sized by have exactly the expected number of rows."""
-    names = ("customers", "products", "sales_orders", "categories")
-    requirements = {name: (eq, getattr(expected, name)) for name in names}
-    return _judged(_counts(**{name: shop[name] for name in names}), **requirements)
-
-
-def hierarchy_tests(categories: DataFrame, expected: Expectations = Expectations()) -> DataFrame:
-    """The tree has the expected number of roots, and every parent exists."""
-    observed = _counts(
-        roots=categories.where(F.col("parent_id").isNull()),
-        dangling_parents=dangling(categories, CATEGORIES.field("parent_id"), categories),
-    )
-    return _judged(observed, roots=(eq, expected.roots), dangling_parents=(eq, 0))
-
-
-def category_spread_tests(
-    products: DataFrame, expected: Expectations = Expectations()
-) -> DataFrame:
-    """Products are spread over many categories, as they aren't if one draw was shared by all."""
-    observed = (
-        products.groupBy("category_id")
-        .count()
-        .agg(
-            F.count("*").alias("categories_used"),
-            F.zeroifnull(F.max("count")).alias("largest_category"),
-        )
-        .unpivot([], None, "check_name", "observed")
-    )
-    return _judged(
-        observed,
-        categories_used=(gt, expected.categories_used_above),
-        largest_category=(lt, expected.largest_category_below),
-    )
-
-
-def buyer_spread_test(orders: DataFrame, expected: Expectations = Expectations()) -> DataFrame:
-    """Orders come from many different customers."""
-    observed = _counts(buyers=orders.select("customer_id").distinct())
-    return _judged(observed, buyers=(gt, expected.buyers_above))
-
-
-def coherence_tests(shop: Tables) -> DataFrame:
-    """No audit of costs, totals, payments or reviews finds an offender."""
-    orders, lines, reviews = shop["sales_orders"], shop["order_lines"], shop["reviews"]
-    offenders = {
-        "cost_not_below_price": audits.unprofitable_products(shop["products"]),
-        "total_mismatches": audits.mismatched_totals(orders, lines),
-        "unsuccessful_payments": audits.unsuccessful_payments(orders, shop["payments"]),
-        "duplicate_reviews": audits.duplicate_reviews(reviews),
-        "unverified_reviews": audits.unverified_reviews(reviews, lines, orders),
-    }
-    return _judged(_counts(**offenders), **dict.fromkeys(offenders, (eq, 0)))
-
-
-def movement_parity_test(lines: DataFrame, movements: DataFrame) -> DataFrame:
-    """The ledger has as many outbound movements as there are order lines."""
-    booked = movements.where(F.col("kind") == "out").select(F.lit(1).alias("surplus"))
-    observed = booked.union(lines.select(F.lit(-1))).agg(
-        F.lit("movement_surplus").alias("check_name"),
-        F.zeroifnull(F.sum("surplus")).alias("observed"),
-    )
-    return _judged(observed, movement_surplus=(eq, 0))
+    @property
+    def requirements(self) -> dict[str, Requirement]:
+        return {
+            **{name: (eq, getattr(self, name)) for name in (*_SIZED_TABLES, "roots")},
+            "categories_used": (gt, self.categories_used_above),
+            "largest_category": (lt, self.largest_category_below),
+            "buyers": (gt, self.buyers_above),
+            **dict.fromkeys(_FAULTS, (eq, 0)),
+        }
 
 
 def integrity_tests(shop: Tables, expected: Expectations = Expectations()) -> DataFrame:
-    """``(check_name, observed, passed)`` for all fifteen checks, failed or not."""
-    return union_all(
-        [
-            row_count_tests(shop, expected),
-            hierarchy_tests(shop["categories"], expected),
-            category_spread_tests(shop["products"], expected),
-            buyer_spread_test(shop["sales_orders"], expected),
-            coherence_tests(shop),
-            movement_parity_test(shop["order_lines"], shop["stock_movements"]),
-        ]
-    )
+    """``(check_name, observed, passed)`` for all fifteen checks, failed or not.
+
+    Checks that can share a scan do, and all their terms are added up in one last aggregation.
+    """
+    orders, lines = shop["sales_orders"], shop["order_lines"]
+    terms = [
+        _terms(shop["customers"], customers=F.lit(1)),
+        _tree_terms(shop["categories"]),
+        _product_terms(shop["products"]),
+        _buyer_terms(orders),
+        _total_terms(orders, lines),
+        _payment_terms(orders, shop["payments"]),
+        _review_terms(shop["reviews"], lines, orders),
+        _terms(shop["stock_movements"], movement_surplus=F.col("kind") == "out"),
+    ]
+    return _judged(union_all(terms), expected.requirements)
 
 
 def all_passed(results: DataFrame) -> bool:
@@ -124,26 +89,100 @@ def run_integrity_tests(
 
 def run_row_count_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a data set has the default sizes."""
-    return row_count_tests(Dataset.open(spark, data_dir))
+    shop = Dataset.open(spark, data_dir)
+    terms = union_all(_terms(shop[name], **{name: F.lit(1)}) for name in _SIZED_TABLES)
+    return _judged_by_default(terms, *_SIZED_TABLES)
 
 
 def run_category_spread_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a data set's products are spread over its categories."""
-    return category_spread_tests(read_table(spark, data_dir, "products"))
+    """Whether products are spread over many categories, as they aren't if all shared one draw."""
+    terms = _product_terms(read_table(spark, data_dir, "products"))
+    return _judged_by_default(terms, "categories_used", "largest_category")
 
 
 def run_buyer_spread_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a data set's orders are spread over its customers."""
-    return buyer_spread_test(read_table(spark, data_dir, "sales_orders"))
+    return _judged_by_default(_buyer_terms(read_table(spark, data_dir, "sales_orders")), "buyers")
 
 
-def _counts(**tables: DataFrame) -> DataFrame:
-    return count_rows(tables, "check_name", "observed")
+def _tree_terms(categories: DataFrame) -> DataFrame:
+    parents = categories.selectExpr("id AS parent_id", "true AS exists").distinct()
+    return _terms(
+        categories.join(parents, "parent_id", "left"),
+        categories=F.lit(1),
+        roots=F.isnull("parent_id"),
+        dangling_parents=F.isnotnull("parent_id") & F.isnull("exists"),
+    )
 
 
-def _judged(observed: DataFrame, **requirements: Requirement) -> DataFrame:
+def _product_terms(products: DataFrame) -> DataFrame:
+    unprofitable = F.count_if(F.col("cost") >= F.col("price")).alias("unprofitable")
+    return (
+        products.groupBy("category_id")
+        .agg(F.count("*").alias("size"), unprofitable)
+        .agg(
+            F.sum("size").alias("products"),
+            F.count("*").alias("categories_used"),
+            F.max("size").alias("largest_category"),
+            F.sum("unprofitable").alias("cost_not_below_price"),
+        )
+        .unpivot([], None, "check_name", "term")
+    )
+
+
+def _buyer_terms(orders: DataFrame) -> DataFrame:
+    per_buyer = orders.groupBy("customer_id").count()
+    return _terms(per_buyer, buyers=F.lit(1), sales_orders=F.col("count"))
+
+
+def _total_terms(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    return _terms(
+        order_sums(lines).join(keyed_orders(orders), "order_id", "left"),
+        total_mismatches=F.col("total") != from_cents(F.col("cents")),
+        movement_surplus=-F.col("line_count"),
+    )
+
+
+def _payment_terms(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    settled = keyed_orders(orders).where(F.col("status").isin(*SETTLED_STATUSES))
+    failed = payments.where(F.col("status") != "succeeded").groupBy("order_id").count()
+    return _terms(failed.join(settled, "order_id"), unsuccessful_payments=F.col("count"))
+
+
+def _review_terms(reviews: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    pair = ["product_id", "customer_id"]
+    mentions = reviews.select(*pair, F.lit(1).alias("is_review")).union(
+        purchases(lines, orders).select(*pair, F.lit(0))
+    )
+    pairs = mentions.groupBy(*pair).agg(
+        F.sum("is_review").alias("reviews"), F.min("is_review").alias("never_bought")
+    )
+    return _terms(
+        pairs.where("reviews > 0"),
+        duplicate_reviews=F.col("reviews") > 1,
+        unverified_reviews=F.col("reviews") * F.col("never_bought"),
+    )
+
+
+def _terms(rows: DataFrame, **checks: Column) -> DataFrame:
+    """What each row adds to each check's count. A condition adds 1 where it holds."""
+    added = rows.select(*(term.cast("long").alias(name) for name, term in checks.items()))
+    return added.unpivot([], None, "check_name", "term")
+
+
+def _judged(terms: DataFrame, requirements: Mapping[str, Requirement]) -> DataFrame:
+    zeros = literal_rows(terms.sparkSession, [(name, 0) for name in requirements], terms.schema)
     verdicts = [
         F.when(F.col("check_name") == name, holds(F.col("observed"), limit))
         for name, (holds, limit) in requirements.items()
     ]
-    return observed.withColumn("passed", F.coalesce(*verdicts))
+    return (
+        zeros.union(terms.where(F.col("check_name").isin(*requirements)))
+        .groupBy("check_name")
+        .agg(F.sum("term").alias("observed"))
+        .withColumn("passed", F.coalesce(*verdicts))
+    )
+
+
+def _judged_by_default(terms: DataFrame, *names: str) -> DataFrame:
+    return _judged(terms, {name: Expectations().requirements[name] for name in names})

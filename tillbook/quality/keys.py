@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.constraints import Tables, dangling, dataset_violations, rows_with_copies
 from tillbook.operators.groups import union_all
-from tillbook.schema import STORED_TABLES
+from tillbook.schema import STORED_TABLES, Field, Table
+from tillbook.session import concurrently
 from tillbook.sources.dataset import Dataset
 
 
@@ -29,18 +30,20 @@ def run_shared_unique_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_unique_values(Dataset.open(spark, data_dir))
 
 
-def dangling_references(shop: Tables) -> DataFrame:
+def dangling_references(shop: Dataset) -> DataFrame:
     """Every non-null reference that points to no row. Only the direct link is judged."""
-    return union_all(
-        dangling(shop[table.name], link, shop[link.references]).select(
+
+    def broken(reference: tuple[Table, Field]) -> DataFrame:
+        table, link = reference
+        return dangling(shop[table.name], link, shop[link.references]).select(
             F.lit(table.name).alias("table_name"),
             F.lit(link.name).alias("column_name"),
             F.col("id").alias("row_id"),
             F.col(link.name).alias("missing_id"),
         )
-        for table in STORED_TABLES
-        for link in table.foreign_keys
-    )
+
+    references = [(table, link) for table in STORED_TABLES for link in table.foreign_keys]
+    return union_all(concurrently(shop.spark, broken, references))
 
 
 def run_dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,10 +47,10 @@ class Passes:
     def __init__(self) -> None:
         self._folder: files.TemporaryFolder | None = None
 
-    def materialize(self, rows: DataFrame, unfinished: Column) -> tuple[DataFrame, int]:
-        """Store the next state, and count its ``unfinished`` rows in the same job."""
+    def materialize(self, rows: DataFrame, counted: Column | bool = True) -> tuple[DataFrame, int]:
+        """Store the next state, and count its rows, or some of them, in the same job."""
         written = Observation()
-        stored, folder = _write(rows.observe(written, F.count_if(unfinished).alias("rows")))
+        stored, folder = _write(rows.observe(written, F.count_if(F.lit(counted)).alias("rows")))
         if self._folder:
             self._folder.remove()
         self._folder = folder
