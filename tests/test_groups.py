@@ -96,3 +96,10 @@ def test_losing_turns_equal_taking_turns_one_by_one(spark, claims_per_task):
     rows = [(*turn, key) for turn, keys in wanted.items() for key in keys]
     claims = spark.createDataFrame(rows, "scope string, turn long, key string")
     assert bag(losing_turns(claims, claims_per_task)) == bag(expected)
+
+
+def test_short_conflicts_are_settled_without_python(spark, monkeypatch):
+    monkeypatch.delattr("tillbook.operators.claims._win_in_sequence")
+    rows = [("a", 1, "x"), ("a", 2, "x"), ("a", 2, "y"), ("a", 3, "y"), ("a", 4, "x")]
+    claims = spark.createDataFrame(rows, "scope string, turn long, key string")
+    assert bag(losing_turns(claims)) == bag([("a", 2), ("a", 4)])

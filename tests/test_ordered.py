@@ -121,3 +121,12 @@ def test_an_account_that_keeps_selling_out_falls_into_short_stretches(spark, tin
     changes = materialize(spark.createDataFrame(rows, CHANGES).withColumn("certain", F.lit(0)))
     stretches = in_stretches(ordered_groups(changes, "account", ["seq"])).groupBy("stretch").count()
     assert stretches.agg(F.max("count")).first()[0] < ROWS / 12
+
+
+def test_accounts_without_a_decision_to_make_need_no_python(spark, tiny_blocks):
+    never_short = [(1, seq, (-1) ** seq, 1) for seq in range(200)]
+    always_short = [(2, seq, (-1) ** seq, -500) for seq in range(200, 400)]
+    changes = materialize(spark.createDataFrame(never_short + always_short, CHANGES))
+    decided = guarded_balances(changes)
+    assert bag(decided) == bag(decided_one_by_one(never_short + always_short))
+    assert "Pandas" not in physical_plan(decided)

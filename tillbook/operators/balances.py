@@ -1,7 +1,9 @@
 """Running balances that reject every withdrawal which would take them below zero.
 
-A rejection changes all later balances, so this is a fold and not a window sum. It runs in Python
-over sorted partitions, a batch at a time, and never holds a whole account.
+A window sum gives an account's balances up to its first rejection, or for one that opens below
+zero, up to the first withdrawal that it can afford. Most accounts need no more. From there on each
+decision changes all later balances, so the rest is a fold. It runs in Python over sorted
+partitions, a batch at a time, and never holds a whole account.
 
 A hot account is folded in blocks, in parallel, once each block's opening balance is known. Two
 facts keep the fold that finds those openings short:
@@ -15,13 +17,15 @@ facts keep the fold that finds those openings short:
 
 from collections.abc import Callable, Iterator
 from dataclasses import replace
+from math import inf
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.operators.ordered import BLOCK, OrderedGroups, ordered_groups
+from tillbook.operators.lookup import join_lookup
+from tillbook.operators.ordered import BLOCK, OrderedGroups, RunningSum, ordered_groups
 from tillbook.sources.scratch import materialize
 
 # Up to this many rows in doubt are folded sooner than they are cut into stretches.
@@ -30,21 +34,30 @@ UNCUT_ROWS = 1_000_000
 _BLOCK_KEYS = ["account", BLOCK]
 
 
-def guarded_balances(changes: DataFrame, uncut_rows: int = UNCUT_ROWS) -> DataFrame:
+def guarded_balances(
+    changes: DataFrame, uncut_rows: int = UNCUT_ROWS, ceiling: int | None = None
+) -> DataFrame:
     """Decide each change in ``seq`` order, and return ``(account, seq, accepted, balance)``.
 
     ``changes`` is a stored table of non-null longs: ``account``, ``seq``, the signed ``change``,
-    and the account's ``opening`` balance.
+    and the account's ``opening`` balance. A deposit that would exceed ``ceiling`` is rejected too.
     """
-    groups = ordered_groups(changes, "account", ["seq"])
-    rows = groups.blocked
-    if groups.hot is not None:
-        rows = groups.with_block_values(_block_openings(groups, uncut_rows))
-        rows = rows.withColumn("opening", F.coalesce("carried", "opening")).drop("carried")
-    accepted = F.col("after") == F.col("before") + F.col("change")
-    return _balances(rows.withColumn("certain", F.lit(0)), _BLOCK_KEYS).select(
-        "account", "seq", accepted.alias("accepted"), F.col("after").alias("balance")
+    change, balance = F.col("change"), F.col("balance")
+    # An account below zero is expected to refuse every withdrawal, and any other to refuse none.
+    expected = changes.withColumn("accepted", (change >= 0) | (F.col("opening") >= 0))
+    summed = ordered_groups(expected, "account", ["seq"]).add(net=RunningSum(_applied())).rows
+    decided = _decided_anew(
+        summed.withColumn("balance", F.col("opening") + F.col("net")),
+        F.col("accepted") != ((change >= 0) | (balance - _applied() + change >= 0)),
+        lambda rest: _fold_in_blocks(rest, uncut_rows),
     )
+    if ceiling is not None:
+        decided = _decided_anew(
+            decided,
+            (change > 0) & (balance > ceiling),
+            lambda rest: _balances(rest.withColumn("certain", F.lit(0)), ["account"], ceiling),
+        )
+    return decided.drop("change")
 
 
 def in_stretches(groups: OrderedGroups) -> DataFrame:
@@ -59,6 +72,36 @@ def in_stretches(groups: OrderedGroups) -> DataFrame:
     )
 
 
+def _applied() -> Column:
+    return F.when(F.col("accepted"), F.col("change")).otherwise(0)
+
+
+def _decided_anew(
+    decided: DataFrame, is_wrong: Column, fold: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Keep each account's decisions up to its first wrong one, and fold from there."""
+    decided = materialize(decided.select("account", "seq", "change", "accepted", "balance"))
+    opening = F.min_by(F.col("balance") - _applied(), "seq").alias("opening")
+    restart = F.min("seq").alias("restart")
+    restarts = materialize(decided.where(is_wrong).groupBy("account").agg(restart, opening))
+    if restarts.isEmpty():
+        return decided
+    marked = join_lookup(decided, restarts, "account", "seq", "left")
+    rest = materialize(marked.where("seq >= restart").select("account", "seq", "change", "opening"))
+    folded = fold(rest).selectExpr("account", "seq", "change", "after = before + change", "after")
+    return marked.where("restart IS NULL OR seq < restart").select(*decided.columns).union(folded)
+
+
+def _fold_in_blocks(changes: DataFrame, uncut_rows: int) -> DataFrame:
+    """Fold accounts that open at zero or above."""
+    groups = ordered_groups(changes, "account", ["seq"])
+    rows = groups.blocked
+    if groups.hot is not None:
+        rows = groups.with_block_values(_block_openings(groups, uncut_rows))
+        rows = rows.withColumn("opening", F.coalesce("carried", "opening")).drop("carried")
+    return _balances(rows.withColumn("certain", F.lit(0)), _BLOCK_KEYS)
+
+
 def _block_openings(groups: OrderedGroups, uncut_rows: int) -> DataFrame:
     rows, run_keys = materialize(_rows_in_doubt(groups)), ["account"]
     if rows.count() > uncut_rows:
@@ -72,8 +115,7 @@ def _rows_in_doubt(groups: OrderedGroups) -> DataFrame:
     block = groups.window()
     running = F.col("running")
     lowest_so_far = F.min(running).over(block.rowsBetween(Window.unboundedPreceding, -1))
-    # An account that opens below zero can be refused without reaching a new low.
-    in_doubt = (running < F.col("lowest_so_far")) | (F.col("opening") < 0)
+    in_doubt = running < F.col("lowest_so_far")
     skipped_sum = running - F.col("change") - F.lag(running, 1, 0).over(block)
     return (
         groups.blocked.where(groups.hot)
@@ -99,8 +141,7 @@ def _moments_of_emptiness(rows: DataFrame) -> DataFrame:
         return max(highest + change, highest_refused)
 
     lack = -F.sum(F.col("certain") + F.col("change")).over(Window.partitionBy(*_BLOCK_KEYS))
-    solvent = rows.where(F.col("opening") >= 0)
-    trials = solvent.withColumn("assumed", F.greatest(F.shiftright(lack, 1), F.lit(0)))
+    trials = rows.withColumn("assumed", F.greatest(F.shiftright(lack, 1), F.lit(0)))
 
     blocks = Window.partitionBy("account").orderBy(BLOCK)
     earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
@@ -119,9 +160,9 @@ def _moments_of_emptiness(rows: DataFrame) -> DataFrame:
     )
 
 
-def _balances(rows: DataFrame, run_keys: list[str]) -> DataFrame:
+def _balances(rows: DataFrame, run_keys: list[str], ceiling: float = inf) -> DataFrame:
     def balance_after(balance: int, change: int) -> int:
-        return balance + change if change >= 0 or balance + change >= 0 else balance
+        return balance + change if 0 <= balance + change <= ceiling else balance
 
     return _fold(rows, run_keys, "opening", balance_after)
 

@@ -3,23 +3,27 @@
 Claims are rows of ``(scope, turn, key)``. A scope's turns are taken in ascending order. A turn
 wins if no earlier winner holds one of its keys; a loser holds nothing, so it blocks nobody.
 
-Only keys that are claimed twice matter. While there are too many of those for one task, each pass
-settles every turn that is first in line for all its keys, in parallel, along with the earliest few
-in sequence. The first clears the many short conflicts and the second works through long chains.
+Only keys that are claimed twice matter. A turn that is first in line for all its keys wins, and a
+few passes of that settle nearly everything with joins alone. What is left are chains in which each
+turn waits for the one before. They are split into connected conflicts, and each conflict is settled
+in sequence by a task of its own, a bounded number of claims per pass.
 """
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.components import connected_components
 from tillbook.operators.constraints import rows_with_copies
 from tillbook.operators.groups import join_summary, union_all
-from tillbook.operators.ordered import number_rows
-from tillbook.sources.scratch import materialize
+from tillbook.operators.ordered import RowNumber, ordered_groups
+from tillbook.sources.scratch import Passes, materialize
 
 # The most claims that one task is given to settle in sequence.
 CLAIMS_PER_TASK = 500_000
 
+_PASSES_WITH_JOINS = 3
+
 _TURN = ["scope", "turn"]
 _KEY = ["scope", "key"]
 
@@ -27,21 +31,29 @@ _KEY = ["scope", "key"]
 def losing_turns(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) -> DataFrame:
     """The ``(scope, turn)`` pairs that lose. No turn may claim the same key twice."""
     contested = materialize(rows_with_copies(claims, _KEY, row_id="turn").select(*_TURN, "key"))
-    undecided, winners = contested, []
-    while undecided.count() > claims_per_task:
-        earliest = _earliest_turns(undecided, claims_per_task)
-        winners.append(materialize(_unopposed(undecided).union(_win_in_sequence(earliest))))
+    undecided, remaining, passes, winners = contested, contested.count(), Passes(), []
+    while remaining:
+        won = _unopposed(undecided)
+        if len(winners) == _PASSES_WITH_JOINS:
+            undecided = materialize(_with_conflicts(undecided))
+        if len(winners) >= _PASSES_WITH_JOINS:
+            won = won.union(_win_in_sequence(_earliest_turns(undecided, claims_per_task)))
+        winners.append(materialize(won))
         taken = undecided.join(winners[-1], _TURN, "left_semi").select(*_KEY)
         settled = undecided.join(taken, _KEY, "left_semi").select(*_TURN).distinct()
-        undecided = materialize(join_summary(undecided, settled, _TURN, "left_anti"))
-    winners.append(_win_in_sequence(undecided))
-    return contested.select(*_TURN).distinct().join(union_all(winners), _TURN, "left_anti")
+        open_claims = join_summary(undecided, settled, _TURN, "left_anti")
+        undecided, remaining = passes.materialize(open_claims)
+    turns = contested.select(*_TURN).distinct()
+    return turns.join(union_all(winners), _TURN, "left_anti") if winners else turns
+
+
+def _with_first_in_line(claims: DataFrame) -> DataFrame:
+    return join_summary(claims, claims.groupBy(*_KEY).agg(F.min("turn").alias("first_turn")), _KEY)
 
 
 def _unopposed(claims: DataFrame) -> DataFrame:
-    first_in_line = claims.groupBy(*_KEY).agg(F.min("turn").alias("first_turn"))
     return (
-        join_summary(claims, first_in_line, _KEY)
+        _with_first_in_line(claims)
         .groupBy(*_TURN)
         .agg(F.min("first_turn").alias("first_turn"))
         .where(F.col("first_turn") == F.col("turn"))
@@ -49,23 +61,32 @@ def _unopposed(claims: DataFrame) -> DataFrame:
     )
 
 
+def _with_conflicts(claims: DataFrame) -> DataFrame:
+    """Label the turns that are linked by shared keys. Equal hashes would only merge conflicts."""
+    node, first = F.xxhash64(*_TURN), F.xxhash64("scope", "first_turn")
+    roots = connected_components(_with_first_in_line(claims).select(node, first))
+    labelled = claims.withColumn("node", node).join(roots, "node", "left")
+    return labelled.select(*claims.columns, F.coalesce("root", "node").alias("conflict"))
+
+
 def _earliest_turns(claims: DataFrame, limit: int) -> DataFrame:
-    """The claims of as many whole turns from the start as fit into ``limit`` rows."""
-    numbered = number_rows(claims, ["turn", *_KEY], "number")
-    first_left_out = numbered.where(F.col("number") == limit + 1).first().turn
-    return claims.where(F.col("turn") < first_left_out)
+    """Of each conflict, as many whole turns from the start as fit into ``limit`` claims."""
+    numbered = ordered_groups(claims, "conflict", ["turn", *_KEY]).add(number=RowNumber()).rows
+    cuts = numbered.where(F.col("number") == limit + 1).selectExpr("conflict", "turn AS left_out")
+    marked = join_summary(claims, cuts, ["conflict"], "left")
+    return marked.where("left_out IS NULL OR turn < left_out")
 
 
 def _win_in_sequence(claims: DataFrame) -> DataFrame:
-    def winners(scope: pd.DataFrame) -> pd.DataFrame:
+    def winners(conflict: pd.DataFrame) -> pd.DataFrame:
         wanted: dict[int, list[str]] = {}
-        for turn, key in zip(scope["turn"].tolist(), scope["key"].tolist()):
+        for turn, key in zip(conflict["turn"].tolist(), conflict["key"].tolist()):
             wanted.setdefault(turn, []).append(key)
         held, won = set(), []
         for turn in sorted(wanted):
             if held.isdisjoint(wanted[turn]):
                 held.update(wanted[turn])
                 won.append(turn)
-        return pd.DataFrame({"scope": scope["scope"].iloc[0], "turn": won})
+        return pd.DataFrame({"scope": conflict["scope"].iloc[0], "turn": won})
 
-    return claims.groupBy("scope").applyInPandas(winners, "scope string, turn long")
+    return claims.groupBy("scope", "conflict").applyInPandas(winners, "scope string, turn long")
