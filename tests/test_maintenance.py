@@ -1,10 +1,8 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, bag, tuples
 from tests.support.shops import at, deliver, table_of, worked_example, write_shop
 from tillbook import Dataset
-from tillbook.operators.mutation import update_where
 from tillbook.plans import accounts, orders, purge, stock
 from tillbook.quality.keys import dangling_references
 from tillbook.schema import MOVEMENT_FEED
@@ -86,11 +84,12 @@ def test_a_merge_quarantines_void_updates_and_can_be_repeated(spark, tmp_path):
         )
 
 
-def test_a_status_change_is_logged_once(spark, tmp_path):
+@pytest.mark.parametrize("first", [orders.merge_order_updates, orders.audit_status_changes])
+def test_a_status_change_is_logged_once(spark, tmp_path, first):
     earlier_log = table_of("id order_id", (8, 1))
     folder = example_with(tmp_path, order_updates=UPDATES, order_audit=earlier_log)
-    for _ in range(2):
-        orders.audit_status_changes(spark, folder, folder)
+    for job in (first, orders.audit_status_changes):
+        job(spark, folder, folder)
         log = Dataset.open(spark, folder)["order_audit"]
         assert bag(log, "id", "order_id") == bag([(8, 1), (9, 2)])
 
@@ -138,7 +137,7 @@ def test_ledger_and_stock_move_together_and_no_feed_row_is_booked_twice(spark, t
 def test_several_changes_can_share_one_version(spark, example_dir, output_dir):
     now = at("2025-03-01")
     draft = Dataset.open(spark, example_dir).draft(output_dir)
-    shipped = update_where(draft["sales_orders"], F.col("id") == 2, status=F.lit("shipped"))
+    shipped = literal_rows(spark, [(2, "shipped"), (5, "shipped")], "id long, new_status string")
     orders.update_orders(draft, shipped, now)
     sale = literal_rows(spark, [(1, 2, "out", 1, "sale", now)], MOVEMENT_FEED.schema)
     applied, _ = stock.book_movements(draft, sale)
@@ -149,6 +148,20 @@ def test_several_changes_can_share_one_version(spark, example_dir, output_dir):
     assert column(spark, output_dir, "products", "stock") == [5, 6, 0, 9]
 
 
+def test_a_status_outside_the_domain_cannot_be_set(spark, example_dir, output_dir):
+    draft = Dataset.open(spark, example_dir).draft(output_dir)
+    lost = literal_rows(spark, [(2, "lost")], "id long, new_status string")
+    with pytest.raises(Exception, match="not one of pending.*: lost"):
+        orders.update_orders(draft, lost, at("2025-03-01"))
+
+
+def test_missed_sales_are_booked_while_the_stock_lasts(spark, example_dir, output_dir):
+    added = stock.book_missed_sales(spark, example_dir, output_dir)
+    assert sorted(tuples(added, "id", "product_id", "order_id")) == [(4, 2, 2), (5, 2, 3)]
+    assert column(spark, output_dir, "products", "stock") == [5, 5, 0, 9]
+    assert bag(Dataset.open(spark, output_dir)[stock.UNCOVERED], "line_id") == bag([(4,), (5,)])
+
+
 def test_a_purge_removes_what_it_reports_and_breaks_no_reference(spark, small_dir, output_dir):
     deleted = purge.purge_cancelled_orders(spark, small_dir, output_dir).where("action = 'deleted'")
     before, after = Dataset.open(spark, small_dir), Dataset.open(spark, output_dir)

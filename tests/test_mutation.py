@@ -7,7 +7,7 @@ from tillbook import Dataset
 from tillbook.operators.constraints import ConstraintViolation
 from tillbook.operators.deletion import delete_rows
 from tillbook.operators.mutation import insert_rows, update_from, update_where, with_defaults
-from tillbook.schema import CATEGORIES, PRODUCTS, SALES_ORDERS
+from tillbook.schema import CATEGORIES, PRODUCTS, SALES_ORDERS, STOCK_MOVEMENTS
 from tillbook.session import temporary_settings
 from tillbook.sources.literal import literal_rows
 
@@ -63,6 +63,18 @@ def test_one_bad_row_rejects_the_whole_insert(spark, shop, output_dir):
     assert draft["products"].count() == 4
 
 
+def test_ledger_inserts_move_stock_and_may_never_overdraw_it(spark, shop, output_dir):
+    draft = shop.draft(output_dir)
+    rows = literal_rows(
+        spark, [(1, "out", 6), (1, "in", 9)], "product_id long, kind string, quantity int"
+    )
+    with pytest.raises(ConstraintViolation, match="range:stock"):
+        insert_rows(draft, STOCK_MOVEMENTS, rows, ["quantity"], NOW)
+    insert_rows(draft, STOCK_MOVEMENTS, rows, ["kind"], NOW)
+    assert draft["stock_movements"].count() == 5
+    assert sorted(tuples(draft["products"], "id", "stock")) == [(1, 8), (2, 7), (3, 0), (4, 9)]
+
+
 def test_a_referenced_product_refuses_the_delete(shop):
     with pytest.raises(ConstraintViolation, match="restrict:order_lines"):
         delete_rows(shop, PRODUCTS, F.col("id").isin(1, 4))

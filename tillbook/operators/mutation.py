@@ -1,14 +1,12 @@
 """Inserts and updates on immutable tables."""
 
-import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillbook.functions.rules import default_value
+from tillbook.functions.rules import default_value, rule_name
 from tillbook.operators.constraints import (
     reference_violations,
     refuse_if_any,
@@ -16,9 +14,11 @@ from tillbook.operators.constraints import (
     unique_violations,
 )
 from tillbook.operators.groups import union_all
+from tillbook.operators.ledger import is_storable, move_stock, opening_stock, with_stock_after
+from tillbook.operators.lookup import join_lookup
 from tillbook.operators.ordered import number_rows
-from tillbook.schema import Table
-from tillbook.sources.dataset import Dataset, Draft
+from tillbook.schema import STOCK_MOVEMENTS, Table
+from tillbook.sources.dataset import Draft
 from tillbook.sources.scratch import materialize
 
 
@@ -46,25 +46,6 @@ def with_defaults(rows: DataFrame, table: Table, now: datetime) -> DataFrame:
     return rows.withColumns({field.name: default_value(field, F.lit(now)) for field in omitted})
 
 
-def fitting_schema(shop: Dataset, name: str, column: str, rows: DataFrame) -> StructType:
-    """A table's schema, with ``column`` as wide as in ``rows`` if a value there needs that.
-
-    The sum over a very busy order or product can outgrow the declared type, and one such row
-    shouldn't stop the whole shop's run.
-    """
-    schema, value = shop.tables[name].schema, F.col(column)
-    is_unfit = value.try_cast(schema[column].dataType).isNull()
-    if unfit := rows.agg(F.max(F.when(is_unfit, value))).first()[0]:
-        logging.getLogger("tillbook").warning(f"{name}.{column} needs a wider type for {unfit}")
-        schema = StructType([rows.schema[column] if one.name == column else one for one in schema])
-    return schema.toNullable()
-
-
-def make_room(draft: Draft, name: str, column: str, rows: DataFrame) -> None:
-    """Give a table that is about to be replaced its ``fitting_schema``."""
-    draft.widen(name, fitting_schema(draft, name, column, rows))
-
-
 def highest_id(rows: DataFrame) -> int:
     """The id after which new rows are numbered: 0 for an empty table."""
     return rows.agg(F.max("id")).first()[0] or 0
@@ -76,6 +57,7 @@ def insert_rows(
     """Append ``rows`` with defaults and with new ids in ``order``, and return them as stored.
 
     One row that breaks a declared rule raises ``ConstraintViolation`` and nothing is appended.
+    Ledger rows move their products' stock, which must stay storable after each of them.
     """
     stored = draft[table.name]
     filled = materialize(with_defaults(rows, table, now or datetime.now(UTC)))
@@ -89,9 +71,19 @@ def insert_rows(
         found.append(reference_violations(new, link, parent))
     if table.unique:
         found.append(unique_violations(table.unique, after).join(_row_ids(new), "row_id"))
+    if table is STOCK_MOVEMENTS:
+        found.append(_stock_violations(draft, new))
     refuse_if_any(union_all(found), f"inserting into {table.name}")
+    if table is STOCK_MOVEMENTS:
+        move_stock(draft, new)
     return draft.append(table.name, new)
 
 
+def _stock_violations(draft: Draft, movements: DataFrame) -> DataFrame:
+    stocked = materialize(join_lookup(movements, opening_stock(draft), "product_id", "id"))
+    unfit = with_stock_after(stocked, "id").where(~is_storable("stock_after"))
+    return _row_ids(unfit).withColumn("rule", F.lit(rule_name("range", "stock")))
+
+
 def _row_ids(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("id").alias("row_id"))

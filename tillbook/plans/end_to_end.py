@@ -1,16 +1,19 @@
 """The whole run over a shop, from raw tables to test results, resumable after a stop.
 
 Each stage publishes one version that holds both its tables and the note that it has finished. So a
-stage has either happened completely or not at all, and a restart goes on after the last one.
+stage has either happened completely or not at all, and a restart goes on after the last one. A
+stage that is refused changes no table, lists the offenders in a report, and holds up no other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.groups import union_all
+from tillbook.operators.ledger import MAX_STOCK
+from tillbook.operators.mutation import update_from
 from tillbook.plans.orders import store_line_totals
 from tillbook.plans.publish import cluster_tables, write_standard_reports
-from tillbook.plans.stock import OVERDRAWN, store_stock
+from tillbook.plans.stock import OVERDRAWN, UNFIT_STOCK
 from tillbook.quality.integrity import integrity_tests
 from tillbook.reports.inventory import ledger_nets
 from tillbook.reports.sales import keyed_products
@@ -58,8 +61,9 @@ def _load(draft: Draft) -> int:
 
 
 def _totals(draft: Draft) -> int:
-    """Set each order's total to the sum of its lines. Counts the totals that changed."""
-    return store_line_totals(draft).where(F.col("total") != F.col("old_total")).count()
+    """Set each order's total to the sum of its lines, if all fit. Counts those that differed."""
+    _, changes = store_line_totals(draft)
+    return changes.count()
 
 
 def _reports(draft: Draft) -> int:
@@ -69,12 +73,16 @@ def _reports(draft: Draft) -> int:
 
 
 def _stock(draft: Draft) -> int:
-    """Set stock to the ledger's net, unless any net is negative. Counts the negative ones."""
+    """Set stock to the ledger's net, unless any is negative or too large. Counts the negative."""
     nets = materialize(ledger_nets(draft["stock_movements"]))
     known = nets.join(keyed_products(draft["products"]), "product_id", "left_semi")
-    overdrawn = draft.replace(OVERDRAWN, known.where(F.col("ledger_net") < 0)).count()
-    if overdrawn == 0:
-        store_stock(draft, nets, F.col("ledger_net"))
+    net = F.col("ledger_net")
+    unfit = known.where(net > MAX_STOCK).toDF("product_id", "stock")
+    draft.replace_all({OVERDRAWN: known.where(net < 0), UNFIT_STOCK: unfit})
+    overdrawn = draft[OVERDRAWN].count()
+    if overdrawn == 0 and draft[UNFIT_STOCK].isEmpty():
+        by_id = nets.withColumnRenamed("product_id", "id")
+        draft.replace("products", update_from(draft["products"], by_id, "id", stock=net))
     return overdrawn
 
 

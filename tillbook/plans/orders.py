@@ -1,23 +1,29 @@
 """Jobs that maintain the orders: their totals, the update feed, the status log and their ids."""
 
 from datetime import UTC, datetime
+from operator import call
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import from_cents
-from tillbook.functions.rules import breaks_a_rule, names_where, row_rules, rule_name
+from tillbook.functions.rules import as_domain, breaks_a_rule, names_where, row_rules, rule_name
 from tillbook.operators.constraints import report_refusal
-from tillbook.operators.mutation import highest_id, make_room
-from tillbook.operators.ordered import number_rows
+from tillbook.operators.mutation import highest_id, update_from
+from tillbook.operators.ordered import Previous, number_rows, ordered_groups
 from tillbook.reports.sales import keyed_orders, order_sums
-from tillbook.schema import MONEY, ORDER_UPDATES
+from tillbook.schema import MONEY, ORDER_STATUSES, ORDER_UPDATES
+from tillbook.session import concurrently
 from tillbook.sources.dataset import Dataset, Draft, read_tables
 from tillbook.sources.scratch import materialize
 
 # Bulk updates are logged at this time unless another is given, so that reruns agree.
 DEFAULT_RUN_TIME = datetime(2025, 2, 1, tzinfo=UTC)
 
+# The feed rows that a bulk update has covered, so that no other job replays them.
+MERGED = "merged_updates"
+UNFIT_TOTALS = "unfit_totals"
+
 
 def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders whose ``total`` is the sum of their lines, or 0. ``old_total`` is the stored one."""
@@ -26,12 +32,23 @@ def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return orders.join(sums, "id", "left").withColumns(totals).drop("cents")
 
 
-def store_line_totals(draft: Draft) -> DataFrame:
-    """Store and return a draft's orders ``with_line_totals``, however large those are."""
-    orders = materialize(with_line_totals(draft["sales_orders"], draft["order_lines"]))
-    make_room(draft, "sales_orders", "total", orders)
-    draft.replace("sales_orders", orders)
-    return orders
+def store_line_totals(draft: Draft) -> tuple[bool, DataFrame]:
+    """Give a draft's orders the sums of their lines, unless one is too large for the column.
+
+    Such orders are listed in ``unfit_totals``. Returns whether the totals were stored, and the
+    ``id`` and ``new_total`` of every order whose stored total was another.
+    """
+    totals = with_line_totals(draft["sales_orders"], draft["order_lines"])
+    stale = totals.where(~F.col("total").eqNullSafe(F.col("old_total")))
+    changes = materialize(stale.select("id", F.col("total").alias("new_total")))
+    unfit = keyed_orders(changes).where(F.col("new_total").try_cast(MONEY).isNull())
+    if not unfit.isEmpty():
+        draft.replace(UNFIT_TOTALS, unfit)
+        return False, changes
+    draft.clear(UNFIT_TOTALS, unfit.schema)
+    updated = update_from(draft["sales_orders"], changes, "id", total=F.col("new_total"))
+    draft.replace("sales_orders", updated)
+    return True, changes
 
 
 def recompute_order_totals(
@@ -42,34 +59,33 @@ def recompute_order_totals(
     Nothing is published if a new total is negative or too large to store.
     """
     shop = Dataset.open(spark, data_dir)
-    orders = materialize(with_line_totals(shop["sales_orders"], shop["order_lines"]))
-    total = F.col("total")
-    if unfit := orders.where((total < 0) | total.try_cast(MONEY).isNull()).first():
-        report_refusal(f"totals not published: order {unfit.id} comes to {unfit.total}", strict)
+    draft = shop.draft(output_dir)
+    stored, changes = store_line_totals(draft)
+    if not stored:
+        report_refusal(f"totals not published: see {draft.location(UNFIT_TOTALS)}", strict)
+    elif negative := draft["sales_orders"].where(F.col("total") < 0).first():
+        report_refusal(f"totals not published: order {negative.id} is {negative.total}", strict)
     else:
-        draft = shop.draft(output_dir)
-        draft.replace("sales_orders", orders)
         draft.publish()
-    return keyed_orders(orders).select(
+    return keyed_orders(shop["sales_orders"].join(changes, "id", "left")).select(
         "order_id",
-        "old_total",
-        total.alias("new_total"),
-        (total != F.col("old_total")).alias("changed"),
+        F.col("total").alias("old_total"),
+        F.coalesce("new_total", "total").alias("new_total"),
+        F.isnotnull("new_total").alias("changed"),
     )
 
 
-def merge_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """Orders after a feed of updates, with the number of ``updates_applied``.
+def order_changes(updates: DataFrame) -> DataFrame:
+    """A feed of updates as one row per order: ``id, new_status, new_total, updates_applied``.
 
     Each column takes the last value set, by ``seq``; a null in an update leaves its column alone.
-    An update that breaks a rule is void as a whole. The feed is reduced to one row per order before
-    the join.
+    An update that breaks a rule is void as a whole.
     """
 
     def last_set(column: str) -> Column:
         return F.max_by(column, F.when(F.col(column).isNotNull(), F.col("seq")))
 
-    changes = (
+    return (
         updates.where(~breaks_a_rule(ORDER_UPDATES))
         .select("seq", F.col("order_id").alias("id"), "status", "total")
         .distinct()
@@ -80,12 +96,50 @@ def merge_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
             F.count("*").alias("updates_applied"),
         )
     )
-    merged = {
-        "status": F.coalesce("new_status", "status"),
-        "total": F.coalesce("new_total", "total"),
-        "updates_applied": F.zeroifnull("updates_applied"),
-    }
-    return orders.join(changes, "id", "left").withColumns(merged).drop("new_status", "new_total")
+
+
+def with_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Orders with each ``new_<column>`` of ``changes`` that isn't null in place of their own."""
+    changed = [name for name in orders.columns if f"new_{name}" in changes.columns]
+    merged = {name: F.coalesce(f"new_{name}", name) for name in changed}
+    return orders.join(changes, "id", "left").withColumns(merged).select(*orders.columns)
+
+
+def status_transitions(updates: DataFrame) -> DataFrame:
+    """Of stored, valid updates with their order's ``current`` status, those that change it."""
+    return (
+        ordered_groups(updates.where(F.isnotnull("status")), "order_id", ["seq"])
+        .add(previous=Previous("status"))
+        .rows.withColumn("old_status", F.coalesce("previous", "current"))
+        .where(~F.col("old_status").eqNullSafe(F.col("status")))
+        .select("seq", "order_id", "old_status", F.col("status").alias("new_status"), "changed_at")
+    )
+
+
+def update_orders(draft: Draft, changes: DataFrame, now: datetime) -> DataFrame:
+    """Apply ``changes``, log every status that changes, and return the new log rows.
+
+    ``changes`` has one row per ``id``, with a ``new_status`` and any other ``new_<column>``. A null
+    leaves the order's value, and a status outside the domain is an error.
+    """
+    orders = draft["sales_orders"]
+    changes = changes.withColumn("new_status", as_domain(F.col("new_status"), ORDER_STATUSES))
+
+    def log() -> DataFrame:
+        transitions = (
+            changes.where(F.isnotnull("new_status"))
+            .join(orders.select("id", F.col("status").alias("old_status")), "id")
+            .where(~F.col("old_status").eqNullSafe(F.col("new_status")))
+            .withColumn("changed_at", F.lit(now))
+        )
+        last_id = highest_id(draft["order_audit"])
+        numbered = number_rows(keyed_orders(transitions), ["order_id"], "id", last_id, changes)
+        return draft.append("order_audit", numbered)
+
+    def store() -> DataFrame:
+        return draft.replace("sales_orders", with_changes(orders, changes))
+
+    return concurrently(draft.spark, call, [log, store])[0]
 
 
 def void_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
@@ -102,39 +156,22 @@ def void_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def merge_order_updates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Merge the update feed into the orders and return them. Void updates are quarantined."""
-    shop = Dataset.open(spark, data_dir)
-    orders, updates = shop["sales_orders"], shop["order_updates"]
-    merged = materialize(merge_updates(orders, updates))
-    draft = shop.draft(output_dir)
-    draft.replace_all(
-        {"sales_orders": merged, "order_updates_quarantine": void_updates(orders, updates)}
-    )
-    draft.publish()
-    return keyed_orders(merged)
-
+    """Merge the update feed into the orders and return them. Void updates are quarantined.
 
-def status_changes(before: DataFrame, after: DataFrame, changed_at: datetime) -> DataFrame:
-    """One audit row per order whose status differs between two states of the table."""
-    old = before.select("id", "status").toDF("order_id", "old_status")
-    new = after.select("id", "status").toDF("order_id", "new_status")
-    return (
-        old.join(new, "order_id")
-        .where(~F.col("old_status").eqNullSafe(F.col("new_status")))
-        .withColumn("changed_at", F.lit(changed_at))
-    )
-
-
-def update_orders(draft: Draft, updated: DataFrame, now: datetime) -> DataFrame:
-    """Make ``updated`` the orders, log every status that changes, and return the new log rows."""
-    before = draft["sales_orders"]
-    changes = status_changes(before, draft.replace("sales_orders", updated), now)
-    last_id = highest_id(draft["order_audit"])
-    return draft.append(
-        "order_audit", number_rows(changes, ["order_id"], after=last_id, computed_from=before)
-    )
+    Each order whose status ends up changed is logged in ``order_audit``, in the same version.
+    """
+    draft = Dataset.open(spark, data_dir).draft(output_dir)
+    void = void_updates(draft["sales_orders"], draft["order_updates"])
+    draft.replace("order_updates_quarantine", void)
+    changes, _ = _merge_feed(draft, now)
+    counts = changes.select("id", "updates_applied")
+    merged = draft.publish()["sales_orders"].join(counts, "id", "left")
+    return keyed_orders(merged).fillna(0, "updates_applied")
 
 
 def audit_status_changes(
@@ -148,7 +185,7 @@ def audit_status_changes(
     The orders and their audit rows are published together, so a rerun finds nothing left to log.
     """
     draft = Dataset.open(spark, data_dir).draft(output_dir)
-    logged = update_orders(draft, merge_updates(draft["sales_orders"], draft["order_updates"]), now)
+    _, logged = _merge_feed(draft, now)
     draft.publish()
     return logged.drop("id")
 
@@ -169,3 +206,14 @@ def renumbered_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def run_renumbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mapping that restarts the ids of orders and lines without gaps."""
     return renumbered_lines(*read_tables(spark, data_dir, "sales_orders", "order_lines"))
+
+
+def _merge_feed(draft: Draft, now: datetime) -> tuple[DataFrame, DataFrame]:
+    """Apply the whole feed as one bulk update. Returns its changes and the new log rows."""
+    updates = draft["order_updates"]
+    covered = updates.select("seq")
+    if MERGED in draft:
+        covered = covered.join(draft[MERGED], "seq", "left_anti")
+    steps = [lambda: materialize(order_changes(updates)), lambda: draft.append(MERGED, covered)]
+    changes, _ = concurrently(draft.spark, call, steps)
+    return changes, update_orders(draft, changes, now)

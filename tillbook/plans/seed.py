@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from tillbook.functions.draws import DEFAULT_SEED
 from tillbook.functions.money import AMOUNT, amount_sum
 from tillbook.functions.terms import is_inbound
-from tillbook.operators.constraints import dataset_violations, refuse_if_any
+from tillbook.operators.constraints import dataset_violations, refuse_if_any, report_refusal
 from tillbook.operators.groups import union_all
-from tillbook.operators.mutation import make_room
 from tillbook.operators.ordered import number_rows
-from tillbook.plans.orders import store_line_totals, with_line_totals
+from tillbook.plans.orders import UNFIT_TOTALS, store_line_totals, with_line_totals
 from tillbook.schema import ORDER_AUDIT, STORED_TABLES
 from tillbook.session import concurrently
 from tillbook.sources.dataset import Dataset, Draft, read_tables
@@ -79,23 +78,38 @@ def rebuild_derived_tables(
     output_dir: str | None = None,
     seed: int = DEFAULT_SEED,
     now: datetime = DEFAULT_NOW,
+    strict: bool = False,
 ) -> DataFrame:
-    """Rebuild totals, payments, the ledger and reviews together, and return control figures."""
-    draft = Dataset.open(spark, data_dir).draft(output_dir)
-    orders = store_line_totals(draft)
-    make_room(draft, "payments", "amount", orders.withColumnRenamed("total", "amount"))
-    _derive_tables(draft, seed, now)
-    shop = draft.publish()
+    """Rebuild totals, payments, the ledger and reviews together, and return control figures.
 
+    If a total is too large to store, nothing is published. The offending orders are written to a
+    report, and the figures are those that the tables would have had.
+    """
+    draft = Dataset.open(spark, data_dir).draft(output_dir)
+    stored, _ = store_line_totals(draft)
+    if stored:
+        _derive_tables(draft, seed, now)
+        shop = draft.publish()
+        return _control_figures(shop["sales_orders"], shop["payments"], shop["stock_movements"])
+
+    report_refusal(f"tables not rebuilt: see {draft.location(UNFIT_TOTALS)}", strict)
+    orders, lines = draft["sales_orders"], draft["order_lines"]
+    sales = derived.derive_sale_movements(lines, orders)
+    restocks = derived.derive_restocks(draft["products"], seed, now)
+    totalled = with_line_totals(orders, lines)
+    billed = totalled.where(F.col("total") > 0).select(F.col("total").alias("amount"))
+    return _control_figures(totalled, billed, sales.unionByName(restocks, allowMissingColumns=True))
+
+
+def _control_figures(orders: DataFrame, payments: DataFrame, movements: DataFrame) -> DataFrame:
     def figures(item: str, rows: DataFrame, control_sum: Column) -> DataFrame:
         measured = rows.agg(F.lit(item), F.count("*"), control_sum)
         return measured.toDF("item", "row_count", "control_sum")
 
-    movements = shop["stock_movements"]
     return union_all(
         [
-            figures("orders", shop["sales_orders"], amount_sum("total")),
-            figures("payments", shop["payments"], amount_sum("amount")),
+            figures("orders", orders, amount_sum("total")),
+            figures("payments", payments, amount_sum("amount")),
             figures("movements_out", movements.where(~is_inbound()), amount_sum("quantity")),
             figures("movements_in", movements.where(is_inbound()), F.lit(None).cast(AMOUNT)),
         ]

@@ -10,7 +10,7 @@ WITH sizes (n) AS (
     UNION ALL SELECT count(*) FROM order_audit
 ),
 changed AS (
-    SELECT o.id
+    SELECT o.id, sum(quantity * unit_price) AS line_sum
     FROM sales_orders o LEFT JOIN order_lines ON order_id = o.id
     GROUP BY o.id, total
     HAVING total <> coalesce(sum(quantity * unit_price), 0)
@@ -32,4 +32,4 @@ UNION ALL SELECT 2, 'totals', count(*) FROM changed
 UNION ALL SELECT 3, 'reports', count(*) FROM months
 UNION ALL SELECT 4, 'stock', count(*) FROM overdrawn
 UNION ALL SELECT 5, 'layout', count(*) FROM order_lines
-UNION ALL SELECT 6, 'tests', 0
+UNION ALL SELECT 6, 'tests', if(max(abs(line_sum)) >= 1e8, count(line_sum), 0) FROM changed

@@ -1,21 +1,23 @@
 """Jobs that keep the products' stock and the stock ledger in step.
 
 The feed rows that have been booked are listed in ``booked_movements``, in the same version as the
-ledger rows they became. So no rerun, and neither job after the other, books a row twice.
+ledger rows they became. So no rerun, and no job after another, books a row twice.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.rules import breaks_a_rule, names_where, row_rules, rule_name
 from tillbook.functions.terms import is_inbound, stock_change
 from tillbook.operators.constraints import report_refusal
-from tillbook.operators.groups import join_summary
-from tillbook.operators.mutation import fitting_schema, highest_id, insert_rows, make_room
-from tillbook.operators.ordered import RunningSum, number_rows, ordered_groups
+from tillbook.operators.groups import join_summary, union_all
+from tillbook.operators.ledger import MAX_STOCK, move_stock, opening_stock, with_stock_after
+from tillbook.operators.lookup import join_lookup
+from tillbook.operators.mutation import highest_id, insert_rows
+from tillbook.operators.ordered import number_rows
 from tillbook.reports.inventory import ledger_nets
 from tillbook.reports.sales import keyed_products
-from tillbook.schema import ID, MOVEMENT_FEED, STOCK_MOVEMENTS
+from tillbook.schema import ID, INT, MOVEMENT_FEED, STOCK_MOVEMENTS
 from tillbook.sources.dataset import Dataset, Draft
 from tillbook.sources.scratch import materialize
 from tillbook.synthetic.derived import derive_sale_movements
@@ -24,46 +26,55 @@ BOOKED = "booked_movements"
 CANDIDATE = "products_candidate"
 OVERDRAWN = "overdrawn_products"
 QUARANTINE = "movement_feed_quarantine"
+UNCOVERED = "uncovered_sales"
+UNFIT_STOCK = "unfit_stock"
 
+_REPORTS = f"{OVERDRAWN} and {UNFIT_STOCK}"
 
-def store_stock(draft: Draft, nets: DataFrame, new_stock: Column) -> None:
-    """Set the stock of the products in ``nets`` to an expression over their ``ledger_net``."""
-    products = draft["products"].join(nets.withColumnRenamed("product_id", "id"), "id", "left")
-    products = products.withColumn("stock", F.coalesce(new_stock, "stock"))
-    make_room(draft, "products", "stock", products)
-    draft.replace("products", products)
 
+def store_ledger_stock(draft: Draft) -> tuple[bool, DataFrame]:
+    """Give a draft's products their ledger's net, unless one is negative or too large to store.
 
-def reconcile_stock(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
-) -> DataFrame:
-    """Replace every product's stock with the net of its ledger, unless any would go negative.
-
-    A product without movements keeps its stock. After a refusal the products stay as they were,
-    next to ``products_candidate`` and ``overdrawn_products``.
+    After a refusal the products stay as they were, next to ``products_candidate``,
+    ``overdrawn_products`` and ``unfit_stock``. Returns whether it was applied, and the outcome for
+    each product.
     """
-    shop = Dataset.open(spark, data_dir)
-    nets = ledger_nets(shop["stock_movements"]).withColumnRenamed("product_id", "id")
-    merged = materialize(shop["products"].join(nets, "id", "left"))
+    products = draft["products"]
+    nets = materialize(ledger_nets(draft["stock_movements"]))
     new_stock = F.coalesce("ledger_net", "stock")
-    outcome = keyed_products(merged).select(
+    merged = keyed_products(products).join(nets, "product_id", "left")
+    outcome = merged.select(
         "product_id",
         F.col("stock").alias("old_stock"),
         "ledger_net",
         new_stock.alias("new_stock"),
         (new_stock < 0).alias("overdrawn"),
     )
-
-    draft = shop.draft(output_dir)
-    candidate = merged.withColumn("stock", new_stock)
-    candidate = candidate.to(fitting_schema(shop, "products", "stock", candidate))
-    draft.replace_all({CANDIDATE: candidate, OVERDRAWN: outcome.where("overdrawn")})
-    applied = draft[OVERDRAWN].isEmpty()
-    if applied:
+    candidate = merged.withColumns({"id": F.col("product_id"), "stock": new_stock.try_cast(INT)})
+    draft.replace_all(
+        {
+            CANDIDATE: candidate.select(*products.columns),
+            OVERDRAWN: outcome.where("overdrawn"),
+            UNFIT_STOCK: _too_large(outcome, "new_stock"),
+        }
+    )
+    if applied := _nothing_reported(draft):
         draft.rename(CANDIDATE, "products")
+    return applied, outcome
+
+
+def reconcile_stock(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Replace every product's stock with the net of its ledger, unless any would go negative.
+
+    A product without movements keeps its stock. A net too large to store refuses the change too.
+    """
+    draft = Dataset.open(spark, data_dir).draft(output_dir)
+    applied, outcome = store_ledger_stock(draft)
     draft.publish()
     if not applied:
-        report_refusal(f"stock not reconciled: see {OVERDRAWN} in {draft.root}", strict)
+        report_refusal(f"stock not reconciled: see {_REPORTS} in {draft.root}", strict)
     return outcome.withColumn("applied", F.lit(applied))
 
 
@@ -71,10 +82,11 @@ def book_movements(draft: Draft, movements: DataFrame) -> tuple[bool, DataFrame]
     """Book distinct rows shaped like the feed's as one statement, moving ledger and stock together.
 
     The statement is refused if any balance dips below 0 on the way, in ``seq`` order, even if a
-    later delivery would mend it. Invalid rows go to ``movement_feed_quarantine`` either way.
-    Returns whether it was applied, and its effect on each product.
+    later delivery would mend it, or grows too large to store. Invalid rows go to
+    ``movement_feed_quarantine`` either way. Returns whether it was applied, and its effect on
+    each product.
     """
-    openings = _opening_stock(draft)
+    openings = opening_stock(draft)
     requests = materialize(movements.join(openings, "product_id", "left"))
     unknown_product = F.col("product_id").isNotNull() & F.col("opening_stock").isNull()
     is_invalid = breaks_a_rule(MOVEMENT_FEED) | unknown_product
@@ -86,11 +98,11 @@ def book_movements(draft: Draft, movements: DataFrame) -> tuple[bool, DataFrame]
 
     effects = materialize(_effects_on_stock(openings, valid))
     overdrawn = effects.where(F.col("first_overdraw_seq").isNotNull())
-    draft.replace_all({QUARANTINE: invalid, OVERDRAWN: overdrawn})
-    applied = draft[OVERDRAWN].isEmpty()
-    if applied:
-        _book(draft, valid)
-    return applied, effects
+    unfit = _too_large(effects, "highest_balance")
+    draft.replace_all({QUARANTINE: invalid, OVERDRAWN: overdrawn, UNFIT_STOCK: unfit})
+    if applied := _nothing_reported(draft):
+        book_checked(draft, valid)
+    return applied, effects.drop("highest_balance")
 
 
 def apply_stock_movements(
@@ -101,21 +113,30 @@ def apply_stock_movements(
     applied, effects = book_movements(draft, _unbooked_feed(draft))
     draft.publish()
     if not applied:
-        report_refusal(f"movements not applied: see {OVERDRAWN} in {draft.root}", strict)
+        report_refusal(f"movements not applied: see {_REPORTS} in {draft.root}", strict)
     stock_after = F.col("opening_stock") + (F.col("net_change") if applied else F.lit(0))
     return effects.withColumns({"applied": F.lit(applied), "stock_after": stock_after.cast("long")})
 
 
 def book_inbound_deliveries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Book the feed's valid deliveries, and return each with its ledger id and the new stock."""
+    """Book the feed's valid deliveries, and return each with its ledger id and the new stock.
+
+    If a stock would grow too large to store, none is booked and ``unfit_stock`` lists the products.
+    """
     shop = Dataset.open(spark, data_dir)
     deliveries = _unbooked_feed(shop).where(is_inbound() & ~breaks_a_rule(MOVEMENT_FEED))
     draft = shop.draft(output_dir)
-    booked = _book(draft, materialize(deliveries.join(_opening_stock(shop), "product_id")))
+    known = materialize(join_lookup(deliveries, opening_stock(shop), "product_id", "seq"))
+    closing = (F.max("opening_stock") + F.sum("quantity")).alias("closing")
+    unfit = _too_large(known.groupBy("product_id").agg(closing), "closing")
+    applied = draft.replace(UNFIT_STOCK, unfit).isEmpty()
+    booked = book_checked(draft, known) if applied else _with_ledger_ids(draft, known)
     draft.publish()
-    return _with_stock_after(booked).select(
+    if not applied:
+        report_refusal(f"deliveries not booked: see {UNFIT_STOCK} in {draft.root}", strict)
+    return with_stock_after(booked, "seq").select(
         "seq", F.col("id").alias("movement_id"), "product_id", "quantity", "moved_at", "stock_after"
     )
 
@@ -125,23 +146,48 @@ def book_missed_sales(
 ) -> DataFrame:
     """Give a ledger row to each sale of a known product that has none, and return the new rows.
 
-    This mends the ledger only; ``reconcile_stock`` then carries it into the products.
+    Like any ledger rows they lower the stock. A product's sales are booked in line order for as
+    long as its stock lasts, and the rest are listed in ``uncovered_sales``.
     """
     shop = Dataset.open(spark, data_dir)
     sale = ["order_id", "product_id"]
     booked = shop["stock_movements"].where(F.col("kind") == "out").select(*sale).distinct()
     sold = shop["order_lines"].where(F.col("quantity") > 0)
-    missed = join_summary(sold, booked, sale, "left_anti")
-    known = missed.join(keyed_products(shop["products"]), "product_id", "left_semi")
+    unbooked = join_summary(sold, booked, sale, "left_anti")
+    missed = materialize(derive_sale_movements(unbooked, shop["sales_orders"]))
+    known = materialize(join_lookup(missed, opening_stock(shop), "product_id", "line_id"))
+    movements, is_covered = with_stock_after(known, "line_id"), F.col("stock_after") >= 0
     draft = shop.draft(output_dir)
-    movements = derive_sale_movements(known, shop["sales_orders"])
-    added = insert_rows(draft, STOCK_MOVEMENTS, movements, ["line_id"])
+    draft.replace(UNCOVERED, movements.where(~is_covered).select("line_id", *sale, "quantity"))
+    added = insert_rows(draft, STOCK_MOVEMENTS, movements.where(is_covered), ["line_id"])
     draft.publish()
     return added
 
 
-def _opening_stock(shop: Dataset) -> DataFrame:
-    return shop["products"].select("id", "stock").toDF("product_id", "opening_stock")
+def book_checked(draft: Draft, movements: DataFrame) -> DataFrame:
+    """Book stored feed rows that the stock is known to allow, and return them with their ``id``."""
+    numbered = _with_ledger_ids(draft, movements)
+    draft.append_all(
+        {
+            "stock_movements": numbered.withColumn("order_id", F.lit(None).cast(ID)),
+            BOOKED: numbered.select("seq", F.col("id").alias("movement_id")),
+        }
+    )
+    move_stock(draft, numbered)
+    return numbered
+
+
+def _with_ledger_ids(shop: Dataset, movements: DataFrame) -> DataFrame:
+    return materialize(number_rows(movements, ["seq"], after=highest_id(shop["stock_movements"])))
+
+
+def _too_large(products: DataFrame, stock: str) -> DataFrame:
+    unfit = products.where(F.col(stock) > MAX_STOCK)
+    return unfit.select("product_id", F.col(stock).alias("stock"))
+
+
+def _nothing_reported(draft: Draft) -> bool:
+    return union_all(draft[name].select() for name in (OVERDRAWN, UNFIT_STOCK)).isEmpty()
 
 
 def _unbooked_feed(shop: Dataset) -> DataFrame:
@@ -149,19 +195,15 @@ def _unbooked_feed(shop: Dataset) -> DataFrame:
     return feed.join(shop[BOOKED], "seq", "left_anti") if BOOKED in shop else feed
 
 
-def _with_stock_after(movements: DataFrame) -> DataFrame:
-    running = ordered_groups(movements, "product_id", ["seq"]).add(net=RunningSum(stock_change()))
-    return running.rows.withColumn("stock_after", F.col("opening_stock") + F.col("net"))
-
-
 def _effects_on_stock(openings: DataFrame, movements: DataFrame) -> DataFrame:
     balance = F.col("stock_after")
     effects = (
-        _with_stock_after(movements)
+        with_stock_after(movements, "seq")
         .groupBy("product_id")
         .agg(
             F.sum(stock_change()).alias("net_change"),
             F.min(balance).alias("lowest_balance"),
+            F.max(balance).alias("highest_balance"),
             F.min(F.when(balance < 0, F.col("seq"))).alias("first_overdraw_seq"),
         )
     )
@@ -170,17 +212,3 @@ def _effects_on_stock(openings: DataFrame, movements: DataFrame) -> DataFrame:
         .fillna(0, "net_change")
         .withColumn("lowest_balance", F.least("opening_stock", "lowest_balance"))
     )
-
-
-def _book(draft: Draft, movements: DataFrame) -> DataFrame:
-    """Append feed rows to the ledger, move the stock by them, and return them with their ``id``."""
-    last_id = highest_id(draft["stock_movements"])
-    numbered = materialize(number_rows(movements, ["seq"], after=last_id))
-    draft.append_all(
-        {
-            "stock_movements": numbered.withColumn("order_id", F.lit(None).cast(ID)),
-            BOOKED: numbered.select("seq", F.col("id").alias("movement_id")),
-        }
-    )
-    store_stock(draft, ledger_nets(numbered), F.col("stock") + F.col("ledger_net"))
-    return numbered

@@ -40,6 +40,9 @@ class TableFiles:
     schema: StructType
     key: tuple[str, ...] = ()
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return _read(spark, self)
+
 
 @dataclass
 class Dataset:
@@ -52,9 +55,9 @@ class Dataset:
     notes: dict[str, Any] = field(default_factory=dict)
 
     @staticmethod
-    def open(spark: SparkSession, root: str) -> "Dataset":
-        """The latest version in ``root``. Tables it doesn't list are read from plain files."""
-        dataset = Dataset.published(spark, root)
+    def open(spark: SparkSession, root: str, version: int | None = None) -> "Dataset":
+        """Like ``published``, but tables that aren't listed are read from plain files."""
+        dataset = Dataset.published(spark, root, version)
         for name, schema in DECLARED_SCHEMAS.items():
             dataset.tables.setdefault(name, TableFiles((f"{dataset.root}/{name}.parquet",), schema))
         return dataset
@@ -77,6 +80,10 @@ class Dataset:
     def __getitem__(self, name: str) -> DataFrame:
         return _read(self.spark, self.tables[name])
 
+    def location(self, name: str) -> str:
+        """The folder that was written last for a table."""
+        return self.tables[name].folders[-1]
+
     def create_views(self) -> None:
         """Make every table that exists available to ``spark.sql`` by name."""
         for name, table in self.tables.items():
@@ -148,10 +155,6 @@ class Draft(Dataset):
         merged = self._write(name, recent.hint("rebalance"))
         self.tables[name] = replace(table, folders=table.folders[:-count] + merged.folders)
 
-    def widen(self, name: str, schema: StructType) -> None:
-        """Give a table larger number types. Parquet reads the existing files in them unchanged."""
-        self.tables[name] = replace(self.tables[name], schema=schema)
-
     def rename(self, name: str, new_name: str) -> None:
         """Put a table in the place of another without rewriting it."""
         self.tables[new_name] = self.tables.pop(name)
@@ -175,8 +178,7 @@ class Draft(Dataset):
     def _write(self, name: str, rows: DataFrame, layout: Layout | None = None) -> TableFiles:
         """Write to a new folder. A declared table keeps exactly its columns and their types."""
         if name in DECLARED_SCHEMAS:
-            schema = self.tables[name].schema if name in self else DECLARED_SCHEMAS[name]
-            rows = rows.select(*schema.names).to(schema.toNullable())
+            rows = rows.select(*DECLARED_SCHEMAS[name].names).to(DECLARED_SCHEMAS[name])
         folder = f"{self.root}/{name}/v{self.version}-{uuid4().hex[:12]}"
         (layout(rows) if layout else rows.write).parquet(folder)
         return TableFiles((folder,), rows.schema)
@@ -209,6 +211,10 @@ def superseded_folders(spark: SparkSession, root: str, keep_versions: int = 1) -
     return sorted(set(written) - in_use - set(unfinished))
 
 
+def manifest_pattern(root: str) -> str:
+    return f"{root}/_versions/*.json"
+
+
 def _read(spark: SparkSession, table: TableFiles) -> DataFrame:
     reader = spark.read.schema(table.schema)
     if not table.folders:
@@ -229,7 +235,7 @@ def _manifest_path(root: str, version: int) -> str:
 
 
 def _latest_version(spark: SparkSession, root: str) -> int:
-    latest = files.last_name(spark, f"{root}/_versions/*.json")
+    latest = files.last_name(spark, manifest_pattern(root))
     return int(latest.removesuffix(".json")) if latest else 0
 
 
