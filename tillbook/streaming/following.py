@@ -1,0 +1,66 @@
+"""Stored tables as a stream that goes on through the library's own appends and rewrites.
+
+Two sources never change: the table's plain folder, into which others deliver files, and the folder
+of manifests, in which every published version appears as one small file. A batch that holds a
+manifest also brings the table folders that this version added. Unpublished drafts are never seen.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.sources.dataset import Dataset, Draft, manifest_pattern
+from tillbook.streaming.runner import StreamJob
+
+_VERSION = "published_version"
+
+
+@dataclass(frozen=True)
+class Arrival:
+    """A table's new rows. If it was ``rewritten``, they replace all that came before."""
+
+    rows: DataFrame
+    rewritten: bool
+
+
+class FollowedTables:
+    """Some stored tables of a job's shop, read as one stream."""
+
+    def __init__(self, job: StreamJob, *names: str):
+        self._job, self._names = job, names
+        self._plain = {name: job.plain_folder(name) for name in names}
+        manifests = job.spark.readStream.text(manifest_pattern(job.shop.root), wholetext=True)
+        version = F.substring_index("_metadata.file_name", ".", 1).cast("long").alias(_VERSION)
+        self._stream = reduce(
+            lambda left, right: left.unionByName(right, allowMissingColumns=True),
+            (job.read(name).select(F.struct("*").alias(name)) for name in names),
+            manifests.select(version),
+        )
+
+    def run(self, apply_batch: Callable[..., object]) -> Dataset:
+        """Give ``apply_batch`` a draft of the output and then each table's ``Arrival``."""
+
+        def apply_arrivals(batch: DataFrame, output: Draft) -> None:
+            newest = batch.agg(F.max(_VERSION)).first()[0] or 0
+            version = output.notes[_VERSION] = max(newest, output.notes.get(_VERSION, 0))
+            shop = Dataset.open(batch.sparkSession, self._job.shop.root, version)
+            apply_batch(output, *(self._arrival(name, batch, shop, output) for name in self._names))
+
+        return self._job.run(self._stream, apply_arrivals)
+
+    def _arrival(self, name: str, batch: DataFrame, shop: Dataset, output: Draft) -> Arrival:
+        """Notes in ``output`` which folders are consumed. Delivered files count until a rewrite."""
+        table, note = shop.tables[name], f"consumed_{name}"
+        consumed, is_live = output.notes.get(note, ([self._plain[name]], True))
+        rewritten = list(table.folders[: len(consumed)]) != consumed
+        is_live = is_live and not rewritten
+        output.notes[note] = (table.folders, is_live)
+
+        added = table.folders if rewritten else table.folders[len(consumed) :]
+        rows = replace(table, folders=added).read(batch.sparkSession)
+        if is_live:
+            rows = rows.unionByName(batch.where(F.isnotnull(name)).select(f"{name}.*"))
+        return Arrival(rows, rewritten)

@@ -2,42 +2,34 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.calendar import micros, micros_apart
+from tillbook.functions.calendar import micros, micros_apart, utc_month
 from tillbook.functions.money import AMOUNT, amount_sum, from_cents
 from tillbook.functions.rules import breaks_a_rule
-from tillbook.operators.groups import join_summary, rows_concerned
-from tillbook.operators.ordered import Previous, ordered_groups
-from tillbook.reports.revenue import cumulative_revenue, month_totals
+from tillbook.functions.terms import not_cancelled
+from tillbook.operators.groups import join_summary, rows_concerned, union_all
+from tillbook.plans.orders import status_transitions
+from tillbook.reports.revenue import cumulative_revenue
 from tillbook.reports.sales import keyed_orders, order_sums
-from tillbook.schema import ORDER_UPDATES
+from tillbook.schema import MONEY, ORDER_UPDATES
 from tillbook.sources.dataset import Draft
 from tillbook.sources.scratch import materialize
-from tillbook.streaming.runner import Pace, StreamJob, first_deliveries
+from tillbook.streaming.following import Arrival, FollowedTables
+from tillbook.streaming.ranges import RangedTable, ranges_of
+from tillbook.streaming.runner import DELIVERED, Pace, StreamJob, first_deliveries
 
 TRANSITIONS = "status_transitions"
 STATUSES = "order_statuses"
 TOTALS = "order_totals"
+UNCLAIMED = "totals_without_order"
 REVENUE = "monthly_revenue"
 MATCHES = "payment_matches"
 PLACED = "placed_orders"
 WAITING = "waiting_payments"
 
-
-def status_transitions(updates: DataFrame, statuses: DataFrame) -> DataFrame:
-    """The updates that change a status, in ``seq`` order from each order's ``current`` one."""
-    valid = updates.where(~breaks_a_rule(ORDER_UPDATES) & F.col("status").isNotNull())
-    requested = valid.select("seq", "order_id", F.col("status").alias("new_status"), "changed_at")
-    requested = materialize(join_summary(requested, statuses, ["order_id"]))
-    return (
-        ordered_groups(requested, "order_id", ["seq"])
-        .add(previous=Previous("new_status"))
-        .rows.withColumn("old_status", F.coalesce("previous", "current"))
-        .where(F.col("old_status") != F.col("new_status"))
-        .select("seq", "order_id", "old_status", "new_status", "changed_at")
-    )
+_SUMS = f"order_id long, line_count long, total {AMOUNT.simpleString()}"
 
 
 def stream_status_audit(
@@ -57,18 +49,20 @@ def stream_status_audit(
                 "changed_at timestamp"
             ),
             STATUSES: "order_id long, current string",
+            DELIVERED: "seq long",
         }
     )
 
     def apply_batch(batch: DataFrame, output: Draft) -> None:
+        updates = first_deliveries(batch, output).where(~breaks_a_rule(ORDER_UPDATES))
         orders = keyed_orders(job.at_rest(batch)["sales_orders"])
         statuses = (
-            rows_concerned(orders, batch, ["order_id"])
-            .join(rows_concerned(output[STATUSES], batch, ["order_id"]), "order_id", "left")
+            rows_concerned(orders, updates, ["order_id"])
+            .join(rows_concerned(output[STATUSES], updates, ["order_id"]), "order_id", "left")
             .select("order_id", F.coalesce("current", "status").alias("current"))
         )
-        updates = first_deliveries(batch, output)
-        logged = output.append(TRANSITIONS, status_transitions(updates, statuses))
+        requested = materialize(join_summary(updates, statuses, ["order_id"]))
+        logged = output.append(TRANSITIONS, status_transitions(requested))
         latest = logged.groupBy("order_id").agg(F.max_by("new_status", "seq").alias("current"))
         output.upsert(STATUSES, latest, ["order_id"])
 
@@ -78,20 +72,14 @@ def stream_status_audit(
 def stream_order_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each order's line count and total current as lines arrive, and return them all."""
-    job = StreamJob("order_totals", spark, data_dir, output_dir, pace)
-    sums = order_sums(job.read("order_lines"))
-    totals = sums.select("order_id", "line_count", from_cents(F.col("cents")).alias("total"))
-    zeros = job.shop["sales_orders"].select("id", F.lit(0).cast("long"), F.lit(0).cast(AMOUNT))
-    job.start_output({}, lambda output: output.replace(TOTALS, zeros.toDF(*totals.columns)))
-
-    def apply_batch(changed: DataFrame, output: Draft) -> None:
-        # Written first, since a join may skip part of its input and leave that state unsaved.
-        changed = materialize(changed)
-        known = keyed_orders(job.at_rest(changed)["sales_orders"]).select("order_id")
-        output.upsert(TOTALS, changed.join(known, "order_id"), ["order_id"])
+    """Keep each order's line count and total current as lines arrive, and return them all.
 
-    return job.run(totals, apply_batch, "update")[TOTALS]
+    Lines that come before their order are held in ``totals_without_order`` until it is there.
+    """
+    job = StreamJob("order_totals", spark, data_dir, output_dir, pace)
+    followed = FollowedTables(job, "sales_orders", "order_lines")
+    job.start_output({TOTALS: _SUMS, UNCLAIMED: _SUMS})
+    return followed.run(_update_totals)[TOTALS]
 
 
 def stream_monthly_revenue(
@@ -99,27 +87,32 @@ def stream_monthly_revenue(
 ) -> DataFrame:
     """Keep the monthly revenue report current as lines arrive, and return it.
 
-    The report is its own state: each batch's months are added to it, and the running total is
-    redone, so a line for an old month corrects all later ones.
+    Each batch moves the report by what changed in its orders' totals and redoes the running total,
+    so a line for an old month, or an order that is cancelled, corrects all later ones.
     """
     job = StreamJob("monthly_revenue", spark, data_dir, output_dir, pace)
-    lines = job.read("order_lines")
+    followed = FollowedTables(job, "sales_orders", "order_lines")
     amount = AMOUNT.simpleString()
-    job.start_output(
-        {REVENUE: f"month date, line_count long, revenue {amount}, cumulative_revenue {amount}"}
-    )
-
-    def apply_batch(batch: DataFrame, output: Draft) -> None:
-        added = month_totals(job.at_rest(batch)["sales_orders"], batch)
-        report = (
-            added.unionByName(output[REVENUE].select(*added.columns))
+    report = f"month date, line_count long, revenue {amount}, cumulative_revenue {amount}"
+    job.start_output({TOTALS: f"{_SUMS}, month date", UNCLAIMED: _SUMS, REVENUE: report})
+
+    def apply_batch(output: Draft, orders: Arrival, lines: Arrival) -> None:
+        month = F.when(not_cancelled(), utc_month("ordered_at"))
+        before, after = _update_totals(output, orders, lines, month=month)
+        terms = [
+            output[REVENUE].select("month", "line_count", "revenue"),
+            after.selectExpr("month", "line_count", "total AS revenue"),
+            before.selectExpr("month", "-line_count AS line_count", "-total AS revenue"),
+        ]
+        months = (
+            union_all(terms)
             .groupBy("month")
             .agg(F.sum("line_count").alias("line_count"), amount_sum("revenue").alias("revenue"))
-            .withColumn("cumulative_revenue", cumulative_revenue())
+            .where("month IS NOT NULL AND line_count > 0")
         )
-        output.replace(REVENUE, report)
+        output.replace(REVENUE, months.withColumn("cumulative_revenue", cumulative_revenue()))
 
-    return job.run(lines, apply_batch)[REVENUE].orderBy("month")
+    return followed.run(apply_batch)[REVENUE].orderBy("month")
 
 
 def timely_payments(paired: DataFrame, within: timedelta) -> DataFrame:
@@ -142,26 +135,70 @@ def stream_payment_matching(
 
     A payment stays in ``waiting_payments`` only until its order comes, however long that takes.
     Spark's own join of two streams would keep every payment for good, and couldn't split an order
-    that has a large share of them.
+    that has a large share of them. Rewriting either table repeats no match and takes none back.
     """
     job = StreamJob("payment_matching", spark, data_dir, output_dir, pace)
-    placed = keyed_orders(job.read("sales_orders")).select("order_id", "customer_id", "ordered_at")
-    paid = (
-        job.read("payments")
-        .where(F.col("status") == "succeeded")
-        .select(F.col("id").alias("payment_id"), "order_id", "amount", "paid_at")
+    followed = FollowedTables(job, "sales_orders", "payments")
+    amount = f"amount {MONEY.simpleString()}"
+    job.start_output(
+        {
+            PLACED: "order_id long, customer_id long, ordered_at timestamp",
+            WAITING: f"payment_id long, order_id long, {amount}, paid_at timestamp",
+            MATCHES: f"payment_id long, order_id long, customer_id long, {amount}, delay_us long",
+        }
     )
-    arrivals = placed.unionByName(paid, allowMissingColumns=True)
-    tables = {PLACED: placed, WAITING: paid, MATCHES: timely_payments(arrivals, within)}
-    job.start_output({name: rows.schema.toDDL() for name, rows in tables.items()})
 
-    def apply_batch(batch: DataFrame, output: Draft) -> None:
-        has_order = F.col("ordered_at").isNotNull()
-        output.append(PLACED, batch.where(has_order).select(*placed.columns))
-        unmatched = batch.where(~has_order).select(*paid.columns).unionByName(output[WAITING])
-        orders = rows_concerned(output[PLACED], unmatched, ["order_id"])
-        paired = materialize(join_summary(unmatched, orders, ["order_id"], "left"))
+    def apply_batch(output: Draft, orders: Arrival, payments: Arrival) -> None:
+        placed, waiting = (RangedTable(output, name, "order_id") for name in (PLACED, WAITING))
+        new_orders = keyed_orders(orders.rows).select("order_id", "customer_id", "ordered_at")
+        paid = payments.rows.where(F.col("status") == "succeeded").select(
+            F.col("id").alias("payment_id"), "order_id", "amount", "paid_at"
+        )
+        if orders.rewritten:
+            output.clear(PLACED, new_orders.schema)
+        if payments.rewritten:
+            output.clear(WAITING, paid.schema)
+            paid = materialize(paid.join(output[MATCHES], "payment_id", "left_anti"))
+
+        placed.add(new_orders)
+        touched = ranges_of("order_id", new_orders, paid)
+        unmatched = paid.unionByName(waiting.read(touched))
+        paired = materialize(unmatched.join(placed.read(touched), "order_id", "left"))
         output.append(MATCHES, timely_payments(paired, within))
-        output.replace(WAITING, paired.where(~has_order).select(*paid.columns))
+        waiting.rewrite(touched, paired.where(F.isnull("ordered_at")))
+
+    return followed.run(apply_batch)[MATCHES]
 
-    return job.run(arrivals, apply_batch)[MATCHES]
+
+def _update_totals(
+    output: Draft, orders: Arrival, lines: Arrival, **of_order: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Add a batch to the sums per order, and return the touched ranges before and after.
+
+    The totals also keep the ``of_order`` expressions. A rewritten table touches every range.
+    """
+    totals, unclaimed = (RangedTable(output, name, "order_id") for name in (TOTALS, UNCLAIMED))
+    known = keyed_orders(orders.rows).withColumns(of_order).select("order_id", *of_order)
+    sums = order_sums(lines.rows).withColumn("total", from_cents(F.col("cents"))).drop("cents")
+    touched = None
+    if not (orders.rewritten or lines.rewritten):
+        touched = ranges_of("order_id", known, lines.rows)
+
+    before = totals.read(touched)
+    if not orders.rewritten:
+        known = known.unionByName(before.select(*known.columns))
+    if not lines.rewritten:
+        sums = union_all([sums, before.select(*sums.columns), unclaimed.read(touched)])
+    merged = materialize(
+        known.withColumn("is_known", F.lit(True))
+        .unionByName(sums, allowMissingColumns=True)
+        .groupBy("order_id")
+        .agg(
+            F.zeroifnull(F.sum("line_count")).alias("line_count"),
+            amount_sum("total").alias("total"),
+            *(F.max(name).alias(name) for name in ("is_known", *of_order)),
+        )
+    )
+    totals.rewrite(touched, merged.where("is_known"))
+    unclaimed.rewrite(touched, merged.where("is_known IS NULL"))
+    return before, totals.read(touched)

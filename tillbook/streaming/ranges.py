@@ -1,0 +1,64 @@
+"""Stream state in one folder per range of ids, so that a batch costs what it touches."""
+
+from collections.abc import Collection
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.operators.groups import union_all
+from tillbook.sources import files
+from tillbook.sources.dataset import Draft, TableFiles
+from tillbook.sources.layout import Partitioned
+
+# A range is this many consecutive ids. Range numbers wrap around, which bounds a table's folders.
+RANGE_BITS = 20
+_MAX_RANGES = 2**14
+
+_RANGE = "id_range"
+
+
+def ranges_of(key: str, *tables: DataFrame) -> set[int]:
+    """The ranges that the keys of some tables fall into."""
+    numbers = union_all(rows.select(_range_of(key).alias(_RANGE)) for rows in tables)
+    return {number for (number,) in numbers.distinct().collect()}
+
+
+def is_ranged(table: TableFiles) -> bool:
+    return any(f"/{_RANGE}=" in folder for folder in table.folders)
+
+
+@dataclass(frozen=True)
+class RangedTable:
+    """A table of a stream's output, laid out by ranges of ``key``. ``None`` stands for all."""
+
+    output: Draft
+    name: str
+    key: str
+
+    def read(self, ranges: Collection[int] | None) -> DataFrame:
+        table = self.output.tables[self.name]
+        chosen = tuple(folder for folder in table.folders if _is_among(folder, ranges))
+        return replace(table, folders=chosen).read(self.output.spark)
+
+    def rewrite(self, ranges: Collection[int] | None, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of these ranges, and leave the others as they are."""
+        before = self.output.tables[self.name]
+        ranged = rows.select(*before.schema.names, _range_of(self.key).alias(_RANGE))
+        self.output.replace(self.name, ranged, Partitioned(_RANGE))
+        written = files.matching(self.output.spark, f"{self.output.location(self.name)}/{_RANGE}=*")
+        kept = [folder for folder in before.folders if not _is_among(folder, ranges)]
+        self.output.tables[self.name] = replace(before, folders=(*kept, *written))
+
+    def add(self, rows: DataFrame) -> None:
+        """Add rows, rewriting only the ranges that they fall into."""
+        if ranges := ranges_of(self.key, rows):
+            self.rewrite(ranges, self.read(ranges).unionByName(rows))
+
+
+def _range_of(key: str) -> Column:
+    return F.pmod(F.shiftright(F.zeroifnull(key), RANGE_BITS), F.lit(_MAX_RANGES))
+
+
+def _is_among(folder: str, ranges: Collection[int] | None) -> bool:
+    return ranges is None or int(folder.rpartition("=")[2]) in ranges

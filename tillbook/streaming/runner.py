@@ -4,14 +4,12 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.operators.groups import rows_concerned, union_all
 from tillbook.session import temporary_settings
-from tillbook.sources import files
 from tillbook.sources.dataset import Dataset, Draft
-from tillbook.sources.scratch import output_folder, scratch_scope
+from tillbook.sources.scratch import materialize, output_folder, scratch_scope
+from tillbook.streaming.ranges import RangedTable, is_ranged, ranges_of
 
 # State grows with the data, so it is kept on disk, and a batch uploads only what it changed.
 # A session that has its own value for one of these settings keeps it.
@@ -53,32 +51,38 @@ class StreamJob:
         self.shop = Dataset.open(spark, data_dir)
         self._output_dir = str(output_folder(spark, output_dir))
         self._pace = pace
-        self._watched: list[str] = []
+        self._watched = Dataset.published(spark, self._output_dir).notes.get("watched", {})
+
+    def plain_folder(self, name: str) -> str:
+        """Where files are delivered for a table. It stays the same for the life of the stream."""
+        plain = [path for path in self.shop.tables[name].folders[:1] if path.endswith(".parquet")]
+        return self._watched.setdefault(name, [*plain, f"{self.shop.root}/{name}.parquet"][0])
 
     def read(self, name: str) -> DataFrame:
-        """A table of the shop as a stream, with its declared schema."""
-        table = self.shop.tables[name]
-        self._watched += table.folders
-        reader = self.spark.readStream.schema(table.schema)
+        """The files delivered for a table, as a stream with its declared schema."""
+        reader = self.spark.readStream.schema(self.shop.tables[name].schema)
         if self._pace.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._pace.max_files_per_batch)
-        return union_all(reader.parquet(self._watchable(path)) for path in table.folders)
+        # As a glob, the path may be a single file or not exist yet.
+        parent, _, last = self.plain_folder(name).rpartition("/")
+        return reader.parquet(f"{parent}/{{{last}}}")
 
     def start_output(
         self, empty_tables: Mapping[str, str], prepare: Callable[[Draft], object] | None = None
     ) -> Dataset:
         """On the first run, publish the output's starting state. Returns its current state."""
         output = Dataset.published(self.spark, self._output_dir)
+        identity = f"{self.name} over {self.shop.root}"
         if output.version == 0:
             draft = output.draft(self._output_dir)
             for name, columns in empty_tables.items():
                 draft.clear(name, StructType.fromDDL(columns))
             if prepare:
                 prepare(draft)
-            return draft.publish(stream=self.name, watched=self._watched, batch_id=-1)
+            return draft.publish(stream=identity, watched=self._watched, batch_id=-1)
         # Files are recognized by path, so the same rows in another place would count again.
-        if (output.notes.get("stream"), output.notes.get("watched")) != (self.name, self._watched):
-            raise ValueError(f"{output.root} wasn't written by {self.name} over {self._watched}")
+        if output.notes.get("stream") != identity:
+            raise ValueError(f"{output.root} wasn't written by {identity}")
         return output
 
     def run(
@@ -130,23 +134,16 @@ class StreamJob:
         """The shop as it is now, for joining to a micro-batch."""
         return Dataset.open(batch.sparkSession, self.shop.root)
 
-    def _watchable(self, path: str) -> str:
-        """A file stream takes folders and globs, so a single file is named by a glob."""
-        parent, _, name = path.rpartition("/")
-        return f"{parent}/{{{name}}}" if files.is_file(self.spark, path) else path
-
 
 def first_deliveries(batch: DataFrame, output: Draft) -> DataFrame:
     """The rows of a feed's batch that no earlier batch had, each once, however late they are.
 
-    Only the recorded numbers in the batch's own range are read, so most of the record is skipped.
+    Only the ranges of ``seq`` that the batch touches are read, and only fresh rows are recorded.
     """
-    fresh = batch.distinct()
-    if DELIVERED in output:
-        lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
-        in_range = output[DELIVERED].where(F.col("seq").between(lowest, highest))
-        fresh = fresh.join(rows_concerned(in_range, batch, ["seq"]).distinct(), "seq", "left_anti")
-    output.append(DELIVERED, batch.select("seq"))
+    delivered = RangedTable(output, DELIVERED, "seq")
+    earlier = delivered.read(ranges_of("seq", batch))
+    fresh = materialize(batch.distinct().join(earlier, "seq", "left_anti"))
+    delivered.add(fresh.select("seq"))
     return fresh
 
 
@@ -159,5 +156,5 @@ def _merge_logs(output: Draft, batches: int) -> None:
     while batches % FOLDERS_PER_MERGE == 0:
         batches, count = batches // FOLDERS_PER_MERGE, count + FOLDERS_PER_MERGE - 1
     for name, table in list(output.tables.items()):
-        if not table.key and len(table.folders) >= count > 1:
+        if not table.key and not is_ranged(table) and len(table.folders) >= count > 1:
             output.merge_last(name, count)

@@ -8,35 +8,34 @@ from tillbook.functions.rules import breaks_a_rule
 from tillbook.functions.terms import is_inbound, stock_change, units_where
 from tillbook.operators.balances import guarded_balances
 from tillbook.operators.groups import join_summary, rows_concerned
+from tillbook.plans.stock import BOOKED
 from tillbook.schema import MOVEMENT_FEED
 from tillbook.sources.dataset import Dataset, Draft
+from tillbook.sources.literal import literal_rows
 from tillbook.sources.scratch import materialize
-from tillbook.streaming.runner import Pace, StreamJob, first_deliveries
+from tillbook.streaming.runner import DELIVERED, Pace, StreamJob, first_deliveries
 
 DECISIONS = "stock_decisions"
 LEVELS = "stock_levels"
 DAILY_FLOW = "daily_stock_flow"
 
 
-def current_stock(products: DataFrame, output: Dataset, only: DataFrame | None = None) -> DataFrame:
-    """The ``stock`` as of a state of ``stream_stock_levels``' output.
-
-    Covers every product, or just those with a ``product_id`` in ``only``.
-    """
-    stored, moved = products.select("id", "stock").toDF("product_id", "stored"), output[LEVELS]
-    if only is not None:
-        stored, moved = (rows_concerned(rows, only, ["product_id"]) for rows in (stored, moved))
+def current_stock(products: DataFrame, output: Dataset) -> DataFrame:
+    """Every product's ``stock`` as of a state of ``stream_stock_levels``' output."""
+    stored = products.select("id", "stock").toDF("product_id", "stored")
     stock = F.coalesce("stock", "stored").alias("stock")
-    return stored.join(moved, "product_id", "left").select("product_id", stock)
+    return stored.join(output[LEVELS], "product_id", "left").select("product_id", stock)
 
 
 def decide_movements(movements: DataFrame, stock: DataFrame) -> DataFrame:
-    """Accept or reject each movement in ``seq`` order, starting from each product's ``stock``."""
-    change = F.when(~breaks_a_rule(MOVEMENT_FEED), stock_change()).alias("change")
-    requests = movements.select("seq", "product_id", change)
-    requests = materialize(join_summary(requests, stock, ["product_id"], "left"))
-    is_valid = F.col("change").isNotNull() & F.col("stock").isNotNull()
-    changes = requests.where(is_valid).select("product_id", "seq", "change", "stock")
+    """Accept or reject each movement in ``seq`` order, starting from each product's ``stock``.
+
+    That stock already includes the movements whose ``movement_id`` is at most ``booked_through``.
+    """
+    requests = materialize(join_summary(movements, stock, ["product_id"], "left"))
+    is_valid = ~breaks_a_rule(MOVEMENT_FEED) & F.col("stock").isNotNull()
+    change = F.when(F.col("movement_id") <= F.col("booked_through"), 0).otherwise(stock_change())
+    changes = requests.where(is_valid).select("product_id", "seq", change, "stock")
     decided = guarded_balances(changes.toDF("account", "seq", "change", "opening"))
     invalid = requests.where(~is_valid).select("seq", "product_id", F.lit(False), F.lit(None))
     return (
@@ -53,27 +52,31 @@ def stream_stock_levels(
 
     A withdrawal beyond the stock is rejected, changes nothing and doesn't hold up later rows.
     Invalid rows are rejected without a balance. Each batch is decided in ``seq`` order, so a row
-    that misses its batch meets the stock as it is when it arrives.
+    that misses its batch meets the stock as it is when it arrives. A row that a job had booked
+    before the stream took over its product is accepted without being counted again.
     """
     job = StreamJob("stock_levels", spark, data_dir, output_dir, pace)
     feed = job.read("movement_feed")
     job.start_output(
         {
             DECISIONS: "seq long, product_id long, accepted boolean, stock_after long",
-            LEVELS: "product_id long, stock long",
+            LEVELS: "product_id long, stock long, booked_through long",
+            DELIVERED: "seq long",
         }
     )
 
     def apply_batch(batch: DataFrame, output: Draft) -> None:
-        stock = current_stock(job.at_rest(batch)["products"], output, only=batch)
-        movements = first_deliveries(batch, output)
+        shop, movements = job.at_rest(batch), first_deliveries(batch, output)
+        booked = _booked(shop)
+        stock = materialize(_opening_levels(shop, output, movements))
+        movements = movements.join(rows_concerned(booked, movements, ["seq"]), "seq", "left")
         decisions = output.append(DECISIONS, decide_movements(movements, stock))
         closing = (
             decisions.where(F.col("stock_after").isNotNull())
             .groupBy("product_id")
             .agg(F.max_by("stock_after", "seq").alias("stock"))
         )
-        output.upsert(LEVELS, closing, ["product_id"])
+        output.upsert(LEVELS, closing.join(stock.drop("stock"), "product_id"), ["product_id"])
 
     return job.run(feed, apply_batch)[DECISIONS]
 
@@ -105,3 +108,20 @@ def stream_daily_stock_flow(
         output.upsert(DAILY_FLOW, changed_days, ["product_id", "day"])
 
     return job.run(flows, apply_batch, "update")[DAILY_FLOW]
+
+
+def _booked(shop: Dataset) -> DataFrame:
+    if BOOKED in shop:
+        return shop[BOOKED]
+    return literal_rows(shop.spark, [], "seq long, movement_id long")
+
+
+def _opening_levels(shop: Dataset, output: Dataset, movements: DataFrame) -> DataFrame:
+    """The levels of a batch's products. One that is new to the stream starts as it is stored."""
+    last_booked = _booked(shop).agg(F.max("movement_id")).first()[0]
+    stored = shop["products"].select("id", "stock", F.lit(last_booked).cast("long"))
+    stored, moved = (
+        rows_concerned(rows, movements, ["product_id"])
+        for rows in (stored.toDF(*output[LEVELS].columns), output[LEVELS])
+    )
+    return moved.unionByName(stored.join(moved, "product_id", "left_anti"))
