@@ -17,7 +17,18 @@ from tillbook.functions.draws import DEFAULT_SEED
 from tillbook.intake import checks
 from tillbook.models import demand, ratings, segments
 from tillbook.operators.constraints import ConstraintViolation
-from tillbook.plans import accounts, end_to_end, load, migrate, publish, purge, seed
+from tillbook.plans import (
+    accounts,
+    end_to_end,
+    extract,
+    feeds,
+    load,
+    migrate,
+    publish,
+    purge,
+    restore,
+    seed,
+)
 from tillbook.plans import intake as intake_jobs
 from tillbook.plans import orders as order_jobs
 from tillbook.plans import stock as stock_jobs
@@ -27,6 +38,7 @@ from tillbook.session import build_session
 from tillbook.sources.dataset import Dataset, superseded_folders
 from tillbook.sources.scratch import materialize
 from tillbook.sources.spanish import create_spanish_views
+from tillbook.streaming import feeds as feed_streams
 from tillbook.streaming import intake as intake_streams
 from tillbook.streaming import orders as order_streams
 from tillbook.streaming import stock as stock_streams
@@ -41,6 +53,7 @@ JOBS: dict[str, Query] = {
     "merge-customers": accounts.merge_duplicate_customers,
     "load": load.load_shop,
     "append-intake": intake_jobs.append_intake_batches,
+    "apply-feeds": feeds.apply_shop_feeds,
     "recompute-totals": order_jobs.recompute_order_totals,
     "merge-updates": order_jobs.merge_order_updates,
     "audit-updates": order_jobs.audit_status_changes,
@@ -54,6 +67,8 @@ JOBS: dict[str, Query] = {
     "purge-categories": purge.purge_empty_categories,
     "retire-products": purge.retire_sold_out_products,
     "rebuild": seed.rebuild_derived_tables,
+    "restore": restore.restore_shop_as_of,
+    "extract": extract.extract_test_shop,
     "publish-reports": publish.publish_reports,
     "export-facts": publish.export_sales_facts,
     "cluster": publish.write_clustered_tables,
@@ -61,6 +76,7 @@ JOBS: dict[str, Query] = {
 }
 
 STREAMS: dict[str, Query] = {
+    "shop-feeds": feed_streams.stream_shop_feeds,
     "stock-levels": stock_streams.stream_stock_levels,
     "daily-stock-flow": stock_streams.stream_daily_stock_flow,
     "status-audit": order_streams.stream_status_audit,
@@ -189,10 +205,12 @@ def _parser() -> ArgumentParser:
     for subparser in (report, lookup, sql):
         subparser.add_argument("--rows", type=int, default=20, help="how many rows to show")
         subparser.add_argument("--save", help="a new folder to write all rows to, as Parquet")
-    for subparser in (seeding, jobs["rebuild"]):
+    for subparser in (seeding, jobs["rebuild"], jobs["extract"]):
         subparser.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    for subparser in (seeding, jobs["rebuild"], jobs["audit-updates"]):
+    for subparser in (seeding, jobs["rebuild"], jobs["merge-updates"], jobs["audit-updates"]):
         subparser.add_argument("--now", type=_instant, default=datetime.now(UTC), help="ISO 8601")
+    jobs["restore"].add_argument("--cutoff", type=_instant, required=True, help="ISO 8601")
+    jobs["extract"].add_argument("--share", type=float, default=0.1, help="of the customers")
     jobs["end-to-end"].add_argument(
         "--restart", dest="resume", action="store_false", help="redo finished stages too"
     )
