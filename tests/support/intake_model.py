@@ -64,9 +64,14 @@ def judge_statements(folder: str) -> tuple[list[tuple], dict[str, list[Record]]]
     taken = {name: {_key(name, row) for row in rows} for name, rows in tables.items()}
     last_id = {name: max((row["id"] for row in rows), default=0) for name, rows in tables.items()}
     offers = sorted(judge_rows(folder), key=lambda offer: (offer.batch_id, offer.target, offer.seq))
-    outcomes = []
+    outcomes, created_in = [], {}
     for (batch_id, target), rows in groupby(offers, lambda offer: (offer.batch_id, offer.target)):
         rows = list(rows)
+        for row in rows:
+            for column in [name for name, kind in row.problems.items() if kind == "reference"]:
+                parent = TARGETS[target].field(column).references
+                if created_in.get((parent, row.values[column]), batch_id) < batch_id:
+                    del row.problems[column]
         keys = [None if row.given is None else _key(target, row.values) for row in rows]
         claimed = Counter(key for key in keys if key)
         clashes = {key for key, count in claimed.items() if count > 1 or key in taken[target]}
@@ -77,6 +82,7 @@ def judge_statements(folder: str) -> tuple[list[tuple], dict[str, list[Record]]]
             last_id[target] += 1
             tables[target].append({"id": last_id[target], **row.values})
             taken[target].add(key)
+            created_in[target, last_id[target]] = batch_id
     return outcomes, tables
 
 

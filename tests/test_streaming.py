@@ -39,7 +39,7 @@ def matches_stock_model(result, folder: str) -> None:
 
 def matches_intake_model(result, folder: str) -> None:
     assert bag(result) == bag((row.seq, row.target, row.verdict) for row in judge_rows(folder))
-    assert_matches_sql(result, folder, intake.INTAKE_QUARANTINE_SQL)
+    assert_matches_sql(result, folder, statement("streaming", "intake_quarantine"))
 
 
 # Each job, the tables it streams, and how its result is checked.

@@ -11,54 +11,6 @@ from tillbook.intake import payloads, values
 from tillbook.operators.groups import union_all
 from tillbook.schema import MOVEMENT_FEED, ORDER_UPDATES, PRODUCTS, Field, Table
 from tillbook.sources.dataset import read_table, read_tables
-from tillbook.sql import statement
-
-_OFFERED_VALUES = statement("intake", "offered_values")
-
-MISSING_VALUES_SQL = f"""
-SELECT seq, target AS table_name, column_name, problem
-FROM ({_OFFERED_VALUES})
-WHERE problem IN ('omitted', 'null')
-"""
-
-UNFIT_VALUES_SQL = f"""
-SELECT seq, target AS table_name, column_name, problem
-FROM ({_OFFERED_VALUES})
-WHERE problem IN ('unreadable', 'too_long')
-"""
-
-OUT_OF_RANGE_VALUES_SQL = f"""
-SELECT seq, target AS table_name, column_name, number::DECIMAL(18, 2) AS bad_value
-FROM ({_OFFERED_VALUES})
-WHERE problem = 'range'
-"""
-
-OUT_OF_DOMAIN_VALUES_SQL = f"""
-SELECT 'intake_rows' AS feed, seq, column_name, text AS bad_value
-FROM ({_OFFERED_VALUES})
-WHERE problem = 'domain'
-UNION
-SELECT 'order_updates', seq, 'status', status FROM order_updates
-WHERE status NOT IN ('pending', 'paid', 'shipped', 'delivered', 'cancelled')
-UNION
-SELECT 'movement_feed', seq, 'kind', kind FROM movement_feed WHERE kind NOT IN ('in', 'out')
-"""
-
-TYPED_PRODUCTS_SQL = f"""
-SELECT seq,
-       max(text) FILTER (column_name = 'sku') AS sku,
-       max(text) FILTER (column_name = 'name') AS name,
-       max(number) FILTER (column_name = 'category_id')::BIGINT AS category_id,
-       max(number) FILTER (column_name = 'price')::DECIMAL(10, 2) AS price,
-       max(number) FILTER (column_name = 'cost')::DECIMAL(10, 2) AS cost,
-       max(if(omitted, 0, number)) FILTER (column_name = 'stock')::INTEGER AS stock,
-       max(omitted OR text = 'true') FILTER (column_name = 'active' AND problem IS NULL) AS active,
-       max(if(omitted, received_at, instant)) FILTER (column_name = 'created_at') AS created_at,
-       count(*) FILTER (omitted AND problem IS NULL)::INTEGER AS defaults_used
-FROM ({_OFFERED_VALUES})
-WHERE target = 'products'
-GROUP BY seq
-"""
 
 
 def missing_values(intake: DataFrame) -> DataFrame:

@@ -1,21 +1,25 @@
 """Judging intake rows as statements that are accepted or rejected as a whole.
 
 A statement is the rows of one ``batch_id`` and ``target``. Statements apply in ascending
-``batch_id``. A unique value clashes with the stored table, with another row of the same statement
-and with earlier *accepted* statements, so a rejected batch can be sent again mended.
+``batch_id``, and each sees the stored rows and those *accepted* under a lower one: it may refer to
+them by their new ids, and its unique values clash with theirs. A rejected batch blocks nothing, so
+it can be sent again mended. Tables are decided tier by tier, parents before their children.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.rules import rule_name
-from tillbook.intake.payloads import by_target, given_value
-from tillbook.intake.validation import ORIGIN, row_breaches
+from tillbook.intake.payloads import by_target, given_value, is_for
+from tillbook.intake.validation import ORIGIN, unknown_references, value_breaches
 from tillbook.operators.claims import losing_turns
 from tillbook.operators.constraints import Tables, rows_with_copies
 from tillbook.operators.groups import join_summary, rows_concerned, union_all
-from tillbook.operators.ordered import RowNumber, ordered_groups
-from tillbook.schema import INTAKE_TARGETS, Table
+from tillbook.operators.ordered import RowNumber, RunningSum, ordered_groups
+from tillbook.schema import CATEGORIES, INTAKE_TARGETS, TIERS, Table
 from tillbook.sources.scratch import materialize
 
 STATEMENT = ["batch_id", "target"]
@@ -24,28 +28,39 @@ _VALUE = ["target", "key"]
 _WITH_UNIQUE_KEY = [table for table in INTAKE_TARGETS if table.unique]
 
 
-def statement_breaches(offers: DataFrame, shop: Tables) -> DataFrame:
-    """``ORIGIN`` and ``rule`` of every breach. A statement without any is accepted."""
-    claims = materialize(_unique_claims(offers))
-    stored = union_all(_stored_values(table, shop[table.name]) for table in _WITH_UNIQUE_KEY)
-    taken = rows_concerned(stored, claims, _VALUE).distinct()
-    with_stored = join_summary(claims, taken, _VALUE, "left_semi")
-    within_statement = rows_with_copies(claims, ["batch_id", *_VALUE], row_id="seq")
-    clashes = [rows.select(*ORIGIN, "rule") for rows in (with_stored, within_statement)]
-    certain = materialize(union_all([row_breaches(offers, shop), *clashes]))
-    return certain.unionByName(materialize(_clashes_with_accepted(claims, certain)))
-
+def decide_statements(
+    offers: DataFrame, shop: Tables, closed: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """``ORIGIN`` and ``rule`` of every breach, and the accepted rows with their new ``id``.
 
-def accepted_rows(offers: DataFrame, breaches: DataFrame, shop: Tables) -> DataFrame:
-    """The rows of the accepted statements, each with the next ``id`` of its target."""
+    Rows of the ``closed`` statements, which were decided before, break the rule ``late:batch_id``.
+    """
+    claims = materialize(_unique_claims(offers))
+    references = materialize(unknown_references(offers, shop))
+    certain = materialize(_certain_breaches(offers, claims, shop, closed))
     stored_ids = union_all(
         shop[table.name].select(F.lit(table.name).alias("target"), "id") for table in INTAKE_TARGETS
     )
     highest = dict(stored_ids.groupBy("target").max("id").collect())
-    accepted = _without_statements(offers.drop("payload"), breaches)
-    in_turn = ordered_groups(accepted, "target", ["batch_id", "seq"], computed_from=offers)
-    new_id = F.col("id") + by_target(lambda table: F.lit(highest.get(table.name, 0)))
-    return in_turn.add(id=RowNumber()).rows.withColumn("id", new_id)
+
+    accepted = None
+    for tier in TIERS:
+        sound = _without_statements(offers.where(is_for(*tier)).drop("payload"), certain)
+        if CATEGORIES in tier:
+            stranded = _premature_categories(sound, references, highest.get(CATEGORIES.name, 0))
+        else:
+            stranded = _still_unknown(references, accepted)
+        unsound = certain.select(*STATEMENT).union(stranded.select(*STATEMENT))
+        turns = _without_statements(claims.where(is_for(*tier)), unsound)
+        losers = losing_turns(turns.selectExpr("target AS scope", "batch_id AS turn", "key"))
+        rejected = stranded.select(*STATEMENT).union(losers.select("turn", "scope"))
+        numbered = _with_new_ids(_without_statements(sound, rejected), highest, offers)
+        accepted = numbered if accepted is None else accepted.unionByName(numbered)
+
+    holders = claims.join(accepted, "seq", "left_semi").selectExpr(*_VALUE, "batch_id AS holder")
+    taken = claims.join(holders, _VALUE).where("holder < batch_id")
+    found = (rows.select(*ORIGIN, "rule") for rows in (taken, _still_unknown(references, accepted)))
+    return certain.unionByName(materialize(union_all(found))), accepted
 
 
 def statement_outcomes(offers: DataFrame, breaches: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -66,13 +81,65 @@ def statement_outcomes(offers: DataFrame, breaches: DataFrame, accepted: DataFra
     )
 
 
-def _clashes_with_accepted(claims: DataFrame, certain: DataFrame) -> DataFrame:
-    contenders = _without_statements(claims, certain)
-    turns = contenders.select("target", "batch_id", "key").toDF("scope", "turn", "key")
-    losers = losing_turns(turns).toDF("target", "batch_id")
-    winners = _without_statements(contenders, losers)
-    holders = winners.select(*_VALUE, F.col("batch_id").alias("holder"))
-    return claims.join(holders, _VALUE).where("holder < batch_id").select(*ORIGIN, "rule")
+def _certain_breaches(
+    offers: DataFrame, claims: DataFrame, shop: Tables, closed: DataFrame | None
+) -> DataFrame:
+    """The breaches that don't depend on what becomes of other statements."""
+    stored = union_all(_stored_values(table, shop[table.name]) for table in _WITH_UNIQUE_KEY)
+    taken = rows_concerned(stored, claims, _VALUE).distinct()
+    found = [
+        value_breaches(offers),
+        join_summary(claims, taken, _VALUE, "left_semi"),
+        rows_with_copies(claims, ["batch_id", *_VALUE], row_id="seq"),
+    ]
+    if closed is not None:
+        late = offers.join(closed, STATEMENT, "left_semi")
+        found.append(late.withColumn("rule", F.lit(rule_name("late", "batch_id"))))
+    return union_all(rows.select(*ORIGIN, "rule") for rows in found)
+
+
+def _with_new_ids(rows: DataFrame, highest: dict[str, int], offers: DataFrame) -> DataFrame:
+    in_turn = ordered_groups(rows, "target", ["batch_id", "seq"], computed_from=offers)
+    new_id = F.col("id") + by_target(lambda table: F.lit(highest.get(table.name, 0)))
+    return materialize(in_turn.add(id=RowNumber()).rows.withColumn("id", new_id))
+
+
+def _still_unknown(references: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The references that no row accepted under a lower ``batch_id`` answers."""
+    created = accepted.selectExpr("target AS parent", "id", "batch_id AS created_in")
+    answered = references.join(created, ["parent", "id"], "left")
+    return answered.where("created_in IS NULL OR created_in >= batch_id")
+
+
+def _premature_categories(sound: DataFrame, references: DataFrame, highest: int) -> DataFrame:
+    """The statements of categories whose parent is not there yet when their turn comes.
+
+    A statement that names the n-th new category needs n accepted before it. A running sum settles
+    those that have too few even if all before are accepted. Each of these takes rows away from the
+    later ones, so only if there are any are the statements that name a new parent gone through.
+    """
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lost = 0
+        for batch in batches:
+            is_early = []
+            for size, spare in zip(batch["size"].tolist(), batch["spare"].tolist()):
+                is_early.append(spare < lost)
+                lost += size * is_early[-1]
+            yield batch.loc[is_early, ["batch_id", "target"]]
+
+    nth_new = F.when(F.col("id") > highest, F.try_subtract("id", F.lit(highest)))
+    needed = F.max(F.coalesce(nth_new, F.lit(2**63 - 1))).alias("needed")
+    needs = references.where(is_for(CATEGORIES)).groupBy(*STATEMENT).agg(needed)
+    sizes = sound.where(is_for(CATEGORIES)).groupBy(*STATEMENT).agg(F.count("*").alias("size"))
+    counted = ordered_groups(materialize(sizes), None, ["batch_id"]).add(end=RunningSum("size"))
+    dependent = materialize(
+        counted.rows.join(needs, STATEMENT).withColumn("spare", F.expr("end - size - needed"))
+    )
+    if dependent.where("spare >= 0").isEmpty() or dependent.where("spare < 0").isEmpty():
+        return dependent.where("spare < 0")
+    in_turn = dependent.repartition(1).sortWithinPartitions("batch_id")
+    return materialize(in_turn.mapInPandas(fold, "batch_id long, target string"))
 
 
 def _without_statements(rows: DataFrame, unwanted: DataFrame) -> DataFrame:

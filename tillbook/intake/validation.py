@@ -25,16 +25,32 @@ def parse_offers(intake: DataFrame) -> DataFrame:
 
 def row_breaches(offers: DataFrame, shop: Tables) -> DataFrame:
     """``ORIGIN`` and ``rule`` for every rule broken, references to ``shop`` included."""
+    return value_breaches(offers).union(unknown_references(offers, shop).select(*ORIGIN, "rule"))
+
+
+def value_breaches(offers: DataFrame) -> DataFrame:
+    """``ORIGIN`` and ``rule`` for every rule that a row breaks whatever is stored."""
     malformed = F.lit(rule_name("malformed", "payload"))
     found = [
         offers.where(payloads.is_malformed()).withColumn("rule", malformed),
         _bad_values(offers),
         _numbers_out_of_range(offers),
-        _broken_references(offers, shop),
     ]
     return union_all(rows.select(*ORIGIN, "rule") for rows in found)
 
 
+def unknown_references(offers: DataFrame, shop: Tables) -> DataFrame:
+    """``ORIGIN``, ``rule``, ``parent`` and ``id`` of each reference to a row that isn't stored."""
+    parents = sorted({link.references for table in INTAKE_TARGETS for link in table.foreign_keys})
+    known = union_all(shop[name].select(F.lit(name).alias("parent"), "id") for name in parents)
+    references = values.offered_values(offers, lambda field: field.references)
+    readable = values.with_finding(references, "id", parse_value(F.col("text"), ID))
+    wanted = materialize(readable.select(*ORIGIN, "column_name", "parent", "id"))
+    found = rows_concerned(known, wanted, ["parent", "id"])
+    missing = join_summary(wanted, found, ["parent", "id"], "left_anti")
+    return missing.withColumn("rule", _rule_of_column("reference"))
+
+
 def offered_to(table: Table, offers: DataFrame, *also: str) -> DataFrame:
     """The offers to one target, typed and with defaults, after the columns named in ``also``."""
     return offers.where(payloads.is_for(table)).select(*also, *payloads.typed_columns(table))
@@ -55,17 +71,5 @@ def _numbers_out_of_range(offers: DataFrame) -> DataFrame:
     return values.with_finding(values.offered_values(offers, values.is_bounded), "rule", rule)
 
 
-def _broken_references(offers: DataFrame, shop: Tables) -> DataFrame:
-    """All references are looked up together, among the ids of all parent tables."""
-    parents = sorted({link.references for table in INTAKE_TARGETS for link in table.foreign_keys})
-    known = union_all(shop[name].select(F.lit(name).alias("parent"), "id") for name in parents)
-    references = values.offered_values(offers, lambda field: field.references)
-    readable = values.with_finding(references, "id", parse_value(F.col("text"), ID))
-    wanted = materialize(readable.select(*ORIGIN, "column_name", "parent", "id"))
-    found = rows_concerned(known, wanted, ["parent", "id"])
-    missing = join_summary(wanted, found, ["parent", "id"], "left_anti")
-    return missing.withColumn("rule", _rule_of_column("reference"))
-
-
 def _rule_of_column(kind: str) -> Column:
     return F.concat(F.lit(rule_name(kind, "")), "column_name")

@@ -3,19 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.intake.statements import (
-    STATEMENT,
-    accepted_rows,
-    statement_breaches,
-    statement_outcomes,
-)
+from tillbook.intake.statements import STATEMENT, decide_statements, statement_outcomes
 from tillbook.intake.validation import offered_to, parse_offers
 from tillbook.operators.groups import join_summary
 from tillbook.schema import INTAKE_ROWS, INTAKE_TARGETS
 from tillbook.sources.dataset import Dataset
-from tillbook.sources.scratch import materialize
 
 DECIDED = "intake_statements"
+DECIDED_ROWS = "intake_decided_rows"
 REJECTED = "intake_rejected"
 
 
@@ -25,19 +20,20 @@ def append_intake_batches(
     """Append the acceptable statements with defaults and new ids, and return every decision.
 
     The rows of a rejected statement go to ``intake_rejected`` with the rules each one broke.
-    Decisions are kept in ``intake_statements``, and a rerun skips the statements listed there.
+    Decisions are kept in ``intake_statements``, and a rerun skips the rows that they covered. A
+    row that arrives after its statement was decided is rejected as ``late:batch_id``.
     """
     shop = Dataset.open(spark, data_dir)
     intake = shop["intake_rows"].distinct()
     if DECIDED in shop:
-        intake = intake.join(shop[DECIDED], STATEMENT, "left_anti")
+        intake = intake.join(shop[DECIDED_ROWS], "seq", "left_anti")
     offers = parse_offers(intake)
-    breaches = statement_breaches(offers, shop)
-    accepted = materialize(accepted_rows(offers, breaches, shop))
+    breaches, accepted = decide_statements(offers, shop, shop[DECIDED] if DECIDED in shop else None)
 
     draft = shop.draft(output_dir)
     additions = {table.name: offered_to(table, accepted, "id") for table in INTAKE_TARGETS}
     additions[REJECTED] = _rejected_rows(offers, breaches)
+    additions[DECIDED_ROWS] = offers.select("seq")
     additions[DECIDED] = statement_outcomes(offers, breaches, accepted)
     decisions = draft.append_all(additions)[DECIDED]
     draft.publish()

@@ -2,11 +2,14 @@
 
 Each package keeps these statements in its ``sql`` folder. They are written for DuckDB over views
 named after the shop's tables, with no regard for scale, and the tests hold the Spark code to them.
+``${package.name}`` in a statement stands for the text of another.
 """
 
+import re
 from importlib.resources import files
 
 
 def statement(package: str, name: str) -> str:
     """The SQL text of the query ``name`` in a subpackage such as ``reports``."""
-    return (files(f"tillbook.{package}") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    text = (files(f"tillbook.{package}") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\$\{(\w+)\.(\w+)\}", lambda included: statement(*included.groups()), text)

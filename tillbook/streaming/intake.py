@@ -10,7 +10,6 @@ from tillbook.operators.groups import union_all
 from tillbook.schema import INTAKE_ROWS, INTAKE_TARGETS, Table
 from tillbook.sources.dataset import Draft
 from tillbook.sources.scratch import materialize
-from tillbook.sql import statement
 from tillbook.streaming.runner import Pace, StreamJob
 
 QUARANTINE = "intake_quarantine"
@@ -18,21 +17,6 @@ QUARANTINE = "intake_quarantine"
 # With the target in the join key, each staging table reads only its own target's verdicts.
 _ROW = ["seq", "target"]
 
-INTAKE_QUARANTINE_SQL = f"""
-SELECT seq, target,
-       CASE
-           WHEN count(column_name) = 0 THEN 'malformed'
-           WHEN bool_or(problem IN ('omitted', 'null')) THEN 'required'
-           WHEN bool_or(problem IN ('unreadable', 'too_long')) THEN 'type'
-           WHEN bool_or(problem = 'range') THEN 'range'
-           WHEN bool_or(problem = 'domain') THEN 'domain'
-           WHEN bool_or(problem = 'reference') THEN 'reference'
-           ELSE 'ok'
-       END AS verdict
-FROM intake_rows LEFT JOIN ({statement("intake", "offered_values")}) USING (seq, target)
-GROUP BY seq, target
-"""
-
 
 def staging_name(table: Table) -> str:
     """The output table that holds the good rows offered to ``table``."""
