@@ -27,7 +27,8 @@ def marked_up(n):
     body = '<div class="ad-slot">Buy now</div>'.join(f"<p>{text}</p>" for text in paragraphs)
     comments = f'<article class="comment"><p>{prose(n + 7, 400)}</p></article>' * (n % 3)
     return f"""<html><head><title>{title}</title><script>a="</p>"</script></head><body>
-        <div id="cookieNotice">We use cookies</div><header><h1>Site</h1><nav>{links(n, 4)}</nav></header>
+        <div id="cookieNotice">We use cookies</div>
+        <header><h1>Site</h1><nav>{links(n, 4)}</nav></header>
         <div class="page has-sidebar"><main><article><header><h1>{title}</h1></header>{body}
         <footer>Filed under {n}</footer></article><section id="comments">{comments}</section></main>
         <aside><p>{prose(n + 9, 300)}</p></aside></div><form>Mail <button>Go</button></form>"""
@@ -36,8 +37,12 @@ def marked_up(n):
 def anonymous(n):
     """A made-up site of nameless boxes, with a long constant text and an optional banner."""
     title, *paragraphs = article(n)
-    body = f"<p>{paragraphs[0]}<div>Subscribe today</div>" + "".join(f"<p>{t}" for t in paragraphs[1:])
-    replies = "".join(f"<div><h4>Reader {k}</h4><p>{prose(n * k + 3, 15)}</p></div>" for k in range(n % 4))
+    body = f"<p>{paragraphs[0]}<div>Subscribe today</div>" + "".join(
+        f"<p>{t}" for t in paragraphs[1:]
+    )
+    replies = "".join(
+        f"<div><h4>Reader {k}</h4><p>{prose(n * k + 3, 15)}</p></div>" for k in range(n % 4)
+    )
     return f"""<div><ul>{links(n, 3 + n % 2)}</ul></div>{"<div>Sale</div>" * (n % 2)}
         <div><div><h1>{title}</h1>{body}<ul>{links(n, 2)}</ul></div><div>{replies}</div></div>
         <div><p>{prose(0, 500, "south")}</p></div>"""
@@ -46,7 +51,8 @@ def anonymous(n):
 def tabular(n):
     """A made-up site laid out as a table inside a form."""
     title, *paragraphs = article(n)
-    return f"""<form><table><tr><td><ul>{links(n, 5)}</ul><td><h1>{title}</h1>{"<br><br>".join(paragraphs)}
+    return f"""<form><table><tr><td><ul>{links(n, 5)}</ul>
+        <td><h1>{title}</h1>{"<br><br>".join(paragraphs)}
         <tr><td>All rights reserved</table></form>"""
 
 
@@ -83,21 +89,33 @@ def test_pages_that_do_not_fit_and_sites_of_copies_lose_nothing():
 @pytest.mark.parametrize(
     ("page", "text"),
     [
-        ("<article><p> a\n &amp;lt; <b>b</b>c&#233;<p>d &lt;i&gt;<br>e</article>", "a &lt; bcé\nd <i>\ne"),
+        (
+            "<article><p> a\n &amp;lt; <b>b</b>c&#233;<p>d &lt;i&gt;<br>e</article>",
+            "a &lt; bcé\nd <i>\ne",
+        ),
         ("<P title='>'>1 < 2<!-- <p>no --><style>p{}</style></P><p hidden>no", "1 < 2"),
         ('<p>see <a href="x">this page</a><span class="ad">no</span>.', "see this page."),
+        ('<div class=post-header><h1>T</h1>by me</div><h2 id="related">R</h2>x', "T\nR\nx"),
+        (f"<article><h1>T</h1>short</article><div><p>{'long ' * 99}</div>", "T\nshort"),
         ("plain text", "plain text"),
         ("<nav>only a menu</nav><script>never closed", ""),
         ("<div>" * 3_000 + "deep", "deep"),
     ],
-    ids=["references", "not_tags", "inline", "no_markup", "no_article", "deep"],
+    ids=["references", "not_tags", "inline", "headings", "landmark", "plain", "none", "deep"],
 )
 def test_single_pages(page, text):
     assert alone(page) == text
 
 
 TAGS = "div p ul li h1 article nav td table a span b".split()
-SOUP = [*(f"<{t}>" for t in TAGS), *(f"</{t}>" for t in TAGS), "<div class=x>", "<a href=x>", "<", *"tuv"]
+SOUP = [
+    *(f"<{t}>" for t in TAGS),
+    *(f"</{t}>" for t in TAGS),
+    "<div class=x>",
+    "<a href=x>",
+    "<",
+    *"tuv",
+]
 
 
 @settings(max_examples=300, deadline=None)
@@ -113,10 +131,14 @@ def test_odd_rows_and_a_hot_host(spark, request, broadcast):
         request.getfixturevalue("no_broadcasts")
     long = [prose(n, 10) for n in range(10_000)]
     rows = [(n, f"https://Hot.example:80/{n}", anonymous(n), article(n)) for n in range(1, 90)]
-    rows += [(100, None, marked_up(3), article(3)), (None, "no url", "", []), (101, "//b/", None, [])]
+    rows += [
+        (100, None, marked_up(3), article(3)), (None, "no url", "", []), (101, "//b/", None, [])
+    ]
     rows += [(102, "http://c.example", "<p>".join(["<article>", *long]), long), rows[0]]
     pages = documents(spark, [row[:3] for row in rows], PAGES)
-    assert bag(extract_main_text(pages)) == bag((n, url, "\n".join(text)) for n, url, _, text in rows)
+    assert bag(extract_main_text(pages)) == bag(
+        (n, url, "\n".join(text)) for n, url, _, text in rows
+    )
     assert set(tuples(infer_wrappers(pages), "host")) == {("hot.example",), ("b",), ("c.example",)}
 
 

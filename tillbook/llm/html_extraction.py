@@ -47,6 +47,7 @@ _SURROUNDINGS = frozenset(
 )
 # Classes that describe the page, such as ``has-sidebar``, rather than name the element.
 _DESCRIPTIVE = re.compile(r"\.(has|with|no|tag|category)[-_][^.]*")
+_ARTICLE = re.compile("article|entry|post|story")
 _TABLE_PARTS = frozenset("caption thead tbody tfoot tr th td".split())
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
@@ -173,13 +174,14 @@ def _regions(pattern: Pattern, in_landmark: bool = False, is_root: bool = False)
     holds_article = region.has_headline and region.own >= _MIN_ARTICLE_CHARACTERS
     if holds_article or not _is_marked(pattern.label):
         return [region]
-    return list(_headlines(region)) if in_landmark and "header" in pattern.label else []
+    is_own_header = "header" in pattern.label and (in_landmark or _ARTICLE.search(pattern.label))
+    return list(_headlines(region)) if is_own_header else []
 
 
 def _find_article(region: _Region) -> list[_Region]:
     """Descend while one part has most of the text, then keep from the headline to the last text."""
     while region.tag != "article" and region.parts:
-        best = max(region.parts, key=lambda part: part.claim)
+        best = max(region.parts, key=lambda p: (p.has_landmark and p.has_headline, p.claim))
         others = sum(part.claim for part in region.parts) - best.claim
         has_paragraphs = any(part.tag == "p" and part.own for part in region.parts)
         is_inside = region.has_headline or has_paragraphs and not best.has_landmark
@@ -192,11 +194,11 @@ def _find_article(region: _Region) -> list[_Region]:
 
 
 def _trimmed(parts: list[_Region], best: _Region) -> list[_Region]:
-    heavy = [
-        index
-        for index, part in enumerate(parts)
-        if part.tag in PROSE_TAGS or part.has_headline or part.weight >= best.weight / 3
-    ]
+    def belongs(part: _Region) -> bool:
+        is_own_prose = part.tag in PROSE_TAGS and (part.own > 0 or best.own == 0)
+        return is_own_prose or part.has_headline or part.weight >= best.weight / 3
+
+    heavy = [index for index, part in enumerate(parts) if belongs(part)]
     headlines = [index for index in heavy if parts[index].has_headline]
     first = min(headlines[0], parts.index(best)) if headlines else heavy[0]
     return parts[first : heavy[-1] + 1] if best.weight else []

@@ -196,8 +196,10 @@ def _with_squares(parts: list[Pattern]) -> list[Pattern]:
 
 @lru_cache(maxsize=2**12)
 def _label(name: str, rest: str) -> str:
-    """The tag with its classes, id and role. Digits are left out, since they number instances."""
+    """The tag with its classes, id and role, but no digits or heading anchors: those vary."""
     given = attributes(rest)
+    if re.fullmatch("h[1-6]", name):
+        given.pop("id", None)
     names = " ".join(given.get(attribute, "") for attribute in ("class", "id", "role"))
     if "hidden" in given or re.search(r"display\s*:\s*none", given.get("style", "")):
         names += " hidden"
