@@ -10,7 +10,12 @@ from tests.llm.support import documents, odd_texts, prose, spaced_words
 from tests.support.compare import bag, records, tuples
 from tillbook.llm import queries
 from tillbook.llm.elias_fano import EliasFano, PackedInts
-from tillbook.llm.language_model import interpolation_weights, score_documents, train_language_model
+from tillbook.llm.language_model import (
+    LanguageModel,
+    interpolation_weights,
+    score_documents,
+    train_language_model,
+)
 from tillbook.llm.ngram_trie import STEPS_PER_DECADE, quantise
 from tillbook.llm.storage import open_file, read_arrays
 
@@ -45,7 +50,9 @@ class PlainModel:
         counts = [self.unigrams.get(token, 0) for _, token in events]
         base = sum(log10((c + 1) / (self.tokens + len(self.unigrams) + 1)) for c in counts)
         above, below = quantise(np.array([self.fraction(*event) for event in events])).sum(axis=0)
-        return len(events), np.count_nonzero(counts), round(base, 3), (above - below) / STEPS_PER_DECADE
+        return len(events), np.count_nonzero(counts), round(base, 3), (
+            above - below
+        ) / STEPS_PER_DECADE
 
 
 def scored(rows):
@@ -99,7 +106,8 @@ def test_the_smoothing_is_a_distribution(context):
 
 
 def test_no_rows_to_learn_from_or_to_score(spark, output_dir):
-    model = train_language_model(documents(spark, []), folder=output_dir, min_shards=2)
+    train_language_model(documents(spark, []), folder=output_dir, min_shards=2)
+    model = LanguageModel.load(spark, output_dir)
     assert tuples(score_documents(documents(spark, [(1, "a")]), model)) == [(1, 2, 0, 0, 0)]
     assert score_documents(documents(spark, []), model).count() == 0
     with open_file(model.shard_files.first().file) as file:

@@ -14,6 +14,7 @@ numerator is known in the shard of ``z`` and the denominator in that of ``y``, s
 probability is a plain sum over shards. Tokens are identified by 63 bits of their hash.
 """
 
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, groupby, pairwise
@@ -24,7 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -96,6 +97,15 @@ class LanguageModel:
     tokens: int
     vocabulary: int
 
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that was trained into ``folder``."""
+        stored = json.loads(files.read_text(spark, f"{folder}/model.json"))
+        frequent = {tuple(path): count for path, count in stored["frequent"]}
+        placement = Placement(stored["order"], stored["shards"], frequent)
+        shard_files = spark.read.parquet(f"{folder}/manifest").select("shard", "file")
+        return LanguageModel(placement, shard_files, stored["tokens"], stored["vocabulary"])
+
 
 def train_language_model(
     docs: DataFrame,
@@ -108,8 +118,8 @@ def train_language_model(
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end. A
     null or blank text is the end alone, and repeated rows count each time. Without any row every
-    token is unknown, with probability 1. Without a ``folder`` the shards last as long as the
-    application. The number of shards changes no result.
+    token is unknown, with probability 1. A model in a new ``folder`` can be loaded again; without
+    one it lasts as long as the application. The number of shards changes no result.
     """
     if order < 1:
         raise ValueError("the order of an n-gram model is at least 1")
@@ -145,9 +155,17 @@ def train_language_model(
     every_shard = dealt.unionByName(spark.range(shards).toDF("shard"), allowMissingColumns=True)
     built = map_groups(every_shard, ["shard"], build, "shard long, file string, own_words long")
     with temporary_settings(spark, _RELEASE_SHUFFLES):
-        built = materialize(built)
-    vocabulary = built.agg(F.sum("own_words")).first()[0] + len({path[0] for path in counts})
-    return LanguageModel(placement, built.drop("own_words"), tokens, vocabulary)
+        built.write.parquet(f"{folder}/manifest")
+    own_words = spark.read.parquet(f"{folder}/manifest").agg(F.sum("own_words")).first()[0]
+    description = {
+        "order": order,
+        "shards": shards,
+        "tokens": tokens,
+        "vocabulary": own_words + len({path[0] for path in counts}),
+        "frequent": list(counts.items()),
+    }
+    files.create_text(spark, f"{folder}/model.json", json.dumps(description))
+    return LanguageModel.load(spark, folder)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -201,11 +219,13 @@ def perplexity() -> Column:
 
 def interpolation_weights(tokens: int, order: int) -> list[float]:
     """The mass of one occurrence by order. A word outweighs its prior from 16 √N occurrences on."""
-    return [1 / (tokens + 1), *(4**depth / (16 * (tokens + 1) ** 0.5) for depth in range(order - 1))]
+    prior = 16 * (tokens + 1) ** 0.5
+    return [1 / (tokens + 1), *(4**depth / prior for depth in range(order - 1))]
 
 
 def _keyed_texts(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("document"), utf8().alias("text"))
+    document = F.xxhash64("doc_id", "text").alias("document")
+    return docs.select("doc_id", document, utf8().alias("text"))
 
 
 def _paths(batches: Batches, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
