@@ -47,7 +47,9 @@ def test_spans_and_items_by_hand(spark):
     )
     report = {row["doc_id"]: row for row in records(find_contamination(docs, items))}
     assert report[1]["spans"] == [{"start": 1, "end": 11}, {"start": 12, "end": 14}]
-    assert (report[1]["n_words"], report[1]["n_hit"], report[1]["item_ids"]) == (14, 12, ["10", "9"])
+    assert (report[1]["n_words"], report[1]["n_hit"], report[1]["item_ids"]) == (
+        14, 12, ["10", "9"]
+    )
     assert report[2]["spans"] == report[3]["spans"] == report[3]["item_ids"] == []
 
 
@@ -56,7 +58,9 @@ def test_odd_rows_match_brute_force(spark, request, broadcast):
     if not broadcast:
         request.getfixturevalue("no_broadcasts")
     tail = " ".join(prose(905, 70_000).split()[-12:])
-    items = [(1, prose(1, 25)), (1, prose(1, 25)), (2, prose(1, 14)), (3, "one"), (4, None), (5, "")]
+    items = [
+        (1, prose(1, 25)), (1, prose(1, 25)), (2, prose(1, 14)), (3, "one"), (4, None), (5, "")
+    ]
     items += [(None, prose(909, 11)), (6, tail), (7, "la " * 12), (8, prose(907, 7)), (11, "École")]
     rows = odd_texts() + [(n, f"{prose(n + 50, n)} {prose(1, n)} {prose(n, 3)}") for n in range(26)]
     rows += [(30, "la " * 9), (31, "la " * 40), (32, "ÉCOLE"), (33, "école")]
@@ -66,7 +70,9 @@ def test_odd_rows_match_brute_force(spark, request, broadcast):
 
 def test_partial_containment_forgives_a_changed_word(spark):
     items = documents(spark, [(1, "a b c d e f g h i j")], ITEMS)
-    docs = documents(spark, [(1, "a b c d x f g h i j"), (2, "a x c d x f g h x j"), (3, "b c d e")])
+    docs = documents(
+        spark, [(1, "a b c d x f g h i j"), (2, "a x c d x f g h x j"), (3, "b c d e")]
+    )
     report = find_contamination(docs, items, shingle_words=2, containment=0.7)
     assert bag(report, "doc_id", "n_hit") == bag([(1, 10), (2, 0), (3, 0)])
 

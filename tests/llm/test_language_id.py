@@ -20,7 +20,12 @@ LABELLED = "doc_id long, text string, lang string"
 @pytest.fixture(scope="module")
 def identifier(spark):
     rows = [(n, prose(n, 80, lang), lang) for n, lang in enumerate([*SYLLABLES, "north"] * 20)]
-    rows += [(100, None, "west"), (101, "1 2 3", "west"), (None, "skol", None), (102, "la " * 9999, "south")]
+    rows += [
+        (100, None, "west"),
+        (101, "1 2 3", "west"),
+        (None, "skol", None),
+        (102, "la " * 9999, "south"),
+    ]
     return train_language_identifier(documents(spark, rows, LABELLED))
 
 
@@ -34,7 +39,9 @@ def plain_phrases(text, reference):
     return phrases
 
 
-@given(st.text("abé ", min_size=1, max_size=60), st.lists(st.text("abcé ", max_size=20), min_size=1))
+@given(
+    st.text("abé ", min_size=1, max_size=60), st.lists(st.text("abcé ", max_size=20), min_size=1)
+)
 def test_phrases_are_the_longest_matches(reference, texts):
     reference, texts = reference.encode(), [text.encode() for text in texts]
     blocks = np.array([list(text.ljust(40, bytes([PADDING]))) for text in texts], np.uint8).T
@@ -50,7 +57,9 @@ def test_only_letters_and_their_marks_are_parsed():
 def test_unseen_texts_get_their_language(spark, identifier):
     assert identifier.languages == ("east", "north", "south")
     rows = [(n, prose(n + 500, 12, lang).upper(), lang) for n, lang in enumerate([*SYLLABLES] * 9)]
-    found = identify_languages(documents(spark, [(n, text, "x") for n, text, _ in rows], LABELLED), identifier)
+    found = identify_languages(
+        documents(spark, [(n, text, "x") for n, text, _ in rows], LABELLED), identifier
+    )
     assert bag(found, "doc_id", "lang_pred") == bag((n, lang) for n, _, lang in rows)
 
 

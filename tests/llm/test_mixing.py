@@ -17,7 +17,9 @@ def plain_targets(sizes, budget=1.5, repeats=2):
     while weights:
         left = budget * sum(sizes.values()) - sum(targets.values())
         shares = {name: left * weight / sum(weights.values()) for name, weight in weights.items()}
-        full = {name: repeats * sizes[name] for name in shares if shares[name] > repeats * sizes[name]}
+        full = {
+            name: repeats * sizes[name] for name in shares if shares[name] > repeats * sizes[name]
+        }
         targets |= full or shares
         weights = {name: weight for name, weight in weights.items() if name not in targets}
     return targets

@@ -12,8 +12,12 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 def corpus():
     rows = [(n, prose(n, 900), "north", f"source {n % 3}", 1) for n in range(12)]
-    rows += [(20, prose(3, 900).upper(), "north", "source 0", 1), (21, prose(4, 901), None, None, None)]
-    return [*rows, (22, f"{prose(22, 50)} {LEAK}", "north", None, 1), (23, "1 2 3", "north", None, 1)]
+    rows += [
+        (20, prose(3, 900).upper(), "north", "source 0", 1), (21, prose(4, 901), None, None, None)
+    ]
+    return [
+        *rows, (22, f"{prose(22, 50)} {LEAK}", "north", None, 1), (23, "1 2 3", "north", None, 1)
+    ]
 
 
 @pytest.fixture(scope="module")

@@ -70,6 +70,8 @@ def test_without_examples_every_score_is_a_tie(spark, training):
 
 def test_held_out_accuracy(spark, sample_dir):
     labels = queries.read_table(spark, sample_dir, "labels")
-    rows = records(queries.quality_scores(spark, sample_dir).where("held_out").join(labels, "doc_id"))
+    rows = records(
+        queries.quality_scores(spark, sample_dir).where("held_out").join(labels, "doc_id")
+    )
     for label in (0, 1):
         assert np.mean([row["predicted"] == label for row in rows if row["quality"] == label]) > 0.9

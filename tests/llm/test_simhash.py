@@ -65,7 +65,9 @@ def test_no_link_is_lost_however_the_lists_are_split(spark, distance, max_list):
     for places in [range(64)] * 30 + [range(14)] * 2:
         centre = draw.getrandbits(64)
         for _ in range(5 if len(places) == 64 else 25):
-            prints.append(signed(centre ^ sum(1 << n for n in draw.sample(places, draw.randint(0, 5)))))
+            prints.append(
+                signed(centre ^ sum(1 << n for n in draw.sample(places, draw.randint(0, 5))))
+            )
     for spoiled in combinations(range(8), 4):
         centre = draw.getrandbits(64)
         prints += [signed(centre), signed(centre ^ sum(128 << 8 * byte for byte in spoiled))]
@@ -92,7 +94,9 @@ def test_labels_merge_like_sets():
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 900)
-    rows = [(5, text), (5, text), (7, f"{text} more"), (None, text), (None, "alone"), (9, None), (8, "")]
+    rows = [
+        (5, text), (5, text), (7, f"{text} more"), (None, text), (None, "alone"), (9, None), (8, "")
+    ]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

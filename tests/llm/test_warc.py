@@ -51,7 +51,9 @@ def test_derived_records_are_linked_and_keep_the_source():
     assert [value for _, value in described["http_headers"]] == ["text/html", "a", "b", "one two"]
     assert described["source_block_digest"] == digest(WarcRecord.parse(source).block)
     assert (described["source_payload_digest"], described["problem"]) == (stated, None)
-    assert (described["title"], described["metas"]) == ("A & B", [{"name": "robots", "content": "all"}])
+    assert (described["title"], described["metas"]) == (
+        "A & B", [{"name": "robots", "content": "all"}]
+    )
     assert described["links"] == [{"tag": "a", "url": "/two?a=1&b=2"}]
     assert digest(b"") == "sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
 

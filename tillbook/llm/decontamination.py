@@ -63,7 +63,7 @@ def find_contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which ``find_contamination`` hits nothing."""
+    """The rows of ``docs``, with all their columns, in which no benchmark window occurs."""
     report = find_contamination(docs, benchmark, window_words)
     hit = materialize(report.where("n_hit > 0").select("row"))
     return docs.join(hit, row_key() == hit["row"], "left_anti")

@@ -65,7 +65,7 @@ class EliasFano:
     def successor(
         self, values: np.ndarray, starts: np.ndarray | int, ends: np.ndarray | int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """In each range, the first index with at least the value (or the end), and if it's equal."""
+        """Per range, the first index with at least the value (or the end), and if it is equal."""
         highs, lows = values >> self._lows.width, values & (2**self._lows.width - 1)
         first, end = (np.clip(self._count_below(high), starts, ends) for high in (highs, highs + 1))
         equal = np.zeros(len(values), bool)

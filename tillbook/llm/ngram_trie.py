@@ -88,7 +88,8 @@ class NgramTrie:
         for depth, row in enumerate(words):
             found, codes, children = self._descend(depth, nodes, row[walking])
             walking = walking[found]
-            probability[walking] = self._packed("probability", depth, children)[codes] + _LOWEST_STEP
+            stored = self._packed("probability", depth, children)
+            probability[walking] = stored[codes] + _LOWEST_STEP
             if depth == 0:
                 running = EliasFano(self._arrays["counts"])
                 counts[walking] = (running[children + 1] - running[children])[codes]

@@ -104,13 +104,14 @@ def _posting_tiles(distinct: DataFrame, max_distance: int, max_list: int) -> Ite
         "fingerprint", F.lit(-1).alias("position"), F.lit(0).cast("long").alias("mask")
     )
     mask = F.col("mask")
+    list_key = F.struct(mask, mask.bitwiseAND(F.col("fingerprint")).alias("bytes"))
     for shared in range(_BYTES - max_distance):
         # A close pair's next shared byte comes after at most max_distance differing ones in all.
         later = F.sequence(F.col("position") + 1, F.lit(shared + max_distance))
         postings = (
             postings.select("fingerprint", "mask", F.explode(later).alias("position"))
             .withColumn("mask", mask.bitwiseOR(F.expr("shiftleft(255L, 8 * position)")))
-            .withColumn("list", F.struct(mask, mask.bitwiseAND(F.col("fingerprint")).alias("bytes")))
+            .withColumn("list", list_key)
         )
         long_lists = materialize(postings.groupBy("list").count().where(F.col("count") > max_list))
         postings = join_lookup(postings, long_lists, "list", "fingerprint", "left")
