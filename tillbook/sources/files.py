@@ -43,9 +43,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
-    return file_system.isFile(location)
+    return file_system.isDirectory(location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -63,9 +63,10 @@ class StreamJob:
         reader = self.spark.readStream.schema(self.shop.tables[name].schema)
         if self._pace.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._pace.max_files_per_batch)
-        # As a glob, the path may be a single file or not exist yet.
-        parent, _, last = self.plain_folder(name).rpartition("/")
-        return reader.parquet(f"{parent}/{{{last}}}")
+        path = self.plain_folder(name)
+        # Only as a glob may the path be a single file, or not exist yet.
+        parent, _, last = path.rpartition("/")
+        return reader.parquet(path if files.is_folder(self.spark, path) else f"{parent}/{{{last}}}")
 
     def start_output(
         self, empty_tables: Mapping[str, str], prepare: Callable[[Draft], object] | None = None
