@@ -22,7 +22,7 @@ from tillbook.llm.token_shards import (
 )
 from tillbook.llm.tokenizing import ID_TYPE, Encoder
 
-TRICKY = [*"astÉé×'.,1 \n\t\x1c\x85\xa0́᠎ 字😀", "  ", "'re", "'ll", "<|endoftext|>"]
+TRICKY = [*"astÉé×'.,1 \n\t\x1c\x85\xa0\u0301\u180e\u2003字न😀", "  ", "'re", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -37,15 +37,17 @@ def encoder(tokenizer_file):
 
 
 @settings(max_examples=1_000, deadline=None)
-@given(text=st.lists(st.sampled_from(TRICKY), max_size=14).map("".join) | st.text())
-def test_encoding_in_pieces_changes_no_id(encoder, plain_ids, text):
-    assert np.frombuffer(encoder.encode(text), ID_TYPE).tolist() == plain_ids(text)
+@given(texts=st.lists(st.lists(st.sampled_from(TRICKY), max_size=14).map("".join) | st.text()))
+def test_encoding_in_pieces_changes_no_id(encoder, plain_ids, texts):
+    encoded = encoder.encode([text.encode() for text in texts])
+    assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoded] == [*map(plain_ids, texts)]
 
 
 def test_a_tokenizer_with_a_normaliser_sees_whole_texts():
     path, text = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "It's  A test."
-    ids = np.frombuffer(Encoder(Path(path).read_text(encoding="utf-8")).encode(text), ID_TYPE)
-    assert ids.tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    [ids] = Encoder(Path(path).read_text(encoding="utf-8")).encode([text.encode()])
+    expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(ids, ID_TYPE).tolist() == expected
 
 
 @given(st.lists(st.integers(0, 2**32 - 1), min_size=1), st.sampled_from([1, 8]))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.storage import append_arrays, create_file, open_file, read_arrays
-from tillbook.llm.tasks import map_batches
+from tillbook.llm.tasks import chunks, map_batches
 from tillbook.llm.text import utf8
 from tillbook.llm.tokenizing import ID_TYPE, shared_encoder
 from tillbook.operators.ordered import RunningSum, ordered_groups
@@ -70,9 +70,10 @@ def write_token_shards(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = shared_encoder(definition), TaskContext.get().partitionId()
         encoded = (
-            (doc_id.as_py(), encoder.encode(text.as_py().decode(errors="replace")) + end)
+            (doc_id, ids + end)
             for batch in batches
-            for doc_id, text in zip(batch["doc_id"], batch["text"])
+            for rows in (batch[chunk].to_pydict() for chunk in chunks(batch["text"]))
+            for doc_id, ids in zip(rows["doc_id"], encoder.encode(rows["text"]))
         )
         for number, first in enumerate(encoded):
             name = f"shards/{part:06d}-{number:04d}-{uuid4().hex}.planes"
@@ -86,9 +87,9 @@ def write_token_shards(
         .sortWithinPartitions(*order)
     )
     schema = "part long, file string, n_documents long, n_tokens long"
-    shards = ordered_groups(materialize(map_batches(in_order, write, schema)), None, ["part", "file"])
+    shards = materialize(map_batches(in_order, write, schema))
     start = (F.col("end") - F.col("n_tokens")).alias("start")
-    placed = shards.add(end=RunningSum("n_tokens")).rows
+    placed = ordered_groups(shards, None, ["part", "file"]).add(end=RunningSum("n_tokens")).rows
     placed.select("file", start, "n_documents", "n_tokens").write.parquet(f"{folder}/manifest")
 
 

@@ -2,22 +2,29 @@
 
 import json
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
-from tokenizers import Tokenizer
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
 ID_TYPE = np.dtype("<u4")
 
-# The byte-level pre-tokenizer always cuts between a Latin letter and an ASCII character that is no
-# letter, and before a space that follows anything but white space. These pieces end at such cuts.
-_PIECES = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]++(?![^\x00-\x7f])|.*?\S(?= )|.+", re.DOTALL)
-_MAX_REMEMBERED_PIECES = 690_000
-_MAX_REMEMBERED_LENGTH = 40
+_MAX_REMEMBERED_PIECES = 1_390_000
+_MAX_REMEMBERED_BYTES = 48
+
+# A piece that the byte-level pre-tokenizer would only respell, and how it spells each character.
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_SPELLING = {
+    code: pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str(chr(code))[0][0]
+    for code in range(ord("ɏ") + 1)
+}
 
 
 class Encoder(dict):
-    """Gives the ids that the tokenizer gives for a whole text, with no special tokens added.
+    """Gives the ids that the tokenizer gives for whole texts, with no special tokens added.
 
     It remembers the ids of a bounded number of pieces. Texts are cut into pieces only where that
     can't change the ids: for a plain byte-level tokenizer, and if they hold no added token.
@@ -27,8 +34,9 @@ class Encoder(dict):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         settings = json.loads(definition)
-        self._added = [token["content"] for token in settings.get("added_tokens") or []]
+        self._added = [token["content"].encode() for token in settings.get("added_tokens") or []]
         splitter = settings.get("pre_tokenizer") or {}
         self._can_cut = (
             settings.get("normalizer") is None
@@ -37,26 +45,59 @@ class Encoder(dict):
             and not splitter.get("add_prefix_space", True)
         )
 
-    def encode(self, text: str) -> bytes:
-        """The ids, as little-endian unsigned 32-bit integers."""
-        if self._can_cut and not any(token in text for token in self._added):
-            return b"".join(map(self.__getitem__, _PIECES.findall(text)))
-        return self._encode_whole(text)
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text, as little-endian unsigned 32-bit integers."""
+        joined, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        cuts = _certain_cuts(joined)
+        for text, start in zip(texts, bounds):
+            if not self._can_cut or any(token in text for token in self._added):
+                cuts[start : start + len(text)] = False
+        cuts[bounds] = True
+
+        offsets = np.flatnonzero(cuts)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(joined)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+        pieces = pieces.dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self.__getitem__, distinct)), pa.binary()).take(pieces.indices)
+        by_text = pa.LargeListArray.from_arrays(np.searchsorted(offsets, bounds), ids)
+        return pc.binary_join(by_text, b"").to_pylist()
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._encode_whole(piece)
-        if len(piece) <= _MAX_REMEMBERED_LENGTH:
+    def __missing__(self, piece: bytes) -> bytes:
+        text = piece.decode(errors="replace")
+        if self._can_cut and _LATIN_WORD.fullmatch(text) and not any(map(piece.count, self._added)):
+            ids = [token.id for token in self._model.tokenize(text.translate(_SPELLING))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(piece) <= _MAX_REMEMBERED_BYTES:
             if len(self) >= _MAX_REMEMBERED_PIECES:
                 self.clear()
-            self[piece] = ids
-        return ids
-
-    def _encode_whole(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
+            self[piece] = packed
+        return packed
 
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> Encoder:
     """One encoder for all the tasks that a Python worker runs."""
     return Encoder(definition)
+
+
+def _certain_cuts(text: bytes) -> np.ndarray:
+    """For each offset up to the length, whether the byte-level pre-tokenizer must cut there.
+
+    It does between an ASCII letter and any other ASCII character, and before a space that follows
+    anything but white space. White space beyond ASCII starts with C2, E1, E2 or E3.
+    """
+    padded = np.frombuffer(b"\0\0\0%b\0" % text, np.uint8)
+    third_last, second_last, last, current = padded[:-3], padded[1:-2], padded[2:-1], padded[3:]
+    is_letter = _within(padded | 0x20, ord("a"), ord("z"))
+    ends_word = is_letter[2:-1] & ~is_letter[3:] & (current < 0x80)
+    is_three_bytes = (third_last == 0xE0) | _within(third_last, 0xE4, 0xEF)
+    is_wide = _within(second_last, 0xC3, 0xDF) | is_three_bytes
+    is_visible = _within(last, 0x21, 0x7E) | (last >= 0x80) & is_wide
+    return ends_word | is_visible & (current == ord(" "))
+
+
+def _within(values: np.ndarray, low: int, high: int) -> np.ndarray:
+    return (values >= low) & (values <= high)
