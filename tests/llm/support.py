@@ -4,10 +4,10 @@ import random
 import re
 from collections.abc import Iterable, Sequence
 
-import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support.compare import sql_tuples
 from tillbook.sources.literal import literal_rows
 from tillbook.sql import statement
 
@@ -75,7 +75,4 @@ def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[i
 
 
 def sql_rows(folder: str, name: str) -> list[tuple]:
-    with duckdb.connect() as db:
-        for table in ("documents", "benchmark"):
-            db.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-        return db.execute(statement("llm", name)).fetchall()
+    return sql_tuples(folder, statement("llm", name))

@@ -43,6 +43,7 @@ def test_derived_records_are_linked_and_keep_the_source():
         assert record["warc-refers-to"] == "<urn:test:1>" != record["WARC-Record-ID"]
         assert record["WARC-Target-URI"] == "https://site.example/1"
         assert record["WARC-Date"] == "2024-05-06T07:08:09Z"
+        assert record["Source-Payload-Digest"] == stated
         assert record["WARC-Block-Digest"] == digest(record.block)
 
     described = json.loads(metadata.block)

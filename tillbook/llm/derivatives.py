@@ -2,8 +2,8 @@
 
 Each response gives a ``metadata`` record, whose JSON keeps all WARC and HTTP headers, the digests,
 the title and the links, and if it is text, a ``conversion`` record with that text. Both name the
-response in ``WARC-Refers-To``. Their own ids follow from the response's, so a rerun or a retried
-task gives the same bytes. Nothing is shuffled.
+response in ``WARC-Refers-To`` and carry its digests. Their own ids follow from the response's, so a
+rerun or a retried task gives the same bytes. No record is shuffled.
 """
 
 import base64
@@ -17,11 +17,12 @@ from html import unescape
 from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm.markup import BLOCK_TAGS, Token, attributes, one_line, tokens
 from tillbook.llm.tasks import chunks, map_batches
-from tillbook.llm.warc import Headers, WarcRecord, header, split_message
+from tillbook.llm.warc import Headers, WarcRecord, header, read_warc, split_message, write_warc
+from tillbook.sources.scratch import materialize, scratch_scope
 
 _TEXT_COLUMNS = (
     "warc_type",
@@ -35,6 +36,7 @@ _TEXT_COLUMNS = (
 )
 _SCHEMA = pa.schema([*((name, pa.string()) for name in _TEXT_COLUMNS), ("record", pa.binary())])
 
+_MEDIA_TYPES = {"metadata": "application/json", "conversion": "text/plain; charset=utf-8"}
 _INHERITED_HEADERS = ("WARC-Target-URI", "WARC-Date")
 _LINK_ATTRIBUTES = {"a": "href", "link": "href", "area": "href", "img": "src", "form": "action"}
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
@@ -42,6 +44,22 @@ _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 # A body that inflates beyond this is a compression bomb rather than a page.
 _MAX_INFLATED_BYTES = 2**28
 
+Row = dict[str, str | bytes | None]
+
+
+def build_derivatives(spark: SparkSession, archives: str, output_dir: str) -> DataFrame:
+    """Turn a folder of web archives into metadata and plain-text archives.
+
+    These go to ``metadata`` and ``conversion`` in ``output_dir``, next to ``index``, a table of all
+    rows of ``derive_records`` without the records. Returns its counts by type and problem.
+    """
+    with scratch_scope():
+        derived = materialize(derive_records(read_warc(spark, archives)))
+        for warc_type in ("metadata", "conversion"):
+            write_warc(derived.where(derived.warc_type == warc_type), f"{output_dir}/{warc_type}")
+        derived.drop("record").write.parquet(f"{output_dir}/index")
+    return spark.read.parquet(f"{output_dir}/index").groupBy("warc_type", "problem").count()
+
 
 def derive_records(archive: DataFrame) -> DataFrame:
     """A row for each record derived from the binary ``record`` column, with its main headers.
@@ -64,7 +82,7 @@ def derive_records(archive: DataFrame) -> DataFrame:
     return map_batches(archive.select("record"), derive_all, schema)
 
 
-def derive(record: bytes | None) -> list[dict[str, object]]:
+def derive(record: bytes | None) -> list[Row]:
     """The rows of ``derive_records`` for one record."""
     try:
         response = WarcRecord.parse(record or b"")
@@ -107,9 +125,9 @@ def derive(record: bytes | None) -> list[dict[str, object]]:
         **page,
     }
     described = json.dumps(metadata, ensure_ascii=False)
-    rows = [source | _derived(response, "metadata", "application/json", described)]
+    rows = [_derived(response, source, "metadata", described)]
     if text is not None:
-        rows.append(source | _derived(response, "conversion", "text/plain; charset=utf-8", text))
+        rows.append(_derived(response, source, "conversion", text))
     return rows
 
 
@@ -132,18 +150,20 @@ def _derived_id(source_id: str, warc_type: str) -> str:
     return f"<urn:uuid:{uuid5(NAMESPACE_URL, f'{source_id}#{warc_type}')}>"
 
 
-def _derived(response: WarcRecord, warc_type: str, media_type: str, text: str) -> dict[str, object]:
-    block, source_id = text.encode(errors="replace"), response["WARC-Record-ID"]
+def _derived(response: WarcRecord, source: Row, warc_type: str, text: str) -> Row:
+    block, source_id = text.encode(errors="replace"), source["refers_to"]
     record_id, block_digest = _derived_id(source_id, warc_type), digest(block)
     headers = [
         ("WARC-Type", warc_type),
         ("WARC-Record-ID", record_id),
         ("WARC-Refers-To", source_id),
+        ("Source-Block-Digest", source["source_block_digest"]),
+        ("Source-Payload-Digest", source["source_payload_digest"]),
         *((name, value) for name in _INHERITED_HEADERS if (value := response[name])),
         ("WARC-Block-Digest", block_digest),
-        ("Content-Type", media_type),
+        ("Content-Type", _MEDIA_TYPES[warc_type]),
     ]
-    return {
+    return source | {
         "warc_type": warc_type,
         "record_id": record_id,
         "target_uri": response["WARC-Target-URI"],
