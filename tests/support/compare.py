@@ -3,12 +3,13 @@
 from collections import Counter
 from collections.abc import Iterable
 from math import sqrt
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tests.support.shops import TABLES, Record
+from tests.support.shops import Record
 
 
 def records(rows: DataFrame) -> list[Record]:
@@ -28,8 +29,8 @@ def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> Counter:
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as db:
-        for name in TABLES:
-            db.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            db.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return db.sql(sql).to_arrow_table()
 
 

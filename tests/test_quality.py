@@ -3,7 +3,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from tests.support.compare import assert_matches_sql, bag, tuples
+from tests.support.compare import assert_matches_sql, bag, physical_plan, tuples
 from tests.support.shops import stored, table_of, write_shop
 from tillbook.quality import audits, integrity, keys, statistics
 from tillbook.schema import STORED_TABLES
@@ -123,3 +123,7 @@ def test_frequent_keys_are_found_and_rare_ones_are_not(spark, any_dir):
         for key, (table_rows, estimate) in found.items():
             assert table_rows == counts.total() and counts[key] >= 0.005 * table_rows
             assert estimate == pytest.approx(counts[key], abs=0.0025 * table_rows)
+
+
+def test_the_integrity_tests_share_their_scans(spark, small_dir):
+    assert physical_plan(integrity.run_integrity_tests(spark, small_dir)).count("FileScan") == 13
