@@ -115,12 +115,20 @@ def test_stock_that_lasts_for_several_blocks_is_not_taken_for_gone(spark, tiny_b
     assert bag(guarded_balances(changes, uncut_rows=0)) == bag(decided_one_by_one(rows))
 
 
-def test_an_account_that_keeps_selling_out_falls_into_short_stretches(spark, tiny_blocks):
+@pytest.mark.parametrize(
+    ("amounts", "opening"),
+    [([-1, -1, -2, -3, -4, 6], 50), ([-2, -2, -2, -4, -4, 6], 51)],
+    ids=["to the last unit", "in pairs"],
+)
+def test_an_account_that_keeps_selling_out_falls_into_short_stretches(
+    spark, tiny_blocks, amounts, opening
+):
     dice = Random(2)
-    rows = [(1, seq, dice.choice([-1, -1, -2, -3, -4, 6]), 50) for seq in range(ROWS)]
+    rows = [(1, seq, dice.choice(amounts), opening) for seq in range(ROWS)]
     changes = materialize(spark.createDataFrame(rows, CHANGES).withColumn("certain", F.lit(0)))
-    stretches = in_stretches(ordered_groups(changes, "account", ["seq"])).groupBy("stretch").count()
-    assert stretches.agg(F.max("count")).first()[0] < ROWS / 12
+    runs = in_stretches(ordered_groups(changes, "account", ["seq"])).groupBy("stretch", "opening")
+    assert runs.count().agg(F.max("count")).first()[0] < ROWS / 12
+    assert bag(guarded_balances(changes, uncut_rows=0)) == bag(decided_one_by_one(rows))
 
 
 def test_accounts_without_a_decision_to_make_need_no_python(spark, tiny_blocks):

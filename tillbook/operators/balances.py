@@ -11,15 +11,19 @@ facts keep the fold that finds those openings short:
 - A withdrawal can only be rejected if it takes its block's running sum to a new low. All other rows
   are merged, in the JVM, into amounts that apply for certain. That leaves few rows of an account
   that is well stocked.
-- After a row that is sure to leave the account empty, earlier rows no longer matter. That cuts an
-  account that is short of stock into stretches which are folded side by side.
+- After a row that is sure to leave little, earlier rows only decide between a few balances. That
+  cuts an account that is short of stock into stretches, which are folded side by side from each of
+  those balances and then chained, with one row per stretch and balance.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import replace
+from itertools import groupby
 from math import inf
+from operator import itemgetter
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,6 +35,9 @@ from tillbook.sources.scratch import materialize
 # Up to this many rows in doubt are folded sooner than they are cut into stretches.
 UNCUT_ROWS = 1_000_000
 
+# The most opening balances that a stretch is tried with.
+_MAX_TRIALS = 64
+
 _BLOCK_KEYS = ["account", BLOCK]
 
 
@@ -61,14 +68,14 @@ def guarded_balances(
 
 
 def in_stretches(groups: OrderedGroups) -> DataFrame:
-    """Cut accounts where they are sure to be empty. Each ``stretch`` gets its own ``opening``."""
-    emptied = F.col("emptied")
-    start = F.when(F.col("seq") > emptied, emptied).otherwise(F.col("emptied_earlier"))
+    """Cut accounts where they are surely low. A ``stretch`` comes once per possible opening."""
+    cut = F.when(F.col("seq") > F.col("low.seq"), F.col("low")).otherwise(F.col("low_earlier"))
+    openings = F.when(cut.isNull(), F.array("opening")).otherwise(F.sequence(F.lit(0), cut.at_most))
     return (
-        groups.with_block_values(_moments_of_emptiness(groups.blocked))
-        .withColumn("stretch", F.coalesce(start.cast("string"), F.lit("first")))
-        .withColumn("opening", F.when(start.isNull(), F.col("opening")).otherwise(0))
-        .drop("emptied", "emptied_earlier")
+        groups.with_block_values(_low_points(groups.blocked))
+        .withColumn("stretch", F.coalesce(cut.seq.cast("string"), F.lit("first")))
+        .withColumn("opening", F.explode(openings))
+        .drop("low", "low_earlier")
     )
 
 
@@ -103,11 +110,30 @@ def _fold_in_blocks(changes: DataFrame, uncut_rows: int) -> DataFrame:
 
 
 def _block_openings(groups: OrderedGroups, uncut_rows: int) -> DataFrame:
-    rows, run_keys = materialize(_rows_in_doubt(groups)), ["account"]
-    if rows.count() > uncut_rows:
-        rows, run_keys = in_stretches(replace(groups, blocked=rows)), ["account", "stretch"]
-    openings = _balances(rows, run_keys).where("is_first")
-    return openings.select(*_BLOCK_KEYS, F.col("before").alias("carried"))
+    def true_trials(trials: pa.Table) -> pa.Table:
+        """Of each stretch, the trial that opens with what the stretch before closed with."""
+        rows, chosen = trials.sort_by("start").to_pylist(), []
+        balance = rows[0]["opening"]
+        for _, stretch in groupby(rows, itemgetter("start")):
+            chosen.append(next(trial for trial in stretch if trial["opening"] == balance))
+            balance = chosen[-1]["closing"]
+        return pa.Table.from_pylist(chosen, trials.schema)
+
+    rows, carried = materialize(_rows_in_doubt(groups)), F.col("before").alias("carried")
+    if rows.count() <= uncut_rows:
+        return _balances(rows, ["account"]).where("is_first").select(*_BLOCK_KEYS, carried)
+    run_keys = ["account", "stretch", "opening"]
+    trials = (
+        _balances(in_stretches(replace(groups, blocked=rows)), run_keys)
+        .groupBy(*run_keys)
+        .agg(
+            F.min("seq").alias("start"),
+            F.max_by("after", "seq").alias("closing"),
+            F.collect_list(F.when(F.col("is_first"), F.struct(BLOCK, carried))).alias("blocks"),
+        )
+    )
+    chosen = trials.groupBy("account").applyInArrow(true_trials, trials.schema)
+    return chosen.select("account", F.inline("blocks"))
 
 
 def _rows_in_doubt(groups: OrderedGroups) -> DataFrame:
@@ -128,8 +154,8 @@ def _rows_in_doubt(groups: OrderedGroups) -> DataFrame:
     )
 
 
-def _moments_of_emptiness(rows: DataFrame) -> DataFrame:
-    """Per block, the last ``seq`` in it and the last before it that surely leave a balance of 0.
+def _low_points(rows: DataFrame) -> DataFrame:
+    """Per block, a ``seq`` in it and one before it that leave a small balance, ``at_most`` so much.
 
     Every block assumes that it opens with at most half of what it lacks, and follows the highest
     balance that it could then have. The blocks' closing figures show which assumptions were safe:
@@ -147,16 +173,18 @@ def _moments_of_emptiness(rows: DataFrame) -> DataFrame:
     earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
     closing, allowance = F.col("closing"), F.col("allowance")
     was_safe = allowance >= F.greatest("opening", F.max(allowance).over(earlier_blocks))
+    low = F.struct("seq", F.col("after").alias("at_most"))
+    is_low = F.col("low.at_most") < _MAX_TRIALS
     return (
         _fold(trials, _BLOCK_KEYS, "assumed", highest_after)
         .groupBy(*_BLOCK_KEYS, "opening", "assumed")
         .agg(
             F.max_by("after", "seq").alias("closing"),
-            F.max(F.when(F.col("after") == 0, F.col("seq"))).alias("emptied"),
+            F.min_by(low, F.struct("after", "seq")).alias("low"),
         )
         .withColumn("allowance", closing - F.sum(closing - F.col("assumed")).over(blocks))
-        .select(*_BLOCK_KEYS, F.when(was_safe, F.col("emptied")).alias("emptied"))
-        .withColumn("emptied_earlier", F.max("emptied").over(earlier_blocks))
+        .select(*_BLOCK_KEYS, F.when(was_safe & is_low, F.col("low")).alias("low"))
+        .withColumn("low_earlier", F.max("low").over(earlier_blocks))
     )
 
 
