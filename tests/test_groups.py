@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import bag, physical_plan
 from tillbook.operators.claims import losing_turns
 from tillbook.operators.groups import count_rows, join_summary, top_ranked, with_group_aggregates
+from tillbook.operators.lookup import MAX_BROADCAST_BYTES_SETTING, join_lookup
 from tillbook.operators.pairs import co_occurrences
 from tillbook.session import temporary_settings
 
@@ -103,3 +104,13 @@ def test_short_conflicts_are_settled_without_python(spark, monkeypatch):
     rows = [("a", 1, "x"), ("a", 2, "x"), ("a", 2, "y"), ("a", 3, "y"), ("a", 4, "x")]
     claims = spark.createDataFrame(rows, "scope string, turn long, key string")
     assert bag(losing_turns(claims)) == bag([("a", 2), ("a", 4)])
+
+
+@pytest.mark.parametrize("limit", [10_000, 500, 0], ids=["fits", "texts too long", "rows too many"])
+def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, no_broadcasts, limit):
+    rows = spark.range(90).selectExpr("id", "nullif(id % 3, 2) AS key")
+    table = spark.createDataFrame([(0, "x" * 900), (None, "none")], "key long, text string")
+    with temporary_settings(spark, {MAX_BROADCAST_BYTES_SETTING: str(limit)}):
+        joined = join_lookup(rows, table, "key", "id", "left")
+    assert ("Broadcast" in physical_plan(joined)) == (limit == 10_000)
+    assert bag(joined, "key", "text") == {(0, "x" * 900): 30, (1, None): 30, (None, "none"): 30}

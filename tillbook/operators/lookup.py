@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, TimestampType
 
 from tillbook.session import shuffle_partitions
 
 # The most that a lookup table may measure and still be sent to every executor.
 MAX_BROADCAST_BYTES_SETTING = "spark.tillbook.maxBroadcastBytes"
 _DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
-_ROW_OVERHEAD_BYTES = 64
+_ROW_OVERHEAD_BYTES, _FIELD_BYTES = 40, 16
+_FIXED_WIDTH = (BooleanType, NumericType, TimestampType)
 
 
 def join_lookup(
@@ -32,8 +34,9 @@ def join_lookup(
 
 
 def _fits(table: DataFrame, limit: int) -> bool:
-    overhead = table.count() * _ROW_OVERHEAD_BYTES
-    if overhead > limit:
-        return False
-    content = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return overhead + (content or 0) <= limit
+    """Rows are counted first, which Parquet answers from its footers. Only texts need a scan."""
+    size = table.count() * (_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns))
+    varying = [field.name for field in table.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
+    if size <= limit and varying:
+        size += table.agg(F.sum(F.octet_length(F.to_json(F.struct(*varying))))).first()[0] or 0
+    return size <= limit

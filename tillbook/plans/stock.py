@@ -87,7 +87,7 @@ def book_movements(draft: Draft, movements: DataFrame) -> tuple[bool, DataFrame]
     each product.
     """
     openings = opening_stock(draft)
-    requests = materialize(movements.join(openings, "product_id", "left"))
+    requests = materialize(join_lookup(movements, openings, "product_id", "seq", "left"))
     unknown_product = F.col("product_id").isNotNull() & F.col("opening_stock").isNull()
     is_invalid = breaks_a_rule(MOVEMENT_FEED) | unknown_product
     rules = row_rules(MOVEMENT_FEED) | {rule_name("reference", "product_id"): unknown_product}

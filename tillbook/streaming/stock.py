@@ -7,7 +7,8 @@ from tillbook.functions.calendar import utc_day
 from tillbook.functions.rules import breaks_a_rule
 from tillbook.functions.terms import is_inbound, stock_change, units_where
 from tillbook.operators.balances import guarded_balances
-from tillbook.operators.groups import join_summary, rows_concerned
+from tillbook.operators.groups import rows_concerned
+from tillbook.operators.lookup import join_lookup
 from tillbook.plans.stock import BOOKED
 from tillbook.schema import MOVEMENT_FEED
 from tillbook.sources.dataset import Dataset, Draft
@@ -32,7 +33,7 @@ def decide_movements(movements: DataFrame, stock: DataFrame) -> DataFrame:
 
     That stock already includes the movements whose ``movement_id`` is at most ``booked_through``.
     """
-    requests = materialize(join_summary(movements, stock, ["product_id"], "left"))
+    requests = materialize(join_lookup(movements, stock, "product_id", "seq", "left"))
     is_valid = ~breaks_a_rule(MOVEMENT_FEED) & F.col("stock").isNotNull()
     change = F.when(F.col("movement_id") <= F.col("booked_through"), 0).otherwise(stock_change())
     changes = requests.where(is_valid).select("product_id", "seq", change, "stock")
