@@ -14,7 +14,7 @@ from tillbook.plans import load, publish
 from tillbook.plans.orders import recompute_order_totals, update_orders
 from tillbook.plans.stock import book_inbound_deliveries
 from tillbook.schema import ORDER_LINES, PAYMENTS, SALES_ORDERS
-from tillbook.sources.dataset import TableFiles
+from tillbook.sources.dataset import TableFiles, superseded_folders
 from tillbook.sources.literal import literal_rows
 from tillbook.sql import statement
 from tillbook.streaming import orders, ranges, stock
@@ -156,3 +156,4 @@ def test_a_batch_leaves_most_of_a_long_history_alone(
     stream(spark, folder, output_dir)
     after = set(Dataset.open(spark, output_dir).tables[state].folders)
     assert (len(before), len(before & opened), len(before - after)) == (20, read, rewritten)
+    assert not any(live.startswith((*superseded_folders(spark, output_dir),)) for live in after)

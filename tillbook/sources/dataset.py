@@ -198,7 +198,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def superseded_folders(spark: SparkSession, root: str, keep_versions: int = 1) -> list[str]:
     """The table folders in ``root`` that none of its last few versions uses. Nothing is deleted.
 
-    Folders of a version that is still being written aren't listed.
+    Folders of a version that is still being written aren't listed, nor those with a part in use.
     """
     if keep_versions < 1:
         raise ValueError("the current version must be kept")
@@ -206,6 +206,7 @@ def superseded_folders(spark: SparkSession, root: str, keep_versions: int = 1) -
     kept = range(max(latest.version - keep_versions, 0) + 1, latest.version + 1)
     tables = [table for n in kept for table in Dataset.published(spark, root, n).tables.values()]
     in_use = {folder for table in tables for folder in table.folders}
+    in_use |= {folder.rpartition("/")[0] for folder in in_use}
     unfinished = files.matching(spark, f"{latest.root}/*/v{latest.version + 1}-*")
     written = files.matching(spark, f"{latest.root}/*/v[0-9]*-*")
     return sorted(set(written) - in_use - set(unfinished))
