@@ -2,7 +2,7 @@
 
 Each stage takes the documents that the one before it kept, and its result is stored before the
 next begins. Every stage accepts nulls in any column, empty and very long texts, repeated rows and
-an empty table, and ignores columns other than ``DOCUMENT_COLUMNS``.
+an empty table. All but the last return the columns that they were given, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +14,6 @@ from tillbook.llm.queries import MIX, export_tokens, read_table
 from tillbook.llm.simhash import drop_near_duplicates
 from tillbook.sources.scratch import scratch_folder, scratch_scope
 
-DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the texts that are in none.
@@ -23,7 +21,6 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and texts without a letter go, and so does everything if no row has a label. A row
     is judged by its text alone, so repeated rows stay or go together.
     """
-    docs = docs.select(*DOCUMENT_COLUMNS)
     return keep_identified(docs, train_language_identifier(docs))
 
 
@@ -32,7 +29,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Repeated rows are copies, and so are all null and blank texts.
     """
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=4, max_distance=4)
+    return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +37,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts quote nothing and stay. Repeated rows stay or go together.
     """
-    return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Texts without a word go, repeated rows count as one document, and null is a source of its own.
     """
-    return mix_documents(docs.select(*DOCUMENT_COLUMNS), MIX)
+    return mix_documents(docs, MIX)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
