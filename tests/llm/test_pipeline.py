@@ -50,13 +50,13 @@ def test_stages_on_odd_rows(spark, corpus_dir, name, ids):
     docs = documents(spark, [(*row, "north", None, None) for row in odd_texts()], SCHEMA)
     result = STAGES[name](spark, docs, corpus_dir)
     assert bag(result, "doc_id") == bag((doc_id,) for doc_id in ids)
-    assert name == "token_output" or result.columns == list(corpus_pipeline.DOCUMENT_COLUMNS)
+    assert name == "token_output" or result.columns == docs.columns
 
 
 def test_mixing_odd_rows(spark, corpus_dir):
-    rows = [(*row, None, None, None) for row in odd_texts()]
-    copies = bag(STAGES["source_mixing"](spark, documents(spark, rows, SCHEMA), corpus_dir))
-    assert set(copies) == {row for row in rows if row[1] and row[1].strip()}
+    docs = documents(spark, [(*row, None, None, None) for row in odd_texts()], SCHEMA)
+    copies = bag(STAGES["source_mixing"](spark, docs, corpus_dir), "doc_id", "text")
+    assert set(copies) == {row for row in odd_texts() if row[1] and row[1].strip()}
     assert set(copies.values()) <= {1, 2}
 
 
