@@ -31,6 +31,8 @@ from tillbook.session import shuffle_partitions
 from tillbook.sources import files
 from tillbook.sources.scratch import materialize
 
+# How much is encoded, and read back, at a time.
+_ENCODED_BYTES = 2**20
 _IDS_PER_READ = 2**20
 
 
@@ -72,8 +74,10 @@ def write_token_shards(
         encoded = (
             (doc_id, ids + end)
             for batch in batches
-            for rows in (batch[chunk].to_pydict() for chunk in chunks(batch["text"]))
-            for doc_id, ids in zip(rows["doc_id"], encoder.encode(rows["text"]))
+            for chunk in chunks(batch["text"], _ENCODED_BYTES)
+            for doc_id, ids in zip(
+                batch["doc_id"][chunk].to_pylist(), encoder.encode(batch["text"][chunk].to_pylist())
+            )
         )
         for number, first in enumerate(encoded):
             name = f"shards/{part:06d}-{number:04d}-{uuid4().hex}.planes"

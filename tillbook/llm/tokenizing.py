@@ -12,7 +12,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED_PIECES = 1_390_000
+_MAX_REMEMBERED_PIECES = 340_000
 _MAX_REMEMBERED_BYTES = 48
 
 # A piece that the byte-level pre-tokenizer would only respell, and how it spells each character.
@@ -72,7 +72,9 @@ class Encoder(dict):
         packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= _MAX_REMEMBERED_BYTES:
             if len(self) >= _MAX_REMEMBERED_PIECES:
-                self.clear()
+                # Frequent pieces tend to be met early, so the newer half goes.
+                for _ in range(len(self) // 2):
+                    self.popitem()
             self[piece] = packed
         return packed
 
