@@ -30,8 +30,9 @@ def sample_per_group(rows: DataFrame, key: str, row_id: str, size: int, seed: in
 def take_rows(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """For each row of ``wanted`` (key, copies), that many copies of one row with that key."""
     own_key, copies = (f"{name}_{uuid4().hex}" for name in wanted.columns)
+    # With both keys of exactly one type, dropping repeats needs no shuffle after the join's.
     return (
-        rows.withColumn(own_key, key)
+        rows.withColumn(own_key, key.cast(wanted.schema[0].dataType))
         .join(wanted.toDF(own_key, copies).where(F.col(copies) > 0), own_key)
         .dropDuplicates([own_key])
         .withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
