@@ -43,6 +43,13 @@ def test_encoding_in_pieces_changes_no_id(encoder, plain_ids, texts):
     assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoded] == [*map(plain_ids, texts)]
 
 
+def test_forgetting_pieces_changes_no_id(encoder, plain_ids, monkeypatch):
+    monkeypatch.setattr("tillbook.llm.tokenizing._MAX_REMEMBERED_PIECES", 50)
+    for text in (prose(seed % 7, 60) for seed in range(30)):
+        [ids] = encoder.encode([text.encode()])
+        assert np.frombuffer(ids, ID_TYPE).tolist() == plain_ids(text)
+
+
 def test_a_tokenizer_with_a_normaliser_sees_whole_texts():
     path, text = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "It's  A test."
     [ids] = Encoder(Path(path).read_text(encoding="utf-8")).encode([text.encode()])

@@ -32,7 +32,7 @@ from tillbook.sources import files
 from tillbook.sources.scratch import materialize
 
 # How much is encoded, and read back, at a time.
-_ENCODED_BYTES = 2**20
+_ENCODED_BYTES = 2**21
 _IDS_PER_READ = 2**20
 
 

@@ -12,8 +12,10 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED_PIECES = 340_000
+_MAX_REMEMBERED_PIECES = 1_500_000
 _MAX_REMEMBERED_BYTES = 48
+_MAX_FRAGMENTS = 256
+_KNOWN = pa.schema({"piece": pa.large_binary(), "ids": pa.binary()})
 
 # A piece that the byte-level pre-tokenizer would only respell, and how it spells each character.
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
@@ -23,7 +25,7 @@ _SPELLING = {
 }
 
 
-class Encoder(dict):
+class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, with no special tokens added.
 
     It remembers the ids of a bounded number of pieces. Texts are cut into pieces only where that
@@ -34,7 +36,7 @@ class Encoder(dict):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
+        self._model, self._known = self._tokenizer.model, _KNOWN.empty_table()
         settings = json.loads(definition)
         self._added = [token["content"].encode() for token in settings.get("added_tokens") or []]
         splitter = settings.get("pre_tokenizer") or {}
@@ -58,25 +60,36 @@ class Encoder(dict):
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(joined)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
         pieces = pieces.dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        ids = pa.array(list(map(self.__getitem__, distinct)), pa.binary()).take(pieces.indices)
+        ids = self._ids_of(pieces.dictionary).take(pieces.indices)
         by_text = pa.LargeListArray.from_arrays(np.searchsorted(offsets, bounds), ids)
         return pc.binary_join(by_text, b"").to_pylist()
 
-    def __missing__(self, piece: bytes) -> bytes:
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """Arrow holds the remembered pieces in a quarter of the room that a dict would take."""
+        places = pc.index_in(self._known["piece"], distinct)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), found)
+        new = distinct.take(missing)
+        new_ids = pa.array(map(self._encode_piece, new.to_numpy(False)), pa.binary(), size=len(new))
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
+
+        if len(self._known) >= _MAX_REMEMBERED_PIECES:
+            # Frequent pieces tend to be met early, so the newer half goes.
+            self._known = self._known[: len(self._known) // 2]
+        is_short = pc.less_equal(pc.binary_length(new), _MAX_REMEMBERED_BYTES)
+        learned = pa.table([new, new_ids], schema=_KNOWN).filter(is_short)
+        self._known = pa.concat_tables([self._known, learned])
+        if self._known["ids"].num_chunks > _MAX_FRAGMENTS:
+            self._known = self._known.combine_chunks()
+        return ids.take(np.argsort(np.concatenate([found, missing])))
+
+    def _encode_piece(self, piece: bytes) -> bytes:
         text = piece.decode(errors="replace")
         if self._can_cut and _LATIN_WORD.fullmatch(text) and not any(map(piece.count, self._added)):
             ids = [token.id for token in self._model.tokenize(text.translate(_SPELLING))]
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(piece) <= _MAX_REMEMBERED_BYTES:
-            if len(self) >= _MAX_REMEMBERED_PIECES:
-                # Frequent pieces tend to be met early, so the newer half goes.
-                for _ in range(len(self) // 2):
-                    self.popitem()
-            self[piece] = packed
-        return packed
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)
