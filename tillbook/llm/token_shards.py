@@ -83,6 +83,7 @@ def write_token_shards(
             name = f"shards/{part:06d}-{number:04d}-{uuid4().hex}.planes"
             sizes = _write_shard(f"{folder}/{name}", chain([first], encoded), layout)
             yield pa.RecordBatch.from_pylist([{"part": part, "file": name, **sizes}])
+        pa.default_memory_pool().release_unused()
 
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     in_order = (

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED_PIECES = 1_500_000
+_MAX_REMEMBERED_PIECES = 1_000_000
 _MAX_REMEMBERED_BYTES = 48
 _MAX_FRAGMENTS = 256
 _KNOWN = pa.schema({"piece": pa.large_binary(), "ids": pa.binary()})
