@@ -155,3 +155,8 @@ def test_the_query_gives_each_sample_page_its_article(spark, sample_dir):
 
     pages = records(queries.read_table(spark, sample_dir, "pages"))
     assert bag(queries.page_texts(spark, sample_dir)) == bag(map(expected, pages))
+
+
+def test_references_with_thousands_of_digits_are_decoded():
+    page = f"<p title='&#{'7' * 5000};'>&#{'0' * 5000}65; &#{'1' * 5000}; &#{'0' * 5000};</p>"
+    assert main_text(page, infer_wrapper([page])) == "A \ufffd \ufffd"

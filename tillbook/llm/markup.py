@@ -1,9 +1,9 @@
 """HTML as a stream of tags and text, read as leniently as a browser reads it."""
 
+import html as standard_html
 import re
 from collections.abc import Iterator
 from enum import Enum, auto
-from html import unescape
 
 # The elements that begin a new block of text.
 BLOCK_TAGS = frozenset(
@@ -23,6 +23,9 @@ _TAG = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
+# Eight digits already exceed every code point, and Python refuses to read thousands.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 # The content of these elements isn't markup, and isn't shown as part of the page.
 _RAW_ENDS = {
     name: re.compile(rf"</{name}\b[^>]*>?|\Z", re.IGNORECASE)
@@ -66,6 +69,11 @@ def attributes(rest: str) -> dict[str, str]:
     return {name.lower(): unescape("".join(values)) for name, *values in found}
 
 
+def unescape(text: str) -> str:
+    """The text with its character references decoded. One that names no character is U+FFFD."""
+    return standard_html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def one_line(text: str) -> str:
     """The text trimmed, with each run of white space as one space."""
     return " ".join(text.split())
