@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import json
+import zlib
 
 import pytest
 
@@ -68,12 +69,30 @@ def test_derived_records_are_linked_and_keep_the_source():
         (b"<meta charset=cp1251>\xe4\xe0", "Content-Type: text/html", "да"),
         (b"a\xff", "Content-Type: text/html; charset=unheard-of", "a�"),
         (b"", "Content-Length: 0", ""),
+        (b"", "Content-Encoding: gzip", ""),
+        (gzip.compress(b"<p>hi", mtime=0) * 2, "Content-Encoding: gzip", "hi\nhi"),
+        (zlib.compress(b"<p>hi"), "Content-Encoding: deflate", "hi"),
+        (zlib.compress(b"<p>hi", wbits=-15), "Content-Encoding: deflate", "hi"),
+        ("<p>é".encode("utf-16"), "Content-Type: text/html; charset=utf-8", "é"),
+        (b"\x93a\x94", "Content-Type: text/html; charset=latin1", "“a”"),
     ],
 )
 def test_bodies_are_decoded(body, http, text):
     assert derived(response(body, http))["conversion"].block.decode() == text
 
 
+def test_a_body_that_ends_early_is_converted_and_marked():
+    text = prose(1, 5000)
+    cut = response(gzip.compress(text.encode())[:-500], "Content-Encoding: gzip")
+    assert {row["problem"] for row in derive(cut)} == {"truncated"}
+    start = derived(cut)["conversion"].block.decode()
+    assert start and text.startswith(start)
+
+    declared = response(WARC_Truncated="length")
+    assert {row["problem"] for row in derive(declared)} == {"truncated"}
+    assert derived(declared)["conversion"]["WARC-Truncated"] == "length"
+
+
 def test_odd_records(spark):
     long = prose(1, 200_000)
     archive = [
@@ -122,6 +141,26 @@ def test_damaged_files_give_up_their_whole_records(spark, tmp_path):
     }
 
 
+def test_a_damaged_member_costs_only_its_own_record(spark, tmp_path):
+    sizes = [50, 40_000, 50, 50, 40_000, 50, 50, 50]
+    archive = [response(prose(n, words).encode(), number=n) for n, words in enumerate(sizes)]
+    members = [bytearray(gzip.compress(record, mtime=0)) for record in archive]
+    for number, place in {1: 30_000, 3: 0, 6: -6}.items():
+        members[number][place] ^= 0xFF
+    (tmp_path / "damaged.warc.gz").write_bytes(b"".join(members) + bytes(512))
+    found = records(derive_records(read_warc(spark, str(tmp_path))))
+    intact = {row["refers_to"] for row in found if not row["problem"]}
+    assert intact == {f"<urn:test:{number}>" for number in (0, 2, 4, 5, 7)}
+    assert sum(row["problem"] == "malformed" for row in found) == 3
+
+
+def test_an_absurd_length_is_malformed(spark, tmp_path):
+    absurd = b"WARC/1.1\r\nContent-Length: %b\r\n\r\n" % (b"9" * 5000)
+    (tmp_path / "absurd.warc").write_bytes(absurd + response())
+    found = derive_records(read_warc(spark, str(tmp_path)))
+    assert bag(found, "problem") == {("malformed",): 1, (None,): 2}
+
+
 def test_no_rows(spark, output_dir):
     write_warc(derive_records(documents(spark, [], "record binary")), output_dir)
     assert tuples(read_warc(spark, output_dir)) == []

@@ -7,19 +7,20 @@ rerun or a retried task gives the same bytes. No record is shuffled.
 """
 
 import base64
+import codecs
 import hashlib
 import io
 import json
 import re
 import zlib
 from collections.abc import Iterator
-from html import unescape
 from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.llm.markup import BLOCK_TAGS, Token, attributes, one_line, tokens
+from tillbook.llm.gzip_members import GZIP_MAGIC
+from tillbook.llm.markup import BLOCK_TAGS, Token, attributes, one_line, tokens, unescape
 from tillbook.llm.tasks import chunks, map_batches
 from tillbook.llm.warc import Headers, WarcRecord, header, read_warc, split_message, write_warc
 from tillbook.sources.scratch import materialize, scratch_scope
@@ -37,9 +38,14 @@ _TEXT_COLUMNS = (
 _SCHEMA = pa.schema([*((name, pa.string()) for name in _TEXT_COLUMNS), ("record", pa.binary())])
 
 _MEDIA_TYPES = {"metadata": "application/json", "conversion": "text/plain; charset=utf-8"}
-_INHERITED_HEADERS = ("WARC-Target-URI", "WARC-Date")
+_INHERITED_HEADERS = ("WARC-Target-URI", "WARC-Date", "WARC-Truncated")
 _LINK_ATTRIBUTES = {"a": "href", "link": "href", "area": "href", "img": "src", "form": "action"}
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
+_BYTE_ORDER_MARKS = {
+    codecs.BOM_UTF8: "utf-8",
+    codecs.BOM_UTF16_LE: "utf-16-le",
+    codecs.BOM_UTF16_BE: "utf-16-be",
+}
 
 # A body that inflates beyond this is a compression bomb rather than a page.
 _MAX_INFLATED_BYTES = 2**28
@@ -67,9 +73,11 @@ def derive_records(archive: DataFrame) -> DataFrame:
     Records other than responses give nothing. A null, empty or cut-off record gives one row whose
     ``problem`` is ``malformed`` and which is otherwise null. ``digest_mismatch`` marks a response
     that doesn't match a digest it states, and ``undecodable`` one whose body can't be unpacked,
-    which like one that isn't text gets metadata only. An empty body gives an empty conversion and
-    a long one is converted whole. Digests that the source lacks are computed. Repeated responses
-    give equal records, no rows give no rows, and other columns are ignored.
+    which like one that isn't text gets metadata only. ``truncated`` marks one that the crawler cut
+    short or whose compressed body ends early; it is converted as far as it goes. An empty body
+    gives an empty conversion and a long one is converted whole. Digests that the source lacks are
+    computed. Repeated responses give equal records, no rows give no rows, and other columns are
+    ignored.
     """
 
     def derive_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,8 +108,9 @@ def derive(record: bytes | None) -> list[Row]:
     payload_digest = response["WARC-Payload-Digest"] or digest(payload)
     try:
         entity = _joined_chunks(payload, http_headers)
-        text, page = _text_of(_inflated(entity, http_headers), http_headers or response.headers)
-        problem = None
+        body, is_whole = _inflated(entity, http_headers)
+        text, page = _text_of(body, http_headers or response.headers)
+        problem = None if is_whole and not response["WARC-Truncated"] else "truncated"
     except (ValueError, zlib.error):
         entity, text, page, problem = payload, None, {}, "undecodable"
     # Crawlers differ on whether the payload digest covers the chunk sizes.
@@ -182,17 +191,31 @@ def _joined_chunks(payload: bytes, headers: Headers) -> bytes:
     return b"".join(pieces)
 
 
-def _inflated(entity: bytes, headers: Headers) -> bytes:
+def _inflated(entity: bytes, headers: Headers) -> tuple[bytes, bool]:
+    """The body as the page's author wrote it, and whether its compressed form was complete."""
     encoding = (header(headers, "Content-Encoding") or "identity").lower()
-    if encoding == "identity":
-        return entity
+    if encoding == "identity" or not entity:
+        return entity, True
     if encoding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"unknown content encoding {encoding}")
-    inflater = zlib.decompressobj(zlib.MAX_WBITS + 32)
-    body = inflater.decompress(entity, _MAX_INFLATED_BYTES)
-    if inflater.unconsumed_tail:
-        raise ValueError("the body inflates without bound")
-    return body
+    try:
+        return _inflate_members(entity, zlib.MAX_WBITS + 32)
+    except zlib.error:
+        if encoding != "deflate":
+            raise
+        # Many servers send the deflate stream without its zlib header.
+        return _inflate_members(entity, -zlib.MAX_WBITS)
+
+
+def _inflate_members(packed: bytes, window_bits: int) -> tuple[bytes, bool]:
+    body = bytearray()
+    while True:
+        inflater = zlib.decompressobj(window_bits)
+        body += inflater.decompress(packed, _MAX_INFLATED_BYTES + 1 - len(body))
+        if len(body) > _MAX_INFLATED_BYTES:
+            raise ValueError("the body inflates without bound")
+        if not (packed := inflater.unused_data).startswith(GZIP_MAGIC):
+            return bytes(body), inflater.eof
 
 
 def _text_of(body: bytes, headers: Headers) -> tuple[str | None, dict[str, object]]:
@@ -200,13 +223,21 @@ def _text_of(body: bytes, headers: Headers) -> tuple[str | None, dict[str, objec
     content_type = (header(headers, "Content-Type") or "text/html").lower()
     if "html" not in content_type and not content_type.startswith("text/"):
         return None, {}
+    text = _decoded(body, content_type)
+    return _read_page(text) if "html" in content_type else (text, {})
+
+
+def _decoded(body: bytes, content_type: str) -> str:
+    """As in a browser, a byte order mark outranks the declared charset, and Latin-1 is cp1252."""
+    for mark, charset in _BYTE_ORDER_MARKS.items():
+        if body.startswith(mark):
+            return body[len(mark) :].decode(charset, "replace")
     declared = _CHARSET.search(content_type) or _CHARSET.search(body[:1024].decode("latin-1"))
     try:
-        text = body.decode(declared[1] if declared else "utf-8", "replace")
+        charset = codecs.lookup(declared[1] if declared else "utf-8").name
+        return body.decode("cp1252" if charset in ("ascii", "iso8859-1") else charset, "replace")
     except (LookupError, UnicodeError):
-        text = body.decode(errors="replace")
-    text = text.removeprefix("\ufeff")
-    return _read_page(text) if "html" in content_type else (text, {})
+        return body.decode(errors="replace")
 
 
 def _read_page(html: str) -> tuple[str, dict[str, object]]:

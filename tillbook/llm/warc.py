@@ -2,7 +2,7 @@
 
 import gzip
 import io
-import zlib
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -12,6 +12,7 @@ from uuid import uuid4
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.llm.gzip_members import GZIP_MAGIC, intact_stretches
 from tillbook.llm.storage import create_file, open_file
 from tillbook.llm.tasks import CHUNK_BYTES, map_batches
 from tillbook.session import shuffle_partitions
@@ -19,7 +20,7 @@ from tillbook.sources import files
 
 Headers = Sequence[tuple[str, str]]
 
-_GZIP_MAGIC = b"\x1f\x8b"
+_LENGTH = re.compile("[0-9]{1,18}")
 
 
 @dataclass(frozen=True)
@@ -33,10 +34,10 @@ class WarcRecord:
     def parse(record: bytes) -> "WarcRecord":
         """Raises ``ValueError`` unless this is a record with all of its block."""
         version, headers, rest = split_message(record)
-        length = header(headers, "Content-Length") or ""
-        if not version.startswith("WARC/") or not length.isdecimal() or int(length) > len(rest):
+        length = _content_length(headers)
+        if not version.startswith("WARC/") or length is None or length > len(rest):
             raise ValueError("not a whole WARC record")
-        return WarcRecord(headers, rest[: int(length)])
+        return WarcRecord(headers, rest[:length])
 
     def __getitem__(self, name: str) -> str | None:
         return header(self.headers, name)
@@ -72,7 +73,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     Files may be gzipped. Each is streamed by one task, so its size doesn't matter. Bytes between
     records are skipped, and the record at which a file is cut off or damaged is returned as far as
-    it goes. Of a folder that ``write_warc`` made, only the files in its manifest are read.
+    it goes, even if that is nothing. After damage, reading resumes at the next gzip member. Of a
+    folder that ``write_warc`` made, only the files in its manifest are read.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,27 +118,35 @@ def write_warc(records: DataFrame, folder: str, compression_level: int = 6) -> N
 
 def _records_of_file(uri: str) -> Iterator[bytes]:
     with open_file(uri) as file:
-        is_compressed = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
-        file.seek(0)
         stream = io.BufferedReader(file, 2**20)
-        yield from _records(gzip.GzipFile(fileobj=stream, mode="rb") if is_compressed else stream)
-
-
-def _records(stream: BinaryIO) -> Iterator[bytes]:
+        if not stream.peek().startswith(GZIP_MAGIC):
+            yield from (record for record, _ in _records(stream))
+            return
+        for stretch in intact_stretches(stream):
+            is_whole = True
+            for record, is_whole in _records(io.BufferedReader(stretch, 2**16)):
+                yield record
+            if is_whole and stretch.is_damaged:
+                yield b""
+
+
+def _records(stream: BinaryIO) -> Iterator[tuple[bytes, bool]]:
+    """Each record, and whether the stream held all of it."""
     pieces: list[bytes] = []
-    try:
-        for line in stream:
-            if pieces or line.startswith(b"WARC/"):
-                pieces.append(line)
-            if pieces and not line.strip():
-                length = header(split_message(b"".join(pieces))[1], "Content-Length") or ""
-                missing = int(length) if length.isdecimal() else 0
-                while missing and (piece := stream.read(min(missing, CHUNK_BYTES))):
-                    pieces.append(piece)
-                    missing -= len(piece)
-                yield b"".join(pieces if missing else [*pieces, b"\r\n\r\n"])
-                pieces = []
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        pieces.append(b"")
+    for line in stream:
+        if pieces or line.startswith(b"WARC/"):
+            pieces.append(line)
+        if pieces and not line.strip():
+            missing = _content_length(split_message(b"".join(pieces))[1]) or 0
+            while missing and (piece := stream.read(min(missing, CHUNK_BYTES))):
+                pieces.append(piece)
+                missing -= len(piece)
+            yield b"".join(pieces if missing else [*pieces, b"\r\n\r\n"]), not missing
+            pieces = []
     if pieces:
-        yield b"".join(pieces)
+        yield b"".join(pieces), False
+
+
+def _content_length(headers: Headers) -> int | None:
+    stated = header(headers, "Content-Length") or ""
+    return int(stated) if _LENGTH.fullmatch(stated) else None
