@@ -67,8 +67,8 @@ def train_quality_classifier(
     order = [Draws(settings.seed, "quality", "row").bits("order"), "row", "quality"]
     chosen = (
         described.where(F.col("bytes") <= settings.max_sample_bytes // 16)
-        .join(known, "doc_id")
         .distinct()
+        .join(known.distinct(), "doc_id")
         .orderBy(*order)
         .limit(settings.max_examples)
         .withColumn("filled", F.sum("bytes").over(Window.orderBy(*order)))
