@@ -72,8 +72,8 @@ def infer_wrappers(
         columns = {"wrapper": [json.dumps(wrapper.to_lists())], "expression": [str(wrapper)]}
         return pa.table({"host": sample["host"][:1], **columns})
 
-    hosted = _hosted(pages).where("host != ''").select("host", "page_id", "html")
-    sample = sample_per_group(hosted, "host", "page_id", pages_per_host, seed)
+    hosted = _hosted(pages).where("host != ''").select("host", "html")
+    sample = sample_per_group(hosted, "host", pages_per_host, seed)
     schema = "host string, wrapper string, expression string"
     return materialize(map_groups(sample, ["host"], infer, schema))
 

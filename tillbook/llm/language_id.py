@@ -76,7 +76,7 @@ def train_language_identifier(
     max_languages: int = 256,
     seed: int = DEFAULT_SEED,
 ) -> LanguageIdentifier:
-    """Learn from a random ``documents_per_language`` rows of each non-null ``lang``.
+    """Learn from a random ``documents_per_language`` distinct texts of each non-null ``lang``.
 
     They fill a reference of up to ``reference_bytes``, whose automaton is some 25 times as large.
     More than ``max_languages`` labels are refused, which bounds the model. Texts without a letter
@@ -89,11 +89,11 @@ def train_language_identifier(
         built = {"size": len(reference), "cells": automaton.table.tobytes(), "dead": automaton.dead}
         return pa.Table.from_pylist([{"lang": sample["lang"][0].as_py(), **built}])
 
-    labelled = docs.where(F.isnotnull("lang")).select("doc_id", "lang", utf8().alias("text"))
+    labelled = docs.where(F.isnotnull("lang")).select("lang", utf8().alias("text"))
     if labelled.select("lang").distinct().count() > max_languages:
         raise ValueError(f"there are more than {max_languages} languages")
     written = labelled.where(F.col("text").cast("string").rlike(r"\p{L}"))
-    sample = sample_per_group(written, "lang", "doc_id", documents_per_language, seed)
+    sample = sample_per_group(written, "lang", documents_per_language, seed)
     built = map_groups(sample, ["lang"], build, "lang string, size long, cells binary, dead long")
     rows = sorted(built.where("size > 1").collect())
     return LanguageIdentifier(

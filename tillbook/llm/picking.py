@@ -10,18 +10,19 @@ from tillbook.operators.lookup import join_lookup
 from tillbook.sources.scratch import materialize
 
 
-def sample_per_group(rows: DataFrame, key: str, row_id: str, size: int, seed: int) -> DataFrame:
-    """Up to ``size`` random rows for each ``key``, numbered from 1 in ``pick``.
+def sample_per_group(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
+    """Up to ``size`` random distinct rows for each ``key``, numbered from 1 in ``pick``.
 
-    Groups are counted and thinned where they lie, so only a few times ``size`` rows of a group
-    are ever brought together.
+    A row draws by all its columns, so it needs no id. Groups are counted and thinned where they
+    lie, so only a few times ``size`` rows of a group are ever brought together.
     """
-    counts = materialize(rows.groupBy(key).agg(F.count("*").alias("_rows")))
-    draw = Draws(seed, "group sample", row_id).fraction("order")
-    in_drawn_order = Window.partitionBy(key).orderBy(draw, F.xxhash64(*rows.columns))
+    draw = Draws(seed, "group sample", *rows.columns).fraction("order")
+    counts = materialize(rows.groupBy(key).agg(F.count_distinct(draw).alias("_rows")))
+    in_drawn_order = Window.partitionBy(key).orderBy("_draw", F.xxhash64(*rows.columns))
     return (
-        join_lookup(rows, counts, key, row_id)
-        .where(draw * F.col("_rows") < 2 * size + 16)
+        join_lookup(rows.withColumn("_draw", draw), counts, key, "_draw")
+        .where(F.col("_draw") * F.col("_rows") < 2 * size + 16)
+        .distinct()
         .select(*rows.columns, F.row_number().over(in_drawn_order).alias("pick"))
         .where(F.col("pick") <= size)
     )
