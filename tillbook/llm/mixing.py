@@ -61,16 +61,17 @@ def cycling_weights(cycle: Sequence[float]) -> Weighting:
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per document: ``doc_id, row, source, size, source_size, target, copies, offsets``.
+    """Per document: ``doc_id, row, source, repeats, size, source_size, target, copies, offsets``.
 
     Sizes count words. ``offsets`` holds, for each copy taken, the words before it in the mix. A
     null source is a source like any other. Null and empty texts have size 0 and aren't taken, and
-    a long text is taken whole or not at all. Rows equal in id, source and text are one document; a
-    null id is an id like any other. Equal finish times are ordered by a seeded hash, so reruns
-    agree. No rows give no rows, and other columns are ignored.
+    a long text is taken whole or not at all. Rows equal in id, source and text are the ``repeats``
+    of one document; a null id is an id like any other. Equal finish times are ordered by a seeded
+    hash, so reruns agree. No rows give no rows, and other columns are ignored.
     """
     size = word_count(text_or_empty()).alias("size")
-    sizes = materialize(docs.select(row_key().alias("row"), "source", size).distinct())
+    sized = docs.select(row_key().alias("row"), "source", size)
+    sizes = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("repeats")))
     sources = materialize(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
     budget = recipe.budget * (sources.agg(F.sum("source_size")).first()[0] or 0)
     documents = join_lookup(sizes, _targets(sources, recipe, budget), "source", "row")
@@ -87,6 +88,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
         "row.doc_id",
         "row",
         "source",
+        "repeats",
         "size",
         "source_size",
         "target",
@@ -97,7 +99,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows of ``docs``, with all their columns, each as often as ``plan_mix`` takes it."""
-    wanted = materialize(plan_mix(docs, recipe).select(_document().alias("document"), "copies"))
+    wanted = plan_mix(docs, recipe).select(_document().alias("document"), "repeats", "copies")
     return take_rows(docs, F.struct(row_key().alias("row"), "source"), wanted)
 
 

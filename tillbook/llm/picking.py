@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.draws import Draws
+from tillbook.operators.groups import detached
 from tillbook.operators.lookup import join_lookup
 from tillbook.sources.scratch import materialize
 
@@ -29,13 +30,18 @@ def sample_per_group(rows: DataFrame, key: str, size: int, seed: int) -> DataFra
 
 
 def take_rows(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """For each row of ``wanted`` (key, copies), that many copies of one row with that key."""
-    own_key, copies = (f"{name}_{uuid4().hex}" for name in wanted.columns)
-    # With both keys of exactly one type, dropping repeats needs no shuffle after the join's.
-    return (
-        rows.withColumn(own_key, key.cast(wanted.schema[0].dataType))
-        .join(wanted.toDF(own_key, copies).where(F.col(copies) > 0), own_key)
-        .dropDuplicates([own_key])
-        .withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
-        .drop(own_key, copies)
-    )
+    """For each row of ``wanted`` (key, repeats, copies), that many copies of one row with that key.
+
+    ``repeats`` is how many rows have the key. Only those that share theirs are brought together,
+    one per task, so the others' texts move no further than the join takes them.
+    """
+    own_key, repeats, copies = (f"{name}_{uuid4().hex}" for name in wanted.columns)
+    wanted = materialize(wanted.toDF(own_key, repeats, copies).where(F.col(copies) > 0))
+    single, shared = wanted.where(F.col(repeats) == 1), wanted.where(F.col(repeats) > 1)
+    keyed = rows.withColumn(own_key, key)
+    taken = keyed.join(single, own_key)
+    if not shared.isEmpty():
+        repeated = detached(keyed.join(materialize(shared), own_key), [own_key])
+        taken = taken.unionByName(repeated.dropDuplicates([own_key]))
+    copied = taken.withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
+    return copied.drop(own_key, repeats, copies)

@@ -23,7 +23,7 @@ from tillbook.llm.picking import take_rows
 from tillbook.llm.tasks import from_text, map_groups
 from tillbook.llm.text import row_key
 from tillbook.operators.components import connected_components
-from tillbook.operators.groups import union_all, with_group_aggregates
+from tillbook.operators.groups import first_per_group, union_all, with_group_aggregates
 from tillbook.operators.lookup import join_lookup
 from tillbook.sources.scratch import materialize
 
@@ -78,9 +78,9 @@ def drop_near_duplicates(
 
     It is the one with the smallest ``doc_id``, null last; a hash of the text breaks ties.
     """
-    first = F.min_by("row", F.struct(F.isnull("doc_id"), "row")).alias("row")
-    groups = find_near_duplicates(docs, shingle_words, max_distance).groupBy("group").agg(first)
-    return take_rows(docs, row_key(), groups.select("row", F.lit(1).alias("copies")))
+    rows = find_near_duplicates(docs, shingle_words, max_distance).groupBy("group", "row").count()
+    firsts = first_per_group(rows, ["group"], [F.isnull("row.doc_id"), "row"])
+    return take_rows(docs, row_key(), firsts.select("row", "count", F.lit(1).alias("copies")))
 
 
 def link_fingerprints(rows: DataFrame, max_distance: int, max_list: int = 2048) -> DataFrame:
