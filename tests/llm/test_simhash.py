@@ -76,6 +76,17 @@ def test_no_link_is_lost_however_the_lists_are_split(spark, distance, max_list):
     assert components(prints, links) == close_groups(prints, distance)
 
 
+def test_the_fringe_of_a_crowd_finds_the_core_and_itself(spark):
+    draw = random.Random(4)
+    core = [draw.getrandbits(8) for _ in range(60)]
+    attached = [own | sum(1 << n for n in draw.sample(range(8, 32), 4)) for own in core[:15]]
+    apart = [draw.getrandbits(32) for _ in range(12)]
+    prints = [*core, *attached, *apart, *(own ^ 0x01010101 for own in apart[:8])]
+    table = literal_rows(spark, [(own,) for own in prints], "fingerprint long")
+    links = tuples(link_fingerprints(table, 4, max_list=5))
+    assert components(prints, links) == close_groups(prints)
+
+
 def test_components_of_a_long_path_and_a_hub(spark, no_broadcasts):
     nodes = random.Random(2).sample(range(-500, 500), 200)
     links = list(zip(nodes[:40], nodes[1:41])) + [(nodes[50], other) for other in nodes[51:]]

@@ -6,16 +6,17 @@ meet in a posting list the shared bytes are tallied, those that reach the minimu
 bit distance, and only a spanning forest of the links leaves the task.
 
 Lists grow with the corpus, so one that is too long is intersected with the lists of the later
-positions until it is short or stands for ``8 - d`` bytes, and after that is compared in tiles. That
-bounds the work of every task and loses no link.
+positions until it is short or stands for ``8 - d`` bytes. One that is still long is a crowd of near
+copies. Its blocks are first searched each on its own, which connects most of it, and only the
+members left outside its largest component are then compared with the other blocks, tile by tile.
+That bounds the work of every task and loses no link.
 """
 
-from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -89,21 +90,36 @@ def link_fingerprints(rows: DataFrame, max_distance: int, max_list: int = 2048)
         raise ValueError("only distances from 0 to 7 leave two fingerprints a byte in common")
 
     def link(tile: pa.Table) -> pa.Table:
-        members = np.sort(tile["fingerprint"].to_numpy())
-        roots = members[_label_list(members.view(np.uint64), max_distance)]
+        members, in_core = tile["fingerprint"].to_numpy(), tile["in_core"].to_numpy()
+        members = members[np.lexsort([members, in_core])]
+        roots = members[_label_list(members.view(np.uint64), (~in_core).sum(), max_distance)]
         return pa.table({"one": members[members != roots], "other": roots[members != roots]})
 
+    def search(tiles: DataFrame) -> DataFrame:
+        tiles = tiles.select("list", "tile", "fingerprint", "in_core")
+        return map_groups(tiles, ["list", "tile"], link, "one long, other long")
+
     distinct = materialize(rows.select("fingerprint").distinct())
-    tiles = union_all(_posting_tiles(distinct, max_distance, max_list))
-    return map_groups(tiles, ["list", "tile"], link, "one long, other long")
+    postings, crowds = _postings(distinct, max_distance, max_list)
+    block = _block(_block_count(F.coalesce("count", F.lit(1)), max_list))
+    links = search(postings.withColumns({"tile": block, "in_core": F.lit(False)}))
+    if crowds is None:
+        return links
+    roots = connected_components(links).toDF("fingerprint", "root")
+    return search(_fringe_tiles(crowds, roots, max_list)).union(roots)
+
 
+def _postings(
+    distinct: DataFrame, max_distance: int, max_list: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """All postings by ``list`` (a mask of positions and the bytes there), and those of the crowds.
 
-def _posting_tiles(distinct: DataFrame, max_distance: int, max_list: int) -> Iterator[DataFrame]:
-    """The postings, by ``list`` (a mask of positions and the bytes there) and ``tile`` of it."""
+    Only the postings of a crowd have a ``count``, which is its size.
+    """
     postings = distinct.select(
         "fingerprint", F.lit(-1).alias("position"), F.lit(0).cast("long").alias("mask")
     )
-    mask = F.col("mask")
+    mask, short = F.col("mask"), []
     list_key = F.struct(mask, mask.bitwiseAND(F.col("fingerprint")).alias("bytes"))
     for shared in range(_BYTES - max_distance):
         # A close pair's next shared byte comes after at most max_distance differing ones in all.
@@ -115,26 +131,62 @@ def _posting_tiles(distinct: DataFrame, max_distance: int, max_list: int) -> Ite
         )
         long_lists = materialize(postings.groupBy("list").count().where(F.col("count") > max_list))
         postings = join_lookup(postings, long_lists, "list", "fingerprint", "left")
-        yield postings.where("count IS NULL").select("list", F.lit(0).alias("tile"), "fingerprint")
+        short.append(postings.where("count IS NULL"))
         if long_lists.isEmpty():
-            return
+            return union_all(short), None
         postings = materialize(postings.where("count IS NOT NULL"))
+    return union_all([*short, postings]), postings
+
+
+def _fringe_tiles(crowds: DataFrame, roots: DataFrame, max_list: int) -> DataFrame:
+    """Tiles in which any two members of a crowd meet, unless both are in its largest component."""
+    rooted = join_lookup(crowds.select("list", "fingerprint"), roots, "fingerprint", "list", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    size = F.col("count")
+    cores = materialize(
+        rooted.groupBy("list", "root")
+        .count()
+        .groupBy("list")
+        .agg(
+            F.max(F.struct(size, "root"))["root"].alias("core"),
+            _block_count(F.max(size), max_list).alias("core_blocks"),
+            _block_count(F.sum(size) - F.max(size), max_list).alias("fringe_blocks"),
+        )
+        .where("fringe_blocks > 0")
+    )
+    in_core, other = F.col("root") == F.col("core"), F.col("other")
+    core, fringe = F.col("core_blocks"), F.col("fringe_blocks")
+    own = F.when(in_core, fringe + _block(core)).otherwise(_block(fringe))
+    partners = F.when(in_core, fringe).otherwise(fringe + core)
+    return (
+        join_lookup(rooted, cores, "list", "fingerprint")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("tile", F.least(own, other) * (fringe + core) + F.greatest(own, other))
+        .withColumn("in_core", in_core)
+    )
 
-    blocks = F.ceil(F.col("count") / max_list)
-    own, other = F.pmod(F.xxhash64("fingerprint"), blocks), F.col("other")
-    tile = F.least(own, other) * blocks + F.greatest(own, other)
-    paired = postings.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    yield paired.select("list", tile.alias("tile"), "fingerprint")
 
+def _block_count(members: Column, max_list: int) -> Column:
+    return F.ceil(members / max_list)
 
-def _label_list(members: np.ndarray, max_distance: int) -> np.ndarray:
-    """For each fingerprint of a list, the index of the first that it is connected to there."""
+
+def _block(blocks: Column) -> Column:
+    """Drawn anew in each list, so that a fingerprint meets different ones in each."""
+    return F.pmod(F.xxhash64("list", "fingerprint"), blocks)
+
+
+def _label_list(members: np.ndarray, seekers: int, max_distance: int) -> np.ndarray:
+    """For each fingerprint of a list, the index of the first that it is connected to there.
+
+    Only the pairs with one of the first ``seekers`` members need to be compared.
+    """
     labels = np.arange(len(members))
-    for start in range(0, len(members), _ROWS_AT_ONCE):
-        differences = (members[start : start + _ROWS_AT_ONCE, None] ^ members[start:]).ravel()
+    for start in range(0, seekers, _ROWS_AT_ONCE):
+        seeking = members[start : min(start + _ROWS_AT_ONCE, seekers)]
+        differences = (seeking[:, None] ^ members[start:]).ravel()
         shared_bytes = np.bitwise_count((differences.view(np.uint8) == 0).view(np.uint64))
-        candidates = np.flatnonzero(shared_bytes >= _BYTES - max_distance)
-        verified = candidates[np.bitwise_count(differences[candidates]) <= max_distance]
+        is_candidate = shared_bytes >= _BYTES - max_distance
+        verified = np.flatnonzero(is_candidate & (np.bitwise_count(differences) <= max_distance))
         ones, others = np.divmod(verified, len(members) - start)
         merge_labels(labels, start + ones, start + others)
     return labels
