@@ -142,6 +142,28 @@ def test_odd_rows_and_a_hot_host(spark, request, broadcast):
     assert set(tuples(infer_wrappers(pages), "host")) == {("hot.example",), ("b",), ("c.example",)}
 
 
+def test_a_rare_layout_of_a_hot_host_is_learned(spark):
+    sites = {n: anonymous if n % 199 == 0 else marked_up for n in range(1, 601)}
+    pages = documents(spark, [(n, "//hot.example", site(n)) for n, site in sites.items()], PAGES)
+    expected = bag((n, "\n".join(article(n))) for n in sites)
+    assert bag(extract_main_text(pages), "page_id", "text") == expected
+
+
+def test_every_shape_reaches_the_wrapper_however_pages_are_partitioned(spark):
+    names = [f"x{a}{b}" for a in "abcdefghijkl" for b in "abcdefghijkl"]
+    rows = [(None, "//hot.example", f"<div class={name}>{name}</div>") for name in names]
+    pages = documents(spark, rows, PAGES)
+    [found] = records(infer_wrappers(pages))
+    assert sorted(re.findall(r"div\.(\w+)", found["expression"])) == names
+    assert records(infer_wrappers(pages.repartition(5))) == [found]
+
+
+def test_articles_that_a_large_host_shows_twice_are_no_template(spark):
+    rows = [(n, "//a", f"{anonymous(n // 2)}<footer>{n}</footer>") for n in range(2, 202)]
+    found = extract_main_text(documents(spark, rows, PAGES))
+    assert bag(found, "page_id", "text") == bag((n, "\n".join(article(n // 2))) for n, *_ in rows)
+
+
 def test_no_rows(spark):
     assert extract_main_text(documents(spark, [], PAGES)).count() == 0
 

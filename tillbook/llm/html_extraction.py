@@ -1,6 +1,6 @@
 """The main text of web pages, read through a wrapper that is inferred for each host.
 
-A bounded sample of a host's pages is generalised into a wrapper, whose slots remember whether their
+All of a host's pages are generalised into a wrapper, whose slots remember whether their
 text recurs from page to page, as a template's does, and how much of a page's own text they usually
 hold. Every page is then aligned with its host's wrapper, and the slots of the part that holds the
 page's own text are the article. A page that doesn't fit the wrapper extends it for itself, so
@@ -9,29 +9,32 @@ unusual pages lose nothing.
 
 import json
 import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from tillbook.functions.draws import DEFAULT_SEED
-from tillbook.llm.picking import sample_per_group
-from tillbook.llm.tasks import chunks, map_batches, map_groups
+from tillbook.llm.tasks import CHUNK_BYTES, chunks, map_batches, map_groups
 from tillbook.llm.text import utf8
 from tillbook.llm.wrappers import (
     GROUP,
+    LINKS,
     PROSE,
     PROSE_TAGS,
+    TEXT,
     Block,
     Pattern,
     generalise,
     generalise_all,
     page_pattern,
 )
+from tillbook.operators.groups import union_all
 from tillbook.operators.lookup import join_lookup
 from tillbook.sources.scratch import materialize
 
@@ -60,22 +63,56 @@ _MIN_ARTICLE_CHARACTERS = 200
 # as comments or teasers, or under a headline.
 _TEMPLATE_WEIGHT, _RECORD_WEIGHT, _HEADLINE_WEIGHT = 0.1, 0.25, 3
 
+# The larger a site, the likelier an article stands on several of its pages. A text is still its
+# pages' own if it is on one of every so many pages that fill its slot, and on so many at most.
+_PAGES_PER_COPY, _MAX_COPIES = 24, 8
 
-def infer_wrappers(
-    pages: DataFrame, pages_per_host: int = 24, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """``host, wrapper`` (JSON) and its ``expression``, from a random ``pages_per_host`` pages."""
+# About this many shapes or partial wrappers are generalised in one call.
+_MERGED_AT_ONCE = 64
 
-    def infer(sample: pa.Table) -> pa.Table:
-        htmls = sample.sort_by("pick")["html"].to_pylist()
-        wrapper = infer_wrapper([html.decode(errors="replace") for html in htmls])
-        columns = {"wrapper": [json.dumps(wrapper.to_lists())], "expression": [str(wrapper)]}
-        return pa.table({"host": sample["host"][:1], **columns})
+_OUTLINES = "host string, digest binary, shape string, texts array<array<long>>"
+
+# Of a text in a slot: its pages, those on which it opens the slot, and its characters on them all.
+_COUNTS = ("pages", "opens", "length", "linked")
+
+
+def infer_wrappers(pages: DataFrame) -> DataFrame:
+    """``host, wrapper`` (JSON) and its ``expression``, from all pages of each host.
+
+    Pages of a host with the same text count once. Only shapes and hashes are shuffled, and no step
+    brings all of a host's pages together.
+    """
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = [pa.binary(), pa.string(), pa.list_(pa.list_(pa.int64()))]
+        for batch in batches:
+            for chunk in chunks(batch["html"]):
+                htmls = (raw.decode(errors="replace") for raw in batch["html"][chunk].to_pylist())
+                columns = [batch["host"][chunk], *map(pa.array, zip(*map(_outline, htmls)), types)]
+                yield pa.record_batch(columns, ["host", "digest", "shape", "texts"])
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch["merged"]):
+                found = []
+                for row in batch[chunk].to_pylist():
+                    wrapper = _judged(row["merged"], row["counts"] or [], row["page_count"])
+                    written = {"wrapper": _dump(wrapper), "expression": str(wrapper)}
+                    found.append({"host": row["host"], **written})
+                yield pa.RecordBatch.from_pylist(found)
 
     hosted = _hosted(pages).where("host != ''").select("host", "html")
-    sample = sample_per_group(hosted, "host", pages_per_host, seed)
+    outlines = materialize(
+        map_batches(hosted, outline, _OUTLINES)
+        .groupBy("host", "digest")
+        .agg(F.min(F.struct("shape", "texts")).alias("page"))
+        .select("host", "digest", "page.*")
+    )
+    merged = _merged_shapes(outlines)
+    sizes = outlines.groupBy("host").agg(F.count_if(F.size("texts") > 0).alias("page_count"))
+    counted = merged.join(sizes, "host").join(_slot_counts(outlines, merged), "host", "left")
     schema = "host string, wrapper string, expression string"
-    return materialize(map_groups(sample, ["host"], infer, schema))
+    return materialize(map_batches(counted, judge, schema))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -103,20 +140,18 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
 def infer_wrapper(htmls: Sequence[str]) -> Pattern:
     """The wrapper of some pages. Of pages with the same text only the first counts."""
-    distinct: dict[str, Pattern] = {}
-    for number, html in enumerate(htmls):
-        page = page_pattern(html, number)
-        if texts := [block.text for slot in _slots(page) for block in slot.blocks]:
-            distinct.setdefault("\n".join(texts), page)
-    wrapper = generalise_all(list(distinct.values())) if distinct else Pattern(GROUP)
-    for slot in _slots(wrapper):
-        pages = Counter(text for _, text in {(block.page, block.text) for block in slot.blocks})
-        own = [block for block in slot.blocks if pages[block.text] == 1]
-        if len(distinct) >= _MIN_PAGES_TO_JUDGE:
-            slot.recurs = round(1 - _length(own) / _length(slot.blocks), 2)
-        slot.usual = round((_length(own) - sum(block.linked for block in own)) / len(distinct))
-        slot.blocks = []
-    return wrapper
+    distinct = {}
+    for digest, shape, texts in map(_outline, htmls):
+        if texts:
+            distinct.setdefault(digest, (shape, texts))
+    if not distinct:
+        return Pattern(GROUP)
+    merged, counts = _merge([shape for shape, _ in distinct.values()]), defaultdict(Counter)
+    for shape, texts in distinct.values():
+        for slot, text, *amounts in _page_counts(merged, shape, texts):
+            counts[slot, text].update(dict(zip(_COUNTS, amounts)))
+    rows = ({"slot": slot, **amounts} for (slot, _), amounts in counts.items())
+    return _judged(merged, rows, len(distinct))
 
 
 def main_text(html: str, wrapper: Pattern) -> str:
@@ -128,6 +163,103 @@ def main_text(html: str, wrapper: Pattern) -> str:
     return "\n".join(block.text for block in sorted(blocks))
 
 
+def _merged_shapes(outlines: DataFrame) -> DataFrame:
+    """``host, merged``: shapes generalised in salted groups, and those again, down to one."""
+
+    def merge(group: pa.Table) -> pa.Table:
+        shape = pa.array([_merge(sorted(group["shape"].to_pylist()))])
+        return group.select(keys).slice(0, 1).append_column("shape", shape)
+
+    keys, schema = ["host", "groups", "salt"], "host string, groups long, salt long, shape string"
+    shapes = materialize(outlines.select("host", "shape").distinct())
+    sizes = materialize(shapes.groupBy("host").agg(F.count("*").alias("groups")))
+    rest = join_lookup(shapes.withColumn("salt", F.xxhash64("shape")), sizes, "host", "salt")
+    finished = []
+    while not finished or not rest.isEmpty():
+        fewer = rest.withColumn("groups", F.ceil(F.col("groups") / _MERGED_AT_ONCE))
+        salted = fewer.withColumn("salt", F.pmod("salt", "groups"))
+        partial = materialize(map_groups(salted, keys, merge, schema))
+        finished.append(partial.where("groups = 1").selectExpr("host", "shape AS merged"))
+        rest = partial.where("groups > 1")
+    return union_all(finished)
+
+
+def _slot_counts(outlines: DataFrame, merged: DataFrame) -> DataFrame:
+    """``host, counts``: each slot's ``_COUNTS``, summed over the texts on equally many pages."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch["shape"], CHUNK_BYTES // 8):
+                rows = [
+                    (page["host"], *row)
+                    for page in batch[chunk].to_pylist()
+                    for row in _page_counts(page["merged"], page["shape"], page["texts"])
+                ]
+                if rows:
+                    yield pa.record_batch(list(map(pa.array, zip(*rows))), ["host", *numbers])
+
+    numbers = ["slot", "text", *_COUNTS]
+    schema = ", ".join(["host string", *(f"{name} long" for name in numbers)])
+    pages, *amounts = (F.sum(name).alias(name) for name in _COUNTS)
+    return (
+        map_batches(join_lookup(outlines, merged, "host", "digest"), count, schema)
+        .groupBy("host", "slot", "text")
+        .agg(pages, *amounts)
+        .groupBy("host", "slot", F.least("pages", F.lit(_MAX_COPIES + 1)).alias("pages"))
+        .agg(*amounts)
+        .groupBy("host")
+        .agg(F.collect_list(F.struct("slot", *_COUNTS)).alias("counts"))
+    )
+
+
+def _outline(html: str) -> tuple[bytes, str, list[list[int]]]:
+    """A digest of the page's text, its shape, and each block's hash, length and linked length."""
+
+    def shape(pattern: Pattern) -> list:
+        return [pattern.label, [shape(part) for part in pattern.parts]]
+
+    page = page_pattern(html)
+    blocks = [block for slot in _slots(page) for block in slot.blocks]
+    digest = xxh3_128_digest("\n".join(block.text for block in blocks).encode())
+    texts = [[xxh3_64_intdigest(b.text.encode()) - 2**63, len(b.text), b.linked] for b in blocks]
+    return digest, json.dumps(shape(page), separators=",:"), texts
+
+
+def _merge(shapes: Sequence[str]) -> str:
+    return _dump(generalise_all([_parse(shape) for shape in shapes]))
+
+
+def _page_counts(merged: str, shape: str, texts: list[list[int]]) -> Iterator[tuple[int, ...]]:
+    """Slot, hash and ``_COUNTS`` of each text, with the page aligned as it is when it is read."""
+    page = _parse(shape)
+    for number, slot in enumerate(_slots(page)):
+        slot.blocks = [Block(0, number, "", 0)]
+    for slot in _slots(generalise(_numbered(merged), page)):
+        if slot.number is not None:
+            sizes: dict[int, tuple[int, int]] = {}
+            for text, length, linked in (texts[block.number] for block in slot.blocks):
+                so_far = sizes.get(text, (0, 0))
+                sizes[text] = (so_far[0] + length, so_far[1] + linked)
+            for place, (text, size) in enumerate(sizes.items()):
+                yield slot.number, text, 1, int(place == 0), *size
+
+
+def _judged(merged: str, counts: Iterable[Mapping[str, int]], page_count: int) -> Pattern:
+    """The wrapper, with ``recurs`` and ``usual`` from the ``_COUNTS`` of each ``slot``."""
+    wrapper, by_slot = _parse(merged), defaultdict(list)
+    for row in counts:
+        by_slot[row["slot"]].append(row)
+    for number, slot in enumerate(_slots(wrapper)):
+        if rows := by_slot[number]:
+            copies = min(ceil(sum(row["opens"] for row in rows) / _PAGES_PER_COPY), _MAX_COPIES)
+            own = [row for row in rows if row["pages"] <= copies]
+            length = sum(row["length"] for row in own)
+            if page_count >= _MIN_PAGES_TO_JUDGE:
+                slot.recurs = round(1 - length / sum(row["length"] for row in rows), 2)
+            slot.usual = round((length - sum(row["linked"] for row in own)) / page_count)
+    return wrapper
+
+
 @dataclass(slots=True)
 class _Region:
     """What one page has in an element of the wrapper. ``own`` is neither template nor link."""
@@ -230,11 +362,27 @@ def _is_marked(label: str) -> bool:
 
 @lru_cache(maxsize=2**10)
 def _load(wrapper: str | None) -> Pattern:
-    return Pattern.from_lists(json.loads(wrapper)) if wrapper else Pattern(GROUP)
+    return _parse(wrapper) if wrapper else Pattern(GROUP)
+
+
+@lru_cache(maxsize=2**10)
+def _numbered(merged: str) -> Pattern:
+    wrapper = _parse(merged)
+    for number, slot in enumerate(_slots(wrapper)):
+        slot.number = number
+    return wrapper
+
+
+def _parse(written: str) -> Pattern:
+    return Pattern.from_lists(json.loads(written))
+
+
+def _dump(pattern: Pattern) -> str:
+    return json.dumps(pattern.to_lists())
 
 
 def _slots(pattern: Pattern) -> Iterator[Pattern]:
-    if pattern.blocks:
+    if pattern.label in (TEXT, LINKS):
         yield pattern
     for part in pattern.parts:
         yield from _slots(part)

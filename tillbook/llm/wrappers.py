@@ -59,6 +59,7 @@ class Pattern:
 
     A slot has the ``blocks`` that were matched to it. In a finished wrapper it has their summary:
     the share of their text that ``recurs`` on other pages, and the ``usual`` length of the rest.
+    Its ``number`` tells it from the wrapper's other slots while pages are counted.
     """
 
     label: str
@@ -68,6 +69,7 @@ class Pattern:
     recurs: float | None = None
     usual: float = 0.0
     blocks: list[Block] = field(default_factory=list)
+    number: int | None = None
 
     @property
     def tag(self) -> str:
@@ -119,6 +121,7 @@ def generalise(one: Pattern, other: Pattern) -> Pattern:
         other.recurs if one.recurs is None else one.recurs,
         one.usual + other.usual,
         one.blocks + other.blocks,
+        other.number if one.number is None else one.number,
     )
 
 
