@@ -107,6 +107,21 @@ def test_single_pages(page, text):
     assert alone(page) == text
 
 
+@pytest.mark.parametrize("depth", [63, 70, 3_000])
+@pytest.mark.parametrize("site", [marked_up, anonymous, tabular])
+def test_deep_layouts_are_read_like_shallow_ones(site, depth):
+    pages = {n: "<div>" * depth + site(n) for n in range(1, 9)}
+    wrapper = infer_wrapper(list(pages.values()))
+    for n, page in pages.items():
+        assert main_text(page, wrapper).split("\n") == article(n)
+
+
+@pytest.mark.parametrize("unclosed", ["<div>no", "<div class=comment>no"])
+def test_a_deep_mark_covers_all_that_is_left_open_inside_it(unclosed):
+    page = f"{'<div>' * 100}<h1>T</h1><p>one</p><aside>{unclosed * 3_000}</aside><p>two</p>"
+    assert alone(page) == "T\none\ntwo"
+
+
 TAGS = "div p ul li h1 article nav td table a span b".split()
 SOUP = [
     *(f"<{t}>" for t in TAGS),

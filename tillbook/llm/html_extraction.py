@@ -24,6 +24,7 @@ from tillbook.llm.tasks import CHUNK_BYTES, chunks, map_batches, map_groups
 from tillbook.llm.text import utf8
 from tillbook.llm.wrappers import (
     GROUP,
+    LANDMARKS,
     LINKS,
     PROSE,
     PROSE_TAGS,
@@ -32,27 +33,15 @@ from tillbook.llm.wrappers import (
     Pattern,
     generalise,
     generalise_all,
+    is_marked,
     page_pattern,
 )
 from tillbook.operators.groups import union_all
 from tillbook.operators.lookup import join_lookup
 from tillbook.sources.scratch import materialize
 
-# Words in a tag name, class, id or role by which authors mark what surrounds an article.
-_SURROUNDINGS = frozenset(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar
-    header masthead banner footer foot contentinfo copyright
-    aside sidebar side complementary widget related recommended share sharing social
-    notice cookie cookies consent gdpr alert popup modal dialog hidden
-    ad ads advert adverts advertisement advertising sponsor sponsored promo
-    form search login signup subscribe newsletter
-    comment comments reply replies respond discussion""".split()
-)
-# Classes that describe the page, such as ``has-sidebar``, rather than name the element.
-_DESCRIPTIVE = re.compile(r"\.(has|with|no|tag|category)[-_][^.]*")
 _ARTICLE = re.compile("article|entry|post|story")
 _TABLE_PARTS = frozenset("caption thead tbody tfoot tr th td".split())
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
 
 _MIN_PAGES_TO_JUDGE = 3
@@ -288,7 +277,7 @@ def _regions(pattern: Pattern, in_landmark: bool = False, is_root: bool = False)
         return [_Region(pattern.label, [], pattern.blocks, length, linked, own, weight)]
 
     tag = pattern.tag
-    is_landmark = tag in ("article", "main")
+    is_landmark = tag in LANDMARKS
     parts = [each for part in pattern.parts for each in _regions(part, in_landmark or is_landmark)]
     if not is_root and (not parts or tag in (PROSE, GROUP)):
         return parts
@@ -304,7 +293,7 @@ def _regions(pattern: Pattern, in_landmark: bool = False, is_root: bool = False)
         region.weight *= _RECORD_WEIGHT
 
     holds_article = region.has_headline and region.own >= _MIN_ARTICLE_CHARACTERS
-    if holds_article or not _is_marked(pattern.label):
+    if holds_article or not is_marked(pattern.label):
         return [region]
     is_own_header = "header" in pattern.label and (in_landmark or _ARTICLE.search(pattern.label))
     return list(_headlines(region)) if is_own_header else []
@@ -354,12 +343,6 @@ def _headlines(region: _Region) -> Iterator[_Region]:
             yield from _headlines(part)
 
 
-@lru_cache(maxsize=2**12)
-def _is_marked(label: str) -> bool:
-    names = _NAME_PARTS.findall(_DESCRIPTIVE.sub("", label))
-    return not _SURROUNDINGS.isdisjoint(map(str.lower, names))
-
-
 @lru_cache(maxsize=2**10)
 def _load(wrapper: str | None) -> Pattern:
     return _parse(wrapper) if wrapper else Pattern(GROUP)

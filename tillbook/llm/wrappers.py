@@ -7,6 +7,7 @@ in the same place simply shares a slot.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
@@ -24,6 +25,22 @@ PROSE_TAGS = frozenset(
     "#text #links #prose p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure".split()
 )
 
+LANDMARKS = ("article", "main")
+
+# Words in a tag name, class, id or role by which authors mark what surrounds an article.
+_SURROUNDINGS = frozenset(
+    """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar
+    header masthead banner footer foot contentinfo copyright
+    aside sidebar side complementary widget related recommended share sharing social
+    notice cookie cookies consent gdpr alert popup modal dialog hidden
+    ad ads advert adverts advertisement advertising sponsor sponsored promo
+    form search login signup subscribe newsletter
+    comment comments reply replies respond discussion""".split()
+)
+# Classes that describe the page, such as ``has-sidebar``, rather than name the element.
+_DESCRIPTIVE = re.compile(r"\.(has|with|no|tag|category)[-_][^.]*")
+_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+
 # A start tag on the left ends the open elements on the right. Every block ends a paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -40,7 +57,8 @@ _MUTED = re.compile(
     r"^(button|select|svg|template|object|audio|video)(\.|$)|\.(hidden|ad|ads|advert)(\.|$)"
 )
 
-_MAX_DEPTH = 64
+# Patterns are walked recursively, so wrappers between a page's outer and inner levels are left out.
+_OUTER_LEVELS, _INNER_LEVELS = 64, 32
 _LONGEST_SQUARE = 4
 
 
@@ -132,6 +150,13 @@ def generalise_all(patterns: Sequence[Pattern]) -> Pattern:
     return generalise(generalise_all(patterns[:half]), generalise_all(patterns[half:]))
 
 
+@lru_cache(maxsize=2**12)
+def is_marked(label: str) -> bool:
+    """Whether a label names something that surrounds an article."""
+    names = _NAME_PARTS.findall(_DESCRIPTIVE.sub("", label))
+    return not _SURROUNDINGS.isdisjoint(map(str.lower, names))
+
+
 def _opening(pattern: Pattern) -> tuple[str, ...]:
     """What identifies an element: its classes, or else the tokens that it starts with."""
     labels = [pattern.label]
@@ -215,6 +240,9 @@ class _PageReader:
     def __init__(self, page: int):
         self._page, self._count = page, 0
         self._open, self._names = [Pattern(GROUP)], [""]
+        self._open_counts: Counter[str] = Counter()
+        self._heights = [0]
+        self._tall: set[int] = set()
         self._pieces: list[str] = []
         self._linked, self._in_link = 0, False
         self._muting: list[str] = []
@@ -234,6 +262,8 @@ class _PageReader:
                     self._close()
                 self._open.append(Pattern(_label(name, rest)))
                 self._names.append(name)
+                self._heights.append(1)
+                self._open_counts[name] += 1
         elif self._muting:
             self._muting += [name] * (name == self._muting[0] and not is_empty)
         elif name == "a":
@@ -244,7 +274,7 @@ class _PageReader:
     def end(self, name: str) -> None:
         if name in BLOCK_TAGS or "-" in name:
             self._end_block()
-            if name in self._names[-_MAX_DEPTH:]:
+            if self._open_counts[name]:
                 while self._close() != name:
                     pass
         elif self._muting[-1:] == [name]:
@@ -262,16 +292,37 @@ class _PageReader:
         if text := one_line("".join(self._pieces)):
             block = Block(self._page, self._count, text, min(self._linked, len(text)))
             slot = Pattern(LINKS if 2 * block.linked > len(text) else TEXT, blocks=[block])
-            self._open[min(len(self._open) - 1, _MAX_DEPTH)].parts.append(slot)
+            self._open[-1].parts.append(slot)
             self._count += 1
         self._pieces, self._linked = [], 0
 
     def _close(self) -> str:
-        """Elements nested beyond ``_MAX_DEPTH`` stay empty: their text goes to the last above."""
-        element, name = self._open.pop(), self._names.pop()
+        element, name, height = self._open.pop(), self._names.pop(), self._heights.pop()
+        self._open_counts[name] -= 1
+        if height > _INNER_LEVELS and len(self._open) > _OUTER_LEVELS:
+            self._tall.add(id(element))
+        elif self._tall and len(self._open) == _OUTER_LEVELS:
+            self._flatten(element)
         if element.parts:
             self._open[-1].parts.append(element)
+            self._heights[-1] = max(self._heights[-1], height + 1)
         if len(self._open) < self._muted_depth:
             self._muting = []
         self._in_link &= name not in ("li", "td", "nav")
         return name
+
+    def _flatten(self, element: Pattern) -> None:
+        """Dissolve the tall elements inside. Marked ones and landmarks stay, side by side."""
+        pending = [(part, element) for part in reversed(element.parts)]
+        element.parts = []
+        while pending:
+            part, holder = pending.pop()
+            if id(part) not in self._tall:
+                holder.parts.append(part)
+                continue
+            if is_marked(part.label) or part.tag in LANDMARKS and holder is element:
+                holder = Pattern(part.label)
+                element.parts.append(holder)
+            pending += [(inner, holder) for inner in reversed(part.parts)]
+        element.parts = [part for part in element.parts if part.parts or part.blocks]
+        self._tall.clear()
