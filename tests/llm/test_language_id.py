@@ -7,6 +7,7 @@ from tests.llm.support import SYLLABLES, documents, odd_texts, prose
 from tests.support.compare import bag, records, tuples
 from tillbook.llm import queries
 from tillbook.llm.language_id import (
+    _reference,
     identify_languages,
     keep_identified,
     letters_only,
@@ -63,6 +64,19 @@ def test_unseen_texts_get_their_language(spark, identifier):
     assert bag(found, "doc_id", "lang_pred") == bag((n, lang) for n, _, lang in rows)
 
 
+def test_the_sample_is_whole_texts_and_no_long_one_crowds_them_out():
+    short = [f"{a}{b} {a}{b}x {a}{b}y ".encode() for a in "abcdefgh" for b in "abcdefgh"]
+    long = prose(1, 5_000).encode()
+    assert _reference([long, *short], 500) == b" " + b"".join(short[:45])
+
+
+def test_a_language_with_only_long_texts_learns_from_each():
+    texts = [prose(n, 5_000, lang).encode() for n, lang in enumerate(SYLLABLES)]
+    reference = _reference(texts, 3_000)
+    assert len(reference) == 3_000
+    assert all(letters_only(text)[1:40] in reference for text in texts)
+
+
 def test_the_whole_text_decides(identifier):
     text = f"{prose(1, 2_000, 'south')} {prose(2, 20_000, 'north')}"
     assert identifier.predict([text.encode()]).field("lang_pred").to_pylist() == ["north"]

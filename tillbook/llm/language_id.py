@@ -26,6 +26,9 @@ UNDETERMINED = "und"
 # All blocks of a text are parsed side by side. A phrase ends with its block, in every language.
 BLOCK_BYTES = 512
 
+# A text is long if it would take more than this share of its language's reference.
+_LONG_SHARE = 1 / 16
+
 _OTHER, _MARK, _LETTER = range(3)
 
 
@@ -76,9 +79,11 @@ def train_language_identifier(
     max_languages: int = 256,
     seed: int = DEFAULT_SEED,
 ) -> LanguageIdentifier:
-    """Learn from a random ``documents_per_language`` distinct texts of each non-null ``lang``.
+    """Learn each non-null ``lang`` from a random sample of up to ``reference_bytes``.
 
-    They fill a reference of up to ``reference_bytes``, whose automaton is some 25 times as large.
+    Of ``documents_per_language`` drawn distinct texts, those that fit are taken whole, if they need
+    at most a sixteenth of it. Longer ones only share the room that is left when all others are in.
+    The sample's automaton is some 25 times as large.
     More than ``max_languages`` labels are refused, which bounds the model. Texts without a letter
     and repeated passages add nothing, and a label that has only such texts isn't learned.
     """
@@ -150,14 +155,31 @@ def _character_kinds() -> np.ndarray:
 
 
 def _reference(texts: list[bytes], limit: int) -> bytes:
-    """The texts' words, leaving out each that only repeats a run of three seen before."""
-    reference, seen = bytearray(b" "), set()
+    """The words of whole texts. If these run out, long texts share the rest of ``limit`` evenly."""
+    reference, seen, long, is_full = bytearray(b" "), set(), [], False
     for text in texts:
-        words = letters_only(text).split()
-        for run in zip([b"", b"", *words], [b"", *words], words):
-            if len(reference) >= limit:
-                return bytes(reference[:limit])
-            if run not in seen:
-                seen.add(run)
-                reference += run[-1] + b" "
-    return bytes(reference[:limit])
+        runs = _new_runs(text, seen)
+        words = b"".join(run[-1] + b" " for run in runs)
+        if len(words) > limit * _LONG_SHARE:
+            long.append((len(words), text))
+        elif len(reference) + len(words) > limit:
+            is_full = True
+        else:
+            seen.update(runs)
+            reference += words
+    for done, (_, text) in enumerate([] if is_full else sorted(long)):
+        end = len(reference) + (limit - len(reference)) // (len(long) - done)
+        for run in _new_runs(text, seen):
+            if len(reference) >= end:
+                break
+            seen.add(run)
+            reference += run[-1] + b" "
+        del reference[end:]
+    return bytes(reference)
+
+
+def _new_runs(text: bytes, seen: set[tuple[bytes, ...]]) -> list[tuple[bytes, ...]]:
+    """Each word with the two before it, unless it only repeats such a run of three."""
+    words = letters_only(text).split()
+    runs = dict.fromkeys(zip([b"", b"", *words], [b"", *words], words))
+    return [run for run in runs if run not in seen]
