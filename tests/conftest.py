@@ -3,6 +3,7 @@ from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tests.support.awkward import awkward_shop
 from tests.support.shops import worked_example, write_shop
@@ -35,6 +36,21 @@ def tiny_blocks(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def fold_sizes(spark, monkeypatch) -> Iterator[list[int]]:
+    """Gathers how many rows each task of a ``mapInPandas`` is given."""
+    frame, sizes = type(spark.range(0)), []
+    map_in_pandas = frame.mapInPandas
+
+    def measured(rows, *arguments):
+        sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return map_in_pandas(rows, *arguments)
+
+    monkeypatch.setattr(frame, "mapInPandas", measured)
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield sizes
+
+
 @pytest.fixture
 def no_broadcasts(spark) -> Iterator[None]:
     """Makes every lookup table count as too large to broadcast."""

@@ -6,9 +6,6 @@ them by their new ids, and its unique values clash with theirs. A rejected batch
 it can be sent again mended. Tables are decided tier by tier, parents before their children.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +14,7 @@ from tillbook.intake.payloads import by_target, given_value, is_for
 from tillbook.intake.validation import ORIGIN, unknown_references, value_breaches
 from tillbook.operators.claims import losing_turns
 from tillbook.operators.constraints import Tables, rows_with_copies
+from tillbook.operators.gates import UNBOUNDED, gated_sums
 from tillbook.operators.groups import join_summary, rows_concerned, union_all
 from tillbook.operators.ordered import RowNumber, RunningSum, ordered_groups
 from tillbook.schema import CATEGORIES, INTAKE_TARGETS, TIERS, Table
@@ -118,16 +116,6 @@ def _premature_categories(sound: DataFrame, references: DataFrame, highest: int)
     those that have too few even if all before are accepted. Each of these takes rows away from the
     later ones, so only if there are any are the statements that name a new parent gone through.
     """
-
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lost = 0
-        for batch in batches:
-            is_early = []
-            for size, spare in zip(batch["size"].tolist(), batch["spare"].tolist()):
-                is_early.append(spare < lost)
-                lost += size * is_early[-1]
-            yield batch.loc[is_early, ["batch_id", "target"]]
-
     nth_new = F.when(F.col("id") > highest, F.try_subtract("id", F.lit(highest)))
     needed = F.max(F.coalesce(nth_new, F.lit(2**63 - 1))).alias("needed")
     needs = references.where(is_for(CATEGORIES)).groupBy(*STATEMENT).agg(needed)
@@ -138,8 +126,16 @@ def _premature_categories(sound: DataFrame, references: DataFrame, highest: int)
     )
     if dependent.where("spare >= 0").isEmpty() or dependent.where("spare < 0").isEmpty():
         return dependent.where("spare < 0")
-    in_turn = dependent.repartition(1).sortWithinPartitions("batch_id")
-    return materialize(in_turn.mapInPandas(fold, "batch_id long, target string"))
+    losses = dependent.select(
+        F.lit(0).cast("long").alias("account"),
+        F.lit(0).cast("long").alias("opening"),
+        F.col("batch_id").alias("seq"),
+        F.col("size").alias("change"),
+        F.greatest(F.col("spare") + 1, F.lit(0)).alias("low"),
+        F.lit(UNBOUNDED).alias("high"),
+    )
+    lost = gated_sums(materialize(losses)).where("after > before").selectExpr("seq AS batch_id")
+    return materialize(lost.withColumn("target", F.lit(CATEGORIES.name)))
 
 
 def _without_statements(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
