@@ -138,3 +138,18 @@ def test_accounts_without_a_decision_to_make_need_no_python(spark, tiny_blocks):
     decided = guarded_balances(changes)
     assert bag(decided) == bag(decided_one_by_one(never_short + always_short))
     assert "Pandas" not in physical_plan(decided)
+
+
+def test_a_hot_account_is_still_split_after_a_deposit_too_large(spark, tiny_blocks, fold_sizes):
+    dice, ceiling = Random(1), 900
+    amounts = [2_000, 2_000, *dice.choices([-3, 4, 2_000, -2_000], [40, 50, 1, 1], k=1_500)]
+    rows = [(1 + (seq % 100 == 1), seq, change, 20) for seq, change in enumerate(amounts)]
+    balances, expected = {1: 20, 2: 20}, []
+    for account, seq, change, _ in rows:
+        accepted = 0 <= balances[account] + change <= ceiling
+        balances[account] += change * accepted
+        expected.append((account, seq, accepted, balances[account]))
+
+    changes = materialize(spark.createDataFrame(rows, CHANGES))
+    assert bag(guarded_balances(changes, ceiling=ceiling)) == bag(expected)
+    assert max(fold_sizes) < len(rows) / 2

@@ -19,7 +19,6 @@ facts keep the fold that finds those openings short:
 from collections.abc import Callable, Iterator
 from dataclasses import replace
 from itertools import groupby
-from math import inf
 from operator import itemgetter
 
 import pandas as pd
@@ -28,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.operators.gates import UNBOUNDED, gated_sums
 from tillbook.operators.lookup import join_lookup
 from tillbook.operators.ordered import BLOCK, OrderedGroups, RunningSum, ordered_groups
 from tillbook.sources.scratch import materialize
@@ -62,7 +62,7 @@ def guarded_balances(
         decided = _decided_anew(
             decided,
             (change > 0) & (balance > ceiling),
-            lambda rest: _balances(rest.withColumn("certain", F.lit(0)), ["account"], ceiling),
+            lambda rest: _fold_below(rest, ceiling),
         )
     return decided.drop("change")
 
@@ -99,6 +99,14 @@ def _decided_anew(
     return marked.where("restart IS NULL OR seq < restart").select(*decided.columns).union(folded)
 
 
+def _fold_below(changes: DataFrame, ceiling: int) -> DataFrame:
+    """Fold accounts that refuse deposits as well as withdrawals."""
+    change = F.col("change")
+    low = F.when(change < 0, -change).otherwise(-UNBOUNDED)
+    high = F.when(change > 0, ceiling - change).otherwise(UNBOUNDED)
+    return gated_sums(changes.withColumns({"low": low, "high": high}))
+
+
 def _fold_in_blocks(changes: DataFrame, uncut_rows: int) -> DataFrame:
     """Fold accounts that open at zero or above."""
     groups = ordered_groups(changes, "account", ["seq"])
@@ -188,9 +196,9 @@ def _low_points(rows: DataFrame) -> DataFrame:
     )
 
 
-def _balances(rows: DataFrame, run_keys: list[str], ceiling: float = inf) -> DataFrame:
+def _balances(rows: DataFrame, run_keys: list[str]) -> DataFrame:
     def balance_after(balance: int, change: int) -> int:
-        return balance + change if 0 <= balance + change <= ceiling else balance
+        return balance + change if balance + change >= 0 else balance
 
     return _fold(rows, run_keys, "opening", balance_after)
 
