@@ -19,6 +19,9 @@ REPORTS = {
     "contamination": queries.benchmark_contamination,
     "mix": queries.source_mix,
     "page-texts": queries.page_texts,
+    "importance": queries.importance_sample,
+    "quality-rules": queries.quality_verdicts,
+    "hard-negatives": queries.hard_negatives,
 }
 
 # Each of these writes files of its own format, and returns an account of them.

@@ -2,12 +2,15 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.decontamination import find_contamination
 from tillbook.llm.exact_dedup import find_exact_duplicates
+from tillbook.llm.fertility import judge_documents, measure_documents
+from tillbook.llm.hard_negatives import mine_hard_negatives
 from tillbook.llm.html_extraction import extract_main_text
+from tillbook.llm.importance import resample_by_importance
 from tillbook.llm.language_id import identify_languages, train_language_identifier
 from tillbook.llm.language_model import perplexity, score_documents, train_language_model
 from tillbook.llm.mixing import Recipe, cycling_weights, plan_mix
@@ -15,11 +18,13 @@ from tillbook.llm.quality import score_quality, train_quality_classifier
 from tillbook.llm.simhash import find_near_duplicates
 from tillbook.llm.text import in_fold
 from tillbook.llm.token_shards import read_token_shards, write_token_shards
+from tillbook.llm.vocabularies import Vocabulary
 from tillbook.sources.scratch import output_folder
 
 MIX = Recipe(cycling_weights([3, 1, 2]), budget=1.5, max_repeats=2)
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
+VOCABULARY_FILES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -113,3 +118,31 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its rank if a weighted 5% draw takes it."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resample_by_importance(docs, benchmark).drop("variant")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, its cost in two public vocabularies, and whether it is kept."""
+    measured = measure_documents(read_table(spark, data_dir, "documents"), public_vocabularies())
+    return judge_documents(measured).drop("text_hash")
+
+
+def public_vocabularies(tokenizer_dir: str | None = None) -> tuple[Vocabulary, ...]:
+    """The vocabularies in ``tokenizer_dir``, or else in the folder ``$TOKENIZER_DIR``."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return tuple(Vocabulary.from_file(os.path.join(folder, name)) for name in VOCABULARY_FILES)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training triples: three hard negatives for each of every anchor's five positives."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), is_anchor())
+
+
+def is_anchor() -> Column:
+    """One embedding in fifty is searched for, among all."""
+    return F.col("vec_id") % 50 == 0
