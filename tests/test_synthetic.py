@@ -1,6 +1,7 @@
 from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
+from hashlib import md5
 from math import sqrt
 
 import pytest
@@ -192,3 +193,33 @@ def test_the_rebuild_matches_its_sql_and_numbers_new_rows_from_one(spark, any_di
     for name in ("payments", "stock_movements", "reviews"):
         ids = sorted(tuples(Dataset.open(spark, output_dir)[name], "id"))
         assert ids and ids == [(n,) for n in range(1, len(ids) + 1)]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        generators.run_generate_customers,
+        generators.run_generate_products,
+        generators.run_generate_orders,
+        generators.run_generate_order_lines,
+        derived.run_derive_payments,
+        derived.run_derive_restocks,
+        derived.run_sample_order_lines,
+    ],
+)
+def test_another_engine_draws_exactly_the_same_rows(spark, sample_dir, query):
+    sql = statement("synthetic", query.__name__.removeprefix("run_"))
+    assert_matches_sql(query(spark, sample_dir), sample_dir, sql)
+
+
+def test_plain_python_draws_exactly_the_same_customers(spark):
+    def draw(name: str, key: int, outcomes: int) -> int:
+        return int(md5(f"7:customers:{name}:{key}".encode()).hexdigest()[:15], 16) % outcomes
+
+    def customer(n: int) -> tuple:
+        age = timedelta(microseconds=1 + draw("registered_at", n, 730 * 86_400 * 10**6))
+        country = generators.DEMO_COUNTRIES[draw("country", n, 6)]
+        return n, f"cliente{n}@example.com", f"Cliente Demo {n}", country, DEFAULT_NOW - age
+
+    generated = generators.generate_customers(spark, 500, seed=7)
+    assert bag(generated) == bag(map(customer, range(1, 501)))

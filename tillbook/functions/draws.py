@@ -20,17 +20,20 @@ _DOUBLE_BITS = 53
 class Draws:
     """Random values for the rows identified by ``key``. Each name draws independently."""
 
+    width = 64
+
     def __init__(self, seed: int, subject: str, *key: str):
         self._prefix = f"{seed}:{subject}"
         self._key = key
 
     def bits(self, name: str) -> Column:
-        """64 random bits, as a long."""
+        """As many random bits as ``width`` says, as a long."""
         return F.xxhash64(F.xxhash64(F.lit(f"{self._prefix}:{name}")), *self._key)
 
     def fraction(self, name: str) -> Column:
         """Uniform from 0 up to, but not including, 1."""
-        return F.shiftrightunsigned(self.bits(name), 64 - _DOUBLE_BITS) / float(2**_DOUBLE_BITS)
+        leading = F.shiftrightunsigned(self.bits(name), self.width - _DOUBLE_BITS)
+        return leading / float(2**_DOUBLE_BITS)
 
     def chance(self, name: str, probability: float) -> Column:
         return self.fraction(name) < probability
@@ -47,3 +50,18 @@ class Draws:
 
     def time_before(self, name: str, end: Column | str, span: timedelta) -> Column:
         return shifted(end, -self.integer(name, 1, micros(span)))
+
+
+class PortableDraws(Draws):
+    """Draws that any language or database with MD5 can repeat, for keys that are integers or text.
+
+    The bits are the first 15 hex digits of the digest of ``seed:subject:name:key:key...``, in which
+    a null key is empty. ``Draws`` is faster and takes keys of any type, but is Spark's alone.
+    """
+
+    width = 60
+
+    def bits(self, name: str) -> Column:
+        parts = (F.coalesce(F.col(column).cast("string"), F.lit("")) for column in self._key)
+        digest = F.md5(F.concat_ws(":", F.lit(f"{self._prefix}:{name}"), *parts))
+        return F.conv(F.substring(digest, 1, self.width // 4), 16, 10).cast("long")

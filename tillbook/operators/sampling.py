@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.draws import Draws
+from tillbook.functions.draws import Draws, PortableDraws
 from tillbook.operators.ordered import number_rows
 
 
 def sample_rows(rows: DataFrame, key: Sequence[str], probability: float, seed: int) -> DataFrame:
     """Keep each row with the given probability, decided by its ``key`` and the seed alone."""
-    return rows.where(Draws(seed, "sample", *key).chance("keep", probability))
+    return rows.where(PortableDraws(seed, "sample", *key).chance("keep", probability))
 
 
 def join_random(rows: DataFrame, options: DataFrame, option_id: str, draws: Draws) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import micros, shifted, utc_month
-from tillbook.functions.draws import DEFAULT_SEED, Draws
+from tillbook.functions.draws import DEFAULT_SEED, PortableDraws
 from tillbook.functions.money import AMOUNT, percent
 from tillbook.functions.rules import as_domain
 from tillbook.schema import MONEY, ORDER_STATUSES
@@ -165,9 +165,16 @@ def payment_deadlines(
     )
 
 
+EXPERIMENT_GROUPS_SQL = """
+SELECT id, (('0x' || md5('42:experiment:group:' || id)[:15])::BIGINT >> 7) / 2 ** 53 AS draw,
+       draw < 0.5 AS treated
+FROM customers
+"""
+
+
 def experiment_groups(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A uniform draw per customer that splits them in two, the same on every run."""
-    draw = Draws(seed, "experiment", "id").fraction("group")
+    draw = PortableDraws(seed, "experiment", "id").fraction("group")
     customers = read_table(spark, data_dir, "customers")
     return customers.select("id", draw.alias("draw"), (draw < 0.5).alias("treated"))
 

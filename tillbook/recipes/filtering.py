@@ -79,6 +79,11 @@ def real_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.where(~F.col("old_status").eqNullSafe(F.col("new_status")))
 
 
+ORDER_SAMPLE_SQL = """
+FROM sales_orders WHERE (('0x' || md5('42:sample:keep:' || id)[:15])::BIGINT >> 7) / 2 ** 53 < 0.35
+"""
+
+
 def order_sample(
     spark: SparkSession, data_dir: str, share: float = 0.35, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.draws import DEFAULT_SEED, Draws
+from tillbook.functions.draws import DEFAULT_SEED, PortableDraws
 from tillbook.functions.money import AMOUNT
 from tillbook.operators.sampling import join_random
 from tillbook.reports.sales import category_names, keyed_customers, keyed_orders, keyed_products
@@ -94,6 +94,15 @@ def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.select("id", "price", gap.cast(AMOUNT).alias("below_dearest"))
 
 
+GIVEAWAY_DRAW_SQL = """
+SELECT c.id AS customer_id, p.id AS product_id, sku
+FROM customers c
+JOIN (SELECT *, row_number() OVER (ORDER BY id) - 1 AS place FROM products) p
+  ON place = ('0x' || md5('42:giveaway:product_id:' || c.id)[:15])::BIGINT
+             % (SELECT nullif(count(*), 0) FROM products)
+"""
+
+
 def giveaway_draw(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A random product for each customer. A subquery would draw one and give it to everybody."""
     customers, products = read_tables(spark, data_dir, "customers", "products")
@@ -101,7 +110,7 @@ def giveaway_draw(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
         keyed_customers(customers).select("customer_id"),
         keyed_products(products).select("product_id", "sku"),
         "product_id",
-        Draws(seed, "giveaway", "customer_id"),
+        PortableDraws(seed, "giveaway", "customer_id"),
     )
 
 

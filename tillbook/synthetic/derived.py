@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.draws import DEFAULT_SEED, Draws
+from tillbook.functions.draws import DEFAULT_SEED, PortableDraws
 from tillbook.operators.groups import first_per_group
 from tillbook.operators.sampling import sample_rows
 from tillbook.reports.sales import purchases
@@ -32,7 +32,7 @@ REVIEW_COMMENTS = (
 
 def derive_payments(orders: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """One full payment per order with something to pay, within two days and matching its status."""
-    draws = Draws(seed, "payments", "id")
+    draws = PortableDraws(seed, "payments", "id")
     status = (
         F.when(F.col("status").isin(*SETTLED_STATUSES), "succeeded")
         .when(F.col("status") == "cancelled", draws.choice("status", ("failed", "refunded")))
@@ -75,7 +75,7 @@ def derive_restocks(
     products: DataFrame, seed: int = DEFAULT_SEED, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Three supplier deliveries per product, of 20 to 119 units, in the 400 days up to ``now``."""
-    draws = Draws(seed, "restocks", "id", "restock_no")
+    draws = PortableDraws(seed, "restocks", "id", "restock_no")
     numbers = F.sequence(F.lit(1), F.lit(RESTOCKS_PER_PRODUCT))
     return products.select("id", F.explode(numbers).alias("restock_no")).select(
         F.col("id").alias("product_id"),
@@ -107,7 +107,7 @@ def run_sample_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derive_reviews(lines: DataFrame, orders: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Reviews of a sample of real purchases, within 20 days, at most one per product and buyer."""
-    draws = Draws(seed, "reviews", "line_id")
+    draws = PortableDraws(seed, "reviews", "line_id")
     sampled = purchases(sample_order_lines(lines, seed), orders).select(
         "product_id", "customer_id", "line_id", "ordered_at"
     )

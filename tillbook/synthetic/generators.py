@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.draws import DEFAULT_SEED, Draws
+from tillbook.functions.draws import DEFAULT_SEED, PortableDraws
 from tillbook.functions.money import from_cents
 from tillbook.operators.mutation import with_defaults
 from tillbook.operators.sampling import join_random
@@ -58,7 +58,7 @@ def generate_customers(
     spark: SparkSession, count: int, seed: int = DEFAULT_SEED, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Customers with unique emails, who registered in the two years up to ``now``."""
-    draws = Draws(seed, "customers", "id")
+    draws = PortableDraws(seed, "customers", "id")
     return id_series(spark, 1, count).select(
         "id",
         F.concat(F.lit("cliente"), "id", F.lit("@example.com")).alias("email"),
@@ -77,7 +77,7 @@ def generate_products(
     categories: DataFrame, count: int, seed: int = DEFAULT_SEED, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Products in categories of any level, priced from 10 to 500 and costing 40% to 70% of that."""
-    draws = Draws(seed, "products", "id")
+    draws = PortableDraws(seed, "products", "id")
     price_cents = draws.integer("price", 10_00, 500_00)
     cost_cents = F.round(price_cents * (0.4 + 0.3 * draws.fraction("cost"))).cast("long")
     sku_digits = F.lpad("id", F.greatest(F.length("id"), F.lit(5)), F.lit("0"))
@@ -106,7 +106,7 @@ def generate_orders(
     customers: DataFrame, count: int, seed: int = DEFAULT_SEED, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Orders of the year up to ``now``. Their totals stay 0 until they have lines."""
-    draws = Draws(seed, "sales_orders", "id")
+    draws = PortableDraws(seed, "sales_orders", "id")
     ids = id_series(customers.sparkSession, 1, count)
     options = customers.select(F.col("id").alias("customer_id"))
     return join_random(ids, options, "customer_id", draws).select(
@@ -128,11 +128,11 @@ def generate_order_lines(
     orders: DataFrame, products: DataFrame, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """One to five lines per order, each for one to four units of a product at its list price."""
-    line_count = Draws(seed, "order_lines", "id").integer("count", 1, 5).cast("int")
+    line_count = PortableDraws(seed, "order_lines", "id").integer("count", 1, 5).cast("int")
     slots = orders.select(
         F.col("id").alias("order_id"), F.explode(F.sequence(F.lit(1), line_count)).alias("line_no")
     )
-    draws = Draws(seed, "order_lines", "order_id", "line_no")
+    draws = PortableDraws(seed, "order_lines", "order_id", "line_no")
     options = products.select(F.col("id").alias("product_id"), F.col("price").alias("unit_price"))
     return join_random(slots, options, "product_id", draws).select(
         "order_id",
