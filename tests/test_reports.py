@@ -5,7 +5,16 @@ import pytest
 
 from tests.support.compare import assert_matches_sql, bag, physical_plan, sql_tuples, tuples
 from tests.support.shops import stored, table_of, write_shop
-from tillbook.reports import catalog, customers, inventory, lookups, orders, products, revenue
+from tillbook.reports import (
+    catalog,
+    customers,
+    inventory,
+    lookups,
+    orders,
+    products,
+    reachability,
+    revenue,
+)
 from tillbook.sources.dataset import read_table
 from tillbook.sql import statement
 
@@ -18,6 +27,7 @@ ORDERED_REPORTS = {
 LOOKUPS = {
     "orders_for_customer": lookups.orders_for_customer,
     "lines_for_product": lookups.lines_for_product,
+    "lines_for_order": lookups.lines_for_order,
     "products_in_category": lookups.products_in_category,
 }
 REPORTS = {
@@ -40,6 +50,8 @@ REPORTS = {
     "order_payment_balance": orders.run_order_payment_balance,
     "status_transition_times": orders.run_status_transition_times,
     "product_abc_classes": products.run_product_abc_classes,
+    "linked_products": reachability.run_linked_products,
+    "status_loops": reachability.run_status_loops,
     "stock_ageing": inventory.run_stock_ageing,
     "reorder_suggestions": inventory.run_reorder_suggestions,
 }

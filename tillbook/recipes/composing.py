@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.fixpoint import fixpoint
 from tillbook.operators.groups import union_all
-from tillbook.operators.hierarchy import rooted_nodes
 from tillbook.sources.dataset import read_table, read_tables
 from tillbook.synthetic.generators import id_series
 
@@ -69,17 +69,18 @@ GROUP BY level
 
 
 def products_per_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How deep in the tree the products hang.
-
-    Spark's own ``WITH RECURSIVE`` runs a job per level and gives up after a hundred, so a walk
-    along ``parent_id`` is better left to ``rooted_nodes``.
-    """
+    """How deep in the tree the products hang. The roots are the anchor, and children the step."""
     products, categories = read_tables(spark, data_dir, "products", "categories")
+
+    def children(parents: DataFrame) -> DataFrame:
+        return categories.join(parents.toDF("parent_id"), "parent_id")
+
+    roots = categories.where(F.isnull("parent_id")).select("id")
     sizes = products.groupBy(F.col("category_id").alias("id")).count()
     return (
-        rooted_nodes(categories.select("id", "parent_id"))
+        fixpoint(roots, children, keep_repeats=True)
         .join(sizes, "id")
-        .groupBy(F.col("level").cast("int").alias("level"))
+        .groupBy((F.col("depth") + 1).alias("level"))
         .agg(F.sum("count").alias("product_count"))
     )
 

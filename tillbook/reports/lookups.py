@@ -19,3 +19,8 @@ def lines_for_product(spark: SparkSession, data_dir: str, product_id: int = 55)
 def products_in_category(spark: SparkSession, data_dir: str, category_id: int = 7) -> DataFrame:
     """The direct members of one category, without those of its subcategories."""
     return read_table(spark, data_dir, "products").where(F.col("category_id") == category_id)
+
+
+def lines_for_order(spark: SparkSession, data_dir: str, order_id: int = 1) -> DataFrame:
+    """All lines of one order, also if the order itself is missing."""
+    return read_table(spark, data_dir, "order_lines").where(F.col("order_id") == order_id)

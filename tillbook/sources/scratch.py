@@ -41,6 +41,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write(rows)[0]
 
 
+def materialize_counting(rows: DataFrame, counted: Column | bool = True) -> tuple[DataFrame, int]:
+    """``materialize``, and count the rows, or some of them, in the same job."""
+    return Passes().materialize(rows, counted)
+
+
 class Passes:
     """The successive states of a loop. Each is removed once the next one has been written."""
 
