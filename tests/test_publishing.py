@@ -52,7 +52,7 @@ def test_a_lookup_touches_few_files_and_a_hot_key_is_spread(spark, sample_dir, o
     }
     draft = Dataset.open(spark, sample_dir).draft(output_dir)
     with temporary_settings(spark, many_files):
-        draft.replace("order_lines", draft["order_lines"], LOOKUP_LAYOUTS["order_lines"])
+        draft.replace("order_lines", draft["order_lines"], Clustered("product_id"))
 
     product_id = draft["order_lines"].columns.index("product_id")
     footers = map(pq.read_metadata, part_files(draft, "order_lines"))

@@ -4,6 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
+
+from tillbook.functions.curves import CURVE_BITS, constant_array, hilbert_index
 
 # Small enough for Parquet's bloom filter of 1 MB per row group to stay selective.
 _ROWS_PER_ROW_GROUP = 800_000
@@ -15,27 +18,52 @@ class Clustered:
 
     Ranges are cut by key and id, which spreads a hot key over as many files as it needs. Within a
     file, rows are grouped by the few-valued ``grouped_by`` columns, so that pages can be skipped.
-    The ``filtered`` columns get a bloom filter per row group.
     """
 
     key: str
     grouped_by: Sequence[str] = ()
-    filtered: Sequence[str] = ()
 
     @property
     def columns(self) -> list[str]:
         """The columns that this layout speeds up."""
-        return [self.key, *self.grouped_by, *self.filtered]
+        return [self.key, *self.grouped_by]
 
     def __call__(self, rows: DataFrame) -> DataFrameWriter:
-        options = {
-            "parquet.block.row.count.limit": _ROWS_PER_ROW_GROUP,
-            "parquet.bloom.filter.adaptive.enabled": True,
-            **{f"parquet.bloom.filter.enabled#{column}": True for column in self.filtered},
-        }
         ranged = rows.repartitionByRange(self.key, "id")
-        in_order = ranged.sortWithinPartitions(*self.grouped_by, self.key, "id")
-        return in_order.write.options(**options)
+        return _in_row_groups(ranged.sortWithinPartitions(*self.grouped_by, self.key, "id"))
+
+
+@dataclass(frozen=True)
+class Interleaved:
+    """Each file holds one stretch of a Hilbert curve through two integer columns.
+
+    Its rows then lie in a narrow range of both, so a lookup by either skips all but about the
+    square root of the files by their minima and maxima. The curve runs through the columns'
+    quantiles, which evens out gaps and hot values. Within a file, ``key`` is sorted for skipping
+    pages, and ``other`` has a bloom filter for skipping row groups.
+    """
+
+    key: str
+    other: str
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns that this layout speeds up."""
+        return [self.key, self.other]
+
+    def __call__(self, rows: DataFrame) -> DataFrameWriter:
+        shares = constant_array((n / 2**CURVE_BITS for n in range(1, 2**CURVE_BITS)), "double")
+        quantiles = rows.agg(*(F.percentile_approx(name, shares) for name in self.columns)).first()
+        placed = rows
+        for name, axis, cuts in zip(self.columns, ("_x", "_y"), quantiles):
+            placed = _with_quantile(placed, name, axis, cuts or [])
+        along = placed.withColumn("_place", hilbert_index(F.col("_x"), F.col("_y")))
+        ranged = along.repartitionByRange("_place", "id").select(*rows.columns)
+        return (
+            _in_row_groups(ranged.sortWithinPartitions(*self.columns))
+            .option("parquet.bloom.filter.adaptive.enabled", True)
+            .option(f"parquet.bloom.filter.enabled#{self.other}", True)
+        )
 
 
 @dataclass(frozen=True)
@@ -53,8 +81,22 @@ LOOKUP_LAYOUTS = {
     "categories": Clustered("parent_id"),
     "products": Clustered("category_id"),
     "sales_orders": Clustered("customer_id", grouped_by=["status"]),
-    "order_lines": Clustered("product_id", filtered=["order_id"]),
+    "order_lines": Interleaved("product_id", "order_id"),
     "payments": Clustered("order_id"),
     "stock_movements": Clustered("product_id"),
     "reviews": Clustered("customer_id"),
 }
+
+
+def _in_row_groups(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.option("parquet.block.row.count.limit", _ROWS_PER_ROW_GROUP)
+
+
+def _with_quantile(rows: DataFrame, column: str, name: str, cuts: list[int]) -> DataFrame:
+    """How many of the sorted cuts a value lies beyond, by a binary search in projections."""
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        midpoint = F.get(constant_array(cuts[2**bit - 1 :: 2 ** (bit + 1)], "long"), F.col(name))
+        is_beyond = F.when(F.col(column) > midpoint, 1).otherwise(0)
+        rows = rows.withColumn(name, F.shiftleft(name, 1).bitwiseOR(is_beyond))
+    return rows
