@@ -4,7 +4,6 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import bag
 from tests.support.shops import deliver, table_of
 from tillbook import Dataset
 from tillbook.schema import STORED_TABLES, TIERS, OnDelete, referrers
@@ -66,15 +65,32 @@ def test_only_folders_of_older_versions_count_as_superseded(spark, output_dir):
     assert Dataset.published(spark, output_dir, version=1)["numbers"].count() == 3
 
 
-def test_upserts_replace_by_key_and_are_folded_together_in_time(spark, output_dir, monkeypatch):
-    monkeypatch.setattr(dataset, "MAX_UPSERT_FOLDERS", 4)
-    draft, expected = Draft.empty(spark, output_dir), {}
-    for step in range(6):
-        draft.upsert("latest", spark.range(step, step + 3).withColumn("step", F.lit(step)), ["id"])
-        expected |= dict.fromkeys(range(step, step + 3), step)
-        assert len(draft.tables["latest"].folders) < 4
+def test_a_file_delivered_during_or_after_a_rewrite_counts_once(spark, tmp_path):
+    folder = str(tmp_path / "a shop")
+
+    def ids() -> list[int]:
+        return sorted(row.id for row in Dataset.open(spark, folder)["payments"].collect())
+
+    deliver(folder, "payments", table_of("id", (1,), (2,)))
+    for new_id, expected in ((3, [2, 3]), (4, [3, 4])):
+        draft = Dataset.open(spark, folder).draft(folder)
+        [oldest] = draft["payments"].agg(F.min("id")).first()
+        deliver(folder, "payments", table_of("id", (new_id,)))
+        draft.replace("payments", draft["payments"].where(F.col("id") > oldest))
+        draft.publish()
+        assert ids() == expected
+    copy = Dataset.open(spark, folder).draft(None).publish()
+    assert copy["payments"].count() == 2
+
+
+def test_a_table_that_is_a_single_file_is_absorbed_too(spark, small_dir, tmp_path):
+    shutil.copyfile(f"{small_dir}/payments.parquet", tmp_path / "payments.parquet")
+    draft = Dataset.open(spark, str(tmp_path)).draft(str(tmp_path))
+    draft.replace("payments", draft["payments"].limit(3))
     draft.publish()
-    assert bag(Dataset.open(spark, output_dir)["latest"]) == bag(expected.items())
+    shop = Dataset.open(spark, str(tmp_path))
+    assert shop["payments"].count() == 3
+    assert list(shop.absorbed_files("payments").values()) == [shop.inbox("payments")]
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):

@@ -1,11 +1,16 @@
+import pytest
+
 from tests.support.awkward import awkward_shop
-from tests.support.compare import bag, tuples
+from tests.support.compare import assert_matches_sql, bag, tuples
 from tests.support.shops import deliver, stored, table_of, worked_example, write_shop
 from tillbook import Dataset
 from tillbook.operators.ledger import MAX_STOCK
-from tillbook.plans import orders, stock
+from tillbook.plans import catch_up, feeds, orders, stock
 from tillbook.plans.feeds import apply_shop_feeds
+from tillbook.plans.outcomes import OUTCOMES
+from tillbook.plans.point_changes import update_order
 from tillbook.schema import MOVEMENT_KINDS, ORDER_STATUSES
+from tillbook.sql import statement
 from tillbook.streaming.feeds import stream_shop_feeds
 
 
@@ -18,12 +23,12 @@ class RowByRow:
         self.last_ids = {name: max(rows, default=0) for name, rows in self.tables.items()}
         decided = []
         for feed, apply in (("order_updates", self.update), ("movement_feed", self.move)):
-            self.tables[f"refused_{feed}"] = {}
+            self.tables[f"{feed}_quarantine"] = {}
             for seq, row in sorted({row["seq"]: row for row in stored(folder, feed)}.items()):
                 outcome, log_id, subject = apply(row)
                 decided.append((feed, seq, outcome, log_id, subject))
                 if outcome != "applied":
-                    self.tables[f"refused_{feed}"][seq] = row | {"outcome": outcome}
+                    self.tables[f"{feed}_quarantine"][seq] = row | {"outcome": outcome}
         self.outcomes = [
             (*row, *map(last.get, ("status", "total", "stock"))) for *row, last in decided
         ]
@@ -64,7 +69,8 @@ def assert_as_row_by_row(outcomes, folder: str, output_dir: str) -> None:
     expected, shop = RowByRow(folder), Dataset.open(outcomes.sparkSession, output_dir)
     assert bag(outcomes) == bag(expected.outcomes)
     for name, rows in expected.tables.items():
-        assert bag(shop[name]) == bag(tuple(row.values()) for row in rows.values())
+        stored_rows = shop[name].drop("broken_rules")
+        assert bag(stored_rows) == bag(tuple(row.values()) for row in rows.values())
 
 
 def test_feeds_apply_as_if_row_by_row(spark, any_dir, output_dir):
@@ -73,10 +79,10 @@ def test_feeds_apply_as_if_row_by_row(spark, any_dir, output_dir):
 
 def test_several_runs_and_a_stream_give_the_same_tables(spark, tmp_path, output_dir):
     shop = awkward_shop()
-    feeds = {name: shop.pop(name) for name in ("order_updates", "movement_feed")}
+    arriving = {name: shop.pop(name) for name in ("order_updates", "movement_feed")}
     folder = write_shop(tmp_path / "shop", **shop)
     for share in (0.5, 1):
-        for name, rows in feeds.items():
+        for name, rows in arriving.items():
             deliver(
                 folder, name, sorted(rows, key=lambda row: row["seq"])[: int(share * len(rows))]
             )
@@ -103,13 +109,61 @@ def test_outcomes_by_hand_and_nothing_that_other_jobs_applied_is_replayed(spark,
     ]
     deliver(folder, "movement_feed", table_of(movement, *movements, (6, 1, None, 1)))
     assert sorted(tuples(apply_shop_feeds(spark, folder, folder))) == [
+        ("movement_feed", 1, "applied", 4, None, None, MAX_STOCK),
         ("movement_feed", 2, "stock", None, None, None, None),
         ("movement_feed", 3, "stock", None, None, None, None),
         ("movement_feed", 4, "applied", 5, None, None, MAX_STOCK),
         ("movement_feed", 5, "applied", 6, None, None, MAX_STOCK),
         ("movement_feed", 6, "invalid", None, None, None, None),
+        ("order_updates", 1, "applied", None, "delivered", 7, None),
+        ("order_updates", 2, "applied", None, "delivered", 7, None),
         ("order_updates", 3, "applied", 2, "delivered", 7, None),
         ("order_updates", 4, "applied", None, "delivered", 7, None),
         ("order_updates", 5, "domain", None, None, None, None),
         ("order_updates", 6, "invalid", None, None, None, None),
     ]
+
+
+def test_no_rerun_undoes_a_later_change_or_books_a_refused_row(spark, tmp_path):
+    folder = write_shop(
+        tmp_path,
+        **worked_example(),
+        order_updates=table_of("seq order_id status", (1, 2, "paid"), (2, 2, "Paid")),
+        movement_feed=table_of("seq product_id kind quantity", (1, 1, "out", 8), (2, 1, "in", 10)),
+    )
+    orders.audit_status_changes(spark, folder, folder)
+    update_order(spark, folder, 2, "delivered")
+    outcomes = bag(apply_shop_feeds(spark, folder, folder), "outcome")
+    assert outcomes == {("applied",): 2, ("domain",): 1, ("stock",): 1}
+    assert orders.audit_status_changes(spark, folder, folder).isEmpty()
+    stock.apply_stock_movements(spark, folder, folder)
+
+    shop = Dataset.open(spark, folder)
+    assert bag(shop[OUTCOMES], "outcome") == outcomes
+    assert tuples(shop["sales_orders"].where("id = 2"), "status") == [("delivered",)]
+    assert bag(shop["order_audit"], "id", "new_status") == bag([(1, "paid"), (2, "delivered")])
+    assert tuples(shop["products"].where("id = 1"), "stock") == [(15,)]
+    assert tuples(shop["order_updates_quarantine"], "status", "outcome") == [("Paid", "domain")]
+    assert tuples(shop["movement_feed_quarantine"], "seq", "outcome") == [(1, "stock")]
+
+
+def test_a_stopped_sequence_of_jobs_resumes_with_the_same_result(spark, tmp_path, monkeypatch):
+    folder, apply_feeds = write_shop(tmp_path, **awkward_shop()), feeds.apply_feeds
+
+    def apply_and_crash(draft):
+        apply_feeds(draft)
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(feeds, "apply_feeds", apply_and_crash)
+        catch_up.apply_changes_once(spark, folder, folder)
+    assert Dataset.open(spark, folder).version == 3
+    for _ in range(2):
+        result = catch_up.apply_changes_once(spark, folder, folder)
+        assert_matches_sql(result, folder, statement("plans", "apply_changes_once"))
+
+    shop, refused = Dataset.open(spark, folder), result.where("outcome <> 'applied'")
+    assert shop.version == 7
+    for feed in ("order_updates", "movement_feed"):
+        expected = bag(refused.where(refused.feed == feed), "seq", "outcome")
+        assert bag(shop[f"{feed}_quarantine"], "seq", "outcome") == expected

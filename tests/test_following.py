@@ -1,4 +1,4 @@
-"""Streams go on through the library's own writes, and a batch reads only the state it touches."""
+"""Streams go on through the library's own writes, and a batch writes only what it changes."""
 
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
@@ -14,11 +14,11 @@ from tillbook.plans import load, publish
 from tillbook.plans.orders import recompute_order_totals, update_orders
 from tillbook.plans.stock import book_inbound_deliveries
 from tillbook.schema import ORDER_LINES, PAYMENTS, SALES_ORDERS
-from tillbook.sources.dataset import TableFiles, superseded_folders
+from tillbook.sources.dataset import superseded_folders
 from tillbook.sources.literal import literal_rows
 from tillbook.sql import statement
-from tillbook.streaming import orders, ranges, stock
-from tillbook.streaming.runner import DELIVERED, Pace
+from tillbook.streaming import feeds, orders, stock
+from tillbook.streaming.runner import Pace
 
 STREAMS = {
     "order_totals": orders.stream_order_totals,
@@ -64,8 +64,21 @@ def test_streams_equal_the_batch_result_after_every_kind_of_write(spark, tmp_pat
     draft.publish()
     catch_up_and_compare()
 
+    def deliver_a_sale(number: int) -> None:
+        sale = table_of("id order_id status", (number, number, "succeeded"))
+        deliver(folder, "sales_orders", table_of("id", (number,)))
+        deliver(folder, "order_lines", sale)
+        deliver(folder, "payments", sale)
+
+    deliver_a_sale(20)
     publish.write_clustered_tables(spark, folder, folder)
+    deliver_a_sale(21)
+    catch_up_and_compare()
+    deliver_a_sale(22)
+    append(spark, folder, ORDER_LINES, (23, 21, 1, 2, FIVE)).publish()
     catch_up_and_compare()
+    lines = Dataset.open(spark, folder)["order_lines"]
+    assert sorted(tuples(lines, "id")) == [(n,) for n in [*range(1, 9), 20, 21, 22, 23]]
 
     shop = Dataset.open(spark, folder)
     load.reload_tables(shop, {"customers": shop["customers"]}, folder)
@@ -108,52 +121,25 @@ def test_a_delivery_counts_once_whether_it_is_booked_or_streamed_first(spark, tm
 
 
 @pytest.mark.parametrize(
-    ("stream", "state", "name", "arriving", "read", "rewritten"),
+    ("stream", "table", "name", "arriving"),
     [
-        (
-            orders.stream_status_audit,
-            DELIVERED,
-            "order_updates",
-            table_of("seq", (0,), (79,)),
-            2,
-            1,
-        ),
-        (
-            orders.stream_order_totals,
-            orders.TOTALS,
-            "order_lines",
-            table_of("order_id", (9,)),
-            1,
-            1,
-        ),
-        (
-            orders.stream_payment_matching,
-            orders.PLACED,
-            "payments",
-            [{"status": "succeeded"}],
-            1,
-            0,
-        ),
+        (orders.stream_order_totals, orders.TOTALS, "order_lines", {"order_id": 9}),
+        (feeds.stream_shop_feeds, "sales_orders", "order_updates", {"seq": 7, "status": "paid"}),
+        (feeds.stream_shop_feeds, "products", "movement_feed", {"seq": 7, "kind": "in"}),
     ],
 )
-def test_a_batch_leaves_most_of_a_long_history_alone(
-    spark, tmp_path, output_dir, monkeypatch, stream, state, name, arriving, read, rewritten
+def test_a_batch_of_one_row_rewrites_one_partition(
+    spark, tmp_path, output_dir, stream, table, name, arriving
 ):
-    monkeypatch.setattr(ranges, "RANGE_BITS", 2)
-    history = table_of("id seq", *((n, n) for n in range(79)))
-    folder = write_shop(tmp_path / "shop", sales_orders=history, order_updates=history)
+    many = table_of("id", *((n,) for n in range(6_000)))
+    folder = write_shop(tmp_path / "shop", sales_orders=many, products=many)
     stream(spark, folder, output_dir)
-    before = set(Dataset.open(spark, output_dir).tables[state].folders)
-
-    opened, plain_read = set(), TableFiles.read
-
-    def noting_read(table: TableFiles, session):
-        opened.update(table.folders)
-        return plain_read(table, session)
+    before = Dataset.open(spark, output_dir).tables
 
-    monkeypatch.setattr(TableFiles, "read", noting_read)
-    deliver(folder, name, arriving)
+    deliver(folder, name, [arriving])
     stream(spark, folder, output_dir)
-    after = set(Dataset.open(spark, output_dir).tables[state].folders)
-    assert (len(before), len(before & opened), len(before - after)) == (20, read, rewritten)
-    assert not any(live.startswith((*superseded_folders(spark, output_dir),)) for live in after)
+    after = Dataset.open(spark, output_dir).tables
+    [replaced] = [f for own in before for f in before[own].folders if f not in after[own].folders]
+    assert replaced in before[table].folders and len(before[table].folders) >= 3
+    superseded = tuple(superseded_folders(spark, output_dir))
+    assert not any(live.startswith(superseded) for live in after[table].folders)

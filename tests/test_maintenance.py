@@ -3,7 +3,18 @@ import pytest
 from tests.support.compare import assert_matches_sql, bag, tuples
 from tests.support.shops import at, deliver, table_of, worked_example, write_shop
 from tillbook import Dataset
-from tillbook.plans import accounts, orders, purge, stock
+from tillbook.plans import (
+    accounts,
+    catch_up,
+    intake,
+    orders,
+    point_changes,
+    purge,
+    repair,
+    sales,
+    stock,
+    storage,
+)
 from tillbook.quality.keys import dangling_references
 from tillbook.schema import MOVEMENT_FEED
 from tillbook.sources.literal import literal_rows
@@ -11,6 +22,13 @@ from tillbook.sql import statement
 
 JOBS = [
     accounts.merge_duplicate_customers,
+    catch_up.apply_changes_once,
+    intake.register_offered_customers,
+    point_changes.apply_point_changes,
+    repair.repair_stock_ledger,
+    sales.book_offered_sales,
+    storage.bucketed_purchases,
+    storage.write_bucketed_tables,
     orders.recompute_order_totals,
     orders.merge_order_updates,
     orders.audit_status_changes,
@@ -79,9 +97,9 @@ def test_a_merge_quarantines_void_updates_and_can_be_repeated(spark, tmp_path):
         orders.merge_order_updates(spark, folder, folder)
         shop = Dataset.open(spark, folder)
         assert tuples(shop["sales_orders"].where("id = 2"), "status", "total") == [("paid", 25)]
-        assert bag(shop["order_updates_quarantine"], "seq", "reason") == bag(
-            [(3, "domain:status"), (4, "range:total"), (5, "reference:order_id")]
-        )
+        assert sorted(tuples(shop["order_updates_quarantine"], "seq", "broken_rules")) == [
+            (3, ["domain:status"]), (4, ["range:total"]), (5, ["reference:order_id"])
+        ]
 
 
 @pytest.mark.parametrize("first", [orders.merge_order_updates, orders.audit_status_changes])

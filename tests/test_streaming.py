@@ -1,3 +1,4 @@
+import os
 from concurrent.futures import ThreadPoolExecutor
 from random import Random
 from time import monotonic, sleep
@@ -10,6 +11,7 @@ from tests.support.compare import assert_matches_sql, bag, tuples
 from tests.support.intake_model import judge_rows
 from tests.support.shops import deliver, stored, table_of, worked_example, write_shop
 from tillbook import Dataset
+from tillbook.plans.storage import compact_tables
 from tillbook.schema import INTAKE_TARGETS
 from tillbook.sources.dataset import Draft
 from tillbook.sql import statement
@@ -21,7 +23,7 @@ def matches_sql(name: str):
     return lambda result, folder: assert_matches_sql(result, folder, statement("streaming", name))
 
 
-def matches_stock_model(result, folder: str) -> None:
+def row_by_row_decisions(folder: str) -> list[tuple]:
     balances = {product["id"]: product["stock"] for product in stored(folder, "products")}
     expected = []
     for seq, row in sorted({row["seq"]: row for row in stored(folder, "movement_feed")}.items()):
@@ -33,7 +35,11 @@ def matches_stock_model(result, folder: str) -> None:
         if accepted:
             balances[product] += quantity if row["kind"] == "in" else -quantity
         expected.append((seq, product, accepted, balances[product]))
-    assert bag(result) == bag(expected)
+    return expected
+
+
+def matches_stock_model(result, folder: str) -> None:
+    assert bag(result) == bag(row_by_row_decisions(folder))
     assert_matches_sql(result, folder, statement("streaming", "stock_levels"))
 
 
@@ -93,7 +99,7 @@ def test_batches_restarts_and_a_repeated_batch_change_nothing(
     def deliver_and_run(part: int):
         for name, parts in deliveries.items():
             deliver(folder, name, parts[part])
-        return job(spark, folder, output_dir)
+        return job(spark, folder, output_dir, Pace(chunk_bits=6))
 
     deliver_and_run(0)
     crashes = pytest.raises(StreamingQueryException, match="made-up crash")
@@ -108,7 +114,8 @@ def test_a_batch_that_fails_unpublished_is_redone(spark, tmp_path, output_dir, m
     feed = table_of("seq product_id kind quantity", (1, 1, "out", 6), (2, 1, "in", 10))
     folder = write_shop(tmp_path / "shop", **worked_example(), movement_feed=feed)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.delattr(Draft, "upsert")
+        append = Draft.append
+        patch.setattr(Draft, "append", lambda *arguments: append(*arguments).made_up_crash)
         stock.stream_stock_levels(spark, folder, output_dir)
     assert Dataset.open(spark, output_dir)[stock.DECISIONS].isEmpty()
 
@@ -142,7 +149,7 @@ def test_a_payment_waits_only_until_its_order_arrives(spark, tmp_path, output_di
 
     def matched_and_waiting() -> list[list[int]]:
         matched = orders.stream_payment_matching(spark, folder, output_dir)
-        waiting = Dataset.open(spark, output_dir)[orders.WAITING]
+        waiting = orders.waiting_payments(Dataset.open(spark, output_dir))
         return [sorted(row.payment_id for row in rows.collect()) for rows in (matched, waiting)]
 
     assert matched_and_waiting() == [[], [1, 2, 3]]
@@ -150,18 +157,25 @@ def test_a_payment_waits_only_until_its_order_arrives(spark, tmp_path, output_di
     assert matched_and_waiting() == [[1], [3]]
 
 
-def test_a_long_stream_keeps_its_log_whole_in_few_folders(spark, tmp_path, output_dir, monkeypatch):
-    monkeypatch.setattr(runner, "FOLDERS_PER_MERGE", 3)
-    for seq in range(13):
+def test_a_log_stays_whole_through_compaction_and_very_old_files(spark, tmp_path, output_dir):
+    def catch_up() -> Dataset:
+        pace = Pace(max_files_per_batch=1)
+        job = runner.StreamJob("copy", spark, str(tmp_path), output_dir, pace)
+        feed = job.read("order_updates").select("seq")
+        job.start_output({"log": "seq long"})
+        return job.run(lambda: feed, lambda batch, draft: draft.append("log", batch))
+
+    for seq in range(5):
         deliver(tmp_path, "order_updates", table_of("seq", (seq,)))
-    job = runner.StreamJob("copy", spark, str(tmp_path), output_dir, Pace(max_files_per_batch=1))
-    feed = job.read("order_updates").select("seq")
-    job.start_output({"log": "seq long"})
-    output = job.run(feed, lambda batch, draft: draft.append("log", batch))
+    catch_up()
+    assert tuples(compact_tables(spark, output_dir, output_dir, max_folders=3)) == [("log", 5, 2)]
+    deliver(tmp_path, "order_updates", table_of("seq", (5,)))
+    os.utime(tmp_path / "order_updates.parquet" / "part-0005.parquet", (1e9, 1e9))
+    output = catch_up()
 
-    assert bag(output["log"]) == bag((seq,) for seq in range(13))
+    assert bag(output["log"]) == bag((seq,) for seq in range(6))
     sizes = [spark.read.parquet(folder).count() for folder in output.tables["log"].folders]
-    assert sizes == [9, 3, 1]
+    assert sizes == [1, 4, 1]
 
 
 def test_the_pace_limits_the_files_per_batch(spark, tmp_path, output_dir):

@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
+from decimal import Decimal
 from functools import partial
 from inspect import signature
 
@@ -19,21 +20,36 @@ from tillbook.models import demand, ratings, segments
 from tillbook.operators.constraints import ConstraintViolation
 from tillbook.plans import (
     accounts,
+    catch_up,
     end_to_end,
     extract,
     feeds,
     load,
     migrate,
+    point_changes,
     publish,
     purge,
+    repair,
     restore,
+    sales,
     seed,
+    storage,
 )
 from tillbook.plans import intake as intake_jobs
 from tillbook.plans import orders as order_jobs
 from tillbook.plans import stock as stock_jobs
+from tillbook.plans.outcomes import APPLIED
 from tillbook.quality import audits, integrity, keys, statistics
-from tillbook.reports import catalog, customers, inventory, lookups, orders, products, revenue
+from tillbook.reports import (
+    catalog,
+    customers,
+    inventory,
+    lookups,
+    orders,
+    products,
+    reachability,
+    revenue,
+)
 from tillbook.session import build_session
 from tillbook.sources.dataset import Dataset, superseded_folders
 from tillbook.sources.scratch import materialize
@@ -53,7 +69,11 @@ JOBS: dict[str, Query] = {
     "merge-customers": accounts.merge_duplicate_customers,
     "load": load.load_shop,
     "append-intake": intake_jobs.append_intake_batches,
+    "register-customers": intake_jobs.register_offered_customers,
+    "book-sales": sales.book_offered_sales,
     "apply-feeds": feeds.apply_shop_feeds,
+    "apply-changes": catch_up.apply_changes_once,
+    "try-triggers": point_changes.apply_point_changes,
     "recompute-totals": order_jobs.recompute_order_totals,
     "merge-updates": order_jobs.merge_order_updates,
     "audit-updates": order_jobs.audit_status_changes,
@@ -61,6 +81,7 @@ JOBS: dict[str, Query] = {
     "apply-movements": stock_jobs.apply_stock_movements,
     "book-deliveries": stock_jobs.book_inbound_deliveries,
     "book-missed-sales": stock_jobs.book_missed_sales,
+    "repair-ledger": repair.repair_stock_ledger,
     "purge-products": purge.purge_inactive_products,
     "purge-customers": purge.purge_customers_without_orders,
     "purge-orders": purge.purge_cancelled_orders,
@@ -72,6 +93,9 @@ JOBS: dict[str, Query] = {
     "publish-reports": publish.publish_reports,
     "export-facts": publish.export_sales_facts,
     "cluster": publish.write_clustered_tables,
+    "bucket": storage.write_bucketed_tables,
+    "partition": storage.write_partitioned_tables,
+    "compact": storage.compact_tables,
     "end-to-end": end_to_end.run_end_to_end,
 }
 
@@ -89,11 +113,12 @@ STREAMS: dict[str, Query] = {
 LOOKUPS: dict[str, Query] = {
     "customer-orders": lookups.orders_for_customer,
     "product-lines": lookups.lines_for_product,
+    "order-lines": lookups.lines_for_order,
     "category-products": lookups.products_in_category,
 }
 
 _REPORTING_MODULES = (
-    *(catalog, customers, inventory, orders, products, revenue),
+    *(catalog, customers, inventory, orders, products, reachability, revenue),
     *(audits, keys, statistics, checks),
     *(demand, ratings, segments),
 )
@@ -121,6 +146,12 @@ def _run_job(job: Query, spark: SparkSession, args: Namespace) -> None:
     job(spark, args.data, args.output, **options).show(truncate=False)
 
 
+def _run_statement(statement: Callable[..., str], spark: SparkSession, args: Namespace) -> None:
+    values = {name: getattr(args, name) for name in signature(statement).parameters if name in args}
+    if (outcome := statement(spark, args.data, **values)) != APPLIED:
+        raise ConstraintViolation(f"refused: {outcome}")
+
+
 def _seed(spark: SparkSession, args: Namespace) -> None:
     size = _from_options(seed.ShopSize, args)
     seed.seed_shop(spark, args.output, size, args.seed, args.now).show()
@@ -152,7 +183,7 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    pace = Pace(args.max_files_per_batch, args.poll_interval)
+    pace = Pace(args.max_files_per_batch, args.poll_interval, args.chunk_bits)
     STREAMS[args.name](spark, args.data, args.output, pace).show()
 
 
@@ -178,6 +209,9 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
+    def add_statement(name: str, statement: Callable[..., str]) -> ArgumentParser:
+        return add(name, partial(_run_statement, statement), _summary(statement))
+
     seeding = add("seed", _seed, "Replace a folder's shop with a generated one.")
     _add_options(seeding, seed.ShopSize)
     testing = add("test", _test, "Run the integrity tests.")
@@ -194,11 +228,18 @@ def _parser() -> ArgumentParser:
     _add_name(stream, STREAMS)
     stream.add_argument("--max-files-per-batch", type=int)
     stream.add_argument("--poll-interval", help='keep running at this interval, such as "1 minute"')
+    stream.add_argument("--chunk-bits", type=int, default=Pace.chunk_bits, help="of seq, per task")
+    move = add_statement("move-stock", point_changes.book_movement)
+    for name, kind in (("product_id", int), ("kind", str), ("quantity", int), ("--reason", str)):
+        move.add_argument(name, type=kind)
+    edit = add_statement("update-order", point_changes.update_order)
+    for name, kind in (("order_id", int), ("--status", str), ("--total", Decimal)):
+        edit.add_argument(name, type=kind)
     superseded = add("superseded", _superseded, "List the folders that only older versions use.")
     superseded.add_argument("--keep-versions", type=int, default=1)
     jobs = {name: add(name, partial(_run_job, job), _summary(job)) for name, job in JOBS.items()}
 
-    for subparser in (testing, report, lookup, sql, stream, superseded, *jobs.values()):
+    for subparser in (testing, report, lookup, sql, stream, move, edit, superseded, *jobs.values()):
         subparser.add_argument("data", help="the folder of the shop to read")
     for subparser in (seeding, stream, *jobs.values()):
         subparser.add_argument("output", help="the folder to publish in")

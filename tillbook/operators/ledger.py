@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.terms import stock_change
 from tillbook.operators.ordered import RunningSum, ordered_groups
 from tillbook.sources.dataset import Dataset, Draft
+from tillbook.sources.partitions import rewrite_rows
 
 # The most that the stock column holds.
 MAX_STOCK = 2**31 - 1
@@ -29,5 +30,9 @@ def is_storable(stock: str) -> Column:
 def move_stock(draft: Draft, movements: DataFrame) -> None:
     """Change the products' stock by movements that have been checked not to overflow it."""
     nets = movements.groupBy("product_id").agg(F.sum(stock_change())).toDF("id", "net")
-    moved = F.col("stock") + F.zeroifnull("net")
-    draft.replace("products", draft["products"].join(nets, "id", "left").withColumn("stock", moved))
+
+    def moved(products: DataFrame) -> DataFrame:
+        stock = F.col("stock") + F.zeroifnull("net")
+        return products.join(nets, "id", "left").withColumn("stock", stock)
+
+    rewrite_rows(draft, "products", nets, moved)

@@ -13,12 +13,14 @@ from tillbook.operators.constraints import (
     row_violations,
     unique_violations,
 )
-from tillbook.operators.groups import union_all
+from tillbook.operators.groups import first_per_group, union_all
 from tillbook.operators.ledger import is_storable, move_stock, opening_stock, with_stock_after
 from tillbook.operators.lookup import join_lookup
 from tillbook.operators.ordered import number_rows
+from tillbook.operators.screening import stored_matches
 from tillbook.schema import STOCK_MOVEMENTS, Table
 from tillbook.sources.dataset import Draft
+from tillbook.sources.partitions import matching_rows, rewrite_rows
 from tillbook.sources.scratch import materialize
 
 
@@ -40,6 +42,25 @@ def update_from(rows: DataFrame, source: DataFrame, key: str, **assignments: Col
     return update_where(matched, F.col("_matched"), **assignments).select(*rows.columns)
 
 
+def update_rows(draft: Draft, name: str, source: DataFrame, **assignments: Column) -> DataFrame:
+    """``update_from`` on a stored table, by ``id``. Returns the rows that it really changed.
+
+    Of a table that is partitioned by id, only the source's partitions are read, and only those with
+    a changed row are written.
+    """
+    source = materialize(source)
+    found = matching_rows(draft, name, source, ["id"])
+    whole_row = F.struct(*found.columns)
+    updated = update_from(found.withColumn("_before", whole_row), source, "id", **assignments)
+    changed = materialize(updated.where(F.col("_before") != whole_row).drop("_before"))
+
+    def with_changed(rows: DataFrame) -> DataFrame:
+        return changed.unionByName(rows.join(changed, "id", "left_anti"))
+
+    rewrite_rows(draft, name, changed, with_changed)
+    return changed
+
+
 def with_defaults(rows: DataFrame, table: Table, now: datetime) -> DataFrame:
     """Add the columns that ``rows`` lacks, filled with their defaults. Given nulls stay null."""
     omitted = [field for field in table.value_fields if field.name not in rows.columns]
@@ -51,26 +72,39 @@ def highest_id(rows: DataFrame) -> int:
     return rows.agg(F.max("id")).first()[0] or 0
 
 
+def last_id(draft: Draft, name: str) -> int:
+    """A table's ``highest_id``. It is noted, so that Parquet can skip the lower ids next time."""
+    note, rows, highest = f"last_id_of_{name}", draft[name], None
+    if note in draft.notes:
+        [highest] = rows.where(F.col("id") >= draft.notes[note]).agg(F.max("id")).first()
+    draft.notes[note] = highest_id(rows) if highest is None else highest
+    return draft.notes[note]
+
+
 def insert_rows(
     draft: Draft, table: Table, rows: DataFrame, order: Sequence[str], now: datetime | None = None
 ) -> DataFrame:
     """Append ``rows`` with defaults and with new ids in ``order``, and return them as stored.
 
     One row that breaks a declared rule raises ``ConstraintViolation`` and nothing is appended.
-    Ledger rows move their products' stock, which must stay storable after each of them.
+    Ledger rows move their products' stock, which must stay storable after each of them. Of the
+    stored rows and their parents, only those that the new rows may clash with or name are shuffled.
     """
     stored = draft[table.name]
     filled = materialize(with_defaults(rows, table, now or datetime.now(UTC)))
-    numbered = number_rows(filled, order, after=highest_id(stored))
+    numbered = number_rows(filled, order, after=last_id(draft, table.name))
     new = materialize(numbered.select(*table.columns).to(table.schema))
 
-    after = stored.unionByName(new)
     found = [row_violations(table, new)]
     for link in table.foreign_keys:
-        parent = after if link.references == table.name else draft[link.references]
+        named = materialize(new.select(F.col(link.name).alias("id")).distinct())
+        parent = stored_matches(draft[link.references].select("id"), named, ["id"])
+        if link.references == table.name:
+            parent = parent.union(new.select("id"))
         found.append(reference_violations(new, link, parent))
     if table.unique:
-        found.append(unique_violations(table.unique, after).join(_row_ids(new), "row_id"))
+        rivals = _holders(stored, table, new).union(new.select("id", *table.unique.columns))
+        found.append(unique_violations(table.unique, rivals).join(_row_ids(new), "row_id"))
     if table is STOCK_MOVEMENTS:
         found.append(_stock_violations(draft, new))
     refuse_if_any(union_all(found), f"inserting into {table.name}")
@@ -79,6 +113,30 @@ def insert_rows(
     return draft.append(table.name, new)
 
 
+def insert_missing_rows(
+    draft: Draft, table: Table, rows: DataFrame, order: Sequence[str], now: datetime | None = None
+) -> DataFrame:
+    """Insert the first of the stored ``rows`` for each unique value that the table lacks.
+
+    This is ``ON CONFLICT DO NOTHING``. Returns each value with the ``id`` of the row that has it,
+    the lowest if there are several, and whether that row ``is_new``.
+    """
+    key = list(table.unique.columns)
+    firsts = materialize(first_per_group(rows, key, order))
+    holders = _holders(draft[table.name], table, firsts)
+    added = insert_rows(draft, table, firsts.join(holders, key, "left_anti"), order, now)
+    known = holders.select(*key, "id", F.lit(False).alias("is_new"))
+    return known.union(added.select(*key, "id", F.lit(True)))
+
+
+def _holders(stored: DataFrame, table: Table, new: DataFrame) -> DataFrame:
+    """The first stored row, by ``id``, that has each of the unique values of ``new``."""
+    key = table.unique.columns
+    wanted = new.select(*(F.col(name).cast(table.field(name).type) for name in key))
+    holders = stored_matches(stored.select("id", *key), wanted, key)
+    return holders.groupBy(*key).agg(F.min("id").alias("id")).select("id", *key)
+
+
 def _stock_violations(draft: Draft, movements: DataFrame) -> DataFrame:
     stocked = materialize(join_lookup(movements, opening_stock(draft), "product_id", "id"))
     unfit = with_stock_after(stocked, "id").where(~is_storable("stock_after"))

@@ -126,6 +126,16 @@ def number_rows(
     return numbered.withColumn(name, F.col("_number") + after).drop("_number")
 
 
+def hot_keys(rows: DataFrame, key: str, parts: int) -> list:
+    """The non-null keys that hold more than one of so many parts of a table, and over a block."""
+    smallest = int(rows.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(_DEFAULT_MIN_BLOCK_ROWS)))
+    if (row_count := rows.count()) <= smallest:
+        return []
+    sizes = rows.where(F.isnotnull(key)).groupBy(key).count()
+    hot = sizes.where(F.col("count") > max(row_count // parts, smallest))
+    return sorted(value for value, _ in hot.collect())
+
+
 class WindowFunction(Protocol):
     """A window function that can be evaluated block by block."""
 

@@ -1,10 +1,10 @@
 """The whole run over a shop, from raw tables to test results, resumable after a stop.
 
-Each stage publishes one version that holds both its tables and the note that it has finished. So a
-stage has either happened completely or not at all, and a restart goes on after the last one. A
-stage that is refused changes no table, lists the offenders in a report, and holds up no other.
+A stage that is refused changes no table, lists the offenders in a report, and holds up no other.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +13,7 @@ from tillbook.operators.ledger import MAX_STOCK
 from tillbook.operators.mutation import update_from
 from tillbook.plans.orders import store_line_totals
 from tillbook.plans.publish import cluster_tables, write_standard_reports
+from tillbook.plans.stages import run_stages
 from tillbook.plans.stock import OVERDRAWN, UNFIT_STOCK
 from tillbook.quality.integrity import integrity_tests
 from tillbook.reports.inventory import ledger_nets
@@ -20,7 +21,7 @@ from tillbook.reports.sales import keyed_products
 from tillbook.schema import STORED_TABLES
 from tillbook.sources.dataset import Dataset, Draft
 from tillbook.sources.literal import literal_rows
-from tillbook.sources.scratch import materialize, output_folder, scratch_scope
+from tillbook.sources.scratch import materialize, output_folder
 
 STAGE_LOG = "finished_stages"
 TEST_RESULTS = "integrity_results"
@@ -39,19 +40,14 @@ def run_end_to_end(
     if source.root == output.root:
         raise ValueError("the end-to-end run needs an output folder apart from its input")
     run = f"{source.root} {source.fingerprint([table.name for table in STORED_TABLES])}"
-    resumed = resume and output.notes.get("run_over") == run
-    state, finished = (output, output.notes["stages_finished"]) if resumed else (source, 0)
-
-    for stage_no, (name, stage) in enumerate(STAGES.items(), start=1):
-        if stage_no <= finished:
-            continue
-        draft = state.draft(output.root)
-        with scratch_scope():
-            entry = (stage_no, name, stage(draft))
-        record = draft.replace if stage_no == 1 else draft.append
-        record(STAGE_LOG, literal_rows(spark, [entry], "stage_no int, stage string, figure long"))
-        state = draft.publish(run_over=run, stages_finished=stage_no)
-    return state[STAGE_LOG].orderBy("stage_no")
+    stages = [partial(_logged, number, name) for number, name in enumerate(STAGES, start=1)]
+    return run_stages(run, source, output, stages, resume)[STAGE_LOG].orderBy("stage_no")
+
+
+def _logged(stage_no: int, name: str, draft: Draft) -> None:
+    entry = (stage_no, name, STAGES[name](draft))
+    record = draft.replace if stage_no == 1 else draft.append
+    record(STAGE_LOG, literal_rows(draft.spark, [entry], "stage_no int, stage string, figure long"))
 
 
 def _load(draft: Draft) -> int:

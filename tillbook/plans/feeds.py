@@ -1,36 +1,29 @@
 """Bringing the stored shop up to date from its two feeds, row by row.
 
-Every status change is logged, and every booked movement moves stock. Each feed row's outcome is
-kept in ``feed_outcomes``, in the same version as its effects, so no row is applied twice.
+Every status change is logged, and every booked movement moves stock.
 """
 
+from functools import partial
 from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.rules import breaks_a_rule
 from tillbook.functions.terms import stock_change
 from tillbook.operators.balances import guarded_balances
-from tillbook.operators.ledger import MAX_STOCK, opening_stock
+from tillbook.operators.ledger import MAX_STOCK
 from tillbook.operators.lookup import join_lookup
-from tillbook.operators.mutation import highest_id
+from tillbook.operators.mutation import last_id
 from tillbook.operators.ordered import number_rows
-from tillbook.plans.orders import MERGED, order_changes, status_transitions, with_changes
-from tillbook.plans.stock import BOOKED, book_checked
-from tillbook.schema import MOVEMENT_FEED, ORDER_UPDATES, Table
+from tillbook.plans.orders import order_changes, status_transitions, store_changes
+from tillbook.plans.outcomes import OUT_OF_STOCK, is_applied, judge, outcomes_of, record, undecided
+from tillbook.plans.stock import book_checked, judge_movements
+from tillbook.schema import MOVEMENT_FEED, ORDER_UPDATES
 from tillbook.session import concurrently
 from tillbook.sources.dataset import Dataset, Draft
 from tillbook.sources.scratch import materialize
 
-OUTCOMES = "feed_outcomes"
-
-_IS_APPLIED = "outcome = 'applied'"
-
-
-def refused_name(feed: Table) -> str:
-    """The table that holds a feed's refused rows, unchanged and with their ``outcome``."""
-    return f"refused_{feed.name}"
+ROW_BY_ROW = "apply_shop_feeds"
 
 
 def apply_shop_feeds(
@@ -40,21 +33,17 @@ def apply_shop_feeds(
 
     The outcome is ``domain`` for an unknown status or kind, ``invalid`` for any other broken rule,
     ``stock`` for a movement that the stock can't take, and else ``applied``. ``log_id`` is the
-    audit or ledger row that the feed row became.
+    audit or ledger row that the feed row became. Rows that another job decided keep its outcome.
     """
     draft = Dataset.open(spark, data_dir).draft(output_dir)
-    apply_feeds(draft, draft["order_updates"], draft["movement_feed"])
+    apply_feeds(draft)
     return feed_outcomes(draft.publish())
 
 
-def apply_feeds(draft: Draft, updates: DataFrame, movements: DataFrame) -> None:
-    """Apply the rows that no job has decided, merged or booked yet to a draft of the shop."""
-    steps = [
-        lambda: _apply_updates(draft, _undecided(draft, ORDER_UPDATES, updates, MERGED)),
-        lambda: _apply_movements(draft, _undecided(draft, MOVEMENT_FEED, movements, BOOKED)),
-    ]
-    of_updates, of_movements = concurrently(draft.spark, call, steps)
-    draft.append(OUTCOMES, of_updates.unionByName(of_movements))
+def apply_feeds(draft: Draft) -> None:
+    """Apply the undecided rows of both feeds to a draft of the shop."""
+    steps = [partial(apply, draft, undecided(draft, feed)) for feed, apply in APPLIERS.items()]
+    concurrently(draft.spark, call, steps)
 
 
 def feed_outcomes(shop: Dataset) -> DataFrame:
@@ -63,71 +52,37 @@ def feed_outcomes(shop: Dataset) -> DataFrame:
         "id AS changed_id", "status AS final_status", "total AS final_total"
     )
     products = shop["products"].selectExpr("id AS changed_id", "stock AS final_stock")
+    changed_id = F.when(is_applied(), F.col("subject_id")).alias("changed_id")
+    columns = ["feed", "seq", "outcome", "log_id", changed_id]
     of_updates, of_movements = (
-        join_lookup(_outcomes_of(shop, feed), changed, "changed_id", "seq", "left")
+        join_lookup(outcomes_of(shop, feed).select(*columns), changed, "changed_id", "seq", "left")
         for feed, changed in ((ORDER_UPDATES, orders), (MOVEMENT_FEED, products))
     )
     return of_updates.unionByName(of_movements, allowMissingColumns=True).drop("changed_id")
 
 
-def _apply_updates(draft: Draft, updates: DataFrame) -> DataFrame:
-    orders = draft["sales_orders"]
-    current = orders.selectExpr("id AS order_id", "status AS current", "true AS is_known")
-    updates = join_lookup(updates, current, "order_id", "seq", "left")
-    judged = _with_outcome(ORDER_UPDATES, updates, "status", "is_known")
-    applied = judged.where(_IS_APPLIED)
-
-    last_id = highest_id(draft["order_audit"])
-    transitions = status_transitions(applied)
-    logged = materialize(number_rows(transitions, ["seq"], after=last_id, computed_from=judged))
-    draft.replace("sales_orders", with_changes(orders, order_changes(applied)))
-    draft.append_all({"order_audit": logged, **_refused(ORDER_UPDATES, judged)})
-    return _recorded(ORDER_UPDATES, judged, logged, "order_id")
+def apply_updates(draft: Draft, updates: DataFrame) -> None:
+    """Decide and apply distinct, undecided order updates one after the other."""
+    judged = judge(draft, ORDER_UPDATES, updates, current="status")
+    applied = judged.where(is_applied())
+    transitions, after = status_transitions(applied), last_id(draft, "order_audit")
+    logged = materialize(number_rows(transitions, ["seq"], after=after, computed_from=judged))
+    store_changes(draft, order_changes(applied))
+    draft.append("order_audit", logged)
+    record(draft, ORDER_UPDATES, judged.join(logged.select("seq", "id"), "seq", "left"), ROW_BY_ROW)
 
 
-def _apply_movements(draft: Draft, movements: DataFrame) -> DataFrame:
-    movements = join_lookup(movements, opening_stock(draft), "product_id", "seq", "left")
-    judged = _with_outcome(MOVEMENT_FEED, movements, "kind", "opening_stock")
-    valid = judged.where(_IS_APPLIED).select("product_id", "seq", stock_change(), "opening_stock")
+def apply_movements(draft: Draft, movements: DataFrame) -> None:
+    """Decide and book distinct, undecided stock movements one after the other."""
+    judged = judge_movements(draft, movements)
+    valid = judged.where(is_applied()).select("product_id", "seq", stock_change(), "opening_stock")
     decided = guarded_balances(valid.toDF("account", "seq", "change", "opening"), ceiling=MAX_STOCK)
-    rejected = decided.where(~F.col("accepted")).select("seq", F.lit("stock").alias("refusal"))
+    rejected = decided.where(~F.col("accepted")).select("seq", F.lit(OUT_OF_STOCK).alias("refusal"))
     outcome = F.coalesce("refusal", "outcome")
     judged = materialize(judged.join(rejected, "seq", "left").withColumn("outcome", outcome))
 
-    booked = book_checked(draft, judged.where(_IS_APPLIED))
-    draft.append_all(_refused(MOVEMENT_FEED, judged))
-    return _recorded(MOVEMENT_FEED, judged, booked, "product_id")
-
-
-def _undecided(shop: Dataset, feed: Table, rows: DataFrame, done_elsewhere: str) -> DataFrame:
-    rows = rows.distinct()
-    if OUTCOMES in shop:
-        rows = rows.join(_outcomes_of(shop, feed), "seq", "left_anti")
-    return rows.join(shop[done_elsewhere], "seq", "left_anti") if done_elsewhere in shop else rows
-
+    booked, refused = book_checked(draft, judged.where(is_applied())), judged.where(~is_applied())
+    record(draft, MOVEMENT_FEED, booked.unionByName(refused, allowMissingColumns=True), ROW_BY_ROW)
 
-def _outcomes_of(shop: Dataset, feed: Table) -> DataFrame:
-    return shop[OUTCOMES].where(F.col("feed") == feed.name)
 
-
-def _with_outcome(feed: Table, rows: DataFrame, closed_column: str, set_if_known: str) -> DataFrame:
-    outcome = (
-        F.when(~F.col(closed_column).isin(*feed.field(closed_column).domain), "domain")
-        .when(breaks_a_rule(feed) | F.isnull(set_if_known), "invalid")
-        .otherwise("applied")
-    )
-    return materialize(rows.withColumn("outcome", outcome))
-
-
-def _refused(feed: Table, judged: DataFrame) -> dict[str, DataFrame]:
-    return {refused_name(feed): judged.where(f"NOT {_IS_APPLIED}").select(*feed.columns, "outcome")}
-
-
-def _recorded(feed: Table, judged: DataFrame, logged: DataFrame, subject: str) -> DataFrame:
-    return judged.join(logged.select("seq", F.col("id").alias("log_id")), "seq", "left").select(
-        F.lit(feed.name).alias("feed"),
-        "seq",
-        "outcome",
-        "log_id",
-        F.when(F.expr(_IS_APPLIED), F.col(subject)).alias("changed_id"),
-    )
+APPLIERS = {ORDER_UPDATES: apply_updates, MOVEMENT_FEED: apply_movements}

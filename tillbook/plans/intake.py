@@ -1,13 +1,18 @@
-"""Inserting raw intake batches into the shop's tables, each batch whole or not at all."""
+"""Inserting raw intake rows into the shop's tables: batch by batch, or where they are missing."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.rules import breaks_a_rule
+from tillbook.intake.payloads import is_for, parse_payloads
 from tillbook.intake.statements import STATEMENT, decide_statements, statement_outcomes
 from tillbook.intake.validation import offered_to, parse_offers
 from tillbook.operators.groups import join_summary
-from tillbook.schema import INTAKE_ROWS, INTAKE_TARGETS
+from tillbook.operators.lookup import join_lookup
+from tillbook.operators.mutation import insert_missing_rows
+from tillbook.schema import CUSTOMERS, INTAKE_ROWS, INTAKE_TARGETS, Table
 from tillbook.sources.dataset import Dataset
+from tillbook.sources.scratch import materialize
 
 DECIDED = "intake_statements"
 DECIDED_ROWS = "intake_decided_rows"
@@ -24,10 +29,7 @@ def append_intake_batches(
     row that arrives after its statement was decided is rejected as ``late:batch_id``.
     """
     shop = Dataset.open(spark, data_dir)
-    intake = shop["intake_rows"].distinct()
-    if DECIDED in shop:
-        intake = intake.join(shop[DECIDED_ROWS], "seq", "left_anti")
-    offers = parse_offers(intake)
+    offers = parse_offers(undecided_intake(shop))
     breaches, accepted = decide_statements(offers, shop, shop[DECIDED] if DECIDED in shop else None)
 
     draft = shop.draft(output_dir)
@@ -40,6 +42,35 @@ def append_intake_batches(
     return decisions
 
 
+def register_offered_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give every valid sign-up an account, and return its ``customer_id`` and whether it is new.
+
+    A known email keeps its account, and an unknown one gets that of its first sign-up. Batches play
+    no part, and a rerun finds all accounts in place.
+    """
+    draft = Dataset.open(spark, data_dir).draft(output_dir)
+    offers = typed_offers(CUSTOMERS, draft["intake_rows"].distinct())
+    valid = offers.where(~breaks_a_rule(CUSTOMERS)).select("seq", *CUSTOMERS.columns[1:])
+    accounts = materialize(insert_missing_rows(draft, CUSTOMERS, valid, ["seq"]))
+    draft.publish()
+    signed_up = join_lookup(valid.select("seq", "email"), accounts, "email", "seq")
+    return signed_up.withColumnRenamed("id", "customer_id")
+
+
+def undecided_intake(shop: Dataset) -> DataFrame:
+    """Each intake row that no job has accepted or rejected yet, once."""
+    intake = shop["intake_rows"].distinct()
+    return intake.join(shop[DECIDED_ROWS], "seq", "left_anti") if DECIDED_ROWS in shop else intake
+
+
+def typed_offers(table: Table, intake: DataFrame) -> DataFrame:
+    """A stored table of the intake rows for ``table``, with its columns and ``seq`` as their id."""
+    parsed = parse_payloads(intake.where(is_for(table))).withColumn("id", F.col("seq"))
+    return materialize(offered_to(table, parsed, *INTAKE_ROWS.columns, "id"))
+
+
 def _rejected_rows(offers: DataFrame, breaches: DataFrame) -> DataFrame:
     rules = breaches.groupBy("seq").agg(F.sort_array(F.collect_set("rule")).alias("broken_rules"))
     return (

@@ -7,21 +7,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import from_cents
-from tillbook.functions.rules import as_domain, breaks_a_rule, names_where, row_rules, rule_name
+from tillbook.functions.rules import as_domain
 from tillbook.operators.constraints import report_refusal
-from tillbook.operators.mutation import highest_id, update_from
+from tillbook.operators.mutation import last_id
 from tillbook.operators.ordered import Previous, number_rows, ordered_groups
+from tillbook.plans.outcomes import is_applied, judge, outcomes_of, record, undecided
 from tillbook.reports.sales import keyed_orders, order_sums
 from tillbook.schema import MONEY, ORDER_STATUSES, ORDER_UPDATES
 from tillbook.session import concurrently
 from tillbook.sources.dataset import Dataset, Draft, read_tables
-from tillbook.sources.scratch import materialize
+from tillbook.sources.partitions import narrowed, rewrite_rows
+from tillbook.sources.scratch import materialize, materialize_counting
 
 # Bulk updates are logged at this time unless another is given, so that reruns agree.
 DEFAULT_RUN_TIME = datetime(2025, 2, 1, tzinfo=UTC)
 
-# The feed rows that a bulk update has covered, so that no other job replays them.
-MERGED = "merged_updates"
+BULK_MERGE = "merge_order_updates"
 UNFIT_TOTALS = "unfit_totals"
 
 
@@ -40,14 +41,15 @@ def store_line_totals(draft: Draft) -> tuple[bool, DataFrame]:
     """
     totals = with_line_totals(draft["sales_orders"], draft["order_lines"])
     stale = totals.where(~F.col("total").eqNullSafe(F.col("old_total")))
-    changes = materialize(stale.select("id", F.col("total").alias("new_total")))
-    unfit = keyed_orders(changes).where(F.col("new_total").try_cast(MONEY).isNull())
-    if not unfit.isEmpty():
+    is_unfit = F.col("new_total").try_cast(MONEY).isNull()
+    stale = stale.select("id", F.col("total").alias("new_total"))
+    changes, any_unfit = materialize_counting(stale, is_unfit)
+    unfit = keyed_orders(changes).where(is_unfit)
+    if any_unfit:
         draft.replace(UNFIT_TOTALS, unfit)
         return False, changes
     draft.clear(UNFIT_TOTALS, unfit.schema)
-    updated = update_from(draft["sales_orders"], changes, "id", total=F.col("new_total"))
-    draft.replace("sales_orders", updated)
+    store_changes(draft, changes)
     return True, changes
 
 
@@ -76,33 +78,27 @@ def recompute_order_totals(
 
 
 def order_changes(updates: DataFrame) -> DataFrame:
-    """A feed of updates as one row per order: ``id, new_status, new_total, updates_applied``.
+    """Distinct, valid updates as one row per order: ``id, new_status, new_total``.
 
     Each column takes the last value set, by ``seq``; a null in an update leaves its column alone.
-    An update that breaks a rule is void as a whole.
     """
 
     def last_set(column: str) -> Column:
         return F.max_by(column, F.when(F.col(column).isNotNull(), F.col("seq")))
 
-    return (
-        updates.where(~breaks_a_rule(ORDER_UPDATES))
-        .select("seq", F.col("order_id").alias("id"), "status", "total")
-        .distinct()
-        .groupBy("id")
-        .agg(
-            last_set("status").alias("new_status"),
-            last_set("total").alias("new_total"),
-            F.count("*").alias("updates_applied"),
-        )
-    )
+    by_order = updates.groupBy(F.col("order_id").alias("id"))
+    return by_order.agg(*(last_set(name).alias(f"new_{name}") for name in ("status", "total")))
+
+
+def store_changes(draft: Draft, changes: DataFrame) -> None:
+    """Give the orders each ``new_<column>`` of ``changes`` that isn't null. Nothing is logged."""
 
+    def with_changes(orders: DataFrame) -> DataFrame:
+        changed = [name for name in orders.columns if f"new_{name}" in changes.columns]
+        merged = {name: F.coalesce(f"new_{name}", name) for name in changed}
+        return orders.join(changes, "id", "left").withColumns(merged).select(*orders.columns)
 
-def with_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """Orders with each ``new_<column>`` of ``changes`` that isn't null in place of their own."""
-    changed = [name for name in orders.columns if f"new_{name}" in changes.columns]
-    merged = {name: F.coalesce(f"new_{name}", name) for name in changed}
-    return orders.join(changes, "id", "left").withColumns(merged).select(*orders.columns)
+    rewrite_rows(draft, "sales_orders", changes, with_changes)
 
 
 def status_transitions(updates: DataFrame) -> DataFrame:
@@ -122,7 +118,7 @@ def update_orders(draft: Draft, changes: DataFrame, now: datetime) -> DataFrame:
     ``changes`` has one row per ``id``, with a ``new_status`` and any other ``new_<column>``. A null
     leaves the order's value, and a status outside the domain is an error.
     """
-    orders = draft["sales_orders"]
+    orders = narrowed(draft, "sales_orders", changes)
     changes = changes.withColumn("new_status", as_domain(F.col("new_status"), ORDER_STATUSES))
 
     def log() -> DataFrame:
@@ -132,27 +128,21 @@ def update_orders(draft: Draft, changes: DataFrame, now: datetime) -> DataFrame:
             .where(~F.col("old_status").eqNullSafe(F.col("new_status")))
             .withColumn("changed_at", F.lit(now))
         )
-        last_id = highest_id(draft["order_audit"])
-        numbered = number_rows(keyed_orders(transitions), ["order_id"], "id", last_id, changes)
+        after = last_id(draft, "order_audit")
+        numbered = number_rows(keyed_orders(transitions), ["order_id"], "id", after, changes)
         return draft.append("order_audit", numbered)
 
-    def store() -> DataFrame:
-        return draft.replace("sales_orders", with_changes(orders, changes))
+    return concurrently(draft.spark, call, [log, lambda: store_changes(draft, changes)])[0]
 
-    return concurrently(draft.spark, call, [log, store])[0]
 
-
-def void_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """The updates that a merge ignores, each once, with the ``reason``."""
-    known = keyed_orders(orders).select("order_id", F.lit(True).alias("known"))
-    rules = {rule_name("reference", "order_id"): F.col("known").isNull()} | row_rules(ORDER_UPDATES)
-    reason = F.get(names_where(rules), 0)
-    return (
-        updates.join(known, "order_id", "left")
-        .select(*updates.columns, reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-        .distinct()
-    )
+def merge_updates(draft: Draft, now: datetime) -> DataFrame:
+    """Decide the undecided updates, apply them as one bulk update, and return the new log rows."""
+    judged = judge(draft, ORDER_UPDATES, undecided(draft, ORDER_UPDATES))
+    steps = [
+        lambda: update_orders(draft, materialize(order_changes(judged.where(is_applied()))), now),
+        lambda: record(draft, ORDER_UPDATES, judged, BULK_MERGE),
+    ]
+    return concurrently(draft.spark, call, steps)[0]
 
 
 def merge_order_updates(
@@ -166,11 +156,10 @@ def merge_order_updates(
     Each order whose status ends up changed is logged in ``order_audit``, in the same version.
     """
     draft = Dataset.open(spark, data_dir).draft(output_dir)
-    void = void_updates(draft["sales_orders"], draft["order_updates"])
-    draft.replace("order_updates_quarantine", void)
-    changes, _ = _merge_feed(draft, now)
-    counts = changes.select("id", "updates_applied")
-    merged = draft.publish()["sales_orders"].join(counts, "id", "left")
+    merge_updates(draft, now)
+    shop = draft.publish()
+    counts = outcomes_of(shop, ORDER_UPDATES).where(is_applied()).groupBy("subject_id").count()
+    merged = shop["sales_orders"].join(counts.toDF("id", "updates_applied"), "id", "left")
     return keyed_orders(merged).fillna(0, "updates_applied")
 
 
@@ -182,10 +171,10 @@ def audit_status_changes(
 ) -> DataFrame:
     """Apply the feed as one bulk update, log each order whose status changed, and return the log.
 
-    The orders and their audit rows are published together, so a rerun finds nothing left to log.
+    An update is merged only once, so a rerun neither logs it again nor undoes a later change.
     """
     draft = Dataset.open(spark, data_dir).draft(output_dir)
-    _, logged = _merge_feed(draft, now)
+    logged = merge_updates(draft, now)
     draft.publish()
     return logged.drop("id")
 
@@ -206,14 +195,3 @@ def renumbered_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def run_renumbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mapping that restarts the ids of orders and lines without gaps."""
     return renumbered_lines(*read_tables(spark, data_dir, "sales_orders", "order_lines"))
-
-
-def _merge_feed(draft: Draft, now: datetime) -> tuple[DataFrame, DataFrame]:
-    """Apply the whole feed as one bulk update. Returns its changes and the new log rows."""
-    updates = draft["order_updates"]
-    covered = updates.select("seq")
-    if MERGED in draft:
-        covered = covered.join(draft[MERGED], "seq", "left_anti")
-    steps = [lambda: materialize(order_changes(updates)), lambda: draft.append(MERGED, covered)]
-    changes, _ = concurrently(draft.spark, call, steps)
-    return changes, update_orders(draft, changes, now)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import amount_sum
 from tillbook.operators.groups import union_all
-from tillbook.quality.copies import compare_copies
+from tillbook.quality.copies import require_intact
 from tillbook.quality.statistics import key_statistics
 from tillbook.reports.catalog import category_tree
 from tillbook.reports.customers import customers_above_country_avg
@@ -72,8 +72,7 @@ def cluster_tables(draft: Draft) -> None:
         draft.spark, lambda name: draft.replace(name, before[name], LOOKUP_LAYOUTS[name]), before
     )
     after = {name: draft[name] for name in before}
-    if damaged := compare_copies(before, after).where(~F.col("intact")).first():
-        raise RuntimeError(f"rewriting {damaged.table_name} lost, doubled or changed rows")
+    require_intact(before, after)
     keys = {name: after[name].select(*layout.columns) for name, layout in LOOKUP_LAYOUTS.items()}
     draft.replace(KEY_STATISTICS, key_statistics(keys))
 

@@ -1,31 +1,32 @@
-"""Jobs that keep the products' stock and the stock ledger in step.
+"""Jobs that keep the products' stock and the stock ledger in step."""
 
-The feed rows that have been booked are listed in ``booked_movements``, in the same version as the
-ledger rows they became. So no rerun, and no job after another, books a row twice.
-"""
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.rules import breaks_a_rule, names_where, row_rules, rule_name
 from tillbook.functions.terms import is_inbound, stock_change
 from tillbook.operators.constraints import report_refusal
 from tillbook.operators.groups import join_summary, union_all
 from tillbook.operators.ledger import MAX_STOCK, move_stock, opening_stock, with_stock_after
 from tillbook.operators.lookup import join_lookup
-from tillbook.operators.mutation import highest_id, insert_rows
+from tillbook.operators.mutation import insert_rows, last_id
 from tillbook.operators.ordered import number_rows
+from tillbook.plans.outcomes import is_applied, judge, quarantine_name, record, undecided
 from tillbook.reports.inventory import ledger_nets
 from tillbook.reports.sales import keyed_products
 from tillbook.schema import ID, INT, MOVEMENT_FEED, STOCK_MOVEMENTS
+from tillbook.session import concurrently
 from tillbook.sources.dataset import Dataset, Draft
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, materialize_counting
 from tillbook.synthetic.derived import derive_sale_movements
 
-BOOKED = "booked_movements"
+# How the two feed jobs sign their outcomes.
+STATEMENT, DELIVERIES = "apply_stock_movements", "book_inbound_deliveries"
+
 CANDIDATE = "products_candidate"
 OVERDRAWN = "overdrawn_products"
-QUARANTINE = "movement_feed_quarantine"
+QUARANTINE = quarantine_name(MOVEMENT_FEED)
 UNCOVERED = "uncovered_sales"
 UNFIT_STOCK = "unfit_stock"
 
@@ -78,31 +79,32 @@ def reconcile_stock(
     return outcome.withColumn("applied", F.lit(applied))
 
 
+def judge_movements(shop: Dataset, movements: DataFrame) -> DataFrame:
+    """Rows shaped like the feed's, judged by its rules, with their product's ``opening_stock``."""
+    return judge(shop, MOVEMENT_FEED, movements, opening_stock="stock")
+
+
 def book_movements(draft: Draft, movements: DataFrame) -> tuple[bool, DataFrame]:
     """Book distinct rows shaped like the feed's as one statement, moving ledger and stock together.
 
     The statement is refused if any balance dips below 0 on the way, in ``seq`` order, even if a
-    later delivery would mend it, or grows too large to store. Invalid rows go to
-    ``movement_feed_quarantine`` either way. Returns whether it was applied, and its effect on
-    each product.
+    later delivery would mend it, or grows too large to store. Its rows then stay undecided. Invalid
+    rows go to ``movement_feed_quarantine`` either way. Returns whether it was applied, and its
+    effect on each product.
     """
-    openings = opening_stock(draft)
-    requests = materialize(join_lookup(movements, openings, "product_id", "seq", "left"))
-    unknown_product = F.col("product_id").isNotNull() & F.col("opening_stock").isNull()
-    is_invalid = breaks_a_rule(MOVEMENT_FEED) | unknown_product
-    rules = row_rules(MOVEMENT_FEED) | {rule_name("reference", "product_id"): unknown_product}
-    valid = requests.where(~is_invalid)
-    invalid = requests.where(is_invalid).select(
-        *MOVEMENT_FEED.columns, names_where(rules).alias("broken_rules")
-    )
-
-    effects = materialize(_effects_on_stock(openings, valid))
-    overdrawn = effects.where(F.col("first_overdraw_seq").isNotNull())
+    judged = judge_movements(draft, movements)
+    valid, is_overdrawn = judged.where(is_applied()), F.isnotnull("first_overdraw_seq")
+    offends = is_overdrawn | (F.col("highest_balance") > MAX_STOCK)
+    steps = [
+        lambda: materialize_counting(_effects_on_stock(opening_stock(draft), valid), offends),
+        lambda: record(draft, MOVEMENT_FEED, judged.where(~is_applied()), STATEMENT),
+    ]
+    (effects, offenders), _ = concurrently(draft.spark, call, steps)
     unfit = _too_large(effects, "highest_balance")
-    draft.replace_all({QUARANTINE: invalid, OVERDRAWN: overdrawn, UNFIT_STOCK: unfit})
-    if applied := _nothing_reported(draft):
-        book_checked(draft, valid)
-    return applied, effects.drop("highest_balance")
+    draft.replace_all({OVERDRAWN: effects.where(is_overdrawn), UNFIT_STOCK: unfit})
+    if not offenders:
+        record(draft, MOVEMENT_FEED, book_checked(draft, valid), STATEMENT)
+    return not offenders, effects.drop("highest_balance")
 
 
 def apply_stock_movements(
@@ -110,7 +112,7 @@ def apply_stock_movements(
 ) -> DataFrame:
     """Book the whole feed unless it would overdraw a product, and return the effect on each."""
     draft = Dataset.open(spark, data_dir).draft(output_dir)
-    applied, effects = book_movements(draft, _unbooked_feed(draft))
+    applied, effects = book_movements(draft, undecided(draft, MOVEMENT_FEED))
     draft.publish()
     if not applied:
         report_refusal(f"movements not applied: see {_REPORTS} in {draft.root}", strict)
@@ -118,6 +120,22 @@ def apply_stock_movements(
     return effects.withColumns({"applied": F.lit(applied), "stock_after": stock_after.cast("long")})
 
 
+def book_deliveries(draft: Draft) -> tuple[bool, DataFrame]:
+    """Book the feed's undecided, valid deliveries, and leave all its other rows undecided.
+
+    Returns whether all stock could hold them, and the rows that were or would have been booked.
+    """
+    inbound = undecided(draft, MOVEMENT_FEED).where(is_inbound())
+    valid = judge_movements(draft, inbound).where(is_applied())
+    closing = (F.max("opening_stock") + F.sum("quantity")).alias("closing")
+    unfit = _too_large(valid.groupBy("product_id").agg(closing), "closing")
+    if not draft.replace(UNFIT_STOCK, unfit).isEmpty():
+        return False, _with_ledger_ids(draft, valid)
+    booked = book_checked(draft, valid)
+    record(draft, MOVEMENT_FEED, booked, DELIVERIES)
+    return True, booked
+
+
 def book_inbound_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -125,14 +143,8 @@ def book_inbound_deliveries(
 
     If a stock would grow too large to store, none is booked and ``unfit_stock`` lists the products.
     """
-    shop = Dataset.open(spark, data_dir)
-    deliveries = _unbooked_feed(shop).where(is_inbound() & ~breaks_a_rule(MOVEMENT_FEED))
-    draft = shop.draft(output_dir)
-    known = materialize(join_lookup(deliveries, opening_stock(shop), "product_id", "seq"))
-    closing = (F.max("opening_stock") + F.sum("quantity")).alias("closing")
-    unfit = _too_large(known.groupBy("product_id").agg(closing), "closing")
-    applied = draft.replace(UNFIT_STOCK, unfit).isEmpty()
-    booked = book_checked(draft, known) if applied else _with_ledger_ids(draft, known)
+    draft = Dataset.open(spark, data_dir).draft(output_dir)
+    applied, booked = book_deliveries(draft)
     draft.publish()
     if not applied:
         report_refusal(f"deliveries not booked: see {UNFIT_STOCK} in {draft.root}", strict)
@@ -167,18 +179,14 @@ def book_missed_sales(
 def book_checked(draft: Draft, movements: DataFrame) -> DataFrame:
     """Book stored feed rows that the stock is known to allow, and return them with their ``id``."""
     numbered = _with_ledger_ids(draft, movements)
-    draft.append_all(
-        {
-            "stock_movements": numbered.withColumn("order_id", F.lit(None).cast(ID)),
-            BOOKED: numbered.select("seq", F.col("id").alias("movement_id")),
-        }
-    )
-    move_stock(draft, numbered)
+    entries = numbered.withColumn("order_id", F.lit(None).cast(ID))
+    steps = [lambda: draft.append("stock_movements", entries), lambda: move_stock(draft, numbered)]
+    concurrently(draft.spark, call, steps)
     return numbered
 
 
-def _with_ledger_ids(shop: Dataset, movements: DataFrame) -> DataFrame:
-    return materialize(number_rows(movements, ["seq"], after=highest_id(shop["stock_movements"])))
+def _with_ledger_ids(draft: Draft, movements: DataFrame) -> DataFrame:
+    return materialize(number_rows(movements, ["seq"], after=last_id(draft, "stock_movements")))
 
 
 def _too_large(products: DataFrame, stock: str) -> DataFrame:
@@ -190,11 +198,6 @@ def _nothing_reported(draft: Draft) -> bool:
     return union_all(draft[name].select() for name in (OVERDRAWN, UNFIT_STOCK)).isEmpty()
 
 
-def _unbooked_feed(shop: Dataset) -> DataFrame:
-    feed = shop["movement_feed"].distinct()
-    return feed.join(shop[BOOKED], "seq", "left_anti") if BOOKED in shop else feed
-
-
 def _effects_on_stock(openings: DataFrame, movements: DataFrame) -> DataFrame:
     balance = F.col("stock_after")
     effects = (

@@ -35,3 +35,9 @@ def compare_copies(
             ((F.sum("sign") == 0) & (F.sum(signed_hash) == 0)).alias("intact"),
         )
     )
+
+
+def require_intact(originals: Mapping[str, DataFrame], copies: Mapping[str, DataFrame]) -> None:
+    """Raise unless every rewritten table has exactly the rows that it had."""
+    if damaged := compare_copies(originals, copies).where(~F.col("intact")).first():
+        raise RuntimeError(f"rewriting {damaged.table_name} lost, doubled or changed rows")

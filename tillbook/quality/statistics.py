@@ -262,7 +262,7 @@ def lookup_cost(stored: DataFrame, key: str) -> DataFrame:
     Few rows in many files is the case that clustering helps. Where a value has many rows, or the
     table has few files, a full scan is as good. ``stored`` must be read straight from files.
     """
-    located = stored.select(key, F.col("_metadata.file_path").alias("file"))
+    located = stored.select(key, F.input_file_name().alias("file"))
     per_value = (
         located.where(F.col(key).isNotNull())
         .groupBy(key)

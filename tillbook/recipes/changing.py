@@ -1,13 +1,14 @@
-"""Updates, deletes and rewrites. All but the last only show the outcome and publish nothing."""
+"""Updates, deletes and rewrites. All but the last two only show the outcome and publish nothing."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.deletion import delete_rows
-from tillbook.operators.mutation import update_from, update_where
+from tillbook.operators.mutation import update_from, update_rows, update_where
 from tillbook.schema import CATEGORIES, CUSTOMERS, SALES_ORDERS
 from tillbook.sources.dataset import Dataset, read_table, read_tables
 from tillbook.sources.layout import Clustered
+from tillbook.sources.partitions import partition_by_id
 
 EMPTY_ORDERS_CANCELLED_SQL = """
 SELECT * REPLACE (if(status = 'pending' AND total = 0, 'cancelled', status) AS status)
@@ -92,6 +93,32 @@ def tree_without_empty_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     return delete_rows(shop, CATEGORIES, is_root, skip_protected=True).tables["categories"]
 
 
+PRICES_FROM_LAST_SALE_SQL = """
+SELECT p.* REPLACE (charged AS price)
+FROM products p
+JOIN (
+    SELECT product_id, arg_max(unit_price, id) AS charged
+    FROM order_lines
+    WHERE unit_price > 0
+    GROUP BY product_id
+) ON product_id = p.id
+WHERE charged IS DISTINCT FROM price
+"""
+
+
+def prices_from_last_sale(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The products whose list price was set to the last one charged, partition by partition."""
+    draft = Dataset.open(spark, data_dir).draft(output_dir)
+    partition_by_id(draft, "products")
+    paid = draft["order_lines"].where(F.col("unit_price") > 0)
+    latest = paid.groupBy("product_id").agg(F.max_by("unit_price", "id")).toDF("id", "charged")
+    repriced = update_rows(draft, "products", latest, price=F.col("charged"))
+    draft.publish()
+    return repriced
+
+
 AUDIT_CLUSTERED_BY_ORDER_SQL = "SELECT * FROM order_audit"
 
 

@@ -5,22 +5,27 @@ change such files: they write new Parquet folders and then create one small mani
 ``_versions/<n>.json``, which lists the folders that make up each table. Readers follow the highest
 manifest, so they see all of a job's tables or none of them, and a job that stops halfway leaves
 the previous version as it was. Tables that a job doesn't touch are listed, not copied.
+
+``<table>.parquet`` stays the table's inbox for good: a file that is delivered there adds its rows.
+A job that rewrites the table notes which files it has absorbed, so that none counts twice.
 """
 
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from threading import Lock
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.operators.groups import first_per_group, union_all
 from tillbook.schema import FEEDS, STORED_TABLES
 from tillbook.session import concurrently
 from tillbook.sources import files
+from tillbook.sources.buckets import Buckets
 from tillbook.sources.literal import literal_rows
 from tillbook.sources.scratch import output_folder
 
@@ -28,20 +33,25 @@ Layout = Callable[[DataFrame], DataFrameWriter]
 
 DECLARED_SCHEMAS = {table.name: table.schema for table in (*STORED_TABLES, *FEEDS)}
 
-# An upserted table is rewritten as one folder when it has grown to this many.
-MAX_UPSERT_FOLDERS = 16
+# The note that names, per rewritten table, the delivered files that its folders account for.
+_ABSORBED = "absorbed_deliveries"
+
+_appending = Lock()
 
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where a table lies. With a ``key``, rows in later folders replace those in earlier ones."""
+    """Where a table lies."""
 
     folders: tuple[str, ...]
     schema: StructType
-    key: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return _read(spark, self)
+        if not self.folders:
+            return literal_rows(spark, [], self.schema)
+        if len(self.folders) == 1 and (buckets := Buckets.of(self.folders[0])):
+            return buckets.read(spark, self.folders[0], self.schema)
+        return spark.read.schema(self.schema).parquet(*self.folders)
 
 
 @dataclass
@@ -53,13 +63,21 @@ class Dataset:
     version: int = 0
     tables: dict[str, TableFiles] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    _inboxes: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     @staticmethod
     def open(spark: SparkSession, root: str, version: int | None = None) -> "Dataset":
-        """Like ``published``, but tables that aren't listed are read from plain files."""
+        """Like ``published``, but with all that has been delivered to the declared tables."""
         dataset = Dataset.published(spark, root, version)
         for name, schema in DECLARED_SCHEMAS.items():
-            dataset.tables.setdefault(name, TableFiles((f"{dataset.root}/{name}.parquet",), schema))
+            dataset.tables.setdefault(name, TableFiles((dataset.inbox(name),), schema))
+        absorbed = dataset.notes.get(_ABSORBED, {})
+        if delivered := dataset._deliveries(dataset._rewritten()):
+            dataset.notes[_ABSORBED] = delivered
+        for name, present in delivered.items():
+            new = sorted(set(present).difference(absorbed.get(name, present)))
+            table, paths = dataset.tables[name], dataset._paths(name) if new else {}
+            dataset.tables[name] = replace(table, folders=(*table.folders, *map(paths.get, new)))
         return dataset
 
     @staticmethod
@@ -78,7 +96,22 @@ class Dataset:
         return name in self.tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        return _read(self.spark, self.tables[name])
+        table = self.tables[name]
+        if table.folders[:1] != (self.inbox(name),):
+            return table.read(self.spark)
+        rows = self._delivered(name).toDF(*table.schema.names)
+        appended = replace(table, folders=table.folders[1:])
+        return rows.union(appended.read(self.spark)) if appended.folders else rows
+
+    def inbox(self, name: str) -> str:
+        """Where files are delivered for a table."""
+        return f"{self.root}/{name}.parquet"
+
+    def absorbed_files(self, name: str) -> dict[str, str]:
+        """The paths of the inbox's files that a rewrite has replaced, by their names in a URI."""
+        absorbed, listed = self.notes.get(_ABSORBED, {}).get(name), set(self.tables[name].folders)
+        paths = self._paths(name) if absorbed else {}
+        return {file: paths[file] for file in absorbed or () if paths[file] not in listed}
 
     def location(self, name: str) -> str:
         """The folder that was written last for a table."""
@@ -86,9 +119,12 @@ class Dataset:
 
     def create_views(self) -> None:
         """Make every table that exists available to ``spark.sql`` by name."""
-        for name, table in self.tables.items():
-            if all(files.exists(self.spark, folder) for folder in table.folders[:1]):
-                self[name].createOrReplaceTempView(name)
+        for name in filter(self.exists, self.tables):
+            self[name].createOrReplaceTempView(name)
+
+    def exists(self, name: str) -> bool:
+        """A declared table doesn't until it has been published, or delivered to."""
+        return all(files.exists(self.spark, folder) for folder in self.tables[name].folders[:1])
 
     def fingerprint(self, names: Sequence[str]) -> int | None:
         """A number that changes when a file of these tables is added, removed or rewritten."""
@@ -102,8 +138,40 @@ class Dataset:
         ``output_dir`` may be this data set's own root. ``None`` stands for a new shared folder.
         """
         root = files.qualified(self.spark, str(output_folder(self.spark, output_dir)))
-        latest = self.version if root == self.root else _latest_version(self.spark, root)
-        return Draft(self.spark, root, latest + 1, dict(self.tables), dict(self.notes))
+        latest, notes = self.version, dict(self.notes)
+        if root != self.root:
+            latest = _latest_version(self.spark, root)
+            notes.pop(_ABSORBED, None)
+        return Draft(self.spark, root, latest + 1, dict(self.tables), notes, self._inboxes)
+
+    def is_latest(self) -> bool:
+        return not files.exists(self.spark, _manifest_path(self.root, self.version + 1))
+
+    def _delivered(self, name: str) -> DataFrame:
+        """An inbox is listed once, so that a job sees the same files however often it reads."""
+        inbox = self.inbox(name)
+        if inbox not in self._inboxes:
+            reader = self.spark.read.schema(DECLARED_SCHEMAS[name])
+            self._inboxes.setdefault(inbox, reader.parquet(inbox))
+        return self._inboxes[inbox]
+
+    def _paths(self, name: str) -> dict[str, str]:
+        inbox, uris = self.inbox(name), self._delivered(name).inputFiles()
+        below = (uri.rpartition(f"/{name}.parquet/")[2] for uri in uris)
+        return {
+            rest.rpartition("/")[2]: inbox if ":/" in rest else f"{inbox}/{unquote(rest)}"
+            for rest in below
+        }
+
+    def _rewritten(self) -> list[str]:
+        declared = (name for name in DECLARED_SCHEMAS if name in self)
+        return [name for name in declared if self.inbox(name) not in self.tables[name].folders[:1]]
+
+    def _deliveries(self, names: Sequence[str]) -> dict[str, list[str]]:
+        present = files.matching(self.spark, self.inbox("*")) if names else []
+        return {
+            name: sorted(self._paths(name)) if self.inbox(name) in present else [] for name in names
+        }
 
 
 class Draft(Dataset):
@@ -123,7 +191,7 @@ class Draft(Dataset):
 
     def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        self.tables[name] = self._write(name, rows, layout)
+        self.tables[name] = self.write(name, rows, layout)
         return self[name]
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -132,29 +200,17 @@ class Draft(Dataset):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table, or start it with them, and return them as read back."""
-        added = self._write(name, rows)
-        self.tables[name] = TableFiles(self._folders(name) + added.folders, added.schema)
-        return _read(self.spark, added)
+        added = self.write(name, rows)
+        with _appending:
+            earlier = self.tables[name].folders if name in self else ()
+            self.tables[name] = TableFiles(earlier + added.folders, added.schema)
+        return added.read(self.spark)
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """``append`` to several tables side by side."""
         added = concurrently(self.spark, lambda name: self.append(name, tables[name]), tables)
         return dict(zip(tables, added, strict=True))
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert ``rows``, one per non-null ``key``, in place of stored rows with the same key."""
-        added = self._write(name, rows)
-        self.tables[name] = TableFiles(self._folders(name) + added.folders, added.schema, (*key,))
-        if len(self._folders(name)) >= MAX_UPSERT_FOLDERS:
-            self.replace(name, self[name])
-
-    def merge_last(self, name: str, count: int) -> None:
-        """Rewrite the last ``count`` folders of an appended table as one, in full-sized files."""
-        table = self.tables[name]
-        recent = _read(self.spark, replace(table, folders=table.folders[-count:]))
-        merged = self._write(name, recent.hint("rebalance"))
-        self.tables[name] = replace(table, folders=table.folders[:-count] + merged.folders)
-
     def rename(self, name: str, new_name: str) -> None:
         """Put a table in the place of another without rewriting it."""
         self.tables[new_name] = self.tables.pop(name)
@@ -165,6 +221,9 @@ class Draft(Dataset):
 
     def publish(self, **notes: Any) -> Dataset:
         """Make this version current. Raises ``FileExistsError`` if another writer was faster."""
+        absorbed = self.notes.get(_ABSORBED, {})
+        if rewritten := [name for name in self._rewritten() if name not in absorbed]:
+            self.notes[_ABSORBED] = absorbed | self._deliveries(rewritten)
         manifest = {
             "tables": {name: _encode(table, self.root) for name, table in self.tables.items()},
             "notes": self.notes | notes,
@@ -172,14 +231,15 @@ class Draft(Dataset):
         files.create_text(self.spark, _manifest_path(self.root, self.version), json.dumps(manifest))
         return Dataset(self.spark, self.root, self.version, dict(self.tables), manifest["notes"])
 
-    def _folders(self, name: str) -> tuple[str, ...]:
-        return self.tables[name].folders if name in self else ()
+    def new_folder(self, name: str) -> str:
+        """It is named like a partition, so that one scan can read partitions of many versions."""
+        return f"{self.root}/{name}/v={self.version}-{uuid4().hex[:12]}"
 
-    def _write(self, name: str, rows: DataFrame, layout: Layout | None = None) -> TableFiles:
-        """Write to a new folder. A declared table keeps exactly its columns and their types."""
+    def write(self, name: str, rows: DataFrame, layout: Layout | None = None) -> TableFiles:
+        """Write a folder without listing it. A declared table keeps its columns and their types."""
         if name in DECLARED_SCHEMAS:
             rows = rows.select(*DECLARED_SCHEMAS[name].names).to(DECLARED_SCHEMAS[name])
-        folder = f"{self.root}/{name}/v{self.version}-{uuid4().hex[:12]}"
+        folder = self.new_folder(name)
         (layout(rows) if layout else rows.write).parquet(folder)
         return TableFiles((folder,), rows.schema)
 
@@ -207,36 +267,17 @@ def superseded_folders(spark: SparkSession, root: str, keep_versions: int = 1) -
     tables = [table for n in kept for table in Dataset.published(spark, root, n).tables.values()]
     in_use = {folder for table in tables for folder in table.folders}
     in_use |= {folder.rpartition("/")[0] for folder in in_use}
-    unfinished = files.matching(spark, f"{latest.root}/*/v{latest.version + 1}-*")
-    written = files.matching(spark, f"{latest.root}/*/v[0-9]*-*")
+    unfinished = files.matching(spark, f"{latest.root}/*/v={latest.version + 1}-*")
+    written = files.matching(spark, f"{latest.root}/*/v[=0-9]*-*")
     return sorted(set(written) - in_use - set(unfinished))
 
 
-def manifest_pattern(root: str) -> str:
-    return f"{root}/_versions/*.json"
-
-
-def _read(spark: SparkSession, table: TableFiles) -> DataFrame:
-    reader = spark.read.schema(table.schema)
-    if not table.folders:
-        return literal_rows(spark, [], table.schema)
-    if not table.key or len(table.folders) == 1:
-        return reader.parquet(*table.folders)
-    base, *changes = table.folders
-    changed = reader.parquet(*changes)
-    untouched = reader.parquet(base).join(changed, [*table.key], "left_anti")
-    if len(changes) > 1:
-        aged = (reader.parquet(one).withColumn("_age", F.lit(-n)) for n, one in enumerate(changes))
-        changed = first_per_group(union_all(aged), table.key, ["_age"]).drop("_age")
-    return untouched.unionByName(changed).select(*table.schema.names)
-
-
 def _manifest_path(root: str, version: int) -> str:
     return f"{root}/_versions/{version:010d}.json"
 
 
 def _latest_version(spark: SparkSession, root: str) -> int:
-    latest = files.last_name(spark, manifest_pattern(root))
+    latest = files.last_name(spark, f"{root}/_versions/*.json")
     return int(latest.removesuffix(".json")) if latest else 0
 
 
@@ -245,10 +286,9 @@ def _encode(table: TableFiles, root: str) -> dict[str, Any]:
     return {
         "folders": [folder.removeprefix(f"{root}/") for folder in table.folders],
         "schema": table.schema.jsonValue(),
-        "key": table.key,
     }
 
 
 def _decode(entry: Mapping[str, Any], root: str) -> TableFiles:
     folders = tuple(path if ":/" in path else f"{root}/{path}" for path in entry["folders"])
-    return TableFiles(folders, StructType.fromJson(entry["schema"]), tuple(entry["key"]))
+    return TableFiles(folders, StructType.fromJson(entry["schema"]))

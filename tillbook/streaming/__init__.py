@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
-A job watches a table's folder in ``data_dir`` and publishes one version of ``output_dir`` per
-micro-batch. By default it stops once it has caught up and returns its result; run again with the
-same ``output_dir``, it resumes. No job uses a watermark, so no row is ever dropped as late.
+A job watches tables in ``data_dir`` and publishes one version of ``output_dir`` per micro-batch. By
+default it stops once it has caught up and returns its result; run again with the same
+``output_dir``, it resumes. What a job must remember is kept in Spark's state store. No job uses a
+watermark, so no row is ever dropped as late.
 """

@@ -3,30 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.plans.feeds import OUTCOMES, apply_feeds, feed_outcomes
+from tillbook.plans.feeds import APPLIERS, feed_outcomes
+from tillbook.plans.outcomes import OUTCOME_COLUMNS, OUTCOMES, outcomes_of
+from tillbook.plans.storage import partition_updated_tables
+from tillbook.schema import Table
+from tillbook.session import concurrently
 from tillbook.sources.dataset import Draft
+from tillbook.sources.scratch import materialize
 from tillbook.streaming.runner import Pace, StreamJob
 
-_FEEDS = ("order_updates", "movement_feed")
-
 
 def stream_shop_feeds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Apply both feeds to a copy of the shop as they arrive, and return every row's outcome.
 
-    The output starts as the shop and is one after each batch, with its status log and its ledger
-    complete. A batch rewrites the orders and the products, so it should be a large one.
+    The output starts as the shop, with orders and products partitioned by id, and is one after each
+    batch, with its status log and its ledger complete. A batch rewrites only the partitions that it
+    changes. Repeats are dropped by Spark, so a batch needs only the outcomes in its own range of
+    ``seq``, which show what other jobs have decided.
     """
     job = StreamJob("shop_feeds", spark, data_dir, output_dir, pace)
-    updates, movements = (job.read(name).select(F.struct("*").alias(name)) for name in _FEEDS)
-    job.start_output(
-        {OUTCOMES: "feed string, seq long, outcome string, log_id long, changed_id long"},
-        lambda output: output.tables.update(job.shop.tables),
-    )
+
+    def copy_shop(output: Draft) -> None:
+        output.tables.update(job.shop.tables)
+        partition_updated_tables(output)
+
+    def both_feeds() -> DataFrame:
+        updates, movements = (
+            job.read(name).select(F.lit(name).alias("feed"), "seq", F.struct("*").alias(name))
+            for name in (feed.name for feed in APPLIERS)
+        )
+        both = updates.unionByName(movements, allowMissingColumns=True)
+        return both.dropDuplicates(["feed", "seq"])
 
     def apply_batch(batch: DataFrame, output: Draft) -> None:
-        apply_feeds(output, *(batch.where(F.isnotnull(n)).select(f"{n}.*") for n in _FEEDS))
+        fresh = materialize(batch)
+        spans = dict(fresh.groupBy("feed").agg(F.array(F.min("seq"), F.max("seq"))).collect())
+
+        def apply(feed: Table) -> None:
+            rows = fresh.where(F.col("feed") == feed.name).select(f"{feed.name}.*")
+            decided = outcomes_of(output, feed).where(F.col("seq").between(*spans[feed.name]))
+            APPLIERS[feed](output, rows.join(decided, "seq", "left_anti"))
+
+        concurrently(output.spark, apply, [feed for feed in APPLIERS if feed.name in spans])
 
-    both = updates.unionByName(movements, allowMissingColumns=True)
-    return feed_outcomes(job.run(both, apply_batch))
+    job.start_output({OUTCOMES: OUTCOME_COLUMNS}, copy_shop)
+    return feed_outcomes(job.run(both_feeds, apply_batch))

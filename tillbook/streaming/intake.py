@@ -39,7 +39,6 @@ def stream_intake_quarantine(
     Each row is judged alone, so uniqueness and batches play no part. Rows may come in any order.
     """
     job = StreamJob("intake_quarantine", spark, data_dir, output_dir, pace)
-    intake = job.read("intake_rows").dropDuplicates(["seq"])
     staging = {
         staging_name(table): f"seq long, {StructType(table.schema.fields[1:]).toDDL()}"
         for table in INTAKE_TARGETS
@@ -54,7 +53,7 @@ def stream_intake_quarantine(
         quarantined = offers.join(bad, _ROW).select(*INTAKE_ROWS.columns, "verdict")
         output.append_all(staged | {QUARANTINE: quarantined})
 
-    output = job.run(intake, apply_batch)
+    output = job.run(lambda: job.read("intake_rows").dropDuplicates(["seq"]), apply_batch)
     passed = [
         output[staging_name(table)].withColumn("target", F.lit(table.name))
         for table in INTAKE_TARGETS

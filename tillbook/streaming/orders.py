@@ -2,34 +2,37 @@
 
 from datetime import timedelta
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import micros, micros_apart, utc_month
 from tillbook.functions.money import AMOUNT, amount_sum, from_cents
 from tillbook.functions.rules import breaks_a_rule
-from tillbook.functions.terms import not_cancelled
-from tillbook.operators.groups import join_summary, rows_concerned, union_all
-from tillbook.plans.orders import status_transitions
+from tillbook.functions.terms import line_cents, not_cancelled
+from tillbook.operators.groups import union_all
+from tillbook.operators.ordered import hot_keys
 from tillbook.reports.revenue import cumulative_revenue
-from tillbook.reports.sales import keyed_orders, order_sums
-from tillbook.schema import MONEY, ORDER_UPDATES
-from tillbook.sources.dataset import Draft
+from tillbook.reports.sales import keyed_orders
+from tillbook.schema import MONEY, ORDER_UPDATES, PAYMENTS
+from tillbook.session import shuffle_partitions
+from tillbook.sources.dataset import Dataset, Draft
+from tillbook.sources.literal import literal_rows
+from tillbook.sources.partitions import matching_rows, upsert_rows
 from tillbook.sources.scratch import materialize
-from tillbook.streaming.following import Arrival, FollowedTables
-from tillbook.streaming.ranges import RangedTable, ranges_of
-from tillbook.streaming.runner import DELIVERED, Pace, StreamJob, first_deliveries
+from tillbook.streaming.keyed import Fold, fold_by_key, with_settled_outcome
+from tillbook.streaming.runner import Pace, StreamJob, read_state
 
 TRANSITIONS = "status_transitions"
-STATUSES = "order_statuses"
 TOTALS = "order_totals"
-UNCLAIMED = "totals_without_order"
 REVENUE = "monthly_revenue"
 MATCHES = "payment_matches"
-PLACED = "placed_orders"
-WAITING = "waiting_payments"
 
 _SUMS = f"order_id long, line_count long, total {AMOUNT.simpleString()}"
+_SUMMED = ("sales_orders", "order_lines")
+
+# Stands for the status of an update that sets none. No valid status is empty.
+_UNCHANGED = ""
 
 
 def stream_status_audit(
@@ -37,36 +40,33 @@ def stream_status_audit(
 ) -> DataFrame:
     """Log every real status transition as updates arrive, and return the log.
 
-    Void updates are skipped. Each batch applies in ``seq`` order, so an update that misses its
-    batch applies when it arrives.
+    An order starts at the status that it is stored with when the stream first sees it, and is kept
+    in Spark's state from then on. Void updates are skipped. Each batch applies in ``seq`` order, so
+    an update that misses its batch applies when it arrives.
     """
     job = StreamJob("status_audit", spark, data_dir, output_dir, pace)
-    feed = job.read("order_updates")
-    job.start_output(
-        {
-            TRANSITIONS: (
-                "seq long, order_id long, old_status string, new_status string, "
-                "changed_at timestamp"
-            ),
-            STATUSES: "order_id long, current string",
-            DELIVERED: "seq long",
-        }
-    )
 
-    def apply_batch(batch: DataFrame, output: Draft) -> None:
-        updates = first_deliveries(batch, output).where(~breaks_a_rule(ORDER_UPDATES))
-        orders = keyed_orders(job.at_rest(batch)["sales_orders"])
-        statuses = (
-            rows_concerned(orders, updates, ["order_id"])
-            .join(rows_concerned(output[STATUSES], updates, ["order_id"]), "order_id", "left")
-            .select("order_id", F.coalesce("current", "status").alias("current"))
+    def transitions() -> DataFrame:
+        counts = ~breaks_a_rule(ORDER_UPDATES) & F.isnull("outcome")
+        updates = with_settled_outcome(job, ORDER_UPDATES).select(
+            F.col("order_id").alias("key"),
+            "seq",
+            F.when(counts, F.col("status")).alias("value"),
+            F.unix_micros("changed_at").alias("at"),
+        )
+        updates = updates.dropna(subset=["key", "seq", "at"]).fillna(_UNCHANGED, "value")
+        orders = job.read("sales_orders", paced=False).selectExpr("id AS key", "status AS value")
+        latest = Fold(_status_after, _last_updates, lambda old, row: _status_after(old, row.value))
+        return (
+            fold_by_key(updates, orders, latest, pace.chunk_bits)
+            .where("is_known AND NOT before <=> after")
+            .select("seq", "key", "before", "after", F.timestamp_micros("at"))
+            .toDF("seq", "order_id", "old_status", "new_status", "changed_at")
         )
-        requested = materialize(join_summary(updates, statuses, ["order_id"]))
-        logged = output.append(TRANSITIONS, status_transitions(requested))
-        latest = logged.groupBy("order_id").agg(F.max_by("new_status", "seq").alias("current"))
-        output.upsert(STATUSES, latest, ["order_id"])
 
-    return job.run(feed, apply_batch)[TRANSITIONS]
+    log = "seq long, order_id long, old_status string, new_status string, changed_at timestamp"
+    job.start_output({TRANSITIONS: log})
+    return job.run(transitions, lambda rows, output: output.append(TRANSITIONS, rows))[TRANSITIONS]
 
 
 def stream_order_totals(
@@ -74,12 +74,15 @@ def stream_order_totals(
 ) -> DataFrame:
     """Keep each order's line count and total current as lines arrive, and return them all.
 
-    Lines that come before their order are held in ``totals_without_order`` until it is there.
+    Lines that come before their order are counted, and show once it is there.
     """
     job = StreamJob("order_totals", spark, data_dir, output_dir, pace)
-    followed = FollowedTables(job, "sales_orders", "order_lines")
-    job.start_output({TOTALS: _SUMS, UNCLAIMED: _SUMS})
-    return followed.run(_update_totals)[TOTALS]
+
+    def apply_batch(changed: DataFrame, output: Draft) -> None:
+        upsert_rows(output, TOTALS, materialize(changed), ["order_id"])
+
+    job.start_output({TOTALS: _SUMS})
+    return job.run(lambda: _running_totals(job), apply_batch, "update", _SUMMED)[TOTALS]
 
 
 def stream_monthly_revenue(
@@ -88,17 +91,16 @@ def stream_monthly_revenue(
     """Keep the monthly revenue report current as lines arrive, and return it.
 
     Each batch moves the report by what changed in its orders' totals and redoes the running total,
-    so a line for an old month, or an order that is cancelled, corrects all later ones.
+    so a line for an old month corrects all later ones.
     """
     job = StreamJob("monthly_revenue", spark, data_dir, output_dir, pace)
-    followed = FollowedTables(job, "sales_orders", "order_lines")
-    amount = AMOUNT.simpleString()
-    report = f"month date, line_count long, revenue {amount}, cumulative_revenue {amount}"
-    job.start_output({TOTALS: f"{_SUMS}, month date", UNCLAIMED: _SUMS, REVENUE: report})
 
-    def apply_batch(output: Draft, orders: Arrival, lines: Arrival) -> None:
-        month = F.when(not_cancelled(), utc_month("ordered_at"))
-        before, after = _update_totals(output, orders, lines, month=month)
+    def monthly_totals() -> DataFrame:
+        return _running_totals(job, month=F.when(not_cancelled(), utc_month("ordered_at")))
+
+    def apply_batch(changed: DataFrame, output: Draft) -> None:
+        after = materialize(changed.where("month IS NOT NULL AND line_count > 0"))
+        before = matching_rows(output, TOTALS, after, ["order_id"])
         terms = [
             output[REVENUE].select("month", "line_count", "revenue"),
             after.selectExpr("month", "line_count", "total AS revenue"),
@@ -108,11 +110,14 @@ def stream_monthly_revenue(
             union_all(terms)
             .groupBy("month")
             .agg(F.sum("line_count").alias("line_count"), amount_sum("revenue").alias("revenue"))
-            .where("month IS NOT NULL AND line_count > 0")
         )
         output.replace(REVENUE, months.withColumn("cumulative_revenue", cumulative_revenue()))
+        upsert_rows(output, TOTALS, after, ["order_id"])
 
-    return followed.run(apply_batch)[REVENUE].orderBy("month")
+    amount = AMOUNT.simpleString()
+    report = f"month date, line_count long, revenue {amount}, cumulative_revenue {amount}"
+    job.start_output({TOTALS: f"{_SUMS}, month date", REVENUE: report})
+    return job.run(monthly_totals, apply_batch, "update", _SUMMED)[REVENUE].orderBy("month")
 
 
 def timely_payments(paired: DataFrame, within: timedelta) -> DataFrame:
@@ -133,72 +138,77 @@ def stream_payment_matching(
 ) -> DataFrame:
     """Match successful payments to their orders as either arrives, and return the matches.
 
-    A payment stays in ``waiting_payments`` only until its order comes, however long that takes.
-    Spark's own join of two streams would keep every payment for good, and couldn't split an order
-    that has a large share of them. Rewriting either table repeats no match and takes none back.
+    This is Spark's join of two streams, so a payment waits for its order however long that takes.
+    The orders that have a large share of the payments when the stream begins are salted.
     """
     job = StreamJob("payment_matching", spark, data_dir, output_dir, pace)
-    followed = FollowedTables(job, "sales_orders", "payments")
-    amount = f"amount {MONEY.simpleString()}"
-    job.start_output(
-        {
-            PLACED: "order_id long, customer_id long, ordered_at timestamp",
-            WAITING: f"payment_id long, order_id long, {amount}, paid_at timestamp",
-            MATCHES: f"payment_id long, order_id long, customer_id long, {amount}, delay_us long",
-        }
-    )
 
-    def apply_batch(output: Draft, orders: Arrival, payments: Arrival) -> None:
-        placed, waiting = (RangedTable(output, name, "order_id") for name in (PLACED, WAITING))
-        new_orders = keyed_orders(orders.rows).select("order_id", "customer_id", "ordered_at")
-        paid = payments.rows.where(F.col("status") == "succeeded").select(
-            F.col("id").alias("payment_id"), "order_id", "amount", "paid_at"
-        )
-        if orders.rewritten:
-            output.clear(PLACED, new_orders.schema)
-        if payments.rewritten:
-            output.clear(WAITING, paid.schema)
-            paid = materialize(paid.join(output[MATCHES], "payment_id", "left_anti"))
+    def matches() -> DataFrame:
+        salts = job.fixed("salts", lambda: shuffle_partitions(spark))
+        is_hot = F.col("order_id").isin(job.fixed("hot", lambda: _hot_orders(job.shop, 2 * salts)))
+        own_salts = F.when(is_hot, salts).otherwise(1).cast("long")
+        paid = _successful(job.read("payments"))
+        paid = paid.withColumn("salt", F.pmod(F.xxhash64("payment_id"), own_salts))
+        orders = keyed_orders(job.read("sales_orders")).drop("status", "total")
+        orders = orders.withColumn("salt", F.explode(F.sequence(F.lit(0), own_salts - 1)))
+        return timely_payments(paid.join(orders, ["order_id", "salt"]), within)
 
-        placed.add(new_orders)
-        touched = ranges_of("order_id", new_orders, paid)
-        unmatched = paid.unionByName(waiting.read(touched))
-        paired = materialize(unmatched.join(placed.read(touched), "order_id", "left"))
-        output.append(MATCHES, timely_payments(paired, within))
-        waiting.rewrite(touched, paired.where(F.isnull("ordered_at")))
+    def apply_batch(batch: DataFrame, output: Draft) -> None:
+        output.append(MATCHES, batch)
+
+    ids = "payment_id long, order_id long, customer_id long"
+    job.start_output({MATCHES: f"{ids}, amount {MONEY.simpleString()}, delay_us long"})
+    return job.run(matches, apply_batch, mirrored=["sales_orders", "payments"])[MATCHES]
+
+
+def waiting_payments(output: Dataset) -> DataFrame:
+    """The successful payments whose order ``stream_payment_matching`` hasn't seen yet."""
+    none = _successful(literal_rows(output.spark, [], PAYMENTS.schema))
+    paid, placed = (read_state(output, "symmetricHashJoin", joinSide=s) for s in ("left", "right"))
+    if paid is None:
+        return none
+    waiting = paid.select("value.*").join(placed.select("value.order_id"), "order_id", "left_anti")
+    return waiting.select(*none.columns)
+
+
+def _status_after(status: str, requested: str) -> str:
+    return status if requested == _UNCHANGED else requested
 
-    return followed.run(apply_batch)[MATCHES]
 
+def _last_updates(updates: pd.DataFrame) -> pd.DataFrame:
+    """One row per order: the last that sets a status, if any does."""
+    setting_last = updates.sort_values("value", key=lambda new: new != _UNCHANGED, kind="stable")
+    return setting_last.drop_duplicates("key", keep="last")
 
-def _update_totals(
-    output: Draft, orders: Arrival, lines: Arrival, **of_order: Column
-) -> tuple[DataFrame, DataFrame]:
-    """Add a batch to the sums per order, and return the touched ranges before and after.
 
-    The totals also keep the ``of_order`` expressions. A rewritten table touches every range.
+def _successful(payments: DataFrame) -> DataFrame:
+    succeeded = payments.where(F.col("status") == "succeeded")
+    return succeeded.select(F.col("id").alias("payment_id"), "order_id", "amount", "paid_at")
+
+
+def _hot_orders(shop: Dataset, parts: int) -> list[int]:
+    if not shop.exists("payments"):
+        return []
+    return hot_keys(_successful(shop["payments"]), "order_id", parts)
+
+
+def _running_totals(job: StreamJob, **of_order: Column) -> DataFrame:
+    """The sums of each order that has arrived, with the ``of_order`` expressions.
+
+    Spark adds up within each task before it shuffles, so a huge order is one row per task.
     """
-    totals, unclaimed = (RangedTable(output, name, "order_id") for name in (TOTALS, UNCLAIMED))
-    known = keyed_orders(orders.rows).withColumns(of_order).select("order_id", *of_order)
-    sums = order_sums(lines.rows).withColumn("total", from_cents(F.col("cents"))).drop("cents")
-    touched = None
-    if not (orders.rewritten or lines.rewritten):
-        touched = ranges_of("order_id", known, lines.rows)
-
-    before = totals.read(touched)
-    if not orders.rewritten:
-        known = known.unionByName(before.select(*known.columns))
-    if not lines.rewritten:
-        sums = union_all([sums, before.select(*sums.columns), unclaimed.read(touched)])
-    merged = materialize(
-        known.withColumn("is_known", F.lit(True))
-        .unionByName(sums, allowMissingColumns=True)
+    of_order = {"is_placed": F.lit(True), **of_order}
+    orders = keyed_orders(job.read("sales_orders", paced=False)).withColumns(of_order)
+    lines = job.read("order_lines").withColumns({"cents": line_cents(), "is_line": F.lit(True)})
+    return (
+        orders.select("order_id", *of_order)
+        .unionByName(lines.select("order_id", "cents", "is_line"), allowMissingColumns=True)
         .groupBy("order_id")
         .agg(
-            F.zeroifnull(F.sum("line_count")).alias("line_count"),
-            amount_sum("total").alias("total"),
-            *(F.max(name).alias(name) for name in ("is_known", *of_order)),
+            F.count("is_line").alias("line_count"),
+            from_cents(F.zeroifnull(F.sum("cents"))).alias("total"),
+            *(F.max(name).alias(name) for name in of_order),
         )
+        .where("is_placed")
+        .drop("is_placed")
     )
-    totals.rewrite(touched, merged.where("is_known"))
-    unclaimed.rewrite(touched, merged.where("is_known IS NULL"))
-    return before, totals.read(touched)

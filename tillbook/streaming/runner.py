@@ -1,16 +1,22 @@
 """Reading a table as a stream, and applying each micro-batch exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from hashlib import sha256
+from os.path import commonprefix
+from threading import Event, Lock
+from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillbook.session import temporary_settings
 from tillbook.sources import files
 from tillbook.sources.dataset import Dataset, Draft
-from tillbook.sources.scratch import materialize, output_folder, scratch_scope
-from tillbook.streaming.ranges import RangedTable, is_ranged, ranges_of
+from tillbook.sources.scratch import output_folder, scratch_scope
 
 # State grows with the data, so it is kept on disk, and a batch uploads only what it changed.
 # A session that has its own value for one of these settings keeps it.
@@ -22,11 +28,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A log's folders are merged whenever it has this many that hold equally many batches.
-FOLDERS_PER_MERGE = 16
+# By default Spark ignores a file that is a week older than the newest one it has seen.
+_ANY_AGE = "100000d"
 
-# The output table in which ``first_deliveries`` keeps each ``seq`` that has arrived.
-DELIVERED = "delivered"
+# How often a polling stream looks whether its shop has a new version.
+_WATCH_SECONDS = 2
+
+ApplyBatch = Callable[[DataFrame, Draft], object]
 
 
 @dataclass(frozen=True)
@@ -34,11 +42,14 @@ class Pace:
     """How a stream is cut into batches.
 
     By default a batch takes every waiting file and the stream stops when none is left. With a
-    ``poll_interval`` such as ``"1 minute"`` it runs until it is stopped.
+    ``poll_interval`` such as ``"1 minute"`` it runs until it is stopped. A task of a stream that
+    depends on order takes ``2**chunk_bits`` consecutive ``seq`` values, so a sparse feed wants
+    more.
     """
 
     max_files_per_batch: int | None = None
     poll_interval: str | None = None
+    chunk_bits: int = 18
 
 
 class StreamJob:
@@ -47,116 +58,194 @@ class StreamJob:
     def __init__(
         self, name: str, spark: SparkSession, data_dir: str, output_dir: str | None, pace: Pace
     ):
-        self.name = name
-        self.spark = spark
+        self.name, self.spark, self.pace = name, spark, pace
         self.shop = Dataset.open(spark, data_dir)
         self._output_dir = str(output_folder(spark, output_dir))
-        self._pace = pace
-        self._watched = Dataset.published(spark, self._output_dir).notes.get("watched", {})
+        self._empty_tables: Mapping[str, str] = {}
+        self._streamed: set[str] = set()
+
+    def output(self) -> Dataset:
+        return Dataset.published(self.spark, self._output_dir)
 
-    def plain_folder(self, name: str) -> str:
-        """Where files are delivered for a table. It stays the same for the life of the stream."""
-        plain = [path for path in self.shop.tables[name].folders[:1] if path.endswith(".parquet")]
-        return self._watched.setdefault(name, [*plain, f"{self.shop.root}/{name}.parquet"][0])
+    def read(self, name: str, paced: bool = True) -> DataFrame:
+        """A table's files, as batch readers see them, as a stream with its declared schema.
 
-    def read(self, name: str) -> DataFrame:
-        """The files delivered for a table, as a stream with its declared schema."""
+        Spark remembers which files it has read, so after an append it reads the new folder, and
+        after a rewrite the whole table. Unless ``paced``, a batch takes all waiting files.
+        """
         reader = self.spark.readStream.schema(self.shop.tables[name].schema)
-        if self._pace.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self._pace.max_files_per_batch)
-        path = self.plain_folder(name)
-        # Only as a glob may the path be a single file, or not exist yet.
-        parent, _, last = path.rpartition("/")
-        return reader.parquet(path if files.is_folder(self.spark, path) else f"{parent}/{{{last}}}")
+        reader = reader.option("maxFileAge", _ANY_AGE)
+        if paced and self.pace.max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.pace.max_files_per_batch)
+        self._streamed.add(name)
+
+        # Only as a glob may the inbox be a single file, or not exist yet.
+        inbox, root = self.shop.inbox(name), f"{self.shop.root}/"
+        rows = reader.parquet(inbox if files.is_folder(self.spark, inbox) else _any_of([inbox]))
+        if absorbed := self.shop.absorbed_files(name):
+            rows = rows.where(~F.col("_metadata.file_name").isin(*absorbed))
+        # A checkpoint's sources are fixed in number, and inherited folders may be in another store.
+        for is_own in (True, False):
+            folders = [one for one in self._stored_folders(name) if one.startswith(root) == is_own]
+            rows = rows.union(reader.parquet(_any_of(folders or [f"{root}{name}/none"])))
+        return rows
 
     def start_output(
         self, empty_tables: Mapping[str, str], prepare: Callable[[Draft], object] | None = None
-    ) -> Dataset:
-        """On the first run, publish the output's starting state. Returns its current state."""
-        output = Dataset.published(self.spark, self._output_dir)
+    ) -> None:
+        """On the first run, publish the output's starting state."""
+        self._empty_tables, output = empty_tables, self.output()
         identity = f"{self.name} over {self.shop.root}"
         if output.version == 0:
-            draft = output.draft(self._output_dir)
-            for name, columns in empty_tables.items():
-                draft.clear(name, StructType.fromDDL(columns))
+            draft = self._emptied(output.draft(output.root))
             if prepare:
                 prepare(draft)
-            return draft.publish(stream=identity, watched=self._watched, batch_id=-1)
-        # Files are recognized by path, so the same rows in another place would count again.
-        if output.notes.get("stream") != identity:
+            draft.publish(stream=identity, generation=0, batch_id=-1)
+        elif output.notes.get("stream") != identity:
+            # Files are recognized by path, so the same rows in another place would count again.
             raise ValueError(f"{output.root} wasn't written by {identity}")
-        return output
+
+    def fixed(self, name: str, choose: Callable[[], Any]) -> Any:
+        """A choice that the state depends on: made once, and kept for as long as the checkpoint."""
+        output = self.output()
+        if name not in (choices := output.notes.get("choices", {})):
+            output = output.draft(output.root).publish(choices=choices | {name: choose()})
+        return output.notes["choices"][name]
 
     def run(
         self,
-        stream: DataFrame,
-        apply_batch: Callable[[DataFrame, Draft], object],
+        build: Callable[[], DataFrame],
+        apply_batch: ApplyBatch,
         mode: str = "append",
+        mirrored: Sequence[str] = (),
     ) -> Dataset:
         """Give ``apply_batch`` each micro-batch and a draft of the output. Returns the last state.
 
         A batch's id is published along with its changes, so one that Spark repeats after a failure
-        is recognized and changes nothing.
+        is recognized and changes nothing. A polling stream is built anew whenever a job publishes
+        other folders for its tables. If one of the ``mirrored`` tables was rewritten, rows may have
+        changed or gone, so the stream starts over, and its first batch replaces the output.
         """
-        version = Dataset.published(self.spark, self._output_dir).version
+        while True:
+            self._follow(mirrored)
+            publishing, outdated = Lock(), Event()
+            with scratch_scope():
+                query = self._start(build(), apply_batch, mode, publishing, outdated)
+                if not self._sources_move_during(query):
+                    return self.output()
+                with publishing:
+                    outdated.set()
+                query.stop()
+
+    def at_rest(self, batch: DataFrame) -> Dataset:
+        """The shop as it is now, for joining to a micro-batch."""
+        return Dataset.open(batch.sparkSession, self.shop.root)
+
+    def _start(
+        self,
+        stream: DataFrame,
+        apply_batch: ApplyBatch,
+        mode: str,
+        publishing: Lock,
+        outdated: Event,
+    ) -> StreamingQuery:
+        latest = self.output()
 
         def commit(batch: DataFrame, batch_id: int) -> None:
-            nonlocal version
-            output = Dataset.published(batch.sparkSession, self._output_dir, version)
+            nonlocal latest
+            output = Dataset.published(batch.sparkSession, latest.root, latest.version)
             if batch_id < output.notes["batch_id"]:
                 raise RuntimeError(f"the stream checkpoint in {output.root} is behind its tables")
             if batch_id == output.notes["batch_id"]:
                 # Spark saves the batch's state only once its rows have been consumed.
                 batch.write.format("noop").mode("append").save()
                 return
-            draft = output.draft(self._output_dir)
+            draft = output.draft(output.root)
+            if batch_id == 0 and output.notes["generation"] > 0:
+                self._emptied(draft)
             # Stateful streams switch adaptive execution off, but the batch's own joins need it.
             adaptive = {"spark.sql.adaptive.enabled": "true"}
             with temporary_settings(batch.sparkSession, adaptive), scratch_scope():
                 apply_batch(batch, draft)
-                _merge_logs(draft, batches=batch_id + 1)
-            version = draft.publish(batch_id=batch_id).version
+            with publishing:
+                if outdated.is_set():
+                    raise InterruptedError("the stream is being restarted")
+                latest = draft.publish(batch_id=batch_id)
 
-        interval = self._pace.poll_interval
+        interval = self.pace.poll_interval
         writer = (
             stream.writeStream.outputMode(mode)
             .foreachBatch(commit)
-            .option("checkpointLocation", f"{self._output_dir}/_stream")
+            .option("checkpointLocation", _checkpoint(latest))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
         settings = {
             key: self.spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()
         }
         with temporary_settings(self.spark, settings):
-            query = writer.start()
-        query.awaitTermination()
-        return Dataset.published(self.spark, self._output_dir)
-
-    def at_rest(self, batch: DataFrame) -> Dataset:
-        """The shop as it is now, for joining to a micro-batch."""
-        return Dataset.open(batch.sparkSession, self.shop.root)
-
-
-def first_deliveries(batch: DataFrame, output: Draft) -> DataFrame:
-    """The rows of a feed's batch that no earlier batch had, each once, however late they are.
-
-    Only the ranges of ``seq`` that the batch touches are read, and only fresh rows are recorded.
-    """
-    delivered = RangedTable(output, DELIVERED, "seq")
-    earlier = delivered.read(ranges_of("seq", batch))
-    fresh = materialize(batch.distinct().join(earlier, "seq", "left_anti"))
-    delivered.add(fresh.select("seq"))
-    return fresh
-
-
-def _merge_logs(output: Draft, batches: int) -> None:
-    """Keep the folders of the tables that every batch appends to few, however long a stream runs.
-
-    Merges carry over like the digits of a counter, so a row is rewritten only once per digit.
-    """
-    count = 1
-    while batches % FOLDERS_PER_MERGE == 0:
-        batches, count = batches // FOLDERS_PER_MERGE, count + FOLDERS_PER_MERGE - 1
-    for name, table in list(output.tables.items()):
-        if not table.key and not is_ranged(table) and len(table.folders) >= count > 1:
-            output.merge_last(name, count)
+            return writer.start()
+
+    def _sources_move_during(self, query: StreamingQuery) -> bool:
+        """Wait until the query ends, or until a polling one should be reading other folders."""
+        started_with = self._sources(sorted(self._streamed))
+        while not query.awaitTermination(_WATCH_SECONDS):
+            # A batch gets to finish first, so that frequent changes can't starve the stream.
+            if self.pace.poll_interval and query.lastProgress and not self.shop.is_latest():
+                self.shop = Dataset.open(self.spark, self.shop.root)
+                if self._sources(sorted(self._streamed)) != started_with:
+                    return True
+        return False
+
+    def _follow(self, mirrored: Sequence[str]) -> None:
+        """Note where the mirrored tables lie, and begin a new generation if one was rewritten."""
+        output, now = self.output(), self._sources(mirrored)
+        if now == (before := output.notes.get("sources", {})):
+            return
+        draft = output.draft(output.root)
+        if any(
+            old["absorbed"] != now[name]["absorbed"]
+            or not set(old["folders"]) <= set(now[name]["folders"])
+            for name, old in before.items()
+        ):
+            draft.notes.update(generation=output.notes["generation"] + 1, batch_id=-1, choices={})
+            if not any(self.shop.tables[name].folders for name in mirrored):
+                self._emptied(draft)
+        draft.publish(sources=now)
+
+    def _sources(self, names: Sequence[str]) -> dict[str, dict]:
+        def absorbed(name: str) -> str:
+            return sha256("/".join(self.shop.absorbed_files(name)).encode()).hexdigest()
+
+        return {n: {"folders": self._stored_folders(n), "absorbed": absorbed(n)} for n in names}
+
+    def _stored_folders(self, name: str) -> list[str]:
+        inbox = self.shop.inbox(name)
+        return [folder for folder in self.shop.tables[name].folders if not folder.startswith(inbox)]
+
+    def _emptied(self, draft: Draft) -> Draft:
+        for name, columns in self._empty_tables.items():
+            draft.clear(name, StructType.fromDDL(columns))
+        return draft
+
+
+def read_state(output: Dataset, operator: str, **options: str) -> DataFrame | None:
+    """An operator's state after a stream's last finished batch, or ``None`` before the first."""
+    spark, checkpoint = output.spark, _checkpoint(output)
+    if not files.last_name(spark, f"{checkpoint}/commits/[0-9]*"):
+        return None
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    number = operators.where(F.col("operatorName") == operator).first().operatorId
+    return spark.read.load(checkpoint, "statestore", operatorId=number, **options)
+
+
+def _checkpoint(output: Dataset) -> str:
+    return f"{output.root}/_stream/{output.notes['generation']}"
+
+
+def _any_of(paths: Sequence[str]) -> str:
+    """A glob that matches exactly these paths."""
+    if len({urlsplit(path)[:2] for path in paths}) > 1:
+        raise ValueError(f"a table with folders in so many stores can't be streamed: {paths}")
+    parent = commonprefix(paths).rpartition("/")[0]
+    choices = (path.removeprefix(f"{parent}/").replace(",", r"\,") for path in paths)
+    return f"{parent}/{{{','.join(choices)}}}"

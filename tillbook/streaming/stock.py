@@ -6,44 +6,29 @@ from pyspark.sql import functions as F
 from tillbook.functions.calendar import utc_day
 from tillbook.functions.rules import breaks_a_rule
 from tillbook.functions.terms import is_inbound, stock_change, units_where
-from tillbook.operators.balances import guarded_balances
-from tillbook.operators.groups import rows_concerned
-from tillbook.operators.lookup import join_lookup
-from tillbook.plans.stock import BOOKED
+from tillbook.plans.outcomes import APPLIED, OUT_OF_STOCK, is_applied
 from tillbook.schema import MOVEMENT_FEED
 from tillbook.sources.dataset import Dataset, Draft
-from tillbook.sources.literal import literal_rows
-from tillbook.sources.scratch import materialize
-from tillbook.streaming.runner import DELIVERED, Pace, StreamJob, first_deliveries
+from tillbook.sources.partitions import Ranges, upsert_rows
+from tillbook.sources.scratch import materialize, materialize_counting
+from tillbook.streaming.balances import GUARDED_BALANCE
+from tillbook.streaming.keyed import current_values, fold_by_key, with_settled_outcome
+from tillbook.streaming.runner import Pace, StreamJob
 
 DECISIONS = "stock_decisions"
-LEVELS = "stock_levels"
 DAILY_FLOW = "daily_stock_flow"
 
+# A batch touches most products but few days, so the flow is partitioned by runs of eight days.
+_FLOW_PARTITIONS = Ranges("day", bits=3)
 
-def current_stock(products: DataFrame, output: Dataset) -> DataFrame:
-    """Every product's ``stock`` as of a state of ``stream_stock_levels``' output."""
-    stored = products.select("id", "stock").toDF("product_id", "stored")
-    stock = F.coalesce("stock", "stored").alias("stock")
-    return stored.join(output[LEVELS], "product_id", "left").select("product_id", stock)
-
-
-def decide_movements(movements: DataFrame, stock: DataFrame) -> DataFrame:
-    """Accept or reject each movement in ``seq`` order, starting from each product's ``stock``.
 
-    That stock already includes the movements whose ``movement_id`` is at most ``booked_through``.
-    """
-    requests = materialize(join_lookup(movements, stock, "product_id", "seq", "left"))
-    is_valid = ~breaks_a_rule(MOVEMENT_FEED) & F.col("stock").isNotNull()
-    change = F.when(F.col("movement_id") <= F.col("booked_through"), 0).otherwise(stock_change())
-    changes = requests.where(is_valid).select("product_id", "seq", change, "stock")
-    decided = guarded_balances(changes.toDF("account", "seq", "change", "opening"))
-    invalid = requests.where(~is_valid).select("seq", "product_id", F.lit(False), F.lit(None))
-    return (
-        decided.select("seq", "account", "accepted", "balance")
-        .union(invalid)
-        .toDF("seq", "product_id", "accepted", "stock_after")
-    )
+def current_stock(products: DataFrame, output: Dataset) -> DataFrame:
+    """Every product's ``stock`` in the state of ``stream_stock_levels``, or else as stored."""
+    stock = products.selectExpr("id AS product_id", "bigint(stock) AS stock")
+    if (balances := current_values(output)) is None:
+        return stock
+    both = stock.join(balances.toDF("product_id", "balance"), "product_id", "full")
+    return both.selectExpr("product_id", "coalesce(balance, stock) AS stock")
 
 
 def stream_stock_levels(
@@ -51,35 +36,28 @@ def stream_stock_levels(
 ) -> DataFrame:
     """Keep stock current as movements arrive, and return the decision on each.
 
-    A withdrawal beyond the stock is rejected, changes nothing and doesn't hold up later rows.
-    Invalid rows are rejected without a balance. Each batch is decided in ``seq`` order, so a row
-    that misses its batch meets the stock as it is when it arrives. A row that a job had booked
-    before the stream took over its product is accepted without being counted again.
+    A product starts at the stock that it is stored with when the stream first sees it, and its
+    balance is kept in Spark's state from then on, where ``current_stock`` reads it. A withdrawal
+    beyond the stock is rejected, changes nothing and doesn't hold up later rows. Invalid rows are
+    rejected without a balance. Each batch is decided in ``seq`` order, so a row that misses its
+    batch meets the stock as it is when it arrives. A row that a job had decided before the stream
+    took over its product keeps that decision and isn't counted again.
     """
     job = StreamJob("stock_levels", spark, data_dir, output_dir, pace)
-    feed = job.read("movement_feed")
-    job.start_output(
-        {
-            DECISIONS: "seq long, product_id long, accepted boolean, stock_after long",
-            LEVELS: "product_id long, stock long, booked_through long",
-            DELIVERED: "seq long",
-        }
-    )
 
-    def apply_batch(batch: DataFrame, output: Draft) -> None:
-        shop, movements = job.at_rest(batch), first_deliveries(batch, output)
-        booked = _booked(shop)
-        stock = materialize(_opening_levels(shop, output, movements))
-        movements = movements.join(rows_concerned(booked, movements, ["seq"]), "seq", "left")
-        decisions = output.append(DECISIONS, decide_movements(movements, stock))
-        closing = (
-            decisions.where(F.col("stock_after").isNotNull())
-            .groupBy("product_id")
-            .agg(F.max_by("stock_after", "seq").alias("stock"))
+    def decisions() -> DataFrame:
+        products = job.read("products", paced=False).where(F.isnotnull("stock"))
+        seeds = products.selectExpr("id AS key", "bigint(stock) AS value")
+        is_valid = F.col("is_known") & F.col("outcome").isin(APPLIED, OUT_OF_STOCK)
+        return fold_by_key(_stock_changes(job), seeds, GUARDED_BALANCE, pace.chunk_bits).select(
+            "seq",
+            F.when(F.col("has_product"), F.col("key")).alias("product_id"),
+            (is_valid & is_applied() & F.expr("after = before + value")).alias("accepted"),
+            F.when(is_valid, F.col("after")).alias("stock_after"),
         )
-        output.upsert(LEVELS, closing.join(stock.drop("stock"), "product_id"), ["product_id"])
 
-    return job.run(feed, apply_batch)[DECISIONS]
+    job.start_output({DECISIONS: "seq long, product_id long, accepted boolean, stock_after long"})
+    return job.run(decisions, lambda batch, output: output.append(DECISIONS, batch))[DECISIONS]
 
 
 def stream_daily_stock_flow(
@@ -90,39 +68,51 @@ def stream_daily_stock_flow(
     Rows may come in any order, however late and however often.
     """
     job = StreamJob("daily_stock_flow", spark, data_dir, output_dir, pace)
-    flows = (
-        job.read("movement_feed")
-        .where(~breaks_a_rule(MOVEMENT_FEED))
-        .select("seq", "product_id", utc_day("moved_at").alias("day"), "kind", "quantity")
-        .dropDuplicates(["seq"])
-        .groupBy("product_id", "day")
-        .agg(
-            F.count_if(is_inbound()).alias("movements_in"),
-            F.count_if(~is_inbound()).alias("movements_out"),
-            units_where(is_inbound()).alias("units_in"),
-            units_where(~is_inbound()).alias("units_out"),
+
+    def flows() -> DataFrame:
+        return (
+            job.read("movement_feed")
+            .where(~breaks_a_rule(MOVEMENT_FEED))
+            .select("seq", "product_id", utc_day("moved_at").alias("day"), "kind", "quantity")
+            .dropDuplicates(["seq"])
+            .groupBy("product_id", "day")
+            .agg(
+                F.count_if(is_inbound()).alias("movements_in"),
+                F.count_if(~is_inbound()).alias("movements_out"),
+                units_where(is_inbound()).alias("units_in"),
+                units_where(~is_inbound()).alias("units_out"),
+            )
         )
-    )
-    job.start_output({DAILY_FLOW: flows.schema.toDDL()})
 
-    def apply_batch(changed_days: DataFrame, output: Draft) -> None:
-        output.upsert(DAILY_FLOW, changed_days, ["product_id", "day"])
+    def apply_batch(changed: DataFrame, output: Draft) -> None:
+        keys = ["product_id", "day"]
+        upsert_rows(output, DAILY_FLOW, materialize(changed), keys, _FLOW_PARTITIONS)
 
+    job.start_output({DAILY_FLOW: flows().schema.toDDL()})
     return job.run(flows, apply_batch, "update")[DAILY_FLOW]
 
 
-def _booked(shop: Dataset) -> DataFrame:
-    if BOOKED in shop:
-        return shop[BOOKED]
-    return literal_rows(shop.spark, [], "seq long, movement_id long")
+def _stock_changes(job: StreamJob) -> DataFrame:
+    """Every feed row as an event. Those that are invalid or already decided change nothing."""
+    movements = with_settled_outcome(job, MOVEMENT_FEED).where(F.isnotnull("seq"))
+    movements = movements.withColumn("key", F.coalesce("product_id", "seq"))
+    settled = F.coalesce("outcome", F.when(breaks_a_rule(MOVEMENT_FEED), "invalid"))
+    return _with_debts(job, movements).select(
+        "key",
+        "seq",
+        F.when(settled.isNull(), stock_change()).otherwise(0).alias("value"),
+        F.lit(0).cast("long").alias("certain"),
+        F.isnull("debt").alias("mergeable"),
+        F.isnotnull("product_id").alias("has_product"),
+        F.coalesce(settled, F.lit(APPLIED)).alias("outcome"),
+    )
 
 
-def _opening_levels(shop: Dataset, output: Dataset, movements: DataFrame) -> DataFrame:
-    """The levels of a batch's products. One that is new to the stream starts as it is stored."""
-    last_booked = _booked(shop).agg(F.max("movement_id")).first()[0]
-    stored = shop["products"].select("id", "stock", F.lit(last_booked).cast("long"))
-    stored, moved = (
-        rows_concerned(rows, movements, ["product_id"])
-        for rows in (stored.toDF(*output[LEVELS].columns), output[LEVELS])
-    )
-    return moved.unionByName(stored.join(moved, "product_id", "left_anti"))
+def _with_debts(job: StreamJob, movements: DataFrame) -> DataFrame:
+    """Stock that is stored below zero refuses every withdrawal, so its rows can't be merged."""
+    if job.shop.exists("products"):
+        owing = current_stock(job.shop["products"], job.output()).where(F.col("stock") < 0)
+        debts, count = materialize_counting(owing.toDF("key", "debt"))
+        if count:
+            return movements.join(debts, "key", "left")
+    return movements.withColumn("debt", F.lit(None))
