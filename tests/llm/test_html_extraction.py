@@ -122,6 +122,63 @@ def test_a_deep_mark_covers_all_that_is_left_open_inside_it(unclosed):
     assert alone(page) == "T\none\ntwo"
 
 
+LONG, SHORT = prose(1, 200), prose(2, 30)
+SECTIONS = ("intro", "discussion", "side-effects", "binary-search", "cookies")
+
+
+@pytest.mark.parametrize(
+    ("page", "blocks"),
+    [
+        ("<form><nav>Home</nav><h1>T</h1><p>Brief.</p></form>", ["T", "Brief."]),
+        (f"<form><div><p>{SHORT}</p></div></form>", [SHORT]),
+        (f"<div>{LONG}</div><div>{SHORT}</div>", [LONG, SHORT]),
+        (f"<h1>T</h1><div><p>{LONG}</div><div class=note>{SHORT}</div>", ["T", LONG, SHORT]),
+        (
+            "<article>" + "".join(f"<section id={n}><p>On {n}</section>" for n in SECTIONS),
+            [f"On {n}" for n in SECTIONS],
+        ),
+        (
+            f"""<form><div class="content-sidebar-wrap"><main><article><h2>T</h2><p>{SHORT}
+            </article></main><div class=sidebar><p>{LONG}</div></div></form>""",
+            ["T", SHORT],
+        ),
+        (
+            "<article><h1>T</h1><ul><li><a href=t>Top</a></ul><p>one<ul><li><a href=x>Book</a></ul>"
+            "<p>two<ul><li><a href=y>Next</a></ul>",
+            ["T", "one", "Book", "two"],
+        ),
+        (f"<div><p>{SHORT}</div><div id=comments><article>{LONG}</article></div>", [SHORT]),
+        (f"<h1>T</h1><p>one<div id=main-sidebar>{LONG}</div><form>{LONG}</form>", ["T", "one"]),
+        (f"<div><h1>T</h1><p>one</div><div class=side><p>{LONG}</div>", ["T", "one"]),
+    ],
+    ids="form bare_form closing note ids wrapped links comments boxes side".split(),
+)
+def test_the_whole_article_stays_however_it_is_named_or_wrapped(page, blocks):
+    assert alone(page).split("\n") == blocks
+
+
+def test_two_pages_are_enough_to_tell_a_template():
+    wrapper = infer_wrapper([anonymous(1), anonymous(2)])
+    assert main_text(anonymous(2), wrapper).split("\n") == article(2)
+
+
+def test_names_that_differ_on_every_page_do_not_grow_the_wrapper():
+    def page(n):
+        slugs = [prose(n + k, 3).replace(" ", "-") for k in (0, 10**4, 10**5, 10**6, 10**7)]
+        title, *paragraphs = article(n)
+        body = (f"<section id={s}><p id=p-{s}>{t}</section>" for s, t in zip(slugs, paragraphs))
+        return f"<nav>Home</nav><article class=post id={slugs[0]}><h1>{title}</h1>{''.join(body)}"
+
+    wrapper = infer_wrapper([page(n) for n in range(800)])
+    assert len(str(wrapper)) < 2_000 and "<article.post>" in str(wrapper)
+    assert all(main_text(page(n), wrapper).split("\n") == article(n) for n in range(790, 810))
+
+
+def test_groups_of_any_length_fold():
+    group = "".join(f"<div class={name}>x</div>" for name in "abacdefgh")
+    assert str(infer_wrapper([group * 2, group * 3])) == f"({infer_wrapper([group])})+"
+
+
 TAGS = "div p ul li h1 article nav td table a span b".split()
 SOUP = [
     *(f"<{t}>" for t in TAGS),
@@ -165,11 +222,11 @@ def test_a_rare_layout_of_a_hot_host_is_learned(spark):
 
 
 def test_every_shape_reaches_the_wrapper_however_pages_are_partitioned(spark):
-    names = [f"x{a}{b}" for a in "abcdefghijkl" for b in "abcdefghijkl"]
-    rows = [(None, "//hot.example", f"<div class={name}>{name}</div>") for name in names]
+    names = [f"x-{a}{b}" for a in "abcdefghijkl" for b in "abcdefghijkl"]
+    rows = [(None, "//hot.example", f"<{name}>{name}</{name}>") for name in names]
     pages = documents(spark, rows, PAGES)
     [found] = records(infer_wrappers(pages))
-    assert sorted(re.findall(r"div\.(\w+)", found["expression"])) == names
+    assert sorted(re.findall(r"<(x-\w+)", found["expression"])) == names
     assert records(infer_wrappers(pages.repartition(5))) == [found]
 
 

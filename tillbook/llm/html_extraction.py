@@ -5,6 +5,9 @@ text recurs from page to page, as a template's does, and how much of a page's ow
 hold. Every page is then aligned with its host's wrapper, and the slots of the part that holds the
 page's own text are the article. A page that doesn't fit the wrapper extends it for itself, so
 unusual pages lose nothing.
+
+Markup also says what surrounds an article. Such an element goes unless the article lies inside it.
+Where a name may as well be a section's subject, the slots decide: the page's own prose stays.
 """
 
 import json
@@ -23,9 +26,12 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from tillbook.llm.tasks import CHUNK_BYTES, chunks, map_batches, map_groups
 from tillbook.llm.text import utf8
 from tillbook.llm.wrappers import (
+    BY_READERS,
     GROUP,
     LANDMARKS,
     LINKS,
+    MAY_SURROUND,
+    MAY_WRAP,
     PROSE,
     PROSE_TAGS,
     TEXT,
@@ -33,7 +39,7 @@ from tillbook.llm.wrappers import (
     Pattern,
     generalise,
     generalise_all,
-    is_marked,
+    marks,
     page_pattern,
 )
 from tillbook.operators.groups import union_all
@@ -44,9 +50,8 @@ _ARTICLE = re.compile("article|entry|post|story")
 _TABLE_PARTS = frozenset("caption thead tbody tfoot tr th td".split())
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
 
-_MIN_PAGES_TO_JUDGE = 3
+_MIN_PAGES_TO_JUDGE = 2
 _TEMPLATE_SHARE = 0.6
-_MIN_ARTICLE_CHARACTERS = 200
 
 # How much text counts towards being the article: if it is a template's, in a list of records such
 # as comments or teasers, or under a headline.
@@ -145,10 +150,14 @@ def infer_wrapper(htmls: Sequence[str]) -> Pattern:
 
 def main_text(html: str, wrapper: Pattern) -> str:
     """One page's article, by its host's wrapper."""
-    [page] = _regions(generalise(wrapper, page_pattern(html)), is_root=True)
-    article = _find_article(page)
+    article = _find_article(_without_surroundings(generalise(wrapper, page_pattern(html))))
     is_mostly_own = sum(part.own for part in article) > sum(part.length for part in article) / 2
     blocks = [block for part in article for block in _content(part, is_mostly_own)]
+    if lists := [block for part in article for block in _listed_links(part)]:
+        titles = {block for part in article for h1 in _headlines(part) for block in _content(h1)}
+        numbers = [block.number for block in blocks if block not in titles] or [0]
+        first, last = min(numbers), max(numbers)
+        blocks = {*blocks, *(block for block in lists if first < block.number < last)}
     return "\n".join(block.text for block in sorted(blocks))
 
 
@@ -249,9 +258,13 @@ def _judged(merged: str, counts: Iterable[Mapping[str, int]], page_count: int) -
     return wrapper
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Region:
-    """What one page has in an element of the wrapper. ``own`` is neither template nor link."""
+    """What one page has in an element of the wrapper.
+
+    ``own`` is the text that is neither template nor link, and ``body`` that of it outside
+    headlines.
+    """
 
     tag: str
     parts: list["_Region"] = field(default_factory=list)
@@ -259,44 +272,115 @@ class _Region:
     length: int = 0
     linked: int = 0
     own: int = 0
+    body: int = 0
     weight: float = 0.0
+    is_template: bool = False
+    label: str = ""
     has_headline: bool = False
     has_landmark: bool = False
+    has_records: bool = False
+
+    @property
+    def is_titled(self) -> bool:
+        return self.has_headline or self.has_landmark
 
     @property
     def claim(self) -> float:
-        return self.weight * (_HEADLINE_WEIGHT if self.has_headline or self.has_landmark else 1)
-
-
-def _regions(pattern: Pattern, in_landmark: bool = False, is_root: bool = False) -> list[_Region]:
-    """The pattern's text on this page, without what is marked as surrounding the article."""
-    if pattern.blocks:
-        length, linked = _length(pattern.blocks), sum(block.linked for block in pattern.blocks)
-        own = 0 if (pattern.recurs or 0) >= _TEMPLATE_SHARE else length - linked
-        weight = pattern.usual + max(own, _TEMPLATE_WEIGHT * (length - linked))
-        return [_Region(pattern.label, [], pattern.blocks, length, linked, own, weight)]
-
-    tag = pattern.tag
-    is_landmark = tag in LANDMARKS
-    parts = [each for part in pattern.parts for each in _regions(part, in_landmark or is_landmark)]
-    if not is_root and (not parts or tag in (PROSE, GROUP)):
-        return parts
-    region = _Region(tag, parts, has_landmark=is_landmark)
+        return self.weight * (_HEADLINE_WEIGHT if self.is_titled else 1)
+
+    @property
+    def is_own_text(self) -> bool:
+        return 2 * self.own > self.length and not self.has_records
+
+
+# A marked element's region, and the marked elements from the page down to it.
+_SetAside = tuple[_Region, tuple[Pattern, ...]]
+
+
+def _without_surroundings(aligned: Pattern) -> _Region:
+    """The page without its marked elements, but for those around the article."""
+    reader = _RegionReader()
+    page = reader.page(aligned)
+    if holders := [each for each in reader.set_aside if _holds_article(*each, page)]:
+        _, marked = max(holders, key=lambda each: each[0].claim)
+        return _RegionReader(set(map(id, marked))).page(aligned)
+    return page
+
+
+def _holds_article(region: _Region, marked: tuple[Pattern, ...], rest: _Region) -> bool:
+    """Whether a marked element is more like an article than the ``rest`` of the page."""
+    by_readers = any(BY_READERS in marks(pattern.label) for pattern in marked)
+    if not region.body or by_readers and not region.has_headline:
+        return False
+    if not all(MAY_WRAP in marks(pattern.label) for pattern in marked):
+        return region.is_titled and not rest.is_titled and region.weight > rest.weight
+    signs, rival_signs = ((each.has_landmark, each.has_headline) for each in (region, rest))
+    is_rival = (region.is_titled or region.tag == "form") and signs >= rival_signs
+    return not rest.body or is_rival and region.claim > rest.claim
+
+
+@dataclass
+class _RegionReader:
+    """Finds a page's text in the wrapper. Marked elements are set aside unless ``spared``."""
+
+    spared: set[int] = field(default_factory=set)
+    set_aside: list[_SetAside] = field(default_factory=list)
+
+    def page(self, aligned: Pattern) -> _Region:
+        return _summed(aligned, self._regions(aligned, None, ()), None)
+
+    def _regions(self, pattern: Pattern, landmark: str | None, marked: tuple) -> list[_Region]:
+        if pattern.blocks:
+            return [_slot_region(pattern)]
+        tag, is_marked = pattern.tag, marks(pattern.label) and id(pattern) not in self.spared
+        inner = tag if tag in LANDMARKS else landmark
+        marked = (*marked, pattern) if is_marked else marked
+        parts = [each for part in pattern.parts for each in self._regions(part, inner, marked)]
+        if not parts or tag in (PROSE, GROUP):
+            return parts
+        region = _summed(pattern, parts, inner)
+        if not is_marked:
+            region.label = region.label.partition(".!")[0]
+            return [region] if region.parts else []
+
+        self.set_aside.append((region, marked))
+        if MAY_SURROUND in marks(pattern.label):
+            return [region] if region.is_own_text and not region.has_landmark else []
+        is_own_header = "header" in pattern.label and (landmark or _ARTICLE.search(pattern.label))
+        return list(_headlines(region)) if is_own_header else []
+
+
+def _slot_region(slot: Pattern) -> _Region:
+    length, linked = _length(slot.blocks), sum(block.linked for block in slot.blocks)
+    is_template = (slot.recurs or 0) >= _TEMPLATE_SHARE
+    own = 0 if is_template else length - linked
+    weight = slot.usual + max(own, _TEMPLATE_WEIGHT * (length - linked))
+    return _Region(slot.label, [], slot.blocks, length, linked, own, own, weight, is_template)
+
+
+def _summed(pattern: Pattern, parts: list[_Region], landmark: str | None) -> _Region:
+    """An element's region. Parts with a doubtful name stay only in the midst of an article."""
+    tag, certain = pattern.tag, [part for part in parts if MAY_SURROUND not in part.label]
+    if len(certain) < len(parts) and landmark != "article" and not _is_running_text(certain):
+        parts = certain
+    region = _Region(tag, parts, label=pattern.label, has_landmark=tag in LANDMARKS)
     for part in parts:
         region.length += part.length
         region.linked += part.linked
         region.own += part.own
+        region.body += part.body * (tag != "h1")
         region.weight += part.weight
-        region.has_headline |= part.has_headline or tag == "h1" and (in_landmark or part.own > 0)
+        region.has_headline |= part.has_headline or tag == "h1" and bool(landmark or part.own)
         region.has_landmark |= part.has_landmark
+        region.has_records |= part.has_records
     if pattern.repeated and tag == "div" and len(parts) > 1 and not region.has_headline:
         region.weight *= _RECORD_WEIGHT
+        region.has_records = True
+    return region
 
-    holds_article = region.has_headline and region.own >= _MIN_ARTICLE_CHARACTERS
-    if holds_article or not is_marked(pattern.label):
-        return [region]
-    is_own_header = "header" in pattern.label and (in_landmark or _ARTICLE.search(pattern.label))
-    return list(_headlines(region)) if is_own_header else []
+
+def _is_running_text(parts: list[_Region]) -> bool:
+    return any(part.tag in ("h1", "p", "section") and part.own for part in parts)
 
 
 def _find_article(region: _Region) -> list[_Region]:
@@ -304,8 +388,8 @@ def _find_article(region: _Region) -> list[_Region]:
     while region.tag != "article" and region.parts:
         best = max(region.parts, key=lambda p: (p.has_landmark and p.has_headline, p.claim))
         others = sum(part.claim for part in region.parts) - best.claim
-        has_paragraphs = any(part.tag == "p" and part.own for part in region.parts)
-        is_inside = region.has_headline or has_paragraphs and not best.has_landmark
+        goes_on = any(p.tag == "p" and p.own or _continues(p, best) for p in region.parts)
+        is_inside = region.has_headline or goes_on and not best.has_landmark
         is_only_landmark = best.has_landmark and sum(p.has_landmark for p in region.parts) == 1
         is_clear = is_only_landmark or best.claim >= 2 * others
         if best.tag in PROSE_TAGS or is_inside and not best.has_headline or not is_clear:
@@ -314,18 +398,25 @@ def _find_article(region: _Region) -> list[_Region]:
     return region.parts
 
 
+def _continues(part: _Region, best: _Region) -> bool:
+    """Whether a part is more of the page's own text, in a box of the same kind."""
+    return part is not best and part.label == best.label and part.is_own_text and not best.is_titled
+
+
 def _trimmed(parts: list[_Region], best: _Region) -> list[_Region]:
     def belongs(part: _Region) -> bool:
         is_own_prose = part.tag in PROSE_TAGS and (part.own > 0 or best.own == 0)
-        return is_own_prose or part.has_headline or part.weight >= best.weight / 3
+        goes_on = is_running_text and part.is_own_text or _continues(part, best)
+        return is_own_prose or goes_on or part.has_headline or part.weight >= best.weight / 3
 
+    is_running_text = _is_running_text(parts) and not best.is_titled
     heavy = [index for index, part in enumerate(parts) if belongs(part)]
     headlines = [index for index in heavy if parts[index].has_headline]
     first = min(headlines[0], parts.index(best)) if headlines else heavy[0]
     return parts[first : heavy[-1] + 1] if best.weight else []
 
 
-def _content(region: _Region, drop_template: bool) -> Iterator[Block]:
+def _content(region: _Region, drop_template: bool = False) -> Iterator[Block]:
     """The blocks, without the lists of links and the template's boxes inside the article."""
     is_box = region.tag not in PROSE_TAGS and region.tag not in _TABLE_PARTS
     is_menu = (is_box or region.tag in ("ul", "ol")) and 2 * region.linked > region.length
@@ -335,6 +426,14 @@ def _content(region: _Region, drop_template: bool) -> Iterator[Block]:
             yield from _content(part, drop_template)
 
 
+def _listed_links(region: _Region, in_list: bool = False) -> Iterator[Block]:
+    """What lists hold, but for the template's. Between two paragraphs, such links are no menu."""
+    if in_list and not region.is_template:
+        yield from region.blocks
+    for part in region.parts if in_list or region.linked else ():
+        yield from _listed_links(part, in_list or region.tag in ("ul", "ol"))
+
+
 def _headlines(region: _Region) -> Iterator[_Region]:
     if region.tag == "h1":
         yield region

@@ -3,7 +3,7 @@
 A page is itself such an expression: nested tags with a slot for each block of text. Two expressions
 are generalised by walking their token streams side by side. Where the tags stop matching, the
 mismatch is first explained as a repeated group, and what is left over as optional. Different text
-in the same place simply shares a slot.
+in the same place simply shares a slot, and so do class names and ids that vary from page to page.
 """
 
 import re
@@ -13,6 +13,7 @@ from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
 from functools import lru_cache
 from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 from tillbook.llm.markup import BLOCK_TAGS, VOID_TAGS, Token, attributes, one_line, tokens
@@ -37,8 +38,20 @@ _SURROUNDINGS = frozenset(
     form search login signup subscribe newsletter
     comment comments reply replies respond discussion""".split()
 )
+# Those of them that may just as well name an article's subject, and those that mean its readers.
+_AMBIGUOUS = frozenset("side search discussion foot".split())
+_BY_READERS = frozenset("comment comments reply replies respond".split())
+# Words that name a layout's boxes: those that may hold the article, and others.
+_WRAPPING = frozenset("form wrap wrapper container content layout page".split())
+_LAYOUT = _WRAPPING | set(
+    "area bar block bottom box inner left list main primary right secondary site slot top".split()
+)
+
+# What an element's names say of it. Its label ends with these, whichever names a wrapper keeps.
+SURROUNDS, MAY_SURROUND, BY_READERS, MAY_WRAP = "!surrounds", "!hint", "!readers", "!wraps"
+
 # Classes that describe the page, such as ``has-sidebar``, rather than name the element.
-_DESCRIPTIVE = re.compile(r"\.(has|with|no|tag|category)[-_][^.]*")
+_DESCRIPTIVE = re.compile(r"(?<!\S)(has|with|no|tag|category)[-_]\S*")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # A start tag on the left ends the open elements on the right. Every block ends a paragraph.
@@ -59,7 +72,11 @@ _MUTED = re.compile(
 
 # Patterns are walked recursively, so wrappers between a page's outer and inner levels are left out.
 _OUTER_LEVELS, _INNER_LEVELS = 64, 32
-_LONGEST_SQUARE = 4
+
+# Where running text has more labels than this for one tag, they name its parts, not their styles.
+_STYLES_PER_TAG = 8
+
+_SQUARE = re.compile(r"(.+?)\1+", re.DOTALL)
 
 
 class Block(NamedTuple):
@@ -124,7 +141,7 @@ def page_pattern(html: str, page: int = 0) -> Pattern:
 
 
 def generalise(one: Pattern, other: Pattern) -> Pattern:
-    """An expression that matches whatever two equally labelled ones match. Neither is changed."""
+    """An expression that matches whatever two of the same tag match. Neither is changed."""
     if one.label == PROSE:
         return replace(_prose_group([one, other]), optional=one.optional or other.optional)
     if len(one.parts) == len(other.parts) and all(map(_alike, one.parts, other.parts)):
@@ -132,7 +149,7 @@ def generalise(one: Pattern, other: Pattern) -> Pattern:
     else:
         parts = list(_aligned(_with_repeats(one.parts), _with_repeats(other.parts)))
     return Pattern(
-        one.label,
+        one.label if one.label == other.label else _common_label(one.label, other.label),
         parts,
         one.optional or other.optional,
         one.repeated or other.repeated,
@@ -151,10 +168,21 @@ def generalise_all(patterns: Sequence[Pattern]) -> Pattern:
 
 
 @lru_cache(maxsize=2**12)
-def is_marked(label: str) -> bool:
-    """Whether a label names something that surrounds an article."""
-    names = _NAME_PARTS.findall(_DESCRIPTIVE.sub("", label))
-    return not _SURROUNDINGS.isdisjoint(map(str.lower, names))
+def marks(label: str) -> frozenset[str]:
+    return frozenset(name for name in label.split(".") if name.startswith("!"))
+
+
+def _common_label(one: str, other: str) -> str:
+    return ".".join(name for name in one.split(".") if name in other.split("."))
+
+
+def _skeleton(pattern: Pattern) -> tuple:
+    """What identifies an element whose names vary: its marks and the tags that it starts with."""
+    tags = [marks(pattern.label), pattern.tag]
+    while pattern.parts and pattern.tag not in PROSE_TAGS - {PROSE}:
+        pattern = pattern.parts[0]
+        tags += [pattern.tag] * (pattern.label not in (PROSE, GROUP))
+    return tuple(tags)
 
 
 def _opening(pattern: Pattern) -> tuple[str, ...]:
@@ -171,15 +199,16 @@ def _alike(one: Pattern, other: Pattern) -> bool:
     return one.label == other.label and _opening(one) == _opening(other)
 
 
-def _aligned(ones: list[Pattern], others: list[Pattern], strict: bool = True) -> Iterator[Pattern]:
-    """Pair parts that are alike, then those with equal labels. The others become optional."""
-    keys = [[_opening(part) if strict else part.label for part in side] for side in (ones, others)]
+def _aligned(ones: list[Pattern], others: list[Pattern], attempt: int = 0) -> Iterator[Pattern]:
+    """Pair parts that are alike, then by label, then by skeleton. The others become optional."""
+    identities = _opening, attrgetter("label"), _skeleton
+    keys = [list(map(identities[attempt], side)) for side in (ones, others)]
     for outcome, *bounds in SequenceMatcher(None, *keys).get_opcodes():
         left, right = ones[bounds[0] : bounds[1]], others[bounds[2] : bounds[3]]
         if outcome == "equal":
             yield from map(generalise, left, right)
-        elif outcome == "replace" and strict:
-            yield from _aligned(left, right, strict=False)
+        elif outcome == "replace" and attempt + 1 < len(identities):
+            yield from _aligned(left, right, attempt + 1)
         else:
             yield from (replace(part, optional=True) for part in left + right)
 
@@ -193,10 +222,12 @@ def _with_repeats(parts: list[Pattern]) -> list[Pattern]:
 
 def _prose_group(run: list[Pattern]) -> Pattern:
     """Paragraphs, headings and lists in any order, written without a union as ``(a? b?)+``."""
-    by_label: dict[str, list[Pattern]] = {}
-    for part in run:
-        for member in part.parts if part.label == PROSE else [part]:
-            by_label.setdefault(member.label, []).append(member)
+    members = [member for part in run for member in (part.parts if part.label == PROSE else [part])]
+    labels = Counter(tag for tag, _ in {(member.tag, member.label) for member in members})
+    by_label: dict[object, list[Pattern]] = {}
+    for member in members:
+        names = marks(member.label) if labels[member.tag] > _STYLES_PER_TAG else member.label
+        by_label.setdefault((member.tag, names), []).append(member)
     is_mixed = len(by_label) > 1
     members = [replace(generalise_all(same), optional=is_mixed) for same in by_label.values()]
     return Pattern(PROSE, members, all(part.optional for part in run), repeated=True)
@@ -204,17 +235,15 @@ def _prose_group(run: list[Pattern]) -> Pattern:
 
 def _with_squares(parts: list[Pattern]) -> list[Pattern]:
     """Turn each sequence that is followed by copies of itself into one repeated group."""
-    keys, folded, start = [_opening(part) for part in parts], [], 0
+    letters: dict[tuple, str] = {}
+    spelled = "".join(letters.setdefault(_opening(part), chr(len(letters))) for part in parts)
+    last_places, folded, start = {letter: at for at, letter in enumerate(spelled)}, [], 0
     while start < len(parts):
-        for size in range(1, _LONGEST_SQUARE + 1):
-            end = start + size
-            while keys[end : end + size] == keys[start : start + size]:
-                end += size
-            if end > start + size:
-                members = [generalise_all(parts[start + n : end : size]) for n in range(size)]
-                square = members[0] if size == 1 else Pattern(GROUP, members)
-                folded.append(replace(square, repeated=True))
-                break
+        if last_places[spelled[start]] > start and (found := _SQUARE.match(spelled, start)):
+            size, end = len(found[1]), found.end()
+            members = [generalise_all(parts[start + n : end : size]) for n in range(size)]
+            square = members[0] if size == 1 else Pattern(GROUP, members)
+            folded.append(replace(square, repeated=True))
         else:
             folded.append(parts[start])
             end = start + 1
@@ -224,14 +253,31 @@ def _with_squares(parts: list[Pattern]) -> list[Pattern]:
 
 @lru_cache(maxsize=2**12)
 def _label(name: str, rest: str) -> str:
-    """The tag with its classes, id and role, but no digits or heading anchors: those vary."""
+    """The tag, its classes, id, role and marks, but no digits or heading anchors: those vary."""
     given = attributes(rest)
     if re.fullmatch("h[1-6]", name):
         given.pop("id", None)
-    names = " ".join(given.get(attribute, "") for attribute in ("class", "id", "role"))
+    names, own_id = f"{given.get('class', '')} {given.get('role', '')}", given.get("id", "")
     if "hidden" in given or re.search(r"display\s*:\s*none", given.get("style", "")):
         names += " hidden"
-    return ".".join([name.replace(".", "-"), *re.sub(r"[\d.]+", "", names).split()])
+    kept = re.sub(r"[\d.!]+", "", f"{names} {own_id}").split()
+    return ".".join([name.replace(".", "-"), *kept, *_marks_of(name, names, own_id)])
+
+
+def _marks_of(tag: str, names: str, own_id: str) -> list[str]:
+    """Classes say what an element is for, but an id is often just the title of a section."""
+    of_role, of_id = (
+        set(map(str.lower, _NAME_PARTS.findall(text)))
+        for text in (f"{tag} {_DESCRIPTIVE.sub('', names)}", own_id)
+    )
+    if _SURROUNDINGS.isdisjoint(words := of_role | of_id):
+        return []
+    if of_id <= _SURROUNDINGS | _LAYOUT and (tag != "section" or of_id & _BY_READERS):
+        of_role = words
+    found = [SURROUNDS if of_role & _SURROUNDINGS - _AMBIGUOUS else MAY_SURROUND]
+    if words & _BY_READERS:
+        return [*found, BY_READERS]
+    return [*found, MAY_WRAP] if words & _WRAPPING else found
 
 
 class _PageReader:
@@ -320,7 +366,7 @@ class _PageReader:
             if id(part) not in self._tall:
                 holder.parts.append(part)
                 continue
-            if is_marked(part.label) or part.tag in LANDMARKS and holder is element:
+            if marks(part.label) or part.tag in LANDMARKS and holder is element:
                 holder = Pattern(part.label)
                 element.parts.append(holder)
             pending += [(inner, holder) for inner in reversed(part.parts)]
