@@ -7,13 +7,14 @@ from tests.llm.support import SYLLABLES, documents, odd_texts, prose
 from tests.support.compare import bag, records, tuples
 from tillbook.llm import queries
 from tillbook.llm.language_id import (
+    LanguageIdentifier,
     _reference,
     identify_languages,
     keep_identified,
     letters_only,
     train_language_identifier,
 )
-from tillbook.llm.suffix_automaton import PADDING, SuffixAutomaton
+from tillbook.llm.suffix_automaton import SuffixAutomaton, as_blocks
 
 LABELLED = "doc_id long, text string, lang string"
 
@@ -30,14 +31,19 @@ def identifier(spark):
     return train_language_identifier(documents(spark, rows, LABELLED))
 
 
+def phrases(texts, reference):
+    blocks, firsts = as_blocks(texts)
+    return np.add.reduceat(SuffixAutomaton.of(reference).count_phrases(blocks), firsts).tolist()
+
+
 def plain_phrases(text, reference):
-    phrases = start = 0
+    count = start = 0
     while start < len(text):
         end = start + 1
         while end < len(text) and text[start : end + 1] in reference:
             end += 1
-        phrases, start = phrases + 1, end
-    return phrases
+        count, start = count + 1, end
+    return count
 
 
 @given(
@@ -45,9 +51,28 @@ def plain_phrases(text, reference):
 )
 def test_phrases_are_the_longest_matches(reference, texts):
     reference, texts = reference.encode(), [text.encode() for text in texts]
-    blocks = np.array([list(text.ljust(40, bytes([PADDING]))) for text in texts], np.uint8).T
-    counted = SuffixAutomaton.of(reference).count_phrases(blocks)
-    assert counted.tolist() == [plain_phrases(text, reference) for text in texts]
+    assert phrases(texts, reference) == [plain_phrases(text, reference) for text in texts]
+
+
+def test_matches_of_any_length_are_never_cut():
+    reference = prose(1, 600).encode() + b"a" * 7
+    texts = [reference[9:2057], b"a" * 5_000, prose(2, 900).encode(), b"", reference[:512] * 4]
+    assert phrases(texts, reference) == [plain_phrases(text, reference) for text in texts]
+    assert phrases(texts, reference)[0] == 1
+
+
+def test_predictions_and_scores_equal_a_plain_cross_parse():
+    samples = [prose(n, 60 * n, name) for n, name in enumerate(SYLLABLES, start=1)]
+    references = [letters_only(sample.encode()) for sample in samples]
+    sizes = tuple(map(len, references))
+    model = LanguageIdentifier((*SYLLABLES,), tuple(map(SuffixAutomaton.of, references)), sizes)
+    texts = [f"{prose(n, n**3, 'north')} {prose(n, n**3 + 1, 'south')}".encode() for n in range(8)]
+    for text, found in zip(map(letters_only, texts), model.predict(texts).to_pylist()):
+        costs = [plain_phrases(text, own) * np.log(len(own)) for own in references]
+        costs, winner = np.array(costs) / np.log(sizes).mean(), np.argmin(costs)
+        native = np.mean([byte in references[winner] for byte in text])
+        score = pytest.approx(native / np.exp(costs.min() - costs).sum())
+        assert found == {"lang_pred": model.languages[winner], "score": score}
 
 
 def test_only_letters_and_their_marks_are_parsed():

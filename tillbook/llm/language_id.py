@@ -17,15 +17,12 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.draws import DEFAULT_SEED
 from tillbook.llm.picking import sample_per_group
-from tillbook.llm.suffix_automaton import PADDING, SuffixAutomaton
+from tillbook.llm.suffix_automaton import SuffixAutomaton, as_blocks
 from tillbook.llm.tasks import from_text, map_groups
 from tillbook.llm.text import utf8
 
 UNDETERMINED = "und"
 
-# All blocks of a text are parsed side by side. A phrase ends with its block, in every language.
-BLOCK_BYTES = 512
-
 # A text is long if it would take more than this share of its language's reference.
 _LONG_SHARE = 1 / 16
 
@@ -56,11 +53,7 @@ class LanguageIdentifier:
 
     def _compete(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         lengths = np.array([len(text) for text in texts])
-        block_counts = -(-lengths // BLOCK_BYTES)
-        firsts = np.cumsum(block_counts) - block_counts
-        padded = b"".join(text + bytes([PADDING]) * (-len(text) % BLOCK_BYTES) for text in texts)
-        blocks = np.frombuffer(padded, np.uint8).reshape(-1, BLOCK_BYTES).T.copy()
-
+        blocks, firsts = as_blocks(texts)
         phrases = [np.add.reduceat(each.count_phrases(blocks), firsts) for each in self.automata]
         phrase_costs = np.log(self.reference_bytes)
         costs = np.stack(phrases, axis=1) * (phrase_costs / phrase_costs.mean())

@@ -1,12 +1,25 @@
 """A suffix automaton laid out so that NumPy can run thousands of texts through it at once."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-# Fills up the last block of a text. It never occurs in UTF-8.
+# Ends a text and fills up its last block. It never occurs in UTF-8.
 PADDING = 0xFF
 
+# Blocks are parsed side by side. Neither size changes a result.
+_BLOCK_BYTES, _RUN_UP_BYTES = 512, 96
+
+
+def as_blocks(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The padded texts as consecutive columns of bytes, and each text's first column."""
+    counts = [len(text) // _BLOCK_BYTES + 1 for text in texts]
+    filler = bytes([PADDING])
+    padded = b"".join(text.ljust(n * _BLOCK_BYTES, filler) for text, n in zip(texts, counts))
+    blocks = np.frombuffer(padded, np.uint8).reshape(-1, _BLOCK_BYTES).T.copy()
+    return blocks, np.cumsum(counts) - counts
+
 
 @dataclass(frozen=True)
 class SuffixAutomaton:
@@ -36,9 +49,26 @@ class SuffixAutomaton:
         return (self.table[:256] & 255) == np.arange(256)
 
     def count_phrases(self, blocks: np.ndarray) -> np.ndarray:
-        """Into how many longest matches each column of bytes falls. An unknown byte is a phrase."""
+        """How many longest matches begin in each column of ``as_blocks``. An unknown byte is one.
+
+        Greedy parses soon fall into step, so the state that a block opens in is guessed by a run-up
+        through the end of the one before. Where that closes in another, the block is parsed again.
+        """
         after_first = np.where(self.alphabet, self.table[:256] >> 8, self.dead)
-        states = np.full(blocks.shape[1], self.dead)
+        unknown = np.full(blocks.shape[1], self.dead)
+        opening = np.roll(self._run_columns(blocks[-_RUN_UP_BYTES:], unknown, after_first)[0], 1)
+        closing, phrases = self._run_columns(blocks, opening, after_first)
+        restarts = after_first.tolist()
+        for block in (np.flatnonzero(opening[1:] != closing[:-1]) + 1).tolist():
+            while block < len(opening) and opening[block] != closing[block - 1]:
+                opening[block] = state = closing.item(block - 1)
+                closing[block], phrases[block] = self._run(blocks[:, block], state, restarts)
+                block += 1
+        return phrases - (blocks == PADDING).sum(axis=0)
+
+    def _run_columns(
+        self, blocks: np.ndarray, states: np.ndarray, after_first: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         phrases = np.zeros(blocks.shape[1], np.int32)
         for row in blocks:
             symbols = row.astype(np.intp)
@@ -46,7 +76,16 @@ class SuffixAutomaton:
             ended = cells.astype(np.uint8) != row
             states = np.where(ended, after_first.take(symbols), cells >> 8)
             phrases += ended
-        return phrases - (blocks == PADDING).sum(axis=0)
+        return states, phrases
+
+    def _run(self, block: np.ndarray, state: int, after_first: list[int]) -> tuple[int, int]:
+        phrases, cell_at = 0, self.table.item
+        for byte in block.tolist():
+            if (cell := cell_at(state + byte)) & 255 == byte:
+                state = cell >> 8
+            else:
+                state, phrases = after_first[byte], phrases + 1
+        return state, phrases
 
 
 def _construct(reference: bytes) -> tuple[list[dict[int, int]], int]:
