@@ -4,8 +4,11 @@ import gzip
 import hashlib
 import json
 import zlib
+from email import message_from_bytes
+from html.parser import HTMLParser
 
 import pytest
+import zstandard
 
 from tests.llm.support import documents, prose
 from tests.support.compare import bag, records, tuples
@@ -164,3 +167,41 @@ def test_an_absurd_length_is_malformed(spark, tmp_path):
 def test_no_rows(spark, output_dir):
     write_warc(derive_records(documents(spark, [], "record binary")), output_dir)
     assert tuples(read_warc(spark, output_dir)) == []
+
+
+@pytest.mark.parametrize(("name", "pack"), [("gzip", gzip.compress), ("zstd", zstandard.compress)])
+def test_a_large_body_is_marked_and_converts_once_the_guard_is_lifted(name, pack):
+    text, http = prose(1, 9_000).encode(), f"Content-Type: text/plain\r\nContent-Encoding: {name}"
+    packed = pack(text) + pack(b" end")
+    [guarded] = derive(response(packed, http), max_inflated_bytes=len(text))
+    assert (guarded["warc_type"], guarded["problem"]) == ("metadata", "too_large")
+    _, conversion = derive(response(packed, http), max_inflated_bytes=None)
+    assert WarcRecord.parse(conversion["record"]).block == text + b" end"
+    assert conversion["problem"] is None
+    assert derive(response(packed[:-2], http))[0]["problem"] == "truncated"
+    assert derive(response(b"not packed", http))[0]["problem"] == "undecodable"
+
+
+def test_conversions_of_the_sample_pages_equal_those_of_the_standard_parsers(spark, small_dir):
+    class VisibleText(HTMLParser):
+        text, is_shown = "", True
+
+        def handle_starttag(self, tag, attributes):
+            self.is_shown = tag not in ("script", "style", "title")
+
+        def handle_endtag(self, tag):
+            self.is_shown = True
+
+        def handle_data(self, data):
+            self.text += "".join(data.split()) * self.is_shown
+
+    pages = dict(tuples(spark.read.parquet(f"{small_dir}/pages.parquet"), "page_id", "html"))
+    archive = [(response(html.encode(), number=number),) for number, html in pages.items()]
+    rows = derive_records(documents(spark, archive, "record binary"))
+    for (record,) in tuples(rows.where("warc_type = 'conversion'"), "record"):
+        head, _, block = record.removesuffix(b"\r\n\r\n").partition(b"\r\n\r\n")
+        headers, expected = message_from_bytes(head.partition(b"\r\n")[2]), VisibleText()
+        expected.feed(pages.pop(int(headers["WARC-Refers-To"].strip("<urn:test>"))))
+        assert int(headers["Content-Length"]) == len(block)
+        assert "".join(block.decode().split()) == expected.text
+    assert not pages

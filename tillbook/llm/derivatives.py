@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm.gzip_members import GZIP_MAGIC
@@ -47,27 +48,41 @@ _BYTE_ORDER_MARKS = {
     codecs.BOM_UTF16_BE: "utf-16-be",
 }
 
-# A body that inflates beyond this is a compression bomb rather than a page.
-_MAX_INFLATED_BYTES = 2**28
+# By default, a body that inflates beyond this is taken for a compression bomb rather than a page.
+MAX_INFLATED_BYTES = 2**28
+
+# Zstandard can't be told how much to give at most, so it is fed this little at a time.
+_ZSTD_STEP_BYTES = 2**10
 
 Row = dict[str, str | bytes | None]
 
 
-def build_derivatives(spark: SparkSession, archives: str, output_dir: str) -> DataFrame:
+class _TooLarge(Exception):
+    """A body inflates beyond the limit."""
+
+
+def build_derivatives(
+    spark: SparkSession,
+    archives: str,
+    output_dir: str,
+    max_inflated_bytes: int | None = MAX_INFLATED_BYTES,
+) -> DataFrame:
     """Turn a folder of web archives into metadata and plain-text archives.
 
     These go to ``metadata`` and ``conversion`` in ``output_dir``, next to ``index``, a table of all
     rows of ``derive_records`` without the records. Returns its counts by type and problem.
     """
     with scratch_scope():
-        derived = materialize(derive_records(read_warc(spark, archives)))
+        derived = materialize(derive_records(read_warc(spark, archives), max_inflated_bytes))
         for warc_type in ("metadata", "conversion"):
             write_warc(derived.where(derived.warc_type == warc_type), f"{output_dir}/{warc_type}")
         derived.drop("record").write.parquet(f"{output_dir}/index")
     return spark.read.parquet(f"{output_dir}/index").groupBy("warc_type", "problem").count()
 
 
-def derive_records(archive: DataFrame) -> DataFrame:
+def derive_records(
+    archive: DataFrame, max_inflated_bytes: int | None = MAX_INFLATED_BYTES
+) -> DataFrame:
     """A row for each record derived from the binary ``record`` column, with its main headers.
 
     Records other than responses give nothing. A null, empty or cut-off record gives one row whose
@@ -78,19 +93,23 @@ def derive_records(archive: DataFrame) -> DataFrame:
     gives an empty conversion and a long one is converted whole. Digests that the source lacks are
     computed. Repeated responses give equal records, no rows give no rows, and other columns are
     ignored.
+
+    A compressed body that inflates beyond ``max_inflated_bytes`` could exhaust an executor, so it
+    gets metadata only and is marked ``too_large``. ``None`` lifts that guard.
     """
 
     def derive_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch["record"]):
-                rows = [row for raw in batch["record"][chunk].to_pylist() for row in derive(raw)]
+                records = batch["record"][chunk].to_pylist()
+                rows = [row for raw in records for row in derive(raw, max_inflated_bytes)]
                 yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
 
     schema = ", ".join([*(f"{name} string" for name in _TEXT_COLUMNS), "record binary"])
     return map_batches(archive.select("record"), derive_all, schema)
 
 
-def derive(record: bytes | None) -> list[Row]:
+def derive(record: bytes | None, max_inflated_bytes: int | None = MAX_INFLATED_BYTES) -> list[Row]:
     """The rows of ``derive_records`` for one record."""
     try:
         response = WarcRecord.parse(record or b"")
@@ -108,10 +127,12 @@ def derive(record: bytes | None) -> list[Row]:
     payload_digest = response["WARC-Payload-Digest"] or digest(payload)
     try:
         entity = _joined_chunks(payload, http_headers)
-        body, is_whole = _inflated(entity, http_headers)
+        body, is_whole = _inflated(entity, http_headers, max_inflated_bytes or 2**62)
         text, page = _text_of(body, http_headers or response.headers)
         problem = None if is_whole and not response["WARC-Truncated"] else "truncated"
-    except (ValueError, zlib.error):
+    except _TooLarge:
+        text, page, problem = None, {}, "too_large"
+    except (ValueError, zlib.error, zstandard.ZstdError):
         entity, text, page, problem = payload, None, {}, "undecodable"
     # Crawlers differ on whether the payload digest covers the chunk sizes.
     is_intact = _matches(payload_digest, payload) or _matches(payload_digest, entity)
@@ -191,29 +212,43 @@ def _joined_chunks(payload: bytes, headers: Headers) -> bytes:
     return b"".join(pieces)
 
 
-def _inflated(entity: bytes, headers: Headers) -> tuple[bytes, bool]:
+def _inflated(entity: bytes, headers: Headers, limit: int) -> tuple[bytes, bool]:
     """The body as the page's author wrote it, and whether its compressed form was complete."""
     encoding = (header(headers, "Content-Encoding") or "identity").lower()
     if encoding == "identity" or not entity:
         return entity, True
+    if encoding == "zstd":
+        return _inflate_frames(entity, limit)
     if encoding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"unknown content encoding {encoding}")
     try:
-        return _inflate_members(entity, zlib.MAX_WBITS + 32)
+        return _inflate_members(entity, zlib.MAX_WBITS + 32, limit)
     except zlib.error:
         if encoding != "deflate":
             raise
         # Many servers send the deflate stream without its zlib header.
-        return _inflate_members(entity, -zlib.MAX_WBITS)
+        return _inflate_members(entity, -zlib.MAX_WBITS, limit)
+
+
+def _inflate_frames(packed: bytes, limit: int) -> tuple[bytes, bool]:
+    decompressor, body, position = zstandard.ZstdDecompressor(), bytearray(), 0
+    frame = decompressor.decompressobj()
+    while piece := packed[position : position + _ZSTD_STEP_BYTES]:
+        frame = decompressor.decompressobj() if frame.eof else frame
+        body += frame.decompress(piece)
+        position += len(piece) - len(frame.unused_data)
+        if len(body) > limit:
+            raise _TooLarge
+    return bytes(body), frame.eof
 
 
-def _inflate_members(packed: bytes, window_bits: int) -> tuple[bytes, bool]:
+def _inflate_members(packed: bytes, window_bits: int, limit: int) -> tuple[bytes, bool]:
     body = bytearray()
     while True:
         inflater = zlib.decompressobj(window_bits)
-        body += inflater.decompress(packed, _MAX_INFLATED_BYTES + 1 - len(body))
-        if len(body) > _MAX_INFLATED_BYTES:
-            raise ValueError("the body inflates without bound")
+        body += inflater.decompress(packed, limit + 1 - len(body))
+        if len(body) > limit:
+            raise _TooLarge
         if not (packed := inflater.unused_data).startswith(GZIP_MAGIC):
             return bytes(body), inflater.eof
 
