@@ -1,10 +1,11 @@
 import re
+from random import Random
 
 import pytest
 
 from tests.llm.support import documents, lowered, odd_texts, prose, sql_rows
 from tests.support.compare import bag, records
-from tillbook.llm import queries
+from tillbook.llm import decontamination, queries
 from tillbook.llm.decontamination import drop_contaminated, find_contamination
 
 ITEMS = "item_id long, text string"
@@ -68,6 +69,15 @@ def test_odd_rows_match_brute_force(spark, request, broadcast):
     assert summary(report) == bag(brute_force(rows, items))
 
 
+def test_a_crowded_filter_and_shared_phrases_change_no_result(spark, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(decontamination, "_FILTER_WORDS", 4)
+    draw = Random(2)
+    texts = [" ".join(draw.choices("abc", k=draw.randint(8, 30))) for _ in range(400)]
+    rows, items = list(enumerate(texts[:200])), list(enumerate(texts[190:]))
+    report = find_contamination(documents(spark, rows), documents(spark, items, ITEMS))
+    assert summary(report) == bag(brute_force(rows, items))
+
+
 def test_partial_containment_forgives_a_changed_word(spark):
     items = documents(spark, [(1, "a b c d e f g h i j")], ITEMS)
     docs = documents(

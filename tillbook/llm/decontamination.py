@@ -5,19 +5,27 @@ hold the required share of that set only if it holds one of the window's rarest
 prefix. So only prefixes are joined to the documents; a match fixes where the window would lie,
 which must be inside the document, and the candidates left are verified shingle by shingle.
 
-The texts are read once and never shuffled while the benchmark's shingles fit a broadcast. Shingles
-are compared as strings, so no hash can cause a false hit.
+The texts are read once and never shuffled. Their shingles are screened by a Bloom filter of the
+prefixes, whose size is bounded however large the benchmark is, and only those that pass go on, with
+the few words around them. Verification compares those words, so no hash can cause a false hit.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.text import lower_ascii, row_key, text_or_empty
+from tillbook.operators.groups import rows_concerned
 from tillbook.operators.lookup import join_lookup
 from tillbook.sources.scratch import materialize
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# The filter is a broadcast table of at most this many 64-bit words, of which a prefix sets a few
+# bits in one. It lets under 1% of other shingles pass for up to ten million prefixes.
+_FILTER_WORDS, _BITS_PER_PREFIX = 2**21, 4
+
 
 def find_contamination(
     docs: DataFrame,
@@ -41,13 +49,13 @@ def find_contamination(
     """
     if not 0 < containment <= 1 or min(window_words, shingle_words) < 1:
         raise ValueError("containment must lie in (0, 1], and windows and shingles need a word")
-    item_windows = materialize(_windows(benchmark, window_words))
-    sets = materialize(_shingle_sets(item_windows, shingle_words, containment))
-    scanned = materialize(_scan(docs, sets))
-    matches = scanned.where("matched").select("row", "n_words", "position", "shingle")
+    items = materialize(_items(benchmark, window_words, shingle_words, containment))
+    prefixes = materialize(_prefixes(items, window_words))
+    scanned = materialize(_scan(docs, prefixes, window_words))
+    passed = scanned.where(F.isnotnull("context"))
 
-    occurrences = _verified(_candidates(matches, _prefixes(sets, matches)), sets, matches)
-    found = _per_document(join_lookup(occurrences, item_windows, "window", "row"))
+    windows = materialize(_windows(rows_concerned(prefixes, passed, ["shingle"]), items))
+    found = _per_document(_verified(join_lookup(passed, windows, "shingle", "row")))
     return (
         scanned.where("opens_document")
         .join(found, "row", "left")
@@ -73,97 +81,124 @@ def _words() -> Column:
     return F.regexp_extract_all(lower_ascii(text_or_empty()), F.lit(_WORD), 0)
 
 
-def _phrase(start: Column, length: Column) -> Column:
-    return F.array_join(F.slice("words", start + 1, length), " ")
+def _run(words: Column | str, start: Column, length: Column | str) -> Column:
+    return F.slice(words, start + 1, length)
 
 
-def _starts(length: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.size("words") - length))
-
+def _items(
+    benchmark: DataFrame, window_words: int, shingle_words: int, containment: float
+) -> DataFrame:
+    """Each item's words, and the ``length`` of its windows.
 
-def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    length = F.least(F.size("words"), F.lit(window_words))
+    A window has ``size`` shingles of ``width`` words, of which an occurrence must have ``needed``.
+    """
+    item = F.struct(F.col("item_id").cast("string").alias("id"), F.xxhash64("text").alias("hash"))
+    share = F.lit(containment).cast("decimal(10,9)")
     return (
-        benchmark.select(F.col("item_id").cast("string"), _words().alias("words"))
+        benchmark.select(item.alias("item"), _words().alias("words"))
         .where(F.size("words") > 0)
-        .withColumn("start", _starts(length))
-        .select("item_id", _phrase(F.col("start"), length).alias("window"))
         .distinct()
+        .withColumn("length", F.least(F.size("words"), F.lit(window_words)))
+        .withColumn("width", F.least("length", F.lit(shingle_words)))
+        .withColumn("size", F.col("length") - F.col("width") + 1)
+        .withColumn("needed", F.ceil(F.col("size") * share).cast("int"))
     )
 
 
-def _shingle_sets(item_windows: DataFrame, shingle_words: int, containment: float) -> DataFrame:
-    """A row per distinct window and offset, with how many of the window's shingles are needed."""
-    length, width = F.size("words"), F.least(F.size("words"), F.lit(shingle_words))
-    share = F.lit(containment).cast("decimal(10,9)")
+def _prefixes(items: DataFrame, window_words: int) -> DataFrame:
+    """The hash of each ``shingle`` in a prefix, its ``place``, and the ``starts`` of those windows.
+
+    A prefix is one more of a window's rarest shingles than it may lack. Among those that the
+    benchmark has equally often the longest comes first, so overlapping windows mostly agree.
+    """
+    words = _run("words", F.col("place"), "width")
+    shingles = items.select(
+        "*", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("width"))).alias("place")
+    ).select(
+        *("item", "place", "width", "size", "needed"),
+        F.xxhash64(words).alias("shingle"),
+        (-F.length(F.array_join(words, ""))).alias("brevity"),
+    )
+    repeated = materialize(shingles.groupBy("shingle").count().where("count > 1"))
+    ahead = Window.partitionBy("item").orderBy("place").rowsBetween(0, window_words - 1)
+    following = F.collect_list(F.struct("count", "brevity", "shingle", "place")).over(ahead)
+    rarest_first = F.sort_array(F.slice("following", 1, F.col("size")))
+    prefix = F.slice(rarest_first, 1, F.col("size") - F.col("needed") + 1)
     return (
-        item_windows.select("window")
-        .distinct()
-        .withColumn("words", F.split("window", " "))
-        .withColumn("offset", _starts(width))
-        .select(
-            "window",
-            "offset",
-            length.alias("length"),
-            width.alias("width"),
-            F.ceil((length - width + 1) * share).cast("int").alias("needed"),
-            _phrase(F.col("offset"), width).alias("shingle"),
-        )
+        join_lookup(shingles, repeated, "shingle", "item", "left")
+        .withColumn("following", following)
+        .where(F.size("following") >= F.col("size"))
+        .select("item", "width", F.col("place").alias("start"), F.inline(prefix))
+        .groupBy("item", "width", "place", "shingle")
+        .agg(F.collect_list("start").alias("starts"))
     )
 
 
-def _scan(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The places where a document has a benchmark shingle, and one row that opens each document."""
-    widths = sorted(row.width for row in sets.select("width").distinct().collect()) or [1]
+def _filter_word() -> Column:
+    return F.pmod(F.shiftright("shingle", 6 * _BITS_PER_PREFIX), F.lit(_FILTER_WORDS))
+
+
+def _filter_bits() -> Column:
+    shifts = (f"int(shiftright(shingle, {6 * n}) & 63)" for n in range(_BITS_PER_PREFIX))
+    bits = (F.expr(f"shiftleft(1L, {shift})") for shift in shifts)
+    return reduce(lambda one, other: one.bitwiseOR(other), bits)
+
+
+def _scan(docs: DataFrame, prefixes: DataFrame, window_words: int) -> DataFrame:
+    """One row that opens each document, and one for each shingle that may be in a prefix.
+
+    The latter has the ``context`` in which any window around it lies, from word ``first`` on.
+    """
+    widths = sorted(row.width for row in prefixes.select("width").distinct().collect()) or [1]
+    bloom = prefixes.groupBy(_filter_word()).agg(F.bit_or(_filter_bits())).toDF("slot", "set")
     position, width = F.col("position"), F.col("width")
-    shingles = (
+    is_set = F.col("set").bitwiseAND(_filter_bits()) == _filter_bits()
+    passes = is_set & (position + width <= F.size("words"))
+    opens_document = (F.coalesce(position, F.lit(0)) == 0) & (width == widths[0])
+    first = F.greatest(position + width - window_words, F.lit(0))
+    return (
         docs.select(row_key().alias("row"), _words().alias("words"))
         .select("row", "words", F.posexplode_outer("words").alias("position", "word"))
         .withColumn("width", F.explode(F.lit(widths)))
+        .withColumn("shingle", F.xxhash64(_run("words", position, width)))
+        .join(F.broadcast(bloom), _filter_word() == F.col("slot"), "left")
+        .where(passes | opens_document)
         .select(
-            "row",
-            "position",
+            *("row", "position", "shingle"),
             F.size("words").cast("long").alias("n_words"),
-            ((F.coalesce(position, F.lit(0)) == 0) & (width == widths[0])).alias("opens_document"),
-            F.when(position + width <= F.size("words"), _phrase(position, width)).alias("shingle"),
+            opens_document.alias("opens_document"),
+            first.alias("first"),
+            F.when(passes, _run("words", first, position + window_words - first)).alias("context"),
         )
     )
-    known = sets.select("shingle", F.lit(True).alias("matched")).distinct()
-    return join_lookup(shingles, known, "shingle", "row", "left").where("matched OR opens_document")
-
-
-def _prefixes(sets: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each window's shingles that are rarest in the documents: one more than it may lack."""
-    frequencies = matches.groupBy("shingle").agg(F.count("*").alias("frequency"))
-    rarest_first = Window.partitionBy("window").orderBy(F.asc_nulls_first("frequency"), "offset")
-    may_lack = F.col("length") - F.col("width") + 1 - F.col("needed")
-    return materialize(
-        sets.join(frequencies, "shingle", "left")
-        .withColumn("rarity", F.row_number().over(rarest_first))
-        .where((F.col("rarity") <= may_lack + 1) & F.isnotnull("frequency"))
-        .select("shingle", "window", "offset", "length")
-    )
 
 
-def _candidates(matches: DataFrame, prefixes: DataFrame) -> DataFrame:
-    start = F.col("position") - F.col("offset")
+def _windows(prefixes: DataFrame, items: DataFrame) -> DataFrame:
+    """For each shingle, the distinct windows whose prefix it is in, and at which ``offset``."""
+    window = _run("words", F.col("start"), "length").alias("window")
+    offset = (F.col("place") - F.col("start")).alias("offset")
     return (
-        join_lookup(matches, prefixes, "shingle", "row")
-        .where(start.between(0, F.col("n_words") - F.col("length")))
-        .select("row", "window", start.alias("start"))
-        .distinct()
+        prefixes.join(items, ["item", "width"])
+        .withColumn("start", F.explode("starts"))
+        .groupBy("shingle", window, offset, "length", "width", "needed")
+        .agg(F.collect_set("item.id").alias("item_ids"))
     )
 
 
-def _verified(candidates: DataFrame, sets: DataFrame, matches: DataFrame) -> DataFrame:
+def _verified(candidates: DataFrame) -> DataFrame:
+    """The candidates whose window lies inside the document with enough of its shingles in place."""
+    start = F.col("position") - F.col("offset")
+
+    def is_in_place(offset: Column) -> Column:
+        found = _run("context", F.col("start") - F.col("first") + offset, "width")
+        return found == _run("window", offset, "width")
+
+    in_place = F.filter(F.sequence(F.lit(0), F.col("length") - F.col("width")), is_in_place)
+    is_inside = start.between(0, F.col("n_words") - F.col("length")) & (start >= F.col("first"))
     return (
-        join_lookup(candidates, sets, "window", "row")
-        .withColumn("position", F.col("start") + F.col("offset"))
-        .join(matches, ["row", "position", "shingle"], "left_semi")
-        .groupBy("row", "window", "start", "length", "needed")
-        .count()
-        .where("count >= needed")
-        .select("row", "window", "start", "length")
+        candidates.withColumn("start", start)
+        .where(F.when(is_inside, F.size(in_place) >= F.col("needed")))
+        .select("row", "start", "length", F.explode_outer("item_ids").alias("item_id"))
     )
 
 
