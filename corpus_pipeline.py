@@ -12,6 +12,7 @@ from tillbook.llm.language_id import keep_identified, train_language_identifier
 from tillbook.llm.mixing import mix_documents
 from tillbook.llm.queries import MIX, export_tokens, read_table
 from tillbook.llm.simhash import drop_near_duplicates
+from tillbook.llm.text import stored_order
 from tillbook.sources.scratch import scratch_folder, scratch_scope
 
 
@@ -19,7 +20,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the labelled documents, and drop the texts that are in none.
 
     Null texts and texts without a letter go, and so does everything if no row has a label. A row
-    is judged by its text alone, so repeated rows stay or go together.
+    is judged by its text alone, so repeated rows stay or go together. Languages that tie share
+    the score, so a text stays if it fits up to three equally well.
     """
     return keep_identified(docs, train_language_identifier(docs))
 
@@ -41,9 +43,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it, up to twice, under its own id.
+    """Give each document as often as the mix takes it, up to twice, in the order of the mix.
 
     Texts without a word go, repeated rows count as one document, and null is a source of its own.
+    Copies keep their id. Ties in the order are broken by a seeded hash, so reruns agree.
     """
     return mix_documents(docs, MIX)
 
@@ -51,9 +54,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write token shards and list every row, repeats included, as read back from them.
 
-    A null or empty text is the end id alone, and rows without an id come last.
+    Rows keep their stored order, so every prefix of the shards is mixed in proportion. A null or
+    empty text is the end id alone, and a null id stays null.
     """
-    return export_tokens(docs)
+    return export_tokens(docs, order_by=stored_order())
 
 
 STAGES = [

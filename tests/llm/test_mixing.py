@@ -1,11 +1,15 @@
 from collections import Counter
+from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, odd_texts, prose, spaced_words
-from tests.support.compare import bag, records
+from tests.support.compare import bag, records, tuples
+from tillbook.functions.draws import Draws
 from tillbook.llm import queries
 from tillbook.llm.mixing import Recipe, cycling_weights, listed_weights, mix_documents, plan_mix
+from tillbook.llm.text import row_key
 from tillbook.sources.literal import literal_rows
 
 SOURCED = "doc_id long, text string, source string"
@@ -79,6 +83,26 @@ def test_listed_weights_leave_other_sources_out(spark):
     assert bag(mixed, "source") == {(None,): 40}
 
 
+def test_the_mixed_rows_come_in_the_order_of_a_plain_fair_queue(spark):
+    docs = documents(spark, corpus(), SOURCED)
+    draw = Draws(queries.MIX.seed, "mix", "row", "repetition").bits("order")
+    turns = docs.withColumns({"row": row_key(), "repetition": F.explode(F.lit([0, 1]))})
+    sizes = {doc_id: len(spaced_words(text)) for doc_id, text, _ in corpus()}
+    totals, queued, finishing = Counter(), Counter(), []
+    for doc_id, _, source in corpus():
+        totals[source] += sizes[doc_id]
+    targets = plain_targets(totals)
+    for _, drawn, doc_id, source in sorted(tuples(turns, "repetition", draw, "doc_id", "source")):
+        if sizes[doc_id]:
+            queued[source] += sizes[doc_id]
+            finishing.append((queued[source] / targets[source], drawn, doc_id))
+
+    order = [doc_id for *_, doc_id in sorted(finishing)]
+    served = accumulate(map(sizes.get, order))
+    expected = [(doc_id,) for doc_id, words in zip(order, served) if words <= 1.5 * totals.total()]
+    assert tuples(mix_documents(docs, queries.MIX), "doc_id") == expected
+
+
 def test_no_rows(spark):
     assert plan_mix(documents(spark, [], SOURCED), queries.MIX).count() == 0
 

@@ -32,7 +32,11 @@ def corpus_dir(spark, tmp_path_factory):
 def test_each_decision_reaches_the_token_shards(spark, corpus_dir):
     written = sorted(tuples(corpus_pipeline.run(spark, corpus_dir), "start", "n_tokens", "doc_id"))
     ids = [doc_id for *_, doc_id in written]
-    assert ids == sorted(ids) and max(ids) < 20
+    assert max(ids) < 20
+    for length in range(1, len(ids)):
+        for source, share in enumerate((8 / 18, 3 / 18, 7 / 18)):
+            assert abs(sum(n % 3 == source for n in ids[:length]) - share * length) <= 1.5
+    assert len(set(ids[:8])) == 8
     assert bag((doc_id % 3,) for doc_id in ids) == {(0,): 8, (1,): 3, (2,): 7}
     assert all(a[0] + a[1] == b[0] for a, b in zip(written, written[1:]))
 
@@ -60,6 +64,16 @@ def test_mixing_odd_rows(spark, corpus_dir):
     assert set(copies.values()) <= {1, 2}
 
 
+def test_ties_between_languages_and_between_sources(spark, corpus_dir):
+    docs = documents(spark, [(n, prose(1, 40), "ab"[n % 2], str(n), 1) for n in range(6)], SCHEMA)
+    assert STAGES["language_id"](spark, docs, corpus_dir).count() == 6
+    orders = [
+        tuples(STAGES["source_mixing"](spark, docs.repartition(parts), corpus_dir), "doc_id")
+        for parts in (1, 5)
+    ]
+    assert orders[0] == orders[1] and len(orders[0]) == 9
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_stages_on_an_empty_table(spark, corpus_dir, name):
     assert STAGES[name](spark, documents(spark, [], SCHEMA), corpus_dir).count() == 0

@@ -8,7 +8,7 @@ from xxhash import xxh64_intdigest
 
 from tests.llm.support import components, documents, odd_texts, prose, spaced_words
 from tests.support.compare import bag, tuples
-from tillbook.llm import queries
+from tillbook.llm import queries, simhash
 from tillbook.llm.simhash import (
     drop_near_duplicates,
     find_near_duplicates,
@@ -122,3 +122,16 @@ def test_the_query_matches_brute_force(spark, small_dir):
     rows = tuples(queries.read_table(spark, small_dir, "documents"), "doc_id", "text")
     expected = [(doc_id, f"{own:016x}", group) for doc_id, own, group in brute_force(rows)]
     assert bag(queries.near_duplicates(spark, small_dir)) == bag(expected)
+
+
+def test_only_pairs_with_enough_shared_bytes_are_verified(monkeypatch):
+    members = np.array([0, 0x0F, 0xFF00, 0x0101010101 << 16], np.uint64)
+    verified, distances = set(), simhash.bit_distances
+
+    def noting(ones, others):
+        verified.update(pair for pair in zip(ones.tolist(), others.tolist()) if pair[0] < pair[1])
+        return distances(ones, others)
+
+    monkeypatch.setattr(simhash, "bit_distances", noting)
+    assert simhash._label_list(members, len(members), 4).tolist() == [0, 0, 2, 3]
+    assert verified == {(0, 0x0F), (0, 0xFF00), (0x0F, 0xFF00)}

@@ -98,9 +98,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The rows of ``docs``, with all their columns, each as often as ``plan_mix`` takes it."""
-    wanted = plan_mix(docs, recipe).select(_document().alias("document"), "repeats", "copies")
-    return take_rows(docs, F.struct(row_key().alias("row"), "source"), wanted)
+    """The rows of ``docs``, with all their columns, as often and where ``plan_mix`` takes them."""
+    wanted = plan_mix(docs, recipe).select(_document().alias("document"), "repeats", "offsets")
+    return take_rows(docs, F.struct(row_key().alias("row"), "source"), wanted, in_order=True)
 
 
 def _document() -> Column:

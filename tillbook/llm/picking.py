@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.draws import Draws
 from tillbook.operators.groups import detached
 from tillbook.operators.lookup import join_lookup
+from tillbook.session import shuffle_partitions
 from tillbook.sources.scratch import materialize
 
 
@@ -29,19 +30,23 @@ def sample_per_group(rows: DataFrame, key: str, size: int, seed: int) -> DataFra
     )
 
 
-def take_rows(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """For each row of ``wanted`` (key, repeats, copies), that many copies of one row with that key.
+def take_rows(rows: DataFrame, key: Column, wanted: DataFrame, in_order: bool = False) -> DataFrame:
+    """For each row of ``wanted`` (key, repeats, places), a copy of one row with that key per place.
 
     ``repeats`` is how many rows have the key. Only those that share theirs are brought together,
-    one per task, so the others' texts move no further than the join takes them.
+    one per task, so the others' texts move no further than the join takes them. If asked for, the
+    copies are then range-sorted by their places.
     """
-    own_key, repeats, copies = (f"{name}_{uuid4().hex}" for name in wanted.columns)
-    wanted = materialize(wanted.toDF(own_key, repeats, copies).where(F.col(copies) > 0))
+    own_key, repeats, places = (f"{name}_{uuid4().hex}" for name in wanted.columns)
+    wanted = materialize(wanted.toDF(own_key, repeats, places).where(F.size(places) > 0))
     single, shared = wanted.where(F.col(repeats) == 1), wanted.where(F.col(repeats) > 1)
     keyed = rows.withColumn(own_key, key)
     taken = keyed.join(single, own_key)
     if not shared.isEmpty():
         repeated = detached(keyed.join(materialize(shared), own_key), [own_key])
         taken = taken.unionByName(repeated.dropDuplicates([own_key]))
-    copied = taken.withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
-    return copied.drop(own_key, repeats, copies)
+    copies = taken.withColumn(places, F.explode(places)).drop(own_key, repeats)
+    if in_order:
+        ranges = copies.repartitionByRange(shuffle_partitions(rows.sparkSession), places)
+        copies = ranges.sortWithinPartitions(places)
+    return copies.drop(places)

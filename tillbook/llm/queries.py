@@ -67,7 +67,10 @@ def token_output(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def export_tokens(
-    docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
+    docs: DataFrame,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+    order_by: Column | None = None,
 ) -> DataFrame:
     """Write token shards and read back each document's place, length and checksum.
 
@@ -76,7 +79,7 @@ def export_tokens(
     spark = docs.sparkSession
     folder = output_folder(spark, output_dir)
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    write_token_shards(docs, folder, tokenizer_file, END_ID)
+    write_token_shards(docs, folder, tokenizer_file, END_ID, order_by=order_by)
     return read_token_shards(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 

@@ -81,7 +81,7 @@ def drop_near_duplicates(
     """
     rows = find_near_duplicates(docs, shingle_words, max_distance).groupBy("group", "row").count()
     firsts = first_per_group(rows, ["group"], [F.isnull("row.doc_id"), "row"])
-    return take_rows(docs, row_key(), firsts.select("row", "count", F.lit(1).alias("copies")))
+    return take_rows(docs, row_key(), firsts.select("row", "count", F.lit([0]).alias("places")))
 
 
 def link_fingerprints(rows: DataFrame, max_distance: int, max_list: int = 2048) -> DataFrame:
@@ -183,15 +183,23 @@ def _label_list(members: np.ndarray, seekers: int, max_distance: int) -> np.ndar
     labels = np.arange(len(members))
     for start in range(0, seekers, _ROWS_AT_ONCE):
         seeking = members[start : min(start + _ROWS_AT_ONCE, seekers)]
-        differences = (seeking[:, None] ^ members[start:]).ravel()
-        shared_bytes = np.bitwise_count((differences.view(np.uint8) == 0).view(np.uint64))
-        is_candidate = shared_bytes >= _BYTES - max_distance
-        verified = np.flatnonzero(is_candidate & (np.bitwise_count(differences) <= max_distance))
-        ones, others = np.divmod(verified, len(members) - start)
-        merge_labels(labels, start + ones, start + others)
+        retained = np.flatnonzero(_shared_bytes(seeking, members[start:]) >= _BYTES - max_distance)
+        ones, others = start + np.array(np.divmod(retained, len(members) - start))
+        is_linked = bit_distances(members[ones], members[others]) <= max_distance
+        merge_labels(labels, ones[is_linked], others[is_linked])
     return labels
 
 
+def _shared_bytes(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For every pair, the tally of the positions at which both have the same byte."""
+    repeated = np.repeat(ones, len(others)).reshape(len(ones), -1)
+    return np.bitwise_count((repeated.view(np.uint8) == others.view(np.uint8)).view(np.uint64))
+
+
+def bit_distances(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(ones ^ others)
+
+
 def merge_labels(labels: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
     """Add links to ``labels``, in which each of a task's few nodes names its component's first."""
     while (apart := labels[ones] != labels[others]).any():

@@ -37,3 +37,9 @@ def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, as text, leaves that remainder. False without an id."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     return (checksum % folds).eqNullSafe(fold)
+
+
+def stored_order() -> Column:
+    """Sorts the rows of a table that is read straight from files as they were written."""
+    place = F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()
+    return F.struct(*place)

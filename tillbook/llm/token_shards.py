@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.storage import append_arrays, create_file, open_file, read_arrays
@@ -55,8 +55,9 @@ def write_token_shards(
     tokenizer_file: str,
     end_id: int,
     layout: ShardLayout = ShardLayout(),
+    order_by: Column | None = None,
 ) -> None:
-    """Encode every whole text, append ``end_id`` and write the ids in ascending ``doc_id`` order.
+    """Encode every whole text, append ``end_id`` and write the ids by ``order_by`` and ``doc_id``.
 
     A null or empty text is the end id alone. Repeated rows are each written; rows that share an id
     are ordered by a hash of the text, and those without one come last. No rows give an empty
@@ -85,9 +86,10 @@ def write_token_shards(
             yield pa.RecordBatch.from_pylist([{"part": part, "file": name, **sizes}])
         pa.default_memory_pool().release_unused()
 
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
+    place = {} if order_by is None else {"place": order_by.alias("place")}
+    order = [*place, F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     in_order = (
-        docs.select(F.col("doc_id").cast("long"), utf8().alias("text"))
+        docs.select(F.col("doc_id").cast("long"), utf8().alias("text"), *place.values())
         .repartitionByRange(shuffle_partitions(spark), *order)
         .sortWithinPartitions(*order)
     )
