@@ -33,7 +33,7 @@ SCRIPT_LIMITS = {
 }
 
 # By ratio, the least distance from the median that a band allows, however alike the texts are.
-LEAST_TOLERANCE = {"chars_per_token": 0.2, "fallback_share": 0.05, "entropy": 0.08}
+LEAST_TOLERANCE = {"chars_per_token": 0.3, "fallback_share": 0.05, "entropy": 0.08}
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class Rules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    spread: float = 3.5
+    spread: float = 5.0
     steady_words: int = 200
     min_texts: int = 30
     least_tolerance: Mapping[str, float] = field(default_factory=LEAST_TOLERANCE.copy)
