@@ -59,7 +59,7 @@ _TEMPLATE_WEIGHT, _RECORD_WEIGHT, _HEADLINE_WEIGHT = 0.1, 0.25, 3
 
 # The larger a site, the likelier an article stands on several of its pages. A text is still its
 # pages' own if it is on one of every so many pages that fill its slot, and on so many at most.
-_PAGES_PER_COPY, _MAX_COPIES = 24, 8
+_PAGES_PER_COPY, MAX_COPIES = 24, 8
 
 # About this many shapes or partial wrappers are generalised in one call.
 _MERGED_AT_ONCE = 64
@@ -70,11 +70,11 @@ _OUTLINES = "host string, digest binary, shape string, texts array<array<long>>"
 _COUNTS = ("pages", "opens", "length", "linked")
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
+def infer_wrappers(pages: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
     """``host, wrapper`` (JSON) and its ``expression``, from all pages of each host.
 
     Pages of a host with the same text count once. Only shapes and hashes are shuffled, and no step
-    brings all of a host's pages together.
+    brings all of a host's pages together. A text on over ``max_copies`` pages is a template's.
     """
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +90,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             for chunk in chunks(batch["merged"]):
                 found = []
                 for row in batch[chunk].to_pylist():
-                    wrapper = _judged(row["merged"], row["counts"] or [], row["page_count"])
+                    counts = row["counts"] or []
+                    wrapper = _judged(row["merged"], counts, row["page_count"], max_copies)
                     written = {"wrapper": _dump(wrapper), "expression": str(wrapper)}
                     found.append({"host": row["host"], **written})
                 yield pa.RecordBatch.from_pylist(found)
@@ -104,7 +105,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     )
     merged = _merged_shapes(outlines)
     sizes = outlines.groupBy("host").agg(F.count_if(F.size("texts") > 0).alias("page_count"))
-    counted = merged.join(sizes, "host").join(_slot_counts(outlines, merged), "host", "left")
+    slots = _slot_counts(outlines, merged, max_copies)
+    counted = merged.join(sizes, "host").join(slots, "host", "left")
     schema = "host string, wrapper string, expression string"
     return materialize(map_batches(counted, judge, schema))
 
@@ -132,7 +134,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     return map_batches(wrapped, extract, schema.toDDL())
 
 
-def infer_wrapper(htmls: Sequence[str]) -> Pattern:
+def infer_wrapper(htmls: Sequence[str], max_copies: int = MAX_COPIES) -> Pattern:
     """The wrapper of some pages. Of pages with the same text only the first counts."""
     distinct = {}
     for digest, shape, texts in map(_outline, htmls):
@@ -145,7 +147,7 @@ def infer_wrapper(htmls: Sequence[str]) -> Pattern:
         for slot, text, *amounts in _page_counts(merged, shape, texts):
             counts[slot, text].update(dict(zip(_COUNTS, amounts)))
     rows = ({"slot": slot, **amounts} for (slot, _), amounts in counts.items())
-    return _judged(merged, rows, len(distinct))
+    return _judged(merged, rows, len(distinct), max_copies)
 
 
 def main_text(html: str, wrapper: Pattern) -> str:
@@ -182,7 +184,7 @@ def _merged_shapes(outlines: DataFrame) -> DataFrame:
     return union_all(finished)
 
 
-def _slot_counts(outlines: DataFrame, merged: DataFrame) -> DataFrame:
+def _slot_counts(outlines: DataFrame, merged: DataFrame, max_copies: int) -> DataFrame:
     """``host, counts``: each slot's ``_COUNTS``, summed over the texts on equally many pages."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +205,7 @@ def _slot_counts(outlines: DataFrame, merged: DataFrame) -> DataFrame:
         map_batches(join_lookup(outlines, merged, "host", "digest"), count, schema)
         .groupBy("host", "slot", "text")
         .agg(pages, *amounts)
-        .groupBy("host", "slot", F.least("pages", F.lit(_MAX_COPIES + 1)).alias("pages"))
+        .groupBy("host", "slot", F.least("pages", F.lit(max_copies + 1)).alias("pages"))
         .agg(*amounts)
         .groupBy("host")
         .agg(F.collect_list(F.struct("slot", *_COUNTS)).alias("counts"))
@@ -242,14 +244,16 @@ def _page_counts(merged: str, shape: str, texts: list[list[int]]) -> Iterator[tu
                 yield slot.number, text, 1, int(place == 0), *size
 
 
-def _judged(merged: str, counts: Iterable[Mapping[str, int]], page_count: int) -> Pattern:
+def _judged(
+    merged: str, counts: Iterable[Mapping[str, int]], page_count: int, max_copies: int
+) -> Pattern:
     """The wrapper, with ``recurs`` and ``usual`` from the ``_COUNTS`` of each ``slot``."""
     wrapper, by_slot = _parse(merged), defaultdict(list)
     for row in counts:
         by_slot[row["slot"]].append(row)
     for number, slot in enumerate(_slots(wrapper)):
         if rows := by_slot[number]:
-            copies = min(ceil(sum(row["opens"] for row in rows) / _PAGES_PER_COPY), _MAX_COPIES)
+            copies = min(ceil(sum(row["opens"] for row in rows) / _PAGES_PER_COPY), max_copies)
             own = [row for row in rows if row["pages"] <= copies]
             length = sum(row["length"] for row in own)
             if page_count >= _MIN_PAGES_TO_JUDGE:
