@@ -73,6 +73,12 @@ def test_ratios_equal_those_of_encoding_the_whole_text(vocabularies, text):
     assert [found[f"{PIECES}_{ratio}"] for ratio in RATIOS] == pytest.approx(expected)
 
 
+def test_words_are_spelled_together_as_they_would_be_alone(vocabularies):
+    words = [*prose(3, 200).split(), "a▁b", "\xa0", "\xa0", "▁", "'s", "…", *prose(4, 70).split()]
+    for tokenizer in (vocabulary.load() for vocabulary in vocabularies):
+        assert tokenizer.spell(words).to_pylist() == [tokenizer.encode(word) for word in words]
+
+
 def test_the_script_is_that_of_most_characters(vocabularies):
     texts = ["(да) нет ok", "123456 ab", "これは 日本語", "ᚠᚢᚦ", "12 --", ""]
     found = measure(vocabularies, [text.encode() for text in texts]).field("script").to_pylist()

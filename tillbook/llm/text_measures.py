@@ -1,8 +1,7 @@
 """Counts of words, symbols and repetition, and what a text costs in public vocabularies."""
 
 import unicodedata
-from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import lru_cache, partial
 
 import numpy as np
@@ -10,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 
 from tillbook.llm.tasks import from_text
-from tillbook.llm.vocabularies import Vocabulary
+from tillbook.llm.vocabularies import Vocabulary, WordTokenizer
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 RATIOS = ("chars_per_token", "fallback_share", "entropy")
@@ -26,7 +25,7 @@ _SCRIPTS = (
 )
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WORDS = 5
-_REMEMBERED_WORDS, _MAX_REMEMBERED_BYTES = 2**18, 64
+_GOLDEN_RATIO = np.uint32(0x9E3779B1)
 
 # Entropy grows with a text's length, so it is taken over consecutive windows of this many tokens.
 ENTROPY_TOKENS = 128
@@ -54,9 +53,10 @@ def measure(vocabularies: tuple[Vocabulary, ...], texts: list[bytes]) -> pa.Stru
     encoded = split.values.dictionary_encode()
     words, n_words = encoded.indices.to_numpy(), np.diff(split.offsets.to_numpy())
     owners = np.repeat(np.arange(len(texts), dtype=np.int32), n_words)
-    described = list(map(_describer(vocabularies), encoded.dictionary.to_numpy(False)))
-    lengths, scripts, *spellings = zip(*described) if described else [()] * (2 + len(vocabularies))
-    lengths, scripts = (np.array(values, np.int64)[words] for values in (lengths, scripts))
+    distinct = [word.decode(errors="replace") for word in encoded.dictionary.to_numpy(False)]
+    letters = (next(filter(str.isalpha, word), None) for word in distinct)
+    lengths = np.fromiter(map(len, distinct), np.int32).take(words)
+    scripts = np.fromiter(map(_script_of, letters), np.int8).take(words)
 
     by_script = np.bincount(owners * len(_SCRIPTS) + scripts, lengths, len(texts) * len(_SCRIPTS))
     by_script = by_script.reshape(len(texts), -1).astype(np.int64)
@@ -71,28 +71,15 @@ def measure(vocabularies: tuple[Vocabulary, ...], texts: list[bytes]) -> pa.Stru
     )
     columns = {name: pa.array(values, pa.int64()) for name, values in zip(COUNTS, counts)}
     columns["script"] = pa.array(_SCRIPTS).take(by_script.argmax(axis=1))
-    for vocabulary, spelled in zip(vocabularies, spellings):
-        tokens, sizes = _tokens_of(spelled, words)
-        ratios = _ratios(vocabulary, tokens, np.repeat(owners, sizes), word_chars + n_words)
+    for vocabulary in vocabularies:
+        tokenizer = vocabulary.load()
+        spelled = tokenizer.spell(distinct).take(encoded.indices)
+        ratios = _ratios(tokenizer, spelled, split.offsets.to_numpy(), word_chars + n_words)
         for name, values in zip(RATIOS, ratios):
             columns[f"{vocabulary.name}_{name}"] = pa.array(values, mask=n_words == 0)
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
-@lru_cache(maxsize=1)
-def _describer(vocabularies: tuple[Vocabulary, ...]) -> Callable[[bytes], tuple]:
-    """Gives a word's length, script and packed ids. A worker remembers the recent short words."""
-    encoders = [vocabulary.load().encode for vocabulary in vocabularies]
-
-    def describe(raw: bytes) -> tuple:
-        word = raw.decode(errors="replace")
-        script = _script_of(next(filter(str.isalpha, word), None))
-        return len(word), script, *[array("I", encode(word)).tobytes() for encode in encoders]
-
-    remembered = lru_cache(maxsize=_REMEMBERED_WORDS)(describe)
-    return lambda raw: remembered(raw) if len(raw) <= _MAX_REMEMBERED_BYTES else describe(raw)
-
-
 @lru_cache(maxsize=2**16)
 def _script_of(letter: str | None) -> int:
     name = unicodedata.name(letter, "").partition(" ")[0].lower() if letter else NO_SCRIPT
@@ -106,10 +93,17 @@ def _duplicate_lines(text: bytes) -> int:
 
 
 def _in_repeated_window(words: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """Windows are compared by their text's number and their words' numbers, so none collide."""
+    """Windows that share a hash are compared by their text's and their words' numbers."""
     covered = np.zeros(len(words), bool)
     starts = np.flatnonzero(owners[: 1 - _REPEAT_WORDS] == owners[_REPEAT_WORDS - 1 :])
-    keys = np.column_stack([owners[starts], *(words[starts + n] for n in range(_REPEAT_WORDS))])
+    parts = [owners[starts], *(words[n:][starts] for n in range(_REPEAT_WORDS))]
+    hashes = np.zeros(len(starts), np.uint32)
+    for part in parts:
+        hashes = (hashes + part.view(np.uint32)) * _GOLDEN_RATIO
+    slots = hashes >> max(30 - len(starts).bit_length(), 0)
+    suspects = np.flatnonzero((np.bincount(slots) > 1)[slots])
+
+    starts, keys = starts[suspects], np.column_stack([part[suspects] for part in parts])
     key_type = pa.binary(keys.itemsize * keys.shape[1])
     windows = pa.Array.from_buffers(key_type, len(keys), [None, pa.py_buffer(keys.ravel())])
     numbers = windows.dictionary_encode().indices.to_numpy()
@@ -118,20 +112,13 @@ def _in_repeated_window(words: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return covered
 
 
-def _tokens_of(spelled: Sequence[bytes], words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all words end to end, and how many each word has."""
-    ids = np.frombuffer(b"".join(spelled), np.uintc)
-    sizes = np.fromiter(map(len, spelled), np.int32, len(spelled)) // ids.itemsize
-    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, ids).take(words).flatten().to_numpy(), sizes[words]
-
-
 def _ratios(
-    vocabulary: Vocabulary, tokens: np.ndarray, owners: np.ndarray, characters: np.ndarray
+    tokenizer: WordTokenizer, spelled: pa.ListArray, bounds: np.ndarray, characters: np.ndarray
 ) -> tuple[np.ndarray, ...]:
-    n_tokens = np.bincount(owners, minlength=len(characters))
-    is_fallback = vocabulary.load().is_fallback[tokens]
-    fallbacks = np.bincount(owners[is_fallback], minlength=len(characters))
+    """The ``RATIOS`` of texts whose words, with their ids, begin at ``bounds``."""
+    tokens, bounds = spelled.values.to_numpy(), spelled.offsets.to_numpy()[bounds].astype(np.int64)
+    n_tokens = np.diff(bounds)
+    fallbacks = np.diff(np.searchsorted(np.flatnonzero(tokenizer.is_fallback.take(tokens)), bounds))
     at_least_one = np.maximum(n_tokens, 1)
     return characters / at_least_one, fallbacks / at_least_one, _entropy(tokens, n_tokens)
 
@@ -142,11 +129,15 @@ def _entropy(tokens: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
     text_of = np.repeat(np.arange(len(n_tokens)), per_text)
     place = np.arange(len(text_of)) - (np.cumsum(per_text) - per_text)[text_of]
     sizes = np.minimum(n_tokens[text_of] - place * ENTROPY_TOKENS, ENTROPY_TOKENS)
-    keys = np.repeat(np.arange(len(sizes)) << 32, sizes) | tokens
-    keys.sort()
-    firsts = np.flatnonzero(np.diff(keys, prepend=-1))
-    counts = np.diff(firsts, append=len(keys))
-    firsts, counts = firsts[counts > 1], counts[counts > 1]
-    lost = np.bincount(text_of[keys[firsts] >> 32], counts * np.log2(counts), len(n_tokens))
+    columns = np.arange(ENTROPY_TOKENS, dtype=np.int32)
+    windows = np.tile(~columns, (len(sizes), 1))
+    windows[columns < sizes[:, None]] = tokens
+    windows.sort()
+
+    is_repeat = np.zeros(windows.shape, bool)
+    is_repeat[:, 1:] = windows[:, 1:] == windows[:, :-1]
+    firsts, ends = np.flatnonzero(np.diff(is_repeat.ravel(), append=False)).reshape(-1, 2).T
+    bits = ((columns + 1) * np.log2(columns + 1))[ends - firsts]
+    lost = np.bincount(text_of[firsts // ENTROPY_TOKENS], bits, len(n_tokens))
     most = np.bincount(text_of, sizes * np.log2(sizes), len(n_tokens))
     return 1 - lost / np.maximum(most, 1)

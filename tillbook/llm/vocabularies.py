@@ -2,13 +2,13 @@
 
 import base64
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 import tiktoken
 
@@ -17,13 +17,34 @@ _RANK_FILE_SPLIT = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
+# A call costs as much as several words, and one on a long text more for each of them.
+_WORDS_PER_CALL = 64
 
-class WordTokenizer(NamedTuple):
-    """``encode`` gives the ids of a word that follows a space. ``is_fallback`` is indexed by id."""
+
+@dataclass(frozen=True)
+class WordTokenizer:
+    """``encode`` gives the ids of a text that follows a space. The flags are indexed by id."""
 
     encode: Callable[[str], list[int]]
+    starts_word: np.ndarray
     is_fallback: np.ndarray
 
+    def spell(self, words: Sequence[str]) -> pa.ListArray:
+        """Each word's ids. Words are encoded together, unless their tokens can't be told apart."""
+        groups = [words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL)]
+        ids, firsts = [np.empty(0, np.int32)], [np.empty(0, bool)]
+        while groups:
+            group = groups.pop()
+            encoded = np.array(self.encode(" ".join(group)), np.int32)
+            is_first = self.starts_word[encoded] if len(group) > 1 else np.arange(len(encoded)) == 0
+            if len(group) > 1 and np.count_nonzero(is_first) != len(group):
+                groups += [[word] for word in group]
+            else:
+                ids.append(encoded if len(encoded) else np.zeros(1, np.int32))
+                firsts.append(is_first if len(encoded) else np.ones(1, bool))
+        offsets = np.flatnonzero(np.concatenate([*reversed(firsts), [True]])).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.concatenate(ids[::-1]))
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -48,8 +69,9 @@ class Vocabulary:
 def _from_pieces(model: bytes) -> WordTokenizer:
     """A character that has no piece falls back to one token per byte."""
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-    is_byte = np.array([processor.is_byte(token) for token in range(processor.vocab_size())])
-    return WordTokenizer(processor.encode, is_byte)
+    ids = range(processor.vocab_size())
+    starts_word = np.array([processor.id_to_piece(token).startswith("▁") for token in ids])
+    return WordTokenizer(processor.encode, starts_word, np.array([*map(processor.is_byte, ids)]))
 
 
 @lru_cache(maxsize=4)
@@ -60,10 +82,11 @@ def _from_ranks(listing: bytes) -> WordTokenizer:
     encoding = tiktoken.Encoding(
         "ranks", pat_str=_RANK_FILE_SPLIT, mergeable_ranks=ranks, special_tokens={}
     )
-    is_partial = np.zeros(encoding.n_vocab, bool)
+    starts_word, is_partial = np.zeros((2, encoding.n_vocab), bool)
     for token, rank in ranks.items():
+        starts_word[rank] = token.startswith(b" ")
         is_partial[rank] = token.decode(errors="ignore").encode() != token
-    return WordTokenizer(lambda word: encoding.encode_ordinary(" " + word), is_partial)
+    return WordTokenizer(lambda text: encoding.encode_ordinary(" " + text), starts_word, is_partial)
 
 
 _LOADERS = {".model": _from_pieces, ".tiktoken": _from_ranks}
