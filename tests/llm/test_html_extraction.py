@@ -150,8 +150,9 @@ SECTIONS = ("intro", "discussion", "side-effects", "binary-search", "cookies")
         (f"<div><p>{SHORT}</div><div id=comments><article>{LONG}</article></div>", [SHORT]),
         (f"<h1>T</h1><p>one<div id=main-sidebar>{LONG}</div><form>{LONG}</form>", ["T", "one"]),
         (f"<div><h1>T</h1><p>one</div><div class=side><p>{LONG}</div>", ["T", "one"]),
+        ("<article><header><h2>T</h2>by me</header><p>one", ["T", "one"]),
     ],
-    ids="form bare_form closing note ids wrapped links comments boxes side".split(),
+    ids="form bare_form closing note ids wrapped links comments boxes side subtitle".split(),
 )
 def test_the_whole_article_stays_however_it_is_named_or_wrapped(page, blocks):
     assert alone(page).split("\n") == blocks

@@ -156,7 +156,7 @@ def main_text(html: str, wrapper: Pattern) -> str:
     is_mostly_own = sum(part.own for part in article) > sum(part.length for part in article) / 2
     blocks = [block for part in article for block in _content(part, is_mostly_own)]
     if lists := [block for part in article for block in _listed_links(part)]:
-        titles = {block for part in article for h1 in _headlines(part) for block in _content(h1)}
+        titles = {block for part in article for h1 in _tagged(part, "h1") for block in _content(h1)}
         numbers = [block.number for block in blocks if block not in titles] or [0]
         first, last = min(numbers), max(numbers)
         blocks = {*blocks, *(block for block in lists if first < block.number < last)}
@@ -351,7 +351,7 @@ class _RegionReader:
         if MAY_SURROUND in marks(pattern.label):
             return [region] if region.is_own_text and not region.has_landmark else []
         is_own_header = "header" in pattern.label and (landmark or _ARTICLE.search(pattern.label))
-        return list(_headlines(region)) if is_own_header else []
+        return [*_tagged(region, "h1" if region.has_headline else "h2")] if is_own_header else []
 
 
 def _slot_region(slot: Pattern) -> _Region:
@@ -438,12 +438,12 @@ def _listed_links(region: _Region, in_list: bool = False) -> Iterator[Block]:
         yield from _listed_links(part, in_list or region.tag in ("ul", "ol"))
 
 
-def _headlines(region: _Region) -> Iterator[_Region]:
-    if region.tag == "h1":
+def _tagged(region: _Region, tag: str) -> Iterator[_Region]:
+    if region.tag == tag:
         yield region
-    elif region.has_headline:
+    else:
         for part in region.parts:
-            yield from _headlines(part)
+            yield from _tagged(part, tag)
 
 
 @lru_cache(maxsize=2**10)
