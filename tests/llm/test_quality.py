@@ -1,10 +1,20 @@
+from functools import reduce
+from itertools import groupby, pairwise
+
 import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from tests.llm.support import documents, odd_texts, prose
 from tests.support.compare import bag, records, tuples
 from tillbook.llm import queries
-from tillbook.llm.quality import QualitySettings, features, score_quality, train_quality_classifier
+from tillbook.llm.quality import (
+    QualitySettings,
+    features,
+    fit,
+    score_quality,
+    train_quality_classifier,
+)
 
 LABELS = "doc_id long, quality int"
 SMALL = QualitySettings(hash_bits=14)
@@ -75,3 +85,43 @@ def test_held_out_accuracy(spark, sample_dir):
     )
     for label in (0, 1):
         assert np.mean([row["predicted"] == label for row in rows if row["quality"] == label]) > 0.9
+
+
+def plain_features(text, bits):
+    """Words, pairs of words and the n-grams of words, hashed one at a time."""
+    multiplier = 0x9E3779B97F4A7C15
+
+    def bucket(parts):
+        combined = reduce(lambda so_far, part: so_far * multiplier + part, parts)
+        return combined * multiplier % 2**64 >> 64 - bits
+
+    hashes = [xxh3_64_intdigest(word.encode()) for word in text.split()]
+    found = [[1] if one == other else [one, other] for one, other in pairwise(hashes)]
+    for word, _ in groupby(text.split()):
+        codes = list(map(ord, f" {word} "))
+        found.append([xxh3_64_intdigest(word.encode())])
+        found += [codes[at : at + n] for n in (2, 3, 4) for at in range(len(codes) - n + 1)]
+    return sorted(map(bucket, found))
+
+
+@pytest.mark.parametrize("text", ["a", "on on and on é😀", prose(1, 300, "east")])
+def test_features_equal_the_plain_ones(text):
+    found = np.concatenate([*features(text.encode(), SMALL)])
+    assert sorted(found.tolist()) == plain_features(text, SMALL.hash_bits)
+
+
+def test_training_equals_plain_gradient_steps():
+    settings = QualitySettings(hash_bits=5, dimensions=3, epochs=4)
+    fitted, start = fit([(b"one two two", 1)], settings), fit([], settings)
+    vectors, weights, bias = start.embeddings, start.weights, start.bias
+    buckets = plain_features("one two two", settings.hash_bits)
+    shares = np.bincount(buckets, minlength=len(vectors)) / len(buckets)
+    for rate in (0.2, 0.15, 0.1, 0.05):
+        mean = vectors[buckets].mean(axis=0)
+        odds = np.exp(weights @ mean + bias)
+        gradient = odds / odds.sum() - [0, 1]
+        vectors = vectors - rate * np.outer(shares, gradient @ weights) / sum(shares**2)
+        weights, bias = weights - rate * np.outer(gradient, mean), bias - rate * gradient
+    assert fitted.embeddings == pytest.approx(vectors, abs=1e-5)
+    assert fitted.weights == pytest.approx(weights, abs=1e-5)
+    assert fitted.bias == pytest.approx(bias, abs=1e-5)
