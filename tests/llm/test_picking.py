@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import SYLLABLES, documents, prose
-from tests.support.compare import bag
+from tests.support.compare import bag, tuples
 from tillbook.llm.language_id import train_language_identifier
 from tillbook.llm.picking import sample_per_group, take_rows
 from tillbook.sources.literal import literal_rows
@@ -32,8 +32,10 @@ def test_languages_are_learned_from_rows_without_ids(spark):
 
 def test_repeated_and_single_rows_are_taken_as_often_as_wanted(spark, any_join):
     docs = documents(spark, [(1, "a")] * 50 + [(2, "b"), (3, "c"), (4, "d"), (5, "e"), (5, "e")])
-    wanted = [(1, 50, 2), (2, 1, 3), (3, 1, 0), (5, 2, 1)]
-    wanted = literal_rows(spark, wanted, "doc_id long, repeats long, copies int")
+    wanted = [(1, 50, [1, 4]), (2, 1, [0, 2, 5]), (3, 1, []), (5, 2, [3])]
+    wanted = literal_rows(spark, wanted, "doc_id long, repeats long, places array<int>")
     taken = take_rows(docs, F.col("doc_id"), wanted)
     assert taken.columns == docs.columns
     assert bag(taken, "text") == {("a",): 2, ("b",): 3, ("e",): 1}
+    in_order = take_rows(docs, F.col("doc_id"), wanted, in_order=True)
+    assert tuples(in_order, "text") == [(text,) for text in "babeab"]
