@@ -12,7 +12,7 @@ the few words around them. Verification compares those words, so no hash can cau
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.text import lower_ascii, row_key, text_or_empty
@@ -50,7 +50,7 @@ def find_contamination(
     if not 0 < containment <= 1 or min(window_words, shingle_words) < 1:
         raise ValueError("containment must lie in (0, 1], and windows and shingles need a word")
     items = materialize(_items(benchmark, window_words, shingle_words, containment))
-    prefixes = materialize(_prefixes(items, window_words))
+    prefixes = materialize(_prefixes(items))
     scanned = materialize(_scan(docs, prefixes, window_words))
     passed = scanned.where(F.isnotnull("context"))
 
@@ -105,8 +105,8 @@ def _items(
     )
 
 
-def _prefixes(items: DataFrame, window_words: int) -> DataFrame:
-    """The hash of each ``shingle`` in a prefix, its ``place``, and the ``starts`` of those windows.
+def _prefixes(items: DataFrame) -> DataFrame:
+    """The hash of each ``shingle`` in a prefix, its ``place``, and where those windows start.
 
     A prefix is one more of a window's rarest shingles than it may lack. Among those that the
     benchmark has equally often the longest comes first, so overlapping windows mostly agree.
@@ -120,17 +120,18 @@ def _prefixes(items: DataFrame, window_words: int) -> DataFrame:
         (-F.length(F.array_join(words, ""))).alias("brevity"),
     )
     repeated = materialize(shingles.groupBy("shingle").count().where("count > 1"))
-    ahead = Window.partitionBy("item").orderBy("place").rowsBetween(0, window_words - 1)
-    following = F.collect_list(F.struct("count", "brevity", "shingle", "place")).over(ahead)
-    rarest_first = F.sort_array(F.slice("following", 1, F.col("size")))
+    rarity = F.struct(F.zeroifnull("count"), "brevity", "shingle", "place").alias("rarity")
+    in_order = F.sort_array(F.collect_list(F.struct("place", rarity)))["rarity"]
+    rarest_first = F.sort_array(_run("shingles", F.col("start"), "size"))
     prefix = F.slice(rarest_first, 1, F.col("size") - F.col("needed") + 1)
     return (
         join_lookup(shingles, repeated, "shingle", "item", "left")
-        .withColumn("following", following)
-        .where(F.size("following") >= F.col("size"))
-        .select("item", "width", F.col("place").alias("start"), F.inline(prefix))
+        .groupBy("item", "width", "size", "needed")
+        .agg(in_order.alias("shingles"))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("shingles") - F.col("size"))))
+        .select("item", "width", "start", F.inline(prefix))
         .groupBy("item", "width", "place", "shingle")
-        .agg(F.collect_list("start").alias("starts"))
+        .agg(F.min("start").alias("first_start"), F.max("start").alias("last_start"))
     )
 
 
@@ -179,7 +180,7 @@ def _windows(prefixes: DataFrame, items: DataFrame) -> DataFrame:
     offset = (F.col("place") - F.col("start")).alias("offset")
     return (
         prefixes.join(items, ["item", "width"])
-        .withColumn("start", F.explode("starts"))
+        .withColumn("start", F.explode(F.sequence("first_start", "last_start")))
         .groupBy("shingle", window, offset, "length", "width", "needed")
         .agg(F.collect_set("item.id").alias("item_ids"))
     )
