@@ -1,13 +1,14 @@
 """Bringing results into Python, and comparing them with SQL run by DuckDB."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from math import sqrt
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.support.shops import Record
 
@@ -76,6 +77,18 @@ def shuffled_rows(rows: DataFrame) -> int:
     return total
 
 
+def jobs_started(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs an action runs."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("tz=")[0]) for field in table.schema]
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillbook.session import shuffle_partitions
-from tillbook.sources.scratch import materialize
+from tillbook.sources.footers import may_exceed
+from tillbook.sources.scratch import materialize_counting
 
 # Blocks aren't made smaller than this many rows, since a task handles that many at once anyway.
 MIN_BLOCK_ROWS_SETTING = "spark.tillbook.minBlockRows"
@@ -97,14 +98,16 @@ def ordered_groups(
     """Prepare ``rows`` for window functions by ``key`` (``None``: all rows) in ascending ``order``.
 
     ``rows`` is counted, sampled and read again, which suits a stored table. For the result of joins
-    or aggregates, name in ``computed_from`` a stored table with at least as many rows: that table
-    is counted instead, and if it is large, ``rows`` is computed once and kept.
+    or aggregates, name in ``computed_from`` a stored table with at least as many rows. Unless that
+    table fits one block, ``rows`` is then computed once, and counted while it is being stored.
     """
-    keys = (key,) if key else ()
-    row_count = (rows if computed_from is None else computed_from).count()
-    block_rows = _block_rows(rows.sparkSession, row_count, min_block_rows)
+    spark, keys, row_count = rows.sparkSession, (key,) if key else (), 0
+    if computed_from is None:
+        row_count = rows.count()
+    elif may_exceed(computed_from, smallest_block(spark, min_block_rows)):
+        rows, row_count = materialize_counting(rows)
+    block_rows = _block_rows(spark, row_count, min_block_rows)
     if row_count > block_rows:
-        rows = rows if computed_from is None else materialize(rows)
         placed = rows.withColumn(_POSITION, _as_struct([*keys, *order]))
         if cuts := _sample_cuts(placed, key, block_rows):
             hot = _is_among(key, set(cuts)) if key else F.lit(True)
@@ -128,7 +131,7 @@ def number_rows(
 
 def hot_keys(rows: DataFrame, key: str, parts: int) -> list:
     """The non-null keys that hold more than one of so many parts of a table, and over a block."""
-    smallest = int(rows.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(_DEFAULT_MIN_BLOCK_ROWS)))
+    smallest = smallest_block(rows.sparkSession)
     if (row_count := rows.count()) <= smallest:
         return []
     sizes = rows.where(F.isnotnull(key)).groupBy(key).count()
@@ -136,6 +139,11 @@ def hot_keys(rows: DataFrame, key: str, parts: int) -> list:
     return sorted(value for value, _ in hot.collect())
 
 
+def smallest_block(spark: SparkSession, default: int = _DEFAULT_MIN_BLOCK_ROWS) -> int:
+    """The most rows of one key that aren't worth splitting. The session's setting comes first."""
+    return int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(default)))
+
+
 class WindowFunction(Protocol):
     """A window function that can be evaluated block by block."""
 
@@ -234,7 +242,7 @@ class Next:
 
 def _block_rows(spark: SparkSession, row_count: int, min_block_rows: int) -> int:
     """The size that gives each shuffle partition a few blocks, within the limits set above."""
-    smallest = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(min_block_rows)))
+    smallest = smallest_block(spark, min_block_rows)
     even = row_count // (_BLOCKS_PER_PARTITION * shuffle_partitions(spark))
     return max(min(even, _MAX_BLOCK_ROWS), smallest, row_count // MAX_BLOCKS)
 

@@ -1,10 +1,12 @@
 """The few file operations that Spark has no API for, done through its Hadoop file system."""
 
+from collections.abc import Iterable, Iterator
+from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -38,6 +40,27 @@ def last_name(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().getName() if matches else None
 
 
+def input_files(table: DataFrame, most: int) -> list[str] | None:
+    """The files that a table reads, or ``None``, without fetching them, if they exceed ``most``."""
+    uris = table._jdf.inputFiles()
+    return None if len(uris) > most else [unquote(uri) for uri in uris]
+
+
+def parquet_row_counts(spark: SparkSession, paths: Iterable[str]) -> Iterator[int]:
+    """The rows of each file by its footer, which is read only when its turn comes."""
+    settings = spark._jsc.hadoopConfiguration()
+    readers, inputs, options = (
+        getattr(spark._jvm, f"org.apache.parquet.{name}")
+        for name in ("hadoop.ParquetFileReader", "hadoop.util.HadoopInputFile", "HadoopReadOptions")
+    )
+    for path in paths:
+        file = inputs.fromPath(_locate(spark, path)[1], settings)
+        reader = readers.open(file, options.builder(settings).build())
+        count = reader.getRecordCount()
+        reader.close()
+        yield count
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)

@@ -1,16 +1,34 @@
-"""The schemas that the files of a Parquet table really have."""
+"""What the footers of a Parquet table tell: the schemas that its files have, and its size."""
 
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.sources.files import locate_in_task
+from tillbook.sources.files import input_files, locate_in_task, parquet_row_counts
 from tillbook.sources.shipping import ship_package
 
+_MAX_FOOTERS = 16
+
+
+def may_exceed(table: DataFrame, rows: int) -> bool:
+    """Whether a stored table, or a part of one, may have more than so many rows.
+
+    For Parquet this starts no job. Footers are added up until they pass the limit, which the first
+    of a large table does, and a table of many files is taken to be large. Other tables are counted.
+    """
+    paths = input_files(table, _MAX_FOOTERS)
+    if paths is None:
+        return True
+    if paths and all(path.endswith(".parquet") for path in paths):
+        totals = accumulate(parquet_row_counts(table.sparkSession, paths))
+        return any(total > rows for total in totals)
+    return table.count() > rows
+
 
 def file_schemas(spark: SparkSession, folders: Sequence[str]) -> Iterator[tuple[str, StructType]]:
     """Each distinct schema with one file that has it. Tasks read every footer, and nothing else.
