@@ -91,6 +91,17 @@ def test_totals_that_cannot_be_stored_are_reported_but_not_published(spark, tmp_
     assert Dataset.open(spark, folder).version == 0
 
 
+def test_every_negative_total_is_reported_even_if_it_was_stored_so(spark, tmp_path, caplog):
+    lines = table_of("id order_id quantity unit_price", (1, 1, -1, 5), (2, 2, -1, 7), (3, 3, 1, 9))
+    totals = table_of("id total", (1, -5), (2, 0), (3, 0))
+    folder = example_with(tmp_path, order_lines=lines, sales_orders=totals)
+    result = orders.recompute_order_totals(spark, folder, folder)
+    assert sorted(tuples(result, "order_id", "changed")) == [(1, False), (2, True), (3, True)]
+    report = spark.read.parquet(caplog.messages[-1].partition("see ")[2])
+    assert sorted(tuples(report)) == [(1, -5), (2, -7)]
+    assert Dataset.open(spark, folder).version == 0
+
+
 def test_a_merge_quarantines_void_updates_and_can_be_repeated(spark, tmp_path):
     folder = example_with(tmp_path, order_updates=UPDATES * 2)
     for _ in range(2):

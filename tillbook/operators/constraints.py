@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.bitsets import distinct_in_word, word_of
 from tillbook.functions.rules import breaks_a_rule, names_where, row_rules, rule_name
 from tillbook.operators.groups import join_summary, union_all
+from tillbook.operators.skew import join_parent
 from tillbook.schema import Field, Table, UniqueKey
 from tillbook.session import concurrently
 from tillbook.sources.dataset import Dataset
@@ -59,17 +60,20 @@ def own_violations(table: Table, rows: DataFrame) -> DataFrame:
 
 def missing_parents(rows: DataFrame, link: Field, parent: DataFrame) -> DataFrame:
     """The distinct non-null values of a reference that are no id in ``parent``."""
-    return _without_parent(rows.select(link.name).distinct(), link, parent)
+    named = rows.select(link.name).where(F.isnotnull(link.name)).distinct()
+    return named.join(_parent_ids(parent, link), link.name, "left_anti")
 
 
 def dangling(rows: DataFrame, link: Field, parent: DataFrame) -> DataFrame:
     """The rows whose non-null reference is no id in ``parent``.
 
-    Where one parent can have a large share of the rows, only the distinct keys are looked up. The
-    missing ones are stored, so that Spark knows how few they are and needn't shuffle the rows.
+    Where a parent has many rows, only the distinct keys are looked up. The missing ones are stored,
+    so that Spark knows how few they are and needn't shuffle the rows. Most orders have too few rows
+    for that to pay, so their rows are joined, and those of a hot order are salted.
     """
     if link.references == "sales_orders":
-        return _without_parent(rows, link, parent)
+        linked = rows.where(F.isnotnull(link.name))
+        return join_parent(linked, _parent_ids(parent, link), link.name, "id", "left_anti")
     return rows.join(materialize(missing_parents(rows, link, parent)), link.name, "left_semi")
 
 
@@ -111,9 +115,8 @@ def report_refusal(message: str, strict: bool) -> None:
     logging.getLogger("tillbook").warning(message)
 
 
-def _without_parent(rows: DataFrame, link: Field, parent: DataFrame) -> DataFrame:
-    ids = parent.select(F.col("id").alias(link.name))
-    return rows.where(F.col(link.name).isNotNull()).join(ids, link.name, "left_anti")
+def _parent_ids(parent: DataFrame, link: Field) -> DataFrame:
+    return parent.select(F.col("id").alias(link.name))
 
 
 def _has_repeated_ids(rows: DataFrame) -> bool:

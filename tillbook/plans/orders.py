@@ -11,6 +11,7 @@ from tillbook.functions.rules import as_domain
 from tillbook.operators.constraints import report_refusal
 from tillbook.operators.mutation import last_id
 from tillbook.operators.ordered import Previous, number_rows, ordered_groups
+from tillbook.operators.skew import join_parent
 from tillbook.plans.outcomes import is_applied, judge, outcomes_of, record, undecided
 from tillbook.reports.sales import keyed_orders, order_sums
 from tillbook.schema import MONEY, ORDER_STATUSES, ORDER_UPDATES
@@ -33,18 +34,22 @@ def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return orders.join(sums, "id", "left").withColumns(totals).drop("cents")
 
 
-def store_line_totals(draft: Draft) -> tuple[bool, DataFrame]:
+def store_line_totals(draft: Draft, refuse_negative: bool = False) -> tuple[bool, DataFrame]:
     """Give a draft's orders the sums of their lines, unless one is too large for the column.
 
-    Such orders are listed in ``unfit_totals``. Returns whether the totals were stored, and the
-    ``id`` and ``new_total`` of every order whose stored total was another.
+    Such orders are listed in ``unfit_totals``, and with ``refuse_negative`` those below 0 count as
+    unfit too. Returns whether the totals were stored, and the ``id`` and ``new_total`` of every
+    order whose stored total was another.
     """
-    totals = with_line_totals(draft["sales_orders"], draft["order_lines"])
-    stale = totals.where(~F.col("total").eqNullSafe(F.col("old_total")))
+    totals = with_line_totals(draft["sales_orders"], draft["order_lines"]).selectExpr(
+        "id", "total AS new_total", "total IS DISTINCT FROM old_total AS is_stale"
+    )
     is_unfit = F.col("new_total").try_cast(MONEY).isNull()
-    stale = stale.select("id", F.col("total").alias("new_total"))
-    changes, any_unfit = materialize_counting(stale, is_unfit)
-    unfit = keyed_orders(changes).where(is_unfit)
+    if refuse_negative:
+        is_unfit |= F.col("new_total") < 0
+    found, any_unfit = materialize_counting(totals.where(F.col("is_stale") | is_unfit), is_unfit)
+    changes = found.where("is_stale").drop("is_stale")
+    unfit = keyed_orders(found).where(is_unfit).drop("is_stale")
     if any_unfit:
         draft.replace(UNFIT_TOTALS, unfit)
         return False, changes
@@ -62,13 +67,11 @@ def recompute_order_totals(
     """
     shop = Dataset.open(spark, data_dir)
     draft = shop.draft(output_dir)
-    stored, changes = store_line_totals(draft)
-    if not stored:
-        report_refusal(f"totals not published: see {draft.location(UNFIT_TOTALS)}", strict)
-    elif negative := draft["sales_orders"].where(F.col("total") < 0).first():
-        report_refusal(f"totals not published: order {negative.id} is {negative.total}", strict)
-    else:
+    stored, changes = store_line_totals(draft, refuse_negative=True)
+    if stored:
         draft.publish()
+    else:
+        report_refusal(f"totals not published: see {draft.location(UNFIT_TOTALS)}", strict)
     return keyed_orders(shop["sales_orders"].join(changes, "id", "left")).select(
         "order_id",
         F.col("total").alias("old_total"),
@@ -185,7 +188,7 @@ def renumbered_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     order_ids = in_time_order.select("id", "new_id").toDF("old_order_id", "new_order_id")
     line_ids = lines.select("id", "order_id").toDF("old_line_id", "old_order_id")
     return number_rows(
-        line_ids.join(order_ids, "old_order_id"),
+        join_parent(line_ids, order_ids, "old_order_id", "old_line_id"),
         ["new_order_id", "old_line_id"],
         "new_line_id",
         computed_from=lines,

@@ -165,7 +165,7 @@ def book_missed_sales(
     sale = ["order_id", "product_id"]
     booked = shop["stock_movements"].where(F.col("kind") == "out").select(*sale).distinct()
     sold = shop["order_lines"].where(F.col("quantity") > 0)
-    unbooked = join_summary(sold, booked, sale, "left_anti")
+    unbooked = materialize(join_summary(sold, booked, sale, "left_anti"))
     missed = materialize(derive_sale_movements(unbooked, shop["sales_orders"]))
     known = materialize(join_lookup(missed, opening_stock(shop), "product_id", "line_id"))
     movements, is_covered = with_stock_after(known, "line_id"), F.col("stock_after") >= 0

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.calendar import utc_month
 from tillbook.functions.money import from_cents
 from tillbook.functions.terms import line_cents, not_cancelled, revenue
+from tillbook.operators.skew import join_parent
 
 
 def keyed_orders(orders: DataFrame) -> DataFrame:
@@ -30,7 +31,8 @@ def category_names(categories: DataFrame) -> DataFrame:
 
 def purchases(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Each line (``line_id``) whose order exists, with that order's columns."""
-    return lines.withColumnRenamed("id", "line_id").join(keyed_orders(orders), "order_id")
+    keyed_lines = lines.withColumnRenamed("id", "line_id")
+    return join_parent(keyed_lines, keyed_orders(orders), "order_id", "line_id")
 
 
 def sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -63,23 +65,21 @@ def sales_facts(
 
     Orders and products are widened first, so the lines take part in two joins instead of four.
     """
-    order_side = keyed_orders(orders).join(keyed_customers(customers), "customer_id", "left")
-    product_side = keyed_products(products).join(category_names(categories), "category_id", "left")
-    return (
-        lines.join(order_side, "order_id", "left")
-        .join(product_side, "product_id", "left")
-        .select(
-            F.col("id").alias("line_id"),
-            "order_id",
-            utc_month("ordered_at").alias("month"),
-            "status",
-            "customer_id",
-            "country",
-            "product_id",
-            "sku",
-            "category_id",
-            "category",
-            "quantity",
-            from_cents(line_cents()).alias("revenue"),
-        )
+    buyers, names = keyed_customers(customers), category_names(categories)
+    order_side = join_parent(keyed_orders(orders), buyers, "customer_id", "order_id", "left")
+    product_side = join_parent(keyed_products(products), names, "category_id", "product_id", "left")
+    ordered = join_parent(lines, order_side, "order_id", "id", "left")
+    return join_parent(ordered, product_side, "product_id", "id", "left", lines).select(
+        F.col("id").alias("line_id"),
+        "order_id",
+        utc_month("ordered_at").alias("month"),
+        "status",
+        "customer_id",
+        "country",
+        "product_id",
+        "sku",
+        "category_id",
+        "category",
+        "quantity",
+        from_cents(line_cents()).alias("revenue"),
     )
