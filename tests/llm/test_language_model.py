@@ -98,6 +98,19 @@ def test_scores_match_dictionaries_of_ngrams(spark, order, shards):
     assert scored(found) == bag((doc_id, *plain.row(text)) for doc_id, text in rows)
 
 
+def test_rows_with_the_same_hash_or_with_text_ids_are_scored_apart(spark):
+    texts = [text for _, text in corpus()]
+    model = train_language_model(documents(spark, corpus()), min_shards=2)
+    plain = PlainModel(texts, 2)
+    # Spark's hashes skip nulls, so an id and a text of the same eight bytes collide.
+    colliding = [(int.from_bytes(b"of the a", "little"), None), (None, "of the a")]
+    assert len(bag(documents(spark, colliding).selectExpr("xxhash64(doc_id, text)"))) == 1
+    for rows, id_type in ((colliding, "long"), ([("1", "of"), ("01", "the end")], "string")):
+        docs = documents(spark, rows, f"doc_id {id_type}, text string")
+        found = tuples(score_documents(docs, model))
+        assert scored(found) == bag((doc_id, *plain.row(text)) for doc_id, text in rows)
+
+
 @pytest.mark.parametrize("context", [[END], [END, "of"], ["of", "the"], ["new", "the"], ["new"]])
 def test_the_smoothing_is_a_distribution(context):
     plain = PlainModel([text for _, text in corpus()], 3)

@@ -27,6 +27,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 from xxhash import xxh3_64_intdigest
 
 from tillbook.llm.ngram_trie import END, STEPS_PER_DECADE, NgramTrie, build_levels
@@ -36,7 +37,7 @@ from tillbook.llm.text import utf8
 from tillbook.operators.lookup import join_lookup
 from tillbook.session import shuffle_partitions, temporary_settings
 from tillbook.sources import files
-from tillbook.sources.scratch import materialize, scratch_folder
+from tillbook.sources.scratch import materialize, materialize_counting, scratch_folder
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -52,6 +53,8 @@ _LOG_COUNT_SCALE = 2**32
 # The n-gram shuffles are the largest thing on disk, and are of no use once their step is stored.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_SCORES = ("n_tokens", "n_known", "base_score", "score")
+
 Batches = Iterator[pa.RecordBatch]
 Path = tuple[int, ...]
 
@@ -125,7 +128,7 @@ def train_language_model(
         raise ValueError("the order of an n-gram model is at least 1")
     spark = docs.sparkSession
     folder = files.qualified(spark, folder or scratch_folder(spark).path)
-    texts = _keyed_texts(docs)
+    texts = docs.select(F.lit(0).alias("document"), utf8().alias("text"))
     size = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0
     shards = max(min_shards, -(-size // shard_bytes))
     counts = _count_paths(texts, order, _frequent_paths(texts, order, shards))
@@ -174,8 +177,43 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that under
     add-one unigrams, to compare it with. A null or blank text is the end alone. Repeated rows get
     the same answer, with or without an id. No rows give no rows, and other columns are ignored.
+
+    A text's n-grams travel under its integer id. Rows without one of their own are stored under
+    new numbers and scored apart, so no two texts are ever added together.
     """
-    spark, placement, unknown = docs.sparkSession, model.placement, 1 / (model.tokens + 1)
+    id_type = docs.select("doc_id").schema[0].dataType
+    number = F.col("doc_id") if isinstance(id_type, IntegralType) else F.lit(None)
+    texts = docs.select("doc_id", number.cast("long").alias("document"), utf8().alias("text"))
+    uses = texts.groupBy("document").count()
+    shared, any_shared = materialize_counting(uses.where("count > 1 OR document IS NULL"))
+
+    def by_own_id(rows: DataFrame) -> DataFrame:
+        doc_id = F.col("document").cast(id_type).alias("doc_id")
+        return _scores(rows, model).select(doc_id, *_SCORES)
+
+    if not any_shared:
+        return by_own_id(texts)
+    marked, is_own = join_lookup(texts, shared, "document", "text", "left"), F.isnull("count")
+    others = marked.where(~is_own).withColumn("document", F.monotonically_increasing_id())
+    numbered = materialize(others)
+    by_number = numbered.join(_scores(numbered, model), "document").select("doc_id", *_SCORES)
+    return by_own_id(marked.where(is_own)).unionByName(by_number)
+
+
+def perplexity() -> Column:
+    """The perplexity per token of a row of ``score_documents``."""
+    return F.pow(10.0, -F.col("score") / F.col("n_tokens"))
+
+
+def interpolation_weights(tokens: int, order: int) -> list[float]:
+    """The mass of one occurrence by order. A word outweighs its prior from 16 √N occurrences on."""
+    prior = 16 * (tokens + 1) ** 0.5
+    return [1 / (tokens + 1), *(4**depth / prior for depth in range(order - 1))]
+
+
+def _scores(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """``document`` and the ``_SCORES`` of texts that each have a number of their own."""
+    spark, placement, unknown = texts.sparkSession, model.placement, 1 / (model.tokens + 1)
 
     def ask(batches: Batches) -> Batches:
         frequent = _path_keys(placement.frequent)
@@ -191,41 +229,20 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     yield _sums_by_document(trie, asked[:-1], asked[-1])
 
     # Any task can map any shard, so a small model's shards are each served by several.
-    texts, servers = _keyed_texts(docs), -(-shuffle_partitions(spark) // placement.shards)
-    requests = map_batches(texts, ask, "shard long, packed binary")
+    servers = -(-shuffle_partitions(spark) // placement.shards)
+    requests = map_batches(texts.select("document", "text"), ask, "shard long, packed binary")
     requests = requests.withColumn("server", F.pmod(F.crc32("packed"), F.lit(servers)))
     routed = join_lookup(requests, model.shard_files, "shard", "server")
     by_shard = routed.repartition("shard", "server").sortWithinPartitions("shard")
-    sums = ["copies", "n_tokens", "n_known", "log_counts", "steps"]
+    sums = ["n_tokens", "n_known", "log_counts", "steps"]
     answers = map_batches(by_shard, answer, ", ".join(f"{n} long" for n in ["document", *sums]))
     with temporary_settings(spark, _RELEASE_SHUFFLES):
         totals = materialize(answers.groupBy("document").agg(*(F.sum(n).alias(n) for n in sums)))
 
-    each = {name: F.expr(f"{name} DIV copies") for name in sums}
     per_token = np.log10(model.tokens + model.vocabulary + 1).item()
-    return texts.join(totals, "document").select(
-        "doc_id",
-        each["n_tokens"].alias("n_tokens"),
-        each["n_known"].alias("n_known"),
-        (each["log_counts"] / _LOG_COUNT_SCALE - each["n_tokens"] * per_token).alias("base_score"),
-        (each["steps"] / STEPS_PER_DECADE).alias("score"),
-    )
-
-
-def perplexity() -> Column:
-    """The perplexity per token of a row of ``score_documents``."""
-    return F.pow(10.0, -F.col("score") / F.col("n_tokens"))
-
-
-def interpolation_weights(tokens: int, order: int) -> list[float]:
-    """The mass of one occurrence by order. A word outweighs its prior from 16 √N occurrences on."""
-    prior = 16 * (tokens + 1) ** 0.5
-    return [1 / (tokens + 1), *(4**depth / prior for depth in range(order - 1))]
-
-
-def _keyed_texts(docs: DataFrame) -> DataFrame:
-    document = F.xxhash64("doc_id", "text").alias("document")
-    return docs.select("doc_id", document, utf8().alias("text"))
+    base_score = F.col("log_counts") / _LOG_COUNT_SCALE - F.col("n_tokens") * per_token
+    scores = {"base_score": base_score, "score": F.col("steps") / STEPS_PER_DECADE}
+    return totals.withColumns(scores).select("document", *_SCORES)
 
 
 def _paths(batches: Batches, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -331,10 +348,8 @@ def _gathered(requests: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 
 
 def _sums_by_document(trie: NgramTrie, paths: np.ndarray, documents: np.ndarray) -> pa.RecordBatch:
-    """Every copy of a repeated row has one end, so the ends tell how often it was counted."""
     counts, steps = trie.look_up(paths)
     terms = {
-        "copies": paths[0] == END,
         "n_tokens": np.ones_like(counts),
         "n_known": counts > 0,
         "log_counts": np.rint(np.log10(counts + 1) * _LOG_COUNT_SCALE),
