@@ -11,6 +11,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.llm.languages import PARAGRAPHS
 from tests.llm.support import CLASHING, documents, odd_texts, prose
 from tests.support.compare import assert_matches_sql, bag, records
 from tillbook.llm import queries
@@ -114,6 +115,12 @@ def test_a_rare_language_gets_script_bands_and_a_rare_script_only_limits(spark,
     assert [judged[n]["kept"] for n in (300, 301, 302, 400)] == [False, False, True, True]
 
 
+def test_the_limits_per_script_admit_prose_in_real_languages(spark, vocabularies):
+    rows = [(n, text, language) for n, (language, text) in enumerate(PARAGRAPHS.items())]
+    judged = verdicts(spark, vocabularies, rows)
+    assert {language: judged[n] for n, _, language in rows if judged[n]["reasons"]} == {}
+
+
 def test_bands_are_exact_quartiles_that_copies_cannot_move(spark, vocabularies):
     rows = [(n, prose(n, 60), "north") for n in range(50)]
     measured = measure_documents(documents(spark, rows + rows[:1] * 200, LABELLED), vocabularies)

@@ -11,10 +11,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.support import CLASHING, documents, lowered, odd_texts, prose
-from tests.support.compare import bag, tuples
+from tests.support.compare import assert_matches_sql, bag, tuples
 from tillbook.llm import queries
 from tillbook.llm.importance import distinct_segments, keep_drawn, resample_by_importance
 from tillbook.llm.word_runs import WordRuns
+from tillbook.sql import statement
 
 COLUMNS = ("doc_id", "n_features", "weight", "score", "rank")
 
@@ -104,6 +105,11 @@ def test_no_rows(spark):
     assert resample_by_importance(documents(spark, []), target).count() == 0
 
 
+def test_the_query_matches_its_sql(spark, small_dir):
+    result = queries.importance_sample(spark, small_dir)
+    assert_matches_sql(result, small_dir, statement("llm", "importance_sample"))
+
+
 def test_the_query_equals_the_plain_version_on_the_sample(spark, sample_dir):
     docs, target = (queries.read_table(spark, sample_dir, n) for n in ("documents", "benchmark"))
     targets = target.toArrow()["text"].to_pylist()
