@@ -20,11 +20,12 @@ from tillbook.streaming.keyed import SETTLED, current_values
 from tillbook.streaming.runner import Pace
 
 UPDATE, MOVEMENT = "seq order_id status", "seq product_id kind quantity"
+SOLD_IN_PACKS = [[-2], [-2, -2, 3], [-6, -12, 13], [-2, -3, -3, 5], [-600, -300, 7]]
 
 
 def digest_of(changes: list[int]) -> pd.DataFrame:
     columns = {"key": 1, "seq": range(len(changes)), "value": changes}
-    return balances.digest(pd.DataFrame(columns | {"certain": 0, "mergeable": True}))
+    return balances.digest(pd.DataFrame(columns | {"certain": 0, "pack": 1, "mergeable": True}))
 
 
 @settings(max_examples=300, deadline=None)
@@ -44,14 +45,43 @@ def test_a_hot_product_has_a_short_digest_whether_it_is_stocked_or_runs_out(choi
     assert len(digest_of(Random(1).choices(choices, k=100_000))) <= 300
 
 
+@pytest.mark.parametrize(
+    ("choices", "most"), [*((choices, 300) for choices in SOLD_IN_PACKS), ([-5, -7, 9], 1_025)]
+)
+def test_a_product_that_is_never_sold_singly_has_a_short_digest(choices, most):
+    """Remainders take longer to meet where quantities are large and share no divisor."""
+    changes = Random(1).choices(choices, k=100_000)
+    digest = list(digest_of(changes).itertuples())
+    assert len(digest) <= most
+    for opening in (0, 1, 11, 1_001, 54_321, 10**9):
+        closing = reduce(balances.balance_after, changes, opening)
+        assert reduce(balances.leap, digest, opening) == closing
+
+
+@pytest.mark.parametrize("followed", [0, 4, 256])
+@pytest.mark.parametrize(
+    "choices", [*SOLD_IN_PACKS[:-1], [-5, -7, 9], [-2, -3], [-2] * 9 + [-3, 0, 1]]
+)
+def test_digests_of_packs_close_like_their_rows_from_every_opening(monkeypatch, choices, followed):
+    monkeypatch.setattr(balances, "SHORT_ROWS", 2)
+    monkeypatch.setattr(balances, "FOLLOWED_BALANCES", followed)
+    for length in range(1, 50):
+        changes = Random(length).choices(choices, k=length)
+        digest = list(digest_of(changes).itertuples())
+        for opening in range(sum(map(abs, changes)) + 2):
+            closing = reduce(balances.balance_after, changes, opening)
+            assert reduce(balances.leap, digest, opening) == closing
+
+
 def test_a_merged_digest_is_never_applied_to_a_debt():
     with pytest.raises(ValueError, match="negative stock"):
         reduce(balances.leap, digest_of([5, -5] * 99).itertuples(), -1)
 
 
-def test_hot_products_over_many_chunks_and_a_restart(spark, tmp_path, output_dir):
+@pytest.mark.parametrize("units", [1, 4])
+def test_hot_products_over_many_chunks_and_a_restart(spark, tmp_path, output_dir, units):
     draw, openings = Random(3), {1: 300, 2: -200, 2**62 + 1: 9}
-    choices = [("out", 1), ("out", 2), ("out", 6), ("in", 5)]
+    choices = [("out", units), ("out", 2), ("out", 6), ("in", 5)]
     rows = [(3 * n, draw.choice([1, *openings]), *draw.choice(choices)) for n in range(6_000)]
     folder = write_shop(tmp_path / "shop", products=table_of("id stock", *openings.items()))
     for part in (rows[:100], rows[50:]):

@@ -3,8 +3,9 @@
 From an opening of zero or more, only a withdrawal that takes the chunk's running sum to a new low
 can be refused. All other rows are merged into amounts that apply for certain, which leaves few rows
 of a product that is restocked. One that runs out has many new lows, but an opening too small for
-them leaves less than one withdrawal behind. If the last few lows take every such remainder to zero,
-all earlier ones become a single step: subtract their sum, or stop at zero.
+them leaves less than one withdrawal behind. Refusals keep back whole packs, a pack being the
+withdrawals' greatest common divisor. If the last few lows end alike however many packs were left,
+all earlier ones become a single step: subtract their sum, or keep only the units short of a pack.
 """
 
 from typing import Any
@@ -17,6 +18,9 @@ from tillbook.streaming.keyed import Fold
 # A product's rows in a chunk are left as they are up to this many.
 SHORT_ROWS = 64
 
+# Once no more balances than this are possible, each is followed rather than only the highest.
+FOLLOWED_BALANCES = 256
+
 
 def balance_after(balance: int, change: int) -> int:
     return balance + change if change >= 0 or balance + change >= 0 else balance
@@ -33,7 +37,8 @@ def leap(balance: int, row: Any) -> int:
     if row.mergeable:
         if balance < 0:
             raise ValueError(f"product {row.key} arrived with negative stock: restart the stream")
-        balance = max(balance + row.certain, 0)
+        balance += row.certain
+        balance = max(balance, balance % row.pack)
     return balance_after(balance, row.value)
 
 
@@ -48,20 +53,28 @@ def _merged(run: pd.DataFrame) -> pd.DataFrame:
     rows, changes, lows = run[in_doubt], changes[in_doubt], running[in_doubt]
     certain = np.diff(lows, prepend=0) - changes
 
+    pack, highest = int(np.gcd.reduce(-changes[:-1])) or 1, -int(changes.min()) - 1
     tail = SHORT_ROWS
-    while tail < len(rows) and not _empties(certain[-tail:], changes[-tail:], -changes.min() - 1):
+    while tail < len(rows) and not _ends_alike(certain[-tail:-1], changes[-tail:-1], highest, pack):
         tail *= 4
     cut = max(len(rows) - tail - 1, 0)
     if tail < len(rows):
         certain[cut], changes[cut] = lows[cut], 0
-    return rows.assign(value=changes, certain=certain).iloc[cut:]
+    return rows.assign(value=changes, certain=certain, pack=pack).iloc[cut:]
 
 
-def _empties(certain: np.ndarray, changes: np.ndarray, highest: int) -> bool:
-    """Whether the rows take every balance up to ``highest`` to zero at the same point."""
-    for added, change in zip(certain.tolist(), changes.tolist()):
+def _ends_alike(certain: np.ndarray, changes: np.ndarray, highest: int, pack: int) -> bool:
+    """Whether the lows bring together all balances up to ``highest`` that are whole packs apart."""
+    lows = zip(certain.tolist(), changes.tolist())
+    while highest >= max(pack, FOLLOWED_BALANCES):
+        if (low := next(lows, None)) is None:
+            return False
+        added, change = low
         highest_refused = min(highest + added, -change - 1)
         highest = max(highest + added + change, highest_refused)
-        if highest == 0:
-            return True
-    return False
+    possible = range(highest + 1)
+    for added, change in lows:
+        if len(possible) <= pack:
+            break
+        possible = {balance_after(balance + added, change) for balance in possible}
+    return len(possible) <= pack

@@ -102,6 +102,7 @@ def _stock_changes(job: StreamJob) -> DataFrame:
         "seq",
         F.when(settled.isNull(), stock_change()).otherwise(0).alias("value"),
         F.lit(0).cast("long").alias("certain"),
+        F.lit(1).cast("long").alias("pack"),
         F.isnull("debt").alias("mergeable"),
         F.isnotnull("product_id").alias("has_product"),
         F.coalesce(settled, F.lit(APPLIED)).alias("outcome"),
