@@ -16,8 +16,8 @@ from tillbook import Dataset
 from tillbook.functions.curves import hilbert_index
 from tillbook.operators.colocated import join_orders
 from tillbook.operators.mutation import update_rows
-from tillbook.plans import storage
-from tillbook.plans.orders import with_line_totals
+from tillbook.plans import purge, storage
+from tillbook.plans.orders import merge_order_updates, recompute_order_totals, with_line_totals
 from tillbook.reports.sales import purchases
 from tillbook.session import temporary_settings
 from tillbook.sources.dataset import Draft
@@ -71,6 +71,57 @@ def test_a_hot_order_swells_no_bucket_and_later_rows_still_join(spark, tmp_path,
     assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Bucketed: true") == 3
 
 
+def test_buckets_outlast_updates_and_cascading_deletes(spark, small_dir, tmp_path, request):
+    plain, bucketed = str(tmp_path / "plain"), str(tmp_path / "bucketed")
+    storage.write_bucketed_tables(spark, small_dir, bucketed)
+    for source, folder in ((small_dir, plain), (bucketed, bucketed)):
+        recompute_order_totals(spark, source, folder)
+        merge_order_updates(spark, folder, folder)
+        purge.purge_cancelled_orders(spark, folder, folder)
+
+    request.getfixturevalue("no_broadcasts")
+    expected, shop = Dataset.open(spark, plain), Dataset.open(spark, bucketed)
+    for name in storage.ORDER_KEYS:
+        assert shop[name].dtypes == expected[name].dtypes and bag(shop[name]) == bag(expected[name])
+    for name in ("order_lines", "payments", "order_audit"):
+        assert "Exchange" not in physical_plan(join_orders(shop, name, "own_id"))
+
+
+def test_compacting_sorts_later_rows_into_the_buckets(spark, tmp_path, no_broadcasts):
+    tables = {"sales_orders": table_of("id", (1,)), "order_lines": table_of("id order_id", (1, 1))}
+    folder = write_shop(tmp_path, **tables)
+    storage.write_bucketed_tables(spark, folder, folder, buckets=4)
+    for n in (2, 3):
+        deliver(folder, "sales_orders", table_of("id", (n,)))
+        deliver(folder, "order_lines", table_of("id order_id", (n, 5 - n)))
+    storage.compact_tables(spark, folder, folder, max_folders=2)
+    joined = storage.bucketed_purchases(spark, folder)
+    assert "Exchange" not in physical_plan(joined)
+    assert bag(joined, "line_id", "order_id") == bag([(1, 1), (2, 3), (3, 2)])
+
+
+def test_a_hot_order_stays_beside_the_buckets_after_a_delete(spark, tmp_path, tiny_blocks):
+    lines = table_of("id order_id", *((n, n // 3 if n % 3 else 1) for n in range(900)))
+    orders = table_of("id status", *((n, "paid" if n % 2 else "cancelled") for n in range(300)))
+    folder = write_shop(tmp_path, sales_orders=orders, order_lines=lines)
+    storage.write_bucketed_tables(spark, folder, folder, buckets=8)
+    purge.purge_cancelled_orders(spark, folder, folder)
+    parts = Dataset.open(spark, folder).tables["order_lines"].folders
+    assert [spark.read.parquet(part).count() for part in parts] == [298, 302]
+
+
+def test_partitions_outlast_deletes(spark, small_dir, tmp_path):
+    plain, partitioned = str(tmp_path / "plain"), str(tmp_path / "partitioned")
+    before = storage.partitioned_shop(spark, small_dir, partitioned)
+    for source, folder in ((small_dir, plain), (partitioned, partitioned)):
+        purge.retire_sold_out_products(spark, source, folder)
+        purge.purge_cancelled_orders(spark, folder, folder)
+    expected, shop = Dataset.open(spark, plain), Dataset.open(spark, partitioned)
+    for name in storage.UPDATED_TABLES:
+        assert Ranges.of(shop.tables[name]) == Ranges.of(before.tables[name]) is not None
+        assert bag(shop[name]) == bag(expected[name])
+
+
 @pytest.mark.parametrize("corner", [(0, 0), (3584, 1024)])
 def test_the_hilbert_curve_visits_a_square_cell_by_neighbouring_cell(spark, corner):
     cells = spark.range(512**2).selectExpr(

@@ -20,10 +20,11 @@ from tillbook.sources.dataset import Dataset, Draft, TableFiles
 from tillbook.sources.scratch import materialize
 
 
-def store_in_buckets(draft: Draft, name: str, buckets: Buckets) -> None:
-    """Rewrite a table into buckets, apart from the keys that hold more than a bucket's share."""
-    rows, beside = draft[name], ()
-    if hot := hot_keys(rows, buckets.key, buckets.count):
+def store_in_buckets(draft: Draft, name: str, rows: DataFrame, buckets: Buckets) -> None:
+    """Make ``rows`` the table, in buckets but for the keys that now hold over a bucket's share."""
+    stored, beside = draft[name], ()
+    rows = rows.select(*stored.columns).to(stored.schema.toNullable())
+    if hot := hot_keys(stored, buckets.key, buckets.count):
         is_hot = F.col(buckets.key).isin(hot).eqNullSafe(True)
         beside = draft.write(name, rows.where(is_hot).hint("rebalance")).folders
         rows = rows.where(~is_hot)

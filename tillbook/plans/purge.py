@@ -7,13 +7,14 @@ from tillbook.operators.deletion import Deletion, delete_rows
 from tillbook.operators.mutation import update_where
 from tillbook.schema import CATEGORIES, CUSTOMERS, PRODUCTS, SALES_ORDERS, Table
 from tillbook.sources.dataset import Dataset
+from tillbook.sources.partitions import replace_rows
 
 
 def purge(shop: Dataset, table: Table, condition: Column, output_dir: str | None) -> Deletion:
     """Delete the matching rows that no reference protects, and publish the result."""
     deletion = delete_rows(shop, table, condition, skip_protected=True)
     draft = shop.draft(output_dir)
-    draft.replace_all(deletion.tables)
+    replace_rows(draft, deletion.tables)
     draft.publish()
     return deletion
 
@@ -79,7 +80,7 @@ def retire_sold_out_products(
     before = shop["products"].withColumn("was_active", F.col("active"))
     after = update_where(before, F.col("stock") == 0, active=F.lit(False))
     draft = shop.draft(output_dir)
-    draft.replace("products", after)
+    replace_rows(draft, {"products": after})
     draft.publish()
     changed = F.col("active") != F.col("was_active")
     return after.select("id", "sku", "stock", "active", changed.alias("changed"))

@@ -13,7 +13,7 @@ from tillbook.session import concurrently, shuffle_partitions
 from tillbook.sources.buckets import Buckets
 from tillbook.sources.dataset import Dataset, Draft, TableFiles
 from tillbook.sources.literal import literal_rows
-from tillbook.sources.partitions import Ranges, partition_by_id, rewrite_rows
+from tillbook.sources.partitions import Ranges, partition_by_id, replace_rows, rewrite_rows
 
 # The tables that are joined by order, and the column that names it in each.
 ORDER_KEYS = {
@@ -78,6 +78,7 @@ def compact_tables(
     """Merge the folders that appends have added to each table, and return the folder counts.
 
     A table's first folder, which usually holds most of it, stays. So do untouched partitions.
+    Buckets are rewritten to take the added rows in, so that reports join them without a shuffle.
     """
     shop = Dataset.open(spark, data_dir)
     draft = shop.draft(output_dir)
@@ -85,6 +86,8 @@ def compact_tables(
     for name, table in crowded.items():
         if Ranges.of(table):
             rewrite_rows(draft, name, draft[name].where(F.lit(False)), lambda rows: rows)
+        elif Buckets.of(table.folders[0]):
+            replace_rows(draft, {name: draft[name]})
         else:
             appended = TableFiles(table.folders[1:], table.schema).read(spark)
             draft.tables[name] = TableFiles(table.folders[:1], table.schema)
@@ -101,7 +104,7 @@ def _bucketed(draft: Draft, buckets: int | None = None) -> Dataset:
         buckets = min(max(needed, shuffle_partitions(draft.spark)), _MAX_BUCKETS)
 
     def store(name: str) -> None:
-        store_in_buckets(draft, name, Buckets(ORDER_KEYS[name], buckets))
+        store_in_buckets(draft, name, before[name], Buckets(ORDER_KEYS[name], buckets))
 
     concurrently(draft.spark, store, ORDER_KEYS)
     require_intact(before, {name: draft[name] for name in before})

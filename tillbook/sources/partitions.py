@@ -7,7 +7,7 @@ that were appended meanwhile lie loose beside the partitions until the next chan
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from math import isqrt
 
@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from tillbook.operators.colocated import store_in_buckets
 from tillbook.operators.groups import rows_concerned, union_all
+from tillbook.session import concurrently
 from tillbook.sources import files
+from tillbook.sources.buckets import Buckets
 from tillbook.sources.dataset import Dataset, Draft, TableFiles
 from tillbook.sources.scratch import materialize
 
@@ -100,16 +103,31 @@ def narrowed(shop: Dataset, name: str, ids: DataFrame) -> DataFrame:
     return materialize(matching_rows(shop, name, materialize(ids.select("id").distinct()), ["id"]))
 
 
+def replace_rows(draft: Draft, tables: Mapping[str, DataFrame]) -> None:
+    """Give stored tables new contents, side by side. Each keeps its buckets or its partitions."""
+
+    def store(name: str) -> None:
+        table = draft.tables[name]
+        if ranges := Ranges.of(table):
+            _store(draft, name, tables[name], ranges)
+        elif table.folders and (buckets := Buckets.of(table.folders[0])):
+            store_in_buckets(draft, name, tables[name], buckets)
+        else:
+            draft.replace(name, tables[name])
+
+    concurrently(draft.spark, store, tables)
+
+
 def rewrite_rows(
     draft: Draft, name: str, changed: DataFrame, change: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Apply ``change`` to the partitions that hold the keys of ``changed``, or to a plain table.
+    """Apply ``change`` to the partitions that hold the keys of ``changed``, or else to all rows.
 
     ``change`` may add, alter and remove rows with those keys, and must leave all others alone.
     """
     table = draft.tables[name]
     if (ranges := Ranges.of(table)) is None:
-        draft.replace(name, change(draft[name]))
+        replace_rows(draft, {name: change(draft[name])})
         return
     keys = changed.select(ranges.key).union(_loose(table).read(draft.spark).select(ranges.key))
     touched = {n for (n,) in ranges.numbered(keys).select(ranges.column).distinct().collect()}
