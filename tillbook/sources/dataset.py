@@ -231,15 +231,21 @@ class Draft(Dataset):
         files.create_text(self.spark, _manifest_path(self.root, self.version), json.dumps(manifest))
         return Dataset(self.spark, self.root, self.version, dict(self.tables), manifest["notes"])
 
-    def new_folder(self, name: str) -> str:
-        """It is named like a partition, so that one scan can read partitions of many versions."""
-        return f"{self.root}/{name}/v={self.version}-{uuid4().hex[:12]}"
+    def new_folder(self, name: str, as_partition: bool = False) -> str:
+        """Naming it ``as_partition`` lets one scan read partitions of many versions.
 
-    def write(self, name: str, rows: DataFrame, layout: Layout | None = None) -> TableFiles:
+        No other folder is named so, because some Parquet readers would add a column for it.
+        """
+        prefix = "v=" if as_partition else "v"
+        return f"{self.root}/{name}/{prefix}{self.version}-{uuid4().hex[:12]}"
+
+    def write(
+        self, name: str, rows: DataFrame, layout: Layout | None = None, as_partition: bool = False
+    ) -> TableFiles:
         """Write a folder without listing it. A declared table keeps its columns and their types."""
         if name in DECLARED_SCHEMAS:
             rows = rows.select(*DECLARED_SCHEMAS[name].names).to(DECLARED_SCHEMAS[name])
-        folder = self.new_folder(name)
+        folder = self.new_folder(name, as_partition)
         (layout(rows) if layout else rows.write).parquet(folder)
         return TableFiles((folder,), rows.schema)
 
@@ -267,7 +273,7 @@ def superseded_folders(spark: SparkSession, root: str, keep_versions: int = 1) -
     tables = [table for n in kept for table in Dataset.published(spark, root, n).tables.values()]
     in_use = {folder for table in tables for folder in table.folders}
     in_use |= {folder.rpartition("/")[0] for folder in in_use}
-    unfinished = files.matching(spark, f"{latest.root}/*/v={latest.version + 1}-*")
+    unfinished = files.matching(spark, f"{latest.root}/*/{{v,v=}}{latest.version + 1}-*")
     written = files.matching(spark, f"{latest.root}/*/v[=0-9]*-*")
     return sorted(set(written) - in_use - set(unfinished))
 

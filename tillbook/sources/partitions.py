@@ -163,7 +163,7 @@ def upsert_rows(
 def _store(
     draft: Draft, name: str, rows: DataFrame, ranges: Ranges, kept: Sequence[str] = ()
 ) -> None:
-    written = draft.write(name, rows, ranges)
+    written = draft.write(name, rows, ranges, as_partition=True)
     partitions = files.matching(draft.spark, f"{written.folders[0]}/{ranges.column}=*")
     draft.tables[name] = replace(written, folders=(*kept, *partitions))
 
