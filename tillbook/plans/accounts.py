@@ -11,6 +11,7 @@ from tillbook.operators.groups import join_summary
 from tillbook.operators.mutation import update_from
 from tillbook.reports.sales import keyed_customers
 from tillbook.sources.dataset import Dataset
+from tillbook.sources.partitions import replace_rows
 from tillbook.sources.scratch import materialize
 
 MERGED_ACCOUNTS = "merged_accounts"
@@ -53,12 +54,13 @@ def merge_duplicate_customers(
 
     draft = shop.draft(output_dir)
     superseded = draft.append(SUPERSEDED_REVIEWS, _superseded_reviews(reviews, survivors))
-    draft.replace_all(
+    replace_rows(
+        draft,
         {
             "customers": customers.join(absorbed_ids, "id", "left_anti"),
             "sales_orders": moved(orders),
             "reviews": moved(reviews.join(superseded, "id", "left_anti")),
-        }
+        },
     )
     order_counts = orders.groupBy("customer_id").agg(F.count("*").alias("orders_moved"))
     record = absorbed.join(order_counts, "customer_id", "left").fillna(0, "orders_moved")
