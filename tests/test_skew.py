@@ -7,6 +7,7 @@ from tillbook.operators.skew import join_parent, salts_by_hot_key
 from tillbook.reports.sales import purchases
 from tillbook.schema import ORDER_LINES
 from tillbook.session import temporary_settings
+from tillbook.sources.buckets import Buckets
 from tillbook.sources.scratch import materialize
 
 LINES, ORDERS = 6_000, 400
@@ -61,6 +62,33 @@ def test_no_task_gets_a_hot_order_and_only_that_order_is_copied(
     assert shuffled_rows(joined) == LINES * 5 / 6 + ORDERS + 21
 
 
+@pytest.mark.parametrize("kept", ["order_id > 1", "true"], ids=["even", "hot"])
+def test_the_partitions_of_a_large_join_are_not_merged(
+    lines, orders, tiny_blocks, no_broadcasts, kept
+):
+    rows = lines.where(kept)
+    for joined in (dangling(rows, ORDER_LINES.field("order_id"), orders), purchases(rows, orders)):
+        tasks = bag(joined.select(F.spark_partition_id()))
+        assert max(tasks.values()) < tasks.total() / 2
+
+
+def test_a_large_table_is_not_shuffled_to_meet_a_small_parent(lines, orders, tiny_blocks):
+    joined = purchases(lines.where("order_id > 1"), orders)
+    joined.collect()
+    assert shuffled_rows(joined) <= ORDERS
+
+
+def test_large_tables_in_matching_buckets_are_not_shuffled(
+    spark, lines, orders, tiny_blocks, no_broadcasts, tmp_path
+):
+    def bucketed(rows, key):
+        buckets = Buckets(key, 4)
+        return buckets.read(spark, buckets.write(rows, str(tmp_path)), rows.schema)
+
+    joined = purchases(bucketed(lines.where("order_id > 1"), "order_id"), bucketed(orders, "id"))
+    assert "Exchange" not in physical_plan(joined)
+
+
 def test_a_table_that_one_task_can_join_is_not_sampled(spark, lines, orders):
     assert jobs_started(spark, lambda: purchases(lines, orders)) == 0
 

@@ -6,6 +6,9 @@ column. Only their rows are salted and only their parents are copied, so each ta
 shuffled once. Without a hot key the join is the plain one, which matching buckets can serve.
 
 The sample only decides how evenly work is spread; the result is the same whatever it finds.
+
+Adaptive execution also merges partitions by their compressed bytes, and rows of a few keys take ten
+times that in a sort. So a large table is joined in all of the session's shuffle partitions.
 """
 
 from itertools import chain
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.ordered import smallest_block
 from tillbook.session import shuffle_partitions
+from tillbook.sources.buckets import lies_in_buckets
 from tillbook.sources.footers import may_exceed
 
 # One task joins this many rows in a moment. A key of that size shows so often in the sample.
@@ -47,13 +51,16 @@ def join_parent(
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"a parent can be copied only in these joins: {', '.join(_JOIN_TYPES)}")
-    hot = salts_by_hot_key(rows if sampled_from is None else sampled_from, key)
-    if not hot:
+    stored = rows if sampled_from is None else sampled_from
+    if not _is_large(stored):
         return rows.join(parent, key, how)
+    hot = salts_by_hot_key(stored, key)
+    if not hot:
+        return rows.join(_unmerged(parent, key), key, how)
     salts = _salts_of(F.col(key), hot)
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(row_id), salts).cast("int"))
     copies = parent.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [key, _SALT], how).drop(_SALT)
+    return salted.join(_unmerged(copies, key, _SALT), [key, _SALT], how).drop(_SALT)
 
 
 def salts_by_hot_key(rows: DataFrame, key: str) -> dict[object, int]:
@@ -82,6 +89,21 @@ def salts_by_hot_key(rows: DataFrame, key: str) -> dict[object, int]:
     }
 
 
+def _is_large(rows: DataFrame) -> bool:
+    return may_exceed(rows, smallest_block(rows.sparkSession, _MIN_HOT_ROWS))
+
+
+def _unmerged(parent: DataFrame, *keys: str) -> DataFrame:
+    """A stated number of partitions is never merged, and the other side of a join follows it.
+
+    Stating it on the parent leaves the rows unshuffled if the parent is broadcast. Buckets aren't
+    merged either, so they stay as they are unless the join is salted.
+    """
+    if _SALT not in keys and lies_in_buckets(parent):
+        return parent
+    return parent.repartition(shuffle_partitions(parent.sparkSession), *keys)
+
+
 def _salts_of(key: Column, hot: dict[object, int]) -> Column:
     """A map is searched entry by entry, so a hashed test keeps the ordinary keys away from it."""
     salts = F.when(key.isNull(), hot.get(None, 1))

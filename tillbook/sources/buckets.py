@@ -11,6 +11,8 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillbook.sources.files import input_folders
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -42,5 +44,12 @@ class Buckets:
         return spark.table(name)
 
 
+def lies_in_buckets(table: DataFrame) -> bool:
+    """Whether all that ``table`` reads is one bucketed folder."""
+    folders = input_folders(table)
+    first = next(folders, "")
+    return Buckets.of(first) is not None and all(folder == first for folder in folders)
+
+
 def _catalog_name(folder: str) -> str:
     return f"tillbook_buckets_{sha256(folder.encode()).hexdigest()[:16]}"

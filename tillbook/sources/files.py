@@ -46,6 +46,11 @@ def input_files(table: DataFrame, most: int) -> list[str] | None:
     return None if len(uris) > most else [unquote(uri) for uri in uris]
 
 
+def input_folders(table: DataFrame) -> Iterator[str]:
+    """The folder of each file that a table reads, which is fetched only when its turn comes."""
+    return (unquote(uri).rpartition("/")[0] for uri in table._jdf.inputFiles())
+
+
 def parquet_row_counts(spark: SparkSession, paths: Iterable[str]) -> Iterator[int]:
     """The rows of each file by its footer, which is read only when its turn comes."""
     settings = spark._jsc.hadoopConfiguration()
