@@ -1,13 +1,14 @@
 """Bringing results into Python, and comparing them with SQL run by DuckDB."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from math import sqrt
 from pathlib import Path
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support.shops import Record
@@ -67,14 +68,18 @@ def physical_plan(rows: DataFrame) -> str:
 
 def shuffled_rows(rows: DataFrame) -> int:
     """How many rows the shuffles of a collected result have written, subqueries aside."""
-    total, pending = 0, [rows._jdf.queryExecution().executedPlan().executedPlan()]
-    while pending:
-        node = pending.pop()
-        if node.nodeName() == "Exchange":
-            total += node.metrics().apply("shuffleRecordsWritten").value()
-        children = [node.children().apply(n) for n in range(node.children().size())]
-        pending += [node.plan()] if node.nodeName().endswith("QueryStage") else children
-    return total
+    shuffles = (node for node in _executed_nodes(rows) if node.nodeName() == "Exchange")
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles)
+
+
+def join_tasks(rows: DataFrame, key: str) -> list[int]:
+    """How many tasks ran each join of a collected result whose first left key is ``key``."""
+    return [
+        node.outputPartitioning().numPartitions()
+        for node in _executed_nodes(rows)
+        if node.nodeName().endswith("Join")
+        and node.leftKeys().head().toString().startswith(f"{key}#")
+    ]
 
 
 def jobs_started(spark: SparkSession, action: Callable[[], object]) -> int:
@@ -89,6 +94,14 @@ def jobs_started(spark: SparkSession, action: Callable[[], object]) -> int:
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+def _executed_nodes(rows: DataFrame) -> Iterator[JavaObject]:
+    pending = [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        yield (node := pending.pop())
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        pending += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("tz=")[0]) for field in table.schema]
 

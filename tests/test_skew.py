@@ -1,13 +1,19 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import bag, jobs_started, physical_plan, shuffled_rows
+from tests.support.compare import bag, jobs_started, join_tasks, physical_plan, shuffled_rows
+from tests.support.shops import table_of, write_shop
 from tillbook.operators.constraints import dangling
 from tillbook.operators.skew import join_parent, salts_by_hot_key
+from tillbook.plans.orders import with_line_totals
+from tillbook.quality.audits import mismatched_totals
+from tillbook.quality.integrity import integrity_tests
+from tillbook.reports.revenue import month_totals
 from tillbook.reports.sales import purchases
 from tillbook.schema import ORDER_LINES
-from tillbook.session import temporary_settings
+from tillbook.session import shuffle_partitions, temporary_settings
 from tillbook.sources.buckets import Buckets
+from tillbook.sources.dataset import Dataset
 from tillbook.sources.scratch import materialize
 
 LINES, ORDERS = 6_000, 400
@@ -26,6 +32,19 @@ def orders(spark):
     return materialize(spark.range(ORDERS).selectExpr("id", "id * 2 AS total"))
 
 
+@pytest.fixture(scope="module")
+def shop(spark, tmp_path_factory):
+    """Paid orders with one line and one failed payment each."""
+    ids = range(ORDERS)
+    folder = write_shop(
+        tmp_path_factory.mktemp("shop"),
+        sales_orders=table_of("id status", *((n, "paid") for n in ids)),
+        order_lines=table_of("id order_id", *((n, n) for n in ids)),
+        payments=table_of("id order_id status", *((n, n, "failed") for n in ids)),
+    )
+    return Dataset.open(spark, folder)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(spark, lines, orders, tiny_blocks, no_broadcasts, how):
     repeated_and_null = spark.sql("VALUES (1L, -1L), (NULL, -2L)")
@@ -72,6 +91,27 @@ def test_the_partitions_of_a_large_join_are_not_merged(
         assert max(tasks.values()) < tasks.total() / 2
 
 
+def test_the_integrity_tests_join_large_tables_to_the_orders_in_all_partitions(
+    spark, shop, tiny_blocks, no_broadcasts
+):
+    results = integrity_tests(shop)
+    observed = {row.check_name: row.observed for row in results.collect()}
+    assert observed["total_mismatches"] == observed["unsuccessful_payments"] == ORDERS
+    assert join_tasks(results, "order_id") == [shuffle_partitions(spark)] * 3
+
+
+@pytest.mark.parametrize(
+    ("totals", "key"),
+    [(with_line_totals, "id"), (mismatched_totals, "order_id"), (month_totals, "order_id")],
+)
+def test_the_sums_of_many_lines_meet_their_orders_in_all_partitions(
+    spark, shop, tiny_blocks, no_broadcasts, totals, key
+):
+    result = totals(shop["sales_orders"], shop["order_lines"])
+    result.collect()
+    assert join_tasks(result, key) == [shuffle_partitions(spark)]
+
+
 def test_a_large_table_is_not_shuffled_to_meet_a_small_parent(lines, orders, tiny_blocks):
     joined = purchases(lines.where("order_id > 1"), orders)
     joined.collect()

@@ -63,6 +63,15 @@ def join_parent(
     return salted.join(_unmerged(copies, key, _SALT), [key, _SALT], how).drop(_SALT)
 
 
+def spread_parent(parent: DataFrame, key: str, rows: DataFrame) -> DataFrame:
+    """``parent``, ready to be joined to an aggregate of the stored ``rows`` by ``key``.
+
+    One row per key needs no salt. But if ``rows`` is large, the aggregation and the join are kept
+    in all shuffle partitions.
+    """
+    return _unmerged(parent, key) if _is_large(rows) else parent
+
+
 def salts_by_hot_key(rows: DataFrame, key: str) -> dict[object, int]:
     """The keys that outweigh an average shuffle partition, largest first, with their salts.
 

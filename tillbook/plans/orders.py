@@ -11,7 +11,7 @@ from tillbook.functions.rules import as_domain
 from tillbook.operators.constraints import report_refusal
 from tillbook.operators.mutation import last_id
 from tillbook.operators.ordered import Previous, number_rows, ordered_groups
-from tillbook.operators.skew import join_parent
+from tillbook.operators.skew import join_parent, spread_parent
 from tillbook.plans.outcomes import is_applied, judge, outcomes_of, record, undecided
 from tillbook.reports.sales import keyed_orders, order_sums
 from tillbook.schema import MONEY, ORDER_STATUSES, ORDER_UPDATES
@@ -31,7 +31,8 @@ def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders whose ``total`` is the sum of their lines, or 0. ``old_total`` is the stored one."""
     sums = order_sums(lines).select(F.col("order_id").alias("id"), "cents")
     totals = {"old_total": F.col("total"), "total": from_cents(F.zeroifnull("cents"))}
-    return orders.join(sums, "id", "left").withColumns(totals).drop("cents")
+    summed = spread_parent(orders, "id", lines).join(sums, "id", "left")
+    return summed.withColumns(totals).drop("cents")
 
 
 def store_line_totals(draft: Draft, refuse_negative: bool = False) -> tuple[bool, DataFrame]:

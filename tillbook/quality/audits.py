@@ -8,6 +8,7 @@ from tillbook.functions.terms import domain_order
 from tillbook.operators.groups import join_summary, union_all
 from tillbook.operators.hierarchy import cut_off_nodes
 from tillbook.operators.ordered import Next, Previous, ordered_groups
+from tillbook.operators.skew import spread_parent
 from tillbook.reports.inventory import ledger_nets
 from tillbook.reports.sales import (
     keyed_customers,
@@ -50,7 +51,7 @@ def run_unprofitable_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def mismatched_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders that have lines, and a stored total that differs from their sum."""
     return (
-        keyed_orders(orders)
+        spread_parent(keyed_orders(orders), "order_id", lines)
         .join(order_sums(lines), "order_id")
         .withColumn("line_sum", from_cents(F.col("cents")))
         .withColumn("difference", (F.col("total") - F.col("line_sum")).cast(AMOUNT))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import from_cents
 from tillbook.operators.constraints import Tables
 from tillbook.operators.groups import union_all
+from tillbook.operators.skew import spread_parent
 from tillbook.reports.sales import keyed_orders, order_sums, purchases
 from tillbook.schema import SETTLED_STATUSES
 from tillbook.sources.dataset import Dataset, read_table
@@ -136,8 +137,9 @@ def _buyer_terms(orders: DataFrame) -> DataFrame:
 
 
 def _total_terms(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    stored = spread_parent(keyed_orders(orders), "order_id", lines)
     return _terms(
-        order_sums(lines).join(keyed_orders(orders), "order_id", "left"),
+        order_sums(lines).join(stored, "order_id", "left"),
         total_mismatches=F.col("total") != from_cents(F.col("cents")),
         movement_surplus=-F.col("line_count"),
     )
@@ -146,7 +148,10 @@ def _total_terms(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def _payment_terms(orders: DataFrame, payments: DataFrame) -> DataFrame:
     settled = keyed_orders(orders).where(F.col("status").isin(*SETTLED_STATUSES))
     failed = payments.where(F.col("status") != "succeeded").groupBy("order_id").count()
-    return _terms(failed.join(settled, "order_id"), unsuccessful_payments=F.col("count"))
+    return _terms(
+        failed.join(spread_parent(settled, "order_id", payments), "order_id"),
+        unsuccessful_payments=F.col("count"),
+    )
 
 
 def _review_terms(reviews: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.calendar import utc_month
 from tillbook.functions.money import AMOUNT, from_cents, percent, percent_change
 from tillbook.functions.terms import not_cancelled
+from tillbook.operators.skew import spread_parent
 from tillbook.reports.sales import keyed_customers, keyed_orders, order_sums
 from tillbook.sources.dataset import read_tables
 
@@ -74,7 +75,7 @@ def run_monthly_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFr
 
 def _sold_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     live = keyed_orders(orders).where(not_cancelled()).withColumn("month", utc_month("ordered_at"))
-    return order_sums(lines).join(live, "order_id")
+    return order_sums(lines).join(spread_parent(live, "order_id", lines), "order_id")
 
 
 def _change_from_previous_row(*per: str) -> Column:
